@@ -25,8 +25,8 @@ def statement(name: str, replacing: Mapping[str, str] | None = None) -> str:
     pending = [name]
     while pending:
         current = pending.pop()
-        used = re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", relations[current])
-        needs[current] = [relation for relation in used if relation in relations]
+        used = re.findall(r"(?:\bFROM|\bJOIN|,)\s+(\w+)", relations[current])
+        needs[current] = [relation for relation in used if relation in relations and relation != current]
         pending += [relation for relation in needs[current] if relation not in needs]
     steps = (f"{step} AS MATERIALIZED (\n{relations[step]}\n)" for step in TopologicalSorter(needs).static_order())
     return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
