@@ -7,21 +7,19 @@ booleans), so each cast first checks how the text is written.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from caretrail.functions.text import strip
-
-INTEGER = r"(?U)^\s*+[+-]?[0-9]++\s*+\z"
-DECIMAL = r"(?U)^\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
+INTEGER = r"(?U)^\s*+([+-]?[0-9]++)\s*+\z"
+DECIMAL = r"(?U)^\s*+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)\s*+\z"
 
 
 def to_integer(text: Column) -> Column:
     """An optional sign and digits that fit 64 bits: ``02`` is 2 and ``2.0`` is null."""
-    return F.when(text.rlike(INTEGER), strip(text).try_cast("long"))
+    return F.regexp_extract(text, INTEGER, 1).try_cast("long")
 
 
 def to_number(text: Column) -> Column:
     """A finite decimal, with or without an exponent."""
-    value = strip(text).try_cast("double")
-    return F.when(text.rlike(DECIMAL) & (F.abs(value) < float("inf")), value)
+    value = F.regexp_extract(text, DECIMAL, 1).try_cast("double")
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def to_whole_number(text: Column) -> Column:

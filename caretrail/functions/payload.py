@@ -28,6 +28,7 @@ from caretrail.functions.times import from_epoch_parts, from_epoch_seconds
 Shape = str | dict | list
 _TEXT = "string"
 
+_PARSED = "_parsed"
 _COMPLETE = "_complete"
 _MISMATCH = "_mismatch"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _MISMATCH}
@@ -112,12 +113,24 @@ class Field:
         """The same field of another JSON column."""
         return replace(self, column=column)
 
+    def under(self, node: _Node) -> Column:
+        """The field's value, with its path taken from ``node``."""
+        return self.read(node.at(self.path))
+
 
 def text(path: str) -> Field:
     """The scalar at ``path`` as written; null for an object or an array."""
     return Field(path, _Node.text)
 
 
+def keyword(path: str) -> Field:
+    """Text that is only ever matched against known words.
+
+    It is cheaper than ``text``: an object or an array, which matches no word, is left as its JSON.
+    """
+    return Field(path, lambda node: node.value)
+
+
 def integer(path: str) -> Field:
     """A 64-bit integer, written as a number or as text."""
     return Field(path, lambda node: to_integer(node.value))
@@ -172,11 +185,11 @@ def is_object(path: str = "") -> Field:
 
 def records(path: str, /, **fields: Field) -> Field:
     """The array at ``path`` as structs of ``fields``; an element that is no object has only nulls."""
-    return Field(
-        path,
-        lambda node: node.each(lambda element: _struct(fields.items(), lambda field: element)),
-        [_shape_of(fields.values())],
-    )
+
+    def record(element: _Node) -> Column:
+        return F.struct(*(field.under(element).alias(name) for name, field in fields.items()))
+
+    return Field(path, lambda node: node.each(record), [_shape_of(fields.values())])
 
 
 KINDS = {
@@ -191,24 +204,19 @@ def first_match(elements: Column | str, key: str, wanted: Column | str, value: s
 
 
 @lru_cache(maxsize=128)
-def field_columns(fields: tuple[tuple[str, Field], ...]) -> Column:
-    """A generator expression that gives exactly one row, with one column per named field.
+def payload_columns(fields: tuple[tuple[str, Field], ...]) -> tuple[Column, tuple[Column, ...]]:
+    """A column that parses the payloads, and the named fields, to be selected in that order.
 
-    Catalyst pushes no filter through a generator, so later filters cannot repeat the parse.
+    The parse is a generator of exactly one row. Catalyst pushes no filter through a generator, so
+    later filters cannot repeat it, while fields that end up unused are still pruned.
     """
     shapes = {
         column: _shape_of(field for _, field in fields if field.column == column)
         for column in dict.fromkeys(field.column for _, field in fields)
     }
-
-    def read(parsed: Column) -> Column:
-        return _struct(fields, lambda field: _Node(parsed[field.column], shapes[field.column], F.col(field.column)))
-
-    return F.inline(F.transform(F.array(_parse(shapes)), read))
-
-
-def _struct(fields: Iterable[tuple[str, Field]], root: Callable[[Field], _Node]) -> Column:
-    return F.struct(*(field.read(root(field).at(field.path)).alias(name) for name, field in fields))
+    roots = {column: _Node(F.col(_PARSED)[column], shape, F.col(column)) for column, shape in shapes.items()}
+    values = tuple(field.under(roots[field.column]).alias(name) for name, field in fields)
+    return F.explode(F.array(_parse(shapes))).alias(_PARSED), values
 
 
 def _parse(shapes: dict[str, Shape]) -> Column:

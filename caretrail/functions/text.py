@@ -22,7 +22,7 @@ def strip(text: Column | str) -> Column:
 
 def is_filled(text: Column | str) -> Column:
     """Whether anything is left after stripping; false for null."""
-    return F.coalesce(strip(text) != "", F.lit(False))
+    return F.isnotnull(text) & F.rlike(text, F.lit(r"(?U)\S"))
 
 
 def blank_to(text: Column, sentinel: str | None) -> Column:

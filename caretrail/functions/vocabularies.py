@@ -1,5 +1,6 @@
 """Closed vocabularies, and the spellings in the source systems that map to each value."""
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -23,9 +24,9 @@ class Vocabulary:
     def recode(self, text: Column | str) -> Column:
         """The value that ``text`` stands for; never null."""
         label = F.coalesce(upper_label(text) if self.ignore_padding else F.upper(text), F.lit(""))
-        pairs = [(spelling, value) for value, spellings in self.spellings.items() for spelling in spellings]
-        values = F.create_map(*(F.lit(item) for pair in pairs for item in pair))
-        return F.coalesce(values[label], label if self.other is None else F.lit(self.other))
+        values = {spelling: value for value, spellings in self.spellings.items() for spelling in spellings}
+        lookup = F.from_json(F.lit(json.dumps(values)), "map<string, string>")
+        return F.coalesce(F.try_element_at(lookup, label), label if self.other is None else F.lit(self.other))
 
 
 # The sentinels that stand for a missing value in the curated layer.

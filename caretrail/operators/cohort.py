@@ -20,7 +20,7 @@ from caretrail.functions.vocabularies import DISPLAY_GENDER, UNKNOWN_UNIT
 from caretrail.operators.curation import PARTICIPANT, UNIT
 from caretrail.operators.exclusions import UNREPORTED_CITIES, filter_cohort_cutoff
 from caretrail.operators.layer import CuratedLayer
-from caretrail.operators.reshape import least_per_key
+from caretrail.operators.reshape import grows_with_data, least_per_key, stitch
 from caretrail.operators.scores import current_scores
 from caretrail.operators.skew import repeat_rows, salted_join
 
@@ -222,11 +222,11 @@ class Cohort:
     @cached_property
     def _session_tallies(self) -> DataFrame:
         outcomes = self.layer.sessions.groupBy(F.col(PARTICIPANT).alias("user_id"), "session_number", "is_completed")
-        return outcomes.agg(F.count("*").alias("sessions"))
+        return grows_with_data(outcomes.agg(F.count("*").alias("sessions")))
 
     def _with_scores(self, users: DataFrame) -> DataFrame:
         scores = current_scores(self.layer.assessments).withColumnRenamed("participant_id", "user_id")
-        return users.join(scores.select("user_id", "phq_score", "gad_score"), "user_id", "left")
+        return stitch(users, ["user_id"], scores.select("user_id", "phq_score", "gad_score"))
 
     def _joined(self, spellings: DataFrame) -> DataFrame:
         sessions = self._with_scores(self._members).join(self._session_tallies, "user_id", "left").fillna({"sessions": 1})

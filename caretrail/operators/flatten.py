@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caretrail.functions.casts import CASTS
-from caretrail.functions.payload import KINDS, Field, field_columns, first_match
+from caretrail.functions.payload import KINDS, Field, first_match, payload_columns
 from caretrail.functions.text import blank_to, lower_label, strip, title_label, upper_label
 
 CASES = {"keep": strip, "upper": upper_label, "lower": lower_label, "title": title_label}
@@ -22,7 +22,8 @@ def flatten_documents(documents: DataFrame, fields: Mapping[str, Field | tuple[s
     named = tuple(
         (name, field if isinstance(field, Field) else KINDS[field[1]](field[0])) for name, field in fields.items()
     )
-    return documents.select("*", field_columns(named))
+    parsed, values = payload_columns(named)
+    return documents.select("*", parsed).select(documents["*"], *values)
 
 
 def with_fields(documents: DataFrame, schema: Mapping[str, Field], *names: str) -> DataFrame:

@@ -14,7 +14,7 @@ from caretrail.functions.measures import percent, total
 from caretrail.functions.times import days_between, in_utc, instant
 from caretrail.operators.curation import PARTICIPANT, UNIT
 from caretrail.operators.facts import BAND_COUNTS, MART_PREFIXES, facts_with_unit, unit_labels
-from caretrail.operators.reshape import as_rows, stack_sources, stitch
+from caretrail.operators.reshape import as_rows, grows_with_data, stack_sources, stitch
 
 SCOPE = ["management_scope_type", "management_scope_key"]
 
@@ -60,7 +60,8 @@ def unit_totals(facts: DataFrame, units: DataFrame) -> DataFrame:
         *(F.count_if(name).alias(f"n_{name}") for name in flags),
         *(F.sum(name).alias(name) for name in numbers),
     )
-    return sums.join(unit_labels(units), UNIT, "full").fillna({"participants": 0, "unit_rows": 1, "unit_cities": 1})
+    labelled = sums.join(grows_with_data(unit_labels(units)), UNIT, "full")
+    return labelled.fillna({"participants": 0, "unit_rows": 1, "unit_cities": 1})
 
 
 def session_owners(participants: DataFrame, sessions: DataFrame) -> DataFrame:

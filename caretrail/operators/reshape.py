@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,11 +29,9 @@ def side_by_side(*single_rows: DataFrame) -> DataFrame:
 
 def as_rows(columns: Sequence[str], rows: Sequence[Sequence]) -> Column:
     """A generator that turns each input row into the given rows of columns and literals."""
-    return F.inline(
-        F.array(
-            *(F.struct(*(F.lit(value).alias(name) for name, value in zip(columns, row, strict=True))) for row in rows)
-        )
-    )
+    names = [F.lit(name) for name in columns]
+    records = (F.named_struct(*chain(*zip(names, map(F.lit, row), strict=True))) for row in rows)
+    return F.inline(F.array(*records))
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -50,6 +49,11 @@ def least_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.groupBy(*keys).agg(best.alias("_row")).select("_row.*")
 
 
+def grows_with_data(rows: DataFrame) -> DataFrame:
+    """Mark a join side as unfit for broadcast. Its size estimate, taken from compressed JSON, is far too low."""
+    return rows.hint("merge")
+
+
 def stitch(spine: DataFrame, keys: Sequence[str], *parts: DataFrame) -> DataFrame:
     """Add the columns of per-key aggregates to ``spine``.
 
@@ -57,12 +61,13 @@ def stitch(spine: DataFrame, keys: Sequence[str], *parts: DataFrame) -> DataFram
     """
     empty = {LongType(): 0, BooleanType(): False}
     defaults = {
-        field.name: F.coalesce(field.name, F.lit(empty[field.dataType]))
+        field.name: empty[field.dataType]
         for part in parts
         for field in part.schema
         if field.name not in keys and field.dataType in empty
     }
-    return reduce(lambda rows, part: rows.join(part, list(keys), "left"), parts, spine).withColumns(defaults)
+    joined = reduce(lambda rows, part: rows.join(grows_with_data(part), list(keys), "left"), parts, spine)
+    return joined.fillna(defaults) if defaults else joined
 
 
 def with_total(counts: DataFrame, key: str, part: str, whole: str) -> DataFrame:

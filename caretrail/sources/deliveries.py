@@ -44,7 +44,7 @@ def ingest_deliveries(
     while True:
         with store.transaction() as draft:
             paths = _unseen_paths(inbox, draft, files_per_load)
-            if paths:
+            if paths or ROWS not in draft:
                 stamp = {
                     "load_id": F.lit(uuid4().hex),
                     "source_system": F.lit(source_system),
@@ -84,7 +84,7 @@ def _load(delivered: DataFrame, schema: StructType, draft: Transaction) -> None:
         .drop("known")
     )
     fresh = ledger.where("loaded")
-    if paths := [files.literal(row.path) for row in fresh.select("path").collect()]:
-        rows = read_csv(draft.spark, paths, schema).withColumn("file_uri", F.col("_metadata.file_path"))
-        draft.append(ROWS, rows.join(F.broadcast(fresh), "file_uri", "left").select(*schema.names, *LINEAGE))
+    paths = [files.literal(row.path) for row in fresh.select("path").collect()]
+    rows = read_csv(draft.spark, paths, schema).withColumn("file_uri", F.col("_metadata.file_path"))
+    draft.append(ROWS, rows.join(F.broadcast(fresh), "file_uri", "left").select(*schema.names, *LINEAGE))
     draft.append(LEDGER, ledger)

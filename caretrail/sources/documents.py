@@ -3,7 +3,6 @@
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from caretrail.sources import files
@@ -55,8 +54,9 @@ def table_path(source: str, table: str) -> str:
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """Read a raw table under the declared envelope. Its own schema is only checked for names."""
-    _check_columns(spark, path)
-    return _as_envelope(spark.read.schema(_ON_DISK).parquet(path))
+    rows = spark.read.schema(_ON_DISK).parquet(path)
+    _check_columns(rows, path)
+    return _as_envelope(rows)
 
 
 def read_stored(spark: SparkSession, source: str, collection: str) -> DataFrame:
@@ -73,8 +73,7 @@ def read_changes(spark: SparkSession, source: str, collection: str) -> DataFrame
 def stream_changes(spark: SparkSession, source: str, collection: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The change log of a collection as a stream of new files."""
     path = table_path(source, f"{collection}_raw_changelog")
-    if files.size_in_bytes(spark, path):
-        _check_columns(spark, path)
+    _check_columns(spark.read.schema(_ON_DISK).parquet(path), path)
     if files.is_file(spark, path):
         # The file source takes only folders and patterns; this pattern matches just the one file.
         path = f"{files.literal(path[:-1])}[{path[-1]}]"
@@ -89,15 +88,15 @@ def spread_small_input(rows: DataFrame, path: str) -> DataFrame:
     return rows.repartition(tasks) if tasks >= 2 * ceil(size / SMALLEST_SPLIT) > 0 else rows
 
 
-def _check_columns(spark: SparkSession, path: str) -> None:
-    found = {name.lower() for name in spark.read.parquet(path).columns}
+def _check_columns(rows: DataFrame, path: str) -> None:
+    found = {name.lower() for name in files.parquet_columns(rows)}
     missing = [name for name in REQUIRED_COLUMNS if not found & {name, FORMER_NAMES.get(name)}]
-    if missing:
+    if found and missing:
         raise EnvelopeError(f"{path} lacks the required column(s) {', '.join(missing)}")
 
 
 def _as_envelope(rows: DataFrame) -> DataFrame:
     """Both names of a column are read, since the files of one table need not agree."""
-    return rows.select(
-        *(F.coalesce(name, FORMER_NAMES[name]).alias(name) if name in FORMER_NAMES else name for name in ENVELOPE.names)
+    return rows.selectExpr(
+        *(f"coalesce({name}, {FORMER_NAMES[name]}) AS {name}" if name in FORMER_NAMES else name for name in ENVELOPE.names)
     )

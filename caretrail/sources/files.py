@@ -1,8 +1,9 @@
 """Small-file access through Hadoop, so that a path means here what it means to Spark."""
 
+from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -61,6 +62,21 @@ def create_text(spark: SparkSession, path: str, content: str) -> None:
         raise FileExistsError(path)
 
 
+def parquet_columns(table: DataFrame) -> list[str]:
+    """The column names in the footer of a Parquet table's first file; none if it has no file."""
+    spark, paths = table.sparkSession, table._jdf.inputFiles()
+    if not paths:
+        return []
+    parquet, settings = spark._jvm.org.apache.parquet, spark._jsc.hadoopConfiguration()
+    _, location = _resolve(spark, unquote(paths[0]))
+    file = parquet.hadoop.util.HadoopInputFile.fromPath(location, settings)
+    reader = parquet.hadoop.ParquetFileReader.open(file, parquet.HadoopReadOptions.builder(settings).build())
+    try:
+        return [field.getName() for field in reader.getFileMetaData().getSchema().getFields().toArray()]
+    finally:
+        reader.close()
+
+
 def literal(path: str) -> str:
     """``path`` with its glob characters escaped, for readers that would expand them."""
     return "".join(f"\\{character}" if character in "\\*?[]{}" else character for character in path)

@@ -5,6 +5,7 @@ from caretrail.functions.payload import (
     integer,
     is_object,
     json_object,
+    keyword,
     number,
     precise_time,
     records,
@@ -14,14 +15,14 @@ from caretrail.functions.payload import (
 
 # The items of the suicide-risk protocol, in the order in which they are asked.
 PROTOCOL_ITEMS = {
-    "ideation": text("srap.ideation"),
-    "method": text("srap.method"),
-    "plan": text("srap.plan"),
-    "means": text("srap.means"),
-    "recent_attempt": text("srap.recentAttempt"),
+    "ideation": keyword("srap.ideation"),
+    "method": keyword("srap.method"),
+    "plan": keyword("srap.plan"),
+    "means": keyword("srap.means"),
+    "recent_attempt": keyword("srap.recentAttempt"),
 }
 
-_SCORE = {"type": text("type"), "score": number("score")}
+_SCORE = {"type": keyword("type"), "score": number("score")}
 
 USER = {
     "source_user_id": text("id"),
@@ -39,10 +40,10 @@ USER = {
     "org_validate": text("organization.validate"),
     "organization_json": json_object("organization"),
     # Marks of test and invalid accounts.
-    "test_user_text": text("isTestUser"),
-    "test_text": text("isTest"),
+    "test_user_text": keyword("isTestUser"),
+    "test_text": keyword("isTest"),
     "invalid_text": text("invalid"),
-    "test_environment_text": text("organization.testEnvironment"),
+    "test_environment_text": keyword("organization.testEnvironment"),
     # Questionnaires. The first form is the screening.
     "screened_at": time("forms[0].date"),
     "screening_status": text("forms[0].status"),
@@ -52,14 +53,14 @@ USER = {
     "form_answers": records(
         "forms",
         type=text("type"),
-        status=text("status"),
+        status=keyword("status"),
         scores=records("scores", **_SCORE),
         has_protocol=is_object("srap"),
         **PROTOCOL_ITEMS,
     ),
-    "baseline_answers": records("baseline[0].answers", variable=text("variable"), value=text("value")),
+    "baseline_answers": records("baseline[0].answers", variable=keyword("variable"), value=text("value")),
     # Messaging.
-    "notifications_text": text("whatsapp.authorizedNotifications"),
+    "notifications_text": keyword("whatsapp.authorizedNotifications"),
     "whatsapp_id": text("whatsapp.whatsappId"),
     "whatsapp_last_confirm": text("whatsapp.lastConfirmationResponseAt"),
     # Personal data, which no curated table reads.
@@ -86,8 +87,8 @@ SESSION = {
     "journey_param": text("journeyId").of("path_params"),
     "session_number": integer("sessionNumber"),
     "session_name": text("name"),
-    "completed_text": text("isCompleted"),
-    "completed_before_text": text("isCompleted").of("old_data"),
+    "completed_text": keyword("isCompleted"),
+    "completed_before_text": keyword("isCompleted").of("old_data"),
     "completed_date_text": text("completedDate"),
     "steps": records("steps", done=boolean("done")),
     "has_daily_task": is_object("daily"),
@@ -99,7 +100,7 @@ NOTIFICATION = {
     "created_at": time("createdAt"),
     "type_text": text("type"),
     "channel_text": text("channel"),
-    "status_text": text("status"),
+    "status_text": keyword("status"),
 }
 
 FEEDBACK = {

@@ -12,9 +12,11 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from caretrail.operators.layer import PARSERS, CuratedLayer
 from caretrail.plans import crosscheck
 from caretrail.sources.documents import ENVELOPE, LOGGED_COLLECTIONS, STORED_COLLECTIONS
 from caretrail.sources.tables import SNAPSHOT
+from caretrail.sources.workspace import materialize
 
 ROOT = "db/documents"
 
@@ -110,11 +112,19 @@ def documents(spark, *rows: dict) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), _ENVELOPE), ENVELOPE)
 
 
+def layer_of(spark, users=(), journeys=(), sessions=()) -> CuratedLayer:
+    collections = {"users": users, "journeys": journeys, "sessions": sessions}
+    return CuratedLayer.from_documents(lambda name: materialize(PARSERS[name](documents(spark, *collections[name]))))
+
+
 def deliver(source: str | Path, table: str, rows: list[dict]) -> None:
     """Add one more file to a table of a source folder."""
     folder = Path(source) / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, SCHEMAS[table]), folder / f"part-{len(list(folder.iterdir())):03d}.parquet")
+    name = f"part-{len(list(folder.iterdir())):03d}.parquet"
+    # A running stream must not see the file before it is complete.
+    pq.write_table(pa.Table.from_pylist(rows, SCHEMAS[table]), folder / f".{name}")
+    (folder / f".{name}").rename(folder / name)
 
 
 def write_source(folder: Path, **tables: list[dict]) -> str:
