@@ -28,7 +28,6 @@ from caretrail.functions.times import from_epoch_parts, from_epoch_seconds
 Shape = str | dict | list
 _TEXT = "string"
 
-_PARSED = "_parsed"
 _COMPLETE = "_complete"
 _MISMATCH = "_mismatch"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _MISMATCH}
@@ -148,7 +147,7 @@ def boolean(path: str) -> Field:
 
 def time(path: str) -> Field:
     """The instant of an object with epoch ``_seconds``."""
-    return Field(f"{path}._seconds", lambda node: from_epoch_seconds(to_integer(node.value)))
+    return Field(f"{path}._seconds", lambda node: _bind(to_integer(node.value), from_epoch_seconds))
 
 
 def precise_time(path: str) -> Field:
@@ -183,6 +182,14 @@ def is_object(path: str = "") -> Field:
     return Field(path, lambda node: node._parsed_as({}).value.isNotNull(), {})
 
 
+def member(path: str, field: Field) -> Field:
+    """``field`` of a value that is an object in some payloads and a scalar in many others.
+
+    A plain path gives the same result, but would send all those others through the slow reader.
+    """
+    return Field(path, field.under)
+
+
 def records(path: str, /, **fields: Field) -> Field:
     """The array at ``path`` as structs of ``fields``; an element that is no object has only nulls."""
 
@@ -204,19 +211,21 @@ def first_match(elements: Column | str, key: str, wanted: Column | str, value: s
 
 
 @lru_cache(maxsize=128)
-def payload_columns(fields: tuple[tuple[str, Field], ...]) -> tuple[Column, tuple[Column, ...]]:
-    """A column that parses the payloads, and the named fields, to be selected in that order.
+def payload_columns(fields: tuple[tuple[str, Field], ...]) -> Column:
+    """A generator of exactly one row, with one column per named field.
 
-    The parse is a generator of exactly one row. Catalyst pushes no filter through a generator, so
-    later filters cannot repeat it, while fields that end up unused are still pruned.
+    Catalyst pushes no filter through a generator, so later filters cannot repeat the parse.
     """
     shapes = {
         column: _shape_of(field for _, field in fields if field.column == column)
         for column in dict.fromkeys(field.column for _, field in fields)
     }
-    roots = {column: _Node(F.col(_PARSED)[column], shape, F.col(column)) for column, shape in shapes.items()}
-    values = tuple(field.under(roots[field.column]).alias(name) for name, field in fields)
-    return F.explode(F.array(_parse(shapes))).alias(_PARSED), values
+
+    def read(parsed: Column) -> Column:
+        roots = {column: _Node(parsed[column], shape, F.col(column)) for column, shape in shapes.items()}
+        return F.struct(*(field.under(roots[field.column]).alias(name) for name, field in fields))
+
+    return F.inline(F.transform(F.array(_parse(shapes)), read))
 
 
 def _parse(shapes: dict[str, Shape]) -> Column:

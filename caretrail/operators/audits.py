@@ -57,7 +57,10 @@ def reconcile_marts(marts: Mapping[str, DataFrame], layer: CuratedLayer) -> Data
     """
     unit_mart, project_mart, export = (marts[name] for name in MARTS)
     figures = side_by_side(
-        _unit_mart_figures(unit_mart), _project_mart_figures(project_mart), _export_figures(export), _curated_figures(layer)
+        _unit_mart_figures(unit_mart),
+        _project_mart_figures(project_mart),
+        _export_figures(export),
+        _curated_figures(layer),
     )
     return _checks(
         figures,
@@ -84,7 +87,9 @@ def check_domains(cohort: DataFrame, domains: Domains, cutoff: datetime) -> Data
     """Nine checks that the domains, as handed in, are a clean and complete split of the cohort."""
 
     def per_row(rows: DataFrame, name: str, **violations: Column) -> DataFrame:
-        absent = {column: F.lit(None).cast("string") for column in REQUIRED_COHORT_COLUMNS if column not in rows.columns}
+        absent = {
+            column: F.lit(None).cast("string") for column in REQUIRED_COHORT_COLUMNS if column not in rows.columns
+        }
         counts = {name: copies(rows), **violations}
         return rows.withColumns(absent).select("user_id", *(count.alias(label) for label, count in counts.items()))
 
@@ -182,7 +187,9 @@ def denominator_waterfall(users: DataFrame, units: DataFrame, current_scores: Da
         (F.lit(index + 1).cast("long"), step, F.col("n_by_step")[index], F.col("with_score_by_step")[index])
         for index, step in enumerate([*steps, "residual"])
     ]
-    return groups.agg(column("n"), column("with_score")).select(as_rows(("step_number", "step", "n", "with_score"), lines))
+    return groups.agg(column("n"), column("with_score")).select(
+        as_rows(("step_number", "step", "n", "with_score"), lines)
+    )
 
 
 def snapshot_filter_audit(snapshot: DataFrame, users: DataFrame, cutoff: datetime) -> DataFrame:
@@ -242,7 +249,9 @@ def _adherent_violations(rows: DataFrame, cutoff: datetime) -> dict[str, Column]
 
 
 def _unit_mart_figures(mart: DataFrame) -> DataFrame:
-    subgroups = F.greatest("baseline_completed_count_ubs", "active_participants_ubs", "abandoned_participants_count_ubs")
+    subgroups = F.greatest(
+        "baseline_completed_count_ubs", "active_participants_ubs", "abandoned_participants_count_ubs"
+    )
     off_scale = [~F.col(f"{MART_PREFIXES[name]}_score_avg_ubs").between(0, top) for name, top in INSTRUMENTS.items()]
     return mart.agg(
         F.count("*").alias("unit_rows"),
@@ -285,7 +294,9 @@ def _curated_figures(layer: CuratedLayer) -> DataFrame:
     cities = layer.participants.select(UNIT).distinct().join(layer.units, UNIT, "left").select("ubs_city").distinct()
     return side_by_side(
         per_unit.agg(
-            F.count("*").alias("unit_keys"), total("people").alias("participants"), total("metrics").alias("unit_metrics")
+            F.count("*").alias("unit_keys"),
+            total("people").alias("participants"),
+            total("metrics").alias("unit_metrics"),
         ),
         cities.agg(F.count("*").alias("cities")),
     )

@@ -6,6 +6,7 @@ Cutoffs and thresholds come from rule tables. The library holds none of its own.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caretrail.functions.bands import SEVERITY
 from caretrail.functions.payload import first_match
 from caretrail.functions.text import says_true
 from caretrail.functions.times import days_between
@@ -74,7 +75,9 @@ def assessment_series(users: DataFrame) -> DataFrame:
                 first_match(form["scores"], "type", instrument, "score").alias("score"),
             ),
         )
-        return F.sort_array(F.filter(entries, lambda entry: entry["assessed_at"].isNotNull() & entry["score"].isNotNull()))
+        return F.sort_array(
+            F.filter(entries, lambda entry: entry["assessed_at"].isNotNull() & entry["score"].isNotNull())
+        )
 
     per_instrument = as_rows(("instrument", "series"), [(name, series(name)) for name in INSTRUMENTS])
     return participant_documents(users, "forms").select(PARTICIPANT, UNIT, per_instrument)
@@ -98,10 +101,32 @@ def score_change(users: DataFrame) -> DataFrame:
     return assessment_series(users).select(PARTICIPANT, UNIT, "instrument", F.inline(F.transform("series", compared)))
 
 
+def severity_transitions(users: DataFrame) -> DataFrame:
+    """Per unit and instrument, how many participants moved from each band at baseline to each at their latest form."""
+    first, last = F.get("series", 0)["score"], F.try_element_at("series", F.lit(-1))["score"]
+
+    def band(score: Column) -> Column:
+        return F.coalesce(
+            *(F.when(F.col("instrument") == name, bands.label(score)) for name, bands in SEVERITY.items())
+        )
+
+    followed = assessment_series(users).where(F.array_size("series") > 1)
+    ends = (band(first).alias("baseline_band"), band(last).alias("latest_band"))
+    moves = followed.groupBy(UNIT, "instrument", *ends).agg(
+        F.count("*").alias("participants"), F.avg(last - first).alias("mean_change")
+    )
+    stayed = F.col("baseline_band") == F.col("latest_band")
+    return moves.withColumn(
+        "direction", F.when(stayed, "SAME").when(F.col("mean_change") > 0, "WORSE").otherwise("BETTER")
+    )
+
+
 def worsening_alerts(changes: DataFrame, rules: DataFrame) -> DataFrame:
     """One alert per follow-up of ``score_change`` and active rule whose threshold its rise reaches."""
     rises = [("BASELINE", F.col("change_from_baseline")), ("PREVIOUS", F.col("change_from_previous"))]
-    follow_ups = changes.where(F.col("assessment_number") > 1).select("*", as_rows(("compared_with", "increase"), rises))
+    follow_ups = changes.where(F.col("assessment_number") > 1).select(
+        "*", as_rows(("compared_with", "increase"), rises)
+    )
     matched = follow_ups.join(rules.where("is_active"), ["instrument", "compared_with"])
     return matched.where(F.col("increase") >= F.col("min_increase")).select(
         *WORSENING_ALERT_KEY, UNIT, "instrument", "assessed_at", "score", "increase", "alert_priority"

@@ -135,7 +135,9 @@ def participant_profiles(people: DataFrame, ids: Sequence[str] = ()) -> DataFram
     """Unit, display gender, current scores and their bands per person. No ``ids`` means everyone."""
     chosen = people.where(F.col("user_id").isin(*ids)) if ids else people
     gender = DISPLAY_GENDER.recode("gender").alias("gender_label")
-    return severity_bands(chosen.select("user_id", UNIT, "ubs_name", "ubs_city", "created_at", gender, "phq_score", "gad_score"))
+    return severity_bands(
+        chosen.select("user_id", UNIT, "ubs_name", "ubs_city", "created_at", gender, "phq_score", "gad_score")
+    )
 
 
 class Cohort:
@@ -229,7 +231,9 @@ class Cohort:
         return stitch(users, ["user_id"], scores.select("user_id", "phq_score", "gad_score"))
 
     def _joined(self, spellings: DataFrame) -> DataFrame:
-        sessions = self._with_scores(self._members).join(self._session_tallies, "user_id", "left").fillna({"sessions": 1})
+        sessions = self._with_scores(self._members).join(
+            self._session_tallies, "user_id", "left"
+        ).fillna({"sessions": 1})
         derived = {"completed_date": F.lit(None).cast("string"), "created_at_seconds": F.unix_seconds("created_at")}
         return _multiply(salted_join(sessions, spellings, UNIT, ["user_id", "session_number"])).withColumns(derived)
 

@@ -45,7 +45,9 @@ SESSION_FIELDS = ("owner_param", "journey_param", "session_number", "session_nam
 
 def participant_documents(users: DataFrame, *fields: str) -> DataFrame:
     """The user documents that count as participants, with their id, their unit key and ``fields``."""
-    documents = filter_test_city(with_fields(filter_valid_keys(users, ["document_id"]), USER, "org_id", "city", *fields))
+    documents = filter_test_city(
+        with_fields(filter_valid_keys(users, ["document_id"]), USER, "org_id", "city", *fields)
+    )
     return documents.withColumns({PARTICIPANT: F.col("document_id"), UNIT: unit_key("org_id")})
 
 

@@ -14,7 +14,9 @@ from caretrail.operators.skew import with_children
 from caretrail.settings import GRACE_HOURS, IDLE_DAYS
 
 # The stages of the funnel after INITIATED, each with the participant fact that marks it.
-FUNNEL_STAGES = {"SCREENED": "has_form_score", "ELIGIBLE": "eligible", "BASELINE": "has_baseline", "ACTIVE": "active_last_week"}
+FUNNEL_STAGES = {
+    "SCREENED": "has_form_score", "ELIGIBLE": "eligible", "BASELINE": "has_baseline", "ACTIVE": "active_last_week"
+}
 
 
 def funnel_conversion(facts: DataFrame, eligibility: DataFrame) -> DataFrame:
@@ -81,7 +83,12 @@ def engagement_alerts(
     alert = F.when(is_abandoned(), "ABANDONED").when(is_active() & (idle_days > idle_limit), "INACTIVITY")
     raised = journeys.where(~F.col("is_finished").eqNullSafe(True) & alert.isNotNull())
     return facts_with_unit(raised, participants).select(
-        "document_name", *JOURNEY_KEY, UNIT, alert.alias("alert_type"), last_seen.alias("last_seen"), idle_days.alias("idle_days")
+        "document_name",
+        *JOURNEY_KEY,
+        UNIT,
+        alert.alias("alert_type"),
+        last_seen.alias("last_seen"),
+        idle_days.alias("idle_days"),
     )
 
 
@@ -98,7 +105,9 @@ def unit_journey_progress(participants: DataFrame, journeys: DataFrame, sessions
         F.count_if(is_abandoned()).alias("abandoned"),
         F.sum(F.col("last_session_number").cast("double")).alias("last_session_sum"),
         F.count("last_session_number").alias("last_session_count"),
-        F.max(F.max("last_session_number")).over(Window.partitionBy(*JOURNEY_KEY)).alias("expected_last_session_number"),
+        F.max(F.max("last_session_number")).over(Window.partitionBy(*JOURNEY_KEY)).alias(
+            "expected_last_session_number"
+        ),
     )
     documents = F.col("documents")
     return (
@@ -126,7 +135,9 @@ def overdue_sessions_by_unit(
     hours = hours_between("changed_at", instant(as_of - timedelta(hours=grace_hours)))
     uncompleted = cur_session(session_documents, keep=["changed_at"]).where(~F.col("is_completed"))
     per_journey = uncompleted.groupBy(*JOURNEY_KEY).agg(
-        F.count("*").alias("open"), F.count_if(hours > 0).alias("overdue"), F.sum(F.when(hours > 0, hours)).alias("hours")
+        F.count("*").alias("open"),
+        F.count_if(hours > 0).alias("overdue"),
+        F.sum(F.when(hours > 0, hours)).alias("hours"),
     )
     per_owner = (
         per_journey.join(journeys.where(is_active()).select(*JOURNEY_KEY).distinct(), JOURNEY_KEY)
@@ -170,8 +181,9 @@ def step_dropoff(participants: DataFrame, session_documents: DataFrame) -> DataF
     # Sessions with the same pattern are counted before the join, and only then split into steps.
     patterns = sessions.groupBy(*JOURNEY_KEY, "session_number", done.alias("pattern"), stop.alias("stop")).count()
     steps = facts_with_unit(patterns, participants).select("*", F.posexplode("pattern").alias("position", "is_done"))
-    stopped = F.col("stop") == F.col("position") + 1
-    counts = steps.groupBy("journey_id", "session_number", (F.col("position").cast("long") + 1).alias("step_number")).agg(
+    number = F.col("position").cast("long") + 1
+    stopped = F.col("stop") == number
+    counts = steps.groupBy("journey_id", "session_number", number.alias("step_number")).agg(
         total("count").alias("sessions"),
         total(F.when(F.col("is_done"), F.col("count"))).alias("done"),
         total(F.when(stopped, F.col("count"))).alias("stopped_here"),

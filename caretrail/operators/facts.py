@@ -68,7 +68,9 @@ def journey_facts(journeys: DataFrame, sessions: DataFrame) -> DataFrame:
     worked = sessions.groupBy(*JOURNEY_KEY).agg(
         F.count("*").alias("session_count"),
         F.bool_or(F.col("session_number") >= 1).alias("has_baseline"),
-        F.max(F.when(F.col("is_completed"), F.col("session_number")).otherwise(0)).alias("max_completed_session_number"),
+        F.max(F.when(F.col("is_completed"), F.col("session_number")).otherwise(0)).alias(
+            "max_completed_session_number"
+        ),
     )
     return reached.join(worked, JOURNEY_KEY, "full").withColumn("is_complete", is_complete())
 
@@ -123,7 +125,9 @@ def score_facts(scores: DataFrame) -> DataFrame:
 
 def participant_facts(participants: DataFrame, *per_owner: DataFrame) -> DataFrame:
     """One row per participant with ``activity_facts``, ``score_facts`` or both. Other owners drop."""
-    spine = participants.select(PARTICIPANT, UNIT, "created_at", (F.col("record_quality_flag") == "OK").alias("quality_ok"))
+    spine = participants.select(
+        PARTICIPANT, UNIT, "created_at", (F.col("record_quality_flag") == "OK").alias("quality_ok")
+    )
     return stitch(spine, [PARTICIPANT], *per_owner)
 
 

@@ -22,8 +22,7 @@ def flatten_documents(documents: DataFrame, fields: Mapping[str, Field | tuple[s
     named = tuple(
         (name, field if isinstance(field, Field) else KINDS[field[1]](field[0])) for name, field in fields.items()
     )
-    parsed, values = payload_columns(named)
-    return documents.select("*", parsed).select(documents["*"], *values)
+    return documents.select("*", payload_columns(named))
 
 
 def with_fields(documents: DataFrame, schema: Mapping[str, Field], *names: str) -> DataFrame:

@@ -90,7 +90,9 @@ def participant_paths(
 def abandonment_by_item(paths: DataFrame) -> DataFrame:
     """Per flow and item: the attempts that reached it, what became of them, and the share that ended there."""
     outcome = F.col("outcome")
-    reached, abandoned = F.count_if(outcome.isin("ANSWERED", "SKIPPED", "ABANDONED")), F.count_if(outcome == "ABANDONED")
+    reached, abandoned = F.count_if(
+        outcome.isin("ANSWERED", "SKIPPED", "ABANDONED")
+    ), F.count_if(outcome == "ABANDONED")
     return paths.groupBy("flow", "item_kind", "item").agg(
         reached.alias("reached"),
         F.count_if(outcome == "ANSWERED").alias("answered"),
@@ -102,7 +104,9 @@ def abandonment_by_item(paths: DataFrame) -> DataFrame:
 
 
 def _item(kind: str, name: Column, asked: Column, answered: Column) -> Column:
-    return F.struct(F.lit(kind).alias("item_kind"), name.alias("item"), asked.alias("asked"), answered.alias("answered"))
+    return F.struct(
+        F.lit(kind).alias("item_kind"), name.alias("item"), asked.alias("asked"), answered.alias("answered")
+    )
 
 
 def _attempt(flow: Column, attempt: Column, finished: Column, items: Column) -> Column:
@@ -119,14 +123,19 @@ def _questions(template: Sequence[Question], answer) -> Column:
         return lower_label(answer(variable)).eqNullSafe(wanted)
 
     return F.array(
-        *(_item("QUESTION", F.lit(entry.variable), is_asked(entry), is_filled(answer(entry.variable))) for entry in template)
+        *(
+            _item("QUESTION", F.lit(entry.variable), is_asked(entry), is_filled(answer(entry.variable)))
+            for entry in template
+        )
     )
 
 
 def _form_attempts(participants: DataFrame, assessment: Sequence[Question], baseline: Sequence[Question]) -> DataFrame:
     def form_attempt(form: Column, index: Column) -> Column:
         def answer(variable: str) -> Column:
-            value = first_match(form["scores"], "type", variable, "score") if variable in INSTRUMENTS else form[variable]
+            value = first_match(
+                form["scores"], "type", variable, "score"
+            ) if variable in INSTRUMENTS else form[variable]
             return value.cast("string")
 
         return _attempt(

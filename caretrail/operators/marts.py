@@ -89,7 +89,12 @@ def stamp_period(rows: DataFrame, as_of: datetime) -> DataFrame:
 def unit_participants(totals: DataFrame) -> DataFrame:
     """Per unit: its name and city, its participants, and those whose record is complete."""
     return _unit_measures(
-        totals, "ubs_name", "ubs_city", "participant_count_ubs", "participant_quality_ok_count", "participant_quality_ok_percent"
+        totals,
+        "ubs_name",
+        "ubs_city",
+        "participant_count_ubs",
+        "participant_quality_ok_count",
+        "participant_quality_ok_percent",
     )
 
 
@@ -208,7 +213,8 @@ def mart_metric_export(totals: DataFrame, units: DataFrame, overdue: DataFrame,
         ("data_quality_ok_percent_global", F.col("data_quality_ok_percent"), "PERCENT", is_global),
         *((name, None, "NA", is_global) for name in UNAVAILABLE_METRICS),
     ]
-    per_scope = _populated_scopes(totals, units, {"participant_count": total("participants"), **_quality_measures()}).select(
+    scopes = _populated_scopes(totals, units, {"participant_count": total("participants"), **_quality_measures()})
+    per_scope = scopes.select(
         F.col(SCOPE[0]).alias("scope_level"), F.col(SCOPE[1]).alias("ubs_city"), as_rows(layout, scope_metrics)
     )
 
@@ -238,7 +244,9 @@ def _is_overdue() -> Column:
 
 
 def _score_means() -> dict[str, Column]:
-    return {f"{prefix}_score_avg_ubs": F.try_divide(f"{prefix}_sum", f"{prefix}_count") for prefix in MART_PREFIXES.values()}
+    return {
+        f"{prefix}_score_avg_ubs": F.try_divide(f"{prefix}_sum", f"{prefix}_count") for prefix in MART_PREFIXES.values()
+    }
 
 
 def _score_columns() -> dict[str, Column]:

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from caretrail.functions.text import digits, fold_accents, is_filled, lower_label, strip
 from caretrail.operators.components import connected_groups
 from caretrail.operators.curation import PARTICIPANT, participant_documents
+from caretrail.operators.flatten import with_fields
 from caretrail.operators.skew import with_group_totals
+from caretrail.sources.payloads import USER
 from caretrail.sources.workspace import materialize
 
 # Shorter names are too often one letter away from a different, real name.
@@ -21,7 +23,9 @@ def duplicate_account_clusters(users: DataFrame) -> DataFrame:
     email = lower_label("email")
     identifiers = {"email": F.when(email != "", email), "cpf": _real_digits("cpf"), "phone": _real_digits("phone")}
     # Only digests leave the scan, so that no personal value is written to the shared folder in clear.
-    digests = F.array(*(F.unhex(F.sha2(F.concat(F.lit(f"{kind}:"), value), 256)) for kind, value in identifiers.items()))
+    digests = F.array(
+        *(F.unhex(F.sha2(F.concat(F.lit(f"{kind}:"), value), 256)) for kind, value in identifiers.items())
+    )
     accounts = materialize(participant_documents(users, *identifiers).select(PARTICIPANT, digests.alias("digests")))
     claims = accounts.select(PARTICIPANT, F.explode("digests").alias("digest")).dropna()
     people = _grouped(accounts.select(PARTICIPANT), connected_groups(claims, PARTICIPANT, "digest"), PARTICIPANT)
@@ -29,13 +33,33 @@ def duplicate_account_clusters(users: DataFrame) -> DataFrame:
     return sized.select(PARTICIPANT, F.col("group_id").alias("person_id"), "accounts")
 
 
+def reconcile_ids(users: DataFrame) -> DataFrame:
+    """Each user document's master id by priority: respondent id, then the payload's id, then the document's.
+
+    Curation goes by the document id alone; ``differs_from_document`` shows where that would change.
+    """
+    tiers = {
+        "RESOLVED_RESPONDENT": "respondent_id", "RESOLVED_USER": "source_user_id", "RESOLVED_DOCUMENT": "document_id"
+    }
+    master = F.coalesce(*(F.when(is_filled(field), F.col(field)) for field in tiers.values()))
+    status = F.coalesce(*(F.when(is_filled(field), tier) for tier, field in tiers.items()), F.lit("UNRESOLVED"))
+    return with_fields(users, USER, "respondent_id", "source_user_id").select(
+        "document_name",
+        master.alias(PARTICIPANT),
+        status.alias("id_reconciliation_status"),
+        (master != F.col("document_id")).eqNullSafe(True).alias("differs_from_document"),
+    )
+
+
 def territory_spelling_dictionary(users: DataFrame) -> DataFrame:
     """Map each spelling of a city to the most used one among those linked to it by case, accents or typos."""
     cities = participant_documents(users).where(is_filled("city"))
     spellings = materialize(cities.groupBy(strip("city").alias("spelling")).agg(F.count("*").alias("participants")))
     groups = _grouped(spellings, connected_groups(_typo_patterns(spellings), "spelling", "pattern"), "spelling")
     preference = F.struct((-F.col("participants")).alias("rank"), "spelling")
-    ranked = with_group_totals(groups, "group_id", ["spelling"], best=(F.min, preference), group_spellings=(F.sum, F.lit(1)))
+    ranked = with_group_totals(
+        groups, "group_id", ["spelling"], best=(F.min, preference), group_spellings=(F.sum, F.lit(1))
+    )
     return ranked.select("spelling", "participants", F.col("best.spelling").alias("canonical_city"), "group_spellings")
 
 

@@ -74,6 +74,26 @@ def feedback_summary(feedback: DataFrame) -> DataFrame:
     )
 
 
+def help_requests_by_unit(feedback: DataFrame, participants: DataFrame) -> DataFrame:
+    """Per unit, requests for help and messages left through the chatbot, which the marts list as unavailable."""
+    is_request = lower_label("type_text") == "help_request"
+    per_sender = feedback.groupBy(F.col("user_id").alias(PARTICIPANT)).agg(
+        F.count_if(is_request).alias("requests"),
+        F.count_if(lower_label("source_text") == "chatbot").alias("chatbot"),
+        F.max(F.when(is_request, F.col("created_at"))).alias("last_request"),
+    )
+    return (
+        stitch(participants, [PARTICIPANT], per_sender)
+        .groupBy(UNIT)
+        .agg(
+            total("requests").alias("help_requests"),
+            F.count_if(F.col("requests") > 0).alias("requesting_participants"),
+            F.max("last_request").alias("last_request_at"),
+            total("chatbot").alias("chatbot_messages"),
+        )
+    )
+
+
 def session_activity(session_changes: DataFrame) -> DataFrame:
     """Session changes other than deletions, with their owner and day, and whether they complete the session."""
     fields = ("owner_param", "completed_text", "completed_before_text")
@@ -94,7 +114,11 @@ def daily_activity(activity: DataFrame, participants: DataFrame) -> DataFrame:
     return (
         facts_with_unit(per_owner, participants)
         .groupBy("activity_date", UNIT)
-        .agg(total("changes").alias("changes"), total("completions").alias("completions"), F.count("*").alias("participants"))
+        .agg(
+            total("changes").alias("changes"),
+            total("completions").alias("completions"),
+            F.count("*").alias("participants"),
+        )
     )
 
 

@@ -42,14 +42,20 @@ class AbandonmentModel:
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The model as one row per term, to be stored and reviewed like any other table."""
         terms = [(name, weight, self.means[name]) for name, weight in self.weights.items()]
-        return literal_table(spark, [(_INTERCEPT, self.intercept, None), *terms], "term string, weight double, mean double")
+        return literal_table(
+            spark, [(_INTERCEPT, self.intercept, None), *terms], "term string, weight double, mean double"
+        )
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "AbandonmentModel":
         """The model that ``to_table`` described."""
         terms = {row.term: row for row in table.collect()}
         intercept = terms.pop(_INTERCEPT).weight
-        return cls(intercept, {name: row.weight for name, row in terms.items()}, {name: row.mean for name, row in terms.items()})
+        return cls(
+            intercept,
+            {name: row.weight for name, row in terms.items()},
+            {name: row.mean for name, row in terms.items()},
+        )
 
 
 def intake_features(users: DataFrame) -> DataFrame:
@@ -80,7 +86,9 @@ def fit_abandonment_model(examples: DataFrame) -> AbandonmentModel:
     counted = training.groupBy(*INTAKE_FEATURES, F.col("abandoned").cast("double").alias("label")).count()
     cells = materialize(counted.withColumnRenamed("count", "weight"))
     weighted_means = (
-        F.zeroifnull(F.sum(F.col(name) * F.col("weight")) / F.sum(F.when(F.isnotnull(name), F.col("weight")))).alias(name)
+        F.zeroifnull(
+            F.sum(F.col(name) * F.col("weight")) / F.sum(F.when(F.isnotnull(name), F.col("weight")))
+        ).alias(name)
         for name in INTAKE_FEATURES
     )
     means = cells.agg(*weighted_means).first().asDict()
@@ -89,7 +97,9 @@ def fit_abandonment_model(examples: DataFrame) -> AbandonmentModel:
     assembler = VectorAssembler(inputCols=list(INTAKE_FEATURES), outputCol="features")
     regression = LogisticRegression(weightCol="weight", regParam=1e-4, family="binomial")
     fitted = regression.fit(assembler.transform(stack_sources(cells, prior).fillna(means)))
-    return AbandonmentModel(fitted.intercept, dict(zip(INTAKE_FEATURES, map(float, fitted.coefficients), strict=True)), means)
+    return AbandonmentModel(
+        fitted.intercept, dict(zip(INTAKE_FEATURES, map(float, fitted.coefficients), strict=True)), means
+    )
 
 
 def score_abandonment(examples: DataFrame, model: AbandonmentModel) -> DataFrame:
@@ -147,10 +157,14 @@ def _least_squares(rows: DataFrame, outcome: str, predictors: list[str]) -> Colu
     variables = [*predictors, outcome]
     moments = rows.agg(
         F.array(*(F.zeroifnull(F.avg(name)) for name in variables)).alias("means"),
-        F.array(*(F.array(*(F.zeroifnull(F.covar_pop(a, b)) for b in variables)) for a in predictors)).alias("covariances"),
+        F.array(
+            *(F.array(*(F.zeroifnull(F.covar_pop(a, b)) for b in variables)) for a in predictors)
+        ).alias("covariances"),
     ).first()
     covariances = np.array(moments.covariances)
     slopes = np.linalg.lstsq(covariances[:, :-1], covariances[:, -1], rcond=1e-13)[0]
     *centres, level = moments.means
-    terms = ((F.col(name) - centre) * float(slope) for name, centre, slope in zip(predictors, centres, slopes, strict=True))
+    terms = (
+        (F.col(name) - centre) * float(slope) for name, centre, slope in zip(predictors, centres, slopes, strict=True)
+    )
     return sum(terms, F.lit(level))

@@ -93,6 +93,7 @@ def over_sequence(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 
 def _in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The block bounds come from a sample, so the blocks are checkpointed: every reader sees the same."""
+    # Cached so that sampling does not repeat the work; the extra column keeps this apart from a caller's cache.
     sampled = rows.select("*", F.lit(0).alias(_BLOCK)).persist()
     try:
         ranged = sampled.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)

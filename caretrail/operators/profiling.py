@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caretrail.functions.measures import percent, total
@@ -11,6 +11,8 @@ from caretrail.operators.curation import JOURNEY_KEY, PARTICIPANT, UNIT
 from caretrail.operators.flatten import flatten_documents
 from caretrail.operators.layer import CuratedLayer
 from caretrail.operators.reshape import as_rows, side_by_side, stack_sources, stitch
+from caretrail.operators.skew import with_group_totals
+from caretrail.sources.workspace import materialize
 
 PARTICIPANT_CATEGORIES = ("id_reconciliation_status", "record_quality_flag", "gender", "risk", UNIT)
 
@@ -28,7 +30,8 @@ def ranked_counts(*counts: DataFrame) -> DataFrame:
 
 def share_of_total(counts: DataFrame) -> DataFrame:
     """Add each value's percentage of its column, to one decimal with halves going up."""
-    return counts.withColumn("pct", F.round(percent("n", F.sum("n").over(Window.partitionBy("column_name"))), 1))
+    totalled = with_group_totals(materialize(counts), "column_name", ["value"], whole=(F.sum, "n"))
+    return totalled.select(*counts.columns, F.round(percent("n", "whole"), 1).alias("pct"))
 
 
 def category_shares(layer: CuratedLayer) -> DataFrame:
@@ -87,7 +90,10 @@ def score_profile(scores: DataFrame) -> DataFrame:
         F.round(F.avg("score_value"), 2).alias("avg_score"),
         F.min("score_value").alias("min_score"),
         F.max("score_value").alias("max_score"),
-        *(F.count_if(F.col("score_quality_flag") == flag).alias(f"n_{flag.lower()}") for flag in ("OK", "WARN", "FAIL")),
+        *(
+            F.count_if(F.col("score_quality_flag") == flag).alias(f"n_{flag.lower()}")
+            for flag in ("OK", "WARN", "FAIL")
+        ),
     )
 
 
@@ -99,7 +105,9 @@ def score_quality_profile(scores: DataFrame) -> DataFrame:
 def entity_counts(participants: DataFrame, units: DataFrame, journeys: DataFrame) -> DataFrame:
     """One row of table sizes beside their distinct keys."""
     return side_by_side(
-        participants.agg(F.count("*").alias("total_participants"), F.count_distinct(PARTICIPANT).alias("distinct_participants")),
+        participants.agg(
+            F.count("*").alias("total_participants"), F.count_distinct(PARTICIPANT).alias("distinct_participants")
+        ),
         units.agg(F.count("*").alias("n_health_units")),
         journeys.agg(
             F.count("*").alias("total_journey_records"),
@@ -128,7 +136,9 @@ def score_coverage(participants: DataFrame, scores: DataFrame) -> DataFrame:
 
 def orphan_sessions(sessions: DataFrame, journeys: DataFrame) -> DataFrame:
     """One row: the sessions whose journey has no document."""
-    orphans = sessions.groupBy(*JOURNEY_KEY).count().join(journeys.select(*JOURNEY_KEY).distinct(), JOURNEY_KEY, "left_anti")
+    orphans = sessions.groupBy(*JOURNEY_KEY).count().join(
+        journeys.select(*JOURNEY_KEY).distinct(), JOURNEY_KEY, "left_anti"
+    )
     return orphans.agg(total("count").alias("sessions_without_journey"))
 
 
@@ -162,7 +172,9 @@ def json_field_coverage(documents: DataFrame, paths: Sequence[str]) -> DataFrame
 def _coverage(participants: DataFrame, facts: DataFrame, covered: str, uncovered: str) -> DataFrame:
     owners = facts.select(PARTICIPANT).distinct().withColumn("covered", F.lit(True))
     people = stitch(participants.select(PARTICIPANT).distinct(), [PARTICIPANT], owners)
-    return _as_measures(people.agg(F.count_if("covered").alias(covered), F.count_if(~F.col("covered")).alias(uncovered)))
+    return _as_measures(
+        people.agg(F.count_if("covered").alias(covered), F.count_if(~F.col("covered")).alias(uncovered))
+    )
 
 
 def _as_measures(*single_rows: DataFrame) -> DataFrame:

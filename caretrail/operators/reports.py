@@ -84,7 +84,9 @@ def unit_summary(people: DataFrame, rows: DataFrame) -> DataFrame:
 
 def city_summary(people: DataFrame) -> DataFrame:
     """Participants, unit names and mean scores per city, largest first."""
-    summary = people.groupBy("ubs_city").agg(_head_count(), F.count_distinct("ubs_name").alias("units"), *_displayed_means())
+    summary = people.groupBy("ubs_city").agg(
+        _head_count(), F.count_distinct("ubs_name").alias("units"), *_displayed_means()
+    )
     return _largest_first(summary, "ubs_city")
 
 
@@ -251,7 +253,9 @@ def facet_values(people: DataFrame, roster: DataFrame) -> DataFrame:
         people.select(as_rows(("facet", "parent", "value"), lists)),
         roster.select(F.lit("GENDER").alias("facet"), F.col("genero").alias("value")),
     )
-    return over_sequence(values.dropna(subset="value").distinct(), ["facet", "parent"], ["value"], sort_order=row_number())
+    return over_sequence(
+        values.dropna(subset="value").distinct(), ["facet", "parent"], ["value"], sort_order=row_number()
+    )
 
 
 def _head_count() -> Column:
@@ -280,7 +284,10 @@ def _case_counts() -> list[Column]:
 def _case_rows() -> Column:
     return as_rows(
         ("instrument", "band", "band_order", "participants"),
-        [(name, band, F.lit(position).cast("long"), F.col(f"{name}_{position}")) for name, band, position in CASE_BANDS],
+        [
+            (name, band, F.lit(position).cast("long"), F.col(f"{name}_{position}"))
+            for name, band, position in CASE_BANDS
+        ],
     )
 
 

@@ -45,7 +45,9 @@ def current_scores(assessments: DataFrame) -> DataFrame:
     for name in INSTRUMENTS:
         form, journey = latest(name), latest(f"{name}_JOURNEY")
         larger.append(F.greatest(form["score_total"], journey["score_total"]).alias(f"{name.lower()}_score"))
-        later.append(F.greatest(candidate(form, True), candidate(journey, False))["value"].alias(f"{name.lower()}_latest"))
+        later.append(
+            F.greatest(candidate(form, True), candidate(journey, False))["value"].alias(f"{name.lower()}_latest")
+        )
     return assessments.groupBy("participant_id").agg(*larger, *later)
 
 

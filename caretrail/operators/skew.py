@@ -23,7 +23,9 @@ REPEATS_PER_TASK = 10_000
 _SALT = "_salt"
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Inner- or left-join a much smaller table on a key that is skewed in ``rows``, such as the care unit.
 
     Spark broadcasts the lookup if it measures small enough; beyond that, the salt spreads each key.

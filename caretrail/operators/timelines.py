@@ -22,7 +22,9 @@ def session_completions(session_documents: DataFrame) -> DataFrame:
     """Completed sessions with the time in their date text; ``time_source`` says which form it had."""
     completed = cur_session(session_documents, keep=(DOCUMENT, "completed_date_text")).where("is_completed")
     source = (
-        F.when(F.isnull("completed_at"), "NULL_TECH").when(F.col("completed_date_text").contains("/"), "DAY").otherwise("ISO")
+        F.when(F.isnull("completed_at"), "NULL_TECH").when(
+            F.col("completed_date_text").contains("/"), "DAY"
+        ).otherwise("ISO")
     )
     return completed.withColumn("completed_at", from_date_text("completed_date_text")).select(
         DOCUMENT, *JOURNEY_KEY, "session_number", "completed_at", source.alias("time_source")
@@ -59,7 +61,9 @@ def participant_timeline(
     kind = blank_to(lower_label("type_text"), None)
     participants = participant_documents(users, "created_at")
     everything = stack_sources(
-        events(score_change(users), "SCORE", PARTICIPANT, "assessed_at", detail=F.col("instrument"), value=F.col("score")),
+        events(
+            score_change(users), "SCORE", PARTICIPANT, "assessed_at", detail=F.col("instrument"), value=F.col("score")
+        ),
         events(participants, "SIGNUP", PARTICIPANT, "created_at"),
         events(
             session_completions(session_documents),

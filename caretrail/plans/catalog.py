@@ -6,7 +6,9 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-SUBJECTS = ("raw", "curated", "marts", "cohort", "reports", "roster", "quality", "clinical", "engagement", "privacy", "live")
+SUBJECTS = (
+    "raw", "curated", "marts", "cohort", "reports", "roster", "quality", "clinical", "engagement", "privacy", "live"
+)
 
 
 def jobs(*subjects: str) -> dict[str, Callable[..., DataFrame]]:

@@ -21,6 +21,11 @@ def score_change(spark: SparkSession, source: str) -> DataFrame:
     return clinical.score_change(read_stored(spark, source, "users")).drop(UNIT)
 
 
+def severity_transitions(spark: SparkSession, source: str) -> DataFrame:
+    """Per unit, the moves between severity bands from baseline to the latest assessment."""
+    return clinical.severity_transitions(read_stored(spark, source, "users"))
+
+
 def worsening_alerts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Upsert the alerts that the worsening rules raise into ``target``, and return its alert table."""
     changes = clinical.score_change(read_stored(spark, source, "users"))
@@ -37,11 +42,15 @@ def abandonment_risk_model(spark: SparkSession, source: str, target: str | None
     ``target`` receives the model (``abandonment_model``) and its quality on the held-out rows
     (``abandonment_model_quality``).
     """
-    examples = materialize(models.abandonment_examples(read_stored(spark, source, "users"), open_layer(spark, source).journeys))
+    examples = materialize(
+        models.abandonment_examples(read_stored(spark, source, "users"), open_layer(spark, source).journeys)
+    )
     model = models.fit_abandonment_model(examples)
     scored = models.score_abandonment(examples, model)
     with open_store(spark, target, "model").transaction() as draft:
-        draft.replace_all({"abandonment_model": model.to_table(spark), "abandonment_model_quality": models.model_quality(scored)})
+        draft.replace_all(
+            {"abandonment_model": model.to_table(spark), "abandonment_model_quality": models.model_quality(scored)}
+        )
     return scored
 
 

@@ -1,5 +1,6 @@
 SELECT
-    participant_master_id, instrument, form_index, row_number() OVER series AS assessment_number, form_date AS assessed_at, score,
+    participant_master_id, instrument, form_index, row_number() OVER series AS assessment_number,
+    form_date AS assessed_at, score,
     score - first_value(score) OVER series AS change_from_baseline,
     score - lag(score) OVER series AS change_from_previous,
     form_date::DATE - lag(form_date::DATE) OVER series AS days_since_previous

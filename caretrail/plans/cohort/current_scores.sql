@@ -2,7 +2,8 @@ WITH candidates AS (
     SELECT participant_id, score_total, instrument[:3] AS family,
         row_number() OVER (
             PARTITION BY participant_id, family
-            ORDER BY score_total IS NULL, score_timestamp DESC NULLS LAST, source_document_id DESC NULLS LAST, instrument
+            ORDER BY score_total IS NULL, score_timestamp DESC NULLS LAST, source_document_id DESC NULLS LAST,
+            instrument
         ) AS recency
     FROM latest_score
 )

@@ -1 +1 @@
-SELECT cur_participant.* FROM cur_participant, settings WHERE created_at >= cutoff
+SELECT cur_participant.* FROM cur_participant JOIN settings ON true WHERE created_at >= cutoff

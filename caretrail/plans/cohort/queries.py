@@ -38,7 +38,9 @@ def filter_cohort_cutoff(spark: SparkSession, source: str, cutoff: datetime = CO
 def clean_territory(spark: SparkSession, source: str) -> DataFrame:
     """Every participant under each unit name and city that the reports would show for them."""
     layer = open_layer(spark, source, shared=["users"])
-    return cohort.clean_territory(facts.with_unit_rows(layer.participants.select(PARTICIPANT, UNIT), layer.units.distinct()))
+    return cohort.clean_territory(
+        facts.with_unit_rows(layer.participants.select(PARTICIPANT, UNIT), layer.units.distinct())
+    )
 
 
 def classify_adherence(spark: SparkSession, source: str) -> DataFrame:

@@ -15,18 +15,25 @@ from pathlib import Path
 @cache
 def definitions() -> dict[str, str]:
     """The text of every ``.sql`` file in this package, by name."""
-    return {path.stem: path.read_text(encoding="utf-8").strip() for path in sorted(Path(__file__).parent.rglob("*.sql"))}
+    return {
+        path.stem: path.read_text(encoding="utf-8").strip() for path in sorted(Path(__file__).parent.rglob("*.sql"))
+    }
 
 
-def statement(name: str, replacing: Mapping[str, str] | None = None) -> str:
-    """One self-contained query for ``name``. ``replacing`` swaps definitions, such as ``settings``."""
+def steps(name: str, replacing: Mapping[str, str] | None = None) -> dict[str, str]:
+    """The definition of ``name``, after those that it selects from. ``replacing`` swaps some, such as ``settings``."""
     relations = definitions() | dict(replacing or {})
     needs: dict[str, list[str]] = {}
     pending = [name]
     while pending:
         current = pending.pop()
-        used = re.findall(r"(?:\bFROM|\bJOIN|,)\s+(\w+)", relations[current])
-        needs[current] = [relation for relation in used if relation in relations and relation != current]
+        used = re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", relations[current])
+        needs[current] = [relation for relation in used if relation in relations]
         pending += [relation for relation in needs[current] if relation not in needs]
-    steps = (f"{step} AS MATERIALIZED (\n{relations[step]}\n)" for step in TopologicalSorter(needs).static_order())
-    return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
+    return {step: relations[step] for step in TopologicalSorter(needs).static_order()}
+
+
+def statement(name: str, replacing: Mapping[str, str] | None = None) -> str:
+    """The ``steps`` of ``name`` as one self-contained query."""
+    clauses = (f"{step} AS MATERIALIZED (\n{query}\n)" for step, query in steps(name, replacing).items())
+    return "WITH " + ",\n".join(clauses) + f"\nSELECT * FROM {name}"

@@ -11,9 +11,10 @@ SELECT
     created_at,
     json_value(payload, '$.group') ->> '$' AS participant_group,
     json_value(payload, '$.source') ->> '$' AS registration_source,
-    if(gender = 'NAO_INFORMADO' OR r.risk = 'NAO_CLASSIFICADO' OR health_unit_key = 'UNK_UHS', 'WARN', 'OK') AS record_quality_flag
+    if(gender = 'NAO_INFORMADO' OR r.risk = 'NAO_CLASSIFICADO' OR health_unit_key = 'UNK_UHS', 'WARN', 'OK')
+        AS record_quality_flag
 FROM user_fields AS u
 JOIN filter_test_city USING (document_id)
 JOIN recode_gender AS g ON g.gender_text IS NOT DISTINCT FROM u.gender_text
-JOIN recode_risk AS r ON r.risk_text IS NOT DISTINCT FROM u.risk_text, settings
+JOIN recode_risk AS r ON r.risk_text IS NOT DISTINCT FROM u.risk_text JOIN settings ON true
 WHERE trim(u.document_id, blanks) <> ''

@@ -1,4 +1,5 @@
-WITH scores (participant_id, score_source, instrument, score_total, score_timestamp, source_document_id, source_document_name) AS (
+WITH scores (participant_id, score_source, instrument, score_total, score_timestamp, source_document_id,
+    source_document_name) AS (
     SELECT document_id, 'users_raw_latest', instrument, score, form_date, document_id, document_name
     FROM form_scores WHERE form_index = 0
     UNION ALL

@@ -1,4 +1,5 @@
-SELECT 'cur_participant' AS table_name, 'CURATED' AS layer, count(*) AS row_count, 13::BIGINT AS column_count FROM cur_participant
+SELECT 'cur_participant' AS table_name, 'CURATED' AS layer, count(*) AS row_count, 13::BIGINT AS column_count
+    FROM cur_participant
 UNION ALL SELECT 'cur_health_unit', 'CURATED', count(*), 4 FROM cur_health_unit
 UNION ALL SELECT 'cur_journey', 'CURATED', count(*), 9 FROM cur_journey
 UNION ALL SELECT 'cur_session', 'CURATED', count(*), 10 FROM cur_session

@@ -87,7 +87,9 @@ def stack_sources(spark: SparkSession, source: str) -> DataFrame:
 
 def participant_quality(spark: SparkSession, source: str) -> DataFrame:
     """Each participant's quality flag beside the fields that decide it, as a work list for data entry."""
-    return curation.participant_quality(open_layer(spark, source).participants.select(PARTICIPANT, "gender", "risk", UNIT))
+    return curation.participant_quality(
+        open_layer(spark, source).participants.select(PARTICIPANT, "gender", "risk", UNIT)
+    )
 
 
 def score_quality(spark: SparkSession, source: str) -> DataFrame:

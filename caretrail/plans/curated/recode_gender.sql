@@ -1,5 +1,6 @@
 WITH spellings AS (
-    SELECT gender_text, count(*) AS n, coalesce(upper(trim(gender_text, blanks)), '') AS label FROM user_fields, settings GROUP BY ALL
+    SELECT gender_text, count(*) AS n, coalesce(upper(trim(gender_text, blanks)), '') AS label FROM user_fields
+        JOIN settings ON true GROUP BY ALL
 )
 SELECT gender_text, n,
     CASE WHEN label IN ('F', 'FEMININO', 'FEMALE', 'MULHER') THEN 'FEMININO'

@@ -1,7 +1,7 @@
 WITH spellings AS (
     SELECT type_text, enabled_text, count(*) AS n,
         nullif(upper(trim(type_text, blanks)), '') AS label, lower(trim(enabled_text, blanks)) AS switch
-    FROM journey_fields, settings GROUP BY ALL
+    FROM journey_fields JOIN settings ON true GROUP BY ALL
 )
 SELECT type_text, enabled_text, n,
     CASE WHEN label IN ('GAD', 'ANXIETY', 'ANSIEDADE') THEN 'ANXIETY'
@@ -9,5 +9,6 @@ SELECT type_text, enabled_text, n,
         ELSE coalesce(label, 'UNKNOWN') END AS journey_type,
     coalesce(MAP {'true': 'ACTIVE', 'false': 'INACTIVE'}[switch], 'UNKNOWN') AS journey_status,
     CASE WHEN upper(type_text) <> label OR label = 'ANSIEDADE' THEN 'OTHER'
-        ELSE coalesce(MAP {'ANXIETY': 'GAD', 'DEPRESSION': 'PHQ'}[journey_type], 'OTHER') END || '_JOURNEY' AS instrument
+        ELSE coalesce(MAP {'ANXIETY': 'GAD', 'DEPRESSION': 'PHQ'}[journey_type], 'OTHER') END || '_JOURNEY'
+            AS instrument
 FROM spellings

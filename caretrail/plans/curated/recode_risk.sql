@@ -1,3 +1,3 @@
 SELECT risk_text, count(*) AS n, coalesce(level, 'NAO_CLASSIFICADO') AS risk
-FROM (FROM user_fields, settings) LEFT JOIN risk_levels ON spelling = upper(trim(risk_text, blanks))
+FROM (FROM user_fields JOIN settings ON true) LEFT JOIN risk_levels ON spelling = upper(trim(risk_text, blanks))
 GROUP BY ALL

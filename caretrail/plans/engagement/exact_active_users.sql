@@ -1,6 +1,7 @@
 -- The counts that approx_rolling_active_users estimates.
 WITH visits AS (
-    SELECT DISTINCT unnest(['UNIT', 'GLOBAL']) AS scope, unnest([health_unit_key, NULL]) AS unit, changed_at::DATE AS day, owner
+    SELECT DISTINCT unnest(['UNIT', 'GLOBAL']) AS scope, unnest([health_unit_key, NULL]) AS unit,
+        changed_at::DATE AS day, owner
     FROM session_activity JOIN cur_participant ON participant_master_id = owner
 )
 SELECT days.scope, days.unit AS health_unit_key, days.day AS activity_date,

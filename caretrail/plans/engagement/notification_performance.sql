@@ -1,7 +1,7 @@
 WITH notifications AS (
     SELECT user_id, lower(trim(payload ->> '$.status', blanks)) AS status,
         coalesce(nullif(lower(trim(json_value(payload, '$.channel') ->> '$', blanks)), ''), 'unknown') AS channel
-    FROM current_messages, settings WHERE collection = 'notifications'
+    FROM current_messages JOIN settings ON true WHERE collection = 'notifications'
 )
 SELECT health_unit_key, channel, count(*) AS notifications, count(DISTINCT user_id) AS recipients,
     count(*) FILTER (status IN ('delivered', 'read')) AS delivered_count,

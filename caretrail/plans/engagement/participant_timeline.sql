@@ -3,7 +3,8 @@ WITH events (participant_master_id, track, event_time, event_type, detail, value
     UNION ALL SELECT participant_master_id, 'OPERATIONAL', created_at, 'SIGNUP', NULL, NULL FROM cur_participant
     UNION ALL SELECT participant_master_id, 'OPERATIONAL', completed_at, 'SESSION_COMPLETED', journey_id, session_number
         FROM session_event_times
-    UNION ALL SELECT user_id, 'OPERATIONAL', created_at, if(collection = 'notifications', 'NOTIFICATION', 'FEEDBACK'), type, NULL
+    UNION ALL SELECT user_id, 'OPERATIONAL', created_at, if(collection = 'notifications', 'NOTIFICATION', 'FEEDBACK'),
+        type, NULL
         FROM current_messages
 )
 SELECT participant_master_id, track,

@@ -6,7 +6,8 @@ WITH units AS (
 ), scopes (scope, health_unit_key, ubs_city, participants, target_population) AS (
     SELECT 'UNIT', * FROM units
     UNION ALL
-    SELECT 'CITY', NULL, ubs_city, coalesce(sum(participants) FILTER (target IS NOT NULL), 0)::BIGINT, sum(target)::BIGINT
+    SELECT 'CITY', NULL, ubs_city, coalesce(sum(participants) FILTER (target IS NOT NULL), 0)::BIGINT,
+        sum(target)::BIGINT
     FROM units GROUP BY ubs_city
 )
 SELECT *, 100 * participants / target_population AS coverage_pct FROM scopes

@@ -25,7 +25,9 @@ def funnel_conversion(spark: SparkSession, source: str, as_of: datetime = AS_OF)
 def population_coverage(spark: SparkSession, source: str) -> DataFrame:
     """Participants as a share of the target population, per care unit and per city."""
     layer = curate(spark, source, shared=["users"])
-    return engagement.population_coverage(layer.participants, layer.units, read_lookup(spark, source, "unit_population"))
+    return engagement.population_coverage(
+        layer.participants, layer.units, read_lookup(spark, source, "unit_population")
+    )
 
 
 def signup_to_access_lag(spark: SparkSession, source: str) -> DataFrame:
@@ -34,9 +36,13 @@ def signup_to_access_lag(spark: SparkSession, source: str) -> DataFrame:
     return engagement.signup_to_access_lag(layer.participants, layer.journeys)
 
 
-def engagement_alerts(spark: SparkSession, source: str, as_of: datetime = AS_OF, idle_limit: int = IDLE_DAYS) -> DataFrame:
+def engagement_alerts(
+    spark: SparkSession, source: str, as_of: datetime = AS_OF, idle_limit: int = IDLE_DAYS
+) -> DataFrame:
     """The journeys that need follow-up because they went quiet or were abandoned."""
-    return engagement.engagement_alerts(read_participants(spark, source), read_stored(spark, source, "journeys"), as_of, idle_limit)
+    return engagement.engagement_alerts(
+        read_participants(spark, source), read_stored(spark, source, "journeys"), as_of, idle_limit
+    )
 
 
 def unit_journey_progress(spark: SparkSession, source: str) -> DataFrame:
@@ -66,7 +72,9 @@ def step_dropoff(spark: SparkSession, source: str) -> DataFrame:
 
 def form_flow_reconstruction(spark: SparkSession, source: str) -> DataFrame:
     """Each participant's path through forms and sessions: every question, step and daily task with its outcome."""
-    return flows.participant_paths(shared_users(spark, source, *flows.FLOW_FIELDS), read_stored(spark, source, "sessions"))
+    return flows.participant_paths(
+        shared_users(spark, source, *flows.FLOW_FIELDS), read_stored(spark, source, "sessions")
+    )
 
 
 def form_flow_abandonment(spark: SparkSession, source: str) -> DataFrame:
@@ -105,6 +113,12 @@ def feedback_summary(spark: SparkSession, source: str) -> DataFrame:
     return messaging.feedback_summary(messaging.current_feedback(read_changes(spark, source, "patient_feedback")))
 
 
+def help_requests_by_unit(spark: SparkSession, source: str) -> DataFrame:
+    """Per care unit, the requests for help and the chatbot messages of its participants."""
+    feedback = messaging.current_feedback(read_changes(spark, source, "patient_feedback"))
+    return messaging.help_requests_by_unit(feedback, read_participants(spark, source))
+
+
 def approx_rolling_active_users(spark: SparkSession, source: str) -> DataFrame:
     """Estimated distinct participants with session activity per day and rolling week, per unit and overall."""
     return estimates.rolling_active_users(read_changes(spark, source, "sessions"), read_participants(spark, source))

@@ -1,6 +1,6 @@
 WITH texts AS (
     SELECT *, trim(payload ->> '$.completedDate', blanks) AS written, if(written LIKE '%/%', 'DAY', 'ISO') AS form
-    FROM owned_sessions, settings WHERE is_completed
+    FROM owned_sessions JOIN settings ON true WHERE is_completed
 ), parsed AS (
     -- A date counts only if writing it out again gives the same text.
     SELECT *, try_strptime(written, ['%d/%m/%Y', '%Y-%m-%dT%H:%M:%S.%gZ']) AS guess,

@@ -1,5 +1,6 @@
 WITH documents AS (
-    SELECT *, [coalesce(lower(step ->> '$.done') = 'true', false) FOR step IN json_extract(payload, '$.steps[*]')] AS steps
+    SELECT *, [coalesce(lower(step ->> '$.done') = 'true', false) FOR step IN json_extract(payload, '$.steps[*]')]
+        AS steps
     FROM owned_sessions SEMI JOIN cur_participant USING (participant_master_id)
     WHERE session_number IS NOT NULL
 ), listed AS (

@@ -36,22 +36,30 @@ def incremental_refresh(
     return store.read("mart_unit_monitoring")
 
 
-def stream_suicide_risk_alerts(spark: SparkSession, source: str, target: str | None = None, every: str | None = None) -> DataFrame:
+def stream_suicide_risk_alerts(
+    spark: SparkSession, source: str, target: str | None = None, every: str | None = None
+) -> DataFrame:
     """One priority alert per form that ever showed suicide-risk answers."""
     store = open_store(spark, target, "risk-alerts")
     risk_alerts.follow_risk_alerts(stream_changes(spark, source, "users"), store, every).awaitTermination()
     return store.read(risk_alerts.ALERTS)
 
 
-def stream_daily_activity(spark: SparkSession, source: str, target: str | None = None, every: str | None = None) -> DataFrame:
+def stream_daily_activity(
+    spark: SparkSession, source: str, target: str | None = None, every: str | None = None
+) -> DataFrame:
     """Session changes, completions and active participants per day and care unit."""
     store = open_store(spark, target, "activity")
     participants = materialize(read_participants(spark, source))
-    activity.follow_daily_activity(stream_changes(spark, source, "sessions"), participants, store, every).awaitTermination()
+    activity.follow_daily_activity(
+        stream_changes(spark, source, "sessions"), participants, store, every
+    ).awaitTermination()
     return store.read(activity.DAILY)
 
 
-def stream_journey_transitions(spark: SparkSession, source: str, target: str | None = None, every: str | None = None) -> DataFrame:
+def stream_journey_transitions(
+    spark: SparkSession, source: str, target: str | None = None, every: str | None = None
+) -> DataFrame:
     """Dropouts, reactivations and other changes of a journey's status."""
     store = open_store(spark, target, "transitions")
     transitions.follow_transitions(stream_changes(spark, source, "journeys"), store, every).awaitTermination()
@@ -59,7 +67,11 @@ def stream_journey_transitions(spark: SparkSession, source: str, target: str | N
 
 
 def stream_notification_followup(
-    spark: SparkSession, source: str, target: str | None = None, within_hours: float = FOLLOW_UP_HOURS, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    within_hours: float = FOLLOW_UP_HOURS,
+    every: str | None = None,
 ) -> DataFrame:
     """Each notification with its recipient's next session completion, if that came in time."""
     store = open_store(spark, target, "followup")

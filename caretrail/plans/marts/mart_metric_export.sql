@@ -22,7 +22,8 @@ WITH units AS (
     SELECT 'GLOBAL', NULL, NULL, 'GLOBAL', 'data_quality_ok_percent_global', data_quality_ok_percent, 'PERCENT'
     FROM scope_funnel WHERE management_scope_type = 'GLOBAL'
     UNION ALL
-    SELECT 'GLOBAL', NULL, NULL, 'GLOBAL', unnest(['igi_distribution', 'notifications', 'chatbot', 'help_request']) || '_global', NULL, 'NA'
+    SELECT 'GLOBAL', NULL, NULL, 'GLOBAL',
+        unnest(['igi_distribution', 'notifications', 'chatbot', 'help_request']) || '_global', NULL, 'NA'
 )
 SELECT
     period_start_date, period_end_date, scope_level, health_unit_key, ubs_name, ubs_city, 'ALL' AS journey_type,
@@ -32,4 +33,4 @@ SELECT
     metric_unit,
     if(metric_unit = 'NA', 'INDISPONIVEL', 'OBSERVAVEL') AS metric_status,
     'curated_v1' AS source_layer, 'fase3.2' AS source_phase, inherited_limits_note, snapshot_timestamp
-FROM metrics, reporting_period
+FROM metrics JOIN reporting_period ON true

@@ -1,4 +1,4 @@
-WITH people AS (SELECT *, participant_master_id AS id FROM cur_participant, settings)
+WITH people AS (SELECT *, participant_master_id AS id FROM cur_participant JOIN settings ON true)
 SELECT
     participant_master_id, health_unit_key, record_quality_flag = 'OK' AS quality_ok,
     (SELECT count(*) FROM cur_journey WHERE participant_master_id = id) AS journey_count,

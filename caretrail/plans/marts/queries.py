@@ -65,7 +65,8 @@ def weekly_mart_backfill(
 
     def file_week(name: str) -> None:
         documents = {
-            collection: changelog.documents_at(rows, moments.index(missing[name])) for collection, rows in versions.items()
+            collection: changelog.documents_at(rows, moments.index(missing[name]))
+            for collection, rows in versions.items()
         }
         documents["users"] = materialize(changelog.one_per_id(documents["users"]))
         with store.transaction() as draft:
@@ -90,7 +91,9 @@ def journey_completion(spark: SparkSession, source: str) -> DataFrame:
 def participant_with_unit(spark: SparkSession, source: str) -> DataFrame:
     """Each participant under every directory row of their unit; name and city are null if it is unlisted."""
     layer = open_layer(spark, source, shared=["users"])
-    return facts.with_unit_rows(layer.participants.select(PARTICIPANT, UNIT, "record_quality_flag", "created_at"), layer.units)
+    return facts.with_unit_rows(
+        layer.participants.select(PARTICIPANT, UNIT, "record_quality_flag", "created_at"), layer.units
+    )
 
 
 def facts_with_unit(spark: SparkSession, source: str, table: str = "cur_journey") -> DataFrame:

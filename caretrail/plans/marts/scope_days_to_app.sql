@@ -3,7 +3,8 @@ WITH placed AS (
     FROM participant_with_unit GROUP BY ALL
 ), lags AS (
     SELECT participant_master_id, first_access::DATE - created_at::DATE AS days,
-        c::DOUBLE * greatest(1, u * session_count) * greatest(1, u * journey_count) * greatest(1, u * score_count) AS weight
+        c::DOUBLE * greatest(1, u * session_count) * greatest(1, u * journey_count) * greatest(1, u * score_count)
+            AS weight
     FROM placed JOIN participant_facts USING (participant_master_id)
     WHERE days IS NOT NULL
 )

@@ -5,7 +5,7 @@ WITH RECURSIVE claims AS (
             regexp_replace(json_value(payload, '$.cpf') ->> '$', '[^0-9]', '', 'g'),
             regexp_replace(json_value(payload, '$.phone') ->> '$', '[^0-9]', '', 'g')
         ]) AS value
-    FROM cur_participant JOIN user_fields ON document_id = participant_master_id, settings
+    FROM cur_participant JOIN user_fields ON document_id = participant_master_id JOIN settings ON true
 ), usable AS (FROM claims WHERE value <> '' AND (kind = 'email' OR value <> repeat(value[1], length(value)))),
 links AS (SELECT DISTINCT a.id, b.id AS other FROM usable AS a JOIN usable AS b USING (kind, value)),
 reachable AS (

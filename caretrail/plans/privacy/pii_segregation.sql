@@ -6,4 +6,4 @@ SELECT
     coalesce(trim(json_value(payload, '$.phone') ->> '$', blanks), '') <> '' AS has_phone,
     born_at IS NOT NULL AS has_birth_date,
     MAP {'true': true, 'false': false}[lower(payload ->> '$.termsOfConsent')] AS consented
-FROM cur_participant JOIN user_fields ON document_id = participant_master_id, settings
+FROM cur_participant JOIN user_fields ON document_id = participant_master_id JOIN settings ON true

@@ -52,6 +52,11 @@ def small_cell_export(
     return exports.read("severity_cells")
 
 
+def reconcile_ids(spark: SparkSession, source: str) -> DataFrame:
+    """Each user document with the best id that it carries, and whether that differs from the document's own."""
+    return matching.reconcile_ids(read_stored(spark, source, "users"))
+
+
 def duplicate_account_clusters(spark: SparkSession, source: str) -> DataFrame:
     """Each participant with the person they belong to, by chains of a shared e-mail, tax number or phone."""
     return matching.duplicate_account_clusters(read_stored(spark, source, "users"))

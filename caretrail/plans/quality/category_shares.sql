@@ -5,6 +5,7 @@ WITH pairs (column_name, value) AS (
     UNION ALL SELECT 'journey_status', journey_status FROM cur_journey
     UNION ALL SELECT 'session_status', s.session_status FROM cur_session AS s
 )
-SELECT column_name, value, count(*) AS n, round(1000 * count(*) / sum(count(*)) OVER (PARTITION BY column_name)) / 10 AS pct
+SELECT column_name, value, count(*) AS n,
+    round(1000 * count(*) / sum(count(*)) OVER (PARTITION BY column_name)) / 10 AS pct
 FROM pairs
 GROUP BY column_name, value

@@ -65,7 +65,9 @@ def reconcile_marts(spark: SparkSession, source: str, as_of: datetime = AS_OF, s
     return _verdict(audits.reconcile_marts(marts, layer), strict)
 
 
-def check_domains(spark: SparkSession, source: str, cutoff: datetime = COHORT_CUTOFF, strict: bool = False) -> DataFrame:
+def check_domains(
+    spark: SparkSession, source: str, cutoff: datetime = COHORT_CUTOFF, strict: bool = False
+) -> DataFrame:
     """Nine checks of the cohort's split. With ``strict``, a failed critical check is an error."""
     members = open_cohort(spark, source, cutoff)
     rows = materialize(members.counted_rows)

@@ -7,14 +7,17 @@ WITH curated AS (
             + 2 * count(DISTINCT health_unit_key) FILTER (score_count > 0) AS unit_metrics,
         (SELECT count(*) FROM (SELECT DISTINCT ubs_city FROM participant_with_unit)) AS cities
     FROM participant_facts
-), programme AS (SELECT participant_count AS overall FROM mart_project_management WHERE management_scope_type = 'GLOBAL'),
+), programme AS (SELECT participant_count AS overall FROM mart_project_management
+    WHERE management_scope_type = 'GLOBAL'),
 checks (check_name, observed, expected) AS (
     SELECT 'A1', count(*), (SELECT units FROM curated) FROM mart_unit_monitoring
     UNION ALL SELECT 'A2', count(*), 0 FROM mart_unit_monitoring
-        WHERE greatest(baseline_completed_count_ubs, active_participants_ubs, abandoned_participants_count_ubs) > participant_count_ubs
+        WHERE greatest(baseline_completed_count_ubs, active_participants_ubs,
+            abandoned_participants_count_ubs) > participant_count_ubs
     UNION ALL SELECT 'A3', count(*), 0 FROM mart_unit_monitoring
         WHERE phq9_score_avg_ubs NOT BETWEEN 0 AND 27 OR gad7_score_avg_ubs NOT BETWEEN 0 AND 21
-    UNION ALL SELECT 'A4', count(*), (SELECT cities FROM curated) FROM mart_project_management WHERE management_scope_type = 'CITY'
+    UNION ALL SELECT 'A4', count(*), (SELECT cities FROM curated) FROM mart_project_management
+        WHERE management_scope_type = 'CITY'
     UNION ALL SELECT 'A5', overall, (SELECT people FROM curated) FROM programme
     UNION ALL SELECT 'A6', coalesce(sum(participant_count), 0)::BIGINT, (FROM programme)
         FROM mart_project_management WHERE management_scope_type = 'CITY'

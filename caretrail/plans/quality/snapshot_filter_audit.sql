@@ -3,15 +3,18 @@ WITH documents (source, id, payload) AS (
     UNION ALL SELECT 'LIVE', document_id, payload FROM user_fields
 ), judged AS (
     SELECT source, id,
-        try_cast(regexp_extract(trim(payload ->> '$.createdAt._seconds', blanks), '^[+-]?[0-9]+$') AS BIGINT) AS seconds,
-        CASE WHEN seconds BETWEEN first_second AND last_second THEN seconds >= epoch(TIMESTAMP '2026-01-25') END AS recent,
+        try_cast(regexp_extract(trim(payload ->> '$.createdAt._seconds', blanks), '^[+-]?[0-9]+$') AS BIGINT)
+            AS seconds,
+        CASE WHEN seconds BETWEEN first_second AND last_second THEN seconds >= epoch(TIMESTAMP '2026-01-25') END
+            AS recent,
         coalesce(
             'true' IN [lower(trim(mark, blanks))
                 FOR mark IN payload ->> ['$.isTestUser', '$.isTest', '$.invalid', '$.organization.testEnvironment']]
-            OR regexp_matches(lower(json_value(payload, '$.organization.city') ->> '$'), 'test|fake|load|carga|break|quebra'),
+            OR regexp_matches(lower(json_value(payload, '$.organization.city') ->> '$'),
+                'test|fake|load|carga|break|quebra'),
             false) AS flagged,
         count(DISTINCT source) OVER (PARTITION BY id) AS sources
-    FROM documents, settings
+    FROM documents JOIN settings ON true
 )
 SELECT
     source, count(flagged) AS total_rows,

@@ -11,5 +11,6 @@ SELECT
             lower(trim(payload ->> '$.organization.testEnvironment', blanks))
         ) OR regexp_matches(lower(city), 'test|fake|load|carga|break|quebra'),
         false) AS test_invalid_flag,
-    test_invalid_flag OR lower(trim(payload ->> '$.isTest', blanks)) IS NOT DISTINCT FROM 'true' AS test_invalid_flag_wide
-FROM user_fields, settings
+    test_invalid_flag OR lower(trim(payload ->> '$.isTest', blanks)) IS NOT DISTINCT FROM 'true'
+        AS test_invalid_flag_wide
+FROM user_fields JOIN settings ON true

@@ -1,16 +1,18 @@
 WITH texts AS (
     SELECT *, try_cast(json_data_user AS JSON) AS payload,
         trim(json_value(payload, '$.organization.city') ->> '$', blanks) AS city,
-        try_cast(regexp_extract(trim(payload ->> '$.birthDate._seconds', blanks), '^[+-]?[0-9]+$') AS BIGINT) AS seconds,
+        try_cast(regexp_extract(trim(payload ->> '$.birthDate._seconds', blanks), '^[+-]?[0-9]+$') AS BIGINT)
+            AS seconds,
         CASE WHEN seconds BETWEEN first_second AND last_second THEN make_timestamp(seconds * 1000000) END AS born_at,
         json_extract(payload, '$.forms[0].scores[*]') AS scores,
         list_filter(scores, lambda entry: (entry ->> '$.type') = 'PHQ')[1] ->> '$.score' AS text_phq,
         list_filter(scores, lambda entry: (entry ->> '$.type') = 'GAD')[1] ->> '$.score' AS text_gad,
         session_number AS text_number
-    FROM flat_snapshot, settings
+    FROM flat_snapshot JOIN settings ON true
 ), numbers AS (
     SELECT *,
-        try_cast(regexp_extract(trim(COLUMNS('^text_(.*)'), blanks), '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$') AS DOUBLE) AS "\1"
+        try_cast(regexp_extract(trim(COLUMNS('^text_(.*)'), blanks), '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$')
+            AS DOUBLE) AS "\1"
     FROM texts
 )
 SELECT

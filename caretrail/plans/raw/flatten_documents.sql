@@ -1,7 +1,8 @@
 WITH users AS (
     SELECT *, try_cast(regexp_extract(
-        trim(payload ->> '$.forms[0].scores[0].score', blanks), '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$') AS DOUBLE) AS score
-    FROM user_fields, settings
+        trim(payload ->> '$.forms[0].scores[0].score', blanks), '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$') AS DOUBLE)
+            AS score
+    FROM user_fields JOIN settings ON true
 )
 SELECT
     document_id,

@@ -6,7 +6,8 @@ WITH entries AS (
     WHERE json_type(form, '$.scores') = 'ARRAY'
 ), numbers AS (
     SELECT entries.* EXCLUDE (entry),
-        try_cast(regexp_extract(trim(entry ->> '$.score', blanks), '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$') AS DOUBLE) AS score
-    FROM entries, settings
+        try_cast(regexp_extract(trim(entry ->> '$.score', blanks), '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$') AS DOUBLE)
+            AS score
+    FROM entries JOIN settings ON true
 )
 SELECT * REPLACE (CASE WHEN isfinite(score) THEN score END AS score) FROM numbers

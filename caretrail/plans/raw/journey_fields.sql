@@ -8,12 +8,15 @@ WITH texts AS (
         json_value(payload, '$.enabled') ->> '$' AS enabled_text,
         json_value(payload, '$.score') ->> '$' AS score_text,
         coalesce(lower(payload ->> '$.isCompleted') = 'true', false) AS is_finished,
-        try_cast(regexp_extract(trim(payload ->> '$.lastSession', blanks), '^[+-]?[0-9]+$') AS BIGINT) AS last_session_number,
-        try_cast(regexp_extract(trim(payload ->> '$.lastAccess._seconds', blanks), '^[+-]?[0-9]+$') AS BIGINT) AS seconds,
-        try_cast(regexp_extract(trim(score_text, blanks), '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$') AS DOUBLE) AS number
-    FROM journey_documents, settings
+        try_cast(regexp_extract(trim(payload ->> '$.lastSession', blanks), '^[+-]?[0-9]+$') AS BIGINT)
+            AS last_session_number,
+        try_cast(regexp_extract(trim(payload ->> '$.lastAccess._seconds', blanks), '^[+-]?[0-9]+$') AS BIGINT)
+            AS seconds,
+        try_cast(regexp_extract(trim(score_text, blanks), '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$') AS DOUBLE)
+            AS number
+    FROM journey_documents JOIN settings ON true
 )
 SELECT texts.* EXCLUDE (seconds, number),
     CASE WHEN seconds BETWEEN first_second AND last_second THEN make_timestamp(seconds * 1000000) END AS last_access,
     CASE WHEN isfinite(number) THEN number END AS score
-FROM texts, settings
+FROM texts JOIN settings ON true

@@ -1,6 +1,7 @@
 WITH users AS (SELECT *, json_extract(payload, '$.baseline[0].answers[*]') AS answers FROM user_fields),
 screening AS (
-    SELECT document_name, max(score) FILTER (instrument = 'PHQ') AS phq_score, max(score) FILTER (instrument = 'GAD') AS gad_score
+    SELECT document_name, max(score) FILTER (instrument = 'PHQ') AS phq_score,
+        max(score) FILTER (instrument = 'GAD') AS gad_score
     FROM form_scores WHERE form_index = 0 GROUP BY ALL
 )
 SELECT

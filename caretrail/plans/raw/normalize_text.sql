@@ -3,4 +3,4 @@ SELECT
     coalesce(nullif(trim(org_id, blanks), ''), 'UNK_UHS') AS org_id,
     coalesce(nullif(upper(trim(org_name, blanks)), ''), 'NI') AS org_name,
     coalesce(nullif(city_title, ''), 'UNK') AS city
-FROM user_fields, settings
+FROM user_fields JOIN settings ON true

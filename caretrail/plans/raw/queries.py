@@ -49,14 +49,18 @@ SUBDOCUMENTS = {
 
 def scan_raw_documents(spark: SparkSession, source: str) -> DataFrame:
     """What arrived in each of the eight raw tables: rows, documents, repeats, damage and time span."""
-    names = [f"{name}_raw_latest" for name in STORED_COLLECTIONS] + [f"{name}_raw_changelog" for name in LOGGED_COLLECTIONS]
+    names = [f"{name}_raw_latest" for name in STORED_COLLECTIONS] + [
+        f"{name}_raw_changelog" for name in LOGGED_COLLECTIONS
+    ]
     tables = run_together(spark, lambda name: read_documents(spark, table_path(source, name)), names)
     return changelog.arrival_report(dict(zip(names, tables, strict=True)))
 
 
 def changelog_latest(spark: SparkSession, source: str, collections: Sequence[str] = LOGGED_COLLECTIONS) -> DataFrame:
     """The current state of every document according to the change logs alone; deleted ones are gone."""
-    latest = run_together(spark, lambda name: changelog.changelog_latest(read_changes(spark, source, name)), collections)
+    latest = run_together(
+        spark, lambda name: changelog.changelog_latest(read_changes(spark, source, name)), collections
+    )
     return stack_labelled("collection", dict(zip(collections, latest, strict=True)))
 
 
@@ -78,7 +82,9 @@ def changelog_merge(spark: SparkSession, source: str, target: str | None = None)
     return stack_labelled("collection", {name: current_documents(merged, name) for name in STORED_COLLECTIONS})
 
 
-def flat_snapshot_load(spark: SparkSession, source: str, as_of: datetime = AS_OF, file_format: str = "parquet") -> DataFrame:
+def flat_snapshot_load(
+    spark: SparkSession, source: str, as_of: datetime = AS_OF, file_format: str = "parquet"
+) -> DataFrame:
     """The retired flat export (``flat_snapshot.parquet`` or ``.csv``), typed and without personal columns."""
     return curation.typed_snapshot(read_snapshot(spark, f"{source}/flat_snapshot.{file_format}", file_format), as_of)
 
@@ -110,7 +116,9 @@ def lookup_in_array(spark: SparkSession, source: str) -> DataFrame:
     users = flatten.with_fields(read_stored(spark, source, "users"), USER, "screening_scores", "baseline_answers")
     scores, answers = {"phq_score": "PHQ", "gad_score": "GAD"}, {name: name for name in BASELINE_VARIABLES}
     scored = flatten.lookup_in_array(users, "screening_scores", "type", "score", scores)
-    return flatten.lookup_in_array(scored, "baseline_answers", "variable", "value", answers).select("document_id", *scores, *answers)
+    return flatten.lookup_in_array(scored, "baseline_answers", "variable", "value", answers).select(
+        "document_id", *scores, *answers
+    )
 
 
 def cast_lenient(spark: SparkSession, source: str) -> DataFrame:
@@ -162,7 +170,9 @@ def filter_valid_keys(spark: SparkSession, source: str) -> DataFrame:
 
 def filter_test_city(spark: SparkSession, source: str) -> DataFrame:
     """The users outside the test cities. Those without a city stay, with a null flag."""
-    return exclusions.filter_test_city(read_stored(spark, source, "users")).select("document_id", "city", "is_test_record")
+    return exclusions.filter_test_city(read_stored(spark, source, "users")).select(
+        "document_id", "city", "is_test_record"
+    )
 
 
 def filter_raw_flags(spark: SparkSession, source: str) -> DataFrame:

@@ -3,7 +3,8 @@ WITH arrived AS (
     UNION ALL BY NAME SELECT collection || '_raw_changelog' AS table_name, * FROM logged_changes
 ), names AS (
     SELECT unnest([
-        'users_raw_latest', 'journeys_raw_latest', 'sessions_raw_latest', 'users_raw_changelog', 'journeys_raw_changelog',
+        'users_raw_latest', 'journeys_raw_latest', 'sessions_raw_latest', 'users_raw_changelog',
+        'journeys_raw_changelog',
         'sessions_raw_changelog', 'notifications_raw_changelog', 'patient_feedback_raw_changelog'
     ]) AS table_name
 )
@@ -18,5 +19,5 @@ SELECT
         AS unreadable_payloads,
     min(changed_at) AS first_change,
     max(changed_at) AS last_change
-FROM names LEFT JOIN arrived USING (table_name), settings
+FROM names LEFT JOIN arrived USING (table_name) JOIN settings ON true
 GROUP BY table_name

@@ -17,7 +17,7 @@ WITH texts AS (
     SELECT
         COLUMNS(lambda name: name NOT LIKE 'int_%'),
         try_cast(regexp_extract(trim(COLUMNS('^int_.*'), blanks), '^[+-]?[0-9]+$') AS BIGINT) AS "\0"
-    FROM texts, settings
+    FROM texts JOIN settings ON true
 ), precise AS (
     SELECT *,
         coalesce(int_created, int_created_plain)::HUGEINT * 1000000
@@ -26,7 +26,8 @@ WITH texts AS (
 )
 SELECT
     document_name, document_id, payload, gender_text, risk_text, org_id, org_name, city,
-    CASE WHEN int_created BETWEEN first_second AND last_second THEN make_timestamp(int_created * 1000000) END AS created_at,
+    CASE WHEN int_created BETWEEN first_second AND last_second THEN make_timestamp(int_created * 1000000) END
+        AS created_at,
     CASE WHEN micros BETWEEN first_second * 1000000 AND last_second * 1000000 + 999999
         THEN make_timestamp(micros::BIGINT) END AS created_at_precise,
     CASE WHEN int_born BETWEEN first_second AND last_second THEN make_timestamp(int_born * 1000000) END AS born_at,

@@ -1,4 +1,5 @@
-WITH users AS (SELECT user_id, phq_score, gad_score, bool_or(protocol_status = 'Aderiu') AS adherent FROM dashboard_cohort GROUP BY ALL),
+WITH users AS (SELECT user_id, phq_score, gad_score, bool_or(protocol_status = 'Aderiu') AS adherent
+    FROM dashboard_cohort GROUP BY ALL),
 scores AS (
     SELECT instrument, adherent, if(instrument = 'PHQ', phq_score, gad_score) AS score
     FROM (VALUES ('PHQ'), ('GAD')) AS instruments (instrument) LEFT JOIN users ON true

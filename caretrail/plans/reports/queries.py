@@ -85,7 +85,9 @@ def export_csv_guarded(
         "flat_snapshot": read_snapshot(spark, table_path(source, "flat_snapshot")),
     }
     exports = ExportFolder(spark, target or new_folder(spark, "exports"), requester)
-    attempts = exports.offer(tables, {"as_of": as_of, "cutoff": cutoff, "roster": asdict(roster.REACHABLE_AND_SCREENED)})
+    attempts = exports.offer(
+        tables, {"as_of": as_of, "cutoff": cutoff, "roster": asdict(roster.REACHABLE_AND_SCREENED)}
+    )
     return literal_table(
         spark,
         [(attempt.export_name, attempt.status, attempt.blocked_columns, attempt.rows_written) for attempt in attempts],
@@ -94,7 +96,10 @@ def export_csv_guarded(
 
 
 def headline_kpis(
-    spark: SparkSession, source: str, cutoff: datetime = COHORT_CUTOFF, selections: Mapping[str, Selection] = HEADLINE_SELECTIONS
+    spark: SparkSession,
+    source: str,
+    cutoff: datetime = COHORT_CUTOFF,
+    selections: Mapping[str, Selection] = HEADLINE_SELECTIONS,
 ) -> DataFrame:
     """Participants, mean scores and session completion under each named selection of cities and units."""
     cohort = open_cohort(spark, source, cutoff)
@@ -142,12 +147,16 @@ def gender_distribution(spark: SparkSession, source: str, cutoff: datetime = COH
     return reports.gender_distribution(open_cohort(spark, source, cutoff).people)
 
 
-def age_distribution(spark: SparkSession, source: str, cutoff: datetime = COHORT_CUTOFF, as_of: datetime = AS_OF) -> DataFrame:
+def age_distribution(
+    spark: SparkSession, source: str, cutoff: datetime = COHORT_CUTOFF, as_of: datetime = AS_OF
+) -> DataFrame:
     """Adherent participants by age band. Birth dates are turned into bands as they are read."""
     parsed = with_fields(read_stored(spark, source, "users"), USER, *USER_FIELDS, "born_at")
     users = materialize(parse_users(reports.age_bands(parsed, "born_at", as_of), "age_band"))
     people = Cohort(curate(spark, source, users=users), cutoff).people
-    return reports.age_distribution(people.join(users.select(F.col("document_id").alias("user_id"), "age_band"), "user_id"))
+    return reports.age_distribution(
+        people.join(users.select(F.col("document_id").alias("user_id"), "age_band"), "user_id")
+    )
 
 
 def severity_totals(spark: SparkSession, source: str, cutoff: datetime = COHORT_CUTOFF) -> DataFrame:

@@ -48,12 +48,16 @@ def roster_masked(
     return roster.masked_roster(_patients(spark, source, cutoff), filters)
 
 
-def roster_kpis(spark: SparkSession, source: str, cutoff: datetime = COHORT_CUTOFF, filters: RosterFilter = EVERYONE) -> DataFrame:
+def roster_kpis(
+    spark: SparkSession, source: str, cutoff: datetime = COHORT_CUTOFF, filters: RosterFilter = EVERYONE
+) -> DataFrame:
     """Headline figures of the roster: messaging consent, form completion and journeys per patient."""
     return roster.roster_kpis(filter_roster(spark, source, cutoff, filters))
 
 
-def roster_summary(spark: SparkSession, source: str, cutoff: datetime = COHORT_CUTOFF, filters: RosterFilter = EVERYONE) -> DataFrame:
+def roster_summary(
+    spark: SparkSession, source: str, cutoff: datetime = COHORT_CUTOFF, filters: RosterFilter = EVERYONE
+) -> DataFrame:
     """Patients and mean journeys by gender, messaging consent and form status."""
     return roster.roster_summary(filter_roster(spark, source, cutoff, filters))
 
@@ -68,7 +72,9 @@ def roster_summary_export(
 ) -> DataFrame:
     """Export ``roster_summary`` to ``target`` as CSV, replacing an earlier export, and return it as written."""
     exports = ExportFolder(spark, target or new_folder(spark, "roster"), requester)
-    exports.export({"roster_summary": roster_summary(spark, source, cutoff, filters)}, {"cutoff": cutoff, **asdict(filters)})
+    exports.export(
+        {"roster_summary": roster_summary(spark, source, cutoff, filters)}, {"cutoff": cutoff, **asdict(filters)}
+    )
     return exports.read("roster_summary")
 
 

@@ -13,5 +13,5 @@ SELECT
 FROM user_fields AS u
 SEMI JOIN filter_raw_flags USING (document_id)
 JOIN enabled_journeys ON user_id = document_id
-JOIN recode_gender AS g ON g.gender_text IS NOT DISTINCT FROM u.gender_text, settings
+JOIN recode_gender AS g ON g.gender_text IS NOT DISTINCT FROM u.gender_text JOIN settings ON true
 WHERE created_at_precise >= cutoff

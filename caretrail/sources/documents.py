@@ -70,7 +70,9 @@ def read_changes(spark: SparkSession, source: str, collection: str) -> DataFrame
     return read_documents(spark, table_path(source, f"{collection}_raw_changelog"))
 
 
-def stream_changes(spark: SparkSession, source: str, collection: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def stream_changes(
+    spark: SparkSession, source: str, collection: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The change log of a collection as a stream of new files."""
     path = table_path(source, f"{collection}_raw_changelog")
     _check_columns(spark.read.schema(_ON_DISK).parquet(path), path)
@@ -98,5 +100,8 @@ def _check_columns(rows: DataFrame, path: str) -> None:
 def _as_envelope(rows: DataFrame) -> DataFrame:
     """Both names of a column are read, since the files of one table need not agree."""
     return rows.selectExpr(
-        *(f"coalesce({name}, {FORMER_NAMES[name]}) AS {name}" if name in FORMER_NAMES else name for name in ENVELOPE.names)
+        *(
+            f"coalesce({name}, {FORMER_NAMES[name]}) AS {name}" if name in FORMER_NAMES else name
+            for name in ENVELOPE.names
+        )
     )

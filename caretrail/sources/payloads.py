@@ -6,6 +6,7 @@ from caretrail.functions.payload import (
     is_object,
     json_object,
     keyword,
+    member,
     number,
     precise_time,
     records,
@@ -26,11 +27,12 @@ _SCORE = {"type": keyword("type"), "score": number("score")}
 
 USER = {
     "source_user_id": text("id"),
+    "respondent_id": text("respondent_id"),
     "gender_text": text("gender"),
     "risk_text": text("risk"),
     "group_text": text("group"),
     "source_text": text("source"),
-    "source_name": text("source.name"),
+    "source_name": member("source", text("name")),
     "created_at": time("createdAt"),
     "created_at_precise": precise_time("createdAt"),
     # The care unit.

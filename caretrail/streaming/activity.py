@@ -1,6 +1,7 @@
 """Running daily counts of session activity per care unit."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ def follow_daily_activity(
     session_log: DataFrame, participants: DataFrame, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
     """Keep the table ``DAILY`` up to date. ``participants`` gives each owner's unit and is read per batch."""
-    return follow({"sessions": session_log}, store, lambda batch, draft: count_activity(batch, draft, participants), every)
+    return follow({"sessions": session_log}, store, partial(count_activity, participants=participants), DAILY, every)
 
 
 def count_activity(batch: Mapping[str, DataFrame], draft: Transaction, participants: DataFrame) -> None:

@@ -1,6 +1,7 @@
 """Notifications matched with their recipient's next session completion, whichever arrives first."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ def follow_notifications(
 ) -> StreamingQuery:
     """Keep the table ``FOLLOW_UPS`` up to date: one row per notification, answered or not."""
     logs = {"notifications": notification_log, "sessions": session_log}
-    return follow(logs, store, lambda batch, draft: match_notifications(batch, draft, within_hours), every)
+    return follow(logs, store, partial(match_notifications, within_hours=within_hours), FOLLOW_UPS, every)
 
 
 def match_notifications(batch: Mapping[str, DataFrame], draft: Transaction, within_hours: float) -> None:

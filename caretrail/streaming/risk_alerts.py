@@ -16,7 +16,7 @@ ALERTS = "suicide_risk_alerts"
 
 def follow_risk_alerts(user_log: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Keep the table ``ALERTS`` up to date: one row per critical form, without personal fields."""
-    return follow({"users": user_log}, store, raise_alerts, every)
+    return follow({"users": user_log}, store, raise_alerts, ALERTS, every)
 
 
 def raise_alerts(batch: Mapping[str, DataFrame], draft: Transaction) -> None:

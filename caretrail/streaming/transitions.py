@@ -19,7 +19,7 @@ _STATUSES = "journey_statuses"
 
 def follow_transitions(journey_log: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Keep the table ``TRANSITIONS`` up to date: one row per change that alters a journey's status."""
-    return follow({"journeys": journey_log}, store, record_transitions, every)
+    return follow({"journeys": journey_log}, store, record_transitions, TRANSITIONS, every)
 
 
 def record_transitions(batch: Mapping[str, DataFrame], draft: Transaction) -> None:
@@ -38,5 +38,7 @@ def record_transitions(batch: Mapping[str, DataFrame], draft: Transaction) -> No
 def _context(known: DataFrame, fresh: DataFrame) -> list[DataFrame]:
     """The known changes after each journey's earliest new one, and the one just before it."""
     earliest = materialize(fresh.groupBy(DOCUMENT).agg(F.min(change_version()).alias("earliest")))
-    history = known.join(earliest, DOCUMENT).withColumn("is_earlier", change_version() < F.col("earliest")).drop("earliest")
+    history = known.join(earliest, DOCUMENT).withColumn(
+        "is_earlier", change_version() < F.col("earliest")
+    ).drop("earliest")
     return [history.where(~F.col("is_earlier")), newest_changes(history.where("is_earlier"))]

@@ -14,15 +14,31 @@ JUNK = [MISSING, None, "", " ", "x", 0, 1, 2.5, True, [], ["a"], {}, {"a": 1}, "
 SWITCHES = [True, True, "true", "true", False, "false", "TRUE", " true", "False\t", 1, "yes"]
 SCORES = [*range(0, 28, 2), 4.5, 9, 9.5, 19, -1, 99, "7", " 12\xa0", "1e1", ".5", "NaN", "7d", "12,5", "1e999"]
 NUMBERS = [0, 1, 1, 1, 2, 2, 3, "1", "2", "02", " 3 ", "+4", "-1", 2.0, "2.0", "99999999999999999999"]
-UNIT_IDS = ["u1", "u1", "u1", "u2", "u2", " u2\n", "U2", "u3", "u4", "u5", 6, "None", "null", "nan", "NO_MATCH", "unk_uhs", "UNK_UHS"]
+UNIT_IDS = [
+    "u1", "u1", "u1", "u2", "u2", " u2\n", "U2", "u3", "u4", "u5", 6, "None", "null", "nan", "NO_MATCH", "unk_uhs",
+    "UNK_UHS",
+]
 UNIT_NAMES = ["UBS Central", "ubs central ", "UBS Água", 'UBS "Sul", anexo', "não respondeu"]
 CITIES = [
-    *("São Belquirão", "SÃO BELQUIRÃO", "Sao Belquirao", "Sao Belquirap", "Sao Belqirap", "valdorim-açu", " Valdorim-Açu"),
+    *(
+        "São Belquirão",
+        "SÃO BELQUIRÃO",
+        "Sao Belquirao",
+        "Sao Belquirap",
+        "Sao Belqirap",
+        "valdorim-açu",
+        " Valdorim-Açu",
+    ),
     *("d'água", "Lagoa", "Lagoas", "Lagoaz", "Lagos", "n/a", "Não respondeu", "fake city", " Teste", "Quebrada"),
 ]
-DAYS = ["2025-12-31", "2026-01-01", "2026-01-04", "2026-01-25", "2026-01-27T23:59:59", "2026-01-28", "2026-02-16", "2026-03-01T12:00"]
+DAYS = [
+    "2025-12-31", "2026-01-01", "2026-01-04", "2026-01-25", "2026-01-27T23:59:59", "2026-01-28", "2026-02-16",
+    "2026-03-01T12:00",
+]
 DAYS += ["2026-04-18T23:59:59", "2026-04-19", "2026-04-25", "2026-05-10", "2026-05-12"]
-DATE_TEXTS = ["2026-03-01T10:00:00.000Z", " 2026-03-01T10:00:00.250Z ", "2026-04-20T00:00:00.000Z", "01/03/2026", "20/04/2026"]
+DATE_TEXTS = [
+    "2026-03-01T10:00:00.000Z", " 2026-03-01T10:00:00.250Z ", "2026-04-20T00:00:00.000Z", "01/03/2026", "20/04/2026"
+]
 DATE_TEXTS += ["31/02/2026", "1/3/2026", "2026-03-01", "2026-03-01T24:00:00.000Z", "2026-03-01T10:00:00Z", "01/01/0000"]
 CHANGE_TIMES = [at("2026-04-20") + timedelta(days=2 * step) for step in range(14)]
 
@@ -30,7 +46,9 @@ CHANGE_TIMES = [at("2026-04-20") + timedelta(days=2 * step) for step in range(14
 class _Maker:
     def __init__(self, seed: int):
         self.random = random.Random(seed)
-        self.ids = [f"{letter}{number}" for letter in "aBçé" for number in range(45)] + [" ", "", " a1", "long-identifier"]
+        self.ids = [f"{letter}{number}" for letter in "aBçé" for number in range(45)] + [
+            " ", "", " a1", "long-identifier"
+        ]
 
     def pick(self, values, junk: float = 0.12):
         return self.random.choice(JUNK if self.random.random() < junk else values)
@@ -55,7 +73,10 @@ class _Maker:
         def score():
             return self.record(type=self.pick(["PHQ", "PHQ", "GAD", "GAD", "phq"], 0.03), score=self.pick(SCORES, 0.05))
 
-        answers = {item: self.pick([False] * 20 + SWITCHES) for item in ("ideation", "method", "plan", "means", "recentAttempt")}
+        answers = {
+            item: self.pick([False] * 20 + SWITCHES)
+            for item in ("ideation", "method", "plan", "means", "recentAttempt")
+        }
         return self.record(
             type=self.pick(["screening", "Follow_Up "]),
             status=self.pick(["completed", "partial"]),
@@ -66,13 +87,17 @@ class _Maker:
 
     def user(self):
         def answer():
-            return self.record(variable=self.pick(["ms4", "psychtr", "psychhosp", "MS4"]), value=self.pick([" 1", 2], 0.4))
+            return self.record(
+                variable=self.pick(["ms4", "psychtr", "psychhosp", "MS4"]), value=self.pick([" 1", 2], 0.4)
+            )
 
         def flag():
             return self.pick([MISSING] * 60 + SWITCHES, 0.04)
 
         def contact(*forms: str):
-            return self.pick([self.random.choice(forms).format(self.random.randrange(400))] * 9 + ["000.000-00", "7"], 0.2)
+            return self.pick(
+                [self.random.choice(forms).format(self.random.randrange(400))] * 9 + ["000.000-00", "7"], 0.2
+            )
 
         return self.record(
             0.02,
@@ -103,7 +128,9 @@ class _Maker:
             email=contact("p{}@example.org", " P{}@Example.org"),
             cpf=contact("000.111.{}", "000111{}"),
             phone=contact("(00) 0111-{}", "000111{}"),
-            birthDate=self.time(["1946-04-26", "1946-04-27", "1969-12-31T23:00", "2008-04-26", "2008-04-27", "1996-02-29", "2030-01-01"]),
+            birthDate=self.time(
+                ["1946-04-26", "1946-04-27", "1969-12-31T23:00", "2008-04-26", "2008-04-27", "1996-02-29", "2030-01-01"]
+            ),
             termsOfConsent=self.pick(SWITCHES),
         )
 
@@ -145,7 +172,9 @@ class _Maker:
     def text(self, payload) -> str | None:
         if payload is MISSING:
             return None
-        whole = json.dumps(payload, ensure_ascii=self.random.random() < 0.2, indent=self.random.choice([None] * 5 + [1]))
+        whole = json.dumps(
+            payload, ensure_ascii=self.random.random() < 0.2, indent=self.random.choice([None] * 5 + [1])
+        )
         return self.random.choice([whole] * 60 + [whole[:-1], whole[: len(whole) // 2], whole + " x", None])
 
     def places(self) -> dict[str, list[tuple[str, str | None, str | None]]]:
@@ -156,12 +185,16 @@ class _Maker:
             parent = self.random.choice([f"users/{owner}"] * 20 + ["drafts/1", "users/", f"archive/users/{owner}"])
             tail = self.random.choice([""] * 6 + [f"/copy{number}", f"/sessions/s{number}"])
             parameters = self.random.choice([None, None, {"userId": owner}, {"userId": owner}, {"userId": "a1"}, {}])
-            return f"{parent}/journeys/{name}{tail}", self.random.choice([name] * 15 + [None]), parameters and json.dumps(parameters)
+            return f"{parent}/journeys/{name}{tail}", self.random.choice(
+                [name] * 15 + [None]
+            ), parameters and json.dumps(parameters)
 
         def session(number: int):
             journey_id = self.pick(["GAD", "DEPRESSION", " GAD "], 0.05)
             parameters = self.text(self.record(0.02, userId=self.pick([self.owner()], 0.03), journeyId=journey_id))
-            return f"users/x/journeys/y/sessions/{number}", self.random.choice(["s1", "s2", ""] * 5 + [None]), parameters
+            return f"users/x/journeys/y/sessions/{number}", self.random.choice(
+                ["s1", "s2", ""] * 5 + [None]
+            ), parameters
 
         users = [(f"users/{user_id}", user_id, "{}") for user_id in self.ids]
         return {
@@ -210,11 +243,18 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     tables = {}
     for collection, places in maker.places().items():
         make = payloads.get(collection, maker.message)
-        stored = [maker.change(place, make, operation="UPDATE", changed_at=chance.choice(CHANGE_TIMES[:3])) for place in places]
+        stored = [
+            maker.change(place, make, operation="UPDATE", changed_at=chance.choice(CHANGE_TIMES[:3]))
+            for place in places
+        ]
         stored = [row for row in stored if collection in payloads and chance.random() < 0.9]
         if collection == "users":
-            places = places + [(f"{folder}/{user_id}", user_id, "{}") for folder in ("old", "zone") for user_id in maker.ids[:12]]
-        log = [maker.change(chance.choice(places[:1] * (len(places) // 6) + places), make) for _ in range(2 * len(places))]
+            places = places + [
+                (f"{folder}/{user_id}", user_id, "{}") for folder in ("old", "zone") for user_id in maker.ids[:12]
+            ]
+        log = [
+            maker.change(chance.choice(places[:1] * (len(places) // 6) + places), make) for _ in range(2 * len(places))
+        ]
         # Some changes tie with the stored row on time and id but differ from it, and some come twice.
         log += [row | {"json_data": maker.text(make())} for row in stored[::9]]
         log += chance.sample(log, len(log) // 10)
@@ -230,8 +270,16 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             for key in ["u1", "u2", " u3", "UNK_UHS", "nobody", *(f"r{number}" for number in range(40))]
         ],
         "cfg_eligibility_rules": [
-            {"rule_version": version, "valid_from": at(day), "phq_cutoff": chance.choice(cutoffs), "gad_cutoff": chance.choice(cutoffs)}
-            for version, day in (("a", "2026-01-01"), ("B", "2026-02-16"), ("b", "2026-02-16"), ("c", "2026-04-19"), ("d", "2027-01-01"))
+            {
+                "rule_version": version,
+                "valid_from": at(day),
+                "phq_cutoff": chance.choice(cutoffs),
+                "gad_cutoff": chance.choice(cutoffs),
+            }
+            
+            for version, day in (
+                ("a", "2026-01-01"), ("B", "2026-02-16"), ("b", "2026-02-16"), ("c", "2026-04-19"), ("d", "2027-01-01")
+            )
         ],
         "cfg_worsening_rules": [
             {

@@ -3,8 +3,10 @@
 import json
 import math
 from datetime import UTC, datetime
+from functools import cache
 from itertools import count
 from pathlib import Path
+from threading import Lock
 
 import duckdb
 import pyarrow as pa
@@ -48,6 +50,7 @@ SCHEMAS = {
 }
 
 _event_numbers = count()
+_database_lock = Lock()
 
 
 def at(text: str) -> datetime:
@@ -67,7 +70,9 @@ def document(path: str, payload, changed: str = "2026-04-01", **envelope) -> dic
         "changed_at": at(changed),
         "event_id": f"e{next(_event_numbers):06d}",
         "operation": "UPDATE",
-        "json_data": payload if payload is None or isinstance(payload, str) else json.dumps(payload, ensure_ascii=False),
+        "json_data": payload if payload is None or isinstance(payload, str) else json.dumps(
+            payload, ensure_ascii=False
+        ),
         "old_data": None,
         "path_params": "{}",
         **envelope,
@@ -89,7 +94,9 @@ def form(phq=None, gad=None, date: str | None = "2026-02-02", **more) -> dict:
     return {"date": date and stamp(date), "scores": scores, **more}
 
 
-def user(user_id: str, unit: str | None = "u1", unit_name="Centro", city="Lagoa", created="2026-02-01", **payload) -> dict:
+def user(
+    user_id: str, unit: str | None = "u1", unit_name="Centro", city="Lagoa", created="2026-02-01", **payload
+) -> dict:
     organization = {"id": unit, "name": unit_name, "city": city} if unit else None
     defaults = {"gender": "F", "risk": "low", "organization": organization, "createdAt": created and stamp(created)}
     return document(f"users/{user_id}", defaults | payload)
@@ -134,18 +141,23 @@ def write_source(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
-def run_sql(source: str, query: str) -> pa.Table:
-    """A DuckDB query over the tables of ``source``."""
-    with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            path = Path(source) / f"{table}.parquet"
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
-        return connection.sql(query).to_arrow_table()
+@cache
+def database(source: str, variant: tuple = ()) -> duckdb.DuckDBPyConnection:
+    """An in-process DuckDB with the tables of ``source`` as views."""
+    connection = duckdb.connect(config={"threads": 1})
+    for table in SCHEMAS:
+        path = Path(source) / f"{table}.parquet"
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+    return connection
 
 
 def by_definition(source: str, name: str, **replacing: str) -> pa.Table:
-    """The result that the SQL definition ``name`` states for ``source``."""
-    return run_sql(source, crosscheck.statement(name, replacing))
+    """The result that the SQL definition ``name`` states for ``source``, which must not change afterwards."""
+    with _database_lock:
+        connection = database(source, tuple(replacing.items()))
+        for step, query in crosscheck.steps(name, replacing).items():
+            connection.execute(f"CREATE TABLE IF NOT EXISTS {step} AS\n{query}")
+        return connection.table(name).to_arrow_table()
 
 
 def after_merge(source: str, name: str, as_of: datetime, changes_before: datetime | None = None) -> pa.Table:
@@ -158,7 +170,9 @@ def after_merge(source: str, name: str, as_of: datetime, changes_before: datetim
         source,
         name,
         settings=settings,
-        user_documents=merged.format("users") + " QUALIFY document_name = max(document_name) OVER (PARTITION BY document_id)",
+        user_documents=merged.format(
+            "users"
+        ) + " QUALIFY document_name = max(document_name) OVER (PARTITION BY document_id)",
         journey_documents=merged.format("journeys"),
         session_documents=merged.format("sessions"),
     )

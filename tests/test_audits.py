@@ -41,7 +41,9 @@ def cohort(layer):
         (UNIT_MART, lambda mart: mart, set()),
         (
             UNIT_MART,
-            lambda mart: mart.limit(1).withColumns({"active_participants_ubs": F.lit(9), "gad7_score_avg_ubs": F.lit(22.0)}),
+            lambda mart: mart.limit(1).withColumns(
+                {"active_participants_ubs": F.lit(9), "gad7_score_avg_ubs": F.lit(22.0)}
+            ),
             {"A1", "A2", "A3"},
         ),
         (

@@ -18,7 +18,10 @@ from tests.support import assert_same, by_definition, documents, form, journey,
 
 def test_eligibility_is_the_same_with_more_rules_than_fit_in_a_plan(spark, awkward, many_partitions):
     users, rules = read_stored(spark, awkward, "users"), read_lookup(spark, awkward, "cfg_eligibility_rules")
-    assert_same(clinical.eligibility_allocation(users, rules, max_inline_rules=2), by_definition(awkward, "eligibility_allocation"))
+    assert_same(
+        clinical.eligibility_allocation(users, rules, max_inline_rules=2),
+        by_definition(awkward, "eligibility_allocation"),
+    )
 
 
 def test_a_rerun_neither_repeats_nor_withdraws_an_alert(spark, awkward, empty, tmp_path):
@@ -85,7 +88,9 @@ def test_expected_change_is_the_least_squares_fit(spark, request, tables):
     cases["fitted"] = predictors @ np.linalg.lstsq(predictors, cases.change.to_numpy(), rcond=None)[0]
     comparison = queries.unit_casemix_comparison(spark, source)
     assert keyed(comparison, *comparison.columns) == {
-        unit: pytest.approx((len(own), own.change.mean(), own.fitted.mean(), (own.change - own.fitted).mean()), abs=1e-8)
+        unit: pytest.approx(
+            (len(own), own.change.mean(), own.fitted.mean(), (own.change - own.fitted).mean()), abs=1e-8
+        )
         for unit, own in cases.groupby("health_unit_key")
     }
 
@@ -93,7 +98,9 @@ def test_expected_change_is_the_least_squares_fit(spark, request, tables):
 def test_case_mix_copes_with_predictors_that_do_not_vary(spark):
     users = [user(unit, unit, forms=[form(10), form(last, date="2026-03-01")]) for unit, last in (("u1", 4), ("u2", 8))]
     comparison = models.unit_casemix_comparison(documents(spark, *users))
-    assert keyed(comparison, "health_unit_key", "expected_change", "adjusted_difference") == {"u1": (-4, -2), "u2": (-4, 2)}
+    assert keyed(comparison, "health_unit_key", "expected_change", "adjusted_difference") == {
+        "u1": (-4, -2), "u2": (-4, 2)
+    }
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
@@ -109,7 +116,11 @@ def test_active_user_estimates_are_close_to_the_exact_counts(spark, request, tab
 def test_quantile_estimates_are_within_a_percent_of_their_rank(spark, request, tables):
     source = request.getfixturevalue(tables)
     exact = rows_of(by_definition(source, "sorted_stage_durations"))
-    for (*group, n, p50, p90), (*same_group, hours) in zip(rows_of(approx_stage_time_quantiles(spark, source)), exact, strict=True):
+    for (*group, n, p50, p90), (*same_group, hours) in zip(
+        rows_of(approx_stage_time_quantiles(spark, source)), exact, strict=True
+    ):
         assert (group, n) == (same_group, len(hours))
         for share, estimate in ((0.5, p50), (0.9, p90)):
-            assert hours[max(floor((share - 0.01) * n), 1) - 1] <= estimate <= hours[min(ceil((share + 0.01) * n), n) - 1]
+            assert hours[max(floor((share - 0.01) * n), 1) - 1] <= estimate <= hours[
+                min(ceil((share + 0.01) * n), n) - 1
+            ]

@@ -15,7 +15,9 @@ def cohort_of(spark, *collections) -> Cohort:
 
 
 def test_the_cutoff_is_inclusive_and_drops_the_undated(spark):
-    users = [user("at", created="2026-01-28"), user("before", created="2026-01-27T23:59:59"), user("undated", created=None)]
+    users = [
+        user("at", created="2026-01-28"), user("before", created="2026-01-27T23:59:59"), user("undated", created=None)
+    ]
     assert rows_of(cohort_of(spark, users).rows, "user_id") == [("at",)]
 
 
@@ -45,7 +47,9 @@ def test_the_current_score_is_the_larger_and_the_latest_the_newer(spark):
             journey("undated", "GAD", "2026-04-01", score=12),
         ],
     )
-    assert rows_of(scores.current_scores(layer.assessments)) == [("improved", 20, None, 5, None), ("undated", 7, 12, 7, 12)]
+    assert rows_of(scores.current_scores(layer.assessments)) == [
+        ("improved", 20, None, 5, None), ("undated", 7, 12, 7, 12)
+    ]
 
 
 def test_the_three_completion_rates_have_different_denominators(spark):
@@ -59,8 +63,12 @@ def test_the_three_completion_rates_have_different_denominators(spark):
 
 def test_displayed_means_round_halves_to_even(spark):
     totals = {"Down": [12] * 3 + [13], "Up": [12] * 13 + [13] * 7}
-    users = [user(f"{city}{i}", city, city=city, forms=[form(phq)]) for city in totals for i, phq in enumerate(totals[city])]
-    assert keyed(reports.city_summary(cohort_of(spark, users).people), "ubs_city", "phq_mean") == {"Down": 12.2, "Up": 12.4}
+    users = [
+        user(f"{city}{i}", city, city=city, forms=[form(phq)]) for city in totals for i, phq in enumerate(totals[city])
+    ]
+    assert keyed(reports.city_summary(cohort_of(spark, users).people), "ubs_city", "phq_mean") == {
+        "Down": 12.2, "Up": 12.4
+    }
 
 
 def test_cohort_and_roster_exclude_different_accounts(spark):

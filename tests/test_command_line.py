@@ -13,7 +13,9 @@ def parsed(command: str) -> dict:
 def test_a_jobs_parameters_are_its_options():
     assert parsed("publish_layers raw") == {}
     assert parsed("incremental_refresh raw --as-of none --files-per-batch 5") == {"as_of": None, "files_per_batch": 5}
-    assert parsed("weekly_mart_backfill raw --weeks 2026-05-03T00:00Z --rebuild") == {"weeks": [at("2026-05-03")], "rebuild": True}
+    assert parsed("weekly_mart_backfill raw --weeks 2026-05-03T00:00Z --rebuild") == {
+        "weeks": [at("2026-05-03")], "rebuild": True
+    }
     assert parsed("roster_masked raw --filters F,Todos,Sim") == {"filters": RosterFilter("F", completou_form_app="Sim")}
 
 

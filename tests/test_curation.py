@@ -8,7 +8,9 @@ from tests.support import document, documents, form, journey, keyed, rows_of, se
 
 def test_only_a_known_test_city_drops_a_user(spark):
     users = documents(spark, user("test", city=" teste "), user("unknown", city=None), user("real"), user(" "))
-    assert keyed(curation.cur_participant(users), "participant_master_id", "is_test_record") == {"unknown": None, "real": False}
+    assert keyed(curation.cur_participant(users), "participant_master_id", "is_test_record") == {
+        "unknown": None, "real": False
+    }
 
 
 def test_an_unreadable_payload_keeps_its_participant(spark):
@@ -19,7 +21,9 @@ def test_an_unreadable_payload_keeps_its_participant(spark):
 
 
 def test_no_personal_value_reaches_a_curated_table(spark):
-    users = documents(spark, user("a", name="PRIVATE", email="PRIVATE", cpf="PRIVATE", phone="PRIVATE", forms=[form(3, 4)]))
+    users = documents(
+        spark, user("a", name="PRIVATE", email="PRIVATE", cpf="PRIVATE", phone="PRIVATE", forms=[form(3, 4)])
+    )
     journeys = documents(spark, journey("a", score=1))
     tables = [curation.cur_participant(users), curation.cur_health_unit(users)]
     tables += [curation.cur_score_v1(users, journeys), curation.cur_score_d2(users, journeys)]
@@ -28,8 +32,12 @@ def test_no_personal_value_reaches_a_curated_table(spark):
 
 def test_unit_spellings_are_told_apart_before_title_casing(spark):
     cities = ["lagoa", "LAGOA", " lagoa\t"]
-    users = documents(spark, *(user(f"a{city}", city=city) for city in cities), user("b", unit_name=None), user("c", unit_name=" "))
-    assert rows_of(curation.cur_health_unit(users), "ubs_name", "ubs_city") == [("CENTRO", "Lagoa")] * 2 + [("NI", "Lagoa")] * 2
+    users = documents(
+        spark, *(user(f"a{city}", city=city) for city in cities), user("b", unit_name=None), user("c", unit_name=" ")
+    )
+    assert rows_of(
+        curation.cur_health_unit(users), "ubs_name", "ubs_city"
+    ) == [("CENTRO", "Lagoa")] * 2 + [("NI", "Lagoa")] * 2
 
 
 def test_the_path_names_a_journeys_owner_only_without_parameters(spark):
@@ -46,7 +54,9 @@ def test_the_path_names_a_journeys_owner_only_without_parameters(spark):
 def test_session_statuses(spark):
     cases = {"NOT_STARTED": (1, False), "IN_PROGRESS": ("02", 1), "UNKNOWN": ("x", False), "COMPLETED": ("x", " True")}
     sessions = documents(spark, *(session("a", *fields, name=status) for status, fields in cases.items()))
-    assert keyed(curation.cur_session(sessions), "session_document_id", "session_status") == {status: status for status in cases}
+    assert keyed(curation.cur_session(sessions), "session_document_id", "session_status") == {
+        status: status for status in cases
+    }
 
 
 def test_the_two_score_tables_treat_missing_values_differently(spark):

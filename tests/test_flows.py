@@ -32,7 +32,9 @@ def test_every_pattern_of_steps_matches_a_walk_through_it(spark):
         session("a", 1, finished, name=str(number), steps=[{"done": step} for step in steps], daily={"shift": "night"})
         for number, (steps, finished) in cases.items()
     ]
-    paths = flows.participant_paths(documents(spark, user("a")), documents(spark, *sessions, session("stranger", 1, steps=[{}])))
+    paths = flows.participant_paths(
+        documents(spark, user("a")), documents(spark, *sessions, session("stranger", 1, steps=[{}]))
+    )
     assert outcomes(paths) == {
         f"sessions/{number}": list(walk((*steps, finished), finished)) for number, (steps, finished) in cases.items()
     }
@@ -41,7 +43,9 @@ def test_every_pattern_of_steps_matches_a_walk_through_it(spark):
 def test_a_branch_that_was_not_taken_is_no_abandonment(spark):
     forms = [form(3, 4), form(3), form(3, 4, srap={"ideation": False}), form(gad=4, status="completed")]
     answers = [{"variable": "psychtr", "value": "0"}]
-    template = [flows.Question("psychtr"), flows.Question("psychhosp", asked_if=("psychtr", "1")), flows.Question("ms4")]
+    template = [
+        flows.Question("psychtr"), flows.Question("psychhosp", asked_if=("psychtr", "1")), flows.Question("ms4")
+    ]
     users = documents(spark, user("a", forms=forms, baseline=[{"answers": answers}]))
     assert outcomes(flows.participant_paths(users, documents(spark), baseline=template)) == {
         "forms/0": ["ANSWERED", "ANSWERED", *["NOT_ASKED"] * 5],
@@ -57,7 +61,9 @@ def test_done_steps_agree_with_the_dropoff_definition(spark, awkward):
     dropoff = rows_of(by_definition(awkward, "step_dropoff"), "journey_id", "session_number", "step_number", "done")
     expected = {(f"session/{journey_id}/{number}", f"step {step}", done) for journey_id, number, step, done in dropoff}
     assert set(rows_of(steps, "flow", "item", "answered")) == expected
-    assert all(reached == sum(parts) for reached, *parts in rows_of(steps, "reached", "answered", "skipped", "abandoned"))
+    assert all(
+        reached == sum(parts) for reached, *parts in rows_of(steps, "reached", "answered", "skipped", "abandoned")
+    )
 
 
 def test_no_documents_give_no_paths(spark, empty):

@@ -17,7 +17,9 @@ def metrics(built: dict, unit: str) -> dict:
 def test_a_unit_with_two_names_counts_people_once_and_scores_twice(spark):
     layer = layer_of(spark, [user("a", unit_name="B", forms=[form(3)]), user("b", unit_name="A", forms=[form(3)])])
     mart = layer.marts(AS_OF)["mart_unit_monitoring"]
-    assert rows_of(mart, "ubs_name", "participant_count_ubs", "phq9_minimo_count", "gad7_score_avg_ubs") == [("A", 2, 4, None)]
+    assert rows_of(
+        mart, "ubs_name", "participant_count_ubs", "phq9_minimo_count", "gad7_score_avg_ubs"
+    ) == [("A", 2, 4, None)]
 
 
 def test_days_to_the_app_are_weighted_by_activity(spark):
@@ -56,13 +58,19 @@ def test_overdue_sessions_count_once_a_source_marks_them(spark):
     plain = layer_of(
         spark,
         [user("a"), user("b"), user("c", unit=None)],
-        sessions=[session("a", 1), session("a", 2), session("a", 3), session("b", 2), session("c", 2), session("gone", 9)],
+        sessions=[
+            session("a", 1), session("a", 2), session("a", 3), session("b", 2), session("c", 2), session("gone", 9)
+        ],
     )
     marked = plain.sessions.replace("IN_PROGRESS", "OVERDUE", "session_status")
     built = CuratedLayer(lambda name: marked if name == "cur_session" else plain.table(name)).marts(AS_OF)
-    counts = keyed(built["mart_unit_monitoring"], "health_unit_key", "overdue_sessions_count_ubs", "overdue_participants_count_ubs")
+    counts = keyed(
+        built["mart_unit_monitoring"], "health_unit_key", "overdue_sessions_count_ubs", "overdue_participants_count_ubs"
+    )
     assert counts == {"u1": (2, 2), "UNK_UHS": (1, 1)}
-    assert keyed(built["mart_project_management"], "management_scope_key", "overdue_sessions_count") == {None: 1, "Lagoa": 2, "GLOBAL": 2}
+    assert keyed(built["mart_project_management"], "management_scope_key", "overdue_sessions_count") == {
+        None: 1, "Lagoa": 2, "GLOBAL": 2
+    }
     assert metrics(built, "u1")["overdue_sessions_ubs"] == 2
 
 

@@ -51,7 +51,9 @@ def test_integers(spark):
 
 def test_numbers(spark):
     cases = {"0": 0.0, "4.5": 4.5, '" 12 "': 12.0, '"1e1"': 10.0, '".5"': 0.5, '"-3."': -3.0}
-    cases |= dict.fromkeys(['"NaN"', '"Infinity"', '"7d"', '"12,5"', '"0x10"', "1e999", '"1e999"', '{"total": 8}', "true"])
+    cases |= dict.fromkeys(
+        ['"NaN"', '"Infinity"', '"7d"', '"12,5"', '"0x10"', "1e999", '"1e999"', '{"total": 8}', "true"]
+    )
     assert read_values(spark, payload.number, cases) == cases
 
 
@@ -97,7 +99,9 @@ def test_a_stray_element_costs_only_itself(spark):
 
 
 def test_one_value_can_be_read_in_several_shapes(spark):
-    fields = {"whole": ("a", "text"), "member": ("a.b", "text"), "upper": ("a.B", "integer"), "element": ("a[1]", "number")}
+    fields = {
+        "whole": ("a", "text"), "member": ("a.b", "text"), "upper": ("a.B", "integer"), "element": ("a[1]", "number")
+    }
     payloads = ['{"a": "{\\"b\\": 1}"}', '{"a": {"b": "x", "B": 2}}', '{"a": [0, "7"]}']
     rows = flatten_documents(literal_table(spark, enumerate(payloads), "position long, json_data string"), fields)
     assert list(keyed(rows, "position", *fields).values()) == [
@@ -108,7 +112,9 @@ def test_one_value_can_be_read_in_several_shapes(spark):
 
 
 def test_a_broken_column_does_not_spoil_the_others(spark):
-    rows = literal_table(spark, [(1, '{"a": "cut', '{"a": "kept"}')], "position long, json_data string, path_params string")
+    rows = literal_table(
+        spark, [(1, '{"a": "cut', '{"a": "kept"}')], "position long, json_data string, path_params string"
+    )
     fields = {"own": payload.text("a"), "parent": payload.text("a").of("path_params")}
     assert keyed(flatten_documents(rows, fields), "position", *fields) == {1: (None, "kept")}
 
@@ -131,7 +137,9 @@ SCALARS = st.one_of(
     st.floats(allow_nan=False, allow_infinity=False),
     st.text('ab{}[]"\\:,. 10eé\n', max_size=6),
 )
-VALUES = st.recursive(SCALARS, lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.sampled_from("abA"), inner))
+VALUES = st.recursive(
+    SCALARS, lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.sampled_from("abA"), inner)
+)
 PATHS = st.lists(st.sampled_from(["a", "b", "A", 0, 1]), max_size=2).map(lambda steps: ("a", *steps))
 
 
@@ -142,7 +150,9 @@ def test_text_agrees_with_pythons_json_module(spark, values, paths):
         for step in steps:
             fits = isinstance(value, list) and step in range(len(value)) or isinstance(value, dict) and step in value
             value = value[step] if fits else None
-        return None if value is None or isinstance(value, list | dict) else value if isinstance(value, str) else json.dumps(value)
+        return None if value is None or isinstance(
+            value, list | dict
+        ) else value if isinstance(value, str) else json.dumps(value)
 
     written = ["".join(f"[{step}]" if isinstance(step, int) else f".{step}" for step in steps) for steps in paths]
     others = {f"other_{number}": payload.text(path) for number, path in enumerate(written[1:])}

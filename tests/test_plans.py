@@ -20,7 +20,9 @@ def plan(spark, sample, monkeypatch):
     return explain
 
 
-@pytest.mark.parametrize("name", ["cur_participant", "cur_journey", "cur_session", "score_change", "eligibility_allocation"])
+@pytest.mark.parametrize(
+    "name", ["cur_participant", "cur_journey", "cur_session", "score_change", "eligibility_allocation"]
+)
 def test_row_by_row_jobs_parse_once_and_never_shuffle(plan, name):
     text = plan(name)
     assert text.count("from_json(") == 1

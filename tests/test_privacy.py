@@ -11,8 +11,13 @@ from tests.support import documents, keyed, rows_of, user, write_source
 def test_restricted_tables_hold_a_value_exactly_where_it_is_flagged(spark, awkward, tmp_path):
     analytic = pii_segregation(spark, awkward, str(tmp_path / "analytic"), str(tmp_path / "restricted"))
     vault = TableStore(spark, str(tmp_path / "restricted"))
-    for table, fields in (("participant_identity", ["name", "cpf", "birth_date"]), ("participant_contact", ["email", "phone"])):
-        held = {key: tuple(value is not None for value in values) for key, values in keyed(vault.read(table), "surrogate_key", *fields).items()}
+    for table, fields in (
+        ("participant_identity", ["name", "cpf", "birth_date"]), ("participant_contact", ["email", "phone"])
+    ):
+        held = {
+            key: tuple(value is not None for value in values)
+            for key, values in keyed(vault.read(table), "surrogate_key", *fields).items()
+        }
         assert held == keyed(analytic, "surrogate_key", *(f"has_{field}" for field in fields))
     assert TableStore(spark, str(tmp_path / "analytic")).snapshot().names() == ["participant_keys"]
 
@@ -35,7 +40,9 @@ def test_personal_data_cannot_be_put_inside_the_analytic_folder(spark, empty, tm
 def test_a_cell_of_exactly_the_minimum_size_is_shown(spark, tmp_path):
     source = write_source(tmp_path, users_raw_latest=[user("a"), user("b"), user("c", gender="M")])
     cells = small_cell_export(spark, source, min_cell_size=2)
-    assert keyed(cells, "gender_label", "participants", "suppressed") == {"Feminino": (2, False), "Masculino": (None, True)}
+    assert keyed(cells, "gender_label", "participants", "suppressed") == {
+        "Feminino": (2, False), "Masculino": (None, True)
+    }
 
 
 def test_accounts_link_by_kind_and_only_through_participants(spark):
@@ -55,7 +62,10 @@ def test_accounts_link_by_kind_and_only_through_participants(spark):
 
 
 def test_spellings_link_by_one_edit_but_not_by_a_swap_or_when_short(spark):
-    cities = ["Jaguariúna", "Jaguariúna", "JAGUARIUNA", "jaguarina", "jaguarinaa", "Jagauriúna", "Itu", "ITÚ", "Itá", "Lagoa", "Lagoas"]
+    cities = [
+        "Jaguariúna", "Jaguariúna", "JAGUARIUNA", "jaguarina", "jaguarinaa", "Jagauriúna", "Itu", "ITÚ", "Itá", "Lagoa",
+        "Lagoas",
+    ]
     users = documents(spark, *(user(f"p{number}", city=city) for number, city in enumerate(cities)))
     assert keyed(matching.territory_spelling_dictionary(users), "spelling", "canonical_city") == {
         **dict.fromkeys(cities[:5], "Jaguariúna"),

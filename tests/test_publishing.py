@@ -56,7 +56,9 @@ def test_a_late_update_does_not_revive_a_deleted_document(spark, tmp_path):
     deletions = [deletion(gone, "2026-04-20"), deletion(back, "2026-04-20")]
     updates = [again(gone, "2026-04-10"), again(back, "2026-04-21"), user("new")]
     for name, log in (("first", deletions), ("second", updates)):
-        merged = changelog_merge(spark, write_source(tmp_path / name, users_raw_latest=[gone, back], users_raw_changelog=log), target)
+        merged = changelog_merge(
+            spark, write_source(tmp_path / name, users_raw_latest=[gone, back], users_raw_changelog=log), target
+        )
     assert keyed(merged, "document_id", "merge_action") == {"back": "UPDATED", "new": "INSERTED"}
 
 

@@ -76,7 +76,12 @@ def test_salted_join(spark, events, how):
 def test_group_totals_equal_an_unbounded_window(events):
     rows, group = events.dropna(subset="key"), Window.partitionBy("key")
     totalled = skew.with_group_totals(rows, "key", ["id"], size=(F.sum, F.lit(1)), least=(F.min, "value"))
-    assert_same(totalled, rows.withColumns({"size": F.count("*").over(group), "least": F.min("value").over(group)}).select(totalled.columns))
+    assert_same(
+        totalled,
+        rows.withColumns(
+            {"size": F.count("*").over(group), "least": F.min("value").over(group)}
+        ).select(totalled.columns),
+    )
     assert largest_share(totalled) < 0.3
 
 

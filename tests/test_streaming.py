@@ -27,7 +27,9 @@ from tests.support import (
     write_source,
 )
 
-STREAMS = ["stream_suicide_risk_alerts", "stream_daily_activity", "stream_journey_transitions", "stream_notification_followup"]
+STREAMS = [
+    "stream_suicide_risk_alerts", "stream_daily_activity", "stream_journey_transitions", "stream_notification_followup"
+]
 
 
 def run_in_three_deliveries(spark, job, folder, monkeypatch):
@@ -81,7 +83,9 @@ def test_a_hidden_namesake_counts_once_the_other_is_deleted(spark, tmp_path):
 
 def test_a_late_change_can_remove_a_transition(spark, tmp_path):
     active, inactive = journey("a"), journey("a", enabled=False)
-    source = write_source(tmp_path / "source", journeys_raw_changelog=[again(active, "2026-05-01"), again(inactive, "2026-05-09")])
+    source = write_source(
+        tmp_path / "source", journeys_raw_changelog=[again(active, "2026-05-01"), again(inactive, "2026-05-09")]
+    )
     queries.stream_journey_transitions(spark, source, str(tmp_path / "target"))
     late = again(inactive, "2026-05-05")
     deliver(source, "journeys_raw_changelog", [late])
@@ -94,7 +98,9 @@ def test_a_running_stream_stores_an_alert_as_soon_as_it_arrives(spark, tmp_path)
     (source / "users_raw_changelog.parquet").mkdir(parents=True)
     assert queries.stream_suicide_risk_alerts(spark, str(source), store.root).isEmpty()
 
-    running = risk_alerts.follow_risk_alerts(stream_changes(spark, str(source), "users"), store, every="200 milliseconds")
+    running = risk_alerts.follow_risk_alerts(
+        stream_changes(spark, str(source), "users"), store, every="200 milliseconds"
+    )
     try:
         # The answers are made up: naming a method alone is not critical, having a plan is.
         forms = [form(srap={"method": True}), form(srap={"plan": " TRUE"})]
