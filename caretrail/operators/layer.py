@@ -9,9 +9,20 @@ from pyspark.sql import DataFrame
 from caretrail.operators import curation, facts, marts
 from caretrail.operators.flatten import with_fields
 from caretrail.sources.payloads import JOURNEY, SESSION, USER
+from caretrail.sources.tables import literal_table
 from caretrail.sources.workspace import materialize
 
-CURATED_TABLES = ("cur_participant", "cur_health_unit", "cur_journey", "cur_session", "cur_score_v1", "cur_score_d2")
+# Each curated table, with its operator and the collections that it takes.
+_CURATION = {
+    "cur_participant": (curation.cur_participant, ["users"]),
+    "cur_health_unit": (curation.cur_health_unit, ["users"]),
+    "cur_journey": (curation.cur_journey, ["journeys"]),
+    "cur_session": (curation.cur_session, ["sessions"]),
+    "cur_score_v1": (curation.cur_score_v1, ["users", "journeys"]),
+    "cur_score_d2": (curation.cur_score_d2, ["users", "journeys"]),
+}
+
+CURATED_TABLES = tuple(_CURATION)
 MARTS = ("mart_unit_monitoring", "mart_project_management", "mart_metric_export")
 
 # The user fields that the curated tables read.
@@ -45,34 +56,24 @@ class CuratedLayer:
     def __init__(self, table: Callable[[str], DataFrame]):
         self.table = cache(table)
 
-    @classmethod
-    def from_documents(cls, documents: Callable[[str], DataFrame]) -> "CuratedLayer":
-        """Curate the collections ``users``, ``journeys`` and ``sessions``, raw or parsed."""
-        documents = cache(documents)
-        builders = {
-            "cur_participant": lambda: curation.cur_participant(documents("users")),
-            "cur_health_unit": lambda: curation.cur_health_unit(documents("users")),
-            "cur_journey": lambda: curation.cur_journey(documents("journeys")),
-            "cur_session": lambda: curation.cur_session(documents("sessions")),
-            "cur_score_v1": lambda: curation.cur_score_v1(documents("users"), documents("journeys")),
-            "cur_score_d2": lambda: curation.cur_score_d2(documents("users"), documents("journeys")),
-        }
-        return cls(lambda name: builders[name]())
-
     @property
     def participants(self) -> DataFrame:
+        """One row per participant."""
         return self.table("cur_participant")
 
     @property
     def units(self) -> DataFrame:
+        """The unit directory, with one row per spelling."""
         return self.table("cur_health_unit")
 
     @property
     def journeys(self) -> DataFrame:
+        """One row per journey document."""
         return self.table("cur_journey")
 
     @property
     def sessions(self) -> DataFrame:
+        """One row per session document."""
         return self.table("cur_session")
 
     @property
@@ -87,6 +88,7 @@ class CuratedLayer:
 
     @property
     def overdue_sessions(self) -> DataFrame:
+        """The participants' sessions that have the status OVERDUE."""
         return marts.overdue_sessions(self.participants, self.sessions)
 
     def participant_facts(self, as_of: datetime) -> DataFrame:
@@ -107,3 +109,20 @@ class CuratedLayer:
             marts.mart_metric_export(totals, self.units, overdue, as_of),
         )
         return dict(zip(MARTS, built, strict=True))
+
+
+class DocumentLayer(CuratedLayer):
+    """The layer curated from ``documents(name)``: the collections users, journeys and sessions, raw or parsed."""
+
+    def __init__(self, documents: Callable[[str], DataFrame]):
+        super().__init__(self._curate)
+        self._documents = cache(documents)
+
+    @property
+    def overdue_sessions(self) -> DataFrame:
+        """None, since documents carry no due date. Saying so spares a second pass over them."""
+        return literal_table(self.participants.sparkSession, [], marts.SESSION_OWNERS)
+
+    def _curate(self, name: str) -> DataFrame:
+        build, collections = _CURATION[name]
+        return build(*map(self._documents, collections))

@@ -17,6 +17,7 @@ from caretrail.operators.facts import BAND_COUNTS, MART_PREFIXES, facts_with_uni
 from caretrail.operators.reshape import as_rows, grows_with_data, stack_sources, stitch
 
 SCOPE = ["management_scope_type", "management_scope_key"]
+SESSION_OWNERS = f"{PARTICIPANT} string, overdue_session string, {UNIT} string"
 
 # Measures for which the curated layer has no source.
 UNAVAILABLE_METRICS = ("igi_distribution_global", "notifications_global", "chatbot_global", "help_request_global")

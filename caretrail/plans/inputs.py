@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from caretrail.operators.cohort import Cohort
 from caretrail.operators.curation import participant_units
 from caretrail.operators.flatten import with_fields
-from caretrail.operators.layer import CURATED_TABLES, PARSERS, CuratedLayer
+from caretrail.operators.layer import CURATED_TABLES, PARSERS, CuratedLayer, DocumentLayer
 from caretrail.sources.documents import read_stored
 from caretrail.sources.payloads import USER
 from caretrail.sources.store import TableStore
@@ -31,7 +31,7 @@ def curate(spark: SparkSession, source: str, shared: Sequence[str] = (), **parse
     """
     staged = run_together(spark, lambda name: materialize(PARSERS[name](read_stored(spark, source, name))), shared)
     ready = parsed | dict(zip(shared, staged, strict=True))
-    return CuratedLayer.from_documents(lambda name: ready[name] if name in ready else read_stored(spark, source, name))
+    return DocumentLayer(lambda name: ready[name] if name in ready else read_stored(spark, source, name))
 
 
 def open_cohort(spark: SparkSession, source: str, cutoff: datetime) -> Cohort:

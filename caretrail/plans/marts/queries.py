@@ -10,7 +10,7 @@ from caretrail.functions.measures import total
 from caretrail.functions.times import in_utc
 from caretrail.operators import changelog, facts, marts
 from caretrail.operators.curation import PARTICIPANT, UNIT
-from caretrail.operators.layer import PARSERS, CuratedLayer
+from caretrail.operators.layer import PARSERS, CuratedLayer, DocumentLayer
 from caretrail.operators.reshape import stack_sources
 from caretrail.plans.inputs import open_layer, open_store
 from caretrail.settings import AS_OF, REPORTING_WEEKS
@@ -70,7 +70,7 @@ def weekly_mart_backfill(
         }
         documents["users"] = materialize(changelog.one_per_id(documents["users"]))
         with store.transaction() as draft:
-            draft.replace(name, _project_mart(CuratedLayer.from_documents(documents.get), missing[name]))
+            draft.replace(name, _project_mart(DocumentLayer(documents.get), missing[name]))
 
     run_together(spark, file_week, missing)
     filed = store.snapshot()

@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from caretrail.operators.layer import PARSERS, CuratedLayer
+from caretrail.operators.layer import PARSERS, CuratedLayer, DocumentLayer
 from caretrail.plans import crosscheck
 from caretrail.sources.documents import ENVELOPE, LOGGED_COLLECTIONS, STORED_COLLECTIONS
 from caretrail.sources.tables import SNAPSHOT
@@ -121,7 +121,7 @@ def documents(spark, *rows: dict) -> DataFrame:
 
 def layer_of(spark, users=(), journeys=(), sessions=()) -> CuratedLayer:
     collections = {"users": users, "journeys": journeys, "sessions": sessions}
-    return CuratedLayer.from_documents(lambda name: materialize(PARSERS[name](documents(spark, *collections[name]))))
+    return DocumentLayer(lambda name: materialize(PARSERS[name](documents(spark, *collections[name]))))
 
 
 def deliver(source: str | Path, table: str, rows: list[dict]) -> None:
