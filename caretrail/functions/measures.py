@@ -14,6 +14,11 @@ def any_true(condition: Column | str) -> Column:
     return F.coalesce(F.bool_or(condition), F.lit(False))
 
 
+def weighted_mean(value: Column, weight: Column) -> Column:
+    """The mean of rows that each stand for ``weight`` rows; null values are skipped."""
+    return F.try_divide(F.sum(value * weight), F.sum(F.when(value.isNotNull(), weight)))
+
+
 def percent(part: Column | str, whole: Column | str) -> Column:
     """100 × ``part`` ÷ ``whole``, null if ``whole`` is 0.
 

@@ -82,14 +82,12 @@ def versions_over_time(stored: DataFrame, log: DataFrame, moments: Sequence[date
     first reduced to one row per moment, so the window that follows is small for any document.
     """
     passed = sum((F.col("changed_at") >= instant(moment)).cast("int") for moment in moments)
-    versions = stack_sources(
-        stored.withColumns({"first_moment": F.lit(0), "_stored": F.lit(True)}),
-        log.withColumns({"first_moment": passed, "_stored": F.lit(False)}).where(F.col("first_moment") < len(moments)),
-    )
-    by_moment = Window.partitionBy(DOCUMENT).orderBy("first_moment")
+    timely = log.withColumn("first_moment", passed).where(F.col("first_moment") < len(moments))
+    changes = greatest_per_key(timely, [DOCUMENT, "first_moment"], CHANGE_ORDER)
+    by_moment = Window.partitionBy(DOCUMENT).orderBy("first_moment", F.desc_nulls_last("_stored"))
     earlier = F.max(change_version()).over(by_moment.rowsBetween(Window.unboundedPreceding, -1))
     winners = (
-        greatest_per_key(versions, [DOCUMENT, "first_moment"], [*CHANGE_ORDER, "_stored"])
+        stack_sources(stored.withColumns({"first_moment": F.lit(0), "_stored": F.lit(True)}), changes)
         .withColumn("_earlier", earlier)
         .where(F.col("_earlier").isNull() | (change_version() > F.col("_earlier")))
         .withColumn("end_moment", F.lead("first_moment", default=len(moments)).over(by_moment))

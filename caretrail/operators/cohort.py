@@ -22,7 +22,7 @@ from caretrail.operators.exclusions import UNREPORTED_CITIES, filter_cohort_cuto
 from caretrail.operators.layer import CuratedLayer
 from caretrail.operators.reshape import grows_with_data, least_per_key, stitch
 from caretrail.operators.scores import current_scores
-from caretrail.operators.skew import repeat_rows, salted_join
+from caretrail.operators.skew import lookup_join, repeat_rows
 
 ADHERENT, NON_ADHERENT = "Aderiu", "Não Aderiu"
 WITH_UNIT, WITHOUT_UNIT = "UBS/município informado", "Sem UBS/município informado"
@@ -150,13 +150,7 @@ class Cohort:
     @cached_property
     def users(self) -> DataFrame:
         """One row per user, with ``is_adherent`` and ``is_non_adherent``: the sides on which they have rows."""
-        sides = self._placements.groupBy(UNIT).agg(
-            F.min(F.when(is_adherent(), F.struct("ubs_name", "ubs_city"))).alias("label"),
-            F.bool_or(is_adherent()).alias("is_adherent"),
-            F.bool_or(~is_adherent()).alias("is_non_adherent"),
-        )
-        sides = sides.select(UNIT, "label.*", "is_adherent", "is_non_adherent")
-        return self._with_scores(salted_join(self._members, sides, UNIT, ["user_id"]))
+        return self._with_scores(self._placed_members)
 
     @cached_property
     def people(self) -> DataFrame:
@@ -166,7 +160,7 @@ class Cohort:
     @cached_property
     def people_sessions(self) -> DataFrame:
         """The distinct session numbers and outcomes of each adherent user; nulls if they have none."""
-        return self.people.select("user_id").join(self._session_tallies, "user_id", "left")
+        return self._with_sessions(self._placed_members.where("is_adherent").select("user_id")).drop("sessions")
 
     @cached_property
     def head_counts(self) -> DataFrame:
@@ -179,10 +173,8 @@ class Cohort:
 
         ``created_at`` is the earliest sign-up among them.
         """
-        sessions = self._members.join(self._session_tallies, "user_id", "left").fillna({"sessions": 1})
-        per_unit = sessions.groupBy(UNIT, "session_number", "is_completed").agg(
-            F.sum("sessions").alias("sessions"), F.min("created_at").alias("created_at")
-        )
+        outcomes = self._with_sessions(self._members).groupBy(UNIT, "session_number", "is_completed")
+        per_unit = outcomes.agg(F.sum("sessions").alias("sessions"), F.min("created_at").alias("created_at"))
         return _multiply(per_unit.join(self._placements, UNIT))
 
     @cached_property
@@ -222,20 +214,29 @@ class Cohort:
         return classify_adherence(clean_territory(self._spellings))
 
     @cached_property
-    def _session_tallies(self) -> DataFrame:
+    def _placed_members(self) -> DataFrame:
+        """Adherence depends only on the unit key, so it is settled per key before members are joined."""
+        sides = self._placements.groupBy(UNIT).agg(
+            F.min(F.when(is_adherent(), F.struct("ubs_name", "ubs_city"))).alias("label"),
+            F.bool_or(is_adherent()).alias("is_adherent"),
+            F.bool_or(~is_adherent()).alias("is_non_adherent"),
+        )
+        return lookup_join(self._members, sides.select("*", "label.*").drop("label"), UNIT, ["user_id"])
+
+    def _with_sessions(self, users: DataFrame) -> DataFrame:
+        """One row per session number and outcome, standing for that many ``sessions``; one of nulls without any."""
         outcomes = self.layer.sessions.groupBy(F.col(PARTICIPANT).alias("user_id"), "session_number", "is_completed")
-        return grows_with_data(outcomes.agg(F.count("*").alias("sessions")))
+        tallies = outcomes.agg(F.count("*").alias("sessions"))
+        return users.join(grows_with_data(tallies), "user_id", "left").fillna({"sessions": 1})
 
     def _with_scores(self, users: DataFrame) -> DataFrame:
         scores = current_scores(self.layer.assessments).withColumnRenamed("participant_id", "user_id")
         return stitch(users, ["user_id"], scores.select("user_id", "phq_score", "gad_score"))
 
     def _joined(self, spellings: DataFrame) -> DataFrame:
-        sessions = self._with_scores(self._members).join(
-            self._session_tallies, "user_id", "left"
-        ).fillna({"sessions": 1})
+        sessions = self._with_sessions(self._with_scores(self._members))
         derived = {"completed_date": F.lit(None).cast("string"), "created_at_seconds": F.unix_seconds("created_at")}
-        return _multiply(salted_join(sessions, spellings, UNIT, ["user_id", "session_number"])).withColumns(derived)
+        return _multiply(lookup_join(sessions, spellings, UNIT, ["user_id", "session_number"])).withColumns(derived)
 
 
 def _multiply(rows: DataFrame) -> DataFrame:

@@ -159,11 +159,14 @@ def overdue_sessions_by_unit(
 def journey_retention(participants: DataFrame, journeys: DataFrame) -> DataFrame:
     """The Kaplan-Meier curve by session number per journey type; journeys still running are censored."""
     known = journeys.where((is_active() | is_abandoned()) & (F.col("last_session_number") >= 0))
-    stops = (
-        facts_with_unit(known, participants)
-        .groupBy("journey_type", F.col("last_session_number").alias("session_number"))
+    stop = ["journey_type", "session_number"]
+    per_owner = (
+        known.withColumnRenamed("last_session_number", "session_number")
+        .groupBy(PARTICIPANT, *stop)
         .agg(F.count_if(is_abandoned()).alias("abandoned"), F.count_if(is_active()).alias("still_enabled"))
     )
+    counts = (total(name).alias(name) for name in ("abandoned", "still_enabled"))
+    stops = facts_with_unit(per_owner, participants).groupBy(*stop).agg(*counts)
     # The windows run over one row per session number, not over journeys.
     curve = Window.partitionBy("journey_type")
     at_risk = F.sum(F.col("abandoned") + F.col("still_enabled")).over(curve.orderBy(F.desc("session_number")))

@@ -70,9 +70,8 @@ def filter_cohort_cutoff(rows: DataFrame, cutoff: datetime, signed_up: str = "cr
 def flag_suspect_records(users: DataFrame) -> DataFrame:
     """Add the verdict of each exclusion rule, dropping nobody."""
     suspect_city = F.lower("city").rlike("|".join(SUSPECT_CITY_WORDS)).eqNullSafe(True)
-    suspect = says_true("test_user_text") | says_true("invalid_text") | says_true(
-        "test_environment_text"
-    ) | suspect_city
+    marked = says_true("test_user_text") | says_true("invalid_text") | says_true("test_environment_text")
+    suspect = marked | suspect_city
     return with_fields(users, USER, *SUSPECT_FIELDS).withColumns(
         {
             "is_test_record": is_test_city(),

@@ -15,8 +15,8 @@ from caretrail.functions.bands import MART_RANGES
 from caretrail.functions.measures import any_true, total
 from caretrail.functions.times import days_between, instant
 from caretrail.operators.curation import JOURNEY_KEY, PARTICIPANT, UNIT
-from caretrail.operators.reshape import stitch
-from caretrail.operators.skew import salted_join
+from caretrail.operators.reshape import grows_with_data, stitch
+from caretrail.operators.skew import lookup_join
 from caretrail.settings import IDLE_DAYS
 
 # How the marts' columns name each instrument.
@@ -133,12 +133,12 @@ def participant_facts(participants: DataFrame, *per_owner: DataFrame) -> DataFra
 
 def facts_with_unit(facts: DataFrame, participants: DataFrame) -> DataFrame:
     """Add the owner's unit key, which drops the rows of unknown owners and test accounts."""
-    return facts.join(participants.select(PARTICIPANT, UNIT), PARTICIPANT)
+    return facts.join(grows_with_data(participants.select(PARTICIPANT, UNIT)), PARTICIPANT)
 
 
 def with_unit_rows(rows: DataFrame, units: DataFrame) -> DataFrame:
     """One row per directory row of the unit key, with its name and city; nulls for an unlisted key."""
-    return salted_join(rows, units.select(UNIT, "ubs_name", "ubs_city"), UNIT, rows.columns, "left")
+    return lookup_join(rows, units.select(UNIT, "ubs_name", "ubs_city"), UNIT, rows.columns, "left")
 
 
 def unit_labels(units: DataFrame) -> DataFrame:
@@ -158,5 +158,5 @@ def first_journey_access(participants: DataFrame, units: DataFrame, journeys: Da
     """Per participant and city of their unit, the sign-up and the earliest access to any journey."""
     accessed = journeys.groupBy(PARTICIPANT).agg(F.min("journey_updated_at").alias("first_access"))
     people = stitch(participants.select(PARTICIPANT, UNIT, "created_at"), [PARTICIPANT], accessed)
-    placed = salted_join(people, units.select(UNIT, "ubs_city").distinct(), UNIT, [PARTICIPANT], "left")
+    placed = lookup_join(people, units.select(UNIT, "ubs_city").distinct(), UNIT, [PARTICIPANT], "left")
     return placed.select(PARTICIPANT, "ubs_city", "created_at", "first_access")

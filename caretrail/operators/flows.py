@@ -133,10 +133,9 @@ def _questions(template: Sequence[Question], answer) -> Column:
 def _form_attempts(participants: DataFrame, assessment: Sequence[Question], baseline: Sequence[Question]) -> DataFrame:
     def form_attempt(form: Column, index: Column) -> Column:
         def answer(variable: str) -> Column:
-            value = first_match(
-                form["scores"], "type", variable, "score"
-            ) if variable in INSTRUMENTS else form[variable]
-            return value.cast("string")
+            if variable in INSTRUMENTS:
+                return first_match(form["scores"], "type", variable, "score").cast("string")
+            return form[variable].cast("string")
 
         return _attempt(
             F.concat(F.lit("form/"), blank_to(lower_label(form["type"]), "unknown")),

@@ -13,7 +13,7 @@ from caretrail.sources.tables import literal_table
 from caretrail.sources.workspace import materialize
 
 # Each curated table, with its operator and the collections that it takes.
-_CURATION = {
+CURATION = {
     "cur_participant": (curation.cur_participant, ["users"]),
     "cur_health_unit": (curation.cur_health_unit, ["users"]),
     "cur_journey": (curation.cur_journey, ["journeys"]),
@@ -22,7 +22,7 @@ _CURATION = {
     "cur_score_d2": (curation.cur_score_d2, ["users", "journeys"]),
 }
 
-CURATED_TABLES = tuple(_CURATION)
+CURATED_TABLES = tuple(CURATION)
 MARTS = ("mart_unit_monitoring", "mart_project_management", "mart_metric_export")
 
 # The user fields that the curated tables read.
@@ -124,5 +124,5 @@ class DocumentLayer(CuratedLayer):
         return literal_table(self.participants.sparkSession, [], marts.SESSION_OWNERS)
 
     def _curate(self, name: str) -> DataFrame:
-        build, collections = _CURATION[name]
+        build, collections = CURATION[name]
         return build(*map(self._documents, collections))

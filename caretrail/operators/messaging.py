@@ -40,11 +40,12 @@ def notification_performance(notifications: DataFrame, participants: DataFrame)
         "read_count": status == "read",
         "failed_count": status == "failed",
     }
-    per_recipient = notifications.groupBy(
-        F.col("user_id").alias(PARTICIPANT), blank_to(lower_label("channel_text"), UNKNOWN_LABEL).alias("channel")
-    ).agg(F.count("*").alias("sent"), *(F.count_if(outcome).alias(name) for name, outcome in outcomes.items()))
+    channel = blank_to(lower_label("channel_text"), UNKNOWN_LABEL)
+    per_recipient = notifications.groupBy(F.col("user_id").alias(PARTICIPANT), channel.alias("channel")).agg(
+        F.count("*").alias("sent"), *(F.count_if(outcome).alias(name) for name, outcome in outcomes.items())
+    )
     counts = (
-        per_recipient.join(participants.select(PARTICIPANT, UNIT), PARTICIPANT, "left")
+        stitch(per_recipient, [PARTICIPANT], participants.select(PARTICIPANT, UNIT))
         .groupBy(UNIT, "channel")
         .agg(
             total("sent").alias("notifications"),

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretrail.functions.casts import to_boolean
-from caretrail.functions.measures import total
+from caretrail.functions.measures import total, weighted_mean
 from caretrail.functions.times import days_between
 from caretrail.functions.vocabularies import INSTRUMENTS
 from caretrail.operators.clinical import assessment_series
@@ -40,7 +40,7 @@ class AbandonmentModel:
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        """The model as one row per term, to be stored and reviewed like any other table."""
+        """The model as one row per term, to be stored and read like any other table."""
         terms = [(name, weight, self.means[name]) for name, weight in self.weights.items()]
         return literal_table(
             spark, [(_INTERCEPT, self.intercept, None), *terms], "term string, weight double, mean double"
@@ -85,13 +85,8 @@ def fit_abandonment_model(examples: DataFrame) -> AbandonmentModel:
     training = examples.where(F.col("split") == "TRAIN")
     counted = training.groupBy(*INTAKE_FEATURES, F.col("abandoned").cast("double").alias("label")).count()
     cells = materialize(counted.withColumnRenamed("count", "weight"))
-    weighted_means = (
-        F.zeroifnull(
-            F.sum(F.col(name) * F.col("weight")) / F.sum(F.when(F.isnotnull(name), F.col("weight")))
-        ).alias(name)
-        for name in INTAKE_FEATURES
-    )
-    means = cells.agg(*weighted_means).first().asDict()
+    averages = (F.zeroifnull(weighted_mean(F.col(name), F.col("weight"))).alias(name) for name in INTAKE_FEATURES)
+    means = cells.agg(*averages).first().asDict()
     # Half an average example of each outcome keeps the fit defined when an outcome never occurs.
     prior = literal_table(examples.sparkSession, [(0.0, 0.5), (1.0, 0.5)], "label double, weight double")
     assembler = VectorAssembler(inputCols=list(INTAKE_FEATURES), outputCol="features")
@@ -111,17 +106,13 @@ def model_quality(scored: DataFrame) -> DataFrame:
     """One row on the TEST rows: calibration, Brier score and area under the ROC curve (null with one outcome)."""
     held_out = scored.where(F.col("split") == "TEST")
     cells = materialize(held_out.groupBy("probability", F.col("abandoned").cast("double").alias("label")).count())
-
-    def mean(value: Column) -> Column:
-        return F.sum(value * F.col("count")) / F.sum("count")
-
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", weightCol="count", numBins=0)
-    label, probability = F.col("label"), F.col("probability")
+    label, probability, count = F.col("label"), F.col("probability"), F.col("count")
     return cells.agg(
         total("count").alias("test_rows"),
-        mean(label).alias("abandoned_share"),
-        mean(probability).alias("mean_probability"),
-        mean((probability - label) ** 2).alias("brier_score"),
+        weighted_mean(label, count).alias("abandoned_share"),
+        weighted_mean(probability, count).alias("mean_probability"),
+        weighted_mean((probability - label) ** 2, count).alias("brier_score"),
         F.when(F.min(label) < F.max(label), evaluator.evaluate(cells)).alias("area_under_roc"),
     )
 
@@ -155,12 +146,9 @@ def unit_casemix_comparison(users: DataFrame) -> DataFrame:
 def _least_squares(rows: DataFrame, outcome: str, predictors: list[str]) -> Column:
     """The fitted value. Constant or collinear predictors are harmless: the fit itself is still unique."""
     variables = [*predictors, outcome]
-    moments = rows.agg(
-        F.array(*(F.zeroifnull(F.avg(name)) for name in variables)).alias("means"),
-        F.array(
-            *(F.array(*(F.zeroifnull(F.covar_pop(a, b)) for b in variables)) for a in predictors)
-        ).alias("covariances"),
-    ).first()
+    means = F.array(*(F.zeroifnull(F.avg(name)) for name in variables))
+    matrix = F.array(*(F.array(*(F.zeroifnull(F.covar_pop(a, b)) for b in variables)) for a in predictors))
+    moments = rows.agg(means.alias("means"), matrix.alias("covariances")).first()
     covariances = np.array(moments.covariances)
     slopes = np.linalg.lstsq(covariances[:, :-1], covariances[:, -1], rcond=1e-13)[0]
     *centres, level = moments.means

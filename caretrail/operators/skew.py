@@ -9,10 +9,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caretrail.operators.reshape import stack_sources
+from caretrail.functions.measures import total
+from caretrail.operators.reshape import grows_with_data, stack_sources
+from caretrail.sources.workspace import materialize
 
-# A lookup table is copied this many times, so that a hot key is joined by as many tasks.
-LOOKUP_COPIES = 64
+# A lookup table up to this size is broadcast.
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+
+# A larger one is copied this many times, so that a hot key is joined by as many tasks.
+LOOKUP_COPIES = 256
 
 # A hot group is totalled in up to this many pieces. Only pieces that occur cost anything.
 GROUP_PIECES = 4096
@@ -23,15 +28,22 @@ REPEATS_PER_TASK = 10_000
 _SALT = "_salt"
 
 
-def salted_join(
+def lookup_join(
     rows: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Inner- or left-join a much smaller table on a key that is skewed in ``rows``, such as the care unit.
 
-    Spark broadcasts the lookup if it measures small enough; beyond that, the salt spreads each key.
+    The lookup is computed and measured now. If it is small it is broadcast, and ``rows`` is not
+    shuffled at all. Beyond that, a salt taken from ``spread_by`` splits each key.
     """
-    copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_COPIES - 1))))
-    joined = rows.withColumn(_SALT, _salt(spread_by, LOOKUP_COPIES)).join(copies, [key, _SALT], how)
+    lookup = materialize(lookup)
+    size = lookup.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    if size <= MAX_BROADCAST_BYTES:
+        joined = rows.join(F.broadcast(lookup), key, how)
+    else:
+        copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_COPIES - 1))))
+        salted = rows.withColumn(_SALT, _salt(spread_by, LOOKUP_COPIES))
+        joined = salted.join(grows_with_data(copies), [key, _SALT], how)
     return joined.select(*rows.columns, *(name for name in lookup.columns if name != key))
 
 
@@ -45,7 +57,7 @@ def with_group_totals(
     salted = rows.withColumn(_SALT, _salt(spread_by, GROUP_PIECES))
     pieces = salted.groupBy(key, _SALT).agg(*(fold(value).alias(name) for name, (fold, value) in totals.items()))
     whole = pieces.withColumns({name: fold(name).over(Window.partitionBy(key)) for name, (fold, _) in totals.items()})
-    return salted.join(whole, [key, _SALT]).drop(_SALT)
+    return salted.join(grows_with_data(whole), [key, _SALT]).drop(_SALT)
 
 
 def with_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
@@ -53,8 +65,8 @@ def with_children(parents: DataFrame, children: DataFrame, key: str) -> DataFram
 
     It runs as an inner join, which Spark can split, plus the parents without children.
     """
-    childless = parents.join(children.select(key).distinct(), key, "left_anti")
-    return stack_sources(parents.join(children, key), childless)
+    childless = parents.join(grows_with_data(children.select(key).distinct()), key, "left_anti")
+    return stack_sources(parents.join(grows_with_data(children), key), childless)
 
 
 def repeat_rows(rows: DataFrame, count: str) -> DataFrame:

@@ -11,7 +11,7 @@ from caretrail.operators.changelog import CHANGE_KEY, CHANGE_ORDER, DOCUMENT, is
 from caretrail.operators.clinical import score_change
 from caretrail.operators.curation import JOURNEY_KEY, PARTICIPANT, UNIT, cur_session, participant_documents
 from caretrail.operators.flatten import with_fields
-from caretrail.operators.ordering import following, over_sequence, previous, row_number, running_count
+from caretrail.operators.ordering import following, greatest_before, over_sequence, previous, running_count
 from caretrail.operators.reshape import greatest_per_key, stack_sources
 from caretrail.sources.payloads import JOURNEY, USER
 
@@ -22,9 +22,9 @@ def session_completions(session_documents: DataFrame) -> DataFrame:
     """Completed sessions with the time in their date text; ``time_source`` says which form it had."""
     completed = cur_session(session_documents, keep=(DOCUMENT, "completed_date_text")).where("is_completed")
     source = (
-        F.when(F.isnull("completed_at"), "NULL_TECH").when(
-            F.col("completed_date_text").contains("/"), "DAY"
-        ).otherwise("ISO")
+        F.when(F.isnull("completed_at"), "NULL_TECH")
+        .when(F.col("completed_date_text").contains("/"), "DAY")
+        .otherwise("ISO")
     )
     return completed.withColumn("completed_at", from_date_text("completed_date_text")).select(
         DOCUMENT, *JOURNEY_KEY, "session_number", "completed_at", source.alias("time_source")
@@ -44,7 +44,7 @@ def participant_timeline(
     """Each participant's dated events, numbered along a clinical and an operational track.
 
     ``notifications`` and ``feedback`` are current documents as ``messaging`` gives them. ``users``
-    is read three times, so it is best parsed beforehand to the ``TIMELINE_FIELDS``.
+    is read twice, so it is best parsed beforehand to the ``TIMELINE_FIELDS``.
     """
 
     def events(rows: DataFrame, event_type: str, owner: str, time: str, **details: Column) -> DataFrame:
@@ -59,27 +59,29 @@ def participant_timeline(
     # Equal events are told apart by their document, so that a burst of them can be split between tasks.
     origin = F.xxhash64(DOCUMENT)
     kind = blank_to(lower_label("type_text"), None)
-    participants = participant_documents(users, "created_at")
+    scored = {"detail": F.col("instrument"), "value": F.col("score"), "vouches": F.lit(True)}
+    completed = {"detail": F.col("journey_id"), "value": F.col("session_number").cast("double"), "origin": origin}
+    # An undated row heads each participant's track and vouches for the events after it. This drops the
+    # events of other owners without a join, in which the busiest account would fill one task.
+    signups = participant_documents(users, "created_at").withColumn(
+        "time", F.explode(F.array(F.lit(None), "created_at"))
+    )
     everything = stack_sources(
-        events(
-            score_change(users), "SCORE", PARTICIPANT, "assessed_at", detail=F.col("instrument"), value=F.col("score")
-        ),
-        events(participants, "SIGNUP", PARTICIPANT, "created_at"),
-        events(
-            session_completions(session_documents),
-            "SESSION_COMPLETED",
-            PARTICIPANT,
-            "completed_at",
-            detail=F.col("journey_id"),
-            value=F.col("session_number").cast("double"),
-            origin=origin,
-        ),
+        events(score_change(users), "SCORE", PARTICIPANT, "assessed_at", **scored),
+        events(signups, "SIGNUP", PARTICIPANT, "time", vouches=F.lit(True)),
+        events(session_completions(session_documents), "SESSION_COMPLETED", PARTICIPANT, "completed_at", **completed),
         events(notifications, "NOTIFICATION", "user_id", "created_at", detail=kind, origin=origin),
         events(feedback, "FEEDBACK", "user_id", "created_at", detail=kind, origin=origin),
     )
-    dated = everything.dropna(subset="event_time").join(participants.select(PARTICIPANT), PARTICIPANT, "left_semi")
-    order = ["event_time", "event_type", F.asc_nulls_last("detail"), F.asc_nulls_last("value"), "origin"]
-    return over_sequence(dated, [PARTICIPANT, "track"], order, event_number=row_number()).select(
+    is_dated = F.isnotnull("event_time")
+    numbered = over_sequence(
+        everything,
+        [PARTICIPANT, "track"],
+        ["event_time", "event_type", F.asc_nulls_last("detail"), F.asc_nulls_last("value"), "origin"],
+        event_number=running_count(is_dated),
+        vouched=greatest_before(F.col("vouches")),
+    )
+    return numbered.where(is_dated & F.coalesce("vouches", "vouched")).select(
         PARTICIPANT, "track", "event_number", "event_time", "event_type", "detail", "value"
     )
 
@@ -112,14 +114,14 @@ def participant_history(stored: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def journey_statuses(journey_changes: DataFrame) -> DataFrame:
-    """The status in which each distinct change leaves its journey."""
+    """The status in which each change leaves its journey."""
     status = F.when(is_deletion(), "DELETED").otherwise(JOURNEY_STATUS.recode("enabled_text"))
     parsed = with_fields(journey_changes, JOURNEY, "enabled_text", "last_session_number")
-    return parsed.select(*CHANGE_KEY, "changed_at", status.alias("status"), "last_session_number").distinct()
+    return parsed.select(*CHANGE_KEY, "changed_at", status.alias("status"), "last_session_number")
 
 
 def status_steps(statuses: DataFrame) -> DataFrame:
-    """Each row of ``journey_statuses`` with the status before it; ``is_transition`` where the two differ."""
+    """Distinct ``journey_statuses`` with the status before each; ``is_transition`` where the two differ."""
     steps = over_sequence(statuses, [DOCUMENT], CHANGE_ORDER, from_status=previous("status"))
     return steps.select(
         *CHANGE_KEY,

@@ -51,9 +51,8 @@ def stream_daily_activity(
     """Session changes, completions and active participants per day and care unit."""
     store = open_store(spark, target, "activity")
     participants = materialize(read_participants(spark, source))
-    activity.follow_daily_activity(
-        stream_changes(spark, source, "sessions"), participants, store, every
-    ).awaitTermination()
+    log = stream_changes(spark, source, "sessions")
+    activity.follow_daily_activity(log, participants, store, every).awaitTermination()
     return store.read(activity.DAILY)
 
 

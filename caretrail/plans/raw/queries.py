@@ -15,14 +15,7 @@ from caretrail.operators.roster import BASELINE_VARIABLES
 from caretrail.plans.inputs import open_store
 from caretrail.settings import AS_OF
 from caretrail.sources import deliveries
-from caretrail.sources.documents import (
-    LOGGED_COLLECTIONS,
-    STORED_COLLECTIONS,
-    read_changes,
-    read_documents,
-    read_stored,
-    table_path,
-)
+from caretrail.sources.documents import LOGGED_COLLECTIONS, STORED_COLLECTIONS, read_stored, read_table, table_path
 from caretrail.sources.payloads import SESSION, USER
 from caretrail.sources.tables import read_snapshot
 from caretrail.sources.workspace import run_together
@@ -52,16 +45,14 @@ def scan_raw_documents(spark: SparkSession, source: str) -> DataFrame:
     names = [f"{name}_raw_latest" for name in STORED_COLLECTIONS] + [
         f"{name}_raw_changelog" for name in LOGGED_COLLECTIONS
     ]
-    tables = run_together(spark, lambda name: read_documents(spark, table_path(source, name)), names)
+    tables = run_together(spark, lambda name: read_table(spark, source, name), names)
     return changelog.arrival_report(dict(zip(names, tables, strict=True)))
 
 
 def changelog_latest(spark: SparkSession, source: str, collections: Sequence[str] = LOGGED_COLLECTIONS) -> DataFrame:
     """The current state of every document according to the change logs alone; deleted ones are gone."""
-    latest = run_together(
-        spark, lambda name: changelog.changelog_latest(read_changes(spark, source, name)), collections
-    )
-    return stack_labelled("collection", dict(zip(collections, latest, strict=True)))
+    logs = {name: read_table(spark, source, f"{name}_raw_changelog") for name in collections}
+    return stack_labelled("collection", {name: changelog.changelog_latest(log) for name, log in logs.items()})
 
 
 def changelog_merge(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -74,8 +65,8 @@ def changelog_merge(spark: SparkSession, source: str, target: str | None = None)
     with store.transaction() as draft:
 
         def merge(collection: str) -> None:
-            seed_state(draft, collection, read_documents(spark, table_path(source, f"{collection}_raw_latest")))
-            merge_changes(draft, collection, read_changes(spark, source, collection))
+            seed_state(draft, collection, read_table(spark, source, f"{collection}_raw_latest"))
+            merge_changes(draft, collection, read_table(spark, source, f"{collection}_raw_changelog"))
 
         run_together(spark, merge, STORED_COLLECTIONS)
     merged = store.snapshot()

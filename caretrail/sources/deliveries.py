@@ -24,6 +24,9 @@ LINEAGE = ("load_id", "file_name", "source_system", "import_timestamp", "hash_ch
 # A backlog is landed in loads of this many files, which bounds the list of files that is broadcast.
 FILES_PER_LOAD = 10_000
 
+# A file up to this size is held in memory to be hashed.
+MAX_HASHED_BYTES = 128 * 1024 * 1024
+
 _FILE_IDENTITY = ["path", "length", "modified_at"]
 
 
@@ -37,9 +40,8 @@ def ingest_deliveries(
 ) -> None:
     """Append the rows of the new ``*.csv`` files below ``inbox`` to the table ``ROWS``, unchanged.
 
-    The checksum is the SHA-256 of the file, so that a sender can verify it. Spark reads at most
-    2 GB as one value, so larger deliveries have to come in parts. A file with known content is
-    recorded in ``LEDGER`` but not loaded.
+    The checksum is the SHA-256 of the file, so that a sender can verify it; a file too large for that
+    gets a digest of its records. A file with known content is recorded in ``LEDGER`` but not loaded.
     """
     while True:
         with store.transaction() as draft:
@@ -51,13 +53,13 @@ def ingest_deliveries(
                     "import_timestamp": instant(datetime.now(UTC)),
                     "schema_version": F.lit(schema_version),
                 }
-                _load(_describe(draft.spark, paths).withColumns(stamp), schema, draft)
+                _load(_with_checksums(draft.spark, paths, schema).withColumns(stamp), schema, draft)
         if len(paths) < files_per_load:
             return
 
 
 def _describe(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """One row per file. A file is opened only if its checksum is used."""
+    """One row per file. A file is opened only if its content is used."""
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]")
     return reader.load(paths).select(
         "path",
@@ -65,7 +67,27 @@ def _describe(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         F.col("modificationTime").alias("modified_at"),
         F.col("_metadata.file_path").alias("file_uri"),
         F.substring_index("path", "/", -1).alias("file_name"),
-        F.sha2("content", 256).alias("hash_checksum"),
+        "content",
+    )
+
+
+def _records(described: DataFrame, schema: StructType) -> DataFrame:
+    """The records of the described files of one load, each with its ``file_uri``."""
+    paths = [files.literal(row.path) for row in described.select("path").collect()]
+    return read_csv(described.sparkSession, paths, schema).withColumn("file_uri", F.col("_metadata.file_path"))
+
+
+def _with_checksums(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
+    described, fits = _describe(spark, paths), F.col("length") <= MAX_HASHED_BYTES
+    hashed = described.where(fits).withColumn("hash_checksum", F.sha2("content", 256)).drop("content")
+    # A large file is streamed: the SHA-256 of each record is cut into four numbers, which are summed.
+    large = described.where(~fits).drop("content")
+    record = F.sha2(F.to_json(F.struct(*schema.names)), 256)
+    sums = (F.sum(F.conv(F.substring(record, start, 16), 16, 10).cast("decimal(20)")) for start in (1, 17, 33, 49))
+    digests = _records(large, schema).groupBy("file_uri").agg(F.concat_ws(",", *sums).alias("digest"))
+    checksum = F.concat(F.lit("records:"), F.sha2(F.concat_ws(",", "length", "digest"), 256))
+    return hashed.unionByName(
+        large.join(digests, "file_uri", "left").withColumn("hash_checksum", checksum).drop("digest")
     )
 
 
@@ -84,7 +106,6 @@ def _load(delivered: DataFrame, schema: StructType, draft: Transaction) -> None:
         .drop("known")
     )
     fresh = ledger.where("loaded")
-    paths = [files.literal(row.path) for row in fresh.select("path").collect()]
-    rows = read_csv(draft.spark, paths, schema).withColumn("file_uri", F.col("_metadata.file_path"))
-    draft.append(ROWS, rows.join(F.broadcast(fresh), "file_uri", "left").select(*schema.names, *LINEAGE))
+    rows = _records(fresh, schema).join(F.broadcast(fresh), "file_uri", "left")
+    draft.append(ROWS, rows.select(*schema.names, *LINEAGE))
     draft.append(LEDGER, ledger)

@@ -59,6 +59,11 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     return _as_envelope(rows)
 
 
+def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
+    """A raw table of a source folder, by name."""
+    return read_documents(spark, table_path(source, table))
+
+
 def read_stored(spark: SparkSession, source: str, collection: str) -> DataFrame:
     """The stored state of a collection, one row per live document, ready to be parsed."""
     path = table_path(source, f"{collection}_raw_latest")
@@ -66,8 +71,9 @@ def read_stored(spark: SparkSession, source: str, collection: str) -> DataFrame:
 
 
 def read_changes(spark: SparkSession, source: str, collection: str) -> DataFrame:
-    """The change log of a collection, one row per delivery of a change."""
-    return read_documents(spark, table_path(source, f"{collection}_raw_changelog"))
+    """The change log of a collection, one row per delivery of a change, ready to be parsed."""
+    path = table_path(source, f"{collection}_raw_changelog")
+    return spread_small_input(read_documents(spark, path), path)
 
 
 def stream_changes(
@@ -83,7 +89,7 @@ def stream_changes(
 
 
 def spread_small_input(rows: DataFrame, path: str) -> DataFrame:
-    """Deal a table that is too small for Spark to split over the cores. A large one is not shuffled."""
+    """Spread a table over the cores if it is too small for Spark to do so. A large one is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = files.size_in_bytes(rows.sparkSession, path)
     tasks = min(cores, size // BYTES_PER_PARSE_TASK)
@@ -99,9 +105,5 @@ def _check_columns(rows: DataFrame, path: str) -> None:
 
 def _as_envelope(rows: DataFrame) -> DataFrame:
     """Both names of a column are read, since the files of one table need not agree."""
-    return rows.selectExpr(
-        *(
-            f"coalesce({name}, {FORMER_NAMES[name]}) AS {name}" if name in FORMER_NAMES else name
-            for name in ENVELOPE.names
-        )
-    )
+    either = {name: f"coalesce({name}, {former}) AS {name}" for name, former in FORMER_NAMES.items()}
+    return rows.selectExpr(*(either.get(name, name) for name in ENVELOPE.names))

@@ -145,6 +145,8 @@ class Transaction(Snapshot):
 
     def _extend(self, name: str, rows: DataFrame, **details) -> None:
         entry = self._entry(name)
+        if differing := set(StructType.fromJson(entry["schema"]).names) ^ (set(rows.columns) - {_REMOVED}):
+            raise ValueError(f"The new rows and the stored {name} differ in the columns {', '.join(sorted(differing))}")
         folder = self._new_folder(len(entry["folders"]))
         rows.write.parquet(f"{self.root}/{name}/{folder}")
         self._record(name, {**entry, **details, "folders": [*entry["folders"], folder]})

@@ -11,7 +11,6 @@ from caretrail.operators.changelog import CHANGE_KEY
 from caretrail.operators.curation import UNIT
 from caretrail.operators.messaging import daily_activity, session_activity
 from caretrail.sources.store import TableStore, Transaction
-from caretrail.sources.workspace import materialize
 from caretrail.streaming.runner import follow
 
 DAILY = "daily_activity"
@@ -22,7 +21,8 @@ def follow_daily_activity(
     session_log: DataFrame, participants: DataFrame, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
     """Keep the table ``DAILY`` up to date. ``participants`` gives each owner's unit and is read per batch."""
-    return follow({"sessions": session_log}, store, partial(count_activity, participants=participants), DAILY, every)
+    streams = {"activity": session_activity(session_log).drop("changed_at")}
+    return follow(streams, store, partial(count_activity, participants=participants), DAILY, every)
 
 
 def count_activity(batch: Mapping[str, DataFrame], draft: Transaction, participants: DataFrame) -> None:
@@ -31,11 +31,11 @@ def count_activity(batch: Mapping[str, DataFrame], draft: Transaction, participa
     A repeated delivery has the day of its original, so only those days' changes are looked at. The
     list of days reaches the scan as a filter, which skips the files of all other days.
     """
-    arrived = materialize(session_activity(batch["sessions"]).drop("changed_at").distinct())
+    arrived = batch["activity"]
     days = [row.day for row in arrived.select(F.col("activity_date").cast("string").alias("day")).distinct().collect()]
     is_touched = F.col("activity_date").isin([F.lit(day).cast("date") for day in days])
     seen = draft.read_or_empty(_SEEN, arrived).where(is_touched)
-    draft.append(_SEEN, arrived.join(seen, CHANGE_KEY, "left_anti").sortWithinPartitions("activity_date"))
+    draft.append(_SEEN, arrived.distinct().join(seen, CHANGE_KEY, "left_anti").sortWithinPartitions("activity_date"))
 
     counts = daily_activity(draft.read(_SEEN).where(is_touched), participants)
     draft.upsert(DAILY, counts, ["activity_date", UNIT], remove=draft.read_or_empty(DAILY, counts).where(is_touched))

@@ -13,7 +13,7 @@ from caretrail.operators.messaging import logged_completions, notification_follo
 from caretrail.operators.reshape import stack_sources
 from caretrail.settings import FOLLOW_UP_HOURS
 from caretrail.sources.store import TableStore, Transaction
-from caretrail.sources.workspace import materialize, run_together
+from caretrail.sources.workspace import materialize
 from caretrail.streaming.runner import follow
 
 FOLLOW_UPS = "notification_followup"
@@ -28,17 +28,13 @@ def follow_notifications(
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep the table ``FOLLOW_UPS`` up to date: one row per notification, answered or not."""
-    logs = {"notifications": notification_log, "sessions": session_log}
-    return follow(logs, store, partial(match_notifications, within_hours=within_hours), FOLLOW_UPS, every)
+    streams = {"sent": sent_notifications(notification_log), "completed": logged_completions(session_log)}
+    return follow(streams, store, partial(match_notifications, within_hours=within_hours), FOLLOW_UPS, every)
 
 
 def match_notifications(batch: Mapping[str, DataFrame], draft: Transaction, within_hours: float) -> None:
     """Match the new notifications, and again those stored ones that a new completion might answer."""
-    sent, completed = run_together(
-        draft.spark,
-        materialize,
-        [sent_notifications(batch["notifications"]).distinct(), logged_completions(batch["sessions"]).distinct()],
-    )
+    sent, completed = batch["sent"].distinct(), batch["completed"].distinct()
     draft.append(_COMPLETIONS, completed)
     if FOLLOW_UPS in draft:
         recent = draft.read(FOLLOW_UPS).where(_near("sent_at", completed, "completed_at", -within_hours, 0))

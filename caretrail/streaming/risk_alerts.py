@@ -16,12 +16,12 @@ ALERTS = "suicide_risk_alerts"
 
 def follow_risk_alerts(user_log: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Keep the table ``ALERTS`` up to date: one row per critical form, without personal fields."""
-    return follow({"users": user_log}, store, raise_alerts, ALERTS, every)
+    return follow({"forms": critical_forms(user_log)}, store, raise_alerts, ALERTS, every)
 
 
 def raise_alerts(batch: Mapping[str, DataFrame], draft: Transaction) -> None:
     """Store the batch's alerts. An alert is never withdrawn, but a late, earlier change backdates it."""
-    alerts = first_sightings(critical_forms(batch["users"]))
+    alerts = first_sightings(batch["forms"])
     if ALERTS in draft:
         sighted = materialize(alerts)
         known = draft.read(ALERTS, "_event_id").withColumnRenamed("_event_id", "event_id")

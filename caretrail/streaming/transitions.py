@@ -19,12 +19,12 @@ _STATUSES = "journey_statuses"
 
 def follow_transitions(journey_log: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Keep the table ``TRANSITIONS`` up to date: one row per change that alters a journey's status."""
-    return follow({"journeys": journey_log}, store, record_transitions, TRANSITIONS, every)
+    return follow({"statuses": journey_statuses(journey_log)}, store, record_transitions, TRANSITIONS, every)
 
 
 def record_transitions(batch: Mapping[str, DataFrame], draft: Transaction) -> None:
     """Work out each touched journey's transitions anew, from its earliest new change onwards."""
-    arrived = journey_statuses(batch["journeys"])
+    arrived = batch["statuses"].distinct()
     known = draft.read_or_empty(_STATUSES, arrived)
     fresh = materialize(arrived.join(known, CHANGE_KEY, "left_anti"))
     affected = stack_sources(fresh, *_context(known, fresh)) if _STATUSES in draft else fresh
@@ -38,7 +38,5 @@ def record_transitions(batch: Mapping[str, DataFrame], draft: Transaction) -> No
 def _context(known: DataFrame, fresh: DataFrame) -> list[DataFrame]:
     """The known changes after each journey's earliest new one, and the one just before it."""
     earliest = materialize(fresh.groupBy(DOCUMENT).agg(F.min(change_version()).alias("earliest")))
-    history = known.join(earliest, DOCUMENT).withColumn(
-        "is_earlier", change_version() < F.col("earliest")
-    ).drop("earliest")
-    return [history.where(~F.col("is_earlier")), newest_changes(history.where("is_earlier"))]
+    history, is_earlier = known.join(earliest, DOCUMENT), change_version() < F.col("earliest")
+    return [history.where(~is_earlier).drop("earliest"), newest_changes(history.where(is_earlier).drop("earliest"))]

@@ -47,6 +47,21 @@ def test_rows_land_unchanged_and_each_content_once(inbox, store):
     assert list(keyed(store.read(deliveries.LEDGER), "file_name", "loaded").values()) == [True, False, False, True]
 
 
+def test_files_too_large_to_hold_are_recognised_by_their_records(inbox, store, monkeypatch):
+    monkeypatch.setattr(deliveries, "MAX_HASHED_BYTES", len(SECOND))
+    for name, content in {"a": FIRST, "b": FIRST, "c": FIRST.replace("\nb,", "\nz,", 1), "d": SECOND}.items():
+        (inbox / f"{name}.csv").write_bytes(content.encode())
+    deliveries.ingest_deliveries(str(inbox), store)
+    ledger = keyed(store.read(deliveries.LEDGER), "file_name", "loaded", "hash_checksum").values()
+    assert [(loaded, checksum.startswith("records:")) for loaded, checksum in ledger] == [
+        (True, True),
+        (False, True),
+        (True, True),
+        (True, False),
+    ]
+    assert store.read(deliveries.ROWS).count() == 7
+
+
 def test_an_empty_inbox_gives_an_empty_table(inbox, store):
     deliveries.ingest_deliveries(str(inbox), store)
     assert store.read(deliveries.ROWS).columns == [*SNAPSHOT_COLUMNS, *deliveries.LINEAGE]

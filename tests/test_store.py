@@ -65,6 +65,12 @@ def test_appends_keep_repeated_rows(store, table):
     assert rows_of(store.read("t")) == [("a", 1), ("a", 1)]
 
 
+def test_rows_with_other_columns_are_not_added(store, table):
+    with pytest.raises(ValueError, match="value"), store.transaction() as draft:
+        draft.replace("t", table())
+        draft.upsert("t", table().drop("value"), ["key"])
+
+
 def test_overlapping_transactions_clash_only_on_the_same_table(store, table):
     with store.transaction() as outer, store.transaction() as inner:
         outer.replace("a", table())
