@@ -51,7 +51,7 @@ def title_label(text: Column | str) -> Column:
 
 def says_true(text: Column | str) -> Column:
     """Whether the text is ``true`` in any case and padding; never null."""
-    return lower_label(text).eqNullSafe("true")
+    return F.isnotnull(text) & F.rlike(text, F.lit(r"(?iU)^\s*true\s*\z"))
 
 
 def digits(text: Column | str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caretrail.functions.bands import MART_RANGES
-from caretrail.functions.measures import any_true, total
+from caretrail.functions.measures import named
 from caretrail.functions.times import days_between, instant
 from caretrail.operators.curation import JOURNEY_KEY, PARTICIPANT, UNIT
 from caretrail.operators.reshape import grows_with_data, stitch
@@ -56,23 +56,23 @@ def journey_facts(journeys: DataFrame, sessions: DataFrame) -> DataFrame:
 
     A journey is complete when the last session that it reached, not its final one, is completed.
     """
-    reached = journeys.groupBy(*JOURNEY_KEY).agg(
-        F.count("*").alias("journey_count"),
-        F.max("last_session_number").alias("expected_last_session_number"),
-        F.bool_or(is_active()).alias("active"),
-        F.bool_or(is_active() & F.isnull("journey_updated_at")).alias("active_undated"),
-        F.max(F.when(is_active(), F.col("journey_updated_at"))).alias("last_active_access"),
-        F.bool_or(is_abandoned()).alias("abandoned"),
-        F.min("journey_updated_at").alias("first_access"),
-    )
-    worked = sessions.groupBy(*JOURNEY_KEY).agg(
-        F.count("*").alias("session_count"),
-        F.bool_or(F.col("session_number") >= 1).alias("has_baseline"),
-        F.max(F.when(F.col("is_completed"), F.col("session_number")).otherwise(0)).alias(
-            "max_completed_session_number"
-        ),
-    )
-    return reached.join(worked, JOURNEY_KEY, "full").withColumn("is_complete", is_complete())
+    reached = {
+        "journey_count": "count(*)",
+        "expected_last_session_number": "max(last_session_number)",
+        "active": "bool_or(journey_status = 'ACTIVE')",
+        "active_undated": "bool_or(journey_status = 'ACTIVE' AND journey_updated_at IS NULL)",
+        "last_active_access": "max(journey_updated_at) FILTER (WHERE journey_status = 'ACTIVE')",
+        "abandoned": "bool_or(journey_status = 'INACTIVE')",
+        "first_access": "min(journey_updated_at)",
+    }
+    worked = {
+        "session_count": "count(*)",
+        "has_baseline": "bool_or(session_number >= 1)",
+        "max_completed_session_number": "max(if(is_completed, session_number, 0))",
+    }
+    per_journey = journeys.groupBy(*JOURNEY_KEY).agg(*named(reached))
+    joined = per_journey.join(sessions.groupBy(*JOURNEY_KEY).agg(*named(worked)), JOURNEY_KEY, "full")
+    return joined.withColumn("is_complete", is_complete())
 
 
 def is_complete() -> Column:
@@ -90,37 +90,31 @@ def journey_completion(participants: DataFrame, journeys: DataFrame, sessions: D
 
 
 def activity_facts(journeys: DataFrame, sessions: DataFrame, as_of: datetime) -> DataFrame:
-    """Per owner, counts and flags from their journeys and sessions."""
+    """Per owner, counts and flags from their journeys and sessions; null for the kind that they lack."""
     recent = F.col("active_undated") | (days_between("last_active_access", instant(as_of)) <= IDLE_DAYS)
-    return (
-        journey_facts(journeys, sessions)
-        .groupBy(PARTICIPANT)
-        .agg(
-            *(total(name).alias(name) for name in ("journey_count", "session_count")),
-            *(any_true(name).alias(name) for name in ("has_baseline", "active", "abandoned")),
-            any_true(recent).alias("active_last_week"),
-            F.count_if("is_complete").alias("completed_journeys"),
-            F.min("first_access").alias("first_access"),
-        )
-    )
+    measures = {
+        **{name: f"sum({name})" for name in ("journey_count", "session_count")},
+        **{name: f"bool_or({name})" for name in ("has_baseline", "active", "abandoned")},
+        "completed_journeys": "count_if(is_complete)",
+        "first_access": "min(first_access)",
+    }
+    per_owner = journey_facts(journeys, sessions).groupBy(PARTICIPANT)
+    return per_owner.agg(*named(measures), F.bool_or(recent).alias("active_last_week"))
 
 
 def score_facts(scores: DataFrame) -> DataFrame:
     """Per owner, additive measures of their scores: counts, and sums and band counts of the screening."""
-    from_form = F.col("score_source") == "FORM_INITIAL"
-    measures = [
-        F.count("*").alias("score_count"),
-        F.bool_or(from_form).alias("has_form_score"),
-        F.count_if(F.col("score_quality_flag") != "OK").alias("score_quality_warning_count"),
-    ]
+    measures = {
+        "score_count": "count(*)",
+        "has_form_score": "bool_or(score_source = 'FORM_INITIAL')",
+        "score_quality_warning_count": "count_if(score_quality_flag != 'OK')",
+    }
     for instrument, prefix in MART_PREFIXES.items():
-        value = F.when(from_form & (F.col("score_type") == instrument), F.col("score_value"))
-        measures += [F.sum(value).alias(f"{prefix}_sum"), F.count(value).alias(f"{prefix}_count")]
-        measures += [
-            F.count_if(value.between(low, high)).alias(f"{prefix}_{band}_count")
-            for band, (low, high) in MART_RANGES[instrument].items()
-        ]
-    return scores.groupBy(PARTICIPANT).agg(*measures)
+        value = f"if(score_source = 'FORM_INITIAL' AND score_type = '{instrument}', score_value, NULL)"
+        measures |= {f"{prefix}_sum": f"sum({value})", f"{prefix}_count": f"count({value})"}
+        for band, (low, high) in MART_RANGES[instrument].items():
+            measures[f"{prefix}_{band}_count"] = f"count_if({value} >= {low} AND {value} <= double('{high}'))"
+    return scores.groupBy(PARTICIPANT).agg(*named(measures))
 
 
 def participant_facts(participants: DataFrame, *per_owner: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
-from caretrail.functions.measures import percent, total
+from caretrail.functions.measures import named
 from caretrail.functions.times import days_between, in_utc, instant
 from caretrail.operators.curation import PARTICIPANT, UNIT
 from caretrail.operators.facts import BAND_COUNTS, MART_PREFIXES, facts_with_unit, unit_labels
@@ -29,6 +29,62 @@ LIMITS_NOTE = (
 _FACT_COUNTS = ("session_count", "journey_count", "score_count")
 _POWERS = range(1, len(_FACT_COUNTS) + 1)
 
+# The measures of the unit mart, in its order, from one row of unit_totals and unit_overdue.
+_SCORE_MEANS = {f"{name}_score_avg_ubs": f"try_divide({name}_sum, {name}_count)" for name in MART_PREFIXES.values()}
+UNIT_MEASURES = {
+    "ubs_name": "ubs_name",
+    "ubs_city": "ubs_city",
+    "participant_count_ubs": "participants",
+    "baseline_completed_count_ubs": "n_has_baseline",
+    "active_participants_ubs": "n_active_last_week",
+    "overdue_sessions_count_ubs": "overdue_sessions_count_ubs",
+    "overdue_participants_count_ubs": "overdue_participants_count_ubs",
+    "abandoned_participants_count_ubs": "n_abandoned",
+    "completed_journeys_count_ubs": "completed_journeys",
+    **_SCORE_MEANS,
+    **{name: f"{name} * unit_rows" for name in BAND_COUNTS},
+    "participant_quality_ok_count": "n_quality_ok",
+    "participant_quality_ok_percent": "try_divide(100 * n_quality_ok, participants)",
+    "score_quality_warning_count": "score_quality_warning_count * unit_rows",
+}
+
+# The measures of the management mart, over the unit totals of a scope. Nothing records eligibility
+# or a download, so a screening score and a first session stand in for them.
+HEAD_COUNT = {"participant_count": "zeroifnull(sum(participants))"}
+FUNNEL_MEASURES = {
+    **HEAD_COUNT,
+    "web_initiated_count": "zeroifnull(sum(participants))",
+    "baseline_completed_count": "zeroifnull(sum(n_has_baseline))",
+    "eligible_count_proxy": "zeroifnull(sum(n_has_form_score))",
+    "app_download_count_proxy": "zeroifnull(sum(n_has_baseline))",
+    "active_in_journey_count": "zeroifnull(sum(n_active))",
+    "abandoned_participants_count": "zeroifnull(sum(n_abandoned))",
+}
+QUALITY_MEASURES = {
+    "data_quality_ok_count": "zeroifnull(sum(n_quality_ok))",
+    "data_quality_ok_percent": "try_divide(100 * sum(n_quality_ok), sum(participants))",
+    "participants_with_score_count": "zeroifnull(sum(n_has_form_score))",
+    "participants_with_score_percent": "try_divide(100 * sum(n_has_form_score), sum(participants))",
+}
+
+# Only a unit that is listed in the directory has a city.
+ACTIVE_UNIT_MEASURES = {
+    "active_ubs_count": "count(ubs_city) FILTER (WHERE n_active > 0)",
+    "total_ubs_count": "count(ubs_city)",
+    "active_ubs_percent": "try_divide(100 * count(ubs_city) FILTER (WHERE n_active > 0), count(ubs_city))",
+}
+
+# The weighted mean also counts a participant once per directory row in the scope and per city of their unit.
+_WEIGHTED_MEAN_DAYS = "try_divide(sum(scope_rows * unit_cities * ({})), sum(scope_rows * unit_cities * ({})))".format(
+    " + ".join(f"pow(unit_rows, {power}) * lag_weighted_days_{power}" for power in _POWERS),
+    " + ".join(f"pow(unit_rows, {power}) * lag_weight_{power}" for power in _POWERS),
+)
+LAG_MEASURES = {
+    "dated_participants": "zeroifnull(sum(n_dated))",
+    "mean_days": "try_divide(sum(lag_days), sum(n_dated))",
+    "weighted_mean_days": _WEIGHTED_MEAN_DAYS,
+}
+
 
 def with_access_lag(facts: DataFrame) -> DataFrame:
     """Add the days from sign-up to first journey access, in a form that can be summed per unit.
@@ -44,8 +100,8 @@ def with_access_lag(facts: DataFrame) -> DataFrame:
         factor *= F.greatest(count, F.lit(1))
     columns = {"dated": days.isNotNull(), "lag_days": days}
     for exponent in _POWERS:
-        columns[f"lag_weight_{exponent}"] = F.when(power == exponent, factor)
-        columns[f"lag_weighted_days_{exponent}"] = F.when(power == exponent, factor * days)
+        columns[f"lag_weight_{exponent}"] = F.zeroifnull(F.when(power == exponent, factor))
+        columns[f"lag_weighted_days_{exponent}"] = F.zeroifnull(F.when(power == exponent, factor * days))
     return facts.withColumns(columns)
 
 
@@ -54,13 +110,13 @@ def unit_totals(facts: DataFrame, units: DataFrame) -> DataFrame:
 
     The unit's labels are added. Listed units without participants are kept, with 0 ``participants``.
     """
-    flags = [field.name for field in facts.schema if isinstance(field.dataType, BooleanType)]
-    numbers = [field.name for field in facts.schema if isinstance(field.dataType, NumericType)]
-    sums = facts.groupBy(UNIT).agg(
-        F.count("*").alias("participants"),
-        *(F.count_if(name).alias(f"n_{name}") for name in flags),
-        *(F.sum(name).alias(name) for name in numbers),
-    )
+    measures = {"participants": "count(*)"}
+    for field in facts.schema:
+        if isinstance(field.dataType, BooleanType):
+            measures[f"n_{field.name}"] = f"count_if({field.name})"
+        elif isinstance(field.dataType, NumericType):
+            measures[field.name] = f"sum({field.name})"
+    sums = facts.groupBy(UNIT).agg(*named(measures))
     labelled = sums.join(grows_with_data(unit_labels(units)), UNIT, "full")
     return labelled.fillna({"participants": 0, "unit_rows": 1, "unit_cities": 1})
 
@@ -121,7 +177,7 @@ def unit_completed_journeys(totals: DataFrame) -> DataFrame:
 
 def unit_score_bands(totals: DataFrame) -> DataFrame:
     """Per unit, mean screening scores and counts per band. A score counts once per directory row of the unit."""
-    return _unit_measures(totals, *_score_columns())
+    return _unit_measures(totals, *_SCORE_MEANS, *BAND_COUNTS, "score_quality_warning_count")
 
 
 def unit_overdue(owners: DataFrame) -> DataFrame:
@@ -135,7 +191,7 @@ def unit_overdue(owners: DataFrame) -> DataFrame:
 
 def stitch_unit_metrics(totals: DataFrame, overdue: DataFrame) -> DataFrame:
     """All measures of each unit side by side. Missing counts are 0 and missing means null."""
-    return _unit_measures(stitch(totals, [UNIT], unit_overdue(overdue)), *_unit_columns())
+    return _unit_measures(stitch(totals, [UNIT], unit_overdue(overdue)), *UNIT_MEASURES)
 
 
 def mart_unit_monitoring(totals: DataFrame, overdue: DataFrame, as_of: datetime) -> DataFrame:
@@ -146,28 +202,23 @@ def mart_unit_monitoring(totals: DataFrame, overdue: DataFrame, as_of: datetime)
 
 def scope_funnel(totals: DataFrame, units: DataFrame, overdue: DataFrame) -> DataFrame:
     """Per city and overall, the participants at each step from sign-up to an active journey."""
-    funnel = _populated_scopes(totals, units, {**_funnel_measures(), **_quality_measures()})
+    funnel = _populated_scopes(totals, units, FUNNEL_MEASURES | QUALITY_MEASURES)
     return _with_overdue_count(funnel, units, overdue)
 
 
 def scope_days_to_app(totals: DataFrame, units: DataFrame) -> DataFrame:
     """Per city and overall, mean days from sign-up to first journey access: plain, and as the mart weights it."""
-    measures = {
-        "dated_participants": total("n_dated"),
-        "mean_days": F.try_divide(F.sum("lag_days"), F.sum("n_dated")),
-        "weighted_mean_days": _weighted_mean_days(),
-    }
-    return _populated_scopes(totals, units, measures)
+    return _populated_scopes(totals, units, LAG_MEASURES)
 
 
 def scope_active_units(totals: DataFrame, units: DataFrame) -> DataFrame:
     """Per city and overall, the listed units and those with a participant in an active journey."""
-    return _per_scope(_in_scopes(totals.dropna(subset="ubs_city"), units), _active_unit_measures())
+    return _per_scope(_in_scopes(totals.dropna(subset="ubs_city"), units), ACTIVE_UNIT_MEASURES)
 
 
-def attach_scope_totals(totals: DataFrame, units: DataFrame, **measures: Column) -> DataFrame:
+def attach_scope_totals(totals: DataFrame, units: DataFrame, measures: dict[str, str] = HEAD_COUNT) -> DataFrame:
     """Per city with participants and overall: ``measures`` of the totals, and the active and listed units."""
-    return _populated_scopes(totals, units, {**measures, **_active_unit_measures()})
+    return _populated_scopes(totals, units, measures | ACTIVE_UNIT_MEASURES)
 
 
 def mart_project_management(totals: DataFrame, units: DataFrame, overdue: DataFrame, as_of: datetime) -> DataFrame:
@@ -175,17 +226,16 @@ def mart_project_management(totals: DataFrame, units: DataFrame, overdue: DataFr
 
     A participant counts in every city under which their unit is listed, and once overall.
     """
-    scopes = attach_scope_totals(
-        totals, units, **_funnel_measures(), **_quality_measures(), avg_days_web_to_app_proxy=_weighted_mean_days()
-    )
-    *steps, abandoned = _funnel_measures()
+    measures = FUNNEL_MEASURES | QUALITY_MEASURES | {"avg_days_web_to_app_proxy": _WEIGHTED_MEAN_DAYS}
+    scopes = attach_scope_totals(totals, units, measures)
+    *steps, abandoned = FUNNEL_MEASURES
     mart = _with_overdue_count(scopes, units, overdue).select(
         *SCOPE,
         *steps,
         "overdue_sessions_count",
         abandoned,
-        *_active_unit_measures(),
-        *_quality_measures(),
+        *ACTIVE_UNIT_MEASURES,
+        *QUALITY_MEASURES,
         "avg_days_web_to_app_proxy",
         F.lit(True).alias("time_metric_is_proxy"),
         *_unobservable("notifications", "chatbot", "help_request", "igi"),
@@ -201,7 +251,7 @@ def mart_metric_export(totals: DataFrame, units: DataFrame, overdue: DataFrame,
         ("participant_count_ubs", F.col("participants"), "COUNT", F.col("participants") > 0),
         ("active_participants_ubs", F.col("n_active"), "COUNT", F.col("journey_count") > 0),
         ("overdue_sessions_ubs", F.col("overdue_sessions_count_ubs"), "COUNT", F.col("session_count") > 0),
-        *((name, mean, "AVG", has_scores) for name, mean in _score_means().items()),
+        *((name, F.expr(mean), "AVG", has_scores) for name, mean in _SCORE_MEANS.items()),
     ]
     per_unit = stitch(totals, [UNIT], unit_overdue(overdue)).select(
         F.lit("UBS").alias("scope_level"), UNIT, "ubs_name", "ubs_city", as_rows(layout, unit_metrics)
@@ -214,7 +264,7 @@ def mart_metric_export(totals: DataFrame, units: DataFrame, overdue: DataFrame,
         ("data_quality_ok_percent_global", F.col("data_quality_ok_percent"), "PERCENT", is_global),
         *((name, None, "NA", is_global) for name in UNAVAILABLE_METRICS),
     ]
-    scopes = _populated_scopes(totals, units, {"participant_count": total("participants"), **_quality_measures()})
+    scopes = _populated_scopes(totals, units, HEAD_COUNT | QUALITY_MEASURES)
     per_scope = scopes.select(
         F.col(SCOPE[0]).alias("scope_level"), F.col(SCOPE[1]).alias("ubs_city"), as_rows(layout, scope_metrics)
     )
@@ -244,99 +294,37 @@ def _is_overdue() -> Column:
     return F.col("session_status") == "OVERDUE"
 
 
-def _score_means() -> dict[str, Column]:
-    return {
-        f"{prefix}_score_avg_ubs": F.try_divide(f"{prefix}_sum", f"{prefix}_count") for prefix in MART_PREFIXES.values()
-    }
-
-
-def _score_columns() -> dict[str, Column]:
-    counts = (*BAND_COUNTS, "score_quality_warning_count")
-    return _score_means() | {name: F.col(name) * F.col("unit_rows") for name in counts}
-
-
-def _unit_columns() -> dict[str, Column]:
-    """The measures of the unit mart, in its order."""
-    *scores, score_warnings = _score_columns().items()
-    return {
-        "ubs_name": F.col("ubs_name"),
-        "ubs_city": F.col("ubs_city"),
-        "participant_count_ubs": F.col("participants"),
-        "baseline_completed_count_ubs": F.col("n_has_baseline"),
-        "active_participants_ubs": F.col("n_active_last_week"),
-        "overdue_sessions_count_ubs": F.col("overdue_sessions_count_ubs"),
-        "overdue_participants_count_ubs": F.col("overdue_participants_count_ubs"),
-        "abandoned_participants_count_ubs": F.col("n_abandoned"),
-        "completed_journeys_count_ubs": F.col("completed_journeys"),
-        **dict(scores),
-        "participant_quality_ok_count": F.col("n_quality_ok"),
-        "participant_quality_ok_percent": percent("n_quality_ok", "participants"),
-        **dict([score_warnings]),
-    }
-
-
 def _unit_measures(totals: DataFrame, *names: str) -> DataFrame:
-    columns = _unit_columns()
-    return totals.where(F.col("participants") > 0).select(UNIT, *(columns[name].alias(name) for name in names))
-
-
-def _funnel_measures() -> dict[str, Column]:
-    """Nothing records eligibility or a download, so a screening score and a first session stand in."""
-    return {
-        "participant_count": total("participants"),
-        "web_initiated_count": total("participants"),
-        "baseline_completed_count": total("n_has_baseline"),
-        "eligible_count_proxy": total("n_has_form_score"),
-        "app_download_count_proxy": total("n_has_baseline"),
-        "active_in_journey_count": total("n_active"),
-        "abandoned_participants_count": total("n_abandoned"),
-    }
-
-
-def _quality_measures() -> dict[str, Column]:
-    return {
-        "data_quality_ok_count": total("n_quality_ok"),
-        "data_quality_ok_percent": percent(F.sum("n_quality_ok"), F.sum("participants")),
-        "participants_with_score_count": total("n_has_form_score"),
-        "participants_with_score_percent": percent(F.sum("n_has_form_score"), F.sum("participants")),
-    }
-
-
-def _active_unit_measures() -> dict[str, Column]:
-    is_listed = F.col("ubs_city").isNotNull()
-    active, listed = F.count_if(is_listed & (F.col("n_active") > 0)), F.count_if(is_listed)
-    return {"active_ubs_count": active, "total_ubs_count": listed, "active_ubs_percent": percent(active, listed)}
-
-
-def _weighted_mean_days() -> Column:
-    rows_in_scope = F.when(F.col(SCOPE[0]) == "GLOBAL", F.col("unit_rows")).otherwise(F.col("city_rows"))
-
-    def weighted(prefix: str) -> Column:
-        own = sum(F.pow("unit_rows", F.lit(power)) * F.zeroifnull(f"{prefix}_{power}") for power in _POWERS)
-        return F.sum(own * rows_in_scope * F.col("unit_cities"))
-
-    return F.try_divide(weighted("lag_weighted_days"), weighted("lag_weight"))
+    return totals.where("participants > 0").select(UNIT, *named({name: UNIT_MEASURES[name] for name in names}))
 
 
 def _in_scopes(rows: DataFrame, units: DataFrame) -> DataFrame:
-    """Each row once per city of its unit key (the null city for an unlisted key) and once overall."""
-    cities = units.groupBy(UNIT, F.col("ubs_city").alias("city")).agg(F.count("*").alias("city_rows"))
-    cities = cities.withColumn("is_first_city", F.col("city") == F.min("city").over(Window.partitionBy(UNIT)))
-    scopes = [("CITY", F.col("city"), True), ("GLOBAL", "GLOBAL", F.col("is_first_city"))]
-    placed = rows.join(cities, UNIT, "left").fillna({"city_rows": 1, "is_first_city": True})
-    return placed.select("*", as_rows((*SCOPE, "counts"), scopes)).where("counts")
+    """Each row once per city of its unit key (the null city for an unlisted key) and once overall.
+
+    ``scope_rows`` is the number of the key's directory rows in that scope.
+    """
+    # All of a key's rows count overall; they are carried by its first city, so that they count once.
+    same_key = Window.partitionBy(UNIT)
+    carried = F.when(F.col("city") == F.min("city").over(same_key), F.sum("city_rows").over(same_key)).otherwise(0)
+    per_city = units.groupBy(UNIT, F.col("ubs_city").alias("city")).agg(F.count("*").alias("city_rows"))
+    cities = per_city.withColumn("global_rows", carried)
+    scopes = [
+        ("CITY", F.col("city"), F.expr("coalesce(city_rows, 1)")),
+        ("GLOBAL", "GLOBAL", F.expr("coalesce(global_rows, 1)")),
+    ]
+    placed = rows.join(grows_with_data(cities), UNIT, "left")
+    return placed.select("*", as_rows((*SCOPE, "scope_rows"), scopes)).where("scope_rows > 0")
 
 
-def _per_scope(scoped: DataFrame, measures: dict[str, Column]) -> DataFrame:
+def _per_scope(scoped: DataFrame, measures: dict[str, str]) -> DataFrame:
     """An empty row is added so that the programme has its row even without participants."""
-    programme = scoped.sparkSession.range(1, numPartitions=1).select(*(F.lit("GLOBAL").alias(name) for name in SCOPE))
-    grouped = stack_sources(scoped, programme).groupBy(*SCOPE)
-    return grouped.agg(*(measure.alias(name) for name, measure in measures.items()))
+    programme = scoped.sparkSession.range(1, numPartitions=1).select(*named(dict.fromkeys(SCOPE, "'GLOBAL'")))
+    return stack_sources(scoped, programme).groupBy(*SCOPE).agg(*named(measures))
 
 
-def _populated_scopes(totals: DataFrame, units: DataFrame, measures: dict[str, Column]) -> DataFrame:
-    scopes = _per_scope(_in_scopes(totals, units), {**measures, "_people": total("participants")})
-    return scopes.where((F.col("_people") > 0) | (F.col(SCOPE[0]) == "GLOBAL")).drop("_people")
+def _populated_scopes(totals: DataFrame, units: DataFrame, measures: dict[str, str]) -> DataFrame:
+    scopes = _per_scope(_in_scopes(totals, units), measures | {"_people": "sum(participants)"})
+    return scopes.where(f"_people > 0 OR {SCOPE[0]} = 'GLOBAL'").drop("_people")
 
 
 def _with_overdue_count(scopes: DataFrame, units: DataFrame, overdue: DataFrame) -> DataFrame:

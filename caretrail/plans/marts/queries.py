@@ -6,7 +6,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretrail.functions.measures import total
 from caretrail.functions.times import in_utc
 from caretrail.operators import changelog, facts, marts
 from caretrail.operators.curation import PARTICIPANT, UNIT
@@ -179,7 +178,7 @@ def scope_active_units(spark: SparkSession, source: str) -> DataFrame:
 def attach_scope_totals(spark: SparkSession, source: str) -> DataFrame:
     """Per city with participants and overall, the head count beside the active and listed units."""
     layer = open_layer(spark, source, shared=["users"])
-    return marts.attach_scope_totals(_active_totals(layer), layer.units, participant_count=total("participants"))
+    return marts.attach_scope_totals(_active_totals(layer), layer.units)
 
 
 def _open(spark: SparkSession, source: str) -> CuratedLayer:

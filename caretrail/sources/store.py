@@ -11,9 +11,11 @@ A job that stops before its commit has changed nothing. Nothing is ever deleted:
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from itertools import count
 from threading import Lock
 from uuid import uuid4
 
@@ -25,9 +27,12 @@ from caretrail.sources import files
 from caretrail.sources.tables import read_csv, write_csv
 from caretrail.sources.workspace import run_together
 
-# After this many upserts or appends a table is rewritten in one piece, which keeps reads cheap.
+# After this many upserts or appends their folders are merged into one, which keeps reads cheap.
 MAX_FOLDERS = 32
 
+# The first folder holds the bulk of a table. It is rewritten only once the rest reach this share of its size.
+REWRITE_SHARE = 0.25
+
 _VERSION = "version"
 _REMOVED = "_removed"
 _commit_lock = Lock()
@@ -80,21 +85,35 @@ class Snapshot:
             raise KeyError(f"{self.root} holds no table {name}")
         return self._tables[name]
 
+    def _schema(self, name: str) -> StructType:
+        return StructType.fromJson(self._entry(name)["schema"])
+
     def _current(self, name: str) -> DataFrame:
-        """Only the upserted folders are grouped by key; the large first one is just filtered."""
-        entry = self._entry(name)
-        schema = StructType.fromJson(entry["schema"])
-        first, *later = map(files.literal, self.folders(name))
+        entry, schema = self._entry(name), self._schema(name)
+        first = files.literal(self.folders(name)[0])
         if entry["format"] == "csv":
             return read_csv(self.spark, first, schema)
-        if not (later and entry.get("key")):
-            return self.spark.read.schema(schema).parquet(first, *later)
-        flagged = StructType(list(schema)).add(_REMOVED, "boolean").add(_VERSION, "string")
-        upserts = self.spark.read.schema(flagged).option("basePath", f"{self.root}/{name}").parquet(*later)
-        is_newest = F.col(_VERSION) == F.max(_VERSION).over(Window.partitionBy(*entry["key"]))
-        current = upserts.withColumn("_current", is_newest & ~F.col(_REMOVED)).where("_current")
-        untouched = self.spark.read.schema(schema).parquet(first).join(upserts, entry["key"], "left_anti")
-        return untouched.select(*schema.names).union(current.select(*schema.names))
+        bulk = self.spark.read.schema(schema).parquet(first)
+        if len(entry["folders"]) == 1:
+            return bulk
+        later = self._later(name)
+        if "key" not in entry:
+            return bulk.union(later)
+        untouched = bulk.join(later, entry["key"], "left_anti")
+        return untouched.select(*schema.names).union(later.where(~F.col(_REMOVED)).select(*schema.names))
+
+    def _later(self, name: str) -> DataFrame:
+        """What the folders after the first hold. Of upserts, that is each key's newest rows and removal marks."""
+        key, schema = self._entry(name).get("key"), self._schema(name)
+        folders = map(files.literal, self.folders(name)[1:])
+        if not key:
+            return self.spark.read.schema(schema).parquet(*folders)
+        reader = self.spark.read.schema(schema.add(_REMOVED, "boolean").add(_VERSION, "string"))
+        upserts = reader.option("basePath", f"{self.root}/{name}").parquet(*folders)
+        newest = F.max(_VERSION).over(Window.partitionBy(*key))
+        return upserts.withColumn("_newest", newest).where(
+            F.col(_VERSION) == F.col("_newest")
+        ).drop(_VERSION, "_newest")
 
 
 class Transaction(Snapshot):
@@ -103,14 +122,12 @@ class Transaction(Snapshot):
     def __init__(self, spark: SparkSession, root: str, commit: Mapping):
         super().__init__(spark, root, commit)
         self._before = dict(self._tables)
+        self._writes = count()
 
     def replace(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Make ``rows`` the whole table, as Parquet or CSV, and return them as stored."""
-        folder = self.reserve(name, format=file_format, schema=rows.schema.jsonValue())
-        if file_format == "csv":
-            write_csv(rows, folder)
-        else:
-            rows.write.parquet(folder)
+        folder = self._write(name, rows, file_format)
+        self._record(name, {"format": file_format, "schema": rows.schema.jsonValue(), "folders": [folder]})
         return self.read(name)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
@@ -137,24 +154,30 @@ class Transaction(Snapshot):
             changes = changes.unionByName(remove.select(*key, F.lit(True).alias(_REMOVED)), allowMissingColumns=True)
         self._extend(name, changes, key=list(key))
 
-    def reserve(self, name: str, **details) -> str:
-        """A new folder that becomes the content of ``name``, for output that writes itself, like a model."""
-        folder = self._new_folder(0)
-        self._record(name, {**details, "folders": [folder]})
-        return f"{self.root}/{name}/{folder}"
-
     def _extend(self, name: str, rows: DataFrame, **details) -> None:
         entry = self._entry(name)
-        if differing := set(StructType.fromJson(entry["schema"]).names) ^ (set(rows.columns) - {_REMOVED}):
+        if differing := set(self._schema(name).names) ^ (set(rows.columns) - {_REMOVED}):
             raise ValueError(f"The new rows and the stored {name} differ in the columns {', '.join(sorted(differing))}")
-        folder = self._new_folder(len(entry["folders"]))
-        rows.write.parquet(f"{self.root}/{name}/{folder}")
-        self._record(name, {**entry, **details, "folders": [*entry["folders"], folder]})
+        self._record(name, {**entry, **details, "folders": [*entry["folders"], self._write(name, rows)]})
         if len(entry["folders"]) >= MAX_FOLDERS:
+            self._compact(name)
+
+    def _compact(self, name: str) -> None:
+        entry = self._entry(name)
+        bulk, *later = (files.size_in_bytes(self.spark, folder) for folder in self.folders(name))
+        if sum(later) >= REWRITE_SHARE * bulk:
             self.replace(name, self._current(name))
+        else:
+            self._record(name, {**entry, "folders": [entry["folders"][0], self._write(name, self._later(name))]})
 
-    def _new_folder(self, position: int) -> str:
-        return f"{_VERSION}={self.number + 1:08d}-{position:03d}-{uuid4().hex}"
+    def _write(self, name: str, rows: DataFrame, file_format: str = "parquet") -> str:
+        """Write to a new folder, whose name sorts after those of all earlier writes."""
+        folder = f"{_VERSION}={self.number + 1:08d}-{next(self._writes):06d}-{uuid4().hex}"
+        if file_format == "csv":
+            write_csv(rows, f"{self.root}/{name}/{folder}")
+        else:
+            rows.write.parquet(f"{self.root}/{name}/{folder}")
+        return folder
 
     def _record(self, name: str, entry: dict) -> None:
         self._tables[name] = {**entry, "refreshed_at": datetime.now(UTC).isoformat()}
@@ -189,27 +212,38 @@ class TableStore:
         yield draft
         with _commit_lock:
             if commit := draft._applied_to(self._last_commit()):
-                files.create_text(self.spark, f"{self.root}/_commits/{commit['number']:08d}.json", json.dumps(commit))
+                files.create_text(self.spark, self._commit_path(commit["number"]), json.dumps(commit))
 
     def unused_folders(self, keep_commits: int = 2) -> list[str]:
         """Folders that none of the last commits uses. Those of a running transaction are not listed."""
-        kept = [Snapshot(self.spark, self.root, commit) for commit in self._commits(max(keep_commits, 1))]
-        if not kept:
-            return []
+        last = self.snapshot()
+        earlier = range(max(last.number - keep_commits + 1, 1), last.number)
+        kept = [last, *(Snapshot(self.spark, self.root, self._commit(number)) for number in earlier)]
         used = {folder for snapshot in kept for name in snapshot.names() for folder in snapshot.folders(name)}
-        running = f"{_VERSION}={kept[-1].number + 1:08d}"
+        running = f"{_VERSION}={last.number + 1:08d}"
         found = (
             f"{self.root}/{name}/{folder}"
-            for name in kept[-1].names()
+            for name in last.names()
             for folder in files.list_names(self.spark, f"{self.root}/{name}")
             if folder.startswith(f"{_VERSION}=") and folder < running
         )
         return [folder for folder in found if folder not in used]
 
-    def _commits(self, count: int) -> list[dict]:
-        folder = f"{self.root}/_commits"
-        names = [name for name in files.list_names(self.spark, folder) if name.endswith(".json")]
-        return [json.loads(files.read_text(self.spark, f"{folder}/{name}")) for name in names[-count:]]
+    def _commit_path(self, number: int) -> str:
+        return f"{self.root}/_commits/{number:08d}.json"
+
+    def _commit(self, number: int) -> dict:
+        if not number:
+            return {"number": 0, "tables": {}}
+        return json.loads(files.read_text(self.spark, self._commit_path(number)))
 
     def _last_commit(self) -> dict:
-        return next(iter(self._commits(1)), {"number": 0, "tables": {}})
+        """Commits are numbered without gaps, so the last is found by bisection however many there are."""
+
+        def is_missing(number: int) -> bool:
+            return not files.exists(self.spark, self._commit_path(number))
+
+        bound = 1
+        while not is_missing(bound):
+            bound *= 2
+        return self._commit(bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_missing) - 1)

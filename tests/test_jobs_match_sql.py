@@ -12,6 +12,18 @@ JOBS = {name: job for name, job in catalog.jobs().items() if name in crosscheck.
 # Nodes that would mean all pairs of rows, or a row-by-row trip through Python.
 FORBIDDEN_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
+# The jobs whose rows come in a promised order.
+LISTINGS = {
+    "cur_health_unit": [("ubs_city", "ascending"), ("ubs_name", "ascending")],
+    "category_shares": [("column_name", "ascending"), ("n", "descending")],
+    "journey_type_profile": [("n", "descending")],
+    "top_multi_journey": [("n_journeys", "descending"), ("participant_master_id", "ascending")],
+    "excluded_test_cities": [("city_in_raw", "ascending")],
+    "session_timeline": [("user_id", "ascending"), ("session_number", "ascending")],
+    **{name: [("data_cadastro", "ascending")] for name in ("web_roster", "web_roster_baseline", "roster_masked")},
+    **{name: [("participants", "descending")] for name in ("city_summary", "unit_statistics_report")},
+}
+
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark):
@@ -36,4 +48,5 @@ def test_job_matches_its_definition(outcomes, tables, name):
     actual, plan, expected = outcomes[tables, name].result()
     assert_same(actual, expected)
     assert actual.num_rows or tables == "empty"
+    assert name not in LISTINGS or actual.sort_by(LISTINGS[name]) == actual
     assert not [node for node in FORBIDDEN_NODES if node in plan]

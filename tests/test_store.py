@@ -40,14 +40,17 @@ def test_a_reader_keeps_its_snapshot(store, table):
     assert earlier.refreshed_at("a") < store.snapshot().refreshed_at("a")
 
 
-def test_upserts_replace_whole_keys_and_survive_compaction(store, table, monkeypatch):
+@pytest.mark.parametrize(("rewrite_share", "compacted"), [(0, 1), (1000, 2)])
+def test_upserts_replace_whole_keys_and_survive_compaction(store, table, monkeypatch, rewrite_share, compacted):
     monkeypatch.setattr(store_module, "MAX_FOLDERS", 4)
+    monkeypatch.setattr(store_module, "REWRITE_SHARE", rewrite_share)
     steps = [
         ([("a", 1), ("a", 2), ("b", 1), ("c", 1)], [], [("a", 1), ("a", 2), ("b", 1), ("c", 1)]),
         ([("a", 3), ("d", 1)], [("a", 0), ("b", 0)], [("a", 3), ("c", 1), ("d", 1)]),
         ([("b", 5), ("b", 6)], [("d", 0)], [("a", 3), ("b", 5), ("b", 6), ("c", 1)]),
         ([], [("a", 0)], [("b", 5), ("b", 6), ("c", 1)]),
         ([("c", 2)], [], [("b", 5), ("b", 6), ("c", 2)]),
+        ([("a", 7)], [("b", 0)], [("a", 7), ("c", 2)]),
     ]
     folder_counts = []
     for rows, removed, expected in steps:
@@ -55,14 +58,17 @@ def test_upserts_replace_whole_keys_and_survive_compaction(store, table, monkeyp
             draft.upsert("t", table(*rows), ["key"], remove=table(*removed))
         assert rows_of(store.read("t")) == expected
         folder_counts.append(len(store.snapshot().folders("t")))
-    assert folder_counts == [1, 2, 3, 4, 1]
+    assert folder_counts == [1, 2, 3, 4, compacted, compacted + 1]
 
 
-def test_appends_keep_repeated_rows(store, table):
+@pytest.mark.parametrize("rewrite_share", [0, 1000])
+def test_appends_keep_repeated_rows(store, table, monkeypatch, rewrite_share):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 2)
+    monkeypatch.setattr(store_module, "REWRITE_SHARE", rewrite_share)
     with store.transaction() as draft:
-        draft.append("t", table(("a", 1)))
-        draft.append("t", table(("a", 1)))
-    assert rows_of(store.read("t")) == [("a", 1), ("a", 1)]
+        for _ in range(4):
+            draft.append("t", table(("a", 1)))
+    assert rows_of(store.read("t")) == [("a", 1)] * 4
 
 
 def test_rows_with_other_columns_are_not_added(store, table):
