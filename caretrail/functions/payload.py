@@ -10,7 +10,10 @@ the payload is not valid JSON. Paths are case-sensitive.
 The declared paths become one ``from_json`` schema with text leaves, so a row is parsed once and
 undeclared fields (personal data, long notes) are skipped. ``from_json`` cannot be trusted on a row
 that does not match its schema, such as a list of scores with a stray word in it. Those few rows
-are read again as a variant, which is slower but loses only the value at fault.
+are read again one level at a time, which is slower but loses only the value at fault.
+
+Spark's variant type is no alternative: it turns ``2.0`` into ``2``, and garbles accents on a JVM whose
+default charset is not UTF-8.
 """
 
 import re
@@ -32,11 +35,15 @@ _COMPLETE = "_complete"
 _MISMATCH = "_mismatch"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _MISMATCH}
 
-# Everything up to the next number that stands outside a string, and then that number.
-_NEXT_NUMBER = (
-    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
-    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*+[,\]}])"
-)
+# JSON's own grammar: the inside of a string, and a number.
+_STRING = r'(?:[^"\\]++|\\.)*+'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+
+# Everything up to the next string or number that is a value rather than a key, and then that value.
+_NEXT_VALUE = rf'\G((?:[^"\d-]++|"{_STRING}"\s*+:)*+)(?:"({_STRING})"|({_NUMBER}))'
+
+# The mark of a value inside an object or an array.
+_INNER_MARK = rf'(?<=[:,\[]")=(?!{_STRING}":)'
 
 # Leaf text that from_json may have rendered itself: an object, an array or a floating-point number.
 _MAYBE_RENDERED = r'^(?:[{\[]|-?\d++\.\d++(?:E-?\d++)?\z|"-?Infinity"\z)'
@@ -65,8 +72,8 @@ class _Node:
         """The scalar as written. Only a doubtful leaf is looked up in the payload again."""
         first = F.substring(self.value, 1, 1)
         may_be_scalar = ~first.rlike(r"[{\[]") | self.payload.contains(F.concat(F.lit('"'), first))
-        # Only a string casts to binary, and _as_variant has made strings of the numbers.
-        as_written = F.try_variant_get(_as_variant(self.payload), self._json_path(), "binary").cast("string")
+        marked = F.call_function("get_json_object", _mark_scalars(self.payload), self._json_path())
+        as_written = F.get(F.regexp_extract_all(marked, F.lit("(?s)^=(.*)")), 0)
         return F.when(~self.value.rlike(_MAYBE_RENDERED), self.value).when(may_be_scalar, as_written)
 
     def json(self, opening: str) -> Column:
@@ -231,16 +238,36 @@ def payload_columns(fields: tuple[tuple[str, Field], ...]) -> Column:
 def _parse(shapes: dict[str, Shape]) -> Column:
     """A struct with each JSON column parsed to its shape, or null where the column is not valid JSON."""
 
-    def by_variant(column: str) -> Column:
-        parsed = F.try_variant_get(_as_variant(_wrap([column])), "$", _ddl({column: shapes[column], _COMPLETE: _TEXT}))
-        return _bind(parsed, lambda row: F.when(row[_COMPLETE].isNotNull(), row[column]))
+    def is_sound(row: Column) -> Column:
+        return row[_COMPLETE].isNotNull() & row[_MISMATCH].isNull()
+
+    def parse(json: Column, members: dict[str, Shape]) -> Column:
+        return F.from_json(json, _ddl({**members, _COMPLETE: _TEXT, _MISMATCH: _TEXT}), _STRICT_JSON)
+
+    def carefully(column: str) -> Column:
+        # Anything matches a text member, so here a mismatch can only be a syntax error.
+        validated = parse(_mark_scalars(_wrap([column])), {column: _TEXT})
+        return _bind(validated, lambda row: F.when(is_sound(row), _by_level(row[column], shapes[column])))
 
     def checked(row: Column) -> Column:
-        matches = row[_COMPLETE].isNotNull() & row[_MISMATCH].isNull()
-        return F.struct(*(F.when(matches, row[name]).otherwise(by_variant(name)).alias(name) for name in shapes))
+        return F.struct(*(F.when(is_sound(row), row[name]).otherwise(carefully(name)).alias(name) for name in shapes))
 
-    schema = _ddl({**shapes, _COMPLETE: _TEXT, _MISMATCH: _TEXT})
-    return _bind(F.from_json(_wrap(shapes), schema, _STRICT_JSON), checked)
+    return _bind(parse(_wrap(shapes), shapes), checked)
+
+
+def _by_level(marked: Column, shape: Shape) -> Column:
+    """Valid JSON with marked scalars, parsed to ``shape``. A value of another shape becomes null."""
+    if isinstance(shape, list):
+        elements = F.from_json(F.when(marked.startswith("["), marked), _ddl([_TEXT]))
+        return F.transform(elements, lambda element: _by_level(element, shape[0]))
+    if isinstance(shape, dict):
+
+        def members(row: Column) -> Column:
+            return F.when(row.isNotNull(), F.struct(*(_by_level(row[key], shape[key]).alias(key) for key in shape)))
+
+        return _bind(F.from_json(F.when(marked.startswith("{"), marked), _ddl(dict.fromkeys(shape, _TEXT))), members)
+    scalar = F.when(marked.startswith("="), F.substr(marked, F.lit(2)))
+    return scalar.otherwise(F.regexp_replace(marked, _INNER_MARK, ""))
 
 
 def _wrap(columns: Iterable[str]) -> Column:
@@ -255,9 +282,12 @@ def _wrap(columns: Iterable[str]) -> Column:
     return F.concat(F.lit("{"), *members, F.lit(f'"{_COMPLETE}":""}}'))
 
 
-def _as_variant(json: Column) -> Column:
-    """Parse with all numbers quoted, since a variant would turn ``2.0`` into ``2``."""
-    return F.try_parse_json(F.regexp_replace(json, _NEXT_NUMBER, '$1"$2"'))
+def _mark_scalars(json: Column) -> Column:
+    """Rewrite every string and number value as a string that starts with ``=``.
+
+    Read as text, a value then keeps its spelling and cannot be taken for an object or an array.
+    """
+    return F.regexp_replace(json, _NEXT_VALUE, '$1"=$2$3"')
 
 
 def _bind(value: Column, use: Callable[[Column], Column]) -> Column:

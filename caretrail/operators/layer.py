@@ -51,10 +51,26 @@ PARSERS = {"users": parse_users, "journeys": parse_journeys, "sessions": parse_s
 
 
 class CuratedLayer:
-    """Curated tables, each obtained from ``table(name)`` when it is first used."""
+    """Curated tables, each obtained from ``table(name)`` when it is first used.
 
-    def __init__(self, table: Callable[[str], DataFrame]):
+    Documents carry no due date, so the sessions curated here are never OVERDUE. For a session table
+    from a source that has due dates, ``marks_overdue`` makes the marts look for that status.
+    """
+
+    def __init__(self, table: Callable[[str], DataFrame], marks_overdue: bool = False):
         self.table = cache(table)
+        self.marks_overdue = marks_overdue
+
+    @classmethod
+    def from_documents(cls, documents: Callable[[str], DataFrame]) -> "CuratedLayer":
+        """Curate ``documents(name)``: the collections users, journeys and sessions, raw or parsed."""
+        documents = cache(documents)
+
+        def curate(name: str) -> DataFrame:
+            operator, collections = CURATION[name]
+            return operator(*map(documents, collections))
+
+        return cls(curate)
 
     @property
     def participants(self) -> DataFrame:
@@ -89,6 +105,8 @@ class CuratedLayer:
     @property
     def overdue_sessions(self) -> DataFrame:
         """The participants' sessions that have the status OVERDUE."""
+        if not self.marks_overdue:
+            return literal_table(self.participants.sparkSession, [], marts.SESSION_OWNERS)
         return marts.overdue_sessions(self.participants, self.sessions)
 
     def participant_facts(self, as_of: datetime) -> DataFrame:
@@ -109,20 +127,3 @@ class CuratedLayer:
             marts.mart_metric_export(totals, self.units, overdue, as_of),
         )
         return dict(zip(MARTS, built, strict=True))
-
-
-class DocumentLayer(CuratedLayer):
-    """The layer curated from ``documents(name)``: the collections users, journeys and sessions, raw or parsed."""
-
-    def __init__(self, documents: Callable[[str], DataFrame]):
-        super().__init__(self._curate)
-        self._documents = cache(documents)
-
-    @property
-    def overdue_sessions(self) -> DataFrame:
-        """None, since documents carry no due date. Saying so spares a second pass over them."""
-        return literal_table(self.participants.sparkSession, [], marts.SESSION_OWNERS)
-
-    def _curate(self, name: str) -> DataFrame:
-        build, collections = CURATION[name]
-        return build(*map(self._documents, collections))

@@ -17,7 +17,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            # No result may depend on the session's time zone, so the tests run away from UTC.
+            # No result may depend on the time zone or the JVM's default charset, so both are unusual here.
+            "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
             "spark.sql.session.timeZone": "America/Sao_Paulo",
         },
     )

@@ -32,6 +32,9 @@ def test_text_is_the_scalar_as_written(spark):
     cases = {number: number for number in numbers} | {
         "true": "true",
         '" padded "': " padded ",
+        '"São \\u00e9"': "São é",
+        '"[não\\n]"': "[não\n]",
+        '"=1+1"': "=1+1",
         '"{not an object"': "{not an object",
         '"[1]"': "[1]",
         r'"{\"b\": 1.50}"': '{"b": 1.50}',
@@ -135,7 +138,7 @@ SCALARS = st.one_of(
     st.booleans(),
     st.integers(),
     st.floats(allow_nan=False, allow_infinity=False),
-    st.text('ab{}[]"\\:,. 10eé\n', max_size=6),
+    st.text('ab{}[]"\\:,. 10eé=\n', max_size=6),
 )
 VALUES = st.recursive(
     SCALARS, lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.sampled_from("abA"), inner)

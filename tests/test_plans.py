@@ -25,7 +25,7 @@ def plan(spark, sample, monkeypatch):
 )
 def test_row_by_row_jobs_parse_once_and_never_shuffle(plan, name):
     text = plan(name)
-    assert text.count("from_json(") == 1
+    assert sum("from_json(" in line for line in text.splitlines()) == 1
     assert "Exchange" not in text
 
 
