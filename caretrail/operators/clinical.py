@@ -16,6 +16,7 @@ from caretrail.operators.curation import PARTICIPANT, SCREENING_FIELDS, UNIT, pa
 from caretrail.operators.flatten import with_fields
 from caretrail.operators.ordering import greatest_before, over_sequence
 from caretrail.operators.reshape import as_rows, least_per_key, stack_sources
+from caretrail.operators.skew import lookup_join
 from caretrail.sources.payloads import USER
 
 # Up to this many rule versions are written into the plan, which spares participants a shuffle.
@@ -127,7 +128,9 @@ def worsening_alerts(changes: DataFrame, rules: DataFrame) -> DataFrame:
     follow_ups = changes.where(F.col("assessment_number") > 1).select(
         "*", as_rows(("compared_with", "increase"), rises)
     )
-    matched = follow_ups.join(rules.where("is_active"), ["instrument", "compared_with"])
+    subject = F.struct("instrument", "compared_with").alias("subject")
+    thresholds = rules.where("is_active").select(subject, "rule_id", "min_increase", "alert_priority")
+    matched = lookup_join(follow_ups.select("*", subject), thresholds, "subject", [PARTICIPANT])
     return matched.where(F.col("increase") >= F.col("min_increase")).select(
         *WORSENING_ALERT_KEY, UNIT, "instrument", "assessed_at", "score", "increase", "alert_priority"
     )

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caretrail.functions.times import hours_between, utc_date
-from caretrail.operators.changelog import is_deletion
+from caretrail.operators.changelog import DOCUMENT, is_deletion
 from caretrail.operators.curation import PARTICIPANT, UNIT
 from caretrail.operators.facts import facts_with_unit
 from caretrail.operators.flatten import with_fields
 from caretrail.operators.reshape import as_rows, stack_sources, stitch
+from caretrail.operators.skew import hot_key_join
 from caretrail.sources.payloads import SESSION
 
 # 2^14 HyperLogLog registers give a standard error of 0.8 %.
@@ -51,12 +52,11 @@ def stage_durations(participants: DataFrame, event_times: DataFrame) -> DataFram
         ("SIGNUP_TO_SCREENING", hours_between("created_at", "screened_at")),
         ("SIGNUP_TO_FIRST_COMPLETION", hours_between("created_at", "first_completion")),
     ]
-    gaps = event_times.select(
-        PARTICIPANT, F.lit("BETWEEN_COMPLETIONS").alias("stage"), F.col("hours_since_previous").alias("hours")
-    )
+    paces = event_times.select(PARTICIPANT, DOCUMENT, F.col("hours_since_previous").alias("hours"))
+    gaps = hot_key_join(paces, participants.select(PARTICIPANT, UNIT), PARTICIPANT, [DOCUMENT])
     durations = stack_sources(
         stitch(participants, [PARTICIPANT], first).select(UNIT, as_rows(("stage", "hours"), since_signup)),
-        facts_with_unit(gaps, participants).drop(PARTICIPANT),
+        gaps.select(UNIT, F.lit("BETWEEN_COMPLETIONS").alias("stage"), "hours"),
     )
     return durations.where(F.col("hours") >= 0)
 

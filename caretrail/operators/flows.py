@@ -13,7 +13,7 @@ the template, with its branch rules, tells these apart. Each item gets one outco
 An attempt lies in one document, so it is traced in place, without a shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -26,7 +26,9 @@ from caretrail.functions.vocabularies import INSTRUMENTS
 from caretrail.operators.curation import PARTICIPANT, cur_session, participant_documents
 from caretrail.operators.reshape import stack_sources
 from caretrail.operators.roster import BASELINE_VARIABLES
+from caretrail.operators.skew import hot_key_join
 from caretrail.sources.payloads import PROTOCOL_ITEMS
+from caretrail.sources.workspace import materialize
 
 FLOW_FIELDS = ("org_id", "city", "form_answers", "baseline_answers")
 
@@ -60,10 +62,10 @@ def participant_paths(
     twice, so it is best parsed beforehand to the ``FLOW_FIELDS``.
     """
     participants = participant_documents(users, *FLOW_FIELDS)
-    sessions = _session_attempts(session_documents).join(participants.select(PARTICIPANT), PARTICIPANT, "left_semi")
+    sessions = _session_attempts(session_documents, participants)
     attempts = stack_sources(_form_attempts(participants, assessment, baseline), sessions)
 
-    def positions(condition) -> Column:
+    def positions(condition: Callable[[Column, Column], Column]) -> Column:
         return F.transform("items", lambda item, index: F.when(condition(item, index), index))
 
     last_answer = F.coalesce(F.array_max(positions(lambda item, index: item["answered"])), F.lit(-1))
@@ -113,7 +115,7 @@ def _attempt(flow: Column, attempt: Column, finished: Column, items: Column) ->
     return F.struct(flow.alias("flow"), attempt.alias("attempt"), finished.alias("finished"), items.alias("items"))
 
 
-def _questions(template: Sequence[Question], answer) -> Column:
+def _questions(template: Sequence[Question], answer: Callable[[str], Column]) -> Column:
     """The template's items for one attempt; ``answer`` gives the text of a variable."""
 
     def is_asked(question: Question) -> Column:
@@ -153,8 +155,9 @@ def _form_attempts(participants: DataFrame, assessment: Sequence[Question], base
     return participants.select(PARTICIPANT, F.inline(F.flatten(F.array_compact(attempts))))
 
 
-def _session_attempts(session_documents: DataFrame) -> DataFrame:
-    sessions = cur_session(session_documents, keep=("steps", "has_daily_task", "daily_shift"))
+def _session_attempts(session_documents: DataFrame, participants: DataFrame) -> DataFrame:
+    curated = cur_session(session_documents, keep=("document_name", "steps", "has_daily_task", "daily_shift"))
+    sessions = hot_key_join(materialize(curated), participants.select(PARTICIPANT), PARTICIPANT, ["document_name"])
     steps = F.transform(
         "steps",
         lambda step, index: _item(

@@ -1,7 +1,7 @@
 """Joins and group totals that hold up when one key has a large share of all rows.
 
 Adaptive execution splits a skewed join only when both sides come straight from a shuffle, and never
-splits the optional side of an outer join. These operators cover the other cases.
+splits the optional side of an outer join. These operators do not depend on it, except where they say so.
 """
 
 from collections.abc import Callable, Sequence
@@ -19,11 +19,11 @@ MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 # A larger one is copied this many times, so that a hot key is joined by as many tasks.
 LOOKUP_COPIES = 256
 
-# A hot group is totalled in up to this many pieces. Only pieces that occur cost anything.
+# A hot group is split into at most this many pieces.
 GROUP_PIECES = 4096
 
-# No task has to repeat one row more often than this.
-REPEATS_PER_TASK = 10_000
+# A key with no more rows than this is not worth splitting.
+ROWS_PER_PIECE = 10_000
 
 _SALT = "_salt"
 
@@ -47,6 +47,21 @@ def lookup_join(
     return joined.select(*rows.columns, *(name for name in lookup.columns if name != key))
 
 
+def hot_key_join(rows: DataFrame, parents: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
+    """Inner-join a large table with one row per key, such as the participants, salting only the hot keys.
+
+    ``rows`` is read twice: its keys are counted first, and each is split according to its size.
+    """
+    sizes = rows.groupBy(key).agg(F.ceil(F.count("*") / ROWS_PER_PIECE).alias("_pieces"))
+    hot = materialize(sizes.where(F.col("_pieces") > 1))
+    pieces = F.least(F.coalesce("_pieces", F.lit(1)), F.lit(GROUP_PIECES))
+    salted = lookup_join(rows, hot, key, spread_by, "left").withColumn(_SALT, _salt(spread_by, pieces))
+    copies = lookup_join(parents, hot, key, [key], "left").withColumn(
+        _SALT, F.explode(F.sequence(F.lit(0), pieces - 1))
+    )
+    return salted.join(grows_with_data(copies), [key, _SALT]).drop("_pieces", _SALT)
+
+
 def with_group_totals(
     rows: DataFrame, key: str, spread_by: Sequence[str], **totals: tuple[Callable[..., Column], Column | str]
 ) -> DataFrame:
@@ -72,12 +87,12 @@ def with_children(parents: DataFrame, children: DataFrame, key: str) -> DataFram
 def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
     """Each row as often as its positive ``count`` says. Large counts are dealt out over many tasks."""
     columns = [name for name in rows.columns if name != count]
-    starts = F.explode(F.sequence(F.lit(1), F.col(count), F.lit(REPEATS_PER_TASK)))
+    starts = F.explode(F.sequence(F.lit(1), F.col(count), F.lit(ROWS_PER_PIECE)))
     chunks = rows.withColumn("_start", starts).repartition(*columns, "_start")
-    repeats = F.explode(F.sequence("_start", F.least(F.col("_start") + (REPEATS_PER_TASK - 1), F.col(count))))
+    repeats = F.explode(F.sequence("_start", F.least(F.col("_start") + (ROWS_PER_PIECE - 1), F.col(count))))
     return chunks.select(*columns, repeats).select(*columns)
 
 
-def _salt(columns: Sequence[str], salts: int) -> Column:
+def _salt(columns: Sequence[str], salts: Column | int) -> Column:
     """Taken from the row's own values, so a retried task sends each row to the same place."""
     return F.pmod(F.xxhash64(*columns), F.lit(salts)).cast("int")

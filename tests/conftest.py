@@ -5,7 +5,7 @@ import pytest
 
 from caretrail.session import build_session
 from tests.awkward import awkward_tables
-from tests.support import write_source
+from tests.support import configured, write_source
 
 
 @pytest.fixture(scope="session")
@@ -48,8 +48,5 @@ def empty(tmp_path_factory) -> str:
 def many_partitions(spark):
     """Keep every shuffle partition and broadcast nothing unasked, as with tables of real size."""
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with configured(spark, settings):
+        yield

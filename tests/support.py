@@ -2,6 +2,7 @@
 
 import json
 import math
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import cache
 from itertools import count
@@ -53,6 +54,18 @@ _event_numbers = count()
 _database_lock = Lock()
 
 
+@contextmanager
+def configured(spark, settings: dict[str, str]):
+    """Apply settings that the test session does not otherwise set."""
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from caretrail.operators import ordering, skew
 from caretrail.operators.components import connected_groups
+from caretrail.operators.curation import PARTICIPANT, UNIT
+from caretrail.operators.facts import facts_with_unit
 from caretrail.sources.tables import literal_table
-from tests.support import assert_same, keyed, rows_of
+from caretrail.sources.workspace import materialize
+from tests.support import assert_same, configured, keyed, rows_of
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -76,6 +79,16 @@ def test_a_lookup_is_broadcast_only_if_it_fits(spark, events, monkeypatch, fits,
     assert largest_share(joined) < 0.3
 
 
+def test_only_hot_keys_are_salted(spark, events, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_PIECE", 50)
+    parents = literal_table(
+        spark, [("hot", 1), ("a", 2), ("k3", 3), ("k6", 4), ("unused", 5)], "key string, label long"
+    )
+    joined = skew.hot_key_join(events, parents, "key", ["id"])
+    assert_same(joined, events.join(parents, "key"))
+    assert largest_share(joined) < 0.3
+
+
 def test_group_totals_equal_an_unbounded_window(events):
     rows, group = events.dropna(subset="key"), Window.partitionBy("key")
     totalled = skew.with_group_totals(rows, "key", ["id"], size=(F.sum, F.lit(1)), least=(F.min, "value"))
@@ -93,8 +106,22 @@ def test_with_children_is_a_left_join(spark, events):
     assert_same(skew.with_children(parents, events, "key"), parents.join(events, "key", "left"))
 
 
+def test_spark_can_split_the_joins_that_are_left_to_it(spark, events):
+    facts = materialize(events.repartition(8).withColumnRenamed("key", PARTICIPANT))
+    participants = materialize(literal_table(spark, [("hot", "u1")], f"{PARTICIPANT} string, {UNIT} string"))
+    tiny_limits = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with configured(spark, tiny_limits):
+        for joined in (facts_with_unit(facts, participants), skew.with_children(participants, facts, PARTICIPANT)):
+            joined.collect()
+            assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_repeated_rows_are_dealt_over_tasks(spark):
-    counts = {"once": 1, "exact": skew.REPEATS_PER_TASK, "hot": 60 * skew.REPEATS_PER_TASK + 1}
+    counts = {"once": 1, "exact": skew.ROWS_PER_PIECE, "hot": 60 * skew.ROWS_PER_PIECE + 1}
     repeated = skew.repeat_rows(literal_table(spark, counts.items(), "key string, n long"), "n")
     assert keyed(repeated.groupBy("key").count(), "key", "count") == counts
     assert largest_share(repeated) < 0.3
