@@ -2,14 +2,17 @@
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from types import UnionType
 from typing import get_args, get_origin
 
+from caretrail.operators.cohort import Selection
 from caretrail.operators.roster import RosterFilter
 from caretrail.plans.catalog import jobs
 from caretrail.session import build_session
+from caretrail.sources.exports import ExportFolder
 
 # How an option's text becomes a parameter of each type. Other parameters can be set only from Python.
 CONVERTERS: dict[type, Callable[[str], object]] = {
@@ -17,7 +20,8 @@ CONVERTERS: dict[type, Callable[[str], object]] = {
     int: int,
     float: float,
     datetime: datetime.fromisoformat,
-    RosterFilter: lambda text: RosterFilter(*text.split(",")),
+    RosterFilter: lambda text: RosterFilter(**json.loads(text)),
+    Selection: lambda text: Selection(**json.loads(text)),
 }
 
 
@@ -29,7 +33,9 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("source", help="the folder that holds the input")
-        command.add_argument("--output", help="write the whole result to this new Parquet folder instead of showing it")
+        destination = command.add_mutually_exclusive_group()
+        destination.add_argument("--output", help="write the result to this new Parquet folder")
+        destination.add_argument("--export", help="write the result to this export folder as guarded, audited CSV")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             _add_option(command, parameter)
     return parser
@@ -38,10 +44,15 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     options = vars(build_parser().parse_args(arguments))
-    job, output = jobs()[options.pop("job")], options.pop("output")
-    result = job(build_session(), **options)
+    name, output, export = (options.pop(option) for option in ("job", "output", "export"))
+    spark = build_session()
+    result = jobs()[name](spark, **options)
     if output:
         result.write.parquet(output)
+    elif export:
+        folder = ExportFolder(spark, export, options.get("requester"))
+        folder.export({name: result}, {option: value for option, value in options.items() if option != "secret"})
+        print(folder.location(name))
     else:
         result.show(truncate=40)
 

@@ -77,6 +77,9 @@ class Selection:
         return selected
 
 
+EVERYWHERE = Selection()
+
+
 def copies(rows: DataFrame) -> Column:
     """How many cohort rows each row stands for."""
     return F.col(COPIES) if COPIES in rows.columns else F.lit(1)

@@ -93,16 +93,14 @@ def with_access_lag(facts: DataFrame) -> DataFrame:
     score counts n, where u is the number of directory rows of their unit. That is a power of u times
     a factor of their own, so factors are summed per power here and u is applied per unit later.
     """
-    days = days_between("created_at", "first_access")
-    power = sum((F.col(count) > 0).cast("int") for count in _FACT_COUNTS)
-    factor = F.when(days.isNotNull(), 1.0)
-    for count in _FACT_COUNTS:
-        factor *= F.greatest(count, F.lit(1))
-    columns = {"dated": days.isNotNull(), "lag_days": days}
+    power = " + ".join(f"int({count} > 0)" for count in _FACT_COUNTS)
+    factor = " * ".join(f"double(greatest({count}, 1))" for count in _FACT_COUNTS)
+    parts = {"dated": "lag_days IS NOT NULL"}
     for exponent in _POWERS:
-        columns[f"lag_weight_{exponent}"] = F.zeroifnull(F.when(power == exponent, factor))
-        columns[f"lag_weighted_days_{exponent}"] = F.zeroifnull(F.when(power == exponent, factor * days))
-    return facts.withColumns(columns)
+        applies = f"lag_days IS NOT NULL AND {power} = {exponent}"
+        parts[f"lag_weight_{exponent}"] = f"if({applies}, {factor}, 0)"
+        parts[f"lag_weighted_days_{exponent}"] = f"if({applies}, {factor} * lag_days, 0)"
+    return facts.withColumn("lag_days", days_between("created_at", "first_access")).select("*", *named(parts))
 
 
 def unit_totals(facts: DataFrame, units: DataFrame) -> DataFrame:

@@ -69,11 +69,10 @@ def filter_city_unit(
     spark: SparkSession,
     source: str,
     cutoff: datetime = COHORT_CUTOFF,
-    cities: Sequence[str] = FOCUS_CITIES,
-    units: Sequence[str] = (),
+    selection: cohort.Selection = cohort.Selection(cities=FOCUS_CITIES),
 ) -> DataFrame:
     """The profiles in the selected cities and units."""
-    return cohort.filter_city_unit(open_cohort(spark, source, cutoff).people, cohort.Selection(cities, units))
+    return cohort.filter_city_unit(open_cohort(spark, source, cutoff).people, selection)
 
 
 def latest_score(spark: SparkSession, source: str) -> DataFrame:

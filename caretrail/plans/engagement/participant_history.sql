@@ -13,10 +13,11 @@ WITH changes AS (
         ]) AS state
     FROM changes LEFT JOIN risk_levels ON spelling = upper(trim(payload ->> '$.risk', blanks))
 ), runs AS (
-    FROM states QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY document_name ORDER BY changed_at,
-        event_id)
-), ended AS (SELECT *, lead(changed_at) OVER (PARTITION BY document_name ORDER BY changed_at, event_id) AS valid_to
-    FROM runs)
+    SELECT * FROM states
+    QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY document_name ORDER BY changed_at, event_id)
+), ended AS (
+    SELECT *, lead(changed_at) OVER (PARTITION BY document_name ORDER BY changed_at, event_id) AS valid_to FROM runs
+)
 SELECT document_name, row_number() OVER (PARTITION BY document_name ORDER BY changed_at, event_id) AS version_number,
     state[1] AS health_unit_key, state[2] AS risk, changed_at AS valid_from, valid_to, valid_to IS NULL AS is_current
 FROM ended

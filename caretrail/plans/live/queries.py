@@ -5,13 +5,13 @@ one running instead, pass ``every`` (such as ``"15 minutes"``); the call then la
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from caretrail.plans.inputs import open_store, read_participants
 from caretrail.settings import FOLLOW_UP_HOURS, REFRESH_AS_OF
 from caretrail.sources.documents import FILES_PER_BATCH, STORED_COLLECTIONS, read_stored, stream_changes
-from caretrail.sources.workspace import materialize
 from caretrail.streaming import activity, followup, refresh, risk_alerts, transitions
 
 
@@ -50,7 +50,7 @@ def stream_daily_activity(
 ) -> DataFrame:
     """Session changes, completions and active participants per day and care unit."""
     store = open_store(spark, target, "activity")
-    participants = materialize(read_participants(spark, source))
+    participants = partial(read_participants, spark, source)
     log = stream_changes(spark, source, "sessions")
     activity.follow_daily_activity(log, participants, store, every).awaitTermination()
     return store.read(activity.DAILY)

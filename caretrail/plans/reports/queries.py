@@ -1,6 +1,6 @@
 """Report tables over the cohort, and the jobs that export them as CSV."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import asdict
 from datetime import datetime
 
@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretrail.operators import audits, marts, reports, roster
-from caretrail.operators.cohort import Cohort, Selection, filter_city_unit, is_adherent
+from caretrail.operators.cohort import EVERYWHERE, Cohort, Selection, filter_city_unit, is_adherent
 from caretrail.operators.flatten import with_fields
 from caretrail.operators.layer import USER_FIELDS, parse_journeys, parse_users
+from caretrail.operators.reshape import stitch
 from caretrail.plans.inputs import curate, open_cohort, shared_users
 from caretrail.settings import AS_OF, COHORT_CUTOFF, FOCUS_CITIES, FOCUS_UNITS
 from caretrail.sources.documents import read_stored, table_path
@@ -20,7 +21,7 @@ from caretrail.sources.tables import literal_table, read_snapshot
 from caretrail.sources.workspace import materialize, new_folder, run_together
 
 HEADLINE_SELECTIONS = {
-    "ALL": Selection(),
+    "ALL": EVERYWHERE,
     "CITIES": Selection(cities=FOCUS_CITIES),
     "UNITS": Selection(units=FOCUS_UNITS),
     "BOTH": Selection(FOCUS_CITIES, FOCUS_UNITS),
@@ -32,8 +33,7 @@ def unit_statistics_report(
     source: str,
     target: str | None = None,
     cutoff: datetime = COHORT_CUTOFF,
-    cities: Sequence[str] = (),
-    units: Sequence[str] = (),
+    selection: Selection = EVERYWHERE,
     requester: str | None = None,
 ) -> DataFrame:
     """Export the unit statistics to ``target`` as seven CSV tables, and return the per-unit summary.
@@ -41,7 +41,7 @@ def unit_statistics_report(
     The job stops before exporting anything if the adherent rows are not what they should be. Each
     export passes the guard and is stamped with the time of this refresh.
     """
-    cohort, selection = open_cohort(spark, source, cutoff), Selection(cities, units)
+    cohort = open_cohort(spark, source, cutoff)
     people, rows = run_together(spark, materialize, [cohort.people, cohort.row_totals.where(is_adherent())])
     audits.require_passed(audits.check_adherent_rows(rows, cutoff))
     people, rows = filter_city_unit(people, selection), filter_city_unit(rows, selection)
@@ -78,7 +78,7 @@ def export_csv_guarded(
     totals = materialize(layer.unit_totals(as_of))
     tables = {
         "mart_metric_export": marts.mart_metric_export(totals, layer.units, layer.overdue_sessions, as_of),
-        "sessions_by_unit": _sessions_by_unit(cohort),
+        "sessions_by_unit": _sessions_by_unit(cohort, EVERYWHERE),
         "roster_masked": roster.masked_roster(patients, roster.REACHABLE_AND_SCREENED),
         "web_roster": patients,
         "participant_profiles": cohort.people,
@@ -106,77 +106,104 @@ def headline_kpis(
     return reports.headline_kpis(cohort.people, cohort.row_totals.where(is_adherent()), selections)
 
 
-def unit_summary(spark: SparkSession, source: str, cutoff: datetime = COHORT_CUTOFF) -> DataFrame:
+def unit_summary(
+    spark: SparkSession, source: str, cutoff: datetime = COHORT_CUTOFF, selection: Selection = EVERYWHERE
+) -> DataFrame:
     """Participants, mean scores and session completion per unit, without exporting them."""
     cohort = open_cohort(spark, source, cutoff)
-    return reports.unit_summary(cohort.people, cohort.row_totals.where(is_adherent()))
+    return reports.unit_summary(_people(cohort, selection), _adherent(cohort.row_totals, selection))
 
 
-def city_summary(spark: SparkSession, source: str, cutoff: datetime = COHORT_CUTOFF) -> DataFrame:
+def city_summary(
+    spark: SparkSession, source: str, cutoff: datetime = COHORT_CUTOFF, selection: Selection = EVERYWHERE
+) -> DataFrame:
     """Adherent participants, units and mean scores per city."""
-    return reports.city_summary(open_cohort(spark, source, cutoff).people)
+    return reports.city_summary(_people(open_cohort(spark, source, cutoff), selection))
 
 
-def participants_by_unit(spark: SparkSession, source: str, cutoff: datetime = COHORT_CUTOFF) -> DataFrame:
+def participants_by_unit(
+    spark: SparkSession, source: str, cutoff: datetime = COHORT_CUTOFF, selection: Selection = EVERYWHERE
+) -> DataFrame:
     """Adherent participants per unit, largest first."""
-    return reports.participants_by_unit(open_cohort(spark, source, cutoff).people)
+    return reports.participants_by_unit(_people(open_cohort(spark, source, cutoff), selection))
 
 
-def mean_scores_by_unit(spark: SparkSession, source: str, cutoff: datetime = COHORT_CUTOFF) -> DataFrame:
+def mean_scores_by_unit(
+    spark: SparkSession, source: str, cutoff: datetime = COHORT_CUTOFF, selection: Selection = EVERYWHERE
+) -> DataFrame:
     """Unrounded mean current PHQ and GAD per unit."""
-    return reports.mean_scores_by_unit(open_cohort(spark, source, cutoff).people)
+    return reports.mean_scores_by_unit(_people(open_cohort(spark, source, cutoff), selection))
 
 
-def mean_scores_long(spark: SparkSession, source: str, cutoff: datetime = COHORT_CUTOFF) -> DataFrame:
+def mean_scores_long(
+    spark: SparkSession, source: str, cutoff: datetime = COHORT_CUTOFF, selection: Selection = EVERYWHERE
+) -> DataFrame:
     """Mean current scores with one row per unit and scale, for charts."""
-    return reports.mean_scores_long(open_cohort(spark, source, cutoff).people)
+    return reports.mean_scores_long(_people(open_cohort(spark, source, cutoff), selection))
 
 
-def completion_by_unit(spark: SparkSession, source: str, cutoff: datetime = COHORT_CUTOFF) -> DataFrame:
+def completion_by_unit(
+    spark: SparkSession, source: str, cutoff: datetime = COHORT_CUTOFF, selection: Selection = EVERYWHERE
+) -> DataFrame:
     """The share of sessions that are completed, per unit."""
-    return reports.completion_by_unit(open_cohort(spark, source, cutoff).row_totals.where(is_adherent()))
+    return reports.completion_by_unit(_adherent(open_cohort(spark, source, cutoff).row_totals, selection))
 
 
-def sessions_by_unit(spark: SparkSession, source: str, cutoff: datetime = COHORT_CUTOFF) -> DataFrame:
+def sessions_by_unit(
+    spark: SparkSession, source: str, cutoff: datetime = COHORT_CUTOFF, selection: Selection = EVERYWHERE
+) -> DataFrame:
     """Per city and unit: participants, distinct session numbers and completions."""
-    return _sessions_by_unit(open_cohort(spark, source, cutoff))
+    return _sessions_by_unit(open_cohort(spark, source, cutoff), selection)
 
 
-def gender_distribution(spark: SparkSession, source: str, cutoff: datetime = COHORT_CUTOFF) -> DataFrame:
+def gender_distribution(
+    spark: SparkSession, source: str, cutoff: datetime = COHORT_CUTOFF, selection: Selection = EVERYWHERE
+) -> DataFrame:
     """Adherent participants by display gender."""
-    return reports.gender_distribution(open_cohort(spark, source, cutoff).people)
+    return reports.gender_distribution(_people(open_cohort(spark, source, cutoff), selection))
 
 
 def age_distribution(
-    spark: SparkSession, source: str, cutoff: datetime = COHORT_CUTOFF, as_of: datetime = AS_OF
+    spark: SparkSession,
+    source: str,
+    cutoff: datetime = COHORT_CUTOFF,
+    as_of: datetime = AS_OF,
+    selection: Selection = EVERYWHERE,
 ) -> DataFrame:
     """Adherent participants by age band. Birth dates are turned into bands as they are read."""
     parsed = with_fields(read_stored(spark, source, "users"), USER, *USER_FIELDS, "born_at")
     users = materialize(parse_users(reports.age_bands(parsed, "born_at", as_of), "age_band"))
-    people = Cohort(curate(spark, source, users=users), cutoff).people
-    return reports.age_distribution(
-        people.join(users.select(F.col("document_id").alias("user_id"), "age_band"), "user_id")
-    )
+    people = _people(Cohort(curate(spark, source, users=users), cutoff), selection)
+    ages = users.select(F.col("document_id").alias("user_id"), "age_band")
+    return reports.age_distribution(stitch(people, ["user_id"], ages))
 
 
-def severity_totals(spark: SparkSession, source: str, cutoff: datetime = COHORT_CUTOFF) -> DataFrame:
+def severity_totals(
+    spark: SparkSession, source: str, cutoff: datetime = COHORT_CUTOFF, selection: Selection = EVERYWHERE
+) -> DataFrame:
     """Participants per moderate or worse band of depression and anxiety."""
-    return reports.severity_totals(open_cohort(spark, source, cutoff).people)
+    return reports.severity_totals(_people(open_cohort(spark, source, cutoff), selection))
 
 
-def severity_by_unit(spark: SparkSession, source: str, cutoff: datetime = COHORT_CUTOFF) -> DataFrame:
+def severity_by_unit(
+    spark: SparkSession, source: str, cutoff: datetime = COHORT_CUTOFF, selection: Selection = EVERYWHERE
+) -> DataFrame:
     """Participants per moderate or worse band, for each unit and overall, with the empty bands."""
-    return reports.severity_by_unit(open_cohort(spark, source, cutoff).people)
+    return reports.severity_by_unit(_people(open_cohort(spark, source, cutoff), selection))
 
 
-def severity_prevalence(spark: SparkSession, source: str, cutoff: datetime = COHORT_CUTOFF) -> DataFrame:
+def severity_prevalence(
+    spark: SparkSession, source: str, cutoff: datetime = COHORT_CUTOFF, selection: Selection = EVERYWHERE
+) -> DataFrame:
     """The share of participants at moderate or worse, per unit and overall."""
-    return reports.severity_prevalence(open_cohort(spark, source, cutoff).people)
+    return reports.severity_prevalence(_people(open_cohort(spark, source, cutoff), selection))
 
 
-def severity_pivot(spark: SparkSession, source: str, cutoff: datetime = COHORT_CUTOFF) -> DataFrame:
+def severity_pivot(
+    spark: SparkSession, source: str, cutoff: datetime = COHORT_CUTOFF, selection: Selection = EVERYWHERE
+) -> DataFrame:
     """A cross table of units against the moderate and worse bands."""
-    return reports.severity_pivot(open_cohort(spark, source, cutoff).people)
+    return reports.severity_pivot(_people(open_cohort(spark, source, cutoff), selection))
 
 
 def facet_values(spark: SparkSession, source: str, cutoff: datetime = COHORT_CUTOFF) -> DataFrame:
@@ -212,5 +239,13 @@ def adherence_sensitivity(spark: SparkSession, source: str, cutoff: datetime = C
     return reports.adherence_sensitivity(open_cohort(spark, source, cutoff).users)
 
 
-def _sessions_by_unit(cohort: Cohort) -> DataFrame:
-    return reports.sessions_by_unit(cohort.row_totals.where(is_adherent()), cohort.head_counts.where(is_adherent()))
+def _people(cohort: Cohort, selection: Selection) -> DataFrame:
+    return filter_city_unit(cohort.people, selection)
+
+
+def _adherent(rows: DataFrame, selection: Selection) -> DataFrame:
+    return filter_city_unit(rows.where(is_adherent()), selection)
+
+
+def _sessions_by_unit(cohort: Cohort, selection: Selection) -> DataFrame:
+    return reports.sessions_by_unit(_adherent(cohort.row_totals, selection), _adherent(cohort.head_counts, selection))

@@ -12,6 +12,8 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # A shared account can own a large part of all sessions, so a skewed join is always split.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A stream checkpoints in every batch; Spark drops its own checkpoints once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One job has more generated classes than the default cache holds.

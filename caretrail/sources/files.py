@@ -67,10 +67,11 @@ def parquet_columns(table: DataFrame) -> list[str]:
     spark, paths = table.sparkSession, table._jdf.inputFiles()
     if not paths:
         return []
-    parquet, settings = spark._jvm.org.apache.parquet, spark._jsc.hadoopConfiguration()
+    settings = spark._jsc.hadoopConfiguration()
     _, location = _resolve(spark, unquote(paths[0]))
-    file = parquet.hadoop.util.HadoopInputFile.fromPath(location, settings)
-    reader = parquet.hadoop.ParquetFileReader.open(file, parquet.HadoopReadOptions.builder(settings).build())
+    file = _java(spark, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(location, settings)
+    options = _java(spark, "org.apache.parquet.HadoopReadOptions").builder(settings).build()
+    reader = _java(spark, "org.apache.parquet.hadoop.ParquetFileReader").open(file, options)
     try:
         return [field.getName() for field in reader.getFileMetaData().getSchema().getFields().toArray()]
     finally:
@@ -83,5 +84,9 @@ def literal(path: str) -> str:
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)

@@ -49,7 +49,10 @@ _NO_NULL_SPELLING = "\uffff\ufffe"
 
 
 def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType) -> DataFrame:
-    """Read CSV with quoted multi-line fields. A wrong header or a malformed record fails the job."""
+    """Read CSV with quoted multi-line fields. A wrong header or a malformed record fails the job.
+
+    In a file whose records end in CRLF, Spark reads a CRLF inside a field as LF.
+    """
     reader = spark.read.schema(schema).options(**_CSV)
     return reader.csv(paths, multiLine=True, nullValue=_NO_NULL_SPELLING, enforceSchema=False, mode="FAILFAST")
 

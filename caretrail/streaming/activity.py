@@ -1,6 +1,6 @@
 """Running daily counts of session activity per care unit."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -18,14 +18,17 @@ _SEEN = "seen_changes"
 
 
 def follow_daily_activity(
-    session_log: DataFrame, participants: DataFrame, store: TableStore, every: str | None = None
+    session_log: DataFrame, participants: Callable[[], DataFrame], store: TableStore, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the table ``DAILY`` up to date. ``participants`` gives each owner's unit and is read per batch."""
+    """Keep the table ``DAILY`` up to date. ``participants()`` gives each owner's unit.
+
+    It is called for every batch, so that people who sign up while the stream runs are counted.
+    """
     streams = {"activity": session_activity(session_log).drop("changed_at")}
     return follow(streams, store, partial(count_activity, participants=participants), DAILY, every)
 
 
-def count_activity(batch: Mapping[str, DataFrame], draft: Transaction, participants: DataFrame) -> None:
+def count_activity(batch: Mapping[str, DataFrame], draft: Transaction, participants: Callable[[], DataFrame]) -> None:
     """Recount the days that the batch touches.
 
     A repeated delivery has the day of its original, so only those days' changes are looked at. The
@@ -37,5 +40,5 @@ def count_activity(batch: Mapping[str, DataFrame], draft: Transaction, participa
     seen = draft.read_or_empty(_SEEN, arrived).where(is_touched)
     draft.append(_SEEN, arrived.distinct().join(seen, CHANGE_KEY, "left_anti").sortWithinPartitions("activity_date"))
 
-    counts = daily_activity(draft.read(_SEEN).where(is_touched), participants)
+    counts = daily_activity(draft.read(_SEEN).where(is_touched), participants())
     draft.upsert(DAILY, counts, ["activity_date", UNIT], remove=draft.read_or_empty(DAILY, counts).where(is_touched))

@@ -1,7 +1,10 @@
 """The command line."""
 
+import pytest
+
 from caretrail.__main__ import build_parser, main
 from caretrail.operators.roster import RosterFilter
+from caretrail.sources.exports import ExportFolder, ExportRefused
 from tests.support import at, by_definition, rows_of
 
 
@@ -16,10 +19,19 @@ def test_a_jobs_parameters_are_its_options():
     assert parsed("weekly_mart_backfill raw --weeks 2026-05-03T00:00Z --rebuild") == {
         "weeks": [at("2026-05-03")], "rebuild": True
     }
-    assert parsed("roster_masked raw --filters F,Todos,Sim") == {"filters": RosterFilter("F", completou_form_app="Sim")}
+    assert parsed('roster_masked raw --filters {"genero":"F"}') == {"filters": RosterFilter(genero="F")}
 
 
 def test_a_job_runs_and_writes_its_result(spark, sample, tmp_path, monkeypatch):
     monkeypatch.setattr("caretrail.__main__.build_session", lambda: spark)
     main(["top_multi_journey", sample, "--k", "20", "--output", str(tmp_path / "top")])
     assert rows_of(spark.read.parquet(str(tmp_path / "top"))) == rows_of(by_definition(sample, "top_multi_journey"))
+
+
+def test_a_selected_report_is_exported_and_an_identifying_one_refused(spark, sample, tmp_path, monkeypatch):
+    monkeypatch.setattr("caretrail.__main__.build_session", lambda: spark)
+    main(["city_summary", sample, "--selection", '{"cities": ["São Belquirão"]}', "--export", str(tmp_path)])
+    expected = [row for row in rows_of(by_definition(sample, "city_summary")) if row[0] == "São Belquirão"]
+    assert rows_of(ExportFolder(spark, str(tmp_path)).read("city_summary")) == expected != []
+    with pytest.raises(ExportRefused, match="user_id"):
+        main(["enabled_journeys", sample, "--export", str(tmp_path)])

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from caretrail.operators.audits import ChecksFailed
+from caretrail.operators.cohort import Selection
 from caretrail.operators.roster import RosterFilter
 from caretrail.plans.reports.queries import unit_statistics_report
 from caretrail.plans.roster.queries import roster_summary_export
@@ -76,7 +77,9 @@ def test_the_unit_report_exports_all_its_tables(spark, sample, tmp_path):
 
 
 def test_the_unit_report_takes_a_selection(spark, sample):
-    summary = unit_statistics_report(spark, sample, cities=["São Belquirão", "Valdorim-Açu"], units=["UBS CENTRAL"])
+    summary = unit_statistics_report(
+        spark, sample, selection=Selection(["São Belquirão", "Valdorim-Açu"], ["UBS CENTRAL"])
+    )
     expected = keyed(by_definition(sample, "headline_kpis"), "selection", "participants")["BOTH"]
     assert keyed(summary, "ubs_name", "participants") == {"UBS CENTRAL": expected}
 
