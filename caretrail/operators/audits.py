@@ -11,7 +11,7 @@ from warnings import warn
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caretrail.functions.measures import total
+from caretrail.functions.measures import named, total
 from caretrail.functions.times import instant, utc_date
 from caretrail.functions.vocabularies import INSTRUMENTS
 from caretrail.operators.cohort import ADHERENT, NON_ADHERENT, Domains, copies
@@ -23,6 +23,7 @@ from caretrail.operators.layer import MARTS, CuratedLayer
 from caretrail.operators.marts import SCOPE, UNAVAILABLE_METRICS
 from caretrail.operators.reshape import as_rows, side_by_side, stack_labelled, stack_sources, stitch
 from caretrail.sources.payloads import USER
+from caretrail.sources.tables import literal_table
 
 # Columns without which the cohort cannot be split, and contact columns that it should not have.
 REQUIRED_COHORT_COLUMNS = ("user_id", "protocol_status")
@@ -131,26 +132,29 @@ def cutoff_audit(users: DataFrame, cutoffs: Sequence[datetime]) -> DataFrame:
     """How each cutoff divides the raw and the curated users, and how many suspects it lets through."""
     flagged = flag_suspect_records(with_fields(users, USER, "created_at", *SUSPECT_FIELDS))
     layers = {"RAW": F.lit(True), "CURATED": is_participant()}
-    cases = [(layer, member, instant(cutoff)) for layer, member in layers.items() for cutoff in cutoffs]
-    rows = flagged.select(
-        "created_at", "test_invalid_flag", "is_test_record", as_rows(("layer", "is_member", "cutoff"), cases)
-    )
-    every_case = users.sparkSession.range(1, numPartitions=1).select(
-        as_rows(("layer", "cutoff"), [(layer, cutoff) for layer, _, cutoff in cases])
-    )
-    is_recent = F.col("created_at") >= F.col("cutoff")
+    traits = {
+        "earliest": "min(created_at)",
+        "latest": "max(created_at)",
+        "latest_flagged": "max(created_at) FILTER (WHERE test_invalid_flag)",
+        "undated": "bool_or(created_at IS NULL)",
+        "test_true": "bool_or(is_test_record)",
+        "test_false": "bool_or(NOT is_test_record)",
+        "test_null": "bool_or(is_test_record IS NULL)",
+    }
     counts = {
-        "users": F.lit(True),
-        "before_cutoff": ~is_recent,
-        "from_cutoff": is_recent,
-        "undated": F.isnull("created_at"),
-        "flagged_from_cutoff": is_recent & F.col("test_invalid_flag"),
-        "test_true": F.col("is_test_record"),
-        "test_false": ~F.col("is_test_record"),
-        "test_null": F.isnull("is_test_record"),
+        "users": "count(document_id)",
+        "before_cutoff": "count_if(earliest < cutoff)",
+        "from_cutoff": "count_if(latest >= cutoff)",
+        "undated": "count_if(undated)",
+        "flagged_from_cutoff": "count_if(latest_flagged >= cutoff)",
+        **{name: f"count_if({name})" for name in ("test_true", "test_false", "test_null")},
     }
-    grouped = stack_sources(rows, every_case).groupBy("layer", utc_date("cutoff").alias("cutoff_date"))
-    return grouped.agg(*(F.count_if(F.col("is_member") & counted).alias(name) for name, counted in counts.items()))
+    members = flagged.select("*", as_rows(("layer", "is_member"), list(layers.items()))).where("is_member")
+    per_user = members.groupBy("layer", "document_id").agg(*named(traits))
+    # A row without a user keeps a layer that has none.
+    every_layer = literal_table(users.sparkSession, [(layer,) for layer in layers], "layer string")
+    cases = stack_sources(per_user, every_layer).withColumn("cutoff", F.explode(F.array(*map(instant, cutoffs))))
+    return cases.groupBy("layer", utc_date("cutoff").alias("cutoff_date")).agg(*named(counts))
 
 
 def denominator_waterfall(users: DataFrame, units: DataFrame, current_scores: DataFrame, cutoff: datetime) -> DataFrame:

@@ -6,15 +6,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretrail.functions.times import in_utc
-from caretrail.operators import changelog, facts, marts
+from caretrail.operators import facts, marts
 from caretrail.operators.curation import PARTICIPANT, UNIT
-from caretrail.operators.layer import PARSERS, CuratedLayer
-from caretrail.operators.reshape import stack_sources
+from caretrail.operators.layer import CuratedLayer
 from caretrail.plans.inputs import open_layer, open_store
 from caretrail.settings import AS_OF, REPORTING_WEEKS
-from caretrail.sources.documents import read_changes, read_stored
-from caretrail.sources.workspace import materialize, run_together
+from caretrail.sources.documents import STORED_COLLECTIONS, read_changes, read_stored
+from caretrail.sources.workspace import materialize
+from caretrail.streaming.backfill import backfill_weeks, filed_weeks
 
 
 def mart_unit_monitoring(spark: SparkSession, source: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -25,7 +24,8 @@ def mart_unit_monitoring(spark: SparkSession, source: str, as_of: datetime = AS_
 
 def mart_project_management(spark: SparkSession, source: str, as_of: datetime = AS_OF) -> DataFrame:
     """Per city and for the programme: funnel counts, active units, data quality and days to the app."""
-    return _project_mart(_open(spark, source), as_of)
+    layer = _open(spark, source)
+    return marts.mart_project_management(layer.unit_totals(as_of), layer.units, layer.overdue_sessions, as_of)
 
 
 def mart_metric_export(spark: SparkSession, source: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -43,37 +43,13 @@ def weekly_mart_backfill(
 ) -> DataFrame:
     """File the management mart as it stood at each of ``weeks``, and return all weeks in ``target``.
 
-    Each week is its own partition and its own commit, so a run that stopped continues with the
-    missing weeks. With ``rebuild``, the given weeks are replaced even if present; others stay.
+    Weeks that are filed already are kept, unless ``rebuild`` is set.
     """
     store = open_store(spark, target, "weekly")
-    partitions = {f"mart_project_management/period_end_date={week.date()}": week for week in sorted(map(in_utc, weeks))}
-    filed = store.snapshot()
-    missing = {name: week for name, week in partitions.items() if rebuild or name not in filed}
-    moments = list(missing.values())
-
-    def history(collection: str) -> DataFrame:
-        stored, log = (
-            PARSERS[collection](read(spark, source, collection), *changelog.CHANGE_ORDER, "operation")
-            for read in (read_stored, read_changes)
-        )
-        return materialize(changelog.versions_over_time(stored, log, moments))
-
-    # Every document version is parsed and placed in time once, however many weeks are built.
-    versions = dict(zip(PARSERS, run_together(spark, history, PARSERS), strict=True)) if missing else {}
-
-    def file_week(name: str) -> None:
-        documents = {
-            collection: changelog.documents_at(rows, moments.index(missing[name]))
-            for collection, rows in versions.items()
-        }
-        documents["users"] = materialize(changelog.one_per_id(documents["users"]))
-        with store.transaction() as draft:
-            draft.replace(name, _project_mart(CuratedLayer.from_documents(documents.get), missing[name]))
-
-    run_together(spark, file_week, missing)
-    filed = store.snapshot()
-    return stack_sources(*(filed.read(name) for name in filed.names() if name.startswith("mart_project_management/")))
+    stored = {name: read_stored(spark, source, name) for name in STORED_COLLECTIONS}
+    logs = {name: read_changes(spark, source, name) for name in STORED_COLLECTIONS}
+    backfill_weeks(stored, logs, store, weeks, rebuild)
+    return filed_weeks(store.snapshot())
 
 
 def participant_facts(spark: SparkSession, source: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -185,10 +161,6 @@ def _open(spark: SparkSession, source: str) -> CuratedLayer:
     return open_layer(spark, source, shared=["users", "journeys"])
 
 
-def _project_mart(layer: CuratedLayer, as_of: datetime) -> DataFrame:
-    return marts.mart_project_management(layer.unit_totals(as_of), layer.units, layer.overdue_sessions, as_of)
-
-
 def _activity_totals(spark: SparkSession, source: str, as_of: datetime = AS_OF) -> DataFrame:
     layer = open_layer(spark, source, shared=["users"])
     activity = facts.activity_facts(layer.journeys, layer.sessions, as_of)

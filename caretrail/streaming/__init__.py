@@ -1,4 +1,4 @@
-"""Jobs that follow the change logs with Structured Streaming.
+"""Jobs that follow the change logs with Structured Streaming, or replay them.
 
 No change is ever too late to count, so there are no watermarks, and Spark's state store would grow
 without bound. Each job keeps what it must remember in tables of its store instead, and writes only

@@ -1,29 +1,40 @@
+import multiprocessing
 import os
 from pathlib import Path
 
 import pytest
 
-from caretrail.session import build_session
 from tests.awkward import awkward_tables
-from tests.support import configured, write_source
+from tests.background import run_jobs
+from tests.support import configured, start_session, write_source
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "local[*]",
-        {
-            "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            # No result may depend on the time zone or the JVM's default charset, so both are unusual here.
-            "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
-            "spark.sql.session.timeZone": "America/Sao_Paulo",
-        },
-    )
-    session.sparkContext.setLogLevel("OFF")
-    return session
+    return start_session(tmp_path_factory.mktemp("spark"))
+
+
+def pytest_collection_modifyitems(items):
+    """The tests that wait for the second process go last."""
+    items.sort(key=lambda item: "outcome" in item.fixturenames)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def background_jobs(request, tmp_path_factory):
+    """Start at once on the jobs of all selected tests that use ``outcome``."""
+    wanted = [item.callspec.params for item in request.session.items if "outcome" in item.fixturenames]
+    cases = [(request.getfixturevalue(case["tables"]), case["name"]) for case in wanted]
+    if not cases:
+        yield None
+        return
+    with multiprocessing.get_context("spawn").Pool(1) as pool:
+        yield pool.apply_async(run_jobs, (tmp_path_factory.mktemp("background"), cases))
+
+
+@pytest.fixture
+def outcome(request, background_jobs, tables, name):
+    """What the job ``name`` gave on the source folder of the fixture ``tables``."""
+    return background_jobs.get(timeout=1800)[request.getfixturevalue(tables), name]
 
 
 @pytest.fixture(scope="session")

@@ -12,11 +12,12 @@ from threading import Lock
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from caretrail.operators.layer import PARSERS, CuratedLayer
 from caretrail.plans import crosscheck
+from caretrail.session import build_session
 from caretrail.sources.documents import ENVELOPE, LOGGED_COLLECTIONS, STORED_COLLECTIONS
 from caretrail.sources.tables import SNAPSHOT
 from caretrail.sources.workspace import materialize
@@ -54,6 +55,23 @@ _event_numbers = count()
 _database_lock = Lock()
 
 
+def start_session(scratch: Path) -> SparkSession:
+    spark = build_session(
+        "local[*]",
+        {
+            "spark.driver.memory": "4g",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.checkpoint.dir": str(scratch / "shared"),
+            "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+            # No result may depend on the time zone or the JVM's default charset, so both are unusual here.
+            "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
+            "spark.sql.session.timeZone": "America/Sao_Paulo",
+        },
+    )
+    spark.sparkContext.setLogLevel("OFF")
+    return spark
+
+
 @contextmanager
 def configured(spark, settings: dict[str, str]):
     """Apply settings that the test session does not otherwise set."""

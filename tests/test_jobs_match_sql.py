@@ -1,13 +1,11 @@
 """Every job with a SQL definition gives the same rows, on sample, awkward and empty tables."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from caretrail.plans import catalog, crosscheck
 from tests.support import assert_same, by_definition
 
-JOBS = {name: job for name, job in catalog.jobs().items() if name in crosscheck.definitions()}
+JOBS = [name for name in catalog.jobs() if name in crosscheck.definitions()]
 
 # Nodes that would mean all pairs of rows, or a row-by-row trip through Python.
 FORBIDDEN_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
@@ -25,28 +23,12 @@ LISTINGS = {
 }
 
 
-@pytest.fixture(scope="module")
-def outcomes(request, spark):
-    """The selected cases run side by side, since one small job leaves most cores idle."""
-
-    def run(source: str, name: str):
-        result = JOBS[name](spark, source)
-        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString(), by_definition(source, name)
-
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(6) as pool:
-        yield {
-            (case["tables"], case["name"]): pool.submit(run, request.getfixturevalue(case["tables"]), case["name"])
-            for case in cases
-        }
-        pool.shutdown(cancel_futures=True)
-
-
 @pytest.mark.parametrize("name", JOBS)
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
-def test_job_matches_its_definition(outcomes, tables, name):
-    actual, plan, expected = outcomes[tables, name].result()
-    assert_same(actual, expected)
+def test_job_matches_its_definition(request, outcome, tables, name):
+    actual, plan, error = outcome
+    assert error is None, error
+    assert_same(actual, by_definition(request.getfixturevalue(tables), name))
     assert actual.num_rows or tables == "empty"
     assert name not in LISTINGS or actual.sort_by(LISTINGS[name]) == actual
     assert not [node for node in FORBIDDEN_NODES if node in plan]

@@ -1,6 +1,7 @@
 """Streamed results equal their batch definitions, whatever the order, the batches and the restarts."""
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -32,11 +33,15 @@ STREAMS = [
 ]
 
 
-def run_in_three_deliveries(spark, job, folder, monkeypatch):
-    """Deliver the shuffled logs in thirds. The second run stops after its commit, so that its batch is replayed."""
-    tables = awkward_tables(seed=11)
+@pytest.fixture(scope="module")
+def streamed(spark, tmp_path_factory):
+    """The source, and each job's store and result after the shuffled logs have come in thirds.
+
+    The second run of each job stops right after its commit, so that the third replays that batch.
+    """
+    folder, tables = tmp_path_factory.mktemp("streamed"), awkward_tables(seed=11)
     logs = {name: tables.pop(name) for name in list(tables) if name.endswith("_changelog")}
-    source, target = write_source(folder / "source", **tables), str(folder / "target")
+    source, jobs = write_source(folder / "source", **tables), [*STREAMS, "incremental_refresh"]
     create_text = files.create_text
 
     def commit_and_stop(*arguments):
@@ -46,24 +51,26 @@ def run_in_three_deliveries(spark, job, folder, monkeypatch):
     for third in range(3):
         for name, rows in logs.items():
             deliver(source, name, rows[third::3])
-        if third == 1:
-            with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up stop"):
+        with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor() as pool:
+            if third == 1:
                 patch.setattr(files, "create_text", commit_and_stop)
-                job(spark, source, target)
-        else:
-            result = job(spark, source, target)
-    return source, TableStore(spark, target), result
+            runs = {name: pool.submit(getattr(queries, name), spark, source, str(folder / name)) for name in jobs}
+        for run in runs.values():
+            assert "made-up stop" in str(run.exception()) if third == 1 else run.exception() is None
+    return source, {name: (TableStore(spark, str(folder / name)), run.result()) for name, run in runs.items()}
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_a_stream_equals_its_definition(spark, tmp_path, monkeypatch, name):
-    source, store, result = run_in_three_deliveries(spark, getattr(queries, name), tmp_path, monkeypatch)
+def test_a_stream_equals_its_definition(streamed, name):
+    source, jobs = streamed
+    store, result = jobs[name]
     assert store.snapshot().number >= 3
     assert_same(result, by_definition(source, name))
 
 
-def test_the_refresh_equals_a_full_rebuild(spark, tmp_path, monkeypatch):
-    source, store, result = run_in_three_deliveries(spark, queries.incremental_refresh, tmp_path, monkeypatch)
+def test_the_refresh_equals_a_full_rebuild(streamed):
+    source, jobs = streamed
+    store, result = jobs["incremental_refresh"]
     assert_same(result, store.read("mart_unit_monitoring"))
     for name in (*CURATED_TABLES, *MARTS):
         assert_same(store.read(name), after_merge(source, name, REFRESH_AS_OF))
