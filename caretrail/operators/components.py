@@ -22,10 +22,16 @@ def connected_groups(memberships: DataFrame, item: str, value: str) -> DataFrame
     """
     pairs = memberships.select(F.col(item).alias("node"), F.col(value).alias("value"))
     anchored = with_group_totals(pairs, "value", ["node"], parent=(F.min, "node"))
-    links = materialize(anchored.where(F.col("node") != F.col("parent")).select("node", "parent").distinct())
+    stars = contract_to_stars(anchored.where(F.col("node") != F.col("parent")).select("node", "parent").distinct())
+    return stars.select(F.col("node").alias(item), F.col("parent").alias("group_id"))
+
+
+def contract_to_stars(links: DataFrame) -> DataFrame:
+    """From links of a ``node`` to a smaller ``parent``, one link per node to the least node of its group."""
+    links = materialize(links)
     while not _are_stars(links):
         links = materialize(_small_star(materialize(_large_star(links))))
-    return links.select(F.col("node").alias(item), F.col("parent").alias("group_id"))
+    return links
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -16,15 +16,15 @@ from caretrail.sources.workspace import materialize
 # A lookup table up to this size is broadcast.
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
-# A larger one is copied this many times, so that a hot key is joined by as many tasks.
-LOOKUP_COPIES = 256
-
 # A hot group is split into at most this many pieces.
 GROUP_PIECES = 4096
 
 # A key with no more rows than this is not worth splitting.
 ROWS_PER_PIECE = 10_000
 
+# Only this many of the largest keys are split; any other key has a negligible share of the rows.
+MAX_HOT_KEYS = 100_000
+
 _SALT = "_salt"
 
 
@@ -34,32 +34,44 @@ def lookup_join(
     """Inner- or left-join a much smaller table on a key that is skewed in ``rows``, such as the care unit.
 
     The lookup is computed and measured now. If it is small it is broadcast, and ``rows`` is not
-    shuffled at all. Beyond that, a salt taken from ``spread_by`` splits each key.
+    shuffled at all. Beyond that, it is a ``hot_key_join``.
     """
     lookup = materialize(lookup)
     size = lookup.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
     if size <= MAX_BROADCAST_BYTES:
         joined = rows.join(F.broadcast(lookup), key, how)
     else:
-        copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_COPIES - 1))))
-        salted = rows.withColumn(_SALT, _salt(spread_by, LOOKUP_COPIES))
-        joined = salted.join(grows_with_data(copies), [key, _SALT], how)
+        joined = hot_key_join(rows, lookup, key, spread_by, how)
     return joined.select(*rows.columns, *(name for name in lookup.columns if name != key))
 
 
-def hot_key_join(rows: DataFrame, parents: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
-    """Inner-join a large table with one row per key, such as the participants, salting only the hot keys.
+def hot_key_join(
+    rows: DataFrame,
+    parents: DataFrame,
+    key: str,
+    spread_by: Sequence[str],
+    how: str = "inner",
+    rows_per_piece: int | None = None,
+) -> DataFrame:
+    """Inner- or left-join a large table with few rows per key, such as the participants, salting only hot keys.
 
-    ``rows`` is read twice: its keys are counted first, and each is split according to its size.
+    ``rows`` is read twice: its keys are counted first, and each is split according to its size. Only
+    the parents of those keys are copied. The broadcast list of them is ``MAX_HOT_KEYS`` hashes at most.
     """
-    sizes = rows.groupBy(key).agg(F.ceil(F.count("*") / ROWS_PER_PIECE).alias("_pieces"))
-    hot = materialize(sizes.where(F.col("_pieces") > 1))
-    pieces = F.least(F.coalesce("_pieces", F.lit(1)), F.lit(GROUP_PIECES))
-    salted = lookup_join(rows, hot, key, spread_by, "left").withColumn(_SALT, _salt(spread_by, pieces))
-    copies = lookup_join(parents, hot, key, [key], "left").withColumn(
-        _SALT, F.explode(F.sequence(F.lit(0), pieces - 1))
+    # The same value must hash alike on both sides.
+    key_hash = F.xxhash64(F.col(key).cast(rows.schema[key].dataType.simpleString()))
+    hot = materialize(
+        rows.groupBy(key_hash.alias("_hash"))
+        .agg(F.ceil(F.count("*") / (rows_per_piece or ROWS_PER_PIECE)).alias("_pieces"))
+        .where(F.col("_pieces") > 1)
+        .orderBy(F.desc("_pieces"), "_hash")
+        .limit(MAX_HOT_KEYS)
     )
-    return salted.join(grows_with_data(copies), [key, _SALT]).drop("_pieces", _SALT)
+    pieces = F.least(F.coalesce("_pieces", F.lit(1)), F.lit(GROUP_PIECES)).cast("int")
+    rows, parents = (side.withColumn("_hash", key_hash).join(F.broadcast(hot), "_hash", "left") for side in (rows, parents))
+    salted = rows.withColumn(_SALT, _salt(spread_by, pieces)).drop("_hash", "_pieces")
+    copies = parents.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1))).drop("_hash", "_pieces")
+    return salted.join(copies.hint("merge"), [key, _SALT], how).drop(_SALT)
 
 
 def with_group_totals(
