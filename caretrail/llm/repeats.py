@@ -174,10 +174,14 @@ def _index_segments(segments: pa.Table, min_length: int) -> pa.RecordBatch:
     subtree = np.concatenate([[0], np.cumsum(common[:-1] == 0)])
     telling = (common[:-1] > 0) & ((preceding[1:] != preceding[:-1]) | (preceding[1:] == _NO_BYTE))
     scanned = np.isin(subtree, subtree[:-1][telling])
-    owners, offsets = owners[scanned], offsets[scanned]
     intervals = list(left_diverse_intervals(common[scanned].tolist(), preceding[scanned].tolist()))
     repeat_lengths, firsts, lasts = np.array(intervals, np.int64).reshape(-1, 3).T
 
+    # From here on, a suffix that stands twice counts once.
+    is_distinct = np.diff(order[scanned], prepend=-1) != 0
+    owners, offsets = owners[scanned][is_distinct], offsets[scanned][is_distinct]
+    firsts, lasts = (is_distinct.cumsum()[bound] - 1 for bound in (firsts, lasts))
+
     # Spell out the members of each interval. Its source is the occurrence that comes first in the corpus.
     members = lasts - firsts + 1
     heads = members.cumsum() - members

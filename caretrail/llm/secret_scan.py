@@ -49,8 +49,8 @@ CLASSES = (
 
 # Candidates that can look random and are no secrets.
 ALLOW_LIST = (
-    r"^(?:[A-Z]?[a-z]++[0-9]*+(?![A-Za-z])|[A-Z]++[0-9]*+(?![A-Za-z])|[0-9]++(?![A-Za-z])|[+/_=-])++$",  # words, paths
-    r"^(?:[A-Z]{0,5}[a-z]{3,}+[0-9]{0,4}+|[A-Z][a-z](?=[A-Z][a-z]{3}|$)|[/_=-])++$",  # camel-case names
+    r"^(?:(?:[A-Z]?[a-z]++|[A-Z]++|[0-9])[0-9]*+(?![A-Za-z])|[+/_=-])++$",  # words, numbers and paths
+    r"^(?:[A-Z]{0,5}[a-z]{3,}+[0-9]{0,4}+|(?=[AEIOU]|.[aeiouy])[A-Z][a-z]{1,2}+|[/_=-])++$",  # camel-case names
     r"^\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}$",  # UUIDs
     r"^sha(?:1|256|384|512)-",  # integrity digests
     r"(?i)example|placeholder|changeme|dummy|abcdefgh|12345678",  # stand-ins and alphabets
