@@ -9,12 +9,14 @@ placement is final, so documents stream through and only the level array stays i
 import math
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from caretrail.llm.corpus import one_row_per_id
 from caretrail.llm.tokens import END_ID, document_encoder
@@ -24,8 +26,11 @@ SEQUENCE_TOKENS = 2048
 # Documents are dealt by hash into streams of about this many, and each stream is packed by one task.
 STREAM_DOCUMENTS = 8192
 
-_PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
-_DOCUMENTS_PER_BATCH = 512
+_PIECES = pa.schema(
+    dict.fromkeys(("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset"), pa.int64())
+    | {"ids": pa.binary()}
+)
+_PIECES_PER_BATCH = 1024
 
 
 class SumOfSquaresPacker:
@@ -79,35 +84,26 @@ def pack_documents(
     """
     encode = document_encoder(docs.sparkSession, tokenizer_path, end_id)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def place_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         packer = SumOfSquaresPacker(sequence_tokens)
         first_sequence = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for first in range(0, batch.num_rows, _DOCUMENTS_PER_BATCH):
-                pieces = []
-                for doc in batch.slice(first, _DOCUMENTS_PER_BATCH).to_pylist():
-                    ids = encode(doc["text"])
-                    total = len(ids) // 4
-                    for start in range(0, total, sequence_tokens):
-                        length = min(sequence_tokens, total - start)
-                        window, offset = packer.place(length)
-                        pieces.append(
-                            {
-                                "doc_id": doc["doc_id"],
-                                "start": start,
-                                "length": length,
-                                "doc_tokens": total,
-                                "sequence_id": first_sequence + window,
-                                "offset": offset,
-                                "ids": ids[4 * start : 4 * (start + length)],
-                            }
-                        )
-                yield pa.RecordBatch.from_pylist(pieces)
-
-    texts = one_row_per_id(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"])):
+                total = len(ids) // 4
+                for start in range(0, total, sequence_tokens):
+                    length = min(sequence_tokens, total - start)
+                    window, offset = packer.place(length)
+                    piece = ids[4 * start : 4 * (start + length)]
+                    yield doc_id, start, length, total, first_sequence + window, offset, piece
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pieces in batched(place_pieces(batches), _PIECES_PER_BATCH):
+            yield pa.record_batch(list(zip(*pieces)), _PIECES)
+
+    texts = one_row_per_id(docs).select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     streams = max(1, math.ceil(texts.count() / stream_documents))
     dealt = texts.repartition(streams, "doc_id").sortWithinPartitions(F.xxhash64("doc_id"), "doc_id")
-    return dealt.mapInArrow(pack, _PIECES)
+    return dealt.mapInArrow(pack, from_arrow_schema(_PIECES))
 
 
 def assemble_sequences(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, pad_id: int = 0) -> DataFrame:

@@ -31,6 +31,8 @@ BLOCK_BITS = 512
 SHARD_SCHEMA = """shard long, n_tokens long, doc_ids array<long>, doc_tokens array<long>,
     alphabet binary, planes binary, ranks binary"""
 
+# Planes are built and undone this many tokens at a time, which keeps the work in the processor's cache.
+_STEP_TOKENS = 2**15
 _LOW_BITS = np.array([2**count - 1 for count in range(65)], np.uint64)
 
 
@@ -53,9 +55,14 @@ class WaveletMatrix:
         levels = max(len(alphabet) - 1, 1).bit_length()
         packed = np.zeros((levels, (len(ids) // BLOCK_BITS + 1) * BLOCK_BITS // 8), np.uint8)
         for level in range(levels):
-            bits = codes & (1 << (levels - 1 - level)) != 0
-            packed[level, : (len(ids) + 7) // 8] = np.packbits(bits, bitorder="little")
-            codes = np.concatenate([codes.compress(~bits), codes.compress(bits)])
+            zeros, ones = [], []
+            for first in range(0, len(ids), _STEP_TOKENS):
+                some = codes[first : first + _STEP_TOKENS]
+                bits = some & (1 << (levels - 1 - level)) != 0
+                packed[level, first // 8 : (first + len(some) + 7) // 8] = np.packbits(bits, bitorder="little")
+                zeros.append(some.compress(~bits))
+                ones.append(some.compress(bits))
+            np.concatenate(zeros + ones, out=codes)
         planes = packed.view("<u8").reshape(levels, -1, BLOCK_BITS // 64)
         ones = np.bitwise_count(planes).sum(axis=2)
         return cls(len(ids), alphabet, planes, (ones.cumsum(axis=1) - ones).astype("<u4"))
@@ -116,14 +123,17 @@ class WaveletMatrix:
 
     def decode(self) -> np.ndarray:
         """All ids in order, by undoing the partitions from the last plane to the first."""
-        codes = np.zeros(self.size, np.min_scalar_type(len(self.alphabet)))
-        for weight, plane in enumerate(self.planes[::-1]):
-            bits = np.unpackbits(plane.view(np.uint8), count=self.size, bitorder="little").view(bool)
-            zeros = np.flatnonzero(~bits)
-            restored = np.empty_like(codes)
-            restored[zeros] = codes[: len(zeros)]
-            restored[np.flatnonzero(bits)] = codes[len(zeros) :] | (1 << weight)
-            codes = restored
+        codes, restored = np.zeros((2, self.size), np.min_scalar_type(len(self.alphabet)))
+        for weight, level in enumerate(reversed(range(len(self.planes)))):
+            plane, cursors = self.planes[level].view(np.uint8).ravel(), [0, self.zeros(level)]
+            codes[cursors[1] :] |= 1 << weight
+            for first in range(0, self.size, _STEP_TOKENS):
+                some = restored[first : first + _STEP_TOKENS]
+                bits = np.unpackbits(plane[first // 8 :], count=len(some), bitorder="little").view(bool)
+                for bit, places in enumerate((np.flatnonzero(~bits), np.flatnonzero(bits))):
+                    some[places] = codes[cursors[bit] : cursors[bit] + len(places)]
+                    cursors[bit] += len(places)
+            codes, restored = restored, codes
         return self.alphabet[codes]
 
     def _code_bits(self, token_id: int) -> list[int]:
@@ -161,9 +171,9 @@ def write_token_shards(
         shard = TaskContext.get().partitionId() << 32
         pending, size = {}, 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                pending[doc_id] = encode(text.as_py())
-                size += len(pending[doc_id]) // 4
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"])):
+                pending[doc_id] = ids
+                size += len(ids) // 4
                 if size >= shard_tokens:
                     yield _shard_row(shard, pending)
                     shard, pending, size = shard + 1, {}, 0
@@ -172,7 +182,7 @@ def write_token_shards(
 
     (
         one_row_per_id(docs)
-        .select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
+        .select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id")
         .mapInArrow(build_shards, SHARD_SCHEMA)

@@ -1,28 +1,35 @@
 """Turn documents into token ids inside tasks, for the token shards and for packing."""
 
 import os
-import re
 import struct
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 
-# A Python worker remembers the ids of this many words, about 100 MB, and then starts afresh.
-REMEMBERED_WORDS = 690_000
+# A Python worker remembers the ids of the first words that it meets, which take about 40 bytes each.
+REMEMBERED_WORDS = 1_500_000
+
+# Texts are encoded this many bytes at a time.
+STEP_BYTES = 4 * 2**20
 
 # Latin letters with closing punctuation: the many spellings of one word share its entry.
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
-_PROBE = " The cat's  TWO\tnaïve Écoles,\r\n\nsat 42 times... (x_y) <|endoftext|> done? \x0b\x0cYes! "
+_PLAIN_WORD = r"^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,;:!?]?$"
+_CLOSING = ".,;:!?"
+_PROBE = " The cat's  TWO\tnaïve Écoles,\r\n\nsat à día 42 times... (x_y) <|endoftext|> done? \x0b\x0cYes! "
 
 
 def document_encoder(
     spark: SparkSession, tokenizer_path: str | None = None, end_id: int = END_ID
-) -> Callable[[bytes | None], bytes]:
-    """A function for tasks, from a UTF-8 text to its ids and ``end_id`` as little-endian 32-bit integers.
+) -> Callable[[pa.StringArray], Iterator[bytes]]:
+    """A function for tasks, from texts to each one's ids and ``end_id`` as little-endian 32-bit integers.
 
     The tokenizer file, by default the one in the folder ``TOKENIZER_DIR``, is read here and broadcast.
     No special tokens are added, and a null text counts as empty.
@@ -34,39 +41,70 @@ def document_encoder(
     tokenizer = Tokenizer.from_file(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    by_word = _encode_words(tokenizer, {}, _PROBE.encode()) == _encode(tokenizer, _PROBE)
+    probe = pa.array([_PROBE])
+    by_word = _encode_by_word(tokenizer, {}, probe) == _encode_whole(tokenizer, probe)
     end = struct.pack("<I", end_id)
     # A worker keeps its copy of a broadcast value between tasks, and so the words that it has seen.
     shared = spark.sparkContext.broadcast((tokenizer, {}))
 
-    def encode(text: bytes | None) -> bytes:
-        own_tokenizer, known = shared.value
-        if by_word:
-            return _encode_words(own_tokenizer, known, text or b"") + end
-        return _encode(own_tokenizer, (text or b"").decode(errors="replace")) + end
+    def encode(texts: pa.StringArray) -> Iterator[bytes]:
+        own_tokenizer, memory = shared.value
+        texts = texts.fill_null("")
+        steps = pc.binary_length(texts).to_numpy().cumsum() // STEP_BYTES
+        for first, count in zip(*np.unique(steps, return_index=True, return_counts=True)[1:]):
+            some = texts.slice(first, count)
+            encoded = _encode_by_word(own_tokenizer, memory, some) if by_word else _encode_whole(own_tokenizer, some)
+            yield from (ids.as_py() + end for ids in encoded)
 
     return encode
 
 
-def _encode(tokenizer: Tokenizer, text: str) -> bytes:
-    ids = tokenizer.encode(text, add_special_tokens=False).ids
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
-def _encode_words(tokenizer: Tokenizer, known: dict[bytes, bytes], text: bytes) -> bytes:
-    recall = known.get
-
-    def learn(word: bytes) -> bytes:
-        spelling = word.decode(errors="replace")
-        plain = _PLAIN_WORD.fullmatch(spelling)
-        if plain and plain[1].lower() != spelling:
-            parts = (plain[1].lower().encode(), plain[2].encode())
-            ids = b"".join([recall(part) or learn(part) for part in parts if part])
-        else:
-            ids = _encode(tokenizer, spelling)
-        if len(known) >= REMEMBERED_WORDS:
-            known.clear()
-        known[word] = ids
-        return ids
-
-    return b"".join([recall(word) or learn(word) for word in text.split()])
+def _encode_whole(tokenizer: Tokenizer, texts: pa.StringArray) -> pa.BinaryArray:
+    encoded = (tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist())
+    return pa.array([struct.pack(f"<{len(ids)}I", *ids) for ids in encoded], pa.binary())
+
+
+def _encode_by_word(tokenizer: Tokenizer, memory: dict, texts: pa.StringArray) -> pa.BinaryArray:
+    """Each distinct spelling is a lower-case word, possibly empty, and a rest that is encoded the ordinary way."""
+    split = pc.ascii_split_whitespace(texts)
+    occurrences = split.flatten().dictionary_encode()
+    spellings = occurrences.dictionary
+    is_plain = pc.match_substring_regex(spellings, _PLAIN_WORD)
+    letters = pc.ascii_rtrim(spellings, _CLOSING)
+    closing = pc.if_else(pc.equal(letters, spellings), "", pc.utf8_slice_codeunits(spellings, -1))
+    words = pc.if_else(is_plain, pc.utf8_lower(letters), "").dictionary_encode()
+    rests = pc.if_else(is_plain, closing, spellings).dictionary_encode()
+    ids = pc.binary_join_element_wise(
+        _recall(words, memory.setdefault("words", {}), partial(_encode_plain, tokenizer)),
+        _recall(rests, memory.setdefault("rests", {}), partial(_encode_whole, tokenizer)),
+        b"",
+    )
+    return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(occurrences.indices)), b"")
+
+
+def _encode_plain(tokenizer: Tokenizer, words: pa.StringArray) -> pa.BinaryArray:
+    """Lower-case words need no normalising, and ASCII ones no respelling, so they go straight to the model."""
+    tokenize, pre_tokenizer, encoded = tokenizer.model.tokenize, tokenizer.pre_tokenizer, []
+    for word in words.to_numpy(zero_copy_only=False):
+        piece = word if word.isascii() or not pre_tokenizer else pre_tokenizer.pre_tokenize_str(word)[0][0]
+        ids = [token.id for token in tokenize(piece)]
+        encoded.append(struct.pack(f"<{len(ids)}I", *ids))
+    return pa.array(encoded, pa.binary())
+
+
+def _recall(strings: pa.DictionaryArray, memory: dict, encode: Callable[[pa.Array], pa.Array]) -> pa.BinaryArray:
+    """The ids of each string. Only those that ``memory`` lacks are encoded, and added while there is room."""
+    known = pa.chunked_array(memory.setdefault("strings", [pa.array([""])]))
+    known_ids = pa.chunked_array(memory.setdefault("ids", [pa.array([b""])]))
+    wanted_as = pc.index_in(known, strings.dictionary)
+    recalled = wanted_as.drop_null().to_numpy()
+    is_new = np.ones(len(strings.dictionary), bool)
+    is_new[recalled] = False
+    new = strings.dictionary.filter(is_new)
+    new_ids = encode(new)
+    if len(new) and len(known) < REMEMBERED_WORDS:
+        memory["strings"].append(new)
+        memory["ids"].append(new_ids)
+
+    found = pa.concat_arrays([*known_ids.filter(wanted_as.is_valid()).chunks, new_ids])
+    return found.take(np.argsort(np.concatenate([recalled, np.flatnonzero(is_new)]))).take(strings.indices)
