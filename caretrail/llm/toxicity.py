@@ -182,17 +182,17 @@ def train_toxicity_model(
     """Fit on at most ``max_training_rows`` of the labelled documents, chosen by a hash of their id.
 
     ``labels`` has ``doc_id`` and ``toxic``. A null in either drops the label, and of conflicting labels
-    the toxic one counts. A null text counts as empty. Copies and near copies count once, so that a
+    the toxic one counts. A null text counts as empty. Copies, and most near copies, count once, so that a
     much-copied document cannot put its whole vocabulary into the lexicon. ``seed_words`` are always in
     it. The trees see all folds but the first, which is kept for calibration if it can be spared.
     """
 
-    @F.arrow_udf("long")
-    def family(texts: pa.Array) -> pa.Array:
-        """The least hash of any five consecutive words, on which near copies mostly agree."""
+    @F.arrow_udf("array<long>")
+    def extreme_hashes(texts: pa.Array) -> pa.Array:
+        """The least and the greatest hash of any five consecutive words. Near copies mostly agree on one."""
         sequences = (text.as_py().split() or [""] for text in texts)
-        least = [gram_hashes(words, min(len(words), 5)).view(np.int64).min() for words in sequences]
-        return pa.array(least, pa.int64())
+        hashes = (gram_hashes(words, min(len(words), 5)).view(np.int64) for words in sequences)
+        return pa.array([[own.min(), own.max()] for own in hashes], pa.list_(pa.int64()))
 
     chosen = (
         labels.dropna(subset=["doc_id", "toxic"])
@@ -205,8 +205,10 @@ def train_toxicity_model(
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
         .select("label", F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
-        .withColumn("family", family("text"))
-        .groupBy("family", "label")
+        .withColumn("hashes", extreme_hashes("text"))
+        .groupBy("label", F.col("hashes")[0])
+        .agg(F.max("text").alias("text"), F.max_by(F.col("hashes")[1], "text").alias("family"))
+        .groupBy("label", "family")
         .agg(F.max("text").alias("text"))
         .select("label", F.pmod(F.xxhash64("family"), F.lit(FOLDS)).alias("fold"), "text"),
         "toxicity-examples",
