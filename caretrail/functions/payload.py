@@ -17,6 +17,7 @@ default charset is not UTF-8.
 """
 
 import re
+import secrets
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 from functools import lru_cache, reduce
@@ -31,7 +32,8 @@ from caretrail.functions.times import from_epoch_parts, from_epoch_seconds
 Shape = str | dict | list
 _TEXT = "string"
 
-_COMPLETE = "_complete"
+# A word that no payload contains, so that none can imitate the wrapper in which it is parsed.
+_SEAL = f"_{secrets.token_hex(8)}"
 _MISMATCH = "_mismatch"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _MISMATCH}
 
@@ -48,6 +50,9 @@ _INNER_MARK = rf'(?<=[:,\[]")=(?!{_STRING}":)'
 # Leaf text that from_json may have rendered itself: an object, an array or a floating-point number.
 _MAYBE_RENDERED = r'^(?:[{\[]|-?\d++\.\d++(?:E-?\d++)?\z|"-?Infinity"\z)'
 
+# The one integer that from_json respells.
+_NEGATIVE_ZERO = r"-0\s*+(?:[,}\]]|\z)"
+
 
 @dataclass(frozen=True)
 class _Node:
@@ -74,7 +79,8 @@ class _Node:
         may_be_scalar = ~first.rlike(r"[{\[]") | self.payload.contains(F.concat(F.lit('"'), first))
         marked = F.call_function("get_json_object", _mark_scalars(self.payload), self._json_path())
         as_written = F.get(F.regexp_extract_all(marked, F.lit("(?s)^=(.*)")), 0)
-        return F.when(~self.value.rlike(_MAYBE_RENDERED), self.value).when(may_be_scalar, as_written)
+        doubtful = self.value.rlike(_MAYBE_RENDERED) | ((self.value == "0") & self.payload.rlike(_NEGATIVE_ZERO))
+        return F.when(~doubtful, self.value).when(may_be_scalar, as_written)
 
     def json(self, opening: str) -> Column:
         """The JSON text of an object or array that starts with the given bracket."""
@@ -224,7 +230,7 @@ def payload_columns(fields: tuple[tuple[str, Field], ...]) -> Column:
     Catalyst pushes no filter through a generator, so later filters cannot repeat the parse.
     """
     shapes = {
-        column: _shape_of(field for _, field in fields if field.column == column)
+        column: _merge(_shape_of(field for _, field in fields if field.column == column), {_SEAL: _TEXT})
         for column in dict.fromkeys(field.column for _, field in fields)
     }
 
@@ -238,19 +244,29 @@ def payload_columns(fields: tuple[tuple[str, Field], ...]) -> Column:
 def _parse(shapes: dict[str, Shape]) -> Column:
     """A struct with each JSON column parsed to its shape, or null where the column is not valid JSON."""
 
-    def is_sound(row: Column) -> Column:
-        return row[_COMPLETE].isNotNull() & row[_MISMATCH].isNull()
-
     def parse(json: Column, members: dict[str, Shape]) -> Column:
-        return F.from_json(json, _ddl({**members, _COMPLETE: _TEXT, _MISMATCH: _TEXT}), _STRICT_JSON)
+        arrays = {column + _SEAL: [shape] for column, shape in members.items()}
+        return F.from_json(json, _ddl({**arrays, _MISMATCH: _TEXT}), _STRICT_JSON)
+
+    def is_sound(row: Column, column: str, shape: Shape) -> Column:
+        follower = F.get(row[column + _SEAL], 1)
+        seal = follower if shape == _TEXT else follower[_SEAL]
+        return row[_MISMATCH].isNull() & seal.endswith(column + _SEAL)
 
     def carefully(column: str) -> Column:
+        def read(row: Column) -> Column:
+            return F.when(is_sound(row, column, _TEXT), _by_level(F.get(row[column + _SEAL], 0), shapes[column]))
+
         # Anything matches a text member, so here a mismatch can only be a syntax error.
-        validated = parse(_mark_scalars(_wrap([column])), {column: _TEXT})
-        return _bind(validated, lambda row: F.when(is_sound(row), _by_level(row[column], shapes[column])))
+        return _bind(parse(_mark_scalars(_wrap({column: _TEXT})), {column: _TEXT}), read)
 
     def checked(row: Column) -> Column:
-        return F.struct(*(F.when(is_sound(row), row[name]).otherwise(carefully(name)).alias(name) for name in shapes))
+        return F.struct(
+            *(
+                F.when(is_sound(row, name, shape), F.get(row[name + _SEAL], 0)).otherwise(carefully(name)).alias(name)
+                for name, shape in shapes.items()
+            )
+        )
 
     return _bind(parse(_wrap(shapes), shapes), checked)
 
@@ -270,16 +286,18 @@ def _by_level(marked: Column, shape: Shape) -> Column:
     return scalar.otherwise(F.regexp_replace(marked, _INNER_MARK, ""))
 
 
-def _wrap(columns: Iterable[str]) -> Column:
-    """The JSON columns as the members of one object, so that one parser reads them all.
+def _wrap(shapes: dict[str, Shape]) -> Column:
+    """One object for one parser, with an array per JSON column: the column's text and then a seal.
 
-    Spark's parsers ignore what follows the first value. The closing member is reached only if
-    nothing does.
+    Spark's parsers ignore what follows the first value. Here the seal is the second element only if the
+    text is exactly one valid value. Text that closes its array early can name neither a seal nor a member.
     """
-    members = [
-        part for name in columns for part in (F.lit(f'"{name}":'), F.coalesce(name, F.lit("null")), F.lit(","))
-    ]
-    return F.concat(F.lit("{"), *members, F.lit(f'"{_COMPLETE}":""}}'))
+    parts = []
+    for column, shape in shapes.items():
+        seal = f'"{column}{_SEAL}"' if shape == _TEXT else f'{{"{_SEAL}":"{column}{_SEAL}"}}'
+        opening = "," if parts else "{"
+        parts += [F.lit(f'{opening}"{column}{_SEAL}":['), F.coalesce(column, F.lit("null")), F.lit(f",{seal}]")]
+    return F.concat(*parts, F.lit("}"))
 
 
 def _mark_scalars(json: Column) -> Column:

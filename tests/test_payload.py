@@ -28,7 +28,7 @@ def read_values(spark, kind, cases: dict) -> dict:
 
 
 def test_text_is_the_scalar_as_written(spark):
-    numbers = ["7", "2.0", "1.50", "1e2", "-1.5E-9", "12345678.5", "1e999", "1" * 45]
+    numbers = ["7", "0", "-0", "2.0", "1.50", "1e2", "-1.5E-9", "12345678.5", "1e999", "1" * 45]
     cases = {number: number for number in numbers} | {
         "true": "true",
         '" padded "': " padded ",
@@ -122,6 +122,22 @@ def test_a_broken_column_does_not_spoil_the_others(spark):
     assert keyed(flatten_documents(rows, fields), "position", *fields) == {1: (None, "kept")}
 
 
+def test_text_after_a_payload_makes_it_invalid_and_reaches_no_other_column(spark):
+    # Made-up payloads that try to continue the JSON around them.
+    tails = [',"z":{}', ',"path_params":{"a":"other"}', '],"path_params":[{"a":"other"}', ",{}", "]", "}", '],"z":["', " x"]
+    cases = [(number, '{"a":"x"}' + tail, '{"a":"kept"}') for number, tail in enumerate(tails)]
+    rows = literal_table(spark, cases, "position long, json_data string, path_params string")
+    fields = {"own": payload.text("a"), "readable": payload.is_object(), "parent": payload.text("a").of("path_params")}
+    assert set(keyed(flatten_documents(rows, fields), "position", *fields).values()) == {(None, False, "kept")}
+
+
+@settings(max_examples=5, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.lists(st.sampled_from([*',:[]{}" 1', '"a"', '"json_data"'])).map("".join), min_size=100, max_size=150))
+def test_only_white_space_may_follow_a_payload(spark, tails):
+    found = read(spark, payload.text("a"), ['{"a": "x"}' + tail for tail in tails])
+    assert found == [None if tail.strip() else "x" for tail in tails]
+
+
 def test_a_field_after_a_very_long_text_is_found(spark):
     note = 'a \\"quoted\\" 1.5, ' * 20_000
     documents = [f'{{"note": "{note}", "a": 1.50, "b": {shape}}}' for shape in ("{}", "3")]
