@@ -1,16 +1,9 @@
 """Aggregates and ratios. An empty count is 0; a mean or a rate of nothing is null."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def named(measures: Mapping[str, str]) -> list[Column]:
-    """Columns from a table of names and SQL expressions."""
-    return [F.expr(f"{expression} AS {name}") for name, expression in measures.items()]
-
-
 def total(count: Column | str) -> Column:
     """The sum of partial counts, 0 over no rows."""
     return F.coalesce(F.sum(count), F.lit(0))

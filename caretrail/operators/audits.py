@@ -11,7 +11,7 @@ from warnings import warn
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caretrail.functions.measures import named, total
+from caretrail.functions.measures import total
 from caretrail.functions.times import instant, utc_date
 from caretrail.functions.vocabularies import INSTRUMENTS
 from caretrail.operators.cohort import ADHERENT, NON_ADHERENT, Domains, copies
@@ -132,29 +132,29 @@ def cutoff_audit(users: DataFrame, cutoffs: Sequence[datetime]) -> DataFrame:
     """How each cutoff divides the raw and the curated users, and how many suspects it lets through."""
     flagged = flag_suspect_records(with_fields(users, USER, "created_at", *SUSPECT_FIELDS))
     layers = {"RAW": F.lit(True), "CURATED": is_participant()}
-    traits = {
-        "earliest": "min(created_at)",
-        "latest": "max(created_at)",
-        "latest_flagged": "max(created_at) FILTER (WHERE test_invalid_flag)",
-        "undated": "bool_or(created_at IS NULL)",
-        "test_true": "bool_or(is_test_record)",
-        "test_false": "bool_or(NOT is_test_record)",
-        "test_null": "bool_or(is_test_record IS NULL)",
-    }
-    counts = {
-        "users": "count(document_id)",
-        "before_cutoff": "count_if(earliest < cutoff)",
-        "from_cutoff": "count_if(latest >= cutoff)",
-        "undated": "count_if(undated)",
-        "flagged_from_cutoff": "count_if(latest_flagged >= cutoff)",
-        **{name: f"count_if({name})" for name in ("test_true", "test_false", "test_null")},
-    }
-    members = flagged.select("*", as_rows(("layer", "is_member"), list(layers.items()))).where("is_member")
-    per_user = members.groupBy("layer", "document_id").agg(*named(traits))
+    traits = [
+        F.min("created_at").alias("earliest"),
+        F.max("created_at").alias("latest"),
+        F.max(F.when(F.col("test_invalid_flag"), F.col("created_at"))).alias("latest_flagged"),
+        F.bool_or(F.isnull("created_at")).alias("undated"),
+        F.bool_or("is_test_record").alias("test_true"),
+        F.bool_or(~F.col("is_test_record")).alias("test_false"),
+        F.bool_or(F.isnull("is_test_record")).alias("test_null"),
+    ]
+    counts = [
+        F.count("document_id").alias("users"),
+        F.count_if(F.col("earliest") < F.col("cutoff")).alias("before_cutoff"),
+        F.count_if(F.col("latest") >= F.col("cutoff")).alias("from_cutoff"),
+        F.count_if("undated").alias("undated"),
+        F.count_if(F.col("latest_flagged") >= F.col("cutoff")).alias("flagged_from_cutoff"),
+        *(F.count_if(name).alias(name) for name in ("test_true", "test_false", "test_null")),
+    ]
+    members = flagged.select("*", as_rows(("layer", "is_member"), list(layers.items()))).where(F.col("is_member"))
+    per_user = members.groupBy("layer", "document_id").agg(*traits)
     # A row without a user keeps a layer that has none.
     every_layer = literal_table(users.sparkSession, [(layer,) for layer in layers], "layer string")
     cases = stack_sources(per_user, every_layer).withColumn("cutoff", F.explode(F.array(*map(instant, cutoffs))))
-    return cases.groupBy("layer", utc_date("cutoff").alias("cutoff_date")).agg(*named(counts))
+    return cases.groupBy("layer", utc_date("cutoff").alias("cutoff_date")).agg(*counts)
 
 
 def denominator_waterfall(users: DataFrame, units: DataFrame, current_scores: DataFrame, cutoff: datetime) -> DataFrame:

@@ -58,15 +58,13 @@ def winning_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
     """The rows to upsert into ``state``: each document's newest change, if it is newer than the state.
 
     Deletions are among them and must stay in the state, or a late update would revive the document.
-    ``previous_id`` is the id that the state had for it. The state's payloads are not read.
+    The state's payloads are not read.
     """
-    known = state.select(
-        DOCUMENT, change_version().alias("known"), "merge_action", F.col("document_id").alias("previous_id")
-    )
+    known = state.select(DOCUMENT, change_version().alias("known"), "merge_action")
     candidates = newest_changes(changes.drop("old_data")).join(known, DOCUMENT, "left")
     winners = candidates.where(F.isnull("known") | (change_version() > F.col("known")))
     action = F.when(F.col("merge_action").isin("KEPT", "UPDATED"), "UPDATED").otherwise("INSERTED")
-    return winners.withColumn("merge_action", action).select(*state.columns, "previous_id")
+    return winners.withColumn("merge_action", action).select(*state.columns)
 
 
 def one_per_id(users: DataFrame) -> DataFrame:

@@ -102,6 +102,11 @@ def cur_health_unit(users: DataFrame) -> DataFrame:
     return normalize_text(distinct, labels).withColumn("health_unit_status", F.lit("ACTIVE"))
 
 
+def journey_owner() -> Column:
+    """The owner of a parsed journey. Exports have lost ``path_params`` before; without it, the path names them."""
+    return F.when(F.isnull("path_params"), owner_from_path("document_name")).otherwise(F.col("owner_param"))
+
+
 def cur_journey(journeys: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per journey document with an id and an owner, who need not be a participant."""
     return filter_valid_keys(_owned_journeys(journeys, *JOURNEY_FIELDS, *keep), [PARTICIPANT]).select(
@@ -226,11 +231,9 @@ def _resolved_by_document() -> Column:
 
 
 def _owned_journeys(journeys: DataFrame, *fields: str) -> DataFrame:
-    """Journey exports have lost ``path_params`` before; without it, the path names the owner."""
     if "path_params" not in journeys.columns:
         journeys = journeys.withColumn("path_params", F.lit(None).cast("string"))
-    owner = F.when(F.isnull("path_params"), owner_from_path("document_name")).otherwise(F.col("owner_param"))
-    return with_fields(journeys, JOURNEY, "owner_param", *fields).withColumn(PARTICIPANT, owner)
+    return with_fields(journeys, JOURNEY, "owner_param", *fields).withColumn(PARTICIPANT, journey_owner())
 
 
 def _screening_scores(users: DataFrame) -> DataFrame:

@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caretrail.functions.bands import MART_RANGES
-from caretrail.functions.measures import named
-from caretrail.functions.times import days_between, instant
+from caretrail.functions.times import instant, utc_date
 from caretrail.operators.curation import JOURNEY_KEY, PARTICIPANT, UNIT
 from caretrail.operators.reshape import grows_with_data, stitch
 from caretrail.operators.skew import lookup_join
@@ -51,28 +50,49 @@ def is_abandoned() -> Column:
     return F.col("journey_status") == "INACTIVE"
 
 
-def journey_facts(journeys: DataFrame, sessions: DataFrame) -> DataFrame:
-    """One row per owner and journey id found among journeys or sessions.
+def last_active_day() -> Column:
+    """The day on which an active curated journey was last used. An undated one stays recent for ever."""
+    return F.when(is_active(), F.coalesce(utc_date("journey_updated_at"), F.lit("9999-12-31").cast("date")))
+
+
+def is_recent(day: Column | str, as_of: datetime) -> Column:
+    """Whether a day lies no more than ``IDLE_DAYS`` before the as-of date."""
+    return F.datediff(utc_date(instant(as_of)), day) <= IDLE_DAYS
+
+
+def session_facts(sessions: DataFrame) -> DataFrame:
+    """The one pass over curated sessions: a row per owner, journey id and ``overdue_session``.
+
+    That is the id of a session with the status OVERDUE, and null for all others together.
+    """
+    overdue_id = F.when(F.col("session_status") == "OVERDUE", F.col("session_document_id"))
+    completed_number = F.when(F.col("is_completed"), F.col("session_number")).otherwise(0)
+    return sessions.groupBy(*JOURNEY_KEY, overdue_id.alias("overdue_session")).agg(
+        F.count("*").alias("session_count"),
+        F.bool_or(F.col("session_number") >= 1).alias("has_baseline"),
+        F.max(completed_number).alias("max_completed_session_number"),
+    )
+
+
+def journey_facts(journeys: DataFrame, worked: DataFrame) -> DataFrame:
+    """One row per owner and journey id found among journeys or in ``worked``, their ``session_facts``.
 
     A journey is complete when the last session that it reached, not its final one, is completed.
     """
-    reached = {
-        "journey_count": "count(*)",
-        "expected_last_session_number": "max(last_session_number)",
-        "active": "bool_or(journey_status = 'ACTIVE')",
-        "active_undated": "bool_or(journey_status = 'ACTIVE' AND journey_updated_at IS NULL)",
-        "last_active_access": "max(journey_updated_at) FILTER (WHERE journey_status = 'ACTIVE')",
-        "abandoned": "bool_or(journey_status = 'INACTIVE')",
-        "first_access": "min(journey_updated_at)",
-    }
-    worked = {
-        "session_count": "count(*)",
-        "has_baseline": "bool_or(session_number >= 1)",
-        "max_completed_session_number": "max(if(is_completed, session_number, 0))",
-    }
-    per_journey = journeys.groupBy(*JOURNEY_KEY).agg(*named(reached))
-    joined = per_journey.join(sessions.groupBy(*JOURNEY_KEY).agg(*named(worked)), JOURNEY_KEY, "full")
-    return joined.withColumn("is_complete", is_complete())
+    reached = journeys.groupBy(*JOURNEY_KEY).agg(
+        F.count("*").alias("journey_count"),
+        F.max("last_session_number").alias("expected_last_session_number"),
+        F.bool_or(is_active()).alias("active"),
+        F.max(last_active_day()).alias("last_active_day"),
+        F.bool_or(is_abandoned()).alias("abandoned"),
+        F.min("journey_updated_at").alias("first_access"),
+    )
+    done = worked.groupBy(*JOURNEY_KEY).agg(
+        F.sum("session_count").alias("session_count"),
+        F.bool_or("has_baseline").alias("has_baseline"),
+        F.max("max_completed_session_number").alias("max_completed_session_number"),
+    )
+    return reached.join(done, JOURNEY_KEY, "full").withColumn("is_complete", is_complete())
 
 
 def is_complete() -> Column:
@@ -83,38 +103,42 @@ def is_complete() -> Column:
 
 def journey_completion(participants: DataFrame, journeys: DataFrame, sessions: DataFrame) -> DataFrame:
     """For each journey of a participant, whether the last session reached has been completed."""
-    pairs = journey_facts(journeys, sessions).dropna(subset="journey_count")
+    pairs = journey_facts(journeys, session_facts(sessions)).dropna(subset="journey_count")
     return facts_with_unit(pairs, participants).select(
         *JOURNEY_KEY, UNIT, "expected_last_session_number", "max_completed_session_number", "is_complete"
     )
 
 
-def activity_facts(journeys: DataFrame, sessions: DataFrame, as_of: datetime) -> DataFrame:
-    """Per owner, counts and flags from their journeys and sessions; null for the kind that they lack."""
-    recent = F.col("active_undated") | (days_between("last_active_access", instant(as_of)) <= IDLE_DAYS)
-    measures = {
-        **{name: f"sum({name})" for name in ("journey_count", "session_count")},
-        **{name: f"bool_or({name})" for name in ("has_baseline", "active", "abandoned")},
-        "completed_journeys": "count_if(is_complete)",
-        "first_access": "min(first_access)",
-    }
-    per_owner = journey_facts(journeys, sessions).groupBy(PARTICIPANT)
-    return per_owner.agg(*named(measures), F.bool_or(recent).alias("active_last_week"))
+def activity_facts(journeys: DataFrame, worked: DataFrame, as_of: datetime) -> DataFrame:
+    """Per owner, counts and flags from their journeys and ``session_facts``; null for the kind that they lack."""
+    return (
+        journey_facts(journeys, worked)
+        .groupBy(PARTICIPANT)
+        .agg(
+            *(F.sum(name).alias(name) for name in ("journey_count", "session_count")),
+            *(F.bool_or(name).alias(name) for name in ("has_baseline", "active", "abandoned")),
+            F.count_if("is_complete").alias("completed_journeys"),
+            F.min("first_access").alias("first_access"),
+            F.max("last_active_day").alias("last_active_day"),
+        )
+        .withColumn("active_last_week", is_recent("last_active_day", as_of))
+    )
 
 
 def score_facts(scores: DataFrame) -> DataFrame:
     """Per owner, additive measures of their scores: counts, and sums and band counts of the screening."""
-    measures = {
-        "score_count": "count(*)",
-        "has_form_score": "bool_or(score_source = 'FORM_INITIAL')",
-        "score_quality_warning_count": "count_if(score_quality_flag != 'OK')",
-    }
+    is_screening = F.col("score_source") == "FORM_INITIAL"
+    measures = [
+        F.count("*").alias("score_count"),
+        F.bool_or(is_screening).alias("has_form_score"),
+        F.count_if(F.col("score_quality_flag") != "OK").alias("score_quality_warning_count"),
+    ]
     for instrument, prefix in MART_PREFIXES.items():
-        value = f"if(score_source = 'FORM_INITIAL' AND score_type = '{instrument}', score_value, NULL)"
-        measures |= {f"{prefix}_sum": f"sum({value})", f"{prefix}_count": f"count({value})"}
+        value = F.when(is_screening & (F.col("score_type") == instrument), F.col("score_value"))
+        measures += [F.sum(value).alias(f"{prefix}_sum"), F.count(value).alias(f"{prefix}_count")]
         for band, (low, high) in MART_RANGES[instrument].items():
-            measures[f"{prefix}_{band}_count"] = f"count_if({value} >= {low} AND {value} <= double('{high}'))"
-    return scores.groupBy(PARTICIPANT).agg(*named(measures))
+            measures.append(F.count_if(value.between(low, high)).alias(f"{prefix}_{band}_count"))
+    return scores.groupBy(PARTICIPANT).agg(*measures)
 
 
 def participant_facts(participants: DataFrame, *per_owner: DataFrame) -> DataFrame:

@@ -2,14 +2,13 @@
 
 from collections.abc import Callable
 from datetime import datetime
-from functools import cache
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame
 
 from caretrail.operators import curation, facts, marts
 from caretrail.operators.flatten import with_fields
 from caretrail.sources.payloads import JOURNEY, SESSION, USER
-from caretrail.sources.tables import literal_table
 from caretrail.sources.workspace import materialize
 
 # Each curated table, with its operator and the collections that it takes.
@@ -51,15 +50,10 @@ PARSERS = {"users": parse_users, "journeys": parse_journeys, "sessions": parse_s
 
 
 class CuratedLayer:
-    """Curated tables, each obtained from ``table(name)`` when it is first used.
+    """Curated tables, each obtained from ``table(name)`` when it is first used."""
 
-    Documents carry no due date, so the sessions curated here are never OVERDUE. For a session table
-    from a source that has due dates, ``marks_overdue`` makes the marts look for that status.
-    """
-
-    def __init__(self, table: Callable[[str], DataFrame], marks_overdue: bool = False):
+    def __init__(self, table: Callable[[str], DataFrame]):
         self.table = cache(table)
-        self.marks_overdue = marks_overdue
 
     @classmethod
     def from_documents(cls, documents: Callable[[str], DataFrame]) -> "CuratedLayer":
@@ -102,16 +96,21 @@ class CuratedLayer:
         """The score table of the reports, which keeps missing values."""
         return self.table("cur_score_d2")
 
+    @cached_property
+    def session_facts(self) -> DataFrame:
+        """The sessions reduced to about one row per journey, once, for the facts and the overdue counts."""
+        return materialize(facts.session_facts(self.sessions))
+
     @property
     def overdue_sessions(self) -> DataFrame:
-        """The participants' sessions that have the status OVERDUE."""
-        if not self.marks_overdue:
-            return literal_table(self.participants.sparkSession, [], marts.SESSION_OWNERS)
-        return marts.overdue_sessions(self.participants, self.sessions)
+        """The owner, unit and ``overdue_session`` id of the participants' sessions with the status OVERDUE."""
+        overdue = self.session_facts.dropna(subset="overdue_session").select(curation.PARTICIPANT, "overdue_session")
+        return facts.facts_with_unit(overdue, self.participants)
 
     def participant_facts(self, as_of: datetime) -> DataFrame:
         """One row per participant with all activity and score facts."""
-        activity = facts.activity_facts(self.journeys, self.sessions, as_of)
+        worked = self.session_facts
+        activity = facts.activity_facts(self.journeys, worked, as_of)
         return facts.participant_facts(self.participants, activity, facts.score_facts(self.scores))
 
     def unit_totals(self, as_of: datetime) -> DataFrame:
@@ -120,10 +119,4 @@ class CuratedLayer:
 
     def marts(self, as_of: datetime) -> dict[str, DataFrame]:
         """The three marts by name. The pass over the curated tables that they share runs now."""
-        totals, overdue = materialize(self.unit_totals(as_of)), self.overdue_sessions
-        built = (
-            marts.mart_unit_monitoring(totals, overdue, as_of),
-            marts.mart_project_management(totals, self.units, overdue, as_of),
-            marts.mart_metric_export(totals, self.units, overdue, as_of),
-        )
-        return dict(zip(MARTS, built, strict=True))
+        return marts.all_marts(materialize(self.unit_totals(as_of)), self.units, self.overdue_sessions, as_of)

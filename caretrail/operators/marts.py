@@ -4,20 +4,20 @@ All are views of ``unit_totals``, the participant facts summed per unit key. Cit
 spellings are joined only to those few totals, never to participants.
 """
 
+import math
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
-from caretrail.functions.measures import named
+from caretrail.functions.measures import percent, total
 from caretrail.functions.times import days_between, in_utc, instant
 from caretrail.operators.curation import PARTICIPANT, UNIT
-from caretrail.operators.facts import BAND_COUNTS, MART_PREFIXES, facts_with_unit, unit_labels
-from caretrail.operators.reshape import as_rows, grows_with_data, stack_sources, stitch
+from caretrail.operators.facts import BAND_COUNTS, MART_PREFIXES, unit_labels
+from caretrail.operators.reshape import as_rows, stack_sources
 
 SCOPE = ["management_scope_type", "management_scope_key"]
-SESSION_OWNERS = f"{PARTICIPANT} string, overdue_session string, {UNIT} string"
 
 # Measures for which the curated layer has no source.
 UNAVAILABLE_METRICS = ("igi_distribution_global", "notifications_global", "chatbot_global", "help_request_global")
@@ -29,61 +29,21 @@ LIMITS_NOTE = (
 _FACT_COUNTS = ("session_count", "journey_count", "score_count")
 _POWERS = range(1, len(_FACT_COUNTS) + 1)
 
-# The measures of the unit mart, in its order, from one row of unit_totals and unit_overdue.
-_SCORE_MEANS = {f"{name}_score_avg_ubs": f"try_divide({name}_sum, {name}_count)" for name in MART_PREFIXES.values()}
-UNIT_MEASURES = {
-    "ubs_name": "ubs_name",
-    "ubs_city": "ubs_city",
-    "participant_count_ubs": "participants",
-    "baseline_completed_count_ubs": "n_has_baseline",
-    "active_participants_ubs": "n_active_last_week",
-    "overdue_sessions_count_ubs": "overdue_sessions_count_ubs",
-    "overdue_participants_count_ubs": "overdue_participants_count_ubs",
-    "abandoned_participants_count_ubs": "n_abandoned",
-    "completed_journeys_count_ubs": "completed_journeys",
-    **_SCORE_MEANS,
-    **{name: f"{name} * unit_rows" for name in BAND_COUNTS},
-    "participant_quality_ok_count": "n_quality_ok",
-    "participant_quality_ok_percent": "try_divide(100 * n_quality_ok, participants)",
-    "score_quality_warning_count": "score_quality_warning_count * unit_rows",
-}
-
-# The measures of the management mart, over the unit totals of a scope. Nothing records eligibility
-# or a download, so a screening score and a first session stand in for them.
-HEAD_COUNT = {"participant_count": "zeroifnull(sum(participants))"}
-FUNNEL_MEASURES = {
-    **HEAD_COUNT,
-    "web_initiated_count": "zeroifnull(sum(participants))",
-    "baseline_completed_count": "zeroifnull(sum(n_has_baseline))",
-    "eligible_count_proxy": "zeroifnull(sum(n_has_form_score))",
-    "app_download_count_proxy": "zeroifnull(sum(n_has_baseline))",
-    "active_in_journey_count": "zeroifnull(sum(n_active))",
-    "abandoned_participants_count": "zeroifnull(sum(n_abandoned))",
-}
-QUALITY_MEASURES = {
-    "data_quality_ok_count": "zeroifnull(sum(n_quality_ok))",
-    "data_quality_ok_percent": "try_divide(100 * sum(n_quality_ok), sum(participants))",
-    "participants_with_score_count": "zeroifnull(sum(n_has_form_score))",
-    "participants_with_score_percent": "try_divide(100 * sum(n_has_form_score), sum(participants))",
-}
-
-# Only a unit that is listed in the directory has a city.
-ACTIVE_UNIT_MEASURES = {
-    "active_ubs_count": "count(ubs_city) FILTER (WHERE n_active > 0)",
-    "total_ubs_count": "count(ubs_city)",
-    "active_ubs_percent": "try_divide(100 * count(ubs_city) FILTER (WHERE n_active > 0), count(ubs_city))",
-}
-
-# The weighted mean also counts a participant once per directory row in the scope and per city of their unit.
-_WEIGHTED_MEAN_DAYS = "try_divide(sum(scope_rows * unit_cities * ({})), sum(scope_rows * unit_cities * ({})))".format(
-    " + ".join(f"pow(unit_rows, {power}) * lag_weighted_days_{power}" for power in _POWERS),
-    " + ".join(f"pow(unit_rows, {power}) * lag_weight_{power}" for power in _POWERS),
-)
-LAG_MEASURES = {
-    "dated_participants": "zeroifnull(sum(n_dated))",
-    "mean_days": "try_divide(sum(lag_days), sum(n_dated))",
-    "weighted_mean_days": _WEIGHTED_MEAN_DAYS,
+_SCORE_MEANS = [f"{prefix}_score_avg_ubs" for prefix in MART_PREFIXES.values()]
+_OVERDUE_COUNTS = ["overdue_sessions_count_ubs", "overdue_participants_count_ubs"]
+
+# The funnel of the management mart, with the unit total that each step sums. Nothing records
+# eligibility or a download, so a screening score and a first session stand in for them.
+FUNNEL_STEPS = {
+    "participant_count": "participants",
+    "web_initiated_count": "participants",
+    "baseline_completed_count": "n_has_baseline",
+    "eligible_count_proxy": "n_has_form_score",
+    "app_download_count_proxy": "n_has_baseline",
+    "active_in_journey_count": "n_active",
+    "abandoned_participants_count": "n_abandoned",
 }
+_QUALITY_SHARES = {"data_quality_ok": "n_quality_ok", "participants_with_score": "n_has_form_score"}
 
 
 def with_access_lag(facts: DataFrame) -> DataFrame:
@@ -93,41 +53,36 @@ def with_access_lag(facts: DataFrame) -> DataFrame:
     score counts n, where u is the number of directory rows of their unit. That is a power of u times
     a factor of their own, so factors are summed per power here and u is applied per unit later.
     """
-    power = " + ".join(f"int({count} > 0)" for count in _FACT_COUNTS)
-    factor = " * ".join(f"double(greatest({count}, 1))" for count in _FACT_COUNTS)
-    parts = {"dated": "lag_days IS NOT NULL"}
+    days = days_between("created_at", "first_access")
+    power = sum((F.col(count) > 0).cast("int") for count in _FACT_COUNTS)
+    factor = math.prod(F.greatest(count, F.lit(1.0)) for count in _FACT_COUNTS)
+    parts = {"lag_days": days, "dated": days.isNotNull()}
     for exponent in _POWERS:
-        applies = f"lag_days IS NOT NULL AND {power} = {exponent}"
-        parts[f"lag_weight_{exponent}"] = f"if({applies}, {factor}, 0)"
-        parts[f"lag_weighted_days_{exponent}"] = f"if({applies}, {factor} * lag_days, 0)"
-    return facts.withColumn("lag_days", days_between("created_at", "first_access")).select("*", *named(parts))
-
+        weight = F.when(days.isNotNull() & (power == exponent), factor)
+        parts[f"lag_weight_{exponent}"] = F.zeroifnull(weight)
+        parts[f"lag_weighted_days_{exponent}"] = F.zeroifnull(weight * days)
+    return facts.withColumns(parts)
 
-def unit_totals(facts: DataFrame, units: DataFrame) -> DataFrame:
-    """Participant facts per unit key: numbers summed, each flag counted as ``n_<flag>``.
 
-    The unit's labels are added. Listed units without participants are kept, with 0 ``participants``.
-    """
-    measures = {"participants": "count(*)"}
+def sum_facts(facts: DataFrame, *keys: str) -> DataFrame:
+    """Participant facts per key: the ``participants``, each number summed, each flag counted as ``n_<flag>``."""
+    measures = [F.count("*").alias("participants")]
     for field in facts.schema:
         if isinstance(field.dataType, BooleanType):
-            measures[f"n_{field.name}"] = f"count_if({field.name})"
-        elif isinstance(field.dataType, NumericType):
-            measures[field.name] = f"sum({field.name})"
-    sums = facts.groupBy(UNIT).agg(*named(measures))
-    labelled = sums.join(grows_with_data(unit_labels(units)), UNIT, "full")
-    return labelled.fillna({"participants": 0, "unit_rows": 1, "unit_cities": 1})
+            measures.append(F.count_if(field.name).alias(f"n_{field.name}"))
+        elif isinstance(field.dataType, NumericType) and field.name not in keys:
+            measures.append(F.sum(field.name).alias(field.name))
+    return facts.groupBy(*keys).agg(*measures)
 
 
-def session_owners(participants: DataFrame, sessions: DataFrame) -> DataFrame:
-    """The participants with sessions and their unit: one row per ``overdue_session`` id, null for the rest."""
-    overdue_id = F.when(_is_overdue(), F.col("session_document_id"))
-    return facts_with_unit(sessions.select(PARTICIPANT, overdue_id.alias("overdue_session")).distinct(), participants)
+def with_unit_labels(sums: DataFrame, units: DataFrame) -> DataFrame:
+    """Add each unit key's labels. Listed units without participants are kept, with 0 ``participants``."""
+    return sums.join(unit_labels(units), UNIT, "full").fillna({"participants": 0, "unit_rows": 1, "unit_cities": 1})
 
 
-def overdue_sessions(participants: DataFrame, sessions: DataFrame) -> DataFrame:
-    """The rows of ``session_owners`` for sessions with the status OVERDUE."""
-    return session_owners(participants, sessions.where(_is_overdue()))
+def unit_totals(facts: DataFrame, units: DataFrame) -> DataFrame:
+    """Participant facts summed per unit key, with the unit's labels."""
+    return with_unit_labels(sum_facts(facts, UNIT), units)
 
 
 def stamp_period(rows: DataFrame, as_of: datetime) -> DataFrame:
@@ -153,24 +108,11 @@ def unit_participants(totals: DataFrame) -> DataFrame:
     )
 
 
-def unit_baseline(totals: DataFrame) -> DataFrame:
-    """Per unit, the participants who were given a first session, completed or not."""
-    return _unit_measures(totals, "baseline_completed_count_ubs")
-
-
-def unit_active(totals: DataFrame) -> DataFrame:
-    """Per unit, the participants with an active journey that is undated or was used in the last week."""
-    return _unit_measures(totals, "active_participants_ubs")
-
-
-def unit_abandoned(totals: DataFrame) -> DataFrame:
-    """Per unit, the participants with a journey that is switched off. They can be active in another."""
-    return _unit_measures(totals, "abandoned_participants_count_ubs")
-
-
-def unit_completed_journeys(totals: DataFrame) -> DataFrame:
-    """Per unit, the journeys whose last session reached is completed."""
-    return _unit_measures(totals, "completed_journeys_count_ubs")
+def owners_per_unit(participants: DataFrame, rows: DataFrame, measure: str) -> DataFrame:
+    """Per unit with participants, as ``measure``, how many of them own any of ``rows``."""
+    owners = rows.select(PARTICIPANT, F.lit(True).alias("is_owner")).distinct()
+    placed = participants.select(PARTICIPANT, UNIT).join(owners.hint("merge"), PARTICIPANT, "left")
+    return placed.groupBy(UNIT).agg(F.count("is_owner").alias(measure))
 
 
 def unit_score_bands(totals: DataFrame) -> DataFrame:
@@ -179,7 +121,7 @@ def unit_score_bands(totals: DataFrame) -> DataFrame:
 
 
 def unit_overdue(owners: DataFrame) -> DataFrame:
-    """Per unit among ``session_owners``, the distinct ids of overdue sessions and their distinct owners."""
+    """Per unit, the distinct ``overdue_session`` ids and their distinct owners."""
     late_owner = F.when(F.isnotnull("overdue_session"), F.col(PARTICIPANT))
     return owners.groupBy(UNIT).agg(
         F.count_distinct("overdue_session").alias("overdue_sessions_count_ubs"),
@@ -189,7 +131,7 @@ def unit_overdue(owners: DataFrame) -> DataFrame:
 
 def stitch_unit_metrics(totals: DataFrame, overdue: DataFrame) -> DataFrame:
     """All measures of each unit side by side. Missing counts are 0 and missing means null."""
-    return _unit_measures(stitch(totals, [UNIT], unit_overdue(overdue)), *UNIT_MEASURES)
+    return _unit_measures(totals.join(unit_overdue(overdue), UNIT, "left").fillna(0, _OVERDUE_COUNTS))
 
 
 def mart_unit_monitoring(totals: DataFrame, overdue: DataFrame, as_of: datetime) -> DataFrame:
@@ -200,23 +142,29 @@ def mart_unit_monitoring(totals: DataFrame, overdue: DataFrame, as_of: datetime)
 
 def scope_funnel(totals: DataFrame, units: DataFrame, overdue: DataFrame) -> DataFrame:
     """Per city and overall, the participants at each step from sign-up to an active journey."""
-    funnel = _populated_scopes(totals, units, FUNNEL_MEASURES | QUALITY_MEASURES)
+    funnel = _populated_scopes(totals, units, *_funnel_measures(), *_quality_measures())
     return _with_overdue_count(funnel, units, overdue)
 
 
 def scope_days_to_app(totals: DataFrame, units: DataFrame) -> DataFrame:
     """Per city and overall, mean days from sign-up to first journey access: plain, and as the mart weights it."""
-    return _populated_scopes(totals, units, LAG_MEASURES)
+    return _populated_scopes(
+        totals,
+        units,
+        total("n_dated").alias("dated_participants"),
+        F.try_divide(F.sum("lag_days"), F.sum("n_dated")).alias("mean_days"),
+        _weighted_mean_days().alias("weighted_mean_days"),
+    )
 
 
 def scope_active_units(totals: DataFrame, units: DataFrame) -> DataFrame:
     """Per city and overall, the listed units and those with a participant in an active journey."""
-    return _per_scope(_in_scopes(totals.dropna(subset="ubs_city"), units), ACTIVE_UNIT_MEASURES)
+    return _per_scope(_in_scopes(totals.dropna(subset="ubs_city"), units), *_active_unit_measures())
 
 
-def attach_scope_totals(totals: DataFrame, units: DataFrame, measures: dict[str, str] = HEAD_COUNT) -> DataFrame:
-    """Per city with participants and overall: ``measures`` of the totals, and the active and listed units."""
-    return _populated_scopes(totals, units, measures | ACTIVE_UNIT_MEASURES)
+def attach_scope_totals(totals: DataFrame, units: DataFrame) -> DataFrame:
+    """Per city with participants and overall: the head count, and the active and listed units."""
+    return _populated_scopes(totals, units, total("participants").alias("participant_count"), *_active_unit_measures())
 
 
 def mart_project_management(totals: DataFrame, units: DataFrame, overdue: DataFrame, as_of: datetime) -> DataFrame:
@@ -224,16 +172,20 @@ def mart_project_management(totals: DataFrame, units: DataFrame, overdue: DataFr
 
     A participant counts in every city under which their unit is listed, and once overall.
     """
-    measures = FUNNEL_MEASURES | QUALITY_MEASURES | {"avg_days_web_to_app_proxy": _WEIGHTED_MEAN_DAYS}
-    scopes = attach_scope_totals(totals, units, measures)
-    *steps, abandoned = FUNNEL_MEASURES
+    mean_days = _weighted_mean_days().alias("avg_days_web_to_app_proxy")
+    scopes = _populated_scopes(
+        totals, units, *_funnel_measures(), *_active_unit_measures(), *_quality_measures(), mean_days
+    )
+    *steps, abandoned = FUNNEL_STEPS
     mart = _with_overdue_count(scopes, units, overdue).select(
         *SCOPE,
         *steps,
         "overdue_sessions_count",
         abandoned,
-        *ACTIVE_UNIT_MEASURES,
-        *QUALITY_MEASURES,
+        "active_ubs_count",
+        "total_ubs_count",
+        "active_ubs_percent",
+        *(f"{name}_{kind}" for name in _QUALITY_SHARES for kind in ("count", "percent")),
         "avg_days_web_to_app_proxy",
         F.lit(True).alias("time_metric_is_proxy"),
         *_unobservable("notifications", "chatbot", "help_request", "igi"),
@@ -249,9 +201,10 @@ def mart_metric_export(totals: DataFrame, units: DataFrame, overdue: DataFrame,
         ("participant_count_ubs", F.col("participants"), "COUNT", F.col("participants") > 0),
         ("active_participants_ubs", F.col("n_active"), "COUNT", F.col("journey_count") > 0),
         ("overdue_sessions_ubs", F.col("overdue_sessions_count_ubs"), "COUNT", F.col("session_count") > 0),
-        *((name, F.expr(mean), "AVG", has_scores) for name, mean in _SCORE_MEANS.items()),
+        *((name, mean, "AVG", has_scores) for name, mean in _score_means().items()),
     ]
-    per_unit = stitch(totals, [UNIT], unit_overdue(overdue)).select(
+    counted = totals.join(unit_overdue(overdue), UNIT, "left").fillna(0, _OVERDUE_COUNTS)
+    per_unit = counted.select(
         F.lit("UBS").alias("scope_level"), UNIT, "ubs_name", "ubs_city", as_rows(layout, unit_metrics)
     )
 
@@ -262,13 +215,13 @@ def mart_metric_export(totals: DataFrame, units: DataFrame, overdue: DataFrame,
         ("data_quality_ok_percent_global", F.col("data_quality_ok_percent"), "PERCENT", is_global),
         *((name, None, "NA", is_global) for name in UNAVAILABLE_METRICS),
     ]
-    scopes = _populated_scopes(totals, units, HEAD_COUNT | QUALITY_MEASURES)
+    scopes = _populated_scopes(totals, units, total("participants").alias("participant_count"), *_quality_measures())
     per_scope = scopes.select(
         F.col(SCOPE[0]).alias("scope_level"), F.col(SCOPE[1]).alias("ubs_city"), as_rows(layout, scope_metrics)
     )
 
     is_percentage = F.col("metric_unit") == "PERCENT"
-    metrics = stack_sources(per_unit, per_scope).where("applies")
+    metrics = stack_sources(per_unit, per_scope).where(F.col("applies"))
     export = metrics.select(
         "scope_level",
         UNIT,
@@ -288,12 +241,71 @@ def mart_metric_export(totals: DataFrame, units: DataFrame, overdue: DataFrame,
     return stamp_period(export, as_of)
 
 
-def _is_overdue() -> Column:
-    return F.col("session_status") == "OVERDUE"
+def all_marts(totals: DataFrame, units: DataFrame, overdue: DataFrame, as_of: datetime) -> dict[str, DataFrame]:
+    """The three marts by name. Each reads ``totals``, which is best computed beforehand."""
+    return {
+        "mart_unit_monitoring": mart_unit_monitoring(totals, overdue, as_of),
+        "mart_project_management": mart_project_management(totals, units, overdue, as_of),
+        "mart_metric_export": mart_metric_export(totals, units, overdue, as_of),
+    }
+
+
+def _score_means() -> dict[str, Column]:
+    means = (F.try_divide(f"{prefix}_sum", f"{prefix}_count") for prefix in MART_PREFIXES.values())
+    return dict(zip(_SCORE_MEANS, means, strict=True))
 
 
 def _unit_measures(totals: DataFrame, *names: str) -> DataFrame:
-    return totals.where("participants > 0").select(UNIT, *named({name: UNIT_MEASURES[name] for name in names}))
+    """The named measures of the unit mart, or all of them in its order, for the units with participants."""
+    measures = {
+        "ubs_name": F.col("ubs_name"),
+        "ubs_city": F.col("ubs_city"),
+        "participant_count_ubs": F.col("participants"),
+        "baseline_completed_count_ubs": F.col("n_has_baseline"),
+        "active_participants_ubs": F.col("n_active_last_week"),
+        **{name: F.col(name) for name in _OVERDUE_COUNTS},
+        "abandoned_participants_count_ubs": F.col("n_abandoned"),
+        "completed_journeys_count_ubs": F.col("completed_journeys"),
+        **_score_means(),
+        **{name: F.col(name) * F.col("unit_rows") for name in BAND_COUNTS},
+        "participant_quality_ok_count": F.col("n_quality_ok"),
+        "participant_quality_ok_percent": percent("n_quality_ok", "participants"),
+        "score_quality_warning_count": F.col("score_quality_warning_count") * F.col("unit_rows"),
+    }
+    populated = totals.where(F.col("participants") > 0)
+    return populated.select(UNIT, *(measures[name].alias(name) for name in names or measures))
+
+
+def _funnel_measures() -> list[Column]:
+    return [total(count).alias(step) for step, count in FUNNEL_STEPS.items()]
+
+
+def _quality_measures() -> list[Column]:
+    measures = []
+    for name, count in _QUALITY_SHARES.items():
+        share = percent(F.sum(count), F.sum("participants"))
+        measures += [total(count).alias(f"{name}_count"), share.alias(f"{name}_percent")]
+    return measures
+
+
+def _active_unit_measures() -> list[Column]:
+    """Only a unit that is listed in the directory has a city."""
+    active, listed = F.count(F.when(F.col("n_active") > 0, F.col("ubs_city"))), F.count("ubs_city")
+    return [
+        active.alias("active_ubs_count"),
+        listed.alias("total_ubs_count"),
+        percent(active, listed).alias("active_ubs_percent"),
+    ]
+
+
+def _weighted_mean_days() -> Column:
+    """This mean also counts a participant once per directory row in the scope and per city of their unit."""
+
+    def weighted(part: str) -> Column:
+        by_power = sum(F.pow("unit_rows", F.lit(power)) * F.col(f"{part}_{power}") for power in _POWERS)
+        return F.sum(F.col("scope_rows") * F.col("unit_cities") * by_power)
+
+    return F.try_divide(weighted("lag_weighted_days"), weighted("lag_weight"))
 
 
 def _in_scopes(rows: DataFrame, units: DataFrame) -> DataFrame:
@@ -307,22 +319,22 @@ def _in_scopes(rows: DataFrame, units: DataFrame) -> DataFrame:
     per_city = units.groupBy(UNIT, F.col("ubs_city").alias("city")).agg(F.count("*").alias("city_rows"))
     cities = per_city.withColumn("global_rows", carried)
     scopes = [
-        ("CITY", F.col("city"), F.expr("coalesce(city_rows, 1)")),
-        ("GLOBAL", "GLOBAL", F.expr("coalesce(global_rows, 1)")),
+        ("CITY", F.col("city"), F.coalesce("city_rows", F.lit(1))),
+        ("GLOBAL", "GLOBAL", F.coalesce("global_rows", F.lit(1))),
     ]
-    placed = rows.join(grows_with_data(cities), UNIT, "left")
-    return placed.select("*", as_rows((*SCOPE, "scope_rows"), scopes)).where("scope_rows > 0")
+    placed = rows.join(cities, UNIT, "left")
+    return placed.select("*", as_rows((*SCOPE, "scope_rows"), scopes)).where(F.col("scope_rows") > 0)
 
 
-def _per_scope(scoped: DataFrame, measures: dict[str, str]) -> DataFrame:
+def _per_scope(scoped: DataFrame, *measures: Column) -> DataFrame:
     """An empty row is added so that the programme has its row even without participants."""
-    programme = scoped.sparkSession.range(1, numPartitions=1).select(*named(dict.fromkeys(SCOPE, "'GLOBAL'")))
-    return stack_sources(scoped, programme).groupBy(*SCOPE).agg(*named(measures))
+    programme = scoped.sparkSession.range(1, numPartitions=1).select(*(F.lit("GLOBAL").alias(name) for name in SCOPE))
+    return scoped.unionByName(programme, allowMissingColumns=True).groupBy(*SCOPE).agg(*measures)
 
 
-def _populated_scopes(totals: DataFrame, units: DataFrame, measures: dict[str, str]) -> DataFrame:
-    scopes = _per_scope(_in_scopes(totals, units), measures | {"_people": "sum(participants)"})
-    return scopes.where(f"_people > 0 OR {SCOPE[0]} = 'GLOBAL'").drop("_people")
+def _populated_scopes(totals: DataFrame, units: DataFrame, *measures: Column) -> DataFrame:
+    scopes = _per_scope(_in_scopes(totals, units), *measures, F.sum("participants").alias("_people"))
+    return scopes.where((F.col("_people") > 0) | (F.col(SCOPE[0]) == "GLOBAL")).drop("_people")
 
 
 def _with_overdue_count(scopes: DataFrame, units: DataFrame, overdue: DataFrame) -> DataFrame:
@@ -330,7 +342,7 @@ def _with_overdue_count(scopes: DataFrame, units: DataFrame, overdue: DataFrame)
     scope = F.struct(*SCOPE).alias("_scope")
     counts = _in_scopes(overdue.select(UNIT, "overdue_session").distinct(), units).groupBy(scope)
     counted = counts.agg(F.count_distinct("overdue_session").alias("overdue_sessions_count"))
-    return stitch(scopes.select("*", scope), ["_scope"], counted).drop("_scope")
+    return scopes.select("*", scope).join(counted, "_scope", "left").fillna(0, "overdue_sessions_count").drop("_scope")
 
 
 def _unobservable(*subjects: str) -> list[Column]:

@@ -1,7 +1,7 @@
 """Ready-made jobs, by subject. Each takes a session and a source folder and returns a DataFrame.
 
 The source folder holds the raw tables as ``<table>.parquet``. Jobs that need only curated tables
-also take the target of ``publish_layers`` as their source, and then parse no JSON at all.
+also take ``Published(target)`` of ``publish_layers`` as their source, and then parse no JSON at all.
 
 A job that stores tables takes a ``target``. Without one, it writes to a new folder under
 ``spark.checkpoint.dir``.

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretrail.functions import paths
-from caretrail.functions.measures import total
 from caretrail.operators import cohort, exclusions, facts, reports, scores
 from caretrail.operators.curation import PARTICIPANT, UNIT, participant_documents
 from caretrail.operators.reshape import stack_labelled
+from caretrail.operators.skew import repeat_rows
 from caretrail.plans.inputs import open_cohort, open_layer
 from caretrail.settings import AS_OF, COHORT_CUTOFF, FOCUS_CITIES
 from caretrail.sources.documents import read_stored
@@ -49,20 +49,16 @@ def classify_adherence(spark: SparkSession, source: str) -> DataFrame:
 
 
 def split_domains(spark: SparkSession, source: str, cutoff: datetime = COHORT_CUTOFF) -> DataFrame:
-    """The number of rows and of users in each domain of the cohort."""
+    """The cohort's rows by ``domain``: ``adherent``, ``non_adherent``, and ``people`` without session columns."""
     domains = cohort.split_domains(materialize(open_cohort(spark, source, cutoff).counted_rows))
-    sizes = {
-        name: rows.agg(total(cohort.copies(rows)).alias("row_count"), F.count_distinct("user_id").alias("users"))
-        for name, rows in domains._asdict().items()
-    }
-    return stack_labelled("domain", sizes)
+    return repeat_rows(stack_labelled("domain", domains._asdict()).fillna({cohort.COPIES: 1}), cohort.COPIES)
 
 
 def participant_profiles(
     spark: SparkSession, source: str, cutoff: datetime = COHORT_CUTOFF, ids: Sequence[str] = ()
 ) -> DataFrame:
     """One profile per adherent participant, or per given id: unit, gender, current scores and bands."""
-    return cohort.participant_profiles(open_cohort(spark, source, cutoff).users.where("is_adherent"), ids)
+    return cohort.participant_profiles(open_cohort(spark, source, cutoff).users.where(F.col("is_adherent")), ids)
 
 
 def filter_city_unit(

@@ -1,3 +1,8 @@
-SELECT 'adherent' AS domain, count(*) AS row_count, count(DISTINCT user_id) AS users FROM adherent_rows
-UNION ALL SELECT 'non_adherent', count(*), count(DISTINCT user_id) FROM non_adherent_rows
-UNION ALL SELECT 'people', count(*), count(DISTINCT user_id) FROM participant_profiles
+SELECT 'adherent' AS domain, * FROM dashboard_cohort WHERE protocol_status = 'Aderiu'
+UNION ALL BY NAME
+SELECT 'non_adherent' AS domain, * FROM dashboard_cohort WHERE protocol_status = 'Não Aderiu'
+UNION ALL BY NAME
+SELECT 'people' AS domain, * EXCLUDE (session_number, is_completed, completed_date)
+FROM dashboard_cohort
+WHERE protocol_status = 'Aderiu'
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY ubs_name, ubs_city) = 1

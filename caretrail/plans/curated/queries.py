@@ -21,25 +21,27 @@ from caretrail.sources.payloads import JOURNEY, USER
 def publish_layers(spark: SparkSession, source: str, target: str | None = None, as_of: datetime = AS_OF) -> DataFrame:
     """Rebuild the six curated tables and three marts in ``target``; return the size of each as stored.
 
-    All nine replace their earlier versions in one commit and become views of the same name.
+    Once all nine are written, each replaces its earlier version as the plain Parquet folder
+    ``<target>/<name>``, and becomes a view of that name in this session.
     """
     store = open_store(spark, target, "layers")
     layer = curate(spark, source, shared=["users", "journeys"])
     with store.transaction() as draft:
         draft.replace_all({name: layer.table(name) for name in CURATED_TABLES})
-        draft.replace_all(CuratedLayer(draft.read).marts(as_of))
-    published = store.snapshot()
-    published.register_views()
+        draft.replace_all(CuratedLayer(draft.staged.read).marts(as_of))
+    published = {name: store.read(name) for name in (*CURATED_TABLES, *MARTS)}
+    for name, table in published.items():
+        table.createOrReplaceTempView(name)
 
     def size(name: str) -> DataFrame:
-        table = published.read(name)
+        table = published[name]
         return table.agg(
             F.lit("MART" if name in MARTS else "CURATED").alias("layer"),
             F.count("*").alias("row_count"),
             F.lit(len(table.columns)).cast("long").alias("column_count"),
         )
 
-    return stack_labelled("table_name", {name: size(name) for name in (*CURATED_TABLES, *MARTS)})
+    return stack_labelled("table_name", {name: size(name) for name in published})
 
 
 def cur_participant(spark: SparkSession, source: str) -> DataFrame:

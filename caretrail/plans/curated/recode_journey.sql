@@ -7,8 +7,8 @@ SELECT type_text, enabled_text, n,
     CASE WHEN label IN ('GAD', 'ANXIETY', 'ANSIEDADE') THEN 'ANXIETY'
         WHEN label IN ('PHQ', 'DEPRESSION', 'DEPRESSAO', 'DEPRESSÃO') THEN 'DEPRESSION'
         ELSE coalesce(label, 'UNKNOWN') END AS journey_type,
-    coalesce(MAP {'true': 'ACTIVE', 'false': 'INACTIVE'}[switch], 'UNKNOWN') AS journey_status,
-    CASE WHEN upper(type_text) <> label OR label = 'ANSIEDADE' THEN 'OTHER'
-        ELSE coalesce(MAP {'ANXIETY': 'GAD', 'DEPRESSION': 'PHQ'}[journey_type], 'OTHER') END || '_JOURNEY'
-            AS instrument
+    CASE switch WHEN 'true' THEN 'ACTIVE' WHEN 'false' THEN 'INACTIVE' ELSE 'UNKNOWN' END AS journey_status,
+    CASE WHEN upper(type_text) IN ('GAD', 'ANXIETY') THEN 'GAD_JOURNEY'
+        WHEN upper(type_text) IN ('PHQ', 'DEPRESSION', 'DEPRESSAO', 'DEPRESSÃO') THEN 'PHQ_JOURNEY'
+        ELSE 'OTHER_JOURNEY' END AS instrument
 FROM spellings

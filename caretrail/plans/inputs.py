@@ -1,25 +1,30 @@
 """Opening a job's source and target."""
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from caretrail.operators.cohort import Cohort
 from caretrail.operators.curation import participant_units
 from caretrail.operators.flatten import with_fields
-from caretrail.operators.layer import CURATED_TABLES, PARSERS, CuratedLayer
+from caretrail.operators.layer import PARSERS, CuratedLayer
 from caretrail.sources.documents import read_stored
 from caretrail.sources.payloads import USER
 from caretrail.sources.store import TableStore
-from caretrail.sources.workspace import materialize, new_folder, run_together
+from caretrail.sources.workspace import new_folder
+
+
+class Published(str):
+    """The target of ``publish_layers`` or ``incremental_refresh``, given to a job in place of a raw source."""
 
 
 def open_layer(spark: SparkSession, source: str, shared: Sequence[str] = ()) -> CuratedLayer:
-    """The curated layer of ``source``: as published there, or else curated from its raw tables."""
-    published = TableStore(spark, source).snapshot()
-    if all(name in published for name in CURATED_TABLES):
-        return CuratedLayer(published.read)
+    """The curated layer of ``source``: its stored tables if it is marked as ``Published``, else curated now."""
+    if isinstance(source, Published):
+        return CuratedLayer(TableStore(spark, source).read)
     return curate(spark, source, shared)
 
 
@@ -27,11 +32,24 @@ def curate(spark: SparkSession, source: str, shared: Sequence[str] = (), **parse
     """Curate the raw tables of ``source``, reading only those that are used.
 
     Parsing JSON is most of a job's cost. The collections in ``shared`` feed several tables of the job,
-    so they are parsed once, now. ``parsed`` supplies collections that the caller has parsed already.
+    so they are parsed once, into Parquet, from which each reader takes only its own columns. That starts
+    now and runs beside the job's other work. ``parsed`` supplies collections that the caller has parsed.
     """
-    staged = run_together(spark, lambda name: materialize(PARSERS[name](read_stored(spark, source, name))), shared)
-    ready = parsed | dict(zip(shared, staged, strict=True))
-    return CuratedLayer.from_documents(lambda name: ready[name] if name in ready else read_stored(spark, source, name))
+
+    def stage(name: str) -> DataFrame:
+        rows, folder = PARSERS[name](read_stored(spark, source, name)), new_folder(spark, f"parsed-{name}")
+        rows.write.parquet(folder)
+        return spark.read.schema(rows.schema).parquet(folder)
+
+    def documents(name: str) -> DataFrame:
+        if name in staging:
+            return staging[name].result()
+        return parsed[name] if name in parsed else read_stored(spark, source, name)
+
+    pool = ThreadPoolExecutor()
+    staging = {name: pool.submit(inheritable_thread_target(spark)(stage), name) for name in shared}
+    pool.shutdown(wait=False)
+    return CuratedLayer.from_documents(documents)
 
 
 def open_cohort(spark: SparkSession, source: str, cutoff: datetime) -> Cohort:
@@ -47,7 +65,9 @@ def read_participants(spark: SparkSession, source: str) -> DataFrame:
 def shared_users(spark: SparkSession, source: str, *fields: str) -> DataFrame:
     """The user documents of ``source`` with just these fields, parsed once for a job that reads them repeatedly."""
     users = with_fields(read_stored(spark, source, "users"), USER, *fields)
-    return materialize(users.select("document_name", "document_id", *dict.fromkeys(fields)))
+    users, folder = users.select("document_name", "document_id", *dict.fromkeys(fields)), new_folder(spark, "parsed-users")
+    users.write.parquet(folder)
+    return spark.read.schema(users.schema).parquet(folder)
 
 
 def open_store(spark: SparkSession, target: str | None, purpose: str) -> TableStore:

@@ -2,17 +2,18 @@
 
 Each works off the files that have arrived since its last run and returns the stored result. To keep
 one running instead, pass ``every`` (such as ``"15 minutes"``); the call then lasts until the stream stops.
+``buckets`` sets the number of hash partitions when ``target`` is new.
 """
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caretrail.plans.inputs import open_store, read_participants
-from caretrail.settings import FOLLOW_UP_HOURS, REFRESH_AS_OF
-from caretrail.sources.documents import FILES_PER_BATCH, STORED_COLLECTIONS, read_stored, stream_changes
+from caretrail.plans.inputs import open_store
+from caretrail.settings import FOLLOW_UP_HOURS, REFRESH_AS_OF, STREAM_BUCKETS
+from caretrail.sources.documents import FILES_PER_BATCH, STORED_COLLECTIONS, read_stored, stream_changes, table_path
 from caretrail.streaming import activity, followup, refresh, risk_alerts, transitions
+from caretrail.streaming.state import state_buckets
 
 
 def incremental_refresh(
@@ -23,6 +24,7 @@ def incremental_refresh(
     every: str | None = None,
     log_source: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Keep the tables of ``publish_layers`` fresh from the change logs, and return the unit mart.
 
@@ -32,16 +34,17 @@ def incremental_refresh(
     store = open_store(spark, target, "refresh")
     stored = {name: read_stored(spark, source, name) for name in STORED_COLLECTIONS}
     logs = {name: stream_changes(spark, log_source or source, name, files_per_batch) for name in STORED_COLLECTIONS}
-    refresh.refresh_layers(stored, logs, store, as_of, every).awaitTermination()
+    buckets = state_buckets(store, source, buckets)
+    refresh.refresh_layers(stored, logs, store, buckets, as_of, every).awaitTermination()
     return store.read("mart_unit_monitoring")
 
 
 def stream_suicide_risk_alerts(
-    spark: SparkSession, source: str, target: str | None = None, every: str | None = None
+    spark: SparkSession, source: str, target: str | None = None, every: str | None = None, buckets: int = STREAM_BUCKETS
 ) -> DataFrame:
     """One priority alert per form that ever showed suicide-risk answers."""
     store = open_store(spark, target, "risk-alerts")
-    risk_alerts.follow_risk_alerts(stream_changes(spark, source, "users"), store, every).awaitTermination()
+    risk_alerts.follow_risk_alerts(stream_changes(spark, source, "users"), store, every, buckets).awaitTermination()
     return store.read(risk_alerts.ALERTS)
 
 
@@ -50,18 +53,17 @@ def stream_daily_activity(
 ) -> DataFrame:
     """Session changes, completions and active participants per day and care unit."""
     store = open_store(spark, target, "activity")
-    participants = partial(read_participants, spark, source)
     log = stream_changes(spark, source, "sessions")
-    activity.follow_daily_activity(log, participants, store, every).awaitTermination()
+    activity.follow_daily_activity(log, table_path(source, "users_raw_latest"), store, every).awaitTermination()
     return store.read(activity.DAILY)
 
 
 def stream_journey_transitions(
-    spark: SparkSession, source: str, target: str | None = None, every: str | None = None
+    spark: SparkSession, source: str, target: str | None = None, every: str | None = None, buckets: int = STREAM_BUCKETS
 ) -> DataFrame:
     """Dropouts, reactivations and other changes of a journey's status."""
     store = open_store(spark, target, "transitions")
-    transitions.follow_transitions(stream_changes(spark, source, "journeys"), store, every).awaitTermination()
+    transitions.follow_transitions(stream_changes(spark, source, "journeys"), store, every, buckets).awaitTermination()
     return store.read(transitions.TRANSITIONS)
 
 

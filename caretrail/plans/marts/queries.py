@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from caretrail.operators import facts, marts
 from caretrail.operators.curation import PARTICIPANT, UNIT
-from caretrail.operators.layer import CuratedLayer
+from caretrail.operators.layer import CURATION, CuratedLayer
+from caretrail.operators.skew import hot_key_join
 from caretrail.plans.inputs import open_layer, open_store
 from caretrail.settings import AS_OF, REPORTING_WEEKS
 from caretrail.sources.documents import STORED_COLLECTIONS, read_changes, read_stored
 from caretrail.sources.workspace import materialize
-from caretrail.streaming.backfill import backfill_weeks, filed_weeks
+from caretrail.streaming.backfill import WEEKLY_MART, backfill_weeks
 
 
 def mart_unit_monitoring(spark: SparkSession, source: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -49,7 +50,7 @@ def weekly_mart_backfill(
     stored = {name: read_stored(spark, source, name) for name in STORED_COLLECTIONS}
     logs = {name: read_changes(spark, source, name) for name in STORED_COLLECTIONS}
     backfill_weeks(stored, logs, store, weeks, rebuild)
-    return filed_weeks(store.snapshot())
+    return store.read(WEEKLY_MART)
 
 
 def participant_facts(spark: SparkSession, source: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -73,8 +74,10 @@ def participant_with_unit(spark: SparkSession, source: str) -> DataFrame:
 
 def facts_with_unit(spark: SparkSession, source: str, table: str = "cur_journey") -> DataFrame:
     """The rows of ``cur_journey``, ``cur_session`` or ``cur_score_v1`` that belong to a participant, with the unit."""
-    layer = open_layer(spark, source)
-    return facts.facts_with_unit(layer.table(table), layer.participants)
+    _, collections = CURATION[table]
+    layer = open_layer(spark, source, shared=collections)
+    rows = layer.table(table)
+    return hot_key_join(rows, layer.participants.select(PARTICIPANT, UNIT), PARTICIPANT, rows.columns)
 
 
 def first_journey_access(spark: SparkSession, source: str) -> DataFrame:
@@ -96,28 +99,38 @@ def stamp_period(spark: SparkSession, source: str, as_of: datetime = AS_OF) -> D
 
 def unit_baseline(spark: SparkSession, source: str) -> DataFrame:
     """Per unit, the participants who were given a first session."""
-    return marts.unit_baseline(_activity_totals(spark, source))
+    layer = open_layer(spark, source)
+    numbered = layer.sessions.where(F.col("session_number") >= 1)
+    return marts.owners_per_unit(layer.participants, numbered, "baseline_completed_count_ubs")
 
 
 def unit_active(spark: SparkSession, source: str, as_of: datetime = AS_OF) -> DataFrame:
     """Per unit, the participants with an active journey that is undated or was used in the last week."""
-    return marts.unit_active(_activity_totals(spark, source, as_of))
+    layer = open_layer(spark, source)
+    in_use = layer.journeys.where(facts.is_recent(facts.last_active_day(), as_of))
+    return marts.owners_per_unit(layer.participants, in_use, "active_participants_ubs")
 
 
 def unit_abandoned(spark: SparkSession, source: str) -> DataFrame:
     """Per unit, the participants with a journey that is switched off."""
-    return marts.unit_abandoned(_activity_totals(spark, source))
+    layer = open_layer(spark, source)
+    switched_off = layer.journeys.where(facts.is_abandoned())
+    return marts.owners_per_unit(layer.participants, switched_off, "abandoned_participants_count_ubs")
 
 
 def unit_completed_journeys(spark: SparkSession, source: str) -> DataFrame:
     """Per unit, the journeys whose last session reached is completed."""
-    return marts.unit_completed_journeys(_activity_totals(spark, source))
+    layer = open_layer(spark, source)
+    journeys = facts.journey_facts(layer.journeys, facts.session_facts(layer.sessions))
+    per_owner = journeys.groupBy(PARTICIPANT).agg(F.count_if("is_complete").alias("completed"))
+    placed = facts.participant_facts(layer.participants, per_owner)
+    return placed.groupBy(UNIT).agg(F.sum("completed").alias("completed_journeys_count_ubs"))
 
 
 def unit_overdue(spark: SparkSession, source: str) -> DataFrame:
     """Per unit with sessions, those whose curated status is OVERDUE. See ``overdue_sessions_by_unit`` for due times."""
     layer = open_layer(spark, source)
-    return marts.unit_overdue(marts.session_owners(layer.participants, layer.sessions))
+    return marts.unit_overdue(facts.facts_with_unit(facts.session_facts(layer.sessions), layer.participants))
 
 
 def unit_score_bands(spark: SparkSession, source: str) -> DataFrame:
@@ -161,12 +174,6 @@ def _open(spark: SparkSession, source: str) -> CuratedLayer:
     return open_layer(spark, source, shared=["users", "journeys"])
 
 
-def _activity_totals(spark: SparkSession, source: str, as_of: datetime = AS_OF) -> DataFrame:
-    layer = open_layer(spark, source, shared=["users"])
-    activity = facts.activity_facts(layer.journeys, layer.sessions, as_of)
-    return marts.unit_totals(facts.participant_facts(layer.participants, activity), layer.units)
-
-
 def _active_totals(layer: CuratedLayer) -> DataFrame:
     active = layer.journeys.groupBy(PARTICIPANT).agg(F.bool_or(facts.is_active()).alias("active"))
     return marts.unit_totals(facts.participant_facts(layer.participants, active), layer.units)

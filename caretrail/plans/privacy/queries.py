@@ -1,6 +1,7 @@
 """Jobs that handle personal data and let none of it through."""
 
 from datetime import datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +10,7 @@ from caretrail.plans.inputs import open_cohort, open_store
 from caretrail.settings import COHORT_CUTOFF, MIN_CELL_SIZE
 from caretrail.sources.documents import read_stored, table_path
 from caretrail.sources.exports import ExportFolder
+from caretrail.sources.store import TableStore
 from caretrail.sources.tables import read_snapshot
 from caretrail.sources.workspace import new_folder
 
@@ -19,9 +21,12 @@ def pii_segregation(
     """Move personal data to the folder ``restricted`` and return the analytic table stored in ``target``.
 
     ``restricted`` receives ``participant_identity`` and ``participant_contact``. The three tables are
-    linked by a surrogate key that stays the same as long as ``secret`` does.
+    linked by a surrogate key that stays the same as long as ``secret`` does. Personal values never go to
+    the shared scratch folder: without ``restricted``, they get a new folder in the session's warehouse.
+    Versions that a rerun replaces move to ``<restricted>/_history``, which needs its own retention policy.
     """
-    vault, analytics = open_store(spark, restricted, "restricted"), open_store(spark, target, "analytic")
+    restricted = restricted or f"{spark.conf.get('spark.sql.warehouse.dir')}/restricted/{uuid4().hex}"
+    vault, analytics = TableStore(spark, restricted), open_store(spark, target, "analytic")
     if f"{vault.root}/".startswith(f"{analytics.root}/"):
         raise ValueError("The restricted folder must lie outside the analytic target")
     tables = privacy.segregate_personal_data(read_stored(spark, source, "users"), secret)

@@ -9,10 +9,9 @@ from caretrail.operators import audits, cohort, exclusions, matching, profiling
 from caretrail.operators.curation import SCREENING_FIELDS, UNIT, UNIT_FIELDS, participant_units
 from caretrail.operators.layer import MARTS, USER_FIELDS
 from caretrail.operators.scores import current_scores
-from caretrail.plans.inputs import curate, open_cohort, open_layer, open_store, shared_users
+from caretrail.plans.inputs import Published, curate, open_cohort, open_layer, open_store, shared_users
 from caretrail.settings import AS_OF, CANDIDATE_CUTOFFS, COHORT_CUTOFF, SNAPSHOT_CUTOFF
 from caretrail.sources.documents import STORED_COLLECTIONS, read_stored, table_path
-from caretrail.sources.store import TableStore
 from caretrail.sources.tables import read_snapshot
 from caretrail.sources.workspace import materialize
 
@@ -57,11 +56,10 @@ def validate_curated_layer(spark: SparkSession, source: str, target: str | None
 def reconcile_marts(spark: SparkSession, source: str, as_of: datetime = AS_OF, strict: bool = False) -> DataFrame:
     """Ten checks of the marts against the curated tables. With ``strict``, a failed check is an error.
 
-    The marts are those published in ``source`` if it has any; otherwise they are built for the check.
+    The marts are the stored ones if ``source`` is ``Published``; otherwise they are built for the check.
     """
     layer = open_layer(spark, source, shared=STORED_COLLECTIONS)
-    published = TableStore(spark, source).snapshot()
-    marts = {name: published.read(name) for name in MARTS if name in published} or layer.marts(as_of)
+    marts = {name: layer.table(name) for name in MARTS} if isinstance(source, Published) else layer.marts(as_of)
     return _verdict(audits.reconcile_marts(marts, layer), strict)
 
 

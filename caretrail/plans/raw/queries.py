@@ -19,7 +19,7 @@ from caretrail.sources.documents import LOGGED_COLLECTIONS, STORED_COLLECTIONS,
 from caretrail.sources.payloads import SESSION, USER
 from caretrail.sources.tables import read_snapshot
 from caretrail.sources.workspace import run_together
-from caretrail.streaming.state import current_documents, merge_changes, seed_state
+from caretrail.streaming.state import current_documents, merge_changes, seed_state, state_buckets
 
 # One user field of each kind, as flattened when the caller names none.
 SAMPLE_FIELDS = {
@@ -55,22 +55,24 @@ def changelog_latest(spark: SparkSession, source: str, collections: Sequence[str
     return stack_labelled("collection", {name: changelog.changelog_latest(log) for name, log in logs.items()})
 
 
-def changelog_merge(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def changelog_merge(
+    spark: SparkSession, source: str, target: str | None = None, buckets: int | None = None
+) -> DataFrame:
     """Merge the change logs into the state in ``target`` and return its live documents.
 
     The first run starts from a copy of the stored state. ``merge_action`` tells whether a document
-    was KEPT as stored, UPDATED or INSERTED. Stale and repeated changes do nothing.
+    was KEPT as stored, UPDATED or INSERTED. Stale and repeated changes do nothing. ``buckets`` sets the
+    number of partitions of a new state.
     """
     store = open_store(spark, target, "state")
+    buckets = state_buckets(store, source, buckets)
+    stored = {name: read_table(spark, source, f"{name}_raw_latest") for name in STORED_COLLECTIONS}
+    logs = {name: read_table(spark, source, f"{name}_raw_changelog") for name in STORED_COLLECTIONS}
     with store.transaction() as draft:
-
-        def merge(collection: str) -> None:
-            seed_state(draft, collection, read_table(spark, source, f"{collection}_raw_latest"))
-            merge_changes(draft, collection, read_table(spark, source, f"{collection}_raw_changelog"))
-
-        run_together(spark, merge, STORED_COLLECTIONS)
-    merged = store.snapshot()
-    return stack_labelled("collection", {name: current_documents(merged, name) for name in STORED_COLLECTIONS})
+        run_together(spark, lambda name: seed_state(draft, name, stored[name], buckets), stored)
+    with store.transaction() as draft:
+        run_together(spark, lambda name: merge_changes(draft, name, logs[name], buckets), logs)
+    return stack_labelled("collection", {name: current_documents(store, name) for name in STORED_COLLECTIONS})
 
 
 def flat_snapshot_load(

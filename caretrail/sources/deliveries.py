@@ -1,12 +1,19 @@
 """Landing of CSV deliveries in the raw layer, with lineage, once per file content.
 
-A ledger records every file that was seen. The rows and their ledger entries are committed
-together, so a run that stops neither loses a file nor loads it twice.
+A ledger records every file that was seen. Each load adds one partition to the rows and one to the
+ledger, and both are published together, so a run that stops neither loses a file nor loads it twice.
 """
 
+import codecs
+import hashlib
+import re
+from collections.abc import Iterator
 from datetime import UTC, datetime
+from itertools import groupby
+from operator import itemgetter
 from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,7 +22,6 @@ from caretrail.functions.times import instant
 from caretrail.sources import files
 from caretrail.sources.store import TableStore, Transaction
 from caretrail.sources.tables import SNAPSHOT, read_csv
-from caretrail.sources.workspace import materialize
 
 ROWS = "raw_deliveries"
 LEDGER = "delivered_files"
@@ -24,9 +30,6 @@ LINEAGE = ("load_id", "file_name", "source_system", "import_timestamp", "hash_ch
 # A backlog is landed in loads of this many files, which bounds the list of files that is broadcast.
 FILES_PER_LOAD = 10_000
 
-# A file up to this size is held in memory to be hashed.
-MAX_HASHED_BYTES = 128 * 1024 * 1024
-
 _FILE_IDENTITY = ["path", "length", "modified_at"]
 
 
@@ -40,26 +43,30 @@ def ingest_deliveries(
 ) -> None:
     """Append the rows of the new ``*.csv`` files below ``inbox`` to the table ``ROWS``, unchanged.
 
-    The checksum is the SHA-256 of the file, so that a sender can verify it; a file too large for that
-    gets a digest of its records. A file with known content is recorded in ``LEDGER`` but not loaded.
+    The checksum is the SHA-256 of the file, whatever its size, so that a sender can verify it. A file
+    with known content is recorded in ``LEDGER`` but not loaded.
     """
     while True:
         with store.transaction() as draft:
-            paths = _unseen_paths(inbox, draft, files_per_load)
-            if paths or ROWS not in draft:
+            unseen = _list_files(store.spark, inbox)
+            if LEDGER in store:
+                unseen = unseen.join(store.read(LEDGER), _FILE_IDENTITY, "left_anti")
+            paths = [files.literal(row.path) for row in unseen.orderBy("modified_at", "path").take(files_per_load)]
+            if paths or ROWS not in store:
+                load_id = uuid4().hex
                 stamp = {
-                    "load_id": F.lit(uuid4().hex),
+                    "load_id": F.lit(load_id),
                     "source_system": F.lit(source_system),
                     "import_timestamp": instant(datetime.now(UTC)),
                     "schema_version": F.lit(schema_version),
                 }
-                _load(_with_checksums(draft.spark, paths, schema).withColumns(stamp), schema, draft)
+                _load(_with_checksums(store.spark, paths).withColumns(stamp), load_id, schema, draft)
         if len(paths) < files_per_load:
             return
 
 
-def _describe(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """One row per file. A file is opened only if its content is used."""
+def _list_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """One row per file. No file is opened."""
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]")
     return reader.load(paths).select(
         "path",
@@ -67,45 +74,60 @@ def _describe(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         F.col("modificationTime").alias("modified_at"),
         F.col("_metadata.file_path").alias("file_uri"),
         F.substring_index("path", "/", -1).alias("file_name"),
-        "content",
     )
 
 
-def _records(described: DataFrame, schema: StructType) -> DataFrame:
-    """The records of the described files of one load, each with its ``file_uri``."""
-    paths = [files.literal(row.path) for row in described.select("path").collect()]
-    return read_csv(described.sparkSession, paths, schema).withColumn("file_uri", F.col("_metadata.file_path"))
-
-
-def _with_checksums(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
-    described, fits = _describe(spark, paths), F.col("length") <= MAX_HASHED_BYTES
-    hashed = described.where(fits).withColumn("hash_checksum", F.sha2("content", 256)).drop("content")
-    # A large file is streamed: the SHA-256 of each record is cut into four numbers, which are summed.
-    large = described.where(~fits).drop("content")
-    record = F.sha2(F.to_json(F.struct(*schema.names)), 256)
-    sums = (F.sum(F.conv(F.substring(record, start, 16), 16, 10).cast("decimal(20)")) for start in (1, 17, 33, 49))
-    digests = _records(large, schema).groupBy("file_uri").agg(F.concat_ws(",", *sums).alias("digest"))
-    checksum = F.concat(F.lit("records:"), F.sha2(F.concat_ws(",", "length", "digest"), 256))
-    return hashed.unionByName(
-        large.join(digests, "file_uri", "left").withColumn("hash_checksum", checksum).drop("digest")
+def _with_checksums(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The files with their SHA-256 and the ``line_end`` of their header. Each streams through one task."""
+
+    def digest_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for (file_uri, length), own in groupby(rows, itemgetter(0, 1)):
+            # The text reader drops a byte order mark and a last line feed. Only at the end does the
+            # number of missing bytes tell which of them there were, so both beginnings are hashed.
+            header = next(own)[2]
+            plain, marked = hashlib.sha256(header), hashlib.sha256(codecs.BOM_UTF8 + header)
+            missing = length - len(header)
+            for _, _, line in own:
+                plain.update(b"\n" + line)
+                marked.update(b"\n" + line)
+                missing -= len(line) + 1
+            marks, line_feeds = divmod(missing, len(codecs.BOM_UTF8))
+            digest = marked if marks else plain
+            digest.update(b"\n" * line_feeds)
+            line_end = re.search(rb"\r\n?|\n", header + b"\n")[0].decode()
+            yield pa.record_batch({"file_uri": [file_uri], "hash_checksum": [digest.hexdigest()], "line_end": [line_end]})
+
+    digests = (
+        spark.read.text(paths, lineSep="\n")
+        .select("_metadata.*", F.monotonically_increasing_id().alias("number"), F.col("value").cast("binary"))
+        .repartition("file_path")
+        .sortWithinPartitions("file_path", "file_block_start", "number")
+        .select("file_path", "file_size", "value")
+        .mapInArrow(digest_files, "file_uri string, hash_checksum string, line_end string")
     )
+    without_lines = {"hash_checksum": hashlib.sha256().hexdigest(), "line_end": "\n"}
+    return _list_files(spark, paths).join(digests, "file_uri", "left").fillna(without_lines)
 
 
-def _unseen_paths(inbox: str, draft: Transaction, limit: int) -> list[str]:
-    listed = _describe(draft.spark, inbox).select(*_FILE_IDENTITY)
-    unseen = listed.join(draft.read_or_empty(LEDGER, listed), _FILE_IDENTITY, "left_anti")
-    return [files.literal(row.path) for row in unseen.orderBy("modified_at", "path").take(limit)]
-
-
-def _load(delivered: DataFrame, schema: StructType, draft: Transaction) -> None:
-    known = draft.read_or_empty(LEDGER, delivered).select("hash_checksum", F.lit(True).alias("known")).distinct()
+def _load(delivered: DataFrame, load_id: str, schema: StructType, draft: Transaction) -> None:
+    earlier = draft.store.read(LEDGER) if LEDGER in draft.store else delivered.limit(0)
+    known = earlier.select("hash_checksum", F.lit(True).alias("known")).distinct()
     is_first_copy = F.row_number().over(Window.partitionBy("hash_checksum").orderBy("modified_at", "path")) == 1
-    ledger = materialize(
+    entries = (
         delivered.join(known, "hash_checksum", "left")
         .withColumn("loaded", F.col("known").isNull() & is_first_copy)
         .drop("known")
     )
-    fresh = ledger.where("loaded")
-    rows = _records(fresh, schema).join(F.broadcast(fresh), "file_uri", "left")
-    draft.append(ROWS, rows.select(*schema.names, *LINEAGE))
-    draft.append(LEDGER, ledger)
+    fresh = draft.replace_partitions(LEDGER, entries, [load_id], "load_id").where(F.col("loaded"))
+
+    # A reader that is told where records end leaves the line ends inside quoted fields alone.
+    by_line_end = {"\n": []}
+    for path, line_end in fresh.select("path", "line_end").collect():
+        by_line_end.setdefault(line_end, []).append(files.literal(path))
+    rows = None
+    for line_end, paths in by_line_end.items():
+        records = read_csv(fresh.sparkSession, paths, schema, line_end).withColumn("file_uri", F.col("_metadata.file_path"))
+        rows = records if rows is None else rows.unionByName(records)
+    stamped = rows.join(F.broadcast(fresh), "file_uri").select(*schema.names, *LINEAGE)
+    draft.replace_partitions(ROWS, stamped, [load_id], "load_id")

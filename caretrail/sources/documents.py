@@ -1,8 +1,7 @@
 """Raw collections: JSON documents in an envelope, as stored state or as a change log."""
 
-from math import ceil
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from caretrail.sources import files
@@ -32,12 +31,6 @@ LOGGED_COLLECTIONS = (*STORED_COLLECTIONS, "notifications", "patient_feedback")
 # A stream works off a backlog in batches of this many files.
 FILES_PER_BATCH = 10_000
 
-# Compressed JSON is small for the work it takes to parse: this much is worth a task of its own.
-BYTES_PER_PARSE_TASK = 128 * 1024
-
-# Spark itself does not split files into pieces smaller than this.
-SMALLEST_SPLIT = 4 * 1024 * 1024
-
 _ON_DISK = StructType(
     [*ENVELOPE, *(StructField(former, ENVELOPE[name].dataType) for name, former in FORMER_NAMES.items())]
 )
@@ -66,14 +59,12 @@ def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
 
 def read_stored(spark: SparkSession, source: str, collection: str) -> DataFrame:
     """The stored state of a collection, one row per live document, ready to be parsed."""
-    path = table_path(source, f"{collection}_raw_latest")
-    return spread_small_input(read_documents(spark, path), path)
+    return read_documents(spark, table_path(source, f"{collection}_raw_latest"))
 
 
 def read_changes(spark: SparkSession, source: str, collection: str) -> DataFrame:
     """The change log of a collection, one row per delivery of a change, ready to be parsed."""
-    path = table_path(source, f"{collection}_raw_changelog")
-    return spread_small_input(read_documents(spark, path), path)
+    return read_documents(spark, table_path(source, f"{collection}_raw_changelog"))
 
 
 def stream_changes(
@@ -88,14 +79,6 @@ def stream_changes(
     return _as_envelope(spark.readStream.schema(_ON_DISK).option("maxFilesPerTrigger", files_per_batch).parquet(path))
 
 
-def spread_small_input(rows: DataFrame, path: str) -> DataFrame:
-    """Spread a table over the cores if it is too small for Spark to do so. A large one is not shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = files.size_in_bytes(rows.sparkSession, path)
-    tasks = min(cores, size // BYTES_PER_PARSE_TASK)
-    return rows.repartition(tasks) if tasks >= 2 * ceil(size / SMALLEST_SPLIT) > 0 else rows
-
-
 def _check_columns(rows: DataFrame, path: str) -> None:
     found = {name.lower() for name in files.parquet_columns(rows)}
     missing = [name for name in REQUIRED_COLUMNS if not found & {name, FORMER_NAMES.get(name)}]
@@ -105,5 +88,5 @@ def _check_columns(rows: DataFrame, path: str) -> None:
 
 def _as_envelope(rows: DataFrame) -> DataFrame:
     """Both names of a column are read, since the files of one table need not agree."""
-    either = {name: f"coalesce({name}, {former}) AS {name}" for name, former in FORMER_NAMES.items()}
-    return rows.selectExpr(*(either.get(name, name) for name in ENVELOPE.names))
+    either = {name: F.coalesce(name, former).alias(name) for name, former in FORMER_NAMES.items()}
+    return rows.select(*(either.get(name, name) for name in ENVELOPE.names))

@@ -12,9 +12,25 @@ from caretrail.sources.tables import literal_table
 from caretrail.sources.workspace import run_together
 
 # Column names that mark a table as identifying people.
-IDENTIFYING_COLUMNS = frozenset(
-    "cpf email user_name name phone telefone address endereco whatsapp risk_alert human_followup"
-    " user_id participant_id patient_id birth_seconds birthdate json payload".split()
+IDENTIFYING_COLUMNS = (
+    "cpf",
+    "email",
+    "user_name",
+    "name",
+    "phone",
+    "telefone",
+    "address",
+    "endereco",
+    "whatsapp",
+    "risk_alert",
+    "human_followup",
+    "user_id",
+    "participant_id",
+    "patient_id",
+    "birth_seconds",
+    "birthdate",
+    "json",
+    "payload",
 )
 
 AUDIT_TRAIL = (
@@ -42,7 +58,7 @@ class Attempt:
 
 def blocked_columns(table: DataFrame) -> list[str]:
     """The table's identifying columns, lower-cased. Only whole names match; values are not inspected."""
-    return sorted({name.lower() for name in table.columns} & IDENTIFYING_COLUMNS)
+    return sorted({name.lower() for name in table.columns}.intersection(IDENTIFYING_COLUMNS))
 
 
 class ExportFolder:
@@ -76,12 +92,12 @@ class ExportFolder:
         return self._store.read(name)
 
     def location(self, name: str) -> str:
-        """The folder that holds the current CSV files of an export."""
-        return self._store.snapshot().folders(name)[0]
+        """The folder that holds the current CSV files of an export, and no others."""
+        return f"{self._store.root}/{name}"
 
     def refreshed_at(self, name: str) -> datetime:
         """When an export was last written."""
-        return self._store.snapshot().refreshed_at(name)
+        return self._store.refreshed_at(name)
 
     def audit_trail(self) -> DataFrame:
         """Who asked for which table, when, under which filters and with what outcome."""

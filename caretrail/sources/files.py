@@ -62,6 +62,16 @@ def create_text(spark: SparkSession, path: str, content: str) -> None:
         raise FileExistsError(path)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that nothing has yet."""
+    system, location = _resolve(spark, path)
+    _, destination = _resolve(spark, new_path)
+    if not system.exists(destination.getParent()):
+        system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(location, destination):
+        raise OSError(f"{path} could not be renamed to {new_path}")
+
+
 def parquet_columns(table: DataFrame) -> list[str]:
     """The column names in the footer of a Parquet table's first file; none if it has no file."""
     spark, paths = table.sparkSession, table._jdf.inputFiles()

@@ -1,25 +1,24 @@
-"""Named tables in a folder, changed all together or not at all.
+"""Named tables in a folder, replaced without ever showing a half-written one.
 
-Overwriting a Parquet folder exposes a half-written table and destroys the old one. Here every
-write goes to a new folder, and a small commit file then says which folders make up each table::
+A table is a plain folder of Parquet or CSV files, possibly partitioned, which any tool can read::
 
-    <root>/cur_session/version=00000002-1f0c…/part-….parquet
-    <root>/_commits/00000002.json
+    <root>/cur_session/part-….parquet
+    <root>/_staging/<run>/…      what a running job has written so far
+    <root>/_history/<run>/…      what that job replaced
 
-A job that stops before its commit has changed nothing. Nothing is ever deleted:
-``TableStore.unused_folders`` lists what a retention policy may remove.
+A job writes under ``_staging``, lists the folders that it replaces in a journal, and renames them into
+place. If it stops before the journal exists, nothing has changed; if after, the next run finishes the
+renaming. Nothing is deleted: ``_staging`` and ``_history`` are left to a retention policy.
 """
 
 import json
-from bisect import bisect_left
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime
-from itertools import count
 from threading import Lock
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,223 +26,141 @@ from caretrail.sources import files
 from caretrail.sources.tables import read_csv, write_csv
 from caretrail.sources.workspace import run_together
 
-# After this many upserts or appends their folders are merged into one, which keeps reads cheap.
-MAX_FOLDERS = 32
+# A column that serves only to partition a table, by a hash or a day. Reading a whole table leaves it out.
+BUCKET = "bucket"
 
-# The first folder holds the bulk of a table. It is rewritten only once the rest reach this share of its size.
-REWRITE_SHARE = 0.25
-
-_VERSION = "version"
-_REMOVED = "_removed"
+_DESCRIPTION = "_table.json"
 _commit_lock = Lock()
 
 
-class ConcurrentWriteError(RuntimeError):
-    """Another job changed a table between the start of a transaction and its commit."""
+def touched_partitions(rows: DataFrame, partition: Column | str = BUCKET) -> list[str]:
+    """The partitions that the rows fall into, as their folders spell them. There is one entry per folder."""
+    values = rows.select(partition).toDF("value").select(F.col("value").cast("string")).distinct()
+    return sorted(row.value for row in values.collect())
 
 
-class Snapshot:
-    """The tables as one commit left them."""
+class TableStore:
+    """The tables under ``root``, on a file system that can rename folders. One process writes at a time."""
 
-    def __init__(self, spark: SparkSession, root: str, commit: Mapping):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root
-        self.number: int = commit["number"]
-        self._tables: dict[str, dict] = dict(commit["tables"])
+        self.root = files.qualified(spark, root)
+        self._journal = f"{self.root}/_staging/journal.json"
 
     def __contains__(self, name: str) -> bool:
-        return name in self._tables
+        return files.exists(self.spark, f"{self.root}/{name}/{_DESCRIPTION}")
 
     def names(self) -> list[str]:
         """The names of all tables."""
-        return sorted(self._tables)
+        return [name for name in files.list_names(self.spark, self.root) if name in self]
 
-    def folders(self, name: str) -> list[str]:
-        """The folders that hold a table, oldest first."""
-        return [f"{self.root}/{name}/{folder}" for folder in self._entry(name)["folders"]]
+    def partitions(self, name: str) -> list[str]:
+        """The values of a table's partition column; none if there is no such table."""
+        return [entry.partition("=")[2] for entry in files.list_names(self.spark, f"{self.root}/{name}") if "=" in entry]
 
     def refreshed_at(self, name: str) -> datetime:
         """When the table was last written."""
-        return datetime.fromisoformat(self._entry(name)["refreshed_at"])
-
-    def read(self, name: str, *hidden: str) -> DataFrame:
-        """The table's rows. Columns that start with an underscore are left out unless named."""
-        rows = self._current(name)
-        return rows.select(*(column for column in rows.columns if column in hidden or not column.startswith("_")))
+        return datetime.fromisoformat(self._describe(name)["refreshed_at"])
 
-    def read_or_empty(self, name: str, like: DataFrame) -> DataFrame:
-        """The table's rows, or no rows with the columns of ``like`` before its first write."""
-        return self.read(name) if name in self else like.limit(0)
+    def read(self, name: str) -> DataFrame:
+        """The table's rows, without ``BUCKET`` and columns that start with an underscore."""
+        description, folder = self._describe(name), files.literal(f"{self.root}/{name}")
+        schema = StructType.fromJson(description["schema"])
+        if description["format"] == "csv":
+            return read_csv(self.spark, folder, schema)
+        shown = [column for column in schema.names if column != BUCKET and not column.startswith("_")]
+        return self.spark.read.schema(schema).parquet(folder).select(*shown)
+
+    def read_partitions(self, name: str, values: Collection[str], like: DataFrame | None = None) -> DataFrame:
+        """All columns of some partitions; no other is even listed. ``like`` shapes a table that is not there yet."""
+        if like is not None and name not in self:
+            return like.limit(0)
+        description, folder = self._describe(name), f"{self.root}/{name}"
+        schema, column = StructType.fromJson(description["schema"]), description["partition_by"]
+        paths = [files.literal(f"{folder}/{column}={value}") for value in set(values) & set(self.partitions(name))]
+        return self.spark.read.schema(schema).option("basePath", folder).parquet(*paths).select(*schema.names)
+
+    def bucket_count(self, if_new: int) -> int:
+        """The number of hash partitions of this store's tables, which is fixed when it is first asked for."""
+        path = f"{self.root}/_buckets"
+        if not files.exists(self.spark, path):
+            files.create_text(self.spark, path, str(if_new))
+        return int(files.read_text(self.spark, path))
 
-    def register_views(self) -> None:
-        """Make every table queryable by its name in SQL."""
-        for name in filter(str.isidentifier, self.names()):
-            self.read(name).createOrReplaceTempView(name)
+    @contextmanager
+    def transaction(self) -> Iterator["Transaction"]:
+        """Publish what the block wrote, unless it raises. Frames over the replaced folders are then outdated."""
+        self.recover()
+        draft = Transaction(self)
+        yield draft
+        if draft.replaced:
+            with _commit_lock:
+                self._apply_journal()
+                files.create_text(self.spark, self._journal, json.dumps({"run": draft.run, "paths": draft.replaced}))
+                self._apply_journal()
+
+    def recover(self) -> None:
+        """Finish the publication during which an earlier run stopped, if any."""
+        with _commit_lock:
+            self._apply_journal()
 
-    def _entry(self, name: str) -> dict:
-        if name not in self._tables:
+    def _apply_journal(self) -> None:
+        if not files.exists(self.spark, self._journal):
+            return
+        journal = json.loads(files.read_text(self.spark, self._journal))
+        staging, history = (f"{self.root}/{area}/{journal['run']}" for area in ("_staging", "_history"))
+        for path, has_successor in journal["paths"].items():
+            if has_successor and not files.exists(self.spark, f"{staging}/{path}"):
+                continue  # it is in place already
+            if files.exists(self.spark, f"{self.root}/{path}"):
+                files.rename(self.spark, f"{self.root}/{path}", f"{history}/{path}")
+            if has_successor:
+                files.rename(self.spark, f"{staging}/{path}", f"{self.root}/{path}")
+        files.rename(self.spark, self._journal, f"{history}/_journal.json")
+
+    def _describe(self, name: str) -> dict:
+        if name not in self:
             raise KeyError(f"{self.root} holds no table {name}")
-        return self._tables[name]
-
-    def _schema(self, name: str) -> StructType:
-        return StructType.fromJson(self._entry(name)["schema"])
-
-    def _current(self, name: str) -> DataFrame:
-        entry, schema = self._entry(name), self._schema(name)
-        first = files.literal(self.folders(name)[0])
-        if entry["format"] == "csv":
-            return read_csv(self.spark, first, schema)
-        bulk = self.spark.read.schema(schema).parquet(first)
-        if len(entry["folders"]) == 1:
-            return bulk
-        later = self._later(name)
-        if "key" not in entry:
-            return bulk.union(later)
-        untouched = bulk.join(later, entry["key"], "left_anti")
-        return untouched.select(*schema.names).union(later.where(~F.col(_REMOVED)).select(*schema.names))
-
-    def _later(self, name: str) -> DataFrame:
-        """What the folders after the first hold. Of upserts, that is each key's newest rows and removal marks."""
-        key, schema = self._entry(name).get("key"), self._schema(name)
-        folders = map(files.literal, self.folders(name)[1:])
-        if not key:
-            return self.spark.read.schema(schema).parquet(*folders)
-        reader = self.spark.read.schema(schema.add(_REMOVED, "boolean").add(_VERSION, "string"))
-        upserts = reader.option("basePath", f"{self.root}/{name}").parquet(*folders)
-        newest = F.max(_VERSION).over(Window.partitionBy(*key))
-        return upserts.withColumn("_newest", newest).where(
-            F.col(_VERSION) == F.col("_newest")
-        ).drop(_VERSION, "_newest")
-
-
-class Transaction(Snapshot):
-    """A snapshot that can be written to. It reads its own writes; others see them after the commit."""
-
-    def __init__(self, spark: SparkSession, root: str, commit: Mapping):
-        super().__init__(spark, root, commit)
-        self._before = dict(self._tables)
-        self._writes = count()
+        return json.loads(files.read_text(self.spark, f"{self.root}/{name}/{_DESCRIPTION}"))
 
-    def replace(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
-        """Make ``rows`` the whole table, as Parquet or CSV, and return them as stored."""
-        folder = self._write(name, rows, file_format)
-        self._record(name, {"format": file_format, "schema": rows.schema.jsonValue(), "folders": [folder]})
-        return self.read(name)
 
-    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace several tables side by side."""
-        run_together(self.spark, lambda name: self.replace(name, tables[name]), tables)
+class Transaction:
+    """Writes that are published together, at most one per table. Until then ``store`` shows the earlier rows."""
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows without rewriting the table."""
-        if name in self:
-            self._extend(name, rows)
-        else:
-            self.replace(name, rows)
-
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], remove: DataFrame | None = None) -> None:
-        """Replace the stored rows of each key in ``rows`` or ``remove`` with ``rows``, without rewriting the table.
-
-        A key is never null and has only a few rows, such as those that come from one document.
-        """
-        if name not in self:
-            self.replace(name, rows)
-            return
-        changes = rows.withColumn(_REMOVED, F.lit(False))
-        if remove is not None:
-            changes = changes.unionByName(remove.select(*key, F.lit(True).alias(_REMOVED)), allowMissingColumns=True)
-        self._extend(name, changes, key=list(key))
-
-    def _extend(self, name: str, rows: DataFrame, **details) -> None:
-        entry = self._entry(name)
-        if differing := set(self._schema(name).names) ^ (set(rows.columns) - {_REMOVED}):
-            raise ValueError(f"The new rows and the stored {name} differ in the columns {', '.join(sorted(differing))}")
-        self._record(name, {**entry, **details, "folders": [*entry["folders"], self._write(name, rows)]})
-        if len(entry["folders"]) >= MAX_FOLDERS:
-            self._compact(name)
-
-    def _compact(self, name: str) -> None:
-        entry = self._entry(name)
-        bulk, *later = (files.size_in_bytes(self.spark, folder) for folder in self.folders(name))
-        if sum(later) >= REWRITE_SHARE * bulk:
-            self.replace(name, self._current(name))
-        else:
-            self._record(name, {**entry, "folders": [entry["folders"][0], self._write(name, self._later(name))]})
+    def __init__(self, store: TableStore):
+        self.store = store
+        self.run = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex}"
+        self.staged = TableStore(store.spark, f"{store.root}/_staging/{self.run}")
+        self.replaced: dict[str, bool] = {}  # paths under the root, and whether anything takes their place
 
-    def _write(self, name: str, rows: DataFrame, file_format: str = "parquet") -> str:
-        """Write to a new folder, whose name sorts after those of all earlier writes."""
-        folder = f"{_VERSION}={self.number + 1:08d}-{next(self._writes):06d}-{uuid4().hex}"
+    def replace(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
+        """Make ``rows`` the whole table, as Parquet or CSV, and return them as staged."""
         if file_format == "csv":
-            write_csv(rows, f"{self.root}/{name}/{folder}")
+            write_csv(rows, f"{self.staged.root}/{name}")
         else:
-            rows.write.parquet(f"{self.root}/{name}/{folder}")
-        return folder
-
-    def _record(self, name: str, entry: dict) -> None:
-        self._tables[name] = {**entry, "refreshed_at": datetime.now(UTC).isoformat()}
-
-    def _applied_to(self, commit: Mapping) -> dict | None:
-        """The commit that follows ``commit`` with this transaction's writes; none if there were none."""
-        written = {name: entry for name, entry in self._tables.items() if entry != self._before.get(name)}
-        if clashes := [name for name in written if commit["tables"].get(name) != self._before.get(name)]:
-            raise ConcurrentWriteError(f"Changed by another job meanwhile: {', '.join(clashes)}")
-        return {"number": commit["number"] + 1, "tables": commit["tables"] | written} if written else None
+            rows.write.parquet(f"{self.staged.root}/{name}")
+        self._describe(name, rows, format=file_format)
+        self.replaced[name] = True
+        return self.staged.read(name)
 
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace several tables side by side."""
+        run_together(self.store.spark, lambda name: self.replace(name, tables[name]), tables)
 
-class TableStore:
-    """The store under ``root``, on any file system that Spark can write to. One process writes at a time."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = files.qualified(spark, root)
-
-    def snapshot(self) -> Snapshot:
-        """The tables as of the last commit; later commits do not show in it."""
-        return Snapshot(self.spark, self.root, self._last_commit())
-
-    def read(self, name: str) -> DataFrame:
-        """One table as of the last commit."""
-        return self.snapshot().read(name)
+    def replace_partitions(self, name: str, rows: DataFrame, values: Collection[str], column: str = BUCKET) -> DataFrame:
+        """Make ``rows`` the content of the partitions ``values``, keep all others, and return the rows as staged.
 
-    @contextmanager
-    def transaction(self) -> Iterator[Transaction]:
-        """Commit what the block wrote, unless it raises."""
-        draft = Transaction(self.spark, self.root, self._last_commit())
-        yield draft
-        with _commit_lock:
-            if commit := draft._applied_to(self._last_commit()):
-                files.create_text(self.spark, self._commit_path(commit["number"]), json.dumps(commit))
-
-    def unused_folders(self, keep_commits: int = 2) -> list[str]:
-        """Folders that none of the last commits uses. Those of a running transaction are not listed."""
-        last = self.snapshot()
-        earlier = range(max(last.number - keep_commits + 1, 1), last.number)
-        kept = [last, *(Snapshot(self.spark, self.root, self._commit(number)) for number in earlier)]
-        used = {folder for snapshot in kept for name in snapshot.names() for folder in snapshot.folders(name)}
-        running = f"{_VERSION}={last.number + 1:08d}"
-        found = (
-            f"{self.root}/{name}/{folder}"
-            for name in last.names()
-            for folder in files.list_names(self.spark, f"{self.root}/{name}")
-            if folder.startswith(f"{_VERSION}=") and folder < running
-        )
-        return [folder for folder in found if folder not in used]
-
-    def _commit_path(self, number: int) -> str:
-        return f"{self.root}/_commits/{number:08d}.json"
-
-    def _commit(self, number: int) -> dict:
-        if not number:
-            return {"number": 0, "tables": {}}
-        return json.loads(files.read_text(self.spark, self._commit_path(number)))
-
-    def _last_commit(self) -> dict:
-        """Commits are numbered without gaps, so the last is found by bisection however many there are."""
-
-        def is_missing(number: int) -> bool:
-            return not files.exists(self.spark, self._commit_path(number))
-
-        bound = 1
-        while not is_missing(bound):
-            bound *= 2
-        return self._commit(bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_missing) - 1)
+        Rebalancing gives each partition few files, and splits one that is much larger than the rest.
+        """
+        rows.hint("rebalance", column).write.partitionBy(column).parquet(f"{self.staged.root}/{name}")
+        self._describe(name, rows, format="parquet", partition_by=column)
+        filled = set(self.staged.partitions(name))
+        if strays := filled - set(values):
+            raise ValueError(f"Rows for {name} lie outside the partitions to replace: {', '.join(sorted(strays))}")
+        self.replaced |= {f"{name}/{column}={value}": value in filled for value in values}
+        self.replaced[f"{name}/{_DESCRIPTION}"] = True
+        return self.staged.read_partitions(name, values)
+
+    def _describe(self, name: str, rows: DataFrame, **layout: str) -> None:
+        description = {**layout, "schema": rows.schema.jsonValue(), "refreshed_at": datetime.now(UTC).isoformat()}
+        files.create_text(self.store.spark, f"{self.staged.root}/{name}/{_DESCRIPTION}", json.dumps(description))

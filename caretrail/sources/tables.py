@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
-from caretrail.sources.documents import spread_small_input, table_path
+from caretrail.sources.documents import table_path
 
 # The retired flat export: one row per user, journey and session, all of it text.
 SNAPSHOT_COLUMNS = (
@@ -48,13 +48,13 @@ _CSV = {
 _NO_NULL_SPELLING = "\uffff\ufffe"
 
 
-def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType) -> DataFrame:
+def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType, line_end: str | None = "\n") -> DataFrame:
     """Read CSV with quoted multi-line fields. A wrong header or a malformed record fails the job.
 
-    In a file whose records end in CRLF, Spark reads a CRLF inside a field as LF.
+    Records end in ``line_end``. If that is None it is guessed, and a CRLF inside a field may be read as LF.
     """
-    reader = spark.read.schema(schema).options(**_CSV)
-    return reader.csv(paths, multiLine=True, nullValue=_NO_NULL_SPELLING, enforceSchema=False, mode="FAILFAST")
+    reader = spark.read.schema(schema).options(**_CSV, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    return reader.csv(paths, nullValue=_NO_NULL_SPELLING, lineSep=line_end)
 
 
 def write_csv(rows: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
@@ -65,9 +65,9 @@ def write_csv(rows: DataFrame, path: str, rows_per_file: int = 1_000_000) -> Non
 def read_snapshot(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """The flat snapshot, from Parquet or CSV, under its declared all-text schema."""
     if file_format == "csv":
-        return spread_small_input(read_csv(spark, path, SNAPSHOT), path)
+        return read_csv(spark, path, SNAPSHOT, line_end=None)
     if file_format == "parquet":
-        return spread_small_input(spark.read.schema(SNAPSHOT).parquet(path), path)
+        return spark.read.schema(SNAPSHOT).parquet(path)
     raise ValueError(f"The flat snapshot comes as parquet or csv, not as {file_format}")
 
 

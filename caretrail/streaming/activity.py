@@ -1,6 +1,6 @@
 """Running daily counts of session activity per care unit."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,37 +8,58 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from caretrail.operators.changelog import CHANGE_KEY
-from caretrail.operators.curation import UNIT
+from caretrail.operators.curation import PARTICIPANT, UNIT, participant_units
 from caretrail.operators.messaging import daily_activity, session_activity
-from caretrail.sources.store import TableStore, Transaction
+from caretrail.sources.documents import read_documents
+from caretrail.sources.store import TableStore, Transaction, touched_partitions
+from caretrail.sources.tables import literal_table
 from caretrail.streaming.runner import follow
 
 DAILY = "daily_activity"
-_SEEN = "seen_changes"
+_DAY = "activity_date"
+_SEEN, _PARTICIPANTS, _USERS_VERSION = "seen_changes", "participant_units", "users_version"
 
 
 def follow_daily_activity(
-    session_log: DataFrame, participants: Callable[[], DataFrame], store: TableStore, every: str | None = None
+    session_log: DataFrame, users_path: str, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the table ``DAILY`` up to date. ``participants()`` gives each owner's unit.
+    """Keep the table ``DAILY`` up to date, under the units that the user table at ``users_path`` has now."""
+    streams = {"activity": session_activity(session_log).drop("changed_at")}
+    return follow(streams, store, partial(count_activity, users_path=users_path), DAILY, every)
+
+
+def count_activity(batch: Mapping[str, DataFrame], draft: Transaction, users_path: str) -> None:
+    """Recount the days of the batch's changes, and all days of owners who joined, left or changed unit.
 
-    It is called for every batch, so that people who sign up while the stream runs are counted.
+    A repeated delivery has the day of its original, so other days' partitions are not needed to spot it.
     """
-    streams = {"activity": session_activity(session_log).drop("changed_at")}
-    return follow(streams, store, partial(count_activity, participants=participants), DAILY, every)
+    arrived, store = batch["activity"], draft.store
+    participants, outdated_days = _current_participants(draft, users_path)
+    new_days = touched_partitions(arrived, _DAY)
+    changes = store.read_partitions(_SEEN, new_days, like=arrived).unionByName(arrived).dropDuplicates(CHANGE_KEY)
+    changes = draft.replace_partitions(_SEEN, changes, new_days, _DAY)
+
+    other_days = set(outdated_days) - set(new_days)
+    counts = daily_activity(changes.unionByName(store.read_partitions(_SEEN, other_days, like=arrived)), participants)
+    draft.replace_partitions(DAILY, counts, [*new_days, *other_days], _DAY)
 
 
-def count_activity(batch: Mapping[str, DataFrame], draft: Transaction, participants: Callable[[], DataFrame]) -> None:
-    """Recount the days that the batch touches.
+def _current_participants(draft: Transaction, users_path: str) -> tuple[DataFrame, list[str]]:
+    """Each participant's unit, and the days that were counted under another.
 
-    A repeated delivery has the day of its original, so only those days' changes are looked at. The
-    list of days reaches the scan as a filter, which skips the files of all other days.
+    The user documents are parsed again only if the listing of their files has changed.
     """
-    arrived = batch["activity"]
-    days = [row.day for row in arrived.select(F.col("activity_date").cast("string").alias("day")).distinct().collect()]
-    is_touched = F.col("activity_date").isin([F.lit(day).cast("date") for day in days])
-    seen = draft.read_or_empty(_SEEN, arrived).where(is_touched)
-    draft.append(_SEEN, arrived.distinct().join(seen, CHANGE_KEY, "left_anti").sortWithinPartitions("activity_date"))
-
-    counts = daily_activity(draft.read(_SEEN).where(is_touched), participants())
-    draft.upsert(DAILY, counts, ["activity_date", UNIT], remove=draft.read_or_empty(DAILY, counts).where(is_touched))
+    store = draft.store
+    listing = store.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(users_path)
+    version = listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    if _USERS_VERSION in store and store.read(_USERS_VERSION).first() == version:
+        return store.read(_PARTICIPANTS), []
+
+    draft.replace(_USERS_VERSION, literal_table(store.spark, [version], "version long"))
+    participants = draft.replace(_PARTICIPANTS, participant_units(read_documents(store.spark, users_path)))
+    if _PARTICIPANTS not in store:
+        return participants, []
+    before = store.read(_PARTICIPANTS).withColumnRenamed(UNIT, "unit_before")
+    moved = participants.join(before, PARTICIPANT, "full").where(~F.col(UNIT).eqNullSafe(F.col("unit_before")))
+    active_days = store.read(_SEEN).select(PARTICIPANT, _DAY).distinct()
+    return participants, touched_partitions(active_days.join(moved, PARTICIPANT, "left_semi"), _DAY)

@@ -9,11 +9,10 @@ from caretrail.functions.times import in_utc
 from caretrail.operators.changelog import CHANGE_ORDER, documents_at, one_per_id, versions_over_time
 from caretrail.operators.layer import PARSERS, CuratedLayer
 from caretrail.operators.marts import mart_project_management
-from caretrail.operators.reshape import stack_sources
-from caretrail.sources.store import Snapshot, TableStore
+from caretrail.sources.store import TableStore
 from caretrail.sources.workspace import materialize, run_together
 
-_PARTITION = "mart_project_management/period_end_date="
+WEEKLY_MART = "mart_project_management"
 
 
 def backfill_weeks(
@@ -28,8 +27,9 @@ def backfill_weeks(
     Each week is its own partition and its own commit, so a run that stopped continues with the
     missing weeks. With ``rebuild``, the given weeks are replaced even if present; others stay.
     """
-    filed = store.snapshot()
-    partitions = {f"{_PARTITION}{week.date()}": week for week in sorted(map(in_utc, weeks))}
+    store.recover()
+    filed = store.partitions(WEEKLY_MART)
+    partitions = {week.date().isoformat(): week for week in sorted(map(in_utc, weeks))}
     missing = {name: week for name, week in partitions.items() if rebuild or name not in filed}
     if not missing:
         return
@@ -49,11 +49,6 @@ def backfill_weeks(
         layer = CuratedLayer.from_documents(documents.get)
         mart = mart_project_management(layer.unit_totals(as_of), layer.units, layer.overdue_sessions, as_of)
         with store.transaction() as draft:
-            draft.replace(partition, mart)
+            draft.replace_partitions(WEEKLY_MART, mart, [partition], "period_end_date")
 
     run_together(store.spark, file_week, missing)
-
-
-def filed_weeks(snapshot: Snapshot) -> DataFrame:
-    """The rows of all weeks that have been filed."""
-    return stack_sources(*(snapshot.read(name) for name in snapshot.names() if name.startswith(_PARTITION)))

@@ -1,19 +1,17 @@
 """Notifications matched with their recipient's next session completion, whichever arrives first."""
 
+import math
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from caretrail.functions.times import MICROS_PER_HOUR
-from caretrail.operators.changelog import CHANGE_KEY
+from caretrail.functions.times import epoch_day
 from caretrail.operators.messaging import logged_completions, notification_followup, sent_notifications
-from caretrail.operators.reshape import stack_sources
 from caretrail.settings import FOLLOW_UP_HOURS
-from caretrail.sources.store import TableStore, Transaction
-from caretrail.sources.workspace import materialize
+from caretrail.sources.store import BUCKET, TableStore, Transaction, touched_partitions
 from caretrail.streaming.runner import follow
 
 FOLLOW_UPS = "notification_followup"
@@ -33,23 +31,19 @@ def follow_notifications(
 
 
 def match_notifications(batch: Mapping[str, DataFrame], draft: Transaction, within_hours: float) -> None:
-    """Match the new notifications, and again those stored ones that a new completion might answer."""
-    sent, completed = batch["sent"].distinct(), batch["completed"].distinct()
-    draft.append(_COMPLETIONS, completed)
-    if FOLLOW_UPS in draft:
-        recent = draft.read(FOLLOW_UPS).where(_near("sent_at", completed, "completed_at", -within_hours, 0))
-        reopened = recent.join(completed.select("user_id").distinct(), "user_id", "left_semi").select(*sent.columns)
-        sent = materialize(stack_sources(sent, reopened).distinct())
-        in_reach = draft.read(_COMPLETIONS).where(_near("completed_at", sent, "sent_at", 0, within_hours))
-        completed = in_reach.join(sent.select("user_id").distinct(), "user_id", "left_semi")
-    draft.upsert(FOLLOW_UPS, notification_followup(sent, completed, within_hours), CHANGE_KEY)
-
-
-def _near(column: str, events: DataFrame, time: str, from_hours: float, to_hours: float) -> Column:
-    """Whether ``column`` lies in the widened time span of ``events``. Its literal bounds prune the scan."""
-    span = events.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
-    bounds = (
-        F.timestamp_micros(F.lit(micros).cast("long") + round(hours * MICROS_PER_HOUR))
-        for micros, hours in zip(span, (from_hours, to_hours), strict=True)
-    )
-    return F.col(column).between(*bounds)
+    """Match anew the days with new notifications, and the days whose notifications a new completion can answer.
+
+    Both tables are partitioned by the number of the UTC day, and only days within reach are read.
+    """
+    store, reach = draft.store, range(math.ceil(within_hours / 24) + 1)
+    sent = batch["sent"].withColumn(BUCKET, epoch_day("sent_at"))
+    completed = batch["completed"].withColumn(BUCKET, epoch_day("completed_at"))
+    completion_days = touched_partitions(completed)
+    completed = store.read_partitions(_COMPLETIONS, completion_days, like=completed).unionByName(completed).distinct()
+    completed = draft.replace_partitions(_COMPLETIONS, completed, completion_days)
+
+    days = {*touched_partitions(sent), *(str(int(day) - back) for day in completion_days for back in reach)}
+    answer_days = {str(int(day) + ahead) for day in days for ahead in reach} - set(completion_days)
+    sent = store.read_partitions(FOLLOW_UPS, days, like=sent).select(*sent.columns).unionByName(sent).distinct()
+    completed = completed.unionByName(store.read_partitions(_COMPLETIONS, answer_days, like=completed))
+    draft.replace_partitions(FOLLOW_UPS, notification_followup(sent, completed.drop(BUCKET), within_hours), days)

@@ -1,29 +1,33 @@
 """Priority alerts for suicide-risk answers, raised in the batch that first shows them."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from caretrail.operators.clinical import RISK_ALERT_KEY, critical_forms, first_sightings
-from caretrail.operators.reshape import stack_sources
-from caretrail.sources.store import TableStore, Transaction
-from caretrail.sources.workspace import materialize
+from caretrail.operators.changelog import DOCUMENT
+from caretrail.operators.clinical import critical_forms, first_sightings
+from caretrail.settings import STREAM_BUCKETS
+from caretrail.sources.store import BUCKET, TableStore, Transaction, touched_partitions
 from caretrail.streaming.runner import follow
 
 ALERTS = "suicide_risk_alerts"
 
 
-def follow_risk_alerts(user_log: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
+def follow_risk_alerts(
+    user_log: DataFrame, store: TableStore, every: str | None = None, buckets: int = STREAM_BUCKETS
+) -> StreamingQuery:
     """Keep the table ``ALERTS`` up to date: one row per critical form, without personal fields."""
-    return follow({"forms": critical_forms(user_log)}, store, raise_alerts, ALERTS, every)
+    step = partial(raise_alerts, buckets=store.bucket_count(buckets))
+    return follow({"forms": critical_forms(user_log)}, store, step, ALERTS, every)
 
 
-def raise_alerts(batch: Mapping[str, DataFrame], draft: Transaction) -> None:
+def raise_alerts(batch: Mapping[str, DataFrame], draft: Transaction, buckets: int) -> None:
     """Store the batch's alerts. An alert is never withdrawn, but a late, earlier change backdates it."""
-    alerts = first_sightings(batch["forms"])
-    if ALERTS in draft:
-        sighted = materialize(alerts)
-        known = draft.read(ALERTS, "_event_id").withColumnRenamed("_event_id", "event_id")
-        alerts = first_sightings(stack_sources(sighted, known.join(sighted, RISK_ALERT_KEY, "left_semi")))
-    draft.upsert(ALERTS, alerts.withColumnRenamed("event_id", "_event_id"), RISK_ALERT_KEY)
+    sighted = batch["forms"].withColumn(BUCKET, F.pmod(F.xxhash64(DOCUMENT), F.lit(buckets)))
+    touched = touched_partitions(sighted)
+    known = draft.store.read_partitions(ALERTS, touched, like=sighted).withColumnRenamed("_event_id", "event_id")
+    alerts = first_sightings(sighted.unionByName(known))
+    draft.replace_partitions(ALERTS, alerts.withColumnRenamed("event_id", "_event_id"), touched)

@@ -1,42 +1,40 @@
 """Dropout and reactivation events, corrected when a change arrives late."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from caretrail.operators.changelog import CHANGE_KEY, DOCUMENT, change_version, newest_changes
-from caretrail.operators.reshape import stack_sources
+from caretrail.operators.changelog import CHANGE_KEY, DOCUMENT
 from caretrail.operators.timelines import journey_statuses, status_steps
-from caretrail.sources.store import TableStore, Transaction
-from caretrail.sources.workspace import materialize
+from caretrail.settings import STREAM_BUCKETS
+from caretrail.sources.store import BUCKET, TableStore, Transaction, touched_partitions
 from caretrail.streaming.runner import follow
 
 TRANSITIONS = "journey_transitions"
 _STATUSES = "journey_statuses"
 
 
-def follow_transitions(journey_log: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
+def follow_transitions(
+    journey_log: DataFrame, store: TableStore, every: str | None = None, buckets: int = STREAM_BUCKETS
+) -> StreamingQuery:
     """Keep the table ``TRANSITIONS`` up to date: one row per change that alters a journey's status."""
-    return follow({"statuses": journey_statuses(journey_log)}, store, record_transitions, TRANSITIONS, every)
-
-
-def record_transitions(batch: Mapping[str, DataFrame], draft: Transaction) -> None:
-    """Work out each touched journey's transitions anew, from its earliest new change onwards."""
-    arrived = batch["statuses"].distinct()
-    known = draft.read_or_empty(_STATUSES, arrived)
-    fresh = materialize(arrived.join(known, CHANGE_KEY, "left_anti"))
-    affected = stack_sources(fresh, *_context(known, fresh)) if _STATUSES in draft else fresh
-    draft.append(_STATUSES, fresh)
-
-    # A journey's first row here only supplies the status before the next; its own transition stands.
-    steps = status_steps(affected).dropna(subset="from_status")
-    draft.upsert(TRANSITIONS, steps.where("is_transition").drop("is_transition"), CHANGE_KEY, remove=steps)
-
-
-def _context(known: DataFrame, fresh: DataFrame) -> list[DataFrame]:
-    """The known changes after each journey's earliest new one, and the one just before it."""
-    earliest = materialize(fresh.groupBy(DOCUMENT).agg(F.min(change_version()).alias("earliest")))
-    history, is_earlier = known.join(earliest, DOCUMENT), change_version() < F.col("earliest")
-    return [history.where(~is_earlier).drop("earliest"), newest_changes(history.where(is_earlier).drop("earliest"))]
+    step = partial(record_transitions, buckets=store.bucket_count(buckets))
+    return follow({"statuses": journey_statuses(journey_log)}, store, step, TRANSITIONS, every)
+
+
+def record_transitions(batch: Mapping[str, DataFrame], draft: Transaction, buckets: int) -> None:
+    """Work out the transitions anew in the hash partitions of the changed journeys, which hold their histories."""
+    arrived = batch["statuses"].withColumn(BUCKET, F.pmod(F.xxhash64(DOCUMENT), F.lit(buckets)))
+    touched = touched_partitions(arrived)
+    known = draft.store.read_partitions(_STATUSES, touched, like=arrived)
+    statuses = draft.replace_partitions(_STATUSES, known.unionByName(arrived).dropDuplicates(CHANGE_KEY), touched)
+    transitions = (
+        status_steps(statuses)
+        .where(F.col("is_transition"))
+        .drop("is_transition")
+        .withColumn(BUCKET, F.pmod(F.xxhash64(DOCUMENT), F.lit(buckets)))
+    )
+    draft.replace_partitions(TRANSITIONS, transitions, touched)

@@ -7,7 +7,7 @@ import pytest
 from caretrail.sources import deliveries
 from caretrail.sources.store import TableStore, Transaction
 from caretrail.sources.tables import SNAPSHOT_COLUMNS
-from tests.support import keyed, rows_of
+from tests.support import configured, keyed, rows_of
 
 HEADER = ",".join(SNAPSHOT_COLUMNS)
 FIRST = f'{HEADER}\na,"","{{""name"":\n ""São""}}", 1 ,,,,,,\nb,,,,,,,,,\nb,,,,,,,,,\n'
@@ -47,19 +47,33 @@ def test_rows_land_unchanged_and_each_content_once(inbox, store):
     assert list(keyed(store.read(deliveries.LEDGER), "file_name", "loaded").values()) == [True, False, False, True]
 
 
-def test_files_too_large_to_hold_are_recognised_by_their_records(inbox, store, monkeypatch):
-    monkeypatch.setattr(deliveries, "MAX_HASHED_BYTES", len(SECOND))
-    for name, content in {"a": FIRST, "b": FIRST, "c": FIRST.replace("\nb,", "\nz,", 1), "d": SECOND}.items():
-        (inbox / f"{name}.csv").write_bytes(content.encode())
+def test_the_checksum_is_that_of_the_bytes_however_a_file_is_split(spark, inbox, store):
+    records = [f"user{number},,,,,,,,,é" for number in range(40)]
+    contents = {
+        "a.csv": "\n".join([HEADER, *records, ""]),
+        "b reordered.csv": "\n".join([HEADER, *records[::-1], ""]),
+        "c again.csv": "\n".join([HEADER, *records, ""]),
+        "d unterminated.csv": "\n".join([HEADER, *records]),
+        "e marked.csv": "\ufeff" + "\r\n".join([HEADER, *records, "", ""]),
+        "f empty.csv": "",
+    }
+    for name, content in contents.items():
+        (inbox / name).write_bytes(content.encode())
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        deliveries.ingest_deliveries(str(inbox), store)
+    ledger = keyed(store.read(deliveries.LEDGER), "file_name", "loaded", "hash_checksum")
+    del contents["f empty.csv"]
+    for name, content in contents.items():
+        assert ledger[name] == (name != "c again.csv", sha256(content.encode()).hexdigest())
+    assert store.read(deliveries.ROWS).count() == 4 * len(records)
+
+
+def test_line_ends_inside_quotes_survive_whatever_ends_the_records(inbox, store):
+    for name, line_end in (("crlf", "\r\n"), ("lf", "\n")):
+        (inbox / f"{name}.csv").write_bytes(f'{HEADER}{line_end}{name},"x\r\ny\nz",,,,,,,,end{line_end}'.encode())
     deliveries.ingest_deliveries(str(inbox), store)
-    ledger = keyed(store.read(deliveries.LEDGER), "file_name", "loaded", "hash_checksum").values()
-    assert [(loaded, checksum.startswith("records:")) for loaded, checksum in ledger] == [
-        (True, True),
-        (False, True),
-        (True, True),
-        (True, False),
-    ]
-    assert store.read(deliveries.ROWS).count() == 7
+    landed = rows_of(store.read(deliveries.ROWS), "user_id", "email", "completed_date")
+    assert landed == [("crlf", "x\r\ny\nz", "end"), ("lf", "x\r\ny\nz", "end")]
 
 
 def test_an_empty_inbox_gives_an_empty_table(inbox, store):
@@ -72,20 +86,20 @@ def test_a_wrong_header_loads_nothing(inbox, store):
     (inbox / "bad.csv").write_bytes(FIRST.replace("user_id,email", "email,user_id").encode())
     with pytest.raises(Exception, match="header does not conform"):
         deliveries.ingest_deliveries(str(inbox), store)
-    assert store.snapshot().names() == []
+    assert store.names() == []
 
 
 def test_a_stop_between_rows_and_ledger_neither_loses_nor_doubles(inbox, store, monkeypatch):
     (inbox / "first.csv").write_bytes(FIRST.encode())
-    append = Transaction.append
+    write = Transaction.replace_partitions
 
-    def stop_at_the_ledger(draft, name, rows):
-        if name == deliveries.LEDGER:
+    def stop_at_the_second_table(draft, *arguments):
+        if draft.replaced:
             raise InterruptedError
-        append(draft, name, rows)
+        return write(draft, *arguments)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Transaction, "append", stop_at_the_ledger)
+        patch.setattr(Transaction, "replace_partitions", stop_at_the_second_table)
         deliveries.ingest_deliveries(str(inbox), store)
     deliveries.ingest_deliveries(str(inbox), store)
     assert store.read(deliveries.ROWS).count() == 3

@@ -63,7 +63,7 @@ def test_overdue_sessions_count_once_a_source_marks_them(spark):
         ],
     )
     marked = plain.sessions.replace("IN_PROGRESS", "OVERDUE", "session_status")
-    layer = CuratedLayer(lambda name: marked if name == "cur_session" else plain.table(name), marks_overdue=True)
+    layer = CuratedLayer(lambda name: marked if name == "cur_session" else plain.table(name))
     built = layer.marts(AS_OF)
     counts = keyed(
         built["mart_unit_monitoring"], "health_unit_key", "overdue_sessions_count_ubs", "overdue_participants_count_ubs"

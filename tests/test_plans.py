@@ -4,15 +4,11 @@ import re
 
 import pytest
 
-from caretrail.plans import catalog
-from caretrail.sources import documents
+from caretrail.plans import catalog, inputs
 
 
 @pytest.fixture
-def plan(spark, sample, monkeypatch):
-    """The plan of a job as it would be for tables too large to need spreading."""
-    monkeypatch.setattr(documents, "BYTES_PER_PARSE_TASK", 2**40)
-
+def plan(spark, sample):
     def explain(name: str) -> str:
         execution = catalog.jobs()[name](spark, sample)._jdf.queryExecution()
         return spark._jvm.PythonSQLUtils.explainString(execution, "formatted")
@@ -35,11 +31,20 @@ def test_curation_reads_neither_old_payloads_nor_personal_fields(plan):
     assert not re.search(r"email|cpf|phone|birthDate", text)
 
 
-def test_the_unit_mart_scans_sessions_once_and_counts_without_expanding(plan):
-    text = plan("mart_unit_monitoring")
-    assert len(re.findall(r"Location: .*", text)) == 1
-    assert "Expand" not in text
-    assert "Broadcast" not in text
+def test_the_unit_mart_parses_each_collection_once_and_reads_the_parses_by_column(spark, sample, monkeypatch):
+    opened, read_stored = [], inputs.read_stored
+    monkeypatch.setattr(inputs, "read_stored", lambda *where: opened.append(where[-1]) or read_stored(*where))
+    text = catalog.jobs()["mart_unit_monitoring"](spark, sample)._jdf.queryExecution().executedPlan().toString()
+    assert sorted(opened) == ["journeys", "sessions", "users"]
+    assert "from_json" not in text
+    assert len(set(re.findall(r"ReadSchema: (.*)", text))) > 2
+
+
+@pytest.mark.parametrize(
+    ("name", "needed"), [("unit_active", "journeys"), ("unit_abandoned", "journeys"), ("unit_baseline", "sessions")]
+)
+def test_a_single_measure_scans_only_the_table_that_it_needs(plan, name, needed):
+    assert sorted(re.findall(r"Location: .*/(\w+)_raw_latest", plan(name))) == [needed, "users"]
 
 
 def test_the_newest_change_is_chosen_before_the_shuffle(plan):

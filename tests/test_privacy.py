@@ -19,7 +19,16 @@ def test_restricted_tables_hold_a_value_exactly_where_it_is_flagged(spark, awkwa
             for key, values in keyed(vault.read(table), "surrogate_key", *fields).items()
         }
         assert held == keyed(analytic, "surrogate_key", *(f"has_{field}" for field in fields))
-    assert TableStore(spark, str(tmp_path / "analytic")).snapshot().names() == ["participant_keys"]
+    assert TableStore(spark, str(tmp_path / "analytic")).names() == ["participant_keys"]
+
+
+def test_a_removed_user_leaves_the_restricted_tables(spark, tmp_path):
+    # The names are made up.
+    for run, users in enumerate([[user("a", name="Ana Teste"), user("b", name="Bia Teste")], [user("a", name="Ana Teste")]]):
+        source = write_source(tmp_path / f"source{run}", users_raw_latest=users)
+        pii_segregation(spark, source, str(tmp_path / "analytic"), str(tmp_path / "restricted"))
+    identities = spark.read.parquet(str(tmp_path / "restricted" / "participant_identity"))
+    assert [row.name for row in identities.collect()] == ["Ana Teste"]
 
 
 def test_surrogate_keys_depend_only_on_the_id_and_the_secret(spark, tmp_path):

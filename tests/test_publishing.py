@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from caretrail.operators.layer import CURATED_TABLES, MARTS, CuratedLayer
 from caretrail.plans import catalog
 from caretrail.plans.curated.queries import publish_layers
-from caretrail.plans.marts.queries import weekly_mart_backfill
+from caretrail.plans.inputs import Published
+from caretrail.plans.marts.queries import mart_unit_monitoring, weekly_mart_backfill
 from caretrail.plans.raw.queries import changelog_merge
 from caretrail.settings import REPORTING_WEEKS
 from caretrail.sources.documents import read_changes, read_stored
 from caretrail.sources.store import TableStore
 from caretrail.streaming.state import current_documents, merge_changes, seed_state
-from tests.support import after_merge, again, assert_same, by_definition, deletion, keyed, user, write_source
+from tests.support import after_merge, again, assert_same, by_definition, deletion, keyed, session, user, write_source
 
 
 @pytest.fixture(scope="module")
@@ -28,15 +29,17 @@ def published(spark, awkward, tmp_path_factory) -> str:
 @pytest.mark.parametrize("name", [*CURATED_TABLES, *MARTS])
 def test_a_republished_table_is_queryable_and_not_doubled(spark, awkward, published, name):
     assert_same(spark.sql(f"SELECT * FROM {name}"), by_definition(awkward, name))
+    assert_same(spark.read.parquet(f"{published}/{name}"), by_definition(awkward, name))
 
 
 @pytest.mark.parametrize("name", ["unit_summary", "reconcile_marts"])
 def test_reports_run_on_the_published_layer(spark, awkward, published, name):
-    assert_same(catalog.jobs()[name](spark, published), by_definition(awkward, name))
+    assert_same(catalog.jobs()[name](spark, Published(published)), by_definition(awkward, name))
 
 
 def test_a_failed_rebuild_leaves_the_published_tables(spark, empty, published, tmp_path, monkeypatch):
-    before = TableStore(spark, published).snapshot().number
+    store = TableStore(spark, published)
+    before = {name: store.refreshed_at(name) for name in store.names()}
     unreadable = write_source(tmp_path)
     (tmp_path / "sessions_raw_latest.parquet" / "part-001.parquet").write_text("made-up damage")
     with pytest.raises(Exception, match="sessions_raw_latest"):
@@ -48,7 +51,19 @@ def test_a_failed_rebuild_leaves_the_published_tables(spark, empty, published, t
     monkeypatch.setattr(CuratedLayer, "marts", stop)
     with pytest.raises(InterruptedError):
         publish_layers(spark, empty, published)
-    assert TableStore(spark, published).snapshot().number == before
+    assert {name: store.refreshed_at(name) for name in store.names()} == before
+    assert not store.read("cur_session").isEmpty()
+
+
+def test_the_marts_count_overdue_sessions_of_a_published_layer(spark, tmp_path):
+    sessions = [session("a", 2), session("a", 3), session("b", 2), session("b", 3, True)]
+    source = write_source(tmp_path / "raw", users_raw_latest=[user("a"), user("b")], sessions_raw_latest=sessions)
+    store = TableStore(spark, str(tmp_path / "layers"))
+    publish_layers(spark, source, store.root)
+    with store.transaction() as draft:
+        draft.replace("cur_session", store.read("cur_session").replace("IN_PROGRESS", "OVERDUE", "session_status"))
+    mart = mart_unit_monitoring(spark, Published(store.root))
+    assert keyed(mart, "health_unit_key", "overdue_sessions_count_ubs", "overdue_participants_count_ubs") == {"u1": (2, 2)}
 
 
 def test_a_late_update_does_not_revive_a_deleted_document(spark, tmp_path):
@@ -64,19 +79,20 @@ def test_a_late_update_does_not_revive_a_deleted_document(spark, tmp_path):
 
 def test_merging_in_batches_and_twice_gives_the_same_documents(spark, awkward, tmp_path):
     store, log = TableStore(spark, str(tmp_path)), read_changes(spark, awkward, "journeys")
+    with store.transaction() as draft:
+        seed_state(draft, "journeys", read_stored(spark, awkward, "journeys"), buckets=3)
     for batch in (log.where(F.col("event_id") >= "8"), log.where(F.col("event_id") < "8"), log):
         with store.transaction() as draft:
-            seed_state(draft, "journeys", read_stored(spark, awkward, "journeys"))
-            winners = merge_changes(draft, "journeys", batch)
+            winners, _ = merge_changes(draft, "journeys", batch, buckets=3)
     assert winners.isEmpty()
     expected = by_definition(awkward, "changelog_merge").filter(pc.field("collection") == "journeys")
-    assert_same(current_documents(store.snapshot(), "journeys"), expected.drop_columns("collection"))
+    assert_same(current_documents(store, "journeys"), expected.drop_columns("collection"))
 
 
 def test_weeks_can_be_filed_in_any_order_and_rebuilt_alone(spark, awkward, tmp_path):
     def folders() -> list[list[str]]:
-        snapshot = TableStore(spark, str(tmp_path)).snapshot()
-        return [snapshot.folders(name) for name in snapshot.names()]
+        weeks = sorted((tmp_path / "mart_project_management").glob("period_end_date=*"))
+        return [sorted(path.name for path in week.glob("*.parquet")) for week in weeks]
 
     weekly_mart_backfill(spark, awkward, str(tmp_path), weeks=REPORTING_WEEKS[2:3])
     filed_first = folders()
@@ -88,3 +104,4 @@ def test_weeks_can_be_filed_in_any_order_and_rebuilt_alone(spark, awkward, tmp_p
     assert [old == new for old, new in zip(completed, folders(), strict=True)] == [True, False, True, True]
     weeks = [after_merge(awkward, "mart_project_management", week, changes_before=week) for week in REPORTING_WEEKS]
     assert_same(table, pa.concat_tables(weeks))
+    assert_same(spark.read.parquet(str(tmp_path / "mart_project_management")).select(*table.columns), table)

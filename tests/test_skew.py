@@ -72,9 +72,10 @@ def test_no_task_numbers_a_hot_group_alone(events):
 @pytest.mark.parametrize("fits", [True, False])
 def test_a_lookup_is_broadcast_only_if_it_fits(spark, events, monkeypatch, fits, how):
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 1000 if fits else 10)
+    monkeypatch.setattr(skew, "ROWS_PER_PIECE", 50)
     lookup = literal_table(spark, [("hot", 1), ("hot", 2), ("a", 3), ("unused", 4)], "key string, label long")
     joined = skew.lookup_join(events.repartition(8), lookup, "key", ["id"], how)
-    assert ("Broadcast" in joined._jdf.queryExecution().executedPlan().toString()) == fits
+    assert ("BroadcastHashJoin [key" in joined._jdf.queryExecution().executedPlan().toString()) == fits
     assert_same(joined, events.join(lookup, "key", how).select(joined.columns))
     assert largest_share(joined) < 0.3
 

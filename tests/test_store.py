@@ -1,11 +1,9 @@
-"""The table store: all-or-nothing commits, upserts and housekeeping."""
-
-from pathlib import Path
+"""The table store: plain folders that hold only current rows, changed together or not at all."""
 
 import pytest
 
-from caretrail.sources import store as store_module
-from caretrail.sources.store import ConcurrentWriteError, TableStore
+from caretrail.sources import files
+from caretrail.sources.store import TableStore, touched_partitions
 from caretrail.sources.tables import literal_table
 from tests.support import rows_of
 
@@ -30,71 +28,56 @@ def test_a_failed_transaction_changes_nothing(store, table):
     assert rows_of(store.read("a")) == rows_of(store.read("b")) == [("x", 1)]
 
 
-def test_a_reader_keeps_its_snapshot(store, table):
-    with store.transaction() as draft:
-        draft.replace("a", table(("x", 1)))
-    earlier = store.snapshot()
-    with store.transaction() as draft:
-        draft.replace("a", table(("x", 2)))
-    assert (rows_of(earlier.read("a")), rows_of(store.read("a"))) == ([("x", 1)], [("x", 2)])
-    assert earlier.refreshed_at("a") < store.snapshot().refreshed_at("a")
+def test_any_reader_finds_only_the_current_rows_under_a_name(spark, store, table):
+    stamps = []
+    for value in (1, 2):
+        with store.transaction() as draft:
+            draft.replace("a", table(("x", value)))
+            draft.replace("b", table(("x", value)), "csv")
+        stamps.append(store.refreshed_at("a"))
+    assert rows_of(spark.read.parquet(f"{store.root}/a")) == [("x", 2)]
+    assert rows_of(spark.read.csv(f"{store.root}/b", header=True)) == [("x", "2")]
+    assert rows_of(spark.read.parquet(f"{store.root}/_history/*/a")) == [("x", 1)]
+    assert store.names() == ["a", "b"]
+    assert stamps[0] < stamps[1]
 
 
-@pytest.mark.parametrize(("rewrite_share", "compacted"), [(0, 1), (1000, 2)])
-def test_upserts_replace_whole_keys_and_survive_compaction(store, table, monkeypatch, rewrite_share, compacted):
-    monkeypatch.setattr(store_module, "MAX_FOLDERS", 4)
-    monkeypatch.setattr(store_module, "REWRITE_SHARE", rewrite_share)
+def test_partitions_are_replaced_emptied_or_left_alone(store, table):
     steps = [
-        ([("a", 1), ("a", 2), ("b", 1), ("c", 1)], [], [("a", 1), ("a", 2), ("b", 1), ("c", 1)]),
-        ([("a", 3), ("d", 1)], [("a", 0), ("b", 0)], [("a", 3), ("c", 1), ("d", 1)]),
-        ([("b", 5), ("b", 6)], [("d", 0)], [("a", 3), ("b", 5), ("b", 6), ("c", 1)]),
-        ([], [("a", 0)], [("b", 5), ("b", 6), ("c", 1)]),
-        ([("c", 2)], [], [("b", 5), ("b", 6), ("c", 2)]),
-        ([("a", 7)], [("b", 0)], [("a", 7), ("c", 2)]),
+        ([], [], []),
+        ([("a", 1), ("a", 1), ("b", 1), ("c", 1)], "abc", [("a", 1), ("a", 1), ("b", 1), ("c", 1)]),
+        ([("a", 3), ("d", 1)], "abd", [("a", 3), ("c", 1), ("d", 1)]),
+        ([], "az", [("c", 1), ("d", 1)]),
     ]
-    folder_counts = []
-    for rows, removed, expected in steps:
+    for rows, values, expected in steps:
         with store.transaction() as draft:
-            draft.upsert("t", table(*rows), ["key"], remove=table(*removed))
+            assert rows_of(draft.replace_partitions("t", table(*rows), list(values), "key")) == rows
         assert rows_of(store.read("t")) == expected
-        folder_counts.append(len(store.snapshot().folders("t")))
-    assert folder_counts == [1, 2, 3, 4, compacted, compacted + 1]
-
+    assert store.partitions("t") == touched_partitions(store.read("t"), "key") == ["c", "d"]
+    assert rows_of(store.read_partitions("t", ["d", "z"])) == [("d", 1)]
 
-@pytest.mark.parametrize("rewrite_share", [0, 1000])
-def test_appends_keep_repeated_rows(store, table, monkeypatch, rewrite_share):
-    monkeypatch.setattr(store_module, "MAX_FOLDERS", 2)
-    monkeypatch.setattr(store_module, "REWRITE_SHARE", rewrite_share)
-    with store.transaction() as draft:
-        for _ in range(4):
-            draft.append("t", table(("a", 1)))
-    assert rows_of(store.read("t")) == [("a", 1)] * 4
 
+def test_rows_outside_the_named_partitions_are_refused(store, table):
+    with pytest.raises(ValueError, match="outside"), store.transaction() as draft:
+        draft.replace_partitions("t", table(("a", 1), ("b", 1)), ["a"], "key")
+    assert store.names() == []
 
-def test_rows_with_other_columns_are_not_added(store, table):
-    with pytest.raises(ValueError, match="value"), store.transaction() as draft:
-        draft.replace("t", table())
-        draft.upsert("t", table().drop("value"), ["key"])
 
-
-def test_overlapping_transactions_clash_only_on_the_same_table(store, table):
-    with store.transaction() as outer, store.transaction() as inner:
-        outer.replace("a", table())
-        inner.replace("b", table())
-    assert store.snapshot().names() == ["a", "b"]
-    with pytest.raises(ConcurrentWriteError), store.transaction() as outer, store.transaction() as inner:
-        outer.replace("a", table(("outer", 1)))
-        inner.replace("a", table(("inner", 1)))
-    assert rows_of(store.read("a")) == [("inner", 1)]
-
-
-def test_unused_folders_are_listed_but_left_alone(store, table):
-    folders = []
-    for value in range(3):
-        with store.transaction() as draft:
-            draft.replace("a", table(("x", value)))
-        folders += store.snapshot().folders("a")
-    with store.transaction() as running:
-        running.replace("a", table())
-        assert store.unused_folders(keep_commits=2) == folders[:1]
-    assert Path(folders[0].removeprefix("file:")).exists()
+@pytest.mark.parametrize("renames_done", range(8))
+def test_the_next_run_finishes_a_publication_that_stopped(store, table, monkeypatch, renames_done):
+    with store.transaction() as draft:
+        draft.replace("whole", table(("x", 1)))
+        draft.replace_partitions("parted", table(("x", 1), ("y", 1), ("z", 1)), ["x", "y", "z"], "key")
+    rename, allowance = files.rename, iter(range(renames_done))
+
+    def rename_or_stop(*arguments):
+        if next(allowance, None) is None:
+            raise InterruptedError
+        rename(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError), store.transaction() as draft:
+        patch.setattr(files, "rename", rename_or_stop)
+        draft.replace("whole", table(("x", 2)))
+        draft.replace_partitions("parted", table(("x", 2)), ["x", "y"], "key")
+    with store.transaction():
+        assert (rows_of(store.read("whole")), rows_of(store.read("parted"))) == ([("x", 2)], [("x", 2), ("z", 1)])

@@ -2,7 +2,10 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from caretrail.operators.layer import CURATED_TABLES, MARTS
@@ -14,16 +17,19 @@ from caretrail.sources.store import TableStore
 from caretrail.streaming import risk_alerts
 from tests.awkward import awkward_tables
 from tests.support import (
+    SCHEMAS,
     after_merge,
     again,
     assert_same,
     by_definition,
     deletion,
     deliver,
+    document,
     form,
     journey,
     keyed,
     rows_of,
+    session,
     user,
     write_source,
 )
@@ -37,16 +43,18 @@ STREAMS = [
 def streamed(spark, tmp_path_factory):
     """The source, and each job's store and result after the shuffled logs have come in thirds.
 
-    The second run of each job stops right after its commit, so that the third replays that batch.
+    The second run of each job stops once its journal is written, so that the third has to finish that
+    publication and then replays the batch.
     """
     folder, tables = tmp_path_factory.mktemp("streamed"), awkward_tables(seed=11)
     logs = {name: tables.pop(name) for name in list(tables) if name.endswith("_changelog")}
     source, jobs = write_source(folder / "source", **tables), [*STREAMS, "incremental_refresh"]
     create_text = files.create_text
 
-    def commit_and_stop(*arguments):
-        create_text(*arguments)
-        raise InterruptedError("made-up stop")
+    def commit_and_stop(session, path, content):
+        create_text(session, path, content)
+        if path.endswith("/journal.json"):
+            raise InterruptedError("made-up stop")
 
     for third in range(3):
         for name, rows in logs.items():
@@ -64,7 +72,7 @@ def streamed(spark, tmp_path_factory):
 def test_a_stream_equals_its_definition(streamed, name):
     source, jobs = streamed
     store, result = jobs[name]
-    assert store.snapshot().number >= 3
+    assert len(files.list_names(store.spark, f"{store.root}/_history")) >= 3
     assert_same(result, by_definition(source, name))
 
 
@@ -113,8 +121,73 @@ def test_a_running_stream_stores_an_alert_as_soon_as_it_arrives(spark, tmp_path)
         forms = [form(srap={"method": True}), form(srap={"plan": " TRUE"})]
         deliver(source, "users_raw_changelog", [user("a", forms=forms)])
         deadline = time.monotonic() + 60
-        while store.snapshot().number < 2 and time.monotonic() < deadline:
+        while not store.partitions(risk_alerts.ALERTS) and time.monotonic() < deadline:
             running.processAllAvailable()
     finally:
         running.stop()
     assert rows_of(store.read(risk_alerts.ALERTS), "form_index", "plan") == [(1, True)]
+
+
+def test_resumed_daily_counts_follow_users_who_joined_moved_or_left(spark, tmp_path):
+    stays = user("stays")
+    source = write_source(
+        tmp_path / "source",
+        users_raw_latest=[stays, user("moves"), user("leaves")],
+        sessions_raw_changelog=[
+            *(again(session(owner, 1), "2026-05-01") for owner in ("stays", "moves", "joins")),
+            again(session("leaves", 1), "2026-05-02"),
+        ],
+    )
+    target, columns = str(tmp_path / "target"), ("activity_date", "health_unit_key", "changes")
+    before = queries.stream_daily_activity(spark, source, target)
+    assert rows_of(before, *columns) == [(date(2026, 5, 1), "u1", 2), (date(2026, 5, 2), "u1", 1)]
+    users = pa.Table.from_pylist([stays, user("moves", unit="u2"), user("joins", unit="u2")], SCHEMAS["users_raw_latest"])
+    pq.write_table(users, f"{source}/users_raw_latest.parquet/part-000.parquet")
+    resumed = queries.stream_daily_activity(spark, source, target)
+    assert rows_of(resumed, *columns) == [(date(2026, 5, 1), "u1", 1), (date(2026, 5, 1), "u2", 2)]
+    assert_same(resumed, queries.stream_daily_activity(spark, source))
+
+
+@pytest.mark.parametrize(
+    ("job", "large_tables", "most"),
+    [
+        ("incremental_refresh", ["sessions_state", "journeys_state", "sessions_typed", "users_typed", "cur_session"], 1),
+        ("stream_daily_activity", ["seen_changes"], 1),
+        ("stream_journey_transitions", ["journey_statuses"], 1),
+        ("stream_notification_followup", ["completions", "notification_followup"], 5),
+    ],
+)
+def test_a_batch_of_one_owner_touches_only_its_own_partitions(spark, tmp_path, monkeypatch, job, large_tables, most):
+    owners, days = [f"p{number}" for number in range(12)], [f"2026-05-{day:02d}" for day in range(1, 13)]
+    source = write_source(
+        tmp_path / "source",
+        users_raw_latest=[user(owner) for owner in owners],
+        journeys_raw_changelog=[again(journey(owner), day) for owner, day in zip(owners, days)],
+        sessions_raw_changelog=[again(session(owner, 1, True), day) for owner, day in zip(owners, days)],
+        notifications_raw_changelog=[
+            document(f"notifications/{day}", {"userId": "p0"}, day, operation="CREATE") for day in days
+        ],
+    )
+    target, run = tmp_path / "target", getattr(queries, job)
+    run(spark, source, str(target))
+    deliver(source, "journeys_raw_changelog", [again(journey("p0", enabled=False), "2026-05-06")])
+    deliver(source, "sessions_raw_changelog", [again(session("p0", 2, True), "2026-05-06")])
+
+    asked, read_partitions, read = {table: set() for table in large_tables}, TableStore.read_partitions, TableStore.read
+
+    def note_partitions(store, name, values, like=None):
+        asked.get(name, set()).update(values)
+        return read_partitions(store, name, values, like)
+
+    def refuse_large_tables(store, name):
+        is_result = job.endswith(name)
+        assert name not in large_tables or is_result or "_staging" in store.root
+        return read(store, name)
+
+    monkeypatch.setattr(TableStore, "read_partitions", note_partitions)
+    monkeypatch.setattr(TableStore, "read", refuse_large_tables)
+    before = {table: set((target / table).glob("*/*.parquet")) for table in large_tables}
+    run(spark, source, str(target))
+    for table in large_tables:
+        rewritten = {path.parent for path in before[table] ^ set((target / table).glob("*/*.parquet"))}
+        assert 1 <= len(rewritten) <= len(asked[table]) <= most < len(before[table])
