@@ -10,7 +10,9 @@ from typing import get_args, get_origin
 
 from caretrail.operators.cohort import Selection
 from caretrail.operators.roster import RosterFilter
+from caretrail.plans.alerts.queries import CareLimits
 from caretrail.plans.catalog import jobs
+from caretrail.plans.inputs import Published
 from caretrail.session import build_session
 from caretrail.sources.exports import ExportFolder
 
@@ -20,6 +22,7 @@ CONVERTERS: dict[type, Callable[[str], object]] = {
     int: int,
     float: float,
     datetime: datetime.fromisoformat,
+    CareLimits: lambda text: CareLimits(**json.loads(text)),
     RosterFilter: lambda text: RosterFilter(**json.loads(text)),
     Selection: lambda text: Selection(**json.loads(text)),
 }
@@ -33,6 +36,7 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("source", help="the folder that holds the input")
+        command.add_argument("--published", action="store_true", help="the source holds published tables, not raw ones")
         destination = command.add_mutually_exclusive_group()
         destination.add_argument("--output", help="write the result to this new Parquet folder")
         destination.add_argument("--export", help="write the result to this export folder as guarded, audited CSV")
@@ -45,6 +49,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     options = vars(build_parser().parse_args(arguments))
     name, output, export = (options.pop(option) for option in ("job", "output", "export"))
+    if options.pop("published"):
+        options["source"] = Published(options["source"])
     spark = build_session()
     result = jobs()[name](spark, **options)
     if output:

@@ -32,8 +32,9 @@ SEVERITY = {
     "PHQ": Bands({"Sem depressão": 4, "Leve": 9, "Moderada": 14, "Moderadamente grave": 19, "Grave": inf}, "N/D"),
     "GAD": Bands({"Mínima": 4, "Leve": 9, "Moderada": 14, "Grave": inf}, "N/D"),
 }
+INSOMNIA = Bands({"Sem insônia": 7, "Leve": 14, "Moderada": 21, "Grave": inf}, "N/D")
 
-# On both instruments, a score above this is moderate or worse.
+# On PHQ and GAD, a score above this is moderate or worse.
 MILD_LIMIT = 9
 
 # Severity as the marts count it. These are closed ranges, so a score of 4.5 is in none.

@@ -105,14 +105,8 @@ def score_change(users: DataFrame) -> DataFrame:
 def severity_transitions(users: DataFrame) -> DataFrame:
     """Per unit and instrument, how many participants moved from each band at baseline to each at their latest form."""
     first, last = F.get("series", 0)["score"], F.try_element_at("series", F.lit(-1))["score"]
-
-    def band(score: Column) -> Column:
-        return F.coalesce(
-            *(F.when(F.col("instrument") == name, bands.label(score)) for name, bands in SEVERITY.items())
-        )
-
     followed = assessment_series(users).where(F.array_size("series") > 1)
-    ends = (band(first).alias("baseline_band"), band(last).alias("latest_band"))
+    ends = (_band(first).alias("baseline_band"), _band(last).alias("latest_band"))
     moves = followed.groupBy(UNIT, "instrument", *ends).agg(
         F.count("*").alias("participants"), F.avg(last - first).alias("mean_change")
     )
@@ -122,6 +116,21 @@ def severity_transitions(users: DataFrame) -> DataFrame:
     )
 
 
+def band_rises(users: DataFrame) -> DataFrame:
+    """The assessments whose score lies in a more severe band than that of the one before."""
+    score, before = F.col("entry.score"), F.get("series", F.col("index") - 1)["score"]
+    return (
+        assessment_series(users)
+        .select("*", F.posexplode("series").alias("index", "entry"))
+        .where((score > before) & (_band(score) != _band(before)))
+        .select(PARTICIPANT, UNIT, "instrument", "entry.form_index", "entry.assessed_at")
+    )
+
+
+def _band(score: Column) -> Column:
+    return F.coalesce(*(F.when(F.col("instrument") == name, bands.label(score)) for name, bands in SEVERITY.items()))
+
+
 def worsening_alerts(changes: DataFrame, rules: DataFrame) -> DataFrame:
     """One alert per follow-up of ``score_change`` and active rule whose threshold its rise reaches."""
     rises = [("BASELINE", F.col("change_from_baseline")), ("PREVIOUS", F.col("change_from_previous"))]
@@ -129,7 +138,7 @@ def worsening_alerts(changes: DataFrame, rules: DataFrame) -> DataFrame:
         "*", as_rows(("compared_with", "increase"), rises)
     )
     subject = F.struct("instrument", "compared_with").alias("subject")
-    thresholds = rules.where("is_active").select(subject, "rule_id", "min_increase", "alert_priority")
+    thresholds = rules.where(F.col("is_active")).select(subject, "rule_id", "min_increase", "alert_priority")
     matched = lookup_join(follow_ups.select("*", subject), thresholds, "subject", [PARTICIPANT])
     return matched.where(F.col("increase") >= F.col("min_increase")).select(
         *WORSENING_ALERT_KEY, UNIT, "instrument", "assessed_at", "score", "increase", "alert_priority"

@@ -158,12 +158,12 @@ class Cohort:
     @cached_property
     def people(self) -> DataFrame:
         """The profile of each adherent user; the denominator of the reports."""
-        return participant_profiles(self.users.where("is_adherent"))
+        return participant_profiles(self.users.where(F.col("is_adherent")))
 
     @cached_property
     def people_sessions(self) -> DataFrame:
         """The distinct session numbers and outcomes of each adherent user; nulls if they have none."""
-        return self._with_sessions(self._placed_members.where("is_adherent").select("user_id")).drop("sessions")
+        return self._with_sessions(self._placed_members.where(F.col("is_adherent")).select("user_id")).drop("sessions")
 
     @cached_property
     def head_counts(self) -> DataFrame:

@@ -94,7 +94,7 @@ def engagement_alerts(
 
 def unit_journey_progress(participants: DataFrame, journeys: DataFrame, sessions: DataFrame) -> DataFrame:
     """Per unit and journey type: journeys by status, and how far they got on average."""
-    completed = sessions.where("is_completed").groupBy(*JOURNEY_KEY)
+    completed = sessions.where(F.col("is_completed")).groupBy(*JOURNEY_KEY)
     worked = completed.agg(
         F.count_distinct("session_number").alias("completed_sessions"),
         F.max("session_number").alias("max_completed_session_number"),

@@ -39,7 +39,7 @@ def rolling_active_users(session_changes: DataFrame, participants: DataFrame, da
         F.hll_sketch_estimate(F.hll_union_agg(F.when(same_day, F.col("sketch")))).alias("active_1d"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias(f"active_{days}d"),
     )
-    return estimates.where("has_activity").drop("has_activity")
+    return estimates.where(F.col("has_activity")).drop("has_activity")
 
 
 def stage_durations(participants: DataFrame, event_times: DataFrame) -> DataFrame:

@@ -1,16 +1,18 @@
 """The path that each participant took through forms and sessions, and where they left it.
 
-Documents hold only answers, and a missing answer is ambiguous: the question may not have been
-asked, it may have been passed over, or it may be where the person gave up. Laying the answers over
-the template, with its branch rules, tells these apart. Each item gets one outcome:
+A missing answer is ambiguous: the question may not have been asked, it may have been passed over, or
+it may be where the person gave up. Laying the answers over the template, with its branch rules, tells
+these apart. Each item gets one outcome:
 
 * ``NOT_ASKED``: a branch rule kept it off this person's path.
 * ``ANSWERED``: it was answered, or the step was done.
 * ``SKIPPED``: it has no answer, but the person went on or finished.
 * ``ABANDONED``: the first open item after the last answer of an unfinished attempt.
 * ``NOT_REACHED``: it comes after that.
+* ``UNOBSERVED``: a daily task that a session document assigns. Documents record no answers to these.
 
-An attempt lies in one document, so it is traced in place, without a shuffle.
+``response_paths`` traces item responses along tables of templates and rules. ``participant_paths`` traces
+what the user and session documents hold, which is coarser: whole scales instead of their items.
 """
 
 from collections.abc import Callable, Sequence
@@ -24,13 +26,16 @@ from caretrail.functions.payload import first_match
 from caretrail.functions.text import blank_to, is_filled, lower_label
 from caretrail.functions.vocabularies import INSTRUMENTS
 from caretrail.operators.curation import PARTICIPANT, cur_session, participant_documents
-from caretrail.operators.reshape import stack_sources
+from caretrail.operators.ordering import greatest_before, over_sequence
 from caretrail.operators.roster import BASELINE_VARIABLES
-from caretrail.operators.skew import hot_key_join
+from caretrail.operators.skew import hot_key_join, lookup_join
 from caretrail.sources.payloads import PROTOCOL_ITEMS
 from caretrail.sources.workspace import materialize
 
-FLOW_FIELDS = ("org_id", "city", "form_answers", "baseline_answers")
+FLOW_FIELDS = ("org_id", "city", "form_answers", "baselines")
+
+# Beyond the order of every item: where a rule without a target leads.
+_END = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -46,7 +51,113 @@ ASSESSMENT_TEMPLATE = (
     *map(Question, INSTRUMENTS),
     *(Question(item, asked_if=("has_protocol", "true")) for item in PROTOCOL_ITEMS),
 )
-BASELINE_TEMPLATE = tuple(map(Question, BASELINE_VARIABLES))
+BASELINE_TEMPLATE = tuple(map(Question, ("schooling", *BASELINE_VARIABLES)))
+
+
+def response_paths(attempts: DataFrame, responses: DataFrame, items: DataFrame, rules: DataFrame) -> DataFrame:
+    """One row per attempt and item of its template, with its outcome.
+
+    ``attempts`` are participants' rows of ``flow_attempts``, ``responses`` those of ``cur_item_response``,
+    and ``items`` and ``rules`` have the columns of ``meta_item`` and ``meta_branch_rule``. Only a valid
+    response is an answer. An attempt is finished if no required item on its path follows its last answer.
+    """
+    answers = responses.where(F.col("response_status") == "VALID")
+    kind = F.col("template_kind")
+    version = F.concat(F.lit("v"), "template_version")
+    template = items.select(
+        "template_id",
+        "item_id",
+        "item_order",
+        F.concat_ws("/", F.lower(kind), "journey_id", "session_number", "template_name", version).alias("flow"),
+        F.when(kind == "FORM", "QUESTION").when(kind == "SESSION", "STEP").otherwise(kind).alias("item_kind"),
+        F.col("item_code").alias("item"),
+        "item_type",
+        F.col("is_required").eqNullSafe(True).alias("required"),
+    )
+    entry = F.struct("item_order", "item_id", "item_kind", "item", "item_type", "required", "answered", "resume_at")
+    laid_out = (
+        lookup_join(attempts, template, "template_id", ["attempt_id"])
+        .join(answers.select("attempt_id", "item_id", "response_id"), ["attempt_id", "item_id"], "left")
+        .join(_jumps(attempts, answers, items, rules), ["attempt_id", "item_id"], "left")
+        .withColumn("answered", F.isnotnull("response_id"))
+        .groupBy(PARTICIPANT, "attempt_id")
+        .agg(F.min("flow").alias("flow"), F.sort_array(F.collect_list(entry)).alias("entries"))
+    )
+
+    def visit(walk: Column, item: Column) -> Column:
+        asked = F.coalesce(item["item_order"] >= walk["resume_at"], F.lit(True))
+        resume_at = F.when(asked, item["resume_at"]).otherwise(walk["resume_at"])
+        owing = ~item["answered"] & (walk["owing"] | (asked & item["required"]))
+        visited = _item(item["item_kind"], item["item"], item["item_type"], asked, item["answered"])
+        return F.struct(
+            resume_at.alias("resume_at"), owing.alias("owing"), F.array_append(walk["items"], visited).alias("items")
+        )
+
+    start = F.struct(F.lit(None), F.lit(False), F.array()).cast(
+        "struct<resume_at: long, owing: boolean, items: array<struct<"
+        "item_kind: string, item: string, item_type: string, asked: boolean, answered: boolean>>>"
+    )
+    walked = laid_out.withColumn("walk", F.aggregate("entries", start, visit)).select(
+        PARTICIPANT,
+        "flow",
+        F.concat(F.lit("attempts/"), "attempt_id").alias("attempt"),
+        (~F.col("walk.owing")).alias("finished"),
+        "walk.items",
+    )
+    return _outcomes(walked, "RESPONSES")
+
+
+def _jumps(attempts: DataFrame, answers: DataFrame, items: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per attempt and item after which a rule applies, the order ``resume_at`` from which the path goes on.
+
+    A rule counts only if it leads forwards within its template, or to the end. Of several that apply,
+    the least ``rule_id`` wins.
+    """
+
+    def placed(id_column: str, role: str) -> DataFrame:
+        return items.select(F.col("item_id").alias(id_column), F.struct("template_id", "item_order").alias(role))
+
+    own, tested, target = F.col("own"), F.col("tested"), F.col("target")
+    leads_on = (target["template_id"] == own["template_id"]) & (target["item_order"] > own["item_order"])
+    usable = (
+        rules.join(placed("item_id", "own"), "item_id")
+        .join(placed("based_item_id", "tested"), "based_item_id")
+        .join(placed("go_to_item_id", "target"), "go_to_item_id", "left")
+        .where(F.isnull("go_to_item_id") | leads_on)
+        .select(
+            "own.template_id",
+            "rule_id",
+            "item_id",
+            "based_item_id",
+            "match_values",
+            (tested["template_id"] == own["template_id"]).alias("is_local"),
+            F.coalesce(target["item_order"], F.lit(_END)).alias("resume_at"),
+        )
+    )
+    tests = lookup_join(attempts, usable, "template_id", ["attempt_id"])
+    given = answers.select(
+        PARTICIPANT, "attempt_id", F.col("item_id").alias("based_item_id"), "responded_at", "response_id", "response_value"
+    )
+    local = tests.where(F.col("is_local")).join(given, [PARTICIPANT, "attempt_id", "based_item_id"])
+
+    # A rule on an item of another template tests the participant's last answer before the attempt was opened.
+    foreign_items = usable.where(~F.col("is_local")).select("based_item_id").distinct()
+    earlier = lookup_join(given, foreign_items, "based_item_id", ["attempt_id"]).dropna(subset="responded_at")
+    line = tests.where(~F.col("is_local")).unionByName(earlier, allowMissingColumns=True)
+    answer = F.when(F.isnotnull("response_id"), F.struct("responded_at", "response_id", "response_value"))
+    foreign = over_sequence(
+        line.withColumn("at", F.coalesce("opened_at", "responded_at")),
+        [PARTICIPANT, "based_item_id"],
+        ["at", "rule_id", "attempt_id"],
+        latest=greatest_before(answer),
+    )
+    foreign = foreign.dropna(subset="rule_id").withColumn("response_value", F.col("latest.response_value"))
+    return (
+        local.unionByName(foreign.select(*local.columns))
+        .where(F.array_contains("match_values", F.col("response_value")))
+        .groupBy("attempt_id", "item_id")
+        .agg(F.min_by("resume_at", "rule_id").alias("resume_at"))
+    )
 
 
 def participant_paths(
@@ -57,22 +168,29 @@ def participant_paths(
 ) -> DataFrame:
     """One row per participant, attempt at a form or session, and item, with its outcome.
 
-    A session is its own template: its steps, then its daily task if it has one. No answers to daily
-    tasks are recorded, so a task counts as done when its session is completed. ``users`` is read
-    twice, so it is best parsed beforehand to the ``FLOW_FIELDS``.
+    A session is its own template: its steps, then its daily task if it has one. Every entry of a
+    baseline is an attempt, and any questions that the template lacks follow the template's. ``users``
+    is read twice, so it is best parsed beforehand to the ``FLOW_FIELDS``.
     """
     participants = participant_documents(users, *FLOW_FIELDS)
     sessions = _session_attempts(session_documents, participants)
-    attempts = stack_sources(_form_attempts(participants, assessment, baseline), sessions)
+    return _outcomes(_form_attempts(participants, assessment, baseline).unionByName(sessions), "DOCUMENTS")
+
+
+def _outcomes(attempts: DataFrame, evidence: str) -> DataFrame:
+    """One row per item of each attempt. An item whose ``answered`` is null cannot be observed."""
 
     def positions(condition: Callable[[Column, Column], Column]) -> Column:
         return F.transform("items", lambda item, index: F.when(condition(item, index), index))
 
     last_answer = F.coalesce(F.array_max(positions(lambda item, index: item["answered"])), F.lit(-1))
-    first_open = F.array_min(positions(lambda item, index: item["asked"] & (index > F.col("last_answer"))))
+    first_open = F.array_min(
+        positions(lambda item, index: item["asked"] & ~item["answered"] & (index > F.col("last_answer")))
+    )
     traced = attempts.withColumn("last_answer", last_answer).withColumn("exit", F.when(~F.col("finished"), first_open))
     outcome = (
         F.when(F.col("entry.answered"), "ANSWERED")
+        .when(F.isnull("entry.answered"), "UNOBSERVED")
         .when(~F.col("entry.asked"), "NOT_ASKED")
         .when(F.col("index") == F.col("exit"), "ABANDONED")
         .when(F.col("index") > F.col("exit"), "NOT_REACHED")
@@ -80,11 +198,13 @@ def participant_paths(
     )
     return traced.select("*", F.posexplode("items").alias("index", "entry")).select(
         PARTICIPANT,
+        F.lit(evidence).alias("evidence"),
         "flow",
         "attempt",
         (F.col("index").cast("long") + 1).alias("position"),
         "entry.item_kind",
         "entry.item",
+        "entry.item_type",
         outcome.alias("outcome"),
     )
 
@@ -92,10 +212,9 @@ def participant_paths(
 def abandonment_by_item(paths: DataFrame) -> DataFrame:
     """Per flow and item: the attempts that reached it, what became of them, and the share that ended there."""
     outcome = F.col("outcome")
-    reached, abandoned = F.count_if(
-        outcome.isin("ANSWERED", "SKIPPED", "ABANDONED")
-    ), F.count_if(outcome == "ABANDONED")
-    return paths.groupBy("flow", "item_kind", "item").agg(
+    reached = F.count_if(outcome.isin("ANSWERED", "SKIPPED", "ABANDONED"))
+    abandoned = F.count_if(outcome == "ABANDONED")
+    return paths.groupBy("evidence", "flow", "item_kind", "item", "item_type").agg(
         reached.alias("reached"),
         F.count_if(outcome == "ANSWERED").alias("answered"),
         F.count_if(outcome == "SKIPPED").alias("skipped"),
@@ -105,9 +224,13 @@ def abandonment_by_item(paths: DataFrame) -> DataFrame:
     )
 
 
-def _item(kind: str, name: Column, asked: Column, answered: Column) -> Column:
+def _item(kind: Column | str, name: Column | str, item_type: Column | None, asked: Column, answered: Column) -> Column:
     return F.struct(
-        F.lit(kind).alias("item_kind"), name.alias("item"), asked.alias("asked"), answered.alias("answered")
+        F.lit(kind).alias("item_kind"),
+        F.lit(name).alias("item"),
+        F.lit(item_type).cast("string").alias("item_type"),
+        asked.alias("asked"),
+        answered.alias("answered"),
     )
 
 
@@ -126,7 +249,7 @@ def _questions(template: Sequence[Question], answer: Callable[[str], Column]) ->
 
     return F.array(
         *(
-            _item("QUESTION", F.lit(entry.variable), is_asked(entry), is_filled(answer(entry.variable)))
+            _item("QUESTION", entry.variable, None, is_asked(entry), is_filled(answer(entry.variable)))
             for entry in template
         )
     )
@@ -146,26 +269,34 @@ def _form_attempts(participants: DataFrame, assessment: Sequence[Question], base
             _questions(assessment, answer),
         )
 
-    # A baseline has no status, so one that ends in open questions counts as abandoned.
-    questions = _questions(baseline, lambda variable: first_match("baseline_answers", "variable", variable, "value"))
-    baseline_attempt = _attempt(F.lit("form/baseline"), F.lit("baseline/0"), F.lit(False), questions)
-    attempts = F.array(
-        F.transform("form_answers", form_attempt), F.when(F.isnotnull("baseline_answers"), F.array(baseline_attempt))
-    )
+    def baseline_attempt(entry: Column, index: Column) -> Column:
+        def answer(variable: Column | str) -> Column:
+            return first_match(entry["answers"], "variable", variable, "given")
+
+        listed = F.lit([question.variable for question in baseline])
+        unlisted = F.transform(
+            F.array_except(F.array_compact(entry["answers"]["variable"]), listed),
+            lambda variable: _item("QUESTION", variable, None, F.lit(True), is_filled(answer(variable))),
+        )
+        # A baseline has no status, so one that ends in open questions counts as abandoned.
+        name = F.concat(F.lit("baseline/"), index.cast("string"))
+        return _attempt(F.lit("form/baseline"), name, F.lit(False), F.concat(_questions(baseline, answer), unlisted))
+
+    attempts = F.array(F.transform("form_answers", form_attempt), F.transform("baselines", baseline_attempt))
     return participants.select(PARTICIPANT, F.inline(F.flatten(F.array_compact(attempts))))
 
 
 def _session_attempts(session_documents: DataFrame, participants: DataFrame) -> DataFrame:
-    curated = cur_session(session_documents, keep=("document_name", "steps", "has_daily_task", "daily_shift"))
+    curated = cur_session(session_documents, keep=("document_name", "typed_steps", "has_daily_task", "daily_shift"))
     sessions = hot_key_join(materialize(curated), participants.select(PARTICIPANT), PARTICIPANT, ["document_name"])
-    steps = F.transform(
-        "steps",
-        lambda step, index: _item(
-            "STEP", F.concat(F.lit("step "), (index + 1).cast("string")), F.lit(True), step["done"].eqNullSafe(True)
-        ),
-    )
-    shift = blank_to(lower_label("daily_shift"), "any time")
-    task = F.when(F.col("has_daily_task"), F.array(_item("DAILY_TASK", shift, F.lit(True), F.col("is_completed"))))
+
+    def step_item(step: Column, index: Column) -> Column:
+        name = F.concat(F.lit("step "), (index + 1).cast("string"))
+        return _item("STEP", name, step["type"], F.lit(True), step["done"].eqNullSafe(True))
+
+    steps = F.transform("typed_steps", step_item)
+    shift, unknown = blank_to(lower_label("daily_shift"), "any time"), F.lit(None).cast("boolean")
+    task = F.when(F.col("has_daily_task"), F.array(_item("DAILY_TASK", shift, None, F.lit(True), unknown)))
     number = F.coalesce(F.col("session_number").cast("string"), F.lit("unnumbered"))
     attempt = _attempt(
         F.concat_ws("/", F.lit("session"), "journey_id", number),

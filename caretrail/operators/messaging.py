@@ -131,7 +131,7 @@ def sent_notifications(notification_changes: DataFrame) -> DataFrame:
 
 def logged_completions(session_changes: DataFrame) -> DataFrame:
     """``user_id`` and ``completed_at`` of the changes that complete a session."""
-    completions = session_activity(session_changes).where("is_completion").dropna(subset=PARTICIPANT)
+    completions = session_activity(session_changes).where(F.col("is_completion")).dropna(subset=PARTICIPANT)
     return completions.select(F.col(PARTICIPANT).alias("user_id"), F.col("changed_at").alias("completed_at"))
 
 

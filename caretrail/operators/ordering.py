@@ -47,6 +47,11 @@ def previous(value: Column | str) -> Fold:
     return Fold(_positioned(value), F.max, lambda near, far: F.coalesce(near, far)["value"])
 
 
+def first_before(value: Column | str) -> Fold:
+    """The value in the group's first row; null in that row itself."""
+    return Fold(_positioned(value), F.min, lambda near, far: F.coalesce(far, near)["value"])
+
+
 def following(value: Column | str) -> Fold:
     """The value in the next row; null in the last."""
     return Fold(_positioned(value), F.min, lambda near, far: F.coalesce(near, far)["value"], looks_ahead=True)

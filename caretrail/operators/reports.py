@@ -210,7 +210,7 @@ def non_adherent_report(users: DataFrame, rows: DataFrame) -> DataFrame:
 def non_adherent_monthly(users: DataFrame) -> DataFrame:
     """Non-adherent sign-ups per month, with the first and the last of them all."""
     month = F.substring(utc_date("created_at").cast("string"), 1, 7).alias("signup_month")
-    months = users.where("is_non_adherent").groupBy("is_non_adherent", month)
+    months = users.where(F.col("is_non_adherent")).groupBy("is_non_adherent", month)
     all_months = Window.partitionBy("is_non_adherent")
     return months.agg(
         _head_count(),

@@ -20,7 +20,7 @@ TIMELINE_FIELDS = ("org_id", "city", "created_at", "forms")
 
 def session_completions(session_documents: DataFrame) -> DataFrame:
     """Completed sessions with the time in their date text; ``time_source`` says which form it had."""
-    completed = cur_session(session_documents, keep=(DOCUMENT, "completed_date_text")).where("is_completed")
+    completed = cur_session(session_documents, keep=(DOCUMENT, "completed_date_text")).where(F.col("is_completed"))
     source = (
         F.when(F.isnull("completed_at"), "NULL_TECH")
         .when(F.col("completed_date_text").contains("/"), "DAY")

@@ -7,7 +7,19 @@ from importlib import import_module
 from pyspark.sql import DataFrame
 
 SUBJECTS = (
-    "raw", "curated", "marts", "cohort", "reports", "roster", "quality", "clinical", "engagement", "privacy", "live"
+    "raw",
+    "curated",
+    "marts",
+    "cohort",
+    "reports",
+    "roster",
+    "quality",
+    "clinical",
+    "engagement",
+    "responses",
+    "alerts",
+    "privacy",
+    "live",
 )
 
 

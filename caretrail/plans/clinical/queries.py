@@ -1,14 +1,21 @@
 """Eligibility, change in scores, worsening alerts and the fitted models."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from caretrail.functions.times import days_between
 from caretrail.operators import clinical, models
 from caretrail.operators.curation import PARTICIPANT, UNIT
-from caretrail.plans.inputs import open_layer, open_store
+from caretrail.operators.skew import hot_key_join
+from caretrail.operators.timelines import session_completions
+from caretrail.plans.inputs import curate, open_store
 from caretrail.sources.documents import read_stored
 from caretrail.sources.tables import read_lookup
 from caretrail.sources.workspace import materialize
 
+# The highest possible score of each instrument.
+SCALE_MAXIMA = {"PHQ": 27, "GAD": 21}
+
 
 def eligibility_allocation(spark: SparkSession, source: str) -> DataFrame:
     """Each participant's eligibility and journey, under the cutoffs in force when they were screened."""
@@ -32,10 +39,58 @@ def worsening_alerts(spark: SparkSession, source: str, target: str | None = None
     alerts = clinical.worsening_alerts(changes, read_lookup(spark, source, "cfg_worsening_rules"))
     store = open_store(spark, target, "alerts")
     with store.transaction() as draft:
-        draft.upsert("worsening_alerts", alerts, clinical.WORSENING_ALERT_KEY)
+        if "worsening_alerts" in store:
+            alerts = materialize(alerts)
+            earlier = store.read("worsening_alerts").join(alerts, clinical.WORSENING_ALERT_KEY, "left_anti")
+            alerts = alerts.unionByName(earlier)
+        draft.replace("worsening_alerts", alerts)
     return store.read("worsening_alerts")
 
 
+def exposure_outcome_association(spark: SparkSession, source: str) -> DataFrame:
+    """How scores change between consecutive assessments, by the number of sessions completed in between.
+
+    An interval excludes its start and includes its end. Those of no length or with an impossible score
+    are left out. The correlation is over all of an instrument's intervals, and implies no cause.
+    """
+    start, end = F.col("start"), F.col("end")
+    maximum = F.coalesce(*(F.when(F.col("instrument") == name, top) for name, top in SCALE_MAXIMA.items()))
+    interval = [PARTICIPANT, "instrument", "index"]
+    intervals = materialize(
+        clinical.assessment_series(read_stored(spark, source, "users"))
+        .select("*", F.posexplode("series").alias("index", "end"))
+        .select(*interval, F.get("series", F.col("index") - 1).alias("start"), "end")
+        .where(end["assessed_at"] > start["assessed_at"])
+        .where(start["score"].between(0, maximum) & end["score"].between(0, maximum))
+    )
+    completions = materialize(
+        session_completions(read_stored(spark, source, "sessions")).dropna(subset=["session_number", "completed_at"])
+    )
+    exposure = (
+        hot_key_join(completions, intervals, PARTICIPANT, ["document_name"])
+        .where((F.col("completed_at") > start["assessed_at"]) & (F.col("completed_at") <= end["assessed_at"]))
+        .groupBy(*interval)
+        .agg(F.count_distinct("journey_id", "session_number").alias("sessions_completed"))
+    )
+    cases = materialize(intervals.join(exposure, interval, "left").fillna({"sessions_completed": 0}))
+
+    sessions, change = F.col("sessions_completed"), end["score"] - start["score"]
+    both_vary = (F.min(sessions) < F.max(sessions)) & (F.min(change) < F.max(change))
+    pearson = F.try_divide(F.covar_pop(sessions, change), F.stddev_pop(sessions) * F.stddev_pop(change))
+    return (
+        cases.groupBy("instrument", "sessions_completed")
+        .agg(
+            F.count("*").alias("intervals"),
+            F.count_distinct(PARTICIPANT).alias("participants"),
+            F.avg(start["score"]).alias("mean_start_score"),
+            F.avg(days_between(start["assessed_at"], end["assessed_at"])).alias("mean_days"),
+            F.avg(change).alias("mean_change"),
+            F.stddev_samp(change).alias("stddev_change"),
+        )
+        .join(cases.groupBy("instrument").agg(F.when(both_vary, pearson).alias("correlation")), "instrument")
+    )
+
+
 def abandonment_risk_model(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Learn from intake data who abandons a journey, and return every enrolled participant's risk.
 
@@ -43,7 +98,7 @@ def abandonment_risk_model(spark: SparkSession, source: str, target: str | None
     (``abandonment_model_quality``).
     """
     examples = materialize(
-        models.abandonment_examples(read_stored(spark, source, "users"), open_layer(spark, source).journeys)
+        models.abandonment_examples(read_stored(spark, source, "users"), curate(spark, source).journeys)
     )
     model = models.fit_abandonment_model(examples)
     scored = models.score_abandonment(examples, model)

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caretrail.operators import clinical, engagement, estimates, flows, messaging, timelines
+from caretrail.operators import clinical, engagement, estimates, messaging, timelines
 from caretrail.operators.curation import PARTICIPANT, UNIT, participant_documents
 from caretrail.operators.layer import USER_FIELDS
 from caretrail.plans.inputs import curate, open_layer, read_participants, shared_users
@@ -70,18 +70,6 @@ def step_dropoff(spark: SparkSession, source: str) -> DataFrame:
     return engagement.step_dropoff(read_participants(spark, source), read_stored(spark, source, "sessions"))
 
 
-def form_flow_reconstruction(spark: SparkSession, source: str) -> DataFrame:
-    """Each participant's path through forms and sessions: every question, step and daily task with its outcome."""
-    return flows.participant_paths(
-        shared_users(spark, source, *flows.FLOW_FIELDS), read_stored(spark, source, "sessions")
-    )
-
-
-def form_flow_abandonment(spark: SparkSession, source: str) -> DataFrame:
-    """Abandonment per question, step and daily task, among those whose path reached it."""
-    return flows.abandonment_by_item(form_flow_reconstruction(spark, source))
-
-
 def session_event_times(spark: SparkSession, source: str) -> DataFrame:
     """Real completion times from the sessions' date text, and the hours between completions."""
     return timelines.session_event_times(read_stored(spark, source, "sessions"))

@@ -51,7 +51,7 @@ USER = {
     "screening_status": text("forms[0].status"),
     "screening_scores": records("forms[0].scores", **_SCORE),
     "forms": records("forms", date=time("date"), scores=records("scores", **_SCORE)),
-    "protocols": records("forms", **PROTOCOL_ITEMS),
+    "protocols": records("forms", has_protocol=is_object("srap"), **PROTOCOL_ITEMS),
     "form_answers": records(
         "forms",
         type=text("type"),
@@ -61,6 +61,7 @@ USER = {
         **PROTOCOL_ITEMS,
     ),
     "baseline_answers": records("baseline[0].answers", variable=keyword("variable"), value=text("value")),
+    "baselines": records("baseline", answers=records("answers", variable=text("variable"), given=keyword("value"))),
     # Messaging.
     "notifications_text": keyword("whatsapp.authorizedNotifications"),
     "whatsapp_id": text("whatsapp.whatsappId"),
@@ -93,7 +94,10 @@ SESSION = {
     "completed_before_text": keyword("isCompleted").of("old_data"),
     "completed_date_text": text("completedDate"),
     "steps": records("steps", done=boolean("done")),
+    "typed_steps": records("steps", type=text("type"), done=boolean("done")),
     "has_daily_task": is_object("daily"),
+    "daily_start": integer("daily.dayStart"),
+    "daily_end": integer("daily.dayEnd"),
     "daily_shift": text("daily.shift"),
 }
 

@@ -153,7 +153,12 @@ class _Maker:
             name=self.pick(["Sessão"]),
             completedDate=self.pick(DATE_TEXTS),
             steps=self.several(lambda: self.record(done=self.pick(SWITCHES)), 4),
-            daily=self.record(0.6, shift=self.pick(["morning", "Night"])),
+            daily=self.record(
+                0.3,
+                shift=self.pick(["morning", "Night"]),
+                dayStart=self.pick([0, 0, "1", 2, -1]),
+                dayEnd=self.pick([1, " 3", 60, 367]),
+            ),
         )
 
     def message(self):
@@ -263,7 +268,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
 
     snapshot = [maker.snapshot_row() for _ in range(200)]
     cutoffs = [None, 0.0, 9.0, 10.0, 15.0]
-    return tables | {
+    return tables | _flow_tables(maker) | {
         "flat_snapshot": snapshot + snapshot[::7],
         "unit_population": [
             {"health_unit_key": key, "target_population": chance.choice([None, 0, -5, 10, 1000])}
@@ -276,7 +281,6 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
                 "phq_cutoff": chance.choice(cutoffs),
                 "gad_cutoff": chance.choice(cutoffs),
             }
-            
             for version, day in (
                 ("a", "2026-01-01"), ("B", "2026-02-16"), ("b", "2026-02-16"), ("c", "2026-04-19"), ("d", "2027-01-01")
             )
@@ -293,3 +297,47 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             for number in range(25)
         ],
     }
+
+
+def _flow_tables(maker: _Maker) -> dict[str, list[dict]]:
+    """Five templates of four items, with attempts and responses that often fit neither them nor each other."""
+    choose, times = maker.random.choice, [None, *(at(f"2026-03-0{day}T23:59") for day in range(1, 5))]
+    templates = [("FORM", None, None), ("SESSION", "GAD", 1), *(("DAILY_TASK", "GAD", number) for number in (1, 2, None))]
+    items = [
+        {
+            "item_id": 4 * template + place,
+            "template_id": template,
+            "item_order": choose(range(9)),
+            "item_code": f"q{place}",
+            "instrument": choose(["PHQ", "GAD", "IGI", "IGI", "igi", None]),
+            "allowed_values": choose([None, [], ["0", "1", "4", None]]),
+            "is_required": choose([True, False, None]),
+            **dict(zip(("template_kind", "journey_id", "session_number"), templates[template], strict=True)),
+        }
+        for template in range(5)
+        for place in range(4)
+    ]
+    attempts = [
+        {"attempt_id": number, "user_id": maker.owner(), "template_id": choose(range(6)), "opened_at": choose(times)}
+        for number in range(400)
+    ]
+    responses = [
+        {
+            "response_id": number,
+            "attempt_id": choose([opened["attempt_id"]] * 18 + [None, -1]),
+            "item_id": choose([4 * opened["template_id"] + place for place in range(4)] * 5 + [None, 0, 99]),
+            "responded_at": choose(times),
+            "response_value": choose(["0", "1", "1", "\u00a01 ", "3", "4", "+2", "2.0", "-1", "b", " ", None]),
+        }
+        for number, opened in enumerate(maker.random.choices(attempts, k=3000))
+    ]
+    rules = [
+        {
+            "rule_id": number,
+            **{name: choose([*range(21), None]) for name in ("item_id", "based_item_id", "go_to_item_id")},
+            "match_values": choose([["0", "1"], ["1", None], [], None]),
+        }
+        for number in range(80)
+    ]
+    attempts.append({"attempt_id": -1})
+    return {"meta_item": items, "flow_attempts": attempts, "flow_responses": responses, "meta_branch_rule": rules}

@@ -40,6 +40,8 @@ def outcome(request, background_jobs, tables, name):
 @pytest.fixture(scope="session")
 def sample() -> str:
     """The folder with the sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytest.ExitCode.USAGE_ERROR)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -49,8 +49,42 @@ SCHEMAS = {
             "is_active": pa.bool_(),
         }
     ),
+    "flow_attempts": pa.schema(
+        {
+            "attempt_id": pa.int64(),
+            "user_id": pa.string(),
+            "template_id": pa.int64(),
+            "opened_at": pa.timestamp("us", "UTC"),
+        }
+    ),
+    "flow_responses": pa.schema(
+        {
+            **dict.fromkeys(("response_id", "attempt_id", "item_id"), pa.int64()),
+            "responded_at": pa.timestamp("us", "UTC"),
+            "response_value": pa.string(),
+        }
+    ),
+    "meta_item": pa.schema(
+        {
+            **dict.fromkeys(("item_id", "template_id", "item_order"), pa.int64()),
+            **dict.fromkeys(("item_code", "item_type", "instrument"), pa.string()),
+            "allowed_values": pa.list_(pa.string()),
+            "is_required": pa.bool_(),
+            **dict.fromkeys(("template_kind", "template_name", "journey_id"), pa.string()),
+            **dict.fromkeys(("template_version", "session_number"), pa.int64()),
+        }
+    ),
+    "meta_branch_rule": pa.schema(
+        {
+            **dict.fromkeys(("rule_id", "item_id", "based_item_id", "go_to_item_id"), pa.int64()),
+            "match_values": pa.list_(pa.string()),
+        }
+    ),
 }
 
+# Many small jobs spend more time in the JVM's optimising compiler than it saves them.
+_QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 _event_numbers = count()
 _database_lock = Lock()
 
@@ -64,7 +98,7 @@ def start_session(scratch: Path) -> SparkSession:
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             # No result may depend on the time zone or the JVM's default charset, so both are unusual here.
-            "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
+            "spark.driver.extraJavaOptions": f"-Dfile.encoding=US-ASCII {_QUICK_COMPILER}",
             "spark.sql.session.timeZone": "America/Sao_Paulo",
         },
     )
@@ -146,6 +180,21 @@ def session(owner: str, number, completed=False, journey_id: str = "GAD", name:
     )
 
 
+def item(item_id: int, template_id: int = 1, **columns) -> dict:
+    """A required form item, whose id is also its place in the template."""
+    defaults = {"item_order": item_id, "item_code": f"q{item_id}", "is_required": True, "template_kind": "FORM"}
+    return {"item_id": item_id, "template_id": template_id, **defaults, **columns}
+
+
+def attempt(attempt_id: int, owner: str | None = "a", template_id: int = 1, opened: str = "2026-03-01") -> dict:
+    return {"attempt_id": attempt_id, "user_id": owner, "template_id": template_id, "opened_at": at(opened)}
+
+
+def response(attempt_id: int | None, item_id: int | None, value: str | None, given: str | None = "2026-03-01") -> dict:
+    row = {"attempt_id": attempt_id, "item_id": item_id, "responded_at": given and at(given), "response_value": value}
+    return {"response_id": next(_event_numbers), **row}
+
+
 def documents(spark, *rows: dict) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), _ENVELOPE), ENVELOPE)
 

@@ -3,15 +3,17 @@
 from collections import defaultdict
 from itertools import product
 
+from pyspark.sql import functions as F
+
 from caretrail.operators import flows
-from caretrail.plans.engagement.queries import form_flow_abandonment, form_flow_reconstruction
-from tests.support import by_definition, documents, form, rows_of, session, user
+from caretrail.plans.responses.queries import form_flow_abandonment, form_flow_reconstruction
+from tests.support import attempt, by_definition, documents, form, item, response, rows_of, session, user, write_source
 
 
 def outcomes(paths) -> dict[str, list[str]]:
     by_attempt = defaultdict(list)
-    for attempt, _, outcome in rows_of(paths, "attempt", "position", "outcome"):
-        by_attempt[attempt].append(outcome)
+    for name, _, outcome in rows_of(paths, "attempt", "position", "outcome"):
+        by_attempt[name].append(outcome)
     return by_attempt
 
 
@@ -36,7 +38,7 @@ def test_every_pattern_of_steps_matches_a_walk_through_it(spark):
         documents(spark, user("a")), documents(spark, *sessions, session("stranger", 1, steps=[{}]))
     )
     assert outcomes(paths) == {
-        f"sessions/{number}": list(walk((*steps, finished), finished)) for number, (steps, finished) in cases.items()
+        f"sessions/{number}": [*walk(steps, finished), "UNOBSERVED"] for number, (steps, finished) in cases.items()
     }
 
 
@@ -57,7 +59,8 @@ def test_a_branch_that_was_not_taken_is_no_abandonment(spark):
 
 
 def test_done_steps_agree_with_the_dropoff_definition(spark, awkward):
-    steps = form_flow_abandonment(spark, awkward).where("item_kind = 'STEP' AND flow NOT LIKE '%/unnumbered'")
+    steps = form_flow_abandonment(spark, awkward).where(F.col("evidence") == "DOCUMENTS")
+    steps = steps.where((F.col("item_kind") == "STEP") & ~F.col("flow").endswith("/unnumbered"))
     dropoff = rows_of(by_definition(awkward, "step_dropoff"), "journey_id", "session_number", "step_number", "done")
     expected = {(f"session/{journey_id}/{number}", f"step {step}", done) for journey_id, number, step, done in dropoff}
     assert set(rows_of(steps, "flow", "item", "answered")) == expected
@@ -68,3 +71,56 @@ def test_done_steps_agree_with_the_dropoff_definition(spark, awkward):
 
 def test_no_documents_give_no_paths(spark, empty):
     assert form_flow_reconstruction(spark, empty).isEmpty()
+
+
+def test_every_baseline_entry_question_and_step_type_is_kept(spark):
+    first = [{"variable": "schooling", "value": "2"}, {"variable": "ms4", "value": [1, 2]}]
+    second = [{"variable": "sleep", "value": 0}]
+    users = documents(spark, user("a", baseline=[{"answers": first}, {"answers": second}]))
+    sessions = documents(spark, session("a", 1, True, steps=[{"type": "video", "done": True}], daily={"shift": "Night"}))
+    paths = flows.participant_paths(users, sessions).where(F.col("outcome").isin("ANSWERED", "UNOBSERVED"))
+    assert rows_of(paths, "attempt", "position", "item", "item_type", "outcome") == [
+        ("baseline/0", 1, "schooling", None, "ANSWERED"),
+        ("baseline/0", 2, "ms4", None, "ANSWERED"),
+        ("baseline/1", 5, "sleep", None, "ANSWERED"),
+        ("sessions/s1", 1, "step 1", "video", "ANSWERED"),
+        ("sessions/s1", 2, "night", None, "UNOBSERVED"),
+    ]
+
+
+def test_responses_are_traced_along_the_tables_of_templates_and_rules(spark, tmp_path):
+    def rule(rule_id, after, tested, value, target):
+        return {"rule_id": rule_id, "item_id": after, "based_item_id": tested, "match_values": [value], "go_to_item_id": target}
+
+    source = write_source(
+        tmp_path,
+        users_raw_latest=[user("a")],
+        meta_item=[item(1), item(2), item(3), item(4, is_required=False), item(9, template_id=2)],
+        meta_branch_rule=[
+            rule(1, 1, 1, "skip", 1),  # leads to its own item
+            rule(2, 1, 1, "skip", 3),
+            rule(3, 1, 1, "skip", None),  # overlaps an earlier rule
+            rule(4, 1, 1, "stop", None),
+            rule(5, 2, 2, "stop", None),
+            rule(6, 1, 9, "expert", 4),
+        ],
+        flow_attempts=[*map(attempt, range(1, 6)), attempt(6, template_id=2), attempt(7, opened="2026-03-09"), attempt(8, "x")],
+        flow_responses=[
+            *(response(1, number, "x") for number in (1, 2, 3)),
+            response(2, 1, " skip"),
+            response(3, 1, "stop"),
+            response(4, 1, "skip"),
+            response(4, 2, "stop"),
+            response(6, 9, "expert", "2026-03-05"),
+            response(7, 1, "x"),
+        ],
+    )
+    assert outcomes(form_flow_reconstruction(spark, source)) == {
+        "attempts/1": ["ANSWERED", "ANSWERED", "ANSWERED", "SKIPPED"],
+        "attempts/2": ["ANSWERED", "NOT_ASKED", "ABANDONED", "NOT_REACHED"],
+        "attempts/3": ["ANSWERED", *["NOT_ASKED"] * 3],
+        "attempts/4": ["ANSWERED", "ANSWERED", "ABANDONED", "NOT_REACHED"],
+        "attempts/5": ["ABANDONED", *["NOT_REACHED"] * 3],
+        "attempts/6": ["ANSWERED"],
+        "attempts/7": ["ANSWERED", "NOT_ASKED", "NOT_ASKED", "SKIPPED"],
+    }
