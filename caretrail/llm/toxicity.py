@@ -25,10 +25,11 @@ MAX_TERMS = 20_000
 FOLDS = 5
 THRESHOLD = 0.5
 
-# A term is a word or the first letters of longer words. It enters the lexicon if this share of its
-# documents is toxic, and its tier is set by the log-likelihood ratio against the corpus's share.
+# A term is a word, or a stem that pools the document counts of all words beginning with it, so that rare
+# inflections support each other. It enters the lexicon if this share of its count is toxic, and its tier
+# is set by the log-likelihood ratio against the corpus's share.
 STEM_LETTERS = 4
-MIN_TOXIC_SHARE = 0.8
+MIN_TOXIC_SHARE = 0.6
 EVIDENCE_TIERS = (4.0, 6.0, 10.0, 20.0)
 
 # Second-person pronouns and possessives in English, German, French, Spanish and Portuguese.
@@ -45,6 +46,8 @@ FEATURES = (
     *(f"{measure}_from_{tier:g}" for measure in ("hits", "density") for tier in EVIDENCE_TIERS),
     "strongest_evidence",
     "evidence_density",
+    "strongest_word_evidence",
+    "word_evidence_density",
     "second_person_rate",
     "second_person_closeness",
     "hits_near_second_person",
@@ -95,6 +98,7 @@ def describe(text: str, lexicon: Lexicon) -> list[float]:
     }
     hits = [at for at, word in enumerate(words) if word in listed] if listed else []
     evidence = [listed[words[at]] for at in hits]
+    word_evidence = [by_word.get(words[at], 0.0) for at in hits]
     counts = [sum(value >= tier for value in evidence) for tier in EVIDENCE_TIERS]
 
     addressed = [at for at, word in enumerate(words) if word in SECOND_PERSON]
@@ -112,6 +116,8 @@ def describe(text: str, lexicon: Lexicon) -> list[float]:
         *(count / n_words for count in counts),
         max(evidence, default=0.0),
         sum(evidence) / n_words,
+        max(word_evidence, default=0.0),
+        sum(word_evidence) / n_words,
         len(addressed) / n_words,
         closeness,
         nearby,
@@ -145,7 +151,7 @@ def _learn_lexicons(examples: DataFrame, toxic_share: float, seed_words: Sequenc
                 rows = batch.slice(first, 256)
                 words = [set(_read_words(text)[0]) for text in rows["text"].to_pylist()]
                 # A hyphen, which no word contains, marks a stem.
-                terms = [[*own, *{f"{w[:STEM_LETTERS]}-" for w in own if len(w) >= STEM_LETTERS}] for own in words]
+                terms = [[*own, *(f"{w[:STEM_LETTERS]}-" for w in own if len(w) >= STEM_LETTERS)] for own in words]
                 yield rows.drop_columns("text").append_column("terms", pa.array(terms, pa.list_(pa.string())))
 
     def evidence(without_fold: int) -> Column:

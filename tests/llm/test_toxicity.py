@@ -17,6 +17,7 @@ def test_features_of_a_known_text():
             **{"hits_from_4": 2, "hits_from_6": 1, "hits_from_10": 1, "hits_from_20": 0},
             **{"density_from_4": 0.5, "density_from_6": 0.25, "density_from_10": 0.25, "density_from_20": 0},
             **{"strongest_evidence": 12, "evidence_density": 17 / 4},
+            **{"strongest_word_evidence": 12, "word_evidence_density": 3},
             **{"second_person_rate": 0.25, "second_person_closeness": 0.5, "hits_near_second_person": 2},
             **{"capital_rate": 3 / 25, "shouted_word_rate": 0.25, "punctuation_rate": 2 / 25, "exclamation_rate": 0.25},
             **{"disguised_word_rate": 0.25, "stretched_word_rate": 0.25},
