@@ -161,9 +161,9 @@ def screening_score(instrument: str) -> Column:
 
 def cur_score_v1(users: DataFrame, journeys: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The score table of the marts: screening scores that are numbers, and all journey scores."""
-    forms = _screening_scores(users).where(F.col("value").isNotNull()).withColumn("score_source", F.lit("FORM_INITIAL"))
+    forms = _screening_scores(users, keep).dropna(subset="value").withColumn("score_source", F.lit("FORM_INITIAL"))
     owned = _owned_journeys(journeys, "type_text", "last_access", "score_text").where(is_filled(PARTICIPANT))
-    scores = stack_sources(forms, _journey_scores(owned).withColumn("score_source", F.lit("JOURNEY_AGGREGATE")))
+    scores = stack_sources(forms, _journey_scores(owned, keep).withColumn("score_source", F.lit("JOURNEY_AGGREGATE")))
     return score_quality(
         scores.select(
             PARTICIPANT,
@@ -186,9 +186,9 @@ def score_quality(scores: DataFrame) -> DataFrame:
 
 def cur_score_d2(users: DataFrame, journeys: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The score table of the reports: missing scores stay as nulls, and journey owners come from the path."""
-    forms = _screening_scores(users).withColumn("score_source", F.lit("users_raw_latest"))
+    forms = _screening_scores(users, keep).withColumn("score_source", F.lit("users_raw_latest"))
     owned = journeys.withColumn(PARTICIPANT, owner_from_path("document_name", SCORE_OWNER)).dropna(subset=PARTICIPANT)
-    scores = stack_sources(forms, _journey_scores(owned).withColumn("score_source", F.lit("journeys_raw_latest")))
+    scores = stack_sources(forms, _journey_scores(owned, keep).withColumn("score_source", F.lit("journeys_raw_latest")))
     return scores.select(
         F.col(PARTICIPANT).alias("participant_id"),
         "score_source",
@@ -236,25 +236,23 @@ def _owned_journeys(journeys: DataFrame, *fields: str) -> DataFrame:
     return with_fields(journeys, JOURNEY, "owner_param", *fields).withColumn(PARTICIPANT, journey_owner())
 
 
-def _screening_scores(users: DataFrame) -> DataFrame:
+def _screening_scores(users: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per instrument for each user whose screening has a list of scores."""
     screened = with_fields(users, USER, *SCREENING_FIELDS).where(F.col("screening_scores").isNotNull())
     return screened.select(
         F.col("document_id").alias(PARTICIPANT),
-        "document_id",
-        "document_name",
+        *dict.fromkeys(["document_id", "document_name", *keep]),
         F.col("screened_at").alias("scored_at"),
         as_rows(("instrument", "value"), [(name, screening_score(name)) for name in INSTRUMENTS]),
     )
 
 
-def _journey_scores(owned: DataFrame) -> DataFrame:
+def _journey_scores(owned: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per journey that has a score, even one that is no number."""
     scored = with_fields(owned, JOURNEY, "type_text", "last_access", "score_text").dropna(subset="score_text")
     return scored.select(
         PARTICIPANT,
-        "document_id",
-        "document_name",
+        *dict.fromkeys(["document_id", "document_name", *keep]),
         F.col("last_access").alias("scored_at"),
         vocabularies.JOURNEY_INSTRUMENT.recode("type_text").alias("instrument"),
         to_number(F.col("score_text")).alias("value"),

@@ -1,9 +1,5 @@
-WITH stored AS (
-    SELECT 'users' AS collection, * FROM users_raw_latest
-    UNION ALL BY NAME SELECT 'journeys' AS collection, * FROM journeys_raw_latest
-    UNION ALL BY NAME SELECT 'sessions' AS collection, * FROM sessions_raw_latest
-), versions AS (
-    SELECT * REPLACE (make_timestamp(epoch_us(changed_at)) AS changed_at), true AS is_stored FROM stored
+WITH versions AS (
+    SELECT *, true AS is_stored FROM stored_documents
     UNION ALL BY NAME
     SELECT logged_changes.*, false AS is_stored
     FROM logged_changes JOIN settings ON true
