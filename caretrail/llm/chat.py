@@ -21,6 +21,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from caretrail.operators.skew import lookup_join
 
@@ -97,7 +98,9 @@ def render_turn(role: str, text: str) -> str:
     raise ValueError(f"No escape makes a turn of the role {role!r} parse back")
 
 
-def format_conversations(turns: DataFrame, section_turns: int = SECTION_TURNS, part_chars: int = PART_CHARS) -> DataFrame:
+def format_conversations(
+    turns: DataFrame, section_turns: int = SECTION_TURNS, part_chars: int = PART_CHARS
+) -> DataFrame:
     """Rendered ``text`` and its ``loss_spans``, from rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     The spans cover the assistant's texts, in code points from 0, the end exclusive. An ordinary
@@ -136,9 +139,7 @@ def format_conversations(turns: DataFrame, section_turns: int = SECTION_TURNS, p
         .repartition("conv_id", "section")
         .sortWithinPartitions("conv_id", "section", F.asc_nulls_last("turn"), "role", "text")
         .select("conv_id", "section", "role", "text")
-        .mapInArrow(
-            render, "conv_id long, section long, part long, text string, loss_spans array<struct<start:long,end:long>>"
-        )
+        .mapInArrow(render, from_arrow_schema(_PARTS))
     )
 
 
@@ -200,8 +201,5 @@ def audit_formatted(parts: DataFrame) -> DataFrame:
     return (
         parts.repartition("conv_id")
         .sortWithinPartitions("conv_id", "section", "part")
-        .mapInArrow(
-            read_back,
-            "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long",
-        )
+        .mapInArrow(read_back, from_arrow_schema(columns))
     )

@@ -183,7 +183,8 @@ def _score_containers(elements: list[_Element], runs: list[tuple[int, _Element,
 
     for element in reversed(nested):
         if not element.dropped:
-            element.parent.score += element.score * (DECAY if element.tag in CONTAINERS and not element.in_article else 1)
+            fades = element.tag in CONTAINERS and not element.in_article
+            element.parent.score += element.score * (DECAY if fades else 1)
             element.score *= ARTICLE_BONUS if element.is_article else 1
     return [body, *(element for element in nested if element.tag in CONTAINERS and not element.dropped)]
 
@@ -191,7 +192,8 @@ def _score_containers(elements: list[_Element], runs: list[tuple[int, _Element,
 def _is_boilerplate(element: _Element, page_chars: int) -> bool:
     if not element.labels:
         is_list = element.tag in CONTAINERS or element.tag in ("ul", "ol", "table")
-        return is_list and element.links >= 3 and element.link_chars > 0.8 * element.chars and not element.holds_headline
+        is_mostly_links = element.links >= 3 and element.link_chars > 0.8 * element.chars
+        return is_list and is_mostly_links and not element.holds_headline
     if element.labels == {"header"} and element.in_article and element.holds_headline:
         return False
     # Whatever it is called, an element with the headline and most of the text is the page's frame.
@@ -260,7 +262,8 @@ def extract_main_text(pages: DataFrame, min_votes: int = MIN_VOTES, min_share: f
 
     @F.arrow_udf("string")
     def extract(documents: pa.Array, paths: pa.Array) -> pa.Array:
-        return pa.array([page_text(html.as_py(), own.as_py() or ()) for html, own in zip(documents, paths)], pa.string())
+        texts = [page_text(html.as_py(), own.as_py() or ()) for html, own in zip(documents, paths)]
+        return pa.array(texts, pa.string())
 
     host = F.regexp_extract(F.lower("url"), r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(?:www\.)?([^/?#:]+)", 1)
     hosted = pages.select(

@@ -84,7 +84,8 @@ def near_duplicate_groups(
             "n_shareable": F.col("n_shingles"),
         }
     )
-    stars = contract_to_stars(_confirmed(_likely_pairs(around_pivots, min_percent), candidates, shingle_words, min_percent))
+    links = _confirmed(_likely_pairs(around_pivots, min_percent), candidates, shingle_words, min_percent)
+    stars = contract_to_stars(links)
     unsettled = _unsettled_members(members, stars, candidates, shingle_words, min_percent)
     if not unsettled.isEmpty():
         further = _confirmed(_likely_pairs(unsettled, min_percent), candidates, shingle_words, min_percent)
@@ -126,7 +127,8 @@ def _sketches(texts: DataFrame, shingle_words: int, min_percent: int) -> DataFra
                 short = (hashes >> 32).astype(np.uint32)[:, None]
                 minima = np.full(MINIMA, 2**32 - 1, np.uint32)
                 for first in range(0, len(short), _SHINGLES_PER_STEP):
-                    np.minimum(minima, (short[first : first + _SHINGLES_PER_STEP] * permutations).min(axis=0), out=minima)
+                    permuted = short[first : first + _SHINGLES_PER_STEP] * permutations
+                    minima = np.minimum(minima, permuted.min(axis=0))
                 # A product's low bits depend on little of its factors, so the minima are mixed once more.
                 mixed = minima.astype(np.uint64) * MULTIPLIER >> 32
                 packed = ((mixed % 2**KEPT_BITS).reshape(SIGNATURE_WORDS, -1) << fields).sum(axis=1)

@@ -64,7 +64,9 @@ def _dot(ours: str, theirs: str) -> Column:
 
 def _usable_vectors(rows: DataFrame, id_column: str) -> DataFrame:
     """``id``, ``vector`` in double precision and ``norm``. A null or non-finite component spoils the norm."""
-    vectors = rows.select(F.col(id_column).cast("long").alias("id"), F.col("embedding").cast("array<double>").alias("vector"))
+    vectors = rows.select(
+        F.col(id_column).cast("long").alias("id"), F.col("embedding").cast("array<double>").alias("vector")
+    )
     measured = vectors.withColumn("norm", F.sqrt(_dot("vector", "vector")))
     return measured.where(F.col("id").isNotNull() & (F.col("norm") > 0) & (F.col("norm") < math.inf))
 

@@ -362,7 +362,8 @@ def maximal_repeats(
     # A long repeat was found once per segment. Overlapping pieces with the same pattern of occurrences
     # grow into the same group, so only the first of them has to grow.
     pattern = F.bit_xor(F.xxhash64("doc_id", F.col("start") - F.col("group.source_start")))
-    earlier = Window.partitionBy("group.source_doc", "pattern").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
+    same_pattern = Window.partitionBy("group.source_doc", "pattern").orderBy("group")
+    earlier = same_pattern.rowsBetween(Window.unboundedPreceding, -1)
     leading = (
         pieces.groupBy("group")
         .agg(pattern.alias("pattern"))

@@ -9,7 +9,7 @@ from caretrail.llm import chat
 from tests.llm.corpora import prose, table
 
 TURNS = "conv_id long, turn long, role string, text string"
-FRAGMENTS = ["<s>", "</s>", "[INST]", "[/INST]", "[ROLE]", "[TEXT]", "[ANS]", "<", "[", "\\", "/s>", "INST]", " ", "\n", "é"]
+FRAGMENTS = ["<s>", "</s>", "[INST]", "[/INST]", "[ROLE]", "[TEXT]", "[ANS]", "/s>", "INST]", *"<[\\ \né"]
 hostile = st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join)
 
 

@@ -71,8 +71,8 @@ def test_dropping_keeps_clean_documents_with_their_columns(spark):
 
 def test_the_report_equals_brute_force_on_the_sample(spark, sample):
     texts = dict(spark.read.parquet(f"{sample}/documents.parquet").select("doc_id", "text").collect())
-    expected = [
-        (doc_id, words, len(hit), len(ids), hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest(), bool(hit))
-        for doc_id, (words, hit, ids) in brute_force(texts, spark.read.parquet(f"{sample}/benchmark.parquet").collect()).items()
-    ]
+    items, expected = spark.read.parquet(f"{sample}/benchmark.parquet").collect(), []
+    for doc_id, (words, hit, ids) in brute_force(texts, items).items():
+        digest = hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest()
+        expected.append((doc_id, words, len(hit), len(ids), digest, bool(hit)))
     assert sorted(decontamination.contamination_report(spark, sample).collect()) == sorted(expected)

@@ -8,9 +8,11 @@ from caretrail.llm import html_text
 from tests.llm.corpora import prose, table
 
 PAGES = "page_id long, url string, html string"
+TAGS = [f"<{end}{tag}>" for end in ("", "/") for tag in ("p", "li", "ul", "td", "tr", "table", "a", "nav", "h1", "div")]
 
 CLUTTERED = f"""<!DOCTYPE html><html><head><title>Site</title><style>p {{}}</style><script>a = "</p><p>x";</script>
-<body class="has-sidebar"><header><h1>Site name</h1></header><nav><ul><li><a href="/">Home<li><a href="/a">About</ul></nav>
+<body class="has-sidebar"><header><h1>Site name</h1></header>
+<nav><ul><li><a href="/">Home<li><a href="/a">About</ul></nav>
 <div id="cookieNotice">We use cookies.</div><!-- <p>hidden</p> --><main>
 <article class="post post-17"><header><h1>Fish &amp; chips</h1></header>
 <div class="body"><p>One <b>bo</b>ld\n word,<br>a <a title="1 > 0" href=x>link</a><span class="ad">Buy</span>.
@@ -44,7 +46,7 @@ def test_odd_markup(html, text):
     assert html_text.page_text(html) == text
 
 
-@given(st.lists(st.sampled_from([f"<{end}{tag}>" for end in ("", "/") for tag in "p li ul td tr table a nav h1 div".split()] + ["x"])))
+@given(st.lists(st.sampled_from([*TAGS, "x"])))
 def test_any_tag_soup_gives_text_without_markup(pieces):
     assert set(html_text.page_text("".join(pieces))) <= {"x", "\n"}
 
@@ -64,7 +66,8 @@ def test_the_host_corrects_a_page_whose_article_is_short(spark):
 
 
 def test_odd_rows_each_give_one_row(spark):
-    rows = [(1, None, "<p>a"), (2, "not a url", ""), (None, "http://a.example", None), *[(3, "http://a.example", "b")] * 2]
+    rows = [(1, None, "<p>a"), (2, "not a url", ""), (None, "http://a.example", None)]
+    rows += [(3, "http://a.example", "b")] * 2
     found = html_text.extract_main_text(table(spark, rows, PAGES)).collect()
     assert found == [(*row[:2], text) for row, text in zip(rows, ["a", "", "", "b", "b"])]
     assert html_text.extract_main_text(table(spark, [], PAGES)).isEmpty()

@@ -60,7 +60,8 @@ def test_the_corrected_estimate_follows_the_true_similarity(spark):
 
 
 def test_dropping_keeps_one_of_each_group_with_its_columns(spark):
-    kept = near_duplicates.drop_near_duplicates(table(spark, [(2, "a b"), (1, "A B"), (1, "A B"), (3, None), (4, None)]))
+    docs = table(spark, [(2, "a b"), (1, "A B"), (1, "A B"), (3, None), (4, None)])
+    kept = near_duplicates.drop_near_duplicates(docs)
     assert sorted(kept.collect()) == [(1, "A B", *CLASHING), (3, None, *CLASHING), (4, None, *CLASHING)]
 
 

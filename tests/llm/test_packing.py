@@ -16,7 +16,9 @@ def test_every_placement_minimises_the_sum_of_squares():
     for _ in range(300):
         length = draw.randint(1, 12)
         options = {window: fill for window, fill in fills.items() if fill + length <= 12} | {len(fills): 0}
-        outcomes = {window: (squares((fills | {window: fill + length}).values()), -fill) for window, fill in options.items()}
+        outcomes = {
+            window: (squares((fills | {window: fill + length}).values()), -fill) for window, fill in options.items()
+        }
         window, offset = packer.place(length)
         assert outcomes[window] == min(outcomes.values())
         assert offset == options[window]
@@ -54,5 +56,6 @@ def test_an_empty_table_gives_no_pieces(spark):
 
 
 def test_the_sample_packs_with_little_padding(spark, sample):
-    tokens, sequences = packing.packing_report(spark, sample).agg(F.sum("length"), F.count_distinct("sequence_id")).first()
+    pieces = packing.packing_report(spark, sample)
+    tokens, sequences = pieces.agg(F.sum("length"), F.count_distinct("sequence_id")).first()
     assert tokens / (sequences * packing.SEQUENCE_TOKENS) > 0.96

@@ -15,7 +15,7 @@ from tests.llm.corpora import CLASHING, prose, table
 
 RANDOM_KEY = "q7Zp2LxV9bKd4TnW8rYc1MfH"
 HEX_KEY = "9f86d081884c7d659a2feaa0c55ad015"
-ASSIGNMENT = re.compile(r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
+ASSIGNMENT = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""")
 
 
 def rule_spans(text: str) -> list[tuple[str, int, int]]:
@@ -31,7 +31,8 @@ def scan(spark, texts, **options) -> list[list[tuple]]:
 
 
 def test_rule_spans_equal_those_of_a_plain_regex(spark):
-    parts = ["token", "API_KEY", "Passwd", "secret", "=", ": ", " = '", '"', " ", "\n", "é😀", "AKIA", "Z9" * 6, HEX_KEY, "ab"]
+    parts = ["token", "API_KEY", "Passwd", "secret", "=", ": ", " = '", '"', " ", "\n", "é😀"]
+    parts += ["AKIA", "Z9" * 6, HEX_KEY, "ab"]
     draw = random.Random(1)
     texts = ["".join(draw.choices(parts, k=40)) for _ in range(200)]
     texts += [None, "", "token=secret =abcdefghij", f"😀 {HEX_KEY} " * 700, prose(1, 100_000) + f" token={HEX_KEY}"]
@@ -67,7 +68,8 @@ def test_entropy_adds_random_strings_and_the_allow_list_suppresses_harmless_ones
 
 
 def test_redaction_keeps_every_row_and_column(spark):
-    rows = [(1, f'😀 token = "{HEX_KEY}"\ufeff é {RANDOM_KEY}\ufeff'), (2, None), (None, ""), (3, "clean"), (3, "clean")]
+    rows = [(1, f'😀 token = "{HEX_KEY}"\ufeff é {RANDOM_KEY}\ufeff')]
+    rows += [(2, None), (None, ""), (3, "clean"), (3, "clean")]
     redacted = secret_scan.redact_secrets(table(spark, rows))
     assert redacted.columns == ["doc_id", "text", *CLASHING]
     expected = [(1, '😀 token = "[REDACTED]"\ufeff é [REDACTED]\ufeff'), *rows[1:]]

@@ -34,7 +34,8 @@ def test_a_trained_model_judges_unseen_and_odd_rows(spark):
     assert "harmless" not in model.lexicon[0]
 
     clean = [(1, prose(7001, 40)), (1, prose(7001, 40)), (2, None), (None, ""), (3, prose(7002, 100_000))]
-    toxic = [(4, f"{prose(7003, 40)} Z0RGNIK"), (5, f"zorgniks {prose(7004, 40)}"), (6, prose(7002, 100_000) + " zorgnik" * 2500)]
+    toxic = [(4, f"{prose(7003, 40)} Z0RGNIK"), (5, f"zorgniks {prose(7004, 40)}")]
+    toxic += [(6, prose(7002, 100_000) + " zorgnik" * 2500)]
     docs = table(spark, clean + toxic)
     scores = [row.score for row in toxicity.score_toxicity(docs, model).collect()]
     assert all(0 <= score <= 1 for score in scores) and scores[0] == scores[1] and scores[2] == scores[3]
