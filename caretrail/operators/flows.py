@@ -135,8 +135,8 @@ def _jumps(attempts: DataFrame, answers: DataFrame, items: DataFrame, rules: Dat
         )
     )
     tests = lookup_join(attempts, usable, "template_id", ["attempt_id"])
-    given = answers.select(
-        PARTICIPANT, "attempt_id", F.col("item_id").alias("based_item_id"), "responded_at", "response_id", "response_value"
+    given = answers.withColumnRenamed("item_id", "based_item_id").select(
+        PARTICIPANT, "attempt_id", "based_item_id", "responded_at", "response_id", "response_value"
     )
     local = tests.where(F.col("is_local")).join(given, [PARTICIPANT, "attempt_id", "based_item_id"])
 

@@ -68,7 +68,8 @@ def hot_key_join(
         .limit(MAX_HOT_KEYS)
     )
     pieces = F.least(F.coalesce("_pieces", F.lit(1)), F.lit(GROUP_PIECES)).cast("int")
-    rows, parents = (side.withColumn("_hash", key_hash).join(F.broadcast(hot), "_hash", "left") for side in (rows, parents))
+    rows = rows.withColumn("_hash", key_hash).join(F.broadcast(hot), "_hash", "left")
+    parents = parents.withColumn("_hash", key_hash).join(F.broadcast(hot), "_hash", "left")
     salted = rows.withColumn(_SALT, _salt(spread_by, pieces)).drop("_hash", "_pieces")
     copies = parents.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1))).drop("_hash", "_pieces")
     return salted.join(copies.hint("merge"), [key, _SALT], how).drop(_SALT)

@@ -65,7 +65,8 @@ def read_participants(spark: SparkSession, source: str) -> DataFrame:
 def shared_users(spark: SparkSession, source: str, *fields: str) -> DataFrame:
     """The user documents of ``source`` with just these fields, parsed once for a job that reads them repeatedly."""
     users = with_fields(read_stored(spark, source, "users"), USER, *fields)
-    users, folder = users.select("document_name", "document_id", *dict.fromkeys(fields)), new_folder(spark, "parsed-users")
+    users = users.select("document_name", "document_id", *dict.fromkeys(fields))
+    folder = new_folder(spark, "parsed-users")
     users.write.parquet(folder)
     return spark.read.schema(users.schema).parquet(folder)
 

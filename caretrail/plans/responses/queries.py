@@ -102,7 +102,8 @@ def _instrument_scores(spark: SparkSession, source: str, participants: DataFrame
     items = spark.read.parquet(f"{source}/meta_item.parquet").where(F.col("instrument").isin(*(only or ITEM_MAXIMA)))
     expected = items.groupBy("template_id", "instrument").agg(F.count("*").alias("items_expected"))
     items = items.join(expected, ["template_id", "instrument"]).select("item_id", "instrument", "items_expected")
-    valid = _current_responses(_checked_responses(spark, source), participants).where(F.col("response_status") == "VALID")
+    responses = _current_responses(_checked_responses(spark, source), participants)
+    valid = responses.where(F.col("response_status") == "VALID")
 
     value = to_integer(F.col("response_value"))
     maximum = F.coalesce(*(F.when(F.col("instrument") == name, top) for name, top in ITEM_MAXIMA.items()))
@@ -159,7 +160,8 @@ def daily_task_adherence(spark: SparkSession, source: str, as_of: datetime = AS_
     attempts = spark.read.parquet(f"{source}/flow_attempts.parquet").select(
         "attempt_id", "template_id", F.col("user_id").alias(PARTICIPANT), utc_date("opened_at").alias("task_date")
     )
-    valid = _current_responses(_checked_responses(spark, source), participants).where(F.col("response_status") == "VALID")
+    responses = _current_responses(_checked_responses(spark, source), participants)
+    valid = responses.where(F.col("response_status") == "VALID")
     done = (
         lookup_join(attempts, templates, "template_id", ["attempt_id"])
         .join(valid.select("attempt_id", "item_id", "responded_at"), "attempt_id", "left")

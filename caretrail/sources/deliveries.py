@@ -96,7 +96,9 @@ def _with_checksums(spark: SparkSession, paths: list[str]) -> DataFrame:
             digest = marked if marks else plain
             digest.update(b"\n" * line_feeds)
             line_end = re.search(rb"\r\n?|\n", header + b"\n")[0].decode()
-            yield pa.record_batch({"file_uri": [file_uri], "hash_checksum": [digest.hexdigest()], "line_end": [line_end]})
+            yield pa.record_batch(
+                {"file_uri": [file_uri], "hash_checksum": [digest.hexdigest()], "line_end": [line_end]}
+            )
 
     digests = (
         spark.read.text(paths, lineSep="\n")
@@ -127,7 +129,8 @@ def _load(delivered: DataFrame, load_id: str, schema: StructType, draft: Transac
         by_line_end.setdefault(line_end, []).append(files.literal(path))
     rows = None
     for line_end, paths in by_line_end.items():
-        records = read_csv(fresh.sparkSession, paths, schema, line_end).withColumn("file_uri", F.col("_metadata.file_path"))
+        records = read_csv(fresh.sparkSession, paths, schema, line_end)
+        records = records.withColumn("file_uri", F.col("_metadata.file_path"))
         rows = records if rows is None else rows.unionByName(records)
     stamped = rows.join(F.broadcast(fresh), "file_uri").select(*schema.names, *LINEAGE)
     draft.replace_partitions(ROWS, stamped, [load_id], "load_id")

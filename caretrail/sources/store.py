@@ -56,7 +56,8 @@ class TableStore:
 
     def partitions(self, name: str) -> list[str]:
         """The values of a table's partition column; none if there is no such table."""
-        return [entry.partition("=")[2] for entry in files.list_names(self.spark, f"{self.root}/{name}") if "=" in entry]
+        entries = files.list_names(self.spark, f"{self.root}/{name}")
+        return [entry.partition("=")[2] for entry in entries if "=" in entry]
 
     def refreshed_at(self, name: str) -> datetime:
         """When the table was last written."""
@@ -147,7 +148,9 @@ class Transaction:
         """Replace several tables side by side."""
         run_together(self.store.spark, lambda name: self.replace(name, tables[name]), tables)
 
-    def replace_partitions(self, name: str, rows: DataFrame, values: Collection[str], column: str = BUCKET) -> DataFrame:
+    def replace_partitions(
+        self, name: str, rows: DataFrame, values: Collection[str], column: str = BUCKET
+    ) -> DataFrame:
         """Make ``rows`` the content of the partitions ``values``, keep all others, and return the rows as staged.
 
         Rebalancing gives each partition few files, and splits one that is much larger than the rest.

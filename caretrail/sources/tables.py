@@ -48,7 +48,9 @@ _CSV = {
 _NO_NULL_SPELLING = "\uffff\ufffe"
 
 
-def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType, line_end: str | None = "\n") -> DataFrame:
+def read_csv(
+    spark: SparkSession, paths: str | Sequence[str], schema: StructType, line_end: str | None = "\n"
+) -> DataFrame:
     """Read CSV with quoted multi-line fields. A wrong header or a malformed record fails the job.
 
     Records end in ``line_end``. If that is None it is guessed, and a CRLF inside a field may be read as LF.

@@ -302,7 +302,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
 def _flow_tables(maker: _Maker) -> dict[str, list[dict]]:
     """Five templates of four items, with attempts and responses that often fit neither them nor each other."""
     choose, times = maker.random.choice, [None, *(at(f"2026-03-0{day}T23:59") for day in range(1, 5))]
-    templates = [("FORM", None, None), ("SESSION", "GAD", 1), *(("DAILY_TASK", "GAD", number) for number in (1, 2, None))]
+    templates = [("FORM", None, None), ("SESSION", "GAD", 1)]
+    templates += [("DAILY_TASK", "GAD", number) for number in (1, 2, None)]
     items = [
         {
             "item_id": 4 * template + place,

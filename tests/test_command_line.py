@@ -10,7 +10,8 @@ from tests.support import at, by_definition, rows_of
 
 def parsed(command: str) -> dict:
     options = vars(build_parser().parse_args(command.split()))
-    return {name: value for name, value in options.items() if name not in ("job", "source", "output", "export", "published")}
+    common = ("job", "source", "output", "export", "published")
+    return {name: value for name, value in options.items() if name not in common}
 
 
 def test_a_jobs_parameters_are_its_options():

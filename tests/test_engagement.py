@@ -7,7 +7,20 @@ from caretrail.plans.cohort.queries import split_domains
 from caretrail.plans.engagement import queries
 from caretrail.plans.marts.queries import unit_abandoned, unit_active, unit_baseline
 from caretrail.plans.quality.queries import denominator_waterfall
-from tests.support import again, at, deletion, document, form, journey, keyed, rows_of, session, stamp, user, write_source
+from tests.support import (
+    again,
+    at,
+    deletion,
+    document,
+    form,
+    journey,
+    keyed,
+    rows_of,
+    session,
+    stamp,
+    user,
+    write_source,
+)
 
 
 def test_running_journeys_leave_the_retention_curve_without_lowering_it(spark, tmp_path):
@@ -29,9 +42,17 @@ def test_running_journeys_leave_the_retention_curve_without_lowering_it(spark, t
 def test_a_funnel_stage_needs_all_earlier_ones(spark, tmp_path):
     source = write_source(
         tmp_path,
-        users_raw_latest=[user("unscreened"), user("low", forms=[form(9.5)]), *(user(n, forms=[form(10)]) for n in "abc")],
+        users_raw_latest=[
+            user("unscreened"),
+            user("low", forms=[form(9.5)]),
+            *(user(owner, forms=[form(10)]) for owner in "abc"),
+        ],
         sessions_raw_latest=[session(owner, 1) for owner in ("unscreened", "low", "a", "b")] + [session("c", 0)],
-        journeys_raw_latest=[journey("a", accessed="2026-04-19"), journey("b", accessed="2026-04-18T23:59"), journey("low")],
+        journeys_raw_latest=[
+            journey("a", accessed="2026-04-19"),
+            journey("b", accessed="2026-04-18T23:59"),
+            journey("low"),
+        ],
         cfg_eligibility_rules=[{"rule_version": "v1", "valid_from": at("2026-01-01"), "phq_cutoff": 10.0}],
     )
     funnel = queries.funnel_conversion(spark, source)
@@ -55,7 +76,8 @@ def test_a_history_has_one_version_per_real_change_and_a_gap_for_a_deletion(spar
         deletion(moved, "2026-04-22"),
         again(moved, "2026-04-25"),
     ]
-    history = queries.participant_history(spark, write_source(tmp_path, users_raw_latest=[stored], users_raw_changelog=log * 2))
+    source = write_source(tmp_path, users_raw_latest=[stored], users_raw_changelog=log * 2)
+    history = queries.participant_history(spark, source)
     assert keyed(history, "version_number", "health_unit_key", "valid_from", "valid_to", "is_current") == {
         1: ("u1", at("2026-04-01"), at("2026-04-21"), False),
         2: ("u2", at("2026-04-21"), at("2026-04-22"), False),
@@ -75,7 +97,8 @@ def test_a_timeline_numbers_dated_events_per_track_and_breaks_ties_by_type(spark
         ],
         notifications_raw_changelog=[document("notifications/n", sent)],
     )
-    assert rows_of(queries.participant_timeline(spark, source), "track", "event_number", "event_type", "detail", "value") == [
+    timeline = queries.participant_timeline(spark, source)
+    assert rows_of(timeline, "track", "event_number", "event_type", "detail", "value") == [
         ("CLINICAL", 1, "SCORE", "GAD", 3),
         ("CLINICAL", 2, "SCORE", "PHQ", 7),
         ("OPERATIONAL", 1, "SIGNUP", None, None),
@@ -89,7 +112,11 @@ def test_score_changes_follow_the_dates_and_then_the_forms_order(spark, tmp_path
     forms += [form("junk"), form("9.5", date="2026-02-03T00:10")]
     changes = score_change(spark, write_source(tmp_path, users_raw_latest=[user("a", forms=forms)]))
     columns = ("form_index", "change_from_baseline", "change_from_previous", "days_since_previous")
-    assert keyed(changes, "assessment_number", *columns) == {1: (1, 0, None, None), 2: (0, 12, 12, 1), 3: (4, 9.5, -2.5, 0)}
+    assert keyed(changes, "assessment_number", *columns) == {
+        1: (1, 0, None, None),
+        2: (0, 12, 12, 1),
+        3: (4, 9.5, -2.5, 0),
+    }
 
 
 def test_the_domains_are_returned_as_labelled_rows(spark, tmp_path):
@@ -115,7 +142,8 @@ def test_the_waterfall_counts_each_participant_once_per_step(spark, tmp_path):
         user("pilot", created="2026-01-27T23:59:59"),
         user("undated", created=None),
     ]
-    assert keyed(denominator_waterfall(spark, write_source(tmp_path, users_raw_latest=users)), "step", "n", "with_score") == {
+    waterfall = denominator_waterfall(spark, write_source(tmp_path, users_raw_latest=users))
+    assert keyed(waterfall, "step", "n", "with_score") == {
         "post_cutoff": (4, 2),
         "flagged": (1, 1),
         "valid": (3, 1),

@@ -77,7 +77,8 @@ def test_every_baseline_entry_question_and_step_type_is_kept(spark):
     first = [{"variable": "schooling", "value": "2"}, {"variable": "ms4", "value": [1, 2]}]
     second = [{"variable": "sleep", "value": 0}]
     users = documents(spark, user("a", baseline=[{"answers": first}, {"answers": second}]))
-    sessions = documents(spark, session("a", 1, True, steps=[{"type": "video", "done": True}], daily={"shift": "Night"}))
+    steps = [{"type": "video", "done": True}]
+    sessions = documents(spark, session("a", 1, True, steps=steps, daily={"shift": "Night"}))
     paths = flows.participant_paths(users, sessions).where(F.col("outcome").isin("ANSWERED", "UNOBSERVED"))
     assert rows_of(paths, "attempt", "position", "item", "item_type", "outcome") == [
         ("baseline/0", 1, "schooling", None, "ANSWERED"),
@@ -90,7 +91,8 @@ def test_every_baseline_entry_question_and_step_type_is_kept(spark):
 
 def test_responses_are_traced_along_the_tables_of_templates_and_rules(spark, tmp_path):
     def rule(rule_id, after, tested, value, target):
-        return {"rule_id": rule_id, "item_id": after, "based_item_id": tested, "match_values": [value], "go_to_item_id": target}
+        items = {"item_id": after, "based_item_id": tested, "go_to_item_id": target}
+        return {"rule_id": rule_id, "match_values": [value], **items}
 
     source = write_source(
         tmp_path,
@@ -104,7 +106,12 @@ def test_responses_are_traced_along_the_tables_of_templates_and_rules(spark, tmp
             rule(5, 2, 2, "stop", None),
             rule(6, 1, 9, "expert", 4),
         ],
-        flow_attempts=[*map(attempt, range(1, 6)), attempt(6, template_id=2), attempt(7, opened="2026-03-09"), attempt(8, "x")],
+        flow_attempts=[
+            *map(attempt, range(1, 6)),
+            attempt(6, template_id=2),
+            attempt(7, opened="2026-03-09"),
+            attempt(8, "stranger"),
+        ],
         flow_responses=[
             *(response(1, number, "x") for number in (1, 2, 3)),
             response(2, 1, " skip"),

@@ -124,15 +124,19 @@ def test_a_broken_column_does_not_spoil_the_others(spark):
 
 def test_text_after_a_payload_makes_it_invalid_and_reaches_no_other_column(spark):
     # Made-up payloads that try to continue the JSON around them.
-    tails = [',"z":{}', ',"path_params":{"a":"other"}', '],"path_params":[{"a":"other"}', ",{}", "]", "}", '],"z":["', " x"]
+    tails = [',"z":{}', ',"path_params":{"a":"other"}', '],"path_params":[{"a":"other"}']
+    tails += [",{}", "]", "}", '],"z":["', " x"]
     cases = [(number, '{"a":"x"}' + tail, '{"a":"kept"}') for number, tail in enumerate(tails)]
     rows = literal_table(spark, cases, "position long, json_data string, path_params string")
     fields = {"own": payload.text("a"), "readable": payload.is_object(), "parent": payload.text("a").of("path_params")}
     assert set(keyed(flatten_documents(rows, fields), "position", *fields).values()) == {(None, False, "kept")}
 
 
+TAILS = st.lists(st.sampled_from([*',:[]{}" 1', '"a"', '"json_data"'])).map("".join)
+
+
 @settings(max_examples=5, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
-@given(st.lists(st.lists(st.sampled_from([*',:[]{}" 1', '"a"', '"json_data"'])).map("".join), min_size=100, max_size=150))
+@given(st.lists(TAILS, min_size=100, max_size=150))
 def test_only_white_space_may_follow_a_payload(spark, tails):
     found = read(spark, payload.text("a"), ['{"a": "x"}' + tail for tail in tails])
     assert found == [None if tail.strip() else "x" for tail in tails]

@@ -24,7 +24,8 @@ def test_restricted_tables_hold_a_value_exactly_where_it_is_flagged(spark, awkwa
 
 def test_a_removed_user_leaves_the_restricted_tables(spark, tmp_path):
     # The names are made up.
-    for run, users in enumerate([[user("a", name="Ana Teste"), user("b", name="Bia Teste")], [user("a", name="Ana Teste")]]):
+    everyone = [user("a", name="Ana Teste"), user("b", name="Bia Teste")]
+    for run, users in enumerate([everyone, everyone[:1]]):
         source = write_source(tmp_path / f"source{run}", users_raw_latest=users)
         pii_segregation(spark, source, str(tmp_path / "analytic"), str(tmp_path / "restricted"))
     identities = spark.read.parquet(str(tmp_path / "restricted" / "participant_identity"))

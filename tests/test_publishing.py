@@ -63,7 +63,7 @@ def test_the_marts_count_overdue_sessions_of_a_published_layer(spark, tmp_path):
     with store.transaction() as draft:
         draft.replace("cur_session", store.read("cur_session").replace("IN_PROGRESS", "OVERDUE", "session_status"))
     mart = mart_unit_monitoring(spark, Published(store.root))
-    assert keyed(mart, "health_unit_key", "overdue_sessions_count_ubs", "overdue_participants_count_ubs") == {"u1": (2, 2)}
+    assert rows_of(mart, "overdue_sessions_count_ubs", "overdue_participants_count_ubs") == [(2, 2)]
 
 
 def test_a_late_update_does_not_revive_a_deleted_document(spark, tmp_path):

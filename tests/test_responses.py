@@ -81,14 +81,19 @@ def test_complete_dated_scores_are_numbered_and_reach_the_clinical_mart(spark, t
 
 def test_each_task_day_is_answered_opened_missed_or_pending(spark, tmp_path):
     def completed(number: int, first, last) -> dict:
-        return session("a", number, True, completedDate="2026-04-22T23:30:00.000Z", daily={"dayStart": first, "dayEnd": last})
+        days = {"dayStart": first, "dayEnd": last}
+        return session("a", number, True, completedDate="2026-04-22T23:30:00.000Z", daily=days)
 
     source = write_source(
         tmp_path,
         users_raw_latest=[user("a")],
         sessions_raw_latest=[completed(1, "1", 4), completed(2, 3, 2), completed(3, 0, 367)],
         meta_item=[item(1, template_kind="DAILY_TASK", journey_id="GAD", session_number=1)],
-        flow_attempts=[attempt(1, opened="2026-04-23"), attempt(2, opened="2026-04-23T23:59"), attempt(3, opened="2026-04-24")],
+        flow_attempts=[
+            attempt(1, opened="2026-04-23"),
+            attempt(2, opened="2026-04-23T23:59"),
+            attempt(3, opened="2026-04-24"),
+        ],
         flow_responses=[response(1, 1, "x"), response(2, 1, "y"), response(3, 1, "")],
     )
     tasks = queries.daily_task_adherence(spark, source)
@@ -107,7 +112,8 @@ def test_sessions_count_for_the_interval_that_they_close(spark, tmp_path):
         tmp_path,
         users_raw_latest=[user("a", forms=[form(score, date=day) for day, score in scores.items()])],
         sessions_raw_latest=[
-            session("a", number, True, name=name, completedDate=f"{day}/03/2026") for name, (number, day) in done.items()
+            session("a", number, True, name=name, completedDate=f"{day}/03/2026")
+            for name, (number, day) in done.items()
         ],
     )
     assert rows_of(exposure_outcome_association(spark, source)) == [

@@ -141,7 +141,8 @@ def test_resumed_daily_counts_follow_users_who_joined_moved_or_left(spark, tmp_p
     target, columns = str(tmp_path / "target"), ("activity_date", "health_unit_key", "changes")
     before = queries.stream_daily_activity(spark, source, target)
     assert rows_of(before, *columns) == [(date(2026, 5, 1), "u1", 2), (date(2026, 5, 2), "u1", 1)]
-    users = pa.Table.from_pylist([stays, user("moves", unit="u2"), user("joins", unit="u2")], SCHEMAS["users_raw_latest"])
+    current = [stays, user("moves", unit="u2"), user("joins", unit="u2")]
+    users = pa.Table.from_pylist(current, SCHEMAS["users_raw_latest"])
     pq.write_table(users, f"{source}/users_raw_latest.parquet/part-000.parquet")
     resumed = queries.stream_daily_activity(spark, source, target)
     assert rows_of(resumed, *columns) == [(date(2026, 5, 1), "u1", 1), (date(2026, 5, 1), "u2", 2)]
@@ -151,7 +152,11 @@ def test_resumed_daily_counts_follow_users_who_joined_moved_or_left(spark, tmp_p
 @pytest.mark.parametrize(
     ("job", "large_tables", "most"),
     [
-        ("incremental_refresh", ["sessions_state", "journeys_state", "sessions_typed", "users_typed", "cur_session"], 1),
+        (
+            "incremental_refresh",
+            ["sessions_state", "journeys_state", "sessions_typed", "users_typed", "cur_session"],
+            1,
+        ),
         ("stream_daily_activity", ["seen_changes"], 1),
         ("stream_journey_transitions", ["journey_statuses"], 1),
         ("stream_notification_followup", ["completions", "notification_followup"], 5),
