@@ -15,7 +15,18 @@ from caretrail.settings import REPORTING_WEEKS
 from caretrail.sources.documents import read_changes, read_stored
 from caretrail.sources.store import TableStore
 from caretrail.streaming.state import current_documents, merge_changes, seed_state
-from tests.support import after_merge, again, assert_same, by_definition, deletion, keyed, session, user, write_source
+from tests.support import (
+    after_merge,
+    again,
+    assert_same,
+    by_definition,
+    deletion,
+    keyed,
+    rows_of,
+    session,
+    user,
+    write_source,
+)
 
 
 @pytest.fixture(scope="module")
