@@ -7,11 +7,13 @@ are confirmed on their full shingle sets, so no link is false.
 
 A bucket's pairs are never listed. Its members are first compared with its least document, which
 settles a large group of near copies in linear time. Only members that this leaves in different
-groups are then compared with each other, in tiles of bounded size.
+groups are then compared with each other, inside tiles of bounded size that give out nothing but links.
 """
 
 import math
 from collections.abc import Iterator
+from itertools import batched, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +37,13 @@ SIGNATURE_WORDS = MINIMA * KEPT_BITS // 64
 MISS_PROBABILITY = 2e-6
 STANDARD_ERRORS = 5
 
+# A tile holds probes of about this many shingles, each counted as no fewer than the minimum, and
+# about this many other documents stream past them.
+TILE_SHINGLES = 100_000
+MIN_PROBE_WEIGHT = 200
 TILE_DOCUMENTS = 1024
+
+_TILE = ["bucket", "row", "column"]
 _PAIRS_PER_PIECE = 128
 _SHINGLES_PER_STEP = 512
 
@@ -79,16 +87,15 @@ def near_duplicate_groups(
     around_pivots = members.join(candidates.drop("text"), "doc_id").withColumns(
         {
             "is_probe": F.col("doc_id") == F.col("pivot"),
-            "probes": F.lit(1),
+            "probe_weight": F.lit(1),
             "component": F.col("doc_id"),
             "n_shareable": F.col("n_shingles"),
         }
     )
-    links = _confirmed(_likely_pairs(around_pivots, min_percent), candidates, shingle_words, min_percent)
-    stars = contract_to_stars(links)
+    stars = contract_to_stars(_links_to_pivots(around_pivots, candidates, shingle_words, min_percent))
     unsettled = _unsettled_members(members, stars, candidates, shingle_words, min_percent)
     if not unsettled.isEmpty():
-        further = _confirmed(_likely_pairs(unsettled, min_percent), candidates, shingle_words, min_percent)
+        further = _links_within_tiles(unsettled, candidates, shingle_words, min_percent)
         stars = contract_to_stars(stars.unionByName(further))
 
     components = stars.select(F.col("node").alias("original"), "parent")
@@ -169,13 +176,13 @@ def estimated_similarity(ours: Column, theirs: Column) -> Column:
     return (1 - differing / MINIMA - by_chance) / (1 - by_chance)
 
 
-def _likely_pairs(members: DataFrame, min_percent: int) -> DataFrame:
-    """Compare each bucket's probes with its members of other components, and keep the plausible pairs.
+def _tiles(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each bucket's probes as ``probe`` and all its members as ``other``, copied into the tiles where they meet.
 
-    A large bucket is cut into a grid of tiles, with probes along one side and members along the other,
-    so that every comparison happens in exactly one tile and no task sees a whole bucket.
+    A large bucket is cut into a grid, with probes along one side and members along the other, so that
+    every comparison happens in exactly one tile and no task sees a whole bucket.
     """
-    rows, columns = (F.ceil(F.col(name) / TILE_DOCUMENTS) for name in ("probes", "size"))
+    rows, columns = F.ceil(F.col("probe_weight") / TILE_SHINGLES), F.ceil(F.col("size") / TILE_DOCUMENTS)
     lot = F.xxhash64("doc_id")
     facts = F.struct("doc_id", "is_probe", "component", "n_shingles", "n_shareable", "signature")
     probes = members.where(F.col("is_probe")).select(
@@ -190,28 +197,31 @@ def _likely_pairs(members: DataFrame, min_percent: int) -> DataFrame:
         F.pmod(lot, columns).alias("column"),
         facts.alias("other"),
     )
+    return probes, others
+
+
+def _may_link(min_percent: int) -> Column:
+    """Whether ``probe`` and ``other`` are worth confirming: not yet linked, and ruled out by neither size nor bits."""
     probe, other = F.col("probe"), F.col("other")
     most_shared = F.least(probe["n_shareable"], other["n_shareable"])
     by_chance = 2**-KEPT_BITS
     agreement = by_chance + (1 - by_chance) * min_percent / 100
     margin = STANDARD_ERRORS * math.sqrt(agreement * (1 - agreement) / MINIMA) / (1 - by_chance)
     return (
-        probes.join(others, ["bucket", "row", "column"])
-        .where(probe["component"] != other["component"])
-        .where(~other["is_probe"] | (probe["doc_id"] < other["doc_id"]))
-        .where(100 * most_shared >= min_percent * (probe["n_shingles"] + other["n_shingles"] - most_shared))
-        .where(estimated_similarity(probe["signature"], other["signature"]) >= min_percent / 100 - margin)
-        .select(probe["doc_id"].alias("probe"), other["doc_id"].alias("other"))
-        .distinct()
+        (probe["component"] != other["component"])
+        & (~other["is_probe"] | (probe["doc_id"] < other["doc_id"]))
+        & (100 * most_shared >= min_percent * (probe["n_shingles"] + other["n_shingles"] - most_shared))
+        & (estimated_similarity(probe["signature"], other["signature"]) >= min_percent / 100 - margin)
     )
 
 
-def _confirmed(pairs: DataFrame, candidates: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
-    """The pairs whose sets of actual word runs reach the threshold, as ``node`` and smaller ``parent``."""
+def _shingles(text: bytes, shingle_words: int) -> set[tuple[bytes, ...]]:
+    words = text.lower().split()
+    return set(zip(*(words[shift:] for shift in range(min(shingle_words, len(words))))))
 
-    def shingles(text: bytes) -> set[tuple[bytes, ...]]:
-        words = text.lower().split()
-        return set(zip(*(words[shift:] for shift in range(min(shingle_words, len(words))))))
+
+def _links_to_pivots(members: DataFrame, candidates: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
+    """Link each ``node`` to those pivots of its buckets, at most one per band, whose full sets confirm it."""
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last_probe, ours = None, set()
@@ -219,21 +229,73 @@ def _confirmed(pairs: DataFrame, candidates: DataFrame, shingle_words: int, min_
             linked = []
             for probe, probe_text, text in zip(batch["probe"].to_pylist(), batch["probe_text"], batch["text"]):
                 if probe != last_probe:
-                    last_probe, ours = probe, shingles(probe_text.as_py())
-                theirs = shingles(text.as_py())
+                    last_probe, ours = probe, _shingles(probe_text.as_py(), shingle_words)
+                theirs = _shingles(text.as_py(), shingle_words)
                 shared = len(ours & theirs)
                 linked.append(100 * shared >= min_percent * (len(ours) + len(theirs) - shared))
             yield batch.select(["probe", "other"]).filter(pa.array(linked, pa.bool_()))
 
-    pairs = staged(pairs, "minhash-pairs")
+    probes, others = _tiles(members)
+    likely = probes.join(others, _TILE).where(_may_link(min_percent))
+    pairs = likely.select(F.col("probe.doc_id").alias("probe"), F.col("other.doc_id").alias("other"))
+    pairs = staged(pairs.distinct(), "minhash-pairs")
     halves = pairs.join(candidates.select(F.col("doc_id").alias("other"), "text"), "other")
     probe_texts = candidates.select(F.col("doc_id").alias("probe"), F.col("text").alias("probe_text"))
     links = hot_key_join(halves, probe_texts, "probe", ["other"], rows_per_piece=_PAIRS_PER_PIECE)
     links = links.mapInArrow(confirm, "probe long, other long")
-    return staged(
-        links.select(F.greatest("probe", "other").alias("node"), F.least("probe", "other").alias("parent")),
-        "minhash-links",
+    return staged(links.select(F.col("other").alias("node"), F.col("probe").alias("parent")), "minhash-links")
+
+
+def _links_within_tiles(members: DataFrame, candidates: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
+    """Enough links between components to connect all that a tile's probes connect.
+
+    Copies that were edited to just below the threshold are all plausible partners of each other, so
+    listing their pairs would be quadratic. The signatures only choose who enters a tile.
+    """
+
+    def link_tile(entrants: Iterator[dict]) -> set[tuple[int, int]]:
+        links, vocabulary, held, labels, holders = set(), {}, [], [], None
+        for entrant in entrants:
+            own = _shingles(entrant["text"], shingle_words)
+            if entrant["probing"]:
+                held.append([vocabulary.setdefault(shingle, len(vocabulary)) for shingle in own])
+                labels.append(entrant["component"])
+                continue
+            if holders is None:
+                holders, labels = np.zeros((len(vocabulary), len(held)), bool), np.array(labels, np.int64)
+                for probe, shingles in enumerate(held):
+                    holders[shingles, probe] = True
+                sizes = holders.sum(axis=0)
+            shared = holders[[vocabulary[shingle] for shingle in own if shingle in vocabulary]].sum(axis=0)
+            reached = np.unique(labels[100 * shared >= min_percent * (sizes + len(own) - shared)])
+            if len(reached):
+                links.update((entrant["component"], label) for label in reached.tolist())
+                labels[np.isin(labels, reached)] = reached[0]
+        return links
+
+    def link_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
+        links = (link for _, entrants in groupby(rows, itemgetter(*_TILE)) for link in link_tile(entrants))
+        for some in batched(links, 2**16):
+            yield pa.record_batch({"node": list(map(max, some)), "parent": list(map(min, some))})
+
+    probes, others = _tiles(members)
+    probes, others = probes.alias("probes"), others.alias("others")
+    meets = [F.col(f"probes.{key}") == F.col(f"others.{key}") for key in _TILE] + [_may_link(min_percent)]
+    entrants = (
+        probes.join(others, meets, "left_semi")
+        .select(*_TILE, "probe.doc_id", "probe.component", F.lit(True).alias("probing"))
+        .union(others.join(probes, meets, "left_semi").select(*_TILE, "other.doc_id", "other.component", F.lit(False)))
+    )
+    # Dealt by a hash of the tile: Spark would skip a shuffle on the joins' own keys, although adaptive
+    # execution may then lay the two halves of the union out differently.
+    links = (
+        entrants.join(candidates.select("doc_id", "text"), "doc_id")
+        .repartition(F.xxhash64(*_TILE))
+        .sortWithinPartitions(*_TILE, F.desc("probing"), "doc_id")
+        .mapInArrow(link_tiles, "node long, parent long")
     )
+    return staged(links.where(F.col("node") != F.col("parent")).distinct(), "minhash-links")
 
 
 def _unsettled_members(
@@ -277,15 +339,15 @@ def _unsettled_members(
     remaining = staged(mixed.join(hopeful, "doc_id"), "minhash-unsettled")
     leaders = (
         remaining.groupBy("bucket", "component")
-        .count()
+        .agg(F.count("*").alias("size"), F.sum(F.greatest("n_shingles", F.lit(MIN_PROBE_WEIGHT))).alias("weight"))
         .groupBy("bucket")
         .agg(
-            F.sum("count").alias("size"),
-            (F.sum("count") - F.max("count")).alias("probes"),
-            F.max(F.struct("count", "component"))["component"].alias("largest"),
+            F.sum("size").alias("size"),
+            (F.sum("weight") - F.max("weight")).alias("probe_weight"),
+            F.max(F.struct("weight", "component"))["component"].alias("largest"),
         )
     )
-    sized = lookup_join(remaining, leaders.where(F.col("probes") > 0), "bucket", ["doc_id"])
+    sized = lookup_join(remaining, leaders.where(F.col("probe_weight") > 0), "bucket", ["doc_id"])
     return sized.withColumn("is_probe", F.col("component") != F.col("largest"))
 
 

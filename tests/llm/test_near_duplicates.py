@@ -35,6 +35,7 @@ def edited(text: str, seed: int, edits: int) -> str:
 
 def test_groups_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "TILE_DOCUMENTS", 16)
+    monkeypatch.setattr(near_duplicates, "TILE_SHINGLES", 2000)
     numbered = [f"w{n}" for n in range(400)]
     rows = [(n, edited(prose(1, 120), n, 1 + n % 4)) for n in range(80)]  # around the threshold
     rows += [(100 + n, f"{prose(2, 60)} {prose(100 + n // 2 * (n < 8) + n * (n >= 8), 30)} {n}") for n in range(80)]
@@ -48,6 +49,18 @@ def test_groups_equal_brute_force(spark, monkeypatch):
     assert [component[n] for n in (229, 339, 401, 403, 501, 502, 901)] == [200, 300, 400, 403, 500, 502, 901]
 
 
+def test_links_are_found_inside_buckets_whose_pivot_is_a_stranger(spark, monkeypatch):
+    sketches = near_duplicates._sketches
+    one_bucket = F.array(F.lit(0).cast("long"))
+    monkeypatch.setattr(near_duplicates, "_sketches", lambda *given: sketches(*given).withColumn("bands", one_bucket))
+    monkeypatch.setattr(near_duplicates, "TILE_DOCUMENTS", 16)
+    monkeypatch.setattr(near_duplicates, "TILE_SHINGLES", 2000)
+    rows = [(0, prose(0, 120))] + [(n, edited(prose(1 + n % 3, 120), n, 1 + n % 5)) for n in range(1, 150)]
+    found = sorted(near_duplicates.near_duplicate_groups(table(spark, rows)).collect())
+    assert found == brute_force(dict(rows))
+    assert 4 < len({group for _, _, group in found}) < 120
+
+
 def test_the_corrected_estimate_follows_the_true_similarity(spark):
     words = [f"w{n}" for n in range(2000)]
     texts = [" ".join(words[shift : shift + 1000]) for shift in (0, 50, 150, 400, 1000)]
