@@ -153,7 +153,8 @@ def cutoff_audit(users: DataFrame, cutoffs: Sequence[datetime]) -> DataFrame:
     per_user = members.groupBy("layer", "document_id").agg(*traits)
     # A row without a user keeps a layer that has none.
     every_layer = literal_table(users.sparkSession, [(layer,) for layer in layers], "layer string")
-    cases = stack_sources(per_user, every_layer).withColumn("cutoff", F.explode(F.array(*map(instant, cutoffs))))
+    layered = per_user.unionByName(every_layer, allowMissingColumns=True)
+    cases = layered.withColumn("cutoff", F.explode(F.array(*map(instant, cutoffs))))
     return cases.groupBy("layer", utc_date("cutoff").alias("cutoff_date")).agg(*counts)
 
 

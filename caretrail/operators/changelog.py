@@ -14,7 +14,7 @@ from caretrail.functions.payload import is_object
 from caretrail.functions.text import is_filled
 from caretrail.functions.times import instant
 from caretrail.operators.flatten import flatten_documents
-from caretrail.operators.reshape import greatest_per_key, stack_labelled, stack_sources, stitch
+from caretrail.operators.reshape import greatest_per_key, stack_labelled, stitch
 from caretrail.sources.tables import literal_table
 
 DOCUMENT = "document_name"
@@ -85,7 +85,8 @@ def versions_over_time(stored: DataFrame, log: DataFrame, moments: Sequence[date
     by_moment = Window.partitionBy(DOCUMENT).orderBy("first_moment", F.desc_nulls_last("_stored"))
     earlier = F.max(change_version()).over(by_moment.rowsBetween(Window.unboundedPreceding, -1))
     winners = (
-        stack_sources(stored.withColumns({"first_moment": F.lit(0), "_stored": F.lit(True)}), changes)
+        stored.withColumns({"first_moment": F.lit(0), "_stored": F.lit(True)})
+        .unionByName(changes, allowMissingColumns=True)
         .withColumn("_earlier", earlier)
         .where(F.col("_earlier").isNull() | (change_version() > F.col("_earlier")))
         .withColumn("end_moment", F.lead("first_moment", default=len(moments)).over(by_moment))

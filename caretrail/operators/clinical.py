@@ -15,7 +15,7 @@ from caretrail.operators.changelog import DOCUMENT, is_deletion
 from caretrail.operators.curation import PARTICIPANT, SCREENING_FIELDS, UNIT, participant_documents, screening_score
 from caretrail.operators.flatten import with_fields
 from caretrail.operators.ordering import greatest_before, over_sequence
-from caretrail.operators.reshape import as_rows, least_per_key, stack_sources
+from caretrail.operators.reshape import as_rows, least_per_key
 from caretrail.operators.skew import lookup_join
 from caretrail.sources.payloads import USER
 
@@ -174,6 +174,7 @@ def _with_rule_in_force(screened: DataFrame, rules: DataFrame, max_inline_rules:
         listed = F.array(*(F.struct(*map(F.lit, row.rule)).cast(_RULE) for row in few)).cast(f"array<{_RULE}>")
         return screened.withColumn("rule", F.array_max(F.filter(listed, lambda version: version["since"] <= moment)))
     # Rules and screenings are laid on one time line; a rule sorts first, having no participant.
-    line = stack_sources(screened.withColumn("at", moment), versions.withColumn("at", F.col("rule.since")))
+    starts = versions.withColumn("at", F.col("rule.since"))
+    line = screened.withColumn("at", moment).unionByName(starts, allowMissingColumns=True)
     ruled = over_sequence(line, [], ["at", PARTICIPANT], in_force=greatest_before(F.col("rule")))
     return ruled.dropna(subset=PARTICIPANT).select(*screened.columns, F.col("in_force").alias("rule"))

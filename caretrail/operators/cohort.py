@@ -20,7 +20,7 @@ from caretrail.functions.vocabularies import DISPLAY_GENDER, UNKNOWN_UNIT
 from caretrail.operators.curation import PARTICIPANT, UNIT
 from caretrail.operators.exclusions import UNREPORTED_CITIES, filter_cohort_cutoff
 from caretrail.operators.layer import CuratedLayer
-from caretrail.operators.reshape import grows_with_data, least_per_key, stitch
+from caretrail.operators.reshape import least_per_key, stitch
 from caretrail.operators.scores import current_scores
 from caretrail.operators.skew import lookup_join, repeat_rows
 
@@ -230,7 +230,7 @@ class Cohort:
         """One row per session number and outcome, standing for that many ``sessions``; one of nulls without any."""
         outcomes = self.layer.sessions.groupBy(F.col(PARTICIPANT).alias("user_id"), "session_number", "is_completed")
         tallies = outcomes.agg(F.count("*").alias("sessions"))
-        return users.join(grows_with_data(tallies), "user_id", "left").fillna({"sessions": 1})
+        return users.join(tallies.hint("merge"), "user_id", "left").fillna({"sessions": 1})
 
     def _with_scores(self, users: DataFrame) -> DataFrame:
         scores = current_scores(self.layer.assessments).withColumnRenamed("participant_id", "user_id")

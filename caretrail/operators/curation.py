@@ -20,7 +20,7 @@ from caretrail.functions.times import completed_years, in_utc, utc_date
 from caretrail.functions.vocabularies import INSTRUMENTS, UNKNOWN_UNIT, unit_key
 from caretrail.operators.exclusions import UNREPORTED_CITIES, filter_test_city, filter_valid_keys, is_test_city
 from caretrail.operators.flatten import normalize_text, with_fields
-from caretrail.operators.reshape import as_rows, stack_sources
+from caretrail.operators.reshape import as_rows
 from caretrail.sources.payloads import JOURNEY, SESSION, USER
 
 PARTICIPANT = "participant_master_id"
@@ -163,7 +163,7 @@ def cur_score_v1(users: DataFrame, journeys: DataFrame, keep: Sequence[str] = ()
     """The score table of the marts: screening scores that are numbers, and all journey scores."""
     forms = _screening_scores(users, keep).dropna(subset="value").withColumn("score_source", F.lit("FORM_INITIAL"))
     owned = _owned_journeys(journeys, "type_text", "last_access", "score_text").where(is_filled(PARTICIPANT))
-    scores = stack_sources(forms, _journey_scores(owned, keep).withColumn("score_source", F.lit("JOURNEY_AGGREGATE")))
+    scores = forms.unionByName(_journey_scores(owned, keep).withColumn("score_source", F.lit("JOURNEY_AGGREGATE")))
     return score_quality(
         scores.select(
             PARTICIPANT,
@@ -188,7 +188,7 @@ def cur_score_d2(users: DataFrame, journeys: DataFrame, keep: Sequence[str] = ()
     """The score table of the reports: missing scores stay as nulls, and journey owners come from the path."""
     forms = _screening_scores(users, keep).withColumn("score_source", F.lit("users_raw_latest"))
     owned = journeys.withColumn(PARTICIPANT, owner_from_path("document_name", SCORE_OWNER)).dropna(subset=PARTICIPANT)
-    scores = stack_sources(forms, _journey_scores(owned, keep).withColumn("score_source", F.lit("journeys_raw_latest")))
+    scores = forms.unionByName(_journey_scores(owned, keep).withColumn("score_source", F.lit("journeys_raw_latest")))
     return scores.select(
         F.col(PARTICIPANT).alias("participant_id"),
         "score_source",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from caretrail.functions.bands import MART_RANGES
 from caretrail.functions.times import instant, utc_date
 from caretrail.operators.curation import JOURNEY_KEY, PARTICIPANT, UNIT
-from caretrail.operators.reshape import grows_with_data, stitch
+from caretrail.operators.reshape import stitch
 from caretrail.operators.skew import lookup_join
 from caretrail.settings import IDLE_DAYS
 
@@ -151,7 +151,7 @@ def participant_facts(participants: DataFrame, *per_owner: DataFrame) -> DataFra
 
 def facts_with_unit(facts: DataFrame, participants: DataFrame) -> DataFrame:
     """Add the owner's unit key, which drops the rows of unknown owners and test accounts."""
-    return facts.join(grows_with_data(participants.select(PARTICIPANT, UNIT)), PARTICIPANT)
+    return facts.join(participants.select(PARTICIPANT, UNIT).hint("merge"), PARTICIPANT)
 
 
 def with_unit_rows(rows: DataFrame, units: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from caretrail.functions.measures import percent, total
 from caretrail.functions.times import days_between, in_utc, instant
 from caretrail.operators.curation import PARTICIPANT, UNIT
 from caretrail.operators.facts import BAND_COUNTS, MART_PREFIXES, unit_labels
-from caretrail.operators.reshape import as_rows, stack_sources
+from caretrail.operators.reshape import as_rows
 
 SCOPE = ["management_scope_type", "management_scope_key"]
 
@@ -221,7 +221,7 @@ def mart_metric_export(totals: DataFrame, units: DataFrame, overdue: DataFrame,
     )
 
     is_percentage = F.col("metric_unit") == "PERCENT"
-    metrics = stack_sources(per_unit, per_scope).where(F.col("applies"))
+    metrics = per_unit.unionByName(per_scope, allowMissingColumns=True).where(F.col("applies"))
     export = metrics.select(
         "scope_level",
         UNIT,

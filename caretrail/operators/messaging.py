@@ -14,7 +14,7 @@ from caretrail.operators.curation import PARTICIPANT, UNIT
 from caretrail.operators.facts import facts_with_unit
 from caretrail.operators.flatten import with_fields
 from caretrail.operators.ordering import least_after, over_sequence
-from caretrail.operators.reshape import as_rows, stack_sources, stitch
+from caretrail.operators.reshape import as_rows, stitch
 from caretrail.settings import FOLLOW_UP_HOURS
 from caretrail.sources.payloads import FEEDBACK, NOTIFICATION, SESSION
 
@@ -141,7 +141,8 @@ def notification_followup(sent: DataFrame, completions: DataFrame, within_hours:
     Both kinds of event are laid on one time line per user and read forwards. A join would instead
     pair every notification of a busy account with every one of its completions.
     """
-    line = stack_sources(sent, completions).withColumn("at", F.coalesce("sent_at", "completed_at"))
+    events = sent.unionByName(completions, allowMissingColumns=True)
+    line = events.withColumn("at", F.coalesce("sent_at", "completed_at"))
     # At the same instant a notification sorts first, since its completed_at is null.
     order = ["at", "completed_at", *CHANGE_KEY]
     answered = over_sequence(line, ["user_id"], order, next_completion=least_after(F.col("completed_at")))

@@ -16,7 +16,6 @@ from caretrail.functions.vocabularies import INSTRUMENTS
 from caretrail.operators.clinical import assessment_series
 from caretrail.operators.curation import PARTICIPANT, UNIT, participant_documents, screening_score
 from caretrail.operators.facts import is_abandoned
-from caretrail.operators.reshape import stack_sources
 from caretrail.sources.tables import literal_table
 from caretrail.sources.workspace import materialize
 
@@ -91,7 +90,7 @@ def fit_abandonment_model(examples: DataFrame) -> AbandonmentModel:
     prior = literal_table(examples.sparkSession, [(0.0, 0.5), (1.0, 0.5)], "label double, weight double")
     assembler = VectorAssembler(inputCols=list(INTAKE_FEATURES), outputCol="features")
     regression = LogisticRegression(weightCol="weight", regParam=1e-4, family="binomial")
-    fitted = regression.fit(assembler.transform(stack_sources(cells, prior).fillna(means)))
+    fitted = regression.fit(assembler.transform(cells.unionByName(prior, allowMissingColumns=True).fillna(means)))
     return AbandonmentModel(
         fitted.intercept, dict(zip(INTAKE_FEATURES, map(float, fitted.coefficients), strict=True)), means
     )

@@ -49,15 +49,12 @@ def least_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.groupBy(*keys).agg(best.alias("_row")).select("_row.*")
 
 
-def grows_with_data(rows: DataFrame) -> DataFrame:
-    """Mark a join side as unfit for broadcast. Its size estimate, taken from compressed JSON, is far too low."""
-    return rows.hint("merge")
-
-
 def stitch(spine: DataFrame, keys: Sequence[str], *parts: DataFrame) -> DataFrame:
     """Add the columns of per-key aggregates to ``spine``.
 
     Where a part has no row, its counts are 0 and its flags false; means and times stay null.
+    The parts grow with the data while their size estimates, taken from compressed JSON, are far too low,
+    so the joins are kept from broadcasting.
     """
     empty = {LongType(): 0, BooleanType(): False}
     defaults = {
@@ -66,7 +63,7 @@ def stitch(spine: DataFrame, keys: Sequence[str], *parts: DataFrame) -> DataFram
         for field in part.schema
         if field.name not in keys and field.dataType in empty
     }
-    joined = reduce(lambda rows, part: rows.join(grows_with_data(part), list(keys), "left"), parts, spine)
+    joined = reduce(lambda rows, part: rows.join(part.hint("merge"), list(keys), "left"), parts, spine)
     return joined.fillna(defaults) if defaults else joined
 
 
@@ -78,4 +75,5 @@ def with_total(counts: DataFrame, key: str, part: str, whole: str) -> DataFrame:
     measures = [name for name in counts.columns if name != key]
     scoped = counts.select(as_rows(("scope", key), [(part, F.col(key)), (whole, None)]), *measures)
     always = counts.sparkSession.range(1, numPartitions=1).select(F.lit(whole).alias("scope"))
-    return stack_sources(scoped, always).groupBy("scope", key).agg(*(total(name).alias(name) for name in measures))
+    sums = (total(name).alias(name) for name in measures)
+    return scoped.unionByName(always, allowMissingColumns=True).groupBy("scope", key).agg(*sums)

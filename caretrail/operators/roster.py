@@ -18,7 +18,6 @@ from caretrail.functions.times import utc_date
 from caretrail.functions.vocabularies import ROSTER_GENDER
 from caretrail.operators.exclusions import OWN_FLAG_FIELDS, filter_cohort_cutoff, filter_raw_flags
 from caretrail.operators.flatten import lookup_in_array, with_fields
-from caretrail.operators.reshape import grows_with_data
 from caretrail.sources.payloads import JOURNEY, USER
 
 ALL = "Todos"
@@ -65,7 +64,7 @@ def web_roster(users: DataFrame, journeys: DataFrame, cutoff: datetime, keep: tu
     accounts = filter_raw_flags(with_fields(users, USER, *ROSTER_FIELDS, *keep))
     patients = filter_cohort_cutoff(accounts, cutoff, "created_at_precise").withColumnRenamed("document_id", "user_id")
     messaging = F.when(F.col("notifications_text") == "true", MESSAGING_ON).otherwise(MESSAGING_OFF)
-    return patients.join(grows_with_data(enabled_journeys(journeys)), "user_id").select(
+    return patients.join(enabled_journeys(journeys).hint("merge"), "user_id").select(
         F.col("user_id").alias("patient_id"),
         utc_date("created_at_precise").alias("data_cadastro"),
         ROSTER_GENDER.recode("gender_text").alias("genero"),

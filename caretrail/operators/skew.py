@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caretrail.functions.measures import total
-from caretrail.operators.reshape import grows_with_data, stack_sources
 from caretrail.sources.workspace import materialize
 
 # A lookup table up to this size is broadcast.
@@ -85,7 +84,7 @@ def with_group_totals(
     salted = rows.withColumn(_SALT, _salt(spread_by, GROUP_PIECES))
     pieces = salted.groupBy(key, _SALT).agg(*(fold(value).alias(name) for name, (fold, value) in totals.items()))
     whole = pieces.withColumns({name: fold(name).over(Window.partitionBy(key)) for name, (fold, _) in totals.items()})
-    return salted.join(grows_with_data(whole), [key, _SALT]).drop(_SALT)
+    return salted.join(whole.hint("merge"), [key, _SALT]).drop(_SALT)
 
 
 def with_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
@@ -93,8 +92,8 @@ def with_children(parents: DataFrame, children: DataFrame, key: str) -> DataFram
 
     It runs as an inner join, which Spark can split, plus the parents without children.
     """
-    childless = parents.join(grows_with_data(children.select(key).distinct()), key, "left_anti")
-    return stack_sources(parents.join(grows_with_data(children), key), childless)
+    childless = parents.join(children.select(key).distinct().hint("merge"), key, "left_anti")
+    return parents.join(children.hint("merge"), key).unionByName(childless, allowMissingColumns=True)
 
 
 def repeat_rows(rows: DataFrame, count: str) -> DataFrame:

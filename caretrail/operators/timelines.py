@@ -88,7 +88,7 @@ def participant_timeline(
 
 def participant_history(stored: DataFrame, log: DataFrame) -> DataFrame:
     """The versions of each account's unit and risk level, with the interval in which each held."""
-    tagged = stack_sources(stored.withColumn("is_stored", F.lit(True)), log.withColumn("is_stored", F.lit(False)))
+    tagged = stored.withColumn("is_stored", F.lit(True)).unionByName(log.withColumn("is_stored", F.lit(False)))
     profile = F.when(~is_deletion(), F.struct(unit_key("org_id").alias(UNIT), RISK.recode("risk_text").alias("risk")))
     states = with_fields(tagged, USER, "org_id", "risk_text").select(
         DOCUMENT, *CHANGE_ORDER, "is_stored", profile.alias("profile")

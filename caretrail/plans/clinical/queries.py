@@ -8,10 +8,10 @@ from caretrail.operators import clinical, models
 from caretrail.operators.curation import PARTICIPANT, UNIT
 from caretrail.operators.skew import hot_key_join
 from caretrail.operators.timelines import session_completions
-from caretrail.plans.inputs import curate, open_store
+from caretrail.plans.inputs import curate
 from caretrail.sources.documents import read_stored
-from caretrail.sources.tables import read_lookup
-from caretrail.sources.workspace import materialize
+from caretrail.sources.store import TableStore
+from caretrail.sources.workspace import materialize, new_folder
 
 # The highest possible score of each instrument.
 SCALE_MAXIMA = {"PHQ": 27, "GAD": 21}
@@ -19,7 +19,7 @@ SCALE_MAXIMA = {"PHQ": 27, "GAD": 21}
 
 def eligibility_allocation(spark: SparkSession, source: str) -> DataFrame:
     """Each participant's eligibility and journey, under the cutoffs in force when they were screened."""
-    rules = read_lookup(spark, source, "cfg_eligibility_rules")
+    rules = spark.read.parquet(f"{source}/cfg_eligibility_rules.parquet")
     return clinical.eligibility_allocation(read_stored(spark, source, "users"), rules)
 
 
@@ -36,8 +36,8 @@ def severity_transitions(spark: SparkSession, source: str) -> DataFrame:
 def worsening_alerts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Upsert the alerts that the worsening rules raise into ``target``, and return its alert table."""
     changes = clinical.score_change(read_stored(spark, source, "users"))
-    alerts = clinical.worsening_alerts(changes, read_lookup(spark, source, "cfg_worsening_rules"))
-    store = open_store(spark, target, "alerts")
+    alerts = clinical.worsening_alerts(changes, spark.read.parquet(f"{source}/cfg_worsening_rules.parquet"))
+    store = TableStore(spark, target or new_folder(spark, "alerts"))
     with store.transaction() as draft:
         if "worsening_alerts" in store:
             alerts = materialize(alerts)
@@ -102,7 +102,7 @@ def abandonment_risk_model(spark: SparkSession, source: str, target: str | None
     )
     model = models.fit_abandonment_model(examples)
     scored = models.score_abandonment(examples, model)
-    with open_store(spark, target, "model").transaction() as draft:
+    with TableStore(spark, target or new_folder(spark, "model")).transaction() as draft:
         draft.replace_all(
             {"abandonment_model": model.to_table(spark), "abandonment_model_quality": models.model_quality(scored)}
         )
@@ -111,7 +111,7 @@ def abandonment_risk_model(spark: SparkSession, source: str, target: str | None
 
 def abandonment_risk(spark: SparkSession, source: str, model_folder: str) -> DataFrame:
     """Score all participants, enrolled or not, with the model that ``abandonment_risk_model`` saved."""
-    model = models.AbandonmentModel.from_table(open_store(spark, model_folder, "model").read("abandonment_model"))
+    model = models.AbandonmentModel.from_table(TableStore(spark, model_folder).read("abandonment_model"))
     features = models.intake_features(read_stored(spark, source, "users"))
     return features.select(PARTICIPANT, model.probability().alias("probability"))
 

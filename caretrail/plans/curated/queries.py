@@ -12,10 +12,12 @@ from caretrail.operators.flatten import with_fields
 from caretrail.operators.layer import CURATED_TABLES, MARTS, CuratedLayer
 from caretrail.operators.profiling import unit_directory
 from caretrail.operators.reshape import stack_labelled
-from caretrail.plans.inputs import curate, open_layer, open_store
+from caretrail.plans.inputs import curate, open_layer
 from caretrail.settings import AS_OF
 from caretrail.sources.documents import read_stored
 from caretrail.sources.payloads import JOURNEY, USER
+from caretrail.sources.store import TableStore
+from caretrail.sources.workspace import new_folder
 
 
 def publish_layers(spark: SparkSession, source: str, target: str | None = None, as_of: datetime = AS_OF) -> DataFrame:
@@ -24,7 +26,7 @@ def publish_layers(spark: SparkSession, source: str, target: str | None = None,
     Once all nine are written, each replaces its earlier version as the plain Parquet folder
     ``<target>/<name>``, and becomes a view of that name in this session.
     """
-    store = open_store(spark, target, "layers")
+    store = TableStore(spark, target or new_folder(spark, "layers"))
     layer = curate(spark, source, shared=["users", "journeys"])
     with store.transaction() as draft:
         draft.replace_all({name: layer.table(name) for name in CURATED_TABLES})

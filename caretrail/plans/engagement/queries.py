@@ -10,7 +10,6 @@ from caretrail.operators.layer import USER_FIELDS
 from caretrail.plans.inputs import curate, open_layer, read_participants, shared_users
 from caretrail.settings import AS_OF, GRACE_HOURS, IDLE_DAYS
 from caretrail.sources.documents import read_changes, read_stored
-from caretrail.sources.tables import read_lookup
 from caretrail.sources.workspace import materialize
 
 
@@ -18,7 +17,7 @@ def funnel_conversion(spark: SparkSession, source: str, as_of: datetime = AS_OF)
     """The funnel from sign-up to recent activity with the conversion between stages, per unit and overall."""
     users = shared_users(spark, source, *USER_FIELDS)
     facts = curate(spark, source, shared=["journeys"], users=users).participant_facts(as_of)
-    eligibility = clinical.eligibility_allocation(users, read_lookup(spark, source, "cfg_eligibility_rules"))
+    eligibility = clinical.eligibility_allocation(users, spark.read.parquet(f"{source}/cfg_eligibility_rules.parquet"))
     return engagement.funnel_conversion(facts, eligibility)
 
 
@@ -26,7 +25,7 @@ def population_coverage(spark: SparkSession, source: str) -> DataFrame:
     """Participants as a share of the target population, per care unit and per city."""
     layer = curate(spark, source, shared=["users"])
     return engagement.population_coverage(
-        layer.participants, layer.units, read_lookup(spark, source, "unit_population")
+        layer.participants, layer.units, spark.read.parquet(f"{source}/unit_population.parquet")
     )
 
 

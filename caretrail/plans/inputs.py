@@ -69,8 +69,3 @@ def shared_users(spark: SparkSession, source: str, *fields: str) -> DataFrame:
     folder = new_folder(spark, "parsed-users")
     users.write.parquet(folder)
     return spark.read.schema(users.schema).parquet(folder)
-
-
-def open_store(spark: SparkSession, target: str | None, purpose: str) -> TableStore:
-    """The store in ``target``, or a new one in the shared folder."""
-    return TableStore(spark, target or new_folder(spark, purpose))

@@ -9,9 +9,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caretrail.plans.inputs import open_store
 from caretrail.settings import FOLLOW_UP_HOURS, REFRESH_AS_OF, STREAM_BUCKETS
-from caretrail.sources.documents import FILES_PER_BATCH, STORED_COLLECTIONS, read_stored, stream_changes, table_path
+from caretrail.sources.documents import FILES_PER_BATCH, STORED_COLLECTIONS, read_stored, stream_changes
+from caretrail.sources.store import TableStore
+from caretrail.sources.workspace import new_folder
 from caretrail.streaming import activity, followup, refresh, risk_alerts, transitions
 from caretrail.streaming.state import state_buckets
 
@@ -31,7 +32,7 @@ def incremental_refresh(
     With ``as_of=None``, each refresh is as of the time at which it runs. ``log_source`` is the folder
     in which the change logs arrive, if that is not ``source``.
     """
-    store = open_store(spark, target, "refresh")
+    store = TableStore(spark, target or new_folder(spark, "refresh"))
     stored = {name: read_stored(spark, source, name) for name in STORED_COLLECTIONS}
     logs = {name: stream_changes(spark, log_source or source, name, files_per_batch) for name in STORED_COLLECTIONS}
     buckets = state_buckets(store, source, buckets)
@@ -43,7 +44,7 @@ def stream_suicide_risk_alerts(
     spark: SparkSession, source: str, target: str | None = None, every: str | None = None, buckets: int = STREAM_BUCKETS
 ) -> DataFrame:
     """One priority alert per form that ever showed suicide-risk answers."""
-    store = open_store(spark, target, "risk-alerts")
+    store = TableStore(spark, target or new_folder(spark, "risk-alerts"))
     risk_alerts.follow_risk_alerts(stream_changes(spark, source, "users"), store, every, buckets).awaitTermination()
     return store.read(risk_alerts.ALERTS)
 
@@ -52,9 +53,9 @@ def stream_daily_activity(
     spark: SparkSession, source: str, target: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Session changes, completions and active participants per day and care unit."""
-    store = open_store(spark, target, "activity")
+    store = TableStore(spark, target or new_folder(spark, "activity"))
     log = stream_changes(spark, source, "sessions")
-    activity.follow_daily_activity(log, table_path(source, "users_raw_latest"), store, every).awaitTermination()
+    activity.follow_daily_activity(log, f"{source}/users_raw_latest.parquet", store, every).awaitTermination()
     return store.read(activity.DAILY)
 
 
@@ -62,7 +63,7 @@ def stream_journey_transitions(
     spark: SparkSession, source: str, target: str | None = None, every: str | None = None, buckets: int = STREAM_BUCKETS
 ) -> DataFrame:
     """Dropouts, reactivations and other changes of a journey's status."""
-    store = open_store(spark, target, "transitions")
+    store = TableStore(spark, target or new_folder(spark, "transitions"))
     transitions.follow_transitions(stream_changes(spark, source, "journeys"), store, every, buckets).awaitTermination()
     return store.read(transitions.TRANSITIONS)
 
@@ -75,7 +76,7 @@ def stream_notification_followup(
     every: str | None = None,
 ) -> DataFrame:
     """Each notification with its recipient's next session completion, if that came in time."""
-    store = open_store(spark, target, "followup")
+    store = TableStore(spark, target or new_folder(spark, "followup"))
     logs = (stream_changes(spark, source, name) for name in ("notifications", "sessions"))
     followup.follow_notifications(*logs, store, within_hours, every).awaitTermination()
     return store.read(followup.FOLLOW_UPS)

@@ -10,10 +10,11 @@ from caretrail.operators import facts, marts
 from caretrail.operators.curation import PARTICIPANT, UNIT
 from caretrail.operators.layer import CURATION, CuratedLayer
 from caretrail.operators.skew import hot_key_join
-from caretrail.plans.inputs import open_layer, open_store
+from caretrail.plans.inputs import open_layer
 from caretrail.settings import AS_OF, REPORTING_WEEKS
 from caretrail.sources.documents import STORED_COLLECTIONS, read_changes, read_stored
-from caretrail.sources.workspace import materialize
+from caretrail.sources.store import TableStore
+from caretrail.sources.workspace import materialize, new_folder
 from caretrail.streaming.backfill import WEEKLY_MART, backfill_weeks
 
 
@@ -46,7 +47,7 @@ def weekly_mart_backfill(
 
     Weeks that are filed already are kept, unless ``rebuild`` is set.
     """
-    store = open_store(spark, target, "weekly")
+    store = TableStore(spark, target or new_folder(spark, "weekly"))
     stored = {name: read_stored(spark, source, name) for name in STORED_COLLECTIONS}
     logs = {name: read_changes(spark, source, name) for name in STORED_COLLECTIONS}
     backfill_weeks(stored, logs, store, weeks, rebuild)

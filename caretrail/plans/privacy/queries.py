@@ -6,9 +6,9 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from caretrail.operators import matching, privacy
-from caretrail.plans.inputs import open_cohort, open_store
+from caretrail.plans.inputs import open_cohort
 from caretrail.settings import COHORT_CUTOFF, MIN_CELL_SIZE
-from caretrail.sources.documents import read_stored, table_path
+from caretrail.sources.documents import read_stored
 from caretrail.sources.exports import ExportFolder
 from caretrail.sources.store import TableStore
 from caretrail.sources.tables import read_snapshot
@@ -26,7 +26,7 @@ def pii_segregation(
     Versions that a rerun replaces move to ``<restricted>/_history``, which needs its own retention policy.
     """
     restricted = restricted or f"{spark.conf.get('spark.sql.warehouse.dir')}/restricted/{uuid4().hex}"
-    vault, analytics = TableStore(spark, restricted), open_store(spark, target, "analytic")
+    vault, analytics = TableStore(spark, restricted), TableStore(spark, target or new_folder(spark, "analytic"))
     if f"{vault.root}/".startswith(f"{analytics.root}/"):
         raise ValueError("The restricted folder must lie outside the analytic target")
     tables = privacy.segregate_personal_data(read_stored(spark, source, "users"), secret)
@@ -39,7 +39,7 @@ def pii_segregation(
 
 def mask_contact_emails(spark: SparkSession, source: str) -> DataFrame:
     """The e-mail addresses of the flat snapshot, masked so that staff may see them."""
-    return privacy.mask_contact_emails(read_snapshot(spark, table_path(source, "flat_snapshot")))
+    return privacy.mask_contact_emails(read_snapshot(spark, f"{source}/flat_snapshot.parquet"))
 
 
 def small_cell_export(

@@ -9,11 +9,12 @@ from caretrail.operators import audits, cohort, exclusions, matching, profiling
 from caretrail.operators.curation import SCREENING_FIELDS, UNIT, UNIT_FIELDS, participant_units
 from caretrail.operators.layer import MARTS, USER_FIELDS
 from caretrail.operators.scores import current_scores
-from caretrail.plans.inputs import Published, curate, open_cohort, open_layer, open_store, shared_users
+from caretrail.plans.inputs import Published, curate, open_cohort, open_layer, shared_users
 from caretrail.settings import AS_OF, CANDIDATE_CUTOFFS, COHORT_CUTOFF, SNAPSHOT_CUTOFF
-from caretrail.sources.documents import STORED_COLLECTIONS, read_stored, table_path
+from caretrail.sources.documents import STORED_COLLECTIONS, read_stored
+from caretrail.sources.store import TableStore
 from caretrail.sources.tables import read_snapshot
-from caretrail.sources.workspace import materialize
+from caretrail.sources.workspace import materialize, new_folder
 
 # The payload paths that have been proposed as the sign-up date.
 SIGNUP_DATE_CANDIDATES = (
@@ -36,7 +37,7 @@ def validate_curated_layer(spark: SparkSession, source: str, target: str | None
     """
     users = shared_users(spark, source, *USER_FIELDS)
     layer = curate(spark, source, shared=["journeys", "sessions"], users=users)
-    store = open_store(spark, target, "validation")
+    store = TableStore(spark, target or new_folder(spark, "validation"))
     with store.transaction() as draft:
         draft.replace_all(
             {
@@ -87,7 +88,7 @@ def denominator_waterfall(spark: SparkSession, source: str, cutoff: datetime = C
 
 def snapshot_filter_audit(spark: SparkSession, source: str, cutoff: datetime = SNAPSHOT_CUTOFF) -> DataFrame:
     """The active-user filter on the flat snapshot and on the live users, reconciled."""
-    snapshot = read_snapshot(spark, table_path(source, "flat_snapshot"))
+    snapshot = read_snapshot(spark, f"{source}/flat_snapshot.parquet")
     return audits.snapshot_filter_audit(snapshot, read_stored(spark, source, "users"), cutoff)
 
 

@@ -12,13 +12,13 @@ from caretrail.functions.vocabularies import UNKNOWN_UNIT, UNKNOWN_UNIT_NAME
 from caretrail.operators import changelog, curation, exclusions, flatten
 from caretrail.operators.reshape import stack_labelled
 from caretrail.operators.roster import BASELINE_VARIABLES
-from caretrail.plans.inputs import open_store
 from caretrail.settings import AS_OF
 from caretrail.sources import deliveries
-from caretrail.sources.documents import LOGGED_COLLECTIONS, STORED_COLLECTIONS, read_stored, read_table, table_path
+from caretrail.sources.documents import LOGGED_COLLECTIONS, STORED_COLLECTIONS, read_documents, read_stored
 from caretrail.sources.payloads import SESSION, USER
+from caretrail.sources.store import TableStore
 from caretrail.sources.tables import read_snapshot
-from caretrail.sources.workspace import run_together
+from caretrail.sources.workspace import new_folder, run_together
 from caretrail.streaming.state import current_documents, merge_changes, seed_state, state_buckets
 
 # One user field of each kind, as flattened when the caller names none.
@@ -45,13 +45,13 @@ def scan_raw_documents(spark: SparkSession, source: str) -> DataFrame:
     names = [f"{name}_raw_latest" for name in STORED_COLLECTIONS] + [
         f"{name}_raw_changelog" for name in LOGGED_COLLECTIONS
     ]
-    tables = run_together(spark, lambda name: read_table(spark, source, name), names)
+    tables = run_together(spark, lambda name: read_documents(spark, f"{source}/{name}.parquet"), names)
     return changelog.arrival_report(dict(zip(names, tables, strict=True)))
 
 
 def changelog_latest(spark: SparkSession, source: str, collections: Sequence[str] = LOGGED_COLLECTIONS) -> DataFrame:
     """The current state of every document according to the change logs alone; deleted ones are gone."""
-    logs = {name: read_table(spark, source, f"{name}_raw_changelog") for name in collections}
+    logs = {name: read_documents(spark, f"{source}/{name}_raw_changelog.parquet") for name in collections}
     return stack_labelled("collection", {name: changelog.changelog_latest(log) for name, log in logs.items()})
 
 
@@ -64,10 +64,10 @@ def changelog_merge(
     was KEPT as stored, UPDATED or INSERTED. Stale and repeated changes do nothing. ``buckets`` sets the
     number of partitions of a new state.
     """
-    store = open_store(spark, target, "state")
+    store = TableStore(spark, target or new_folder(spark, "state"))
     buckets = state_buckets(store, source, buckets)
-    stored = {name: read_table(spark, source, f"{name}_raw_latest") for name in STORED_COLLECTIONS}
-    logs = {name: read_table(spark, source, f"{name}_raw_changelog") for name in STORED_COLLECTIONS}
+    stored = {name: read_documents(spark, f"{source}/{name}_raw_latest.parquet") for name in STORED_COLLECTIONS}
+    logs = {name: read_documents(spark, f"{source}/{name}_raw_changelog.parquet") for name in STORED_COLLECTIONS}
     with store.transaction() as draft:
         run_together(spark, lambda name: seed_state(draft, name, stored[name], buckets), stored)
     with store.transaction() as draft:
@@ -84,7 +84,7 @@ def flat_snapshot_load(
 
 def ingest_csv_deliveries(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Land the new CSV files below ``source`` in ``target`` and return the raw table with its lineage."""
-    store = open_store(spark, target, "raw")
+    store = TableStore(spark, target or new_folder(spark, "raw"))
     deliveries.ingest_deliveries(source, store)
     return store.read(deliveries.ROWS)
 
@@ -123,7 +123,7 @@ def cast_lenient(spark: SparkSession, source: str) -> DataFrame:
         "enabled": "boolean",
         "is_completed": "boolean",
     }
-    snapshot = read_snapshot(spark, table_path(source, "flat_snapshot"))
+    snapshot = read_snapshot(spark, f"{source}/flat_snapshot.parquet")
     return flatten.cast_lenient(snapshot.select("user_id", "journey_id", *kinds), kinds)
 
 

@@ -14,7 +14,7 @@ from caretrail.operators.layer import USER_FIELDS, parse_journeys, parse_users
 from caretrail.operators.reshape import stitch
 from caretrail.plans.inputs import curate, open_cohort, shared_users
 from caretrail.settings import AS_OF, COHORT_CUTOFF, FOCUS_CITIES, FOCUS_UNITS
-from caretrail.sources.documents import read_stored, table_path
+from caretrail.sources.documents import read_stored
 from caretrail.sources.exports import ExportFolder
 from caretrail.sources.payloads import USER
 from caretrail.sources.tables import literal_table, read_snapshot
@@ -82,7 +82,7 @@ def export_csv_guarded(
         "roster_masked": roster.masked_roster(patients, roster.REACHABLE_AND_SCREENED),
         "web_roster": patients,
         "participant_profiles": cohort.people,
-        "flat_snapshot": read_snapshot(spark, table_path(source, "flat_snapshot")),
+        "flat_snapshot": read_snapshot(spark, f"{source}/flat_snapshot.parquet"),
     }
     exports = ExportFolder(spark, target or new_folder(spark, "exports"), requester)
     attempts = exports.offer(

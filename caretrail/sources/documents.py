@@ -31,6 +31,10 @@ LOGGED_COLLECTIONS = (*STORED_COLLECTIONS, "notifications", "patient_feedback")
 # A stream works off a backlog in batches of this many files.
 FILES_PER_BATCH = 10_000
 
+# A session setting for tables that come as a few files which Spark cannot split: their rows are then
+# dealt out to this many tasks to be parsed. Unless it is set, raw rows are never shuffled.
+PARSE_TASKS_SETTING = "spark.caretrail.parseTasks"
+
 _ON_DISK = StructType(
     [*ENVELOPE, *(StructField(former, ENVELOPE[name].dataType) for name, former in FORMER_NAMES.items())]
 )
@@ -40,38 +44,29 @@ class EnvelopeError(ValueError):
     """A raw table lacks a column without which its documents cannot be read."""
 
 
-def table_path(source: str, table: str) -> str:
-    """Where a table lies in a source folder, as one Parquet file or a folder of them."""
-    return f"{source.rstrip('/')}/{table}.parquet"
-
-
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """Read a raw table under the declared envelope. Its own schema is only checked for names."""
     rows = spark.read.schema(_ON_DISK).parquet(path)
     _check_columns(rows, path)
-    return _as_envelope(rows)
-
-
-def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
-    """A raw table of a source folder, by name."""
-    return read_documents(spark, table_path(source, table))
+    tasks = spark.conf.get(PARSE_TASKS_SETTING, None)
+    return _as_envelope(rows).repartition(int(tasks)) if tasks else _as_envelope(rows)
 
 
 def read_stored(spark: SparkSession, source: str, collection: str) -> DataFrame:
     """The stored state of a collection, one row per live document, ready to be parsed."""
-    return read_documents(spark, table_path(source, f"{collection}_raw_latest"))
+    return read_documents(spark, f"{source}/{collection}_raw_latest.parquet")
 
 
 def read_changes(spark: SparkSession, source: str, collection: str) -> DataFrame:
     """The change log of a collection, one row per delivery of a change, ready to be parsed."""
-    return read_documents(spark, table_path(source, f"{collection}_raw_changelog"))
+    return read_documents(spark, f"{source}/{collection}_raw_changelog.parquet")
 
 
 def stream_changes(
     spark: SparkSession, source: str, collection: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The change log of a collection as a stream of new files."""
-    path = table_path(source, f"{collection}_raw_changelog")
+    path = f"{source}/{collection}_raw_changelog.parquet"
     _check_columns(spark.read.schema(_ON_DISK).parquet(path), path)
     if files.is_file(spark, path):
         # The file source takes only folders and patterns; this pattern matches just the one file.

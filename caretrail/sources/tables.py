@@ -1,4 +1,4 @@
-"""Plain tables: the flat snapshot, the lookup tables and the CSV dialect."""
+"""Plain tables: the flat snapshot, the CSV dialect and rows given in code."""
 
 from collections.abc import Iterable, Sequence
 
@@ -7,8 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
-from caretrail.sources.documents import table_path
-
 # The retired flat export: one row per user, journey and session, all of it text.
 SNAPSHOT_COLUMNS = (
     "user_id",
@@ -24,15 +22,6 @@ SNAPSHOT_COLUMNS = (
 )
 SNAPSHOT = StructType([StructField(name, StringType()) for name in SNAPSHOT_COLUMNS])
 
-LOOKUPS = {
-    "unit_population": "health_unit_key string, target_population long",
-    "cfg_eligibility_rules": "rule_version string, valid_from timestamp, phq_cutoff double, gad_cutoff double",
-    "cfg_worsening_rules": (
-        "rule_id long, instrument string, compared_with string, min_increase double,"
-        " alert_priority string, is_active boolean"
-    ),
-}
-
 # RFC 4180 with a header. Padding is kept, a bare empty field is null and "" is the empty text.
 _CSV = {
     "header": True,
@@ -73,11 +62,6 @@ def read_snapshot(spark: SparkSession, path: str, file_format: str = "parquet")
     raise ValueError(f"The flat snapshot comes as parquet or csv, not as {file_format}")
 
 
-def read_lookup(spark: SparkSession, source: str, table: str) -> DataFrame:
-    """One of the ``LOOKUPS``: target populations, screening cutoffs or worsening rules."""
-    return spark.read.schema(LOOKUPS[table]).parquet(table_path(source, table))
-
-
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows given in code. Sent as Arrow, they become part of the plan and need no Python worker."""
     struct = StructType.fromDDL(schema)

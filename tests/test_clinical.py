@@ -12,12 +12,11 @@ from caretrail.plans.clinical import queries
 from caretrail.plans.engagement.queries import approx_rolling_active_users, approx_stage_time_quantiles
 from caretrail.sources.documents import read_stored
 from caretrail.sources.store import TableStore
-from caretrail.sources.tables import read_lookup
 from tests.support import assert_same, by_definition, documents, form, journey, keyed, layer_of, rows_of, user
 
 
 def test_eligibility_is_the_same_with_more_rules_than_fit_in_a_plan(spark, awkward, many_partitions):
-    users, rules = read_stored(spark, awkward, "users"), read_lookup(spark, awkward, "cfg_eligibility_rules")
+    users, rules = read_stored(spark, awkward, "users"), spark.read.parquet(f"{awkward}/cfg_eligibility_rules.parquet")
     assert_same(
         clinical.eligibility_allocation(users, rules, max_inline_rules=2),
         by_definition(awkward, "eligibility_allocation"),

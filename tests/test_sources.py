@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from caretrail.plans.cohort.queries import dashboard_cohort
 from caretrail.plans.raw.queries import flat_snapshot_load
 from caretrail.sources import workspace
-from caretrail.sources.documents import ENVELOPE, EnvelopeError, read_documents, table_path
+from caretrail.sources.documents import ENVELOPE, EnvelopeError, read_documents
 from caretrail.sources.tables import read_snapshot, write_csv
 from tests.support import SCHEMAS, assert_same, at, keyed, user
 
@@ -47,7 +47,7 @@ def test_a_missing_table_fails_instead_of_giving_an_empty_cohort(spark, tmp_path
 
 
 def test_the_snapshot_reads_the_same_from_csv(spark, awkward, tmp_path):
-    snapshot = read_snapshot(spark, table_path(awkward, "flat_snapshot"))
+    snapshot = read_snapshot(spark, f"{awkward}/flat_snapshot.parquet")
     write_csv(snapshot, str(tmp_path / "flat_snapshot.csv"))
     assert_same(read_snapshot(spark, str(tmp_path / "flat_snapshot.csv"), "csv"), snapshot)
     assert_same(flat_snapshot_load(spark, str(tmp_path), file_format="csv"), flat_snapshot_load(spark, awkward))
