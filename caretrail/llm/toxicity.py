@@ -42,8 +42,10 @@ SECOND_PERSON = frozenset(
 )
 NEARBY_WORDS = 5
 
+# Of features that split the examples equally well a tree takes the first, so the most trustworthy lead:
+# strong evidence before weak, and densities before counts, which any long text accumulates.
 FEATURES = (
-    *(f"{measure}_from_{tier:g}" for measure in ("hits", "density") for tier in EVIDENCE_TIERS),
+    *(f"{measure}_from_{tier:g}" for measure in ("density", "hits") for tier in reversed(EVIDENCE_TIERS)),
     "strongest_evidence",
     "evidence_density",
     "strongest_word_evidence",
@@ -99,7 +101,7 @@ def describe(text: str, lexicon: Lexicon) -> list[float]:
     hits = [at for at, word in enumerate(words) if word in listed] if listed else []
     evidence = [listed[words[at]] for at in hits]
     word_evidence = [by_word.get(words[at], 0.0) for at in hits]
-    counts = [sum(value >= tier for value in evidence) for tier in EVIDENCE_TIERS]
+    counts = [sum(value >= tier for value in evidence) for tier in reversed(EVIDENCE_TIERS)]
 
     addressed = [at for at, word in enumerate(words) if word in SECOND_PERSON]
     closeness = nearby = 0.0
@@ -112,8 +114,8 @@ def describe(text: str, lexicon: Lexicon) -> list[float]:
     data = text.encode()
     n_words, n_chars = max(len(words), 1), max(len(text), 1)
     return [
-        *counts,
         *(count / n_words for count in counts),
+        *counts,
         max(evidence, default=0.0),
         sum(evidence) / n_words,
         max(word_evidence, default=0.0),
