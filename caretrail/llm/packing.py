@@ -2,14 +2,16 @@
 
 The rule (Csirik et al., "On the Sum-of-Squares Algorithm for Bin Packing", 2006) counts the open
 windows at each fill level and places a document where the sum of the squared counts ends up least.
-That keeps gaps of every size in stock, so later documents tend to close a window exactly. A
-placement is final, so documents stream through and only the level array stays in memory.
+That keeps gaps of every size in stock, so later documents tend to close a window exactly. A full
+window leaves at once, and only the open ones stay in memory. When a stream ends, no later document
+will come for their gaps, so the large gaps are filled from the emptiest windows.
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Iterator
+from collections import defaultdict, deque
+from collections.abc import Iterable, Iterator
 from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,9 @@ SEQUENCE_TOKENS = 2048
 # Documents are dealt by hash into streams of about this many, and each stream is packed by one task.
 STREAM_DOCUMENTS = 8192
 
+# At the end of a stream, a smaller gap than this is not worth cutting a document for.
+MIN_GAP_TOKENS = 64
+
 _PIECES = pa.schema(
     dict.fromkeys(("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset"), pa.int64())
     | {"ids": pa.binary()}
@@ -33,6 +38,20 @@ _PIECES = pa.schema(
 _PIECES_PER_BATCH = 1024
 
 
+class Piece(NamedTuple):
+    """Consecutive ids of one document."""
+
+    doc_id: int
+    start: int
+    length: int
+    doc_tokens: int
+    ids: bytes
+
+    def part(self, skipped: int, length: int) -> "Piece":
+        ids = self.ids[4 * skipped : 4 * (skipped + length)]
+        return self._replace(start=self.start + skipped, length=len(ids) // 4, ids=ids)
+
+
 class SumOfSquaresPacker:
     """Assigns pieces to numbered windows of ``capacity`` tokens, one piece at a time."""
 
@@ -64,19 +83,38 @@ class SumOfSquaresPacker:
         return len(change) - 1 - int(change[::-1].argmin())
 
 
+def close_gaps(windows: Iterable[list[Piece]], capacity: int, min_gap: int) -> Iterator[list[Piece]]:
+    """Fill gaps of ``min_gap`` or more, from the fullest window on, with what the emptiest ones hold."""
+    waiting = deque(sorted(windows, key=lambda window: -sum(piece.length for piece in window)))
+    while waiting:
+        window = waiting.popleft()
+        gap = capacity - sum(piece.length for piece in window)
+        while waiting and gap >= max(min_gap, 1):
+            piece = waiting[-1].pop()
+            window.append(piece.part(0, gap))
+            if piece.length > gap:
+                waiting[-1].append(piece.part(gap, piece.length - gap))
+            elif not waiting[-1]:
+                waiting.pop()
+            gap -= window[-1].length
+        yield window
+
+
 def pack_documents(
     docs: DataFrame,
     sequence_tokens: int = SEQUENCE_TOKENS,
     tokenizer_path: str | None = None,
     end_id: int = END_ID,
     stream_documents: int = STREAM_DOCUMENTS,
+    min_gap: int = MIN_GAP_TOKENS,
 ) -> DataFrame:
     """One row per piece of a document, with its place in a sequence of at most ``sequence_tokens``.
 
     ``start`` and ``length`` locate the piece among its document's ``doc_tokens`` ids, which end in
     ``end_id``; ``sequence_id`` and ``offset`` locate it in its sequence, which is gapless from 0; and
-    ``ids`` holds it as little-endian 32-bit integers. Only a document longer than a sequence is cut:
-    into whole sequences and one remainder. Sequence ids are unique but not consecutive.
+    ``ids`` holds it as little-endian 32-bit integers. A document longer than a sequence is cut into
+    whole sequences and one remainder. A few more are cut to fill gaps at the end of a stream, unless
+    ``min_gap`` is a whole sequence. Sequence ids are unique but not consecutive.
 
     A null or empty text is just the end id. Null and repeated document ids are settled by
     ``one_row_per_id``, other columns are ignored, and an empty table gives no rows. Streams and their
@@ -84,17 +122,25 @@ def pack_documents(
     """
     encode = document_encoder(docs.sparkSession, tokenizer_path, end_id)
 
-    def place_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        packer = SumOfSquaresPacker(sequence_tokens)
-        first_sequence = TaskContext.get().partitionId() << 32
+    def fill_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[list[Piece]]:
+        packer, open_windows = SumOfSquaresPacker(sequence_tokens), defaultdict(list)
         for batch in batches:
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"])):
-                total = len(ids) // 4
-                for start in range(0, total, sequence_tokens):
-                    length = min(sequence_tokens, total - start)
-                    window, offset = packer.place(length)
-                    piece = ids[4 * start : 4 * (start + length)]
-                    yield doc_id, start, length, total, first_sequence + window, offset, piece
+                document = Piece(doc_id, 0, len(ids) // 4, len(ids) // 4, ids)
+                for start in range(0, document.length, sequence_tokens):
+                    piece = document.part(start, sequence_tokens)
+                    window, offset = packer.place(piece.length)
+                    open_windows[window].append(piece)
+                    if offset + piece.length == sequence_tokens:
+                        yield open_windows.pop(window)
+        yield from close_gaps(open_windows.values(), sequence_tokens, min_gap)
+
+    def place_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for sequence_id, window in enumerate(fill_windows(batches), TaskContext.get().partitionId() << 32):
+            offset = 0
+            for doc_id, start, length, doc_tokens, ids in window:
+                yield doc_id, start, length, doc_tokens, sequence_id, offset, ids
+                offset += length
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pieces in batched(place_pieces(batches), _PIECES_PER_BATCH):

@@ -25,6 +25,19 @@ def test_every_placement_minimises_the_sum_of_squares():
         fills[window] = offset + length
 
 
+def test_large_gaps_are_closed_from_the_emptiest_windows():
+    def piece(doc_id: int, length: int) -> packing.Piece:
+        return packing.Piece(doc_id, 0, length, length, np.arange(length, dtype="<u4").tobytes())
+
+    closed = packing.close_gaps([[piece(1, 1)], [piece(2, 9)], [piece(3, 5)], [piece(4, 6)]], capacity=10, min_gap=2)
+    found = [[(own.doc_id, own.start, np.frombuffer(own.ids, "<u4").tolist()) for own in window] for window in closed]
+    assert found == [
+        [(2, 0, list(range(9)))],
+        [(4, 0, list(range(6))), (1, 0, [0]), (3, 0, [0, 1, 2])],
+        [(3, 3, [3, 4])],
+    ]
+
+
 def test_every_id_lies_in_one_piece_of_a_gapless_sequence(spark):
     rows = [(n, prose(n, n % 40)) for n in range(300)] + [(500, prose(0, 20_000)), *ODD_ROWS]
     packed = packing.pack_documents(table(spark, rows), sequence_tokens=64, stream_documents=100)
@@ -58,4 +71,4 @@ def test_an_empty_table_gives_no_pieces(spark):
 def test_the_sample_packs_with_little_padding(spark, sample):
     pieces = packing.packing_report(spark, sample)
     tokens, sequences = pieces.agg(F.sum("length"), F.count_distinct("sequence_id")).first()
-    assert tokens / (sequences * packing.SEQUENCE_TOKENS) > 0.96
+    assert tokens / (sequences * packing.SEQUENCE_TOKENS) > 0.99
