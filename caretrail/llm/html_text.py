@@ -31,10 +31,12 @@ PATH_STEPS = 8
 
 CONTAINERS = frozenset({"article", "main", "section", "div", "td"})
 BOILERPLATE_TAGS = frozenset({"nav", "aside", "footer", "menu", "dialog", "button", "select", "label", "svg", "object"})
+HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 BLOCKS = CONTAINERS | {
+    *HEADINGS,
     *("address", "aside", "blockquote", "caption", "center", "dd", "details", "dialog", "dl", "dt", "fieldset"),
-    *("figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "li", "menu"),
-    *("nav", "ol", "p", "pre", "summary", "table", "th", "tr", "ul"),
+    *("figcaption", "figure", "footer", "form", "header", "hr", "li", "menu", "nav", "ol", "p", "pre"),
+    *("summary", "table", "th", "tr", "ul"),
 }
 # Void elements, and the frame that every page has whether it is written or not.
 NO_ELEMENT = frozenset(
@@ -99,7 +101,9 @@ def _open_element(tag: str, attributes: str, parent: _Element) -> _Element:
         values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
         classes = [name for name in values.get("class", "").split() if not _INCIDENTAL_CLASS.match(name)]
         names = " ".join([*classes, values.get("id", ""), values.get("role", "")])
-        element.labels |= BOILERPLATE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(names)))
+        # A heading's names mostly spell out its own text, as in "related-work" or "section-header".
+        if tag not in HEADINGS:
+            element.labels |= BOILERPLATE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(names)))
         element.hidden |= "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
         element.is_article |= values.get("itemprop") == "articleBody"
         # Numbers tell pages apart, not layouts. An id stands in where there is no class.

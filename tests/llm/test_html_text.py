@@ -35,12 +35,13 @@ def test_the_article_is_kept_and_everything_else_dropped():
         ("plain text", "plain text"),
         ("<nav>menu</nav><footer>end</footer>", ""),
         ("<form id=page><div class=sidebar-layout><h1>Title</h1><p>Body text</div></form>", "Title\n\nBody text"),
+        ("<article><h2 id=related-work>Related work</h2><p>Body text</article>", "Related work\n\nBody text"),
         ("</div><P>kept<script>never closed", "kept"),
         ("<p>cut <a href='", "cut"),
         ("<div>" * 20_000 + "deep", "deep"),
         ("&#" + "9" * 5000 + ";", "\ufffd"),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_odd_markup(html, text):
     assert html_text.page_text(html) == text
