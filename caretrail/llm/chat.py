@@ -13,8 +13,8 @@ marker's first character, as in ``<\/s>``, which also hides the marker from a to
 
 import hashlib
 import re
-from collections.abc import Iterator
-from itertools import batched, groupby
+from collections.abc import Iterable, Iterator
+from itertools import batched, chain, groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -30,7 +30,8 @@ MARKERS = {"system": ("[SYS]", "[/SYS]"), "user": ("[INST]", "[/INST]"), "assist
 OTHER_ROLE, OTHER_TEXT, OTHER_END = "[ROLE]", "[TEXT]", "[/ROLE]"
 TRAINED_ROLE = "assistant"
 
-# A conversation is shared out over tasks by these ranges of turn numbers, and cut into parts of this size.
+# A conversation with more turns than this is shared out over tasks by ranges of as many turn numbers.
+# A part ends with the turn that brings it to this size.
 SECTION_TURNS = 4096
 PART_CHARS = 2**20
 
@@ -39,7 +40,23 @@ _ROLE_OF = {pair: role for role, pair in MARKERS.items()}
 _MARKER = re.compile("(" + "|".join(map(re.escape, _ALL_MARKERS)) + ")")
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _PARTS = pa.schema(
-    {"conv_id": pa.int64(), "section": pa.int64(), "part": pa.int64(), "text": pa.string(), "loss_spans": _SPANS}
+    {
+        "conv_id": pa.int64(),
+        "section": pa.int64(),
+        "part": pa.int64(),
+        "text": pa.string(),
+        "loss_spans": _SPANS,
+        "is_whole": pa.bool_(),
+    }
+)
+_SUMMARY = pa.schema(
+    {
+        "n_turns": pa.int64(),
+        "turns_sha256": pa.binary(),
+        "loss_chars": pa.int64(),
+        "loss_sha256": pa.binary(),
+        "formatted_chars": pa.int64(),
+    }
 )
 _ROWS_PER_BATCH = 64
 
@@ -104,41 +121,49 @@ def format_conversations(
     """Rendered ``text`` and its ``loss_spans``, from rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     The spans cover the assistant's texts, in code points from 0, the end exclusive. An ordinary
-    conversation is one row. A very long one is several, ordered by ``section`` and ``part``, so that it
-    never has to fit one task; each part parses by itself, and no turn is ever cut.
+    conversation is one row, marked ``is_whole``, however its turns are numbered. A very long one is
+    several, ordered by ``section`` and ``part``, so that it never has to fit one task's memory; each
+    part parses by itself, and no turn is ever cut.
 
     A null text or role counts as empty, and any role can be rendered. Turns without a number come
     last, turns with the same number are ordered by role and text, and repeated rows are repeated turns.
     Rows without a ``conv_id`` form one conversation. Other columns are ignored, and no rows give no rows.
     """
 
+    def parts(rows: Iterator[dict]) -> Iterator[dict]:
+        for (conv_id, section, is_long), group in groupby(rows, itemgetter("conv_id", "section", "is_long")):
+            rendered = _render_parts(map(itemgetter("role", "text"), group), part_chars)
+            for part, ((text, spans), following) in enumerate(pairwise(chain(rendered, [None]))):
+                is_whole = not is_long and part == 0 and following is None
+                yield dict(zip(_PARTS.names, (conv_id, section, part, text, spans, is_whole)))
+
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
-        parts = (
-            {"conv_id": conv_id, "section": section, "part": number, "text": text, "loss_spans": spans}
-            for (conv_id, section), group in groupby(rows, itemgetter("conv_id", "section"))
-            for number, (text, spans) in enumerate(_render_parts(map(itemgetter("role", "text"), group), part_chars))
-        )
-        for chunk in batched(parts, _ROWS_PER_BATCH):
+        for chunk in batched(parts(rows), _ROWS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(chunk), _PARTS)
 
-    number = F.col("turn").cast("long")
-    unnumbered = number.isNull()
     rows = turns.select(
         F.col("conv_id").cast("long"),
-        number.alias("turn"),
+        F.col("turn").cast("long"),
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    # Turns without a number join the last section, which few conversations have more than one of.
-    long_ones = rows.where(number >= section_turns).groupBy("conv_id").agg(F.max("turn").alias("last_turn"))
-    place = F.greatest(F.when(unnumbered, F.col("last_turn")).otherwise(number), F.lit(0))
+    # Unlike the id, this key also joins for the rows that have none.
+    rows = rows.withColumn("conversation", F.coalesce(F.col("conv_id").cast("string"), F.lit("")))
+    long_ones = (
+        rows.groupBy("conversation")
+        .agg(F.count("*").alias("n_turns"), F.max("turn").alias("last_turn"))
+        .where(F.col("n_turns") > section_turns)
+    )
+    # Turns without a number join the last section.
+    place = F.greatest(F.coalesce("turn", "last_turn"), F.lit(0))
     return (
-        lookup_join(rows, long_ones, "conv_id", ["turn"], "left")
-        .withColumn("section", F.when(F.col("conv_id").isNull(), 0).otherwise(F.floor(place / section_turns)))
+        lookup_join(rows, long_ones, "conversation", ["turn", "text"], "left")
+        .withColumn("is_long", F.col("n_turns").isNotNull())
+        .withColumn("section", F.when(F.col("is_long"), F.floor(place / section_turns)).otherwise(0))
         .repartition("conv_id", "section")
         .sortWithinPartitions("conv_id", "section", F.asc_nulls_last("turn"), "role", "text")
-        .select("conv_id", "section", "role", "text")
+        .select("conv_id", "section", "is_long", "role", "text")
         .mapInArrow(render, from_arrow_schema(_PARTS))
     )
 
@@ -162,44 +187,50 @@ def _render_parts(turns: Iterator[tuple[str, str]], part_chars: int) -> Iterator
         yield text, [(turn.start, turn.end) for turn in recovered if turn.role == TRAINED_ROLE]
 
 
+def _summarize(parts: Iterable[dict]) -> dict:
+    """The ``_SUMMARY`` of one conversation, from its parts in order."""
+    all_turns, loss = hashlib.sha256(), hashlib.sha256()
+    n_turns = loss_chars = formatted_chars = 0
+    for part in parts:
+        recovered = parse(part["text"])
+        trained = "".join(unescape(part["text"][span["start"] : span["end"]]) for span in part["loss_spans"])
+        all_turns.update("".join(f"{turn.role}\n{turn.text}\n" for turn in recovered).encode())
+        loss.update(trained.encode())
+        n_turns += len(recovered)
+        loss_chars += len(trained)
+        formatted_chars += len(part["text"])
+    return dict(zip(_SUMMARY.names, (n_turns, all_turns.digest(), loss_chars, loss.digest(), formatted_chars)))
+
+
 def audit_formatted(parts: DataFrame) -> DataFrame:
     """Per conversation, counts and digests of the turns and of the masked text, from the output alone.
 
-    A digest has to see its input in order, so a conversation's parts stream through one task, one at a time.
+    A whole conversation is summarized where it lies, so its text is not shuffled again. A digest has to
+    see its input in order, so the parts of any other stream through one task, one at a time.
     """
-    columns = pa.schema(
-        {
-            "conv_id": pa.int64(),
-            "n_turns": pa.int64(),
-            "turns_sha256": pa.string(),
-            "loss_chars": pa.int64(),
-            "loss_sha256": pa.string(),
-            "formatted_chars": pa.int64(),
-        }
-    )
+    reduced_columns = pa.unify_schemas([_PARTS, _SUMMARY])
+    columns = _SUMMARY.insert(0, _PARTS.field("conv_id"))
+
+    def read_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.to_pylist()
+            reduced = [{"conv_id": row["conv_id"], **_summarize([row])} if row["is_whole"] else row for row in rows]
+            yield pa.RecordBatch.from_pylist(reduced, reduced_columns)
+
+    def summaries(rows: Iterator[dict]) -> Iterator[dict]:
+        for conv_id, group in groupby(rows, itemgetter("conv_id")):
+            first = next(group)
+            yield first if first["text"] is None else {"conv_id": conv_id, **_summarize(chain([first], group))}
 
-    def summary(conv_id: int | None, own_parts: Iterator[dict]) -> dict:
-        all_turns, loss = hashlib.sha256(), hashlib.sha256()
-        n_turns = loss_chars = formatted_chars = 0
-        for part in own_parts:
-            recovered = parse(part["text"])
-            trained = "".join(unescape(part["text"][span["start"] : span["end"]]) for span in part["loss_spans"])
-            all_turns.update("".join(f"{turn.role}\n{turn.text}\n" for turn in recovered).encode())
-            loss.update(trained.encode())
-            n_turns += len(recovered)
-            loss_chars += len(trained)
-            formatted_chars += len(part["text"])
-        values = (conv_id, n_turns, all_turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars)
-        return dict(zip(columns.names, values))
-
-    def read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read_split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
-        summaries = (summary(conv_id, group) for conv_id, group in groupby(rows, itemgetter("conv_id")))
-        for chunk in batched(summaries, 4096):
+        for chunk in batched(summaries(rows), 4096):
             yield pa.RecordBatch.from_pylist(list(chunk), columns)
 
     return (
-        parts.repartition("conv_id")
+        parts.mapInArrow(read_whole, from_arrow_schema(reduced_columns))
+        .repartition("conv_id")
         .sortWithinPartitions("conv_id", "section", "part")
-        .mapInArrow(read_back, from_arrow_schema(columns))
+        .mapInArrow(read_split, from_arrow_schema(columns))
+        .withColumns({name: F.lower(F.hex(name)) for name in ("turns_sha256", "loss_sha256")})
     )

@@ -62,5 +62,27 @@ def test_a_long_conversation_is_split_and_reads_back_whole(spark):
     assert chat.audit_formatted(parts).collect() == [(5, 500, whole, len(trained), digest(trained), sum(sizes))]
 
 
+def test_a_short_conversation_stays_whole_however_its_turns_are_numbered(spark):
+    rows = [(1, 10**9, "user", "a"), (1, 2 * 10**9, "assistant", "b")]
+    parts = chat.format_conversations(table(spark, rows, TURNS))
+    assert parts.select("text", "is_whole").collect() == [("<s>[INST]a[/INST][ANS]b</s>", True)]
+
+
+def test_whole_and_split_conversations_read_back_alike(spark):
+    texts = {1: ["a", "b"], 2: ["x" * 200, "y"], None: list("abcdefgh")}
+    rows = [(conv_id, n, "assistant", text) for conv_id, own in texts.items() for n, text in enumerate(own)]
+    parts = chat.format_conversations(table(spark, rows, TURNS), section_turns=4, part_chars=100)
+    assert set(parts.select("conv_id", "section", "part", "is_whole").collect()) == {
+        (1, 0, 0, True),
+        (2, 0, 0, False),
+        (2, 0, 1, False),
+        (None, 0, 0, False),
+        (None, 1, 0, False),
+    }
+    read_back = chat.audit_formatted(parts).select("conv_id", "n_turns", "loss_sha256").collect()
+    assert len(read_back) == len(texts)
+    assert set(read_back) == {(conv_id, len(own), digest("".join(own))) for conv_id, own in texts.items()}
+
+
 def test_no_turns_give_no_conversations(spark):
     assert chat.audit_formatted(chat.format_conversations(table(spark, [], TURNS))).isEmpty()
