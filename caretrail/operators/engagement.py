@@ -10,8 +10,9 @@ from caretrail.functions.times import days_between, hours_between, instant, sund
 from caretrail.operators.curation import JOURNEY_KEY, PARTICIPANT, UNIT, cur_journey, cur_session
 from caretrail.operators.facts import facts_with_unit, is_abandoned, is_active, is_complete, unit_labels
 from caretrail.operators.reshape import as_rows, stitch, with_total
-from caretrail.operators.skew import with_children
+from caretrail.operators.skew import hot_key_join, with_children
 from caretrail.settings import GRACE_HOURS, IDLE_DAYS
+from caretrail.sources.workspace import materialize
 
 # The stages of the funnel after INITIATED, each with the participant fact that marks it.
 FUNNEL_STAGES = {
@@ -81,15 +82,15 @@ def engagement_alerts(
     last_seen = F.coalesce("journey_updated_at", "changed_at")
     idle_days = days_between(last_seen, instant(as_of))
     alert = F.when(is_abandoned(), "ABANDONED").when(is_active() & (idle_days > idle_limit), "INACTIVITY")
-    raised = journeys.where(~F.col("is_finished").eqNullSafe(True) & alert.isNotNull())
-    return facts_with_unit(raised, participants).select(
+    raised = journeys.where(~F.col("is_finished").eqNullSafe(True) & alert.isNotNull()).select(
         "document_name",
         *JOURNEY_KEY,
-        UNIT,
         alert.alias("alert_type"),
         last_seen.alias("last_seen"),
         idle_days.alias("idle_days"),
     )
+    placed = hot_key_join(materialize(raised), participants.select(PARTICIPANT, UNIT), PARTICIPANT, ["document_name"])
+    return placed.select("document_name", *JOURNEY_KEY, UNIT, "alert_type", "last_seen", "idle_days")
 
 
 def unit_journey_progress(participants: DataFrame, journeys: DataFrame, sessions: DataFrame) -> DataFrame:

@@ -32,19 +32,23 @@ def cur_item_response(spark: SparkSession, source: str, target: str | None = Non
 
     Responses that fit no attempt or template go to ``quarantined_item_response``, with the reason.
     """
-    checked = _checked_responses(spark, source)
+    checked = _checked_responses(spark, source, read_participants(spark, source))
     quarantined = checked.where(F.col("reason").isNotNull()).select(
         "response_id", "attempt_id", "item_id", "responded_at", "response_value", "reason"
     )
-    current = _current_responses(checked, read_participants(spark, source))
+    current = _current_responses(checked)
     store = TableStore(spark, target or new_folder(spark, "item-responses"))
     with store.transaction() as draft:
         draft.replace_all({"cur_item_response": current, "quarantined_item_response": quarantined})
     return store.read("cur_item_response")
 
 
-def _checked_responses(spark: SparkSession, source: str) -> DataFrame:
-    """Every raw response with its item and attempt, and the ``reason`` why it does not fit them, if any."""
+def _checked_responses(spark: SparkSession, source: str, participants: DataFrame) -> DataFrame:
+    """Every raw response with its item and attempt, and the ``reason`` why it does not fit them, if any.
+
+    ``is_participant`` is settled on the attempts, which are far fewer than the responses. Both joins are
+    salted: a shared account can own most attempts, and one attempt id, or none, most responses.
+    """
     responses = spark.read.parquet(f"{source}/flow_responses.parquet")
     items = spark.read.parquet(f"{source}/meta_item.parquet").select(
         "item_id", "template_id", "item_code", "allowed_values"
@@ -55,26 +59,27 @@ def _checked_responses(spark: SparkSession, source: str) -> DataFrame:
         F.col("template_id").alias("opened_template"),
         F.lit(True).alias("has_attempt"),
     )
+    members = participants.select(PARTICIPANT).distinct().withColumn("is_participant", F.lit(True))
+    attempts = materialize(hot_key_join(attempts, members, PARTICIPANT, ["attempt_id"], "left"))
     reason = (
         F.when(F.isnull("has_attempt"), "UNKNOWN_ATTEMPT")
         .when(F.isnull("template_id"), "UNKNOWN_ITEM")
         .when(~F.col("template_id").eqNullSafe(F.col("opened_template")), "OTHER_TEMPLATE")
     )
-    described = lookup_join(responses, items, "item_id", ["response_id"], "left")
-    return described.join(attempts, "attempt_id", "left").withColumn("reason", reason)
+    attempted = hot_key_join(responses, attempts, "attempt_id", ["response_id"], "left")
+    return lookup_join(attempted, items, "item_id", ["response_id"], "left").withColumn("reason", reason)
 
 
-def _current_responses(checked: DataFrame, participants: DataFrame) -> DataFrame:
+def _current_responses(checked: DataFrame) -> DataFrame:
     """The newest fitting response per attempt and item. An older valid value never replaces a newer bad one."""
     value = blank_to(strip("response_value"), None)
     is_allowed = F.array_contains("allowed_values", value).eqNullSafe(True)
     status = F.when(value.isNull(), "BLANK").when((F.size("allowed_values") > 0) & ~is_allowed, "INVALID")
     version = F.struct("responded_at", "response_id", value.alias("value"), status.otherwise("VALID").alias("status"))
     return (
-        checked.where(F.col("reason").isNull())
+        checked.where(F.col("reason").isNull() & F.col("is_participant"))
         .groupBy("attempt_id", "item_id", PARTICIPANT, "template_id", "item_code")
         .agg(F.max(version).alias("newest"), F.count("*").alias("versions"))
-        .join(participants.hint("merge"), PARTICIPANT, "left_semi")
         .select(
             "attempt_id",
             "item_id",
@@ -102,7 +107,7 @@ def _instrument_scores(spark: SparkSession, source: str, participants: DataFrame
     items = spark.read.parquet(f"{source}/meta_item.parquet").where(F.col("instrument").isin(*(only or ITEM_MAXIMA)))
     expected = items.groupBy("template_id", "instrument").agg(F.count("*").alias("items_expected"))
     items = items.join(expected, ["template_id", "instrument"]).select("item_id", "instrument", "items_expected")
-    responses = _current_responses(_checked_responses(spark, source), participants)
+    responses = _current_responses(_checked_responses(spark, source, participants))
     valid = responses.where(F.col("response_status") == "VALID")
 
     value = to_integer(F.col("response_value"))
@@ -160,7 +165,7 @@ def daily_task_adherence(spark: SparkSession, source: str, as_of: datetime = AS_
     attempts = spark.read.parquet(f"{source}/flow_attempts.parquet").select(
         "attempt_id", "template_id", F.col("user_id").alias(PARTICIPANT), utc_date("opened_at").alias("task_date")
     )
-    responses = _current_responses(_checked_responses(spark, source), participants)
+    responses = _current_responses(_checked_responses(spark, source, participants))
     valid = responses.where(F.col("response_status") == "VALID")
     done = (
         lookup_join(attempts, templates, "template_id", ["attempt_id"])
@@ -201,7 +206,7 @@ def form_flow_reconstruction(spark: SparkSession, source: str) -> DataFrame:
     attempts = spark.read.parquet(f"{source}/flow_attempts.parquet").withColumnRenamed("user_id", PARTICIPANT)
     traced = flows.response_paths(
         materialize(hot_key_join(attempts, participants, PARTICIPANT, ["attempt_id"])),
-        materialize(_current_responses(_checked_responses(spark, source), participants)),
+        materialize(_current_responses(_checked_responses(spark, source, participants))),
         spark.read.parquet(f"{source}/meta_item.parquet"),
         spark.read.parquet(f"{source}/meta_branch_rule.parquet"),
     )

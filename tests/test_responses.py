@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from caretrail.operators import skew
 from caretrail.plans.clinical.queries import exposure_outcome_association
 from caretrail.plans.responses import queries
 from tests.support import at, attempt, form, item, keyed, response, rows_of, session, user, write_source
@@ -41,6 +42,25 @@ def test_the_newest_response_counts_and_misfits_are_quarantined(spark, tmp_path)
     }
 
 
+def test_salting_a_hot_attempt_and_owner_neither_loses_nor_doubles_a_response(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_PIECE", 3)
+    source = write_source(
+        tmp_path / "source",
+        users_raw_latest=[user("a")],
+        meta_item=[item(1)],
+        flow_attempts=[attempt(number) for number in range(12)],
+        flow_responses=[
+            *(response(0, 1, f"try {number}") for number in range(20)),
+            *(response(number, 1, "once") for number in range(1, 12)),
+            *(response(None, 1, "no attempt") for _ in range(15)),
+        ],
+    )
+    current = queries.cur_item_response(spark, source, str(tmp_path / "target"))
+    expected = {0: ("try 19", 20)} | dict.fromkeys(range(1, 12), ("once", 1))
+    assert keyed(current, "attempt_id", "response_value", "versions") == expected
+    assert spark.read.parquet(str(tmp_path / "target" / "quarantined_item_response")).count() == 15
+
+
 def test_complete_dated_scores_are_numbered_and_reach_the_clinical_mart(spark, tmp_path):
     answers = {
         5: ("0", "0", "2026-03-01"),
