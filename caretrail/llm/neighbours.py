@@ -8,12 +8,16 @@ A search keeps a beam of the best nodes seen so far and follows the links of tho
 it, for all queries at once, one join per hop, until no beam changes. There is one graph for the whole
 table, and no task holds more of it than a batch of neighbourhoods. Both phases work on 8-bit codes of
 the vectors; the final beams are ranked on the original ones.
+
+The beam that a table needs depends on its size and shape. So a search measures its own recall against
+blocked brute force, and walks on with twice the beam until that recall is high enough.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count
+from itertools import count, pairwise
 from uuid import uuid4
 
 import numpy as np
@@ -29,23 +33,33 @@ DEGREE = 32
 BEAM = 192
 MAX_RESULTS = 32
 
+# Recall is measured on this many random queries, which keeps the brute force linear in the table.
+# It must exceed the minimum by three standard errors, so that it holds for the other queries too.
+MIN_RECALL = 0.9
+AUDITED_QUERIES = 2000
+
 # The first graph links nodes within random groups of about this size. A node's best few of those
 # links stay as long-range shortcuts, by which a search can leave a tight cluster.
 START_GROUP = 256
 SHORTCUTS = 4
 
-# In a pass, this many of a node's neighbours meet, and each is offered its best few among the others.
+# In a pass, a node's neighbours meet up to about this many of the nodes that link to it.
 MEETING_SIZE = 48
+
+# Each guest of a meeting is offered its best few among the others, and this many more with every
+# pass: at first almost any offer improves a node's links, and later the rare good ones all count.
 OFFERS = 2
 
 # The descent stops once a pass replaces less than this share of the links.
-MIN_CHANGE = 0.4
-MAX_PASSES = 30
+MIN_CHANGE = 0.02
 
 QUERY_EVERY = 50
 _ROWS_PER_STEP = 1024
+_ROUNDING = 1e-14
 _SCORED = "node long, other long, score float"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class NeighbourGraph:
@@ -101,29 +115,38 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.unionByName(edges.withColumns({"node": F.col("other"), "other": F.col("node")}))
 
 
-def _introduce(meetings: DataFrame, points: DataFrame, offers: int, step: int) -> DataFrame:
-    """Compare the ``other`` nodes that meet at each ``node``, and offer each of them its best few."""
+def _introduce(guests: DataFrame, bundles: int, offers: int, step: int) -> DataFrame:
+    """Compare the ``other`` nodes that meet at each ``node``, and offer each of them its best few.
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bounds = batch["guests"].offsets.to_numpy()
-            ids, codes = batch["guests"].values.flatten()
-            ids, found = ids.to_numpy(), []
-            for first, last in zip(bounds[:-1], bounds[1:]):
-                rows, norms = _decode(codes[first:last])
-                scores = rows @ rows.T / np.outer(norms, norms)
-                np.fill_diagonal(scores, -np.inf)
-                taken = min(offers, len(rows) - 1)
-                best = np.argpartition(-scores, taken, axis=1)[:, :taken]
-                guests = ids[first:last]
-                found.append((guests.repeat(taken), guests[best].ravel(), np.take_along_axis(scores, best, 1).ravel()))
-            yield pa.record_batch([np.concatenate(column) for column in zip(*found)], ["node", "other", "score"])
+    An offer must beat the guest's ``floor``, and one of the two must be a newcomer (``is_new``) to the
+    meeting. The meetings reach Python in ``bundles``, since one alone is too little work for a call.
+    """
+
+    def compare(bundle: pa.Table) -> pa.Table:
+        hosts, ids, is_new, floors = (bundle[name].to_numpy() for name in ("node", "other", "is_new", "floor"))
+        # Two nodes that link to each other are invited twice; the older invitation counts.
+        order = np.lexsort((is_new, ids, hosts))
+        order = order[np.append(True, (np.diff(hosts[order]) != 0) | (np.diff(ids[order]) != 0))]
+        hosts, ids, is_old, floors = hosts[order], ids[order], ~is_new[order], floors[order]
+        rows, norms = _decode(bundle["code"].take(order).combine_chunks())
+        bounds, found = [0, *(np.flatnonzero(np.diff(hosts)) + 1), len(hosts)], []
+        for first, last in pairwise(bounds):
+            own = slice(first, last)
+            scores = rows[own] @ rows[own].T / np.outer(norms[own], norms[own])
+            wanted = (scores > floors[own, None]) & ~np.outer(is_old[own], is_old[own])
+            np.fill_diagonal(wanted, False)
+            crowded = np.flatnonzero(wanted.sum(axis=1) > offers)
+            if len(crowded):
+                ranked = np.argpartition(np.where(wanted[crowded], -scores[crowded], np.inf), offers, axis=1)
+                wanted[crowded[:, None], ranked[:, offers:]] = False
+            guest, offer = np.divmod(np.flatnonzero(wanted), last - first)
+            found.append((ids[own][guest], ids[own][offer], scores[guest, offer]))
+        return pa.table([np.concatenate(column) for column in zip(*found)], ["node", "other", "score"])
 
     return (
-        meetings.join(points.select(F.col("node").alias("other"), "code"), "other")
-        .groupBy("node")
-        .agg(F.sort_array(F.collect_list(F.struct("other", "code"))).alias("guests"))
-        .mapInArrow(compare, _SCORED)
+        guests.withColumn("bundle", F.pmod(F.xxhash64("node"), F.lit(bundles)))
+        .groupBy("bundle")
+        .applyInArrow(compare, _SCORED)
         .withColumn("step", F.lit(step))
     )
 
@@ -154,18 +177,39 @@ def build_graph(vectors: DataFrame, degree: int = DEGREE, max_results: int = MAX
     # Two independent random groupings, so that the groups overlap and the graph is connected.
     groups = max(1, math.ceil(size / START_GROUP))
     draws = [F.pmod(F.xxhash64("node", F.lit(draw)), F.lit(groups)) + draw * groups for draw in range(2)]
-    meetings = points.select(F.col("node").alias("other"), F.explode(F.array(*draws)).alias("group"))
-    meetings = meetings.withColumnRenamed("group", "node")
-    edges = first_edges = staged(_keep_best(_introduce(meetings, points, degree // 2, 0), degree), "graph-edges")
-
-    for step in range(1, MAX_PASSES + 1):
-        # A popular node has countless neighbours; a random few of them meet in each pass.
-        drawn = _both_ways(edges).withColumn("score", F.xxhash64("node", "other", F.lit(step)))
-        offered = _introduce(_keep_best(drawn, MEETING_SIZE).select("node", "other"), points, OFFERS, step)
+    codes = points.select(F.col("node").alias("other"), "code")
+    no_floor = F.lit(-2.0).cast("float")
+    guests = points.select(F.explode(F.array(*draws)).alias("group"), F.col("node").alias("other"), "code")
+    guests = guests.withColumnRenamed("group", "node").withColumns({"is_new": F.lit(True), "floor": no_floor})
+    edges = first_edges = staged(_keep_best(_introduce(guests, groups, degree // 2, 0), degree), "graph-edges")
+
+    # A link only ever gives way to a better one, so the descent ends. Once it seems settled, all guests
+    # count as new for a pass, which makes up for the offers and invitations that were held back before.
+    seems_settled = False
+    for step in count(1):
+        # Countless nodes can link to a popular one; a random few of them meet there in each pass.
+        popular = edges.groupBy("other").agg(F.count("*").alias("fans")).where(F.col("fans") > MEETING_SIZE)
+        is_drawn = F.pmod(F.xxhash64("node", "other", F.lit(step)), F.col("fans")) < MEETING_SIZE
+        inward = (
+            lookup_join(edges, popular, "other", ["node"], "left")
+            .where(F.col("fans").isNull() | is_drawn)
+            .select(F.col("other").alias("node"), F.col("node").alias("other"), "step")
+        )
+        worst = edges.where(F.col("place") == degree).select(F.col("node").alias("other"), "score")
+        profiles = codes.join(worst, "other", "left").withColumn("floor", F.coalesce("score", no_floor)).drop("score")
+        guests = (
+            edges.select("node", "other", "step")
+            .unionByName(inward)
+            .select("node", "other", ((F.col("step") == step - 1) | F.lit(seems_settled)).alias("is_new"))
+            .join(profiles, "other")
+        )
+        offered = _introduce(guests, groups, OFFERS * step, step)
         edges = staged(_keep_best(offered.unionByName(edges.drop("place")), degree), "graph-edges")
         changed = edges.agg(F.avg((F.col("step") == step).cast("int"))).first()[0]
-        if changed is None or changed < MIN_CHANGE:
+        _log.info("Pass %d replaced a share of %s of the links", step, changed)
+        if changed is None or (seems_settled and changed < MIN_CHANGE):
             break
+        seems_settled = changed < MIN_CHANGE
 
     links = (
         _keep_best(_both_ways(edges), 2 * degree)
@@ -183,16 +227,8 @@ def build_graph(vectors: DataFrame, degree: int = DEGREE, max_results: int = MAX
     return NeighbourGraph(points, links, size, dimensions, max_results)
 
 
-def search_graph(graph: NeighbourGraph, queries: DataFrame, k: int, beam: int = BEAM) -> DataFrame:
-    """The ``k`` nearest rows found for each ``query_id`` and ``embedding``: ``rank``, ``vec_id`` and ``score``.
-
-    The score is the cosine of the original vectors in double precision, and ties go to the smaller
-    ``vec_id``. A query never finds the row that has its own id. Queries that could not be indexed get
-    no rows, and rows that share a ``query_id`` are one query for whatever is near any of their vectors.
-    A wider ``beam`` finds more of the true neighbours, at proportionally more work.
-    """
-    if k > graph.max_results:
-        raise ValueError(f"The graph was built for at most {graph.max_results} results per query")
+def _walk(graph: NeighbourGraph, searches: DataFrame, beams: DataFrame, beam: int) -> DataFrame:
+    """Follow the links of all nodes in ``beams``, keeping each search's ``beam`` best, until none changes."""
 
     def score_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -205,34 +241,13 @@ def search_graph(graph: NeighbourGraph, queries: DataFrame, k: int, beam: int =
                 scored = pa.record_batch({"node": visits["search"].take(visit), "other": others, "score": scores})
                 yield scored.filter(scores >= visits["floor"].to_numpy()[visit])
 
-    # Queries with the same vector share one search.
-    asked = _usable_vectors(queries, "query_id").where(F.size("vector") == graph.dimensions)
-    asked = asked.withColumn("search", F.xxhash64("vector"))
-    # A search starts at a node drawn for it, and at its own vector if that is in the graph.
-    groups = F.lit(max(1, graph.size // START_GROUP))
-    doors = graph.points.groupBy(F.pmod(F.xxhash64("node"), groups).alias("door")).agg(F.min("node").alias("drawn"))
-    searches = staged(
-        asked.drop("id")
-        .dropDuplicates(["search"])
-        .join(graph.points.select(F.xxhash64("vector").alias("search"), F.col("node").alias("own")), "search", "left")
-        .withColumn("door", F.pmod("search", groups))
-        .join(doors, "door")
-        .withColumn("code", F.arrow_udf(_quantize, "binary")("vector")),
-        "graph-searches",
-    )
-    starts = F.array(
-        F.struct(F.col("own").alias("other"), F.lit(1.0).cast("float").alias("score")),
-        F.struct(F.col("drawn").alias("other"), F.lit(-1.0).cast("float").alias("score")),
-    )
-    beams = searches.select(F.col("search").alias("node"), F.inline(starts)).dropna()
     beams = beams.withColumns({"step": F.lit(0), "floor": F.lit(-2.0)})
-
     # What a node must score to enter a full beam. Floors only rise, so no node enters twice and the walk ends.
     floor = F.max(F.when(F.col("place") == beam, F.col("score")).otherwise(-2.0)).over(Window.partitionBy("node"))
     for hop in count(1):
         frontier = beams.where(F.col("step") == hop - 1)
         if frontier.isEmpty():
-            break
+            return beams
         visits = (
             frontier.select(F.col("node").alias("search"), F.col("other").alias("node"), "floor")
             .join(searches.select("search", "code"), "search")
@@ -242,6 +257,31 @@ def search_graph(graph: NeighbourGraph, queries: DataFrame, k: int, beam: int =
         best = _keep_best(beams.select(*seen.columns).unionByName(seen), beam)
         beams = staged(best.withColumn("floor", floor), "graph-beams")
 
+
+def _brute_force(graph: NeighbourGraph, audited: DataFrame, width: int) -> DataFrame:
+    """Beams that are sure to hold the ``width`` nearest nodes of a few searches: those of every partition."""
+    vectors = dict(audited.select("search", "vector").collect())
+    shared = audited.sparkSession.sparkContext.broadcast((np.array(list(vectors)), np.array(list(vectors.values()))))
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        searches, asked = shared.value
+        scores, nodes = np.empty((len(asked), 0)), np.empty((len(asked), 0), np.int64)
+        for batch in batches:
+            for first in range(0, batch.num_rows, _ROWS_PER_STEP):
+                block = batch.slice(first, _ROWS_PER_STEP)
+                rows = block["vector"].flatten().to_numpy().reshape(block.num_rows, -1)
+                scores = np.hstack([scores, asked @ (rows.T / block["norm"].to_numpy())])
+                nodes = np.hstack([nodes, np.broadcast_to(block["node"].to_numpy(), (len(asked), len(rows)))])
+                if scores.shape[1] > width:
+                    best = np.argpartition(-scores, width, axis=1)[:, :width]
+                    scores, nodes = np.take_along_axis(scores, best, 1), np.take_along_axis(nodes, best, 1)
+        yield pa.record_batch({"node": searches.repeat(nodes.shape[1]), "other": nodes.ravel()})
+
+    return graph.points.select("node", "vector", "norm").mapInArrow(scan, "node long, other long")
+
+
+def _rank(graph: NeighbourGraph, searches: DataFrame, beams: DataFrame, asked: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best rows in the beams of each query in ``asked``, by the cosine of the original vectors."""
     candidates = graph.points.select(
         F.col("node").alias("other"), "ids", F.col("vector").alias("theirs"), F.col("norm").alias("their_norm")
     )
@@ -266,6 +306,76 @@ def search_graph(graph: NeighbourGraph, queries: DataFrame, k: int, beam: int =
     )
 
 
+def search_graph(
+    graph: NeighbourGraph, queries: DataFrame, k: int, beam: int = BEAM, min_recall: float = MIN_RECALL
+) -> DataFrame:
+    """The ``k`` nearest rows found for each ``query_id`` and ``embedding``: ``rank``, ``vec_id`` and ``score``.
+
+    The score is the cosine of the original vectors in double precision, and ties go to the smaller
+    ``vec_id``. A query never finds the row that has its own id. Queries that could not be indexed get
+    no rows, and rows that share a ``query_id`` are one query for whatever is near any of their vectors.
+    The search starts with ``beam`` and doubles it, at proportionally more work, until the queries find
+    ``min_recall`` of their true neighbours on average.
+    """
+    if k > graph.max_results:
+        raise ValueError(f"The graph was built for at most {graph.max_results} results per query")
+
+    # Queries with the same vector share one search.
+    asked = _usable_vectors(queries, "query_id").where(F.size("vector") == graph.dimensions)
+    asked = asked.withColumn("search", F.xxhash64("vector"))
+    # A search starts at a node drawn for it, and at its own vector if that is in the graph.
+    groups = F.lit(max(1, graph.size // START_GROUP))
+    doors = graph.points.groupBy(F.pmod(F.xxhash64("node"), groups).alias("door")).agg(F.min("node").alias("drawn"))
+    searches = staged(
+        asked.drop("id")
+        .dropDuplicates(["search"])
+        .join(graph.points.select(F.xxhash64("vector").alias("search"), F.col("node").alias("own")), "search", "left")
+        .withColumn("door", F.pmod("search", groups))
+        .join(doors, "door")
+        .withColumn("code", F.arrow_udf(_quantize, "binary")("vector")),
+        "graph-searches",
+    )
+    starts = F.array(
+        F.struct(F.col("own").alias("other"), F.lit(1.0).cast("float").alias("score")),
+        F.struct(F.col("drawn").alias("other"), F.lit(-1.0).cast("float").alias("score")),
+    )
+    beams = searches.select(F.col("search").alias("node"), F.inline(starts)).dropna()
+
+    drawn = asked.dropDuplicates(["id", "search"]).orderBy(F.xxhash64("id", "search")).limit(AUDITED_QUERIES)
+    audited = staged(drawn, "audited-queries")
+    if audited.isEmpty():
+        return _rank(graph, searches, beams, asked, k)
+    audited_searches = audited.drop("id").dropDuplicates(["search"])
+    truth = staged(
+        _rank(graph, audited_searches, _brute_force(graph, audited, k + 1), audited, k)
+        .groupBy("query_id")
+        .agg(F.count("*").alias("expected"), F.min("score").alias("last_score")),
+        "true-neighbours",
+    )
+
+    while True:
+        beams = _walk(graph, searches, beams, beam)
+        audited_beams = beams.join(F.broadcast(audited.select(F.col("search").alias("node"))), "node", "left_semi")
+        # A row that ties with the last true neighbour is as good as that one.
+        recall, error = (
+            truth.join(_rank(graph, audited_searches, audited_beams, audited, k), "query_id", "left")
+            .groupBy("query_id")
+            .agg((F.count_if(F.col("score") >= F.col("last_score") - _ROUNDING) / F.max("expected")).alias("recall"))
+            .agg(F.avg("recall"), F.coalesce(F.stddev("recall") / F.sqrt(F.count("*")), F.lit(0.0)))
+            .first()
+        )
+        _log.info("A beam of %d has a recall of %s, with a standard error of %s", beam, recall, error)
+        if recall is None or recall - 3 * error >= min_recall:
+            break
+        beam *= 2
+        if beam >= graph.size:
+            # A beam as wide as the graph holds every node, even those to which no link leads.
+            nodes = graph.points.select(F.col("node").alias("other"))
+            beams = searches.select(F.col("search").alias("node")).crossJoin(nodes)
+            break
+    return _rank(graph, searches, beams, asked, k)
+
+
 def nearest_neighbours(spark: SparkSession, source: str, k: int = 5) -> DataFrame:
     """Index all embeddings, and find the neighbours of those whose id is a multiple of ``QUERY_EVERY``."""
     vectors = spark.read.parquet(f"{source}/embeddings.parquet")

@@ -1,4 +1,5 @@
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -45,6 +46,29 @@ def test_a_narrow_beam_reaches_high_recall_beside_a_hot_vector(spark):
     assert [row.vec_id for row in found if row.query_id == 3000] == [7, 3001, 3002, 3003, 3004]
 
 
+def test_the_descent_goes_on_until_most_true_neighbours_are_linked(spark):
+    vectors = dict(enumerate(np.random.default_rng(9).normal(size=(6000, 16)).tolist()))
+    graph = neighbours.build_graph(table(spark, vectors.items(), VECTORS), degree=12)
+    links = dict(graph.links.select("node", "neighbours.other").collect())
+    nearest = {node: list(brute_force(vectors, node, vectors[node]))[:5] for node in range(0, 6000, 50)}
+    assert np.mean([other in links[node] for node, others in nearest.items() for other in others]) >= 0.95
+
+
+def test_a_beam_that_misses_neighbours_is_widened(spark):
+    vectors = dict(enumerate(np.random.default_rng(10).normal(size=(2000, 64)).tolist()))
+    queries = {vec_id: vectors[vec_id] for vec_id in range(0, 2000, 20)}
+    assert recall(search(spark, vectors.items(), queries.items(), degree=8, beam=16), vectors, queries) >= 0.9
+
+
+def test_neighbours_to_which_no_link_leads_are_found(spark):
+    vectors = dict(enumerate(np.random.default_rng(11).normal(size=(40, 4)).tolist()))
+    rows = table(spark, vectors.items(), VECTORS)
+    graph = neighbours.build_graph(rows)
+    unlinked = replace(graph, links=graph.links.limit(0))
+    found = neighbours.search_graph(unlinked, rows.withColumnRenamed("vec_id", "query_id"), 5).collect()
+    assert recall(found, vectors, vectors) == 1
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     rows = [(0, [1.0, 0.0]), (5, [2.0, 0.0]), (3, [1.0, 0.0]), (3, [1.0, 0.0]), (4, [-1.0, 0.0]), (None, [1.0, 0.0])]
     rows += enumerate([None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 1.0, 1.0]], start=10)
