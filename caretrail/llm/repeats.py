@@ -18,8 +18,9 @@ No task could sort all suffixes of a corpus, so the array is built in independen
 Hashes only bring segments together. What repeats is decided on their bytes.
 """
 
-import os
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -332,68 +333,93 @@ def remove_repeats(
     )
 
 
+def _scan_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From distinct suffixes in sorted order, each maximal repeat with the ``digest`` of those that begin with it.
+
+    A suffix is compared with the one before it and then let go, so only a few numbers are held for each.
+    """
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for _, same_window in groupby(rows, itemgetter("window")):
+        members, common, preceding, previous = [], [], [], np.empty(0, np.uint8)
+        for row in same_window:
+            suffix = np.frombuffer(row.pop("suffix"), np.uint8)
+            differing = suffix[: len(previous)] != previous[: len(suffix)]
+            shared, previous = int(np.append(differing, True).argmax()), suffix
+            # A suffix that occurs several times stands there twice, so that it is a repeat by itself.
+            for length in (shared, len(suffix))[: row["copies"]]:
+                members.append(row)
+                common.append(length)
+                preceding.append(row["before"])
+        for length, first, last in left_diverse_intervals([*common[1:], 0], preceding):
+            group = {member["digest"]: member for member in members[first : last + 1]}
+            source = min((member["first"]["doc_id"], member["first"]["start"]) for member in group.values())
+            occurrences = sum(member["copies"] for member in group.values())
+            yield pa.record_batch(
+                {
+                    "digest": list(group),
+                    "source_doc": np.full(len(group), source[0], np.int64),
+                    "source_start": np.full(len(group), source[1], np.int32),
+                    "length": np.full(len(group), length, np.int32),
+                    "occurrences": np.full(len(group), occurrences, np.int64),
+                }
+            )
+
+
 def maximal_repeats(
     docs: DataFrame, min_length: int = MIN_LENGTH, max_segments_per_anchor: int = MAX_SEGMENTS_PER_ANCHOR
 ) -> DataFrame:
-    """One row per occurrence (``doc_id``, ``start``) of each repeat group, grown to its full ``length``.
+    """One row per occurrence (``doc_id``, ``start``) of every maximal repeat of ``min_length`` or more bytes.
 
-    A group is named by its first occurrence, ``source_doc`` and ``source_start``, and counts its
-    ``occurrences``. No group can be extended to either side without losing one. Every repeated string
-    of ``min_length`` bytes lies in a group with exactly its occurrences. Longer repeats that only combine
-    distant differences between near copies, of which there can be quadratically many, are not listed.
+    A group is named by its ``length`` and first occurrence, ``source_doc`` and ``source_start``, and counts
+    its ``occurrences``. No group can be extended to either side without losing one. Near copies that are
+    edited in different places can have quadratically many groups, and all of them are listed.
     Odd input is treated as in ``remove_repeats``.
     """
-
-    @F.arrow_udf("int")
-    def common_bytes(least: pa.Array, greatest: pa.Array) -> pa.Array:
-        pairs = zip(least.to_pylist(), greatest.to_pylist())
-        return pa.array([len(os.path.commonprefix(pair)) // 2 for pair in pairs], pa.int32())
-
     texts = _as_bytes(docs)
     indexed, places = _index_repeats(texts, min_length, max_segments_per_anchor)
-    group = F.struct("source_doc", "source_start", "length", "occurrences").alias("group")
-    pieces = staged(
-        hot_key_join(places, indexed.select("segment", "repeats"), "segment", ["doc_id", "start"])
-        .select("doc_id", "start", F.inline("repeats"))
-        .select(group, "doc_id", (F.col("start") + F.col("offset")).alias("start")),
-        "repeat-pieces",
+    offsets = indexed.select("segment", F.array_distinct("repeats.offset").alias("offsets"))
+    starts = (
+        hot_key_join(places, offsets, "segment", ["doc_id", "start"])
+        .withColumn("offset", F.explode("offsets"))
+        .select("doc_id", (F.col("start") + F.col("offset")).alias("start"))
+    )
+    byte_before = F.conv(F.hex(F.substring("data", F.col("start"), 1)), 16, 10).cast("int")
+    windows = staged(
+        starts.join(texts, "doc_id").select(
+            "doc_id",
+            "start",
+            F.substring("data", F.col("start") + 1, min_length).alias("window"),
+            F.when(F.col("start") > 0, byte_before).otherwise(_NO_BYTE).alias("before"),
+        ),
+        "repeat-windows",
     )
 
-    # A long repeat was found once per segment. Overlapping pieces with the same pattern of occurrences
-    # grow into the same group, so only the first of them has to grow.
-    pattern = F.bit_xor(F.xxhash64("doc_id", F.col("start") - F.col("group.source_start")))
-    same_pattern = Window.partitionBy("group.source_doc", "pattern").orderBy("group")
-    earlier = same_pattern.rowsBetween(Window.unboundedPreceding, -1)
-    leading = (
-        pieces.groupBy("group")
-        .agg(pattern.alias("pattern"))
-        .withColumn("reached", F.max(F.col("group.source_start") + F.col("group.length")).over(earlier))
-        .where(F.col("reached").isNull() | (F.col("reached") < F.col("group.source_start")))
+    # A long repeat was found once per segment. It begins at the window whose occurrences follow different bytes.
+    opening = (
+        windows.groupBy("window")
+        .agg(F.min("before").alias("least"), F.max("before").alias("greatest"))
+        .where((F.col("least") == _NO_BYTE) | (F.col("least") != F.col("greatest")))
+        .select("window")
     )
-    seeds = staged(hot_key_join(pieces, leading.select("group"), "group", ["doc_id", "start"]), "repeat-seeds")
+    seeds = staged(hot_key_join(windows, opening, "window", ["doc_id", "start"]), "repeat-seeds")
 
-    # What all occurrences have in common on one side is what the least and the greatest of them have.
-    before = F.reverse(F.hex(F.substring("data", 1, F.col("start"))))
-    after = F.hex(F.substring("data", F.col("start") + F.col("group.length") + 1, F.length("data")))
-    growth = (
+    # The whole suffixes from those places, sorted, show every point at which the occurrences diverge.
+    suffixes = (
         seeds.join(texts, "doc_id")
-        .groupBy("group")
-        .agg(
-            common_bytes(F.min(before), F.max(before)).alias("left"),
-            common_bytes(F.min(after), F.max(after)).alias("right"),
-        )
+        .withColumn("suffix", F.substring("data", F.col("start") + 1, F.length("data")))
+        .withColumn("digest", F.concat_ws(":", "before", F.sha2("suffix", 256)))
     )
-    return (
-        hot_key_join(seeds, growth, "group", ["doc_id", "start"])
-        .select(
-            "group.source_doc",
-            (F.col("group.source_start") - F.col("left")).alias("source_start"),
-            (F.col("left") + F.col("group.length") + F.col("right")).alias("length"),
-            "group.occurrences",
-            "doc_id",
-            (F.col("start") - F.col("left")).alias("start"),
-        )
-        .distinct()
+    groups = staged(
+        suffixes.groupBy("window", "suffix", "before", "digest")
+        .agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "start")).alias("first"))
+        .repartition("window")
+        .sortWithinPartitions("suffix")
+        .mapInArrow(_scan_suffixes, "digest string, source_doc long, source_start int, length int, occurrences long"),
+        "repeat-groups",
+    )
+    located = staged(suffixes.select("digest", "doc_id", "start"), "repeat-places")
+    return hot_key_join(located, groups, "digest", ["doc_id", "start"]).select(
+        "source_doc", "source_start", "length", "occurrences", "doc_id", "start"
     )
 
 

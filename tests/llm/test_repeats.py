@@ -78,6 +78,27 @@ def test_groups_are_maximal_and_hold_every_occurrence(spark):
             assert len(neighbours) > 1
 
 
+def test_every_maximal_repeat_among_near_copies_is_listed(spark):
+    # Made up for the test: copies of a random text that are corrupted in distant places, and periodic texts.
+    draw = random.Random(8)
+    story = "".join(draw.choices("abcdefghij ", k=400))
+    texts = {n: f"{story[:at]}é{story[at + 1 :]}" for n, at in enumerate([40, 120, 200, 280, 360])}
+    texts |= {5: story, 6: story, 7: f"<{story}", 8: f"<{story}", 9: "k" * 90, 10: "ab\0" * 40, 11: ""}
+    encoded, strings = {n: text.encode() for n, text in texts.items()}, defaultdict(list)
+    for n, data in encoded.items():
+        for start in range(len(data)):
+            for end in range(start + 20, len(data) + 1):
+                strings[data[start:end]].append((n, start))
+    expected = []
+    for string, places in strings.items():
+        before = {encoded[n][:at][-1:] or n for n, at in places}
+        after = {encoded[n][at + len(string) :][:1] or n for n, at in places}
+        if len(before) > 1 and len(after) > 1:
+            expected += [(*places[0], len(string), len(places), *place) for place in places]
+    found = repeats.maximal_repeats(table(spark, texts.items()), 20).collect()
+    assert sorted(found) == sorted(expected)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert repeats.remove_repeats(table(spark, [])).isEmpty()
 
