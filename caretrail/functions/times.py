@@ -61,6 +61,11 @@ def utc_date(moment: Column | str) -> Column:
     return F.date_from_unix_date(epoch_day(moment).cast("int"))
 
 
+def utc_week(moment: Column | str) -> Column:
+    """The Monday of an instant's UTC week."""
+    return F.trunc(utc_date(moment), "week")
+
+
 def days_between(start: Column | str, end: Column | str) -> Column:
     """Calendar days from the date of ``start`` to the date of ``end``; can be negative."""
     return epoch_day(end) - epoch_day(start)

@@ -21,7 +21,7 @@ from caretrail.operators.facts import MART_PREFIXES
 from caretrail.operators.flatten import with_fields
 from caretrail.operators.layer import MARTS, CuratedLayer
 from caretrail.operators.marts import SCOPE, UNAVAILABLE_METRICS
-from caretrail.operators.reshape import as_rows, side_by_side, stack_labelled, stack_sources, stitch
+from caretrail.operators.reshape import SIGN, as_rows, side_by_side, signed, stack_labelled, stack_sources, stitch
 from caretrail.sources.payloads import USER
 from caretrail.sources.tables import literal_table
 
@@ -32,6 +32,9 @@ SENSITIVE_COLUMNS = ("cpf", "phone", "telefone", "whatsapp", "address", "enderec
 # Checks whose failure deserves a warning but does not stop a report.
 WARNING_CHECKS = ("sensitive_columns",)
 
+# Sums in another order differ in their last digits.
+COMPARED_DECIMALS = 6
+
 
 class ChecksFailed(RuntimeError):
     """Critical checks did not pass."""
@@ -56,13 +59,8 @@ def reconcile_marts(marts: Mapping[str, DataFrame], layer: CuratedLayer) -> Data
     A1-A3 concern the unit mart, A4-A7 the management mart and A8-A10 the export. A6 fails when a
     unit is listed under several cities, since its participants then count in each.
     """
-    unit_mart, project_mart, export = (marts[name] for name in MARTS)
-    figures = side_by_side(
-        _unit_mart_figures(unit_mart),
-        _project_mart_figures(project_mart),
-        _export_figures(export),
-        _curated_figures(layer),
-    )
+    given = (marts[name].agg(*MART_FIGURES[name](marts[name])) for name in MARTS)
+    figures = side_by_side(*given, _curated_figures(layer))
     return _checks(
         figures,
         A1=(F.col("unit_rows"), F.col("unit_keys")),
@@ -78,6 +76,17 @@ def reconcile_marts(marts: Mapping[str, DataFrame], layer: CuratedLayer) -> Data
     )
 
 
+def unmatched_rows(published: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """The rows that one ``version`` of a table has more often than the other, with their surplus ``copies``.
+
+    Nulls equal each other, and fractions are compared to ``COMPARED_DECIMALS``.
+    """
+    fractions = {name: F.round(name, COMPARED_DECIMALS) for name, kind in rebuilt.dtypes if kind == "double"}
+    balance = signed(rebuilt, published).withColumns(fractions).groupBy(*rebuilt.columns).agg(F.sum(SIGN).alias(SIGN))
+    version = F.when(F.col(SIGN) > 0, "REBUILT").otherwise("PUBLISHED").alias("version")
+    return balance.where(F.col(SIGN) != 0).select(version, F.abs(SIGN).alias("copies"), *rebuilt.columns)
+
+
 def check_adherent_rows(rows: DataFrame, cutoff: datetime) -> DataFrame:
     """The two checks that a report needs: only adherent rows, and none from before the cutoff."""
     counts = rows.agg(*(total(count).alias(name) for name, count in _adherent_violations(rows, cutoff).items()))
@@ -253,37 +262,42 @@ def _adherent_violations(rows: DataFrame, cutoff: datetime) -> dict[str, Column]
     }
 
 
-def _unit_mart_figures(mart: DataFrame) -> DataFrame:
+def _unit_mart_figures(mart: DataFrame) -> list[Column]:
     subgroups = F.greatest(
         "baseline_completed_count_ubs", "active_participants_ubs", "abandoned_participants_count_ubs"
     )
     off_scale = [~F.col(f"{MART_PREFIXES[name]}_score_avg_ubs").between(0, top) for name, top in INSTRUMENTS.items()]
-    return mart.agg(
+    return [
         F.count("*").alias("unit_rows"),
+        total("participant_count_ubs").alias("unit_participants"),
         F.count_if(subgroups > F.col("participant_count_ubs")).alias("units_with_excess"),
         F.count_if(F.greatest(*off_scale)).alias("units_off_scale"),
-    )
+    ]
 
 
-def _project_mart_figures(mart: DataFrame) -> DataFrame:
+def _project_mart_figures(mart: DataFrame) -> list[Column]:
     scope, participants = F.col(SCOPE[0]), F.col("participant_count")
     excess = F.greatest("active_in_journey_count", "abandoned_participants_count") > participants
     off_scale = [~F.col(name).between(0, 100) for name in mart.columns if name.endswith("_percent")]
-    return mart.agg(
+    return [
         F.count_if(scope == "CITY").alias("city_rows"),
         F.sum(F.when(scope == "GLOBAL", participants)).alias("global_participants"),
         total(F.when(scope == "CITY", participants)).alias("city_participants"),
         F.count_if(F.greatest(excess, *off_scale)).alias("implausible_scopes"),
-    )
+    ]
 
 
-def _export_figures(export: DataFrame) -> DataFrame:
-    head_count = F.when(F.col("metric_name") == "participant_count_global", F.col("metric_value"))
-    return export.agg(
+def _export_figures(export: DataFrame) -> list[Column]:
+    head_count = F.when(export["metric_name"] == "participant_count_global", export["metric_value"])
+    return [
         F.count("*").alias("export_rows"),
         F.sum(head_count).alias("exported_participants"),
         F.count_if(F.col("metric_status") == "INDISPONIVEL").alias("unavailable_metrics"),
-    )
+    ]
+
+
+# The aggregates by which each mart is checked, whether it is read for that or observed while it is written.
+MART_FIGURES = dict(zip(MARTS, (_unit_mart_figures, _project_mart_figures, _export_figures), strict=True))
 
 
 def _curated_figures(layer: CuratedLayer) -> DataFrame:

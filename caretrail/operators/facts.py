@@ -60,15 +60,19 @@ def is_recent(day: Column | str, as_of: datetime) -> Column:
     return F.datediff(utc_date(instant(as_of)), day) <= IDLE_DAYS
 
 
-def session_facts(sessions: DataFrame) -> DataFrame:
+def overdue_id() -> Column:
+    """The id of a curated session with the status OVERDUE; null for any other."""
+    return F.when(F.col("session_status") == "OVERDUE", F.col("session_document_id"))
+
+
+def session_facts(sessions: DataFrame, copies: Column | int = 1) -> DataFrame:
     """The one pass over curated sessions: a row per owner, journey id and ``overdue_session``.
 
-    That is the id of a session with the status OVERDUE, and null for all others together.
+    Each row stands for ``copies`` sessions.
     """
-    overdue_id = F.when(F.col("session_status") == "OVERDUE", F.col("session_document_id"))
     completed_number = F.when(F.col("is_completed"), F.col("session_number")).otherwise(0)
-    return sessions.groupBy(*JOURNEY_KEY, overdue_id.alias("overdue_session")).agg(
-        F.count("*").alias("session_count"),
+    return sessions.groupBy(*JOURNEY_KEY, overdue_id().alias("overdue_session")).agg(
+        F.sum(F.lit(copies)).alias("session_count"),
         F.bool_or(F.col("session_number") >= 1).alias("has_baseline"),
         F.max(completed_number).alias("max_completed_session_number"),
     )

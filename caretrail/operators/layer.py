@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from caretrail.operators import curation, facts, marts
 from caretrail.operators.flatten import with_fields
 from caretrail.sources.payloads import JOURNEY, SESSION, USER
-from caretrail.sources.workspace import materialize
+from caretrail.sources.workspace import materialize, stage
 
 # Each curated table, with its operator and the collections that it takes.
 CURATION = {
@@ -99,7 +99,7 @@ class CuratedLayer:
     @cached_property
     def session_facts(self) -> DataFrame:
         """The sessions reduced to about one row per journey, once, for the facts and the overdue counts."""
-        return materialize(facts.session_facts(self.sessions))
+        return stage(facts.session_facts(self.sessions), "session-facts")
 
     @property
     def overdue_sessions(self) -> DataFrame:

@@ -10,6 +10,9 @@ from pyspark.sql.types import BooleanType, LongType
 
 from caretrail.functions.measures import total
 
+# 1 on a row that is added to a table, -1 on one that is taken from it.
+SIGN = "sign"
+
 
 def stack_sources(*frames: DataFrame) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is a typed null."""
@@ -21,12 +24,25 @@ def stack_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return stack_sources(*(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items()))
 
 
+def signed(added: DataFrame, removed: DataFrame) -> DataFrame:
+    """The rows of both frames, told apart by their ``SIGN``."""
+    return added.withColumn(SIGN, F.lit(1)).unionByName(removed.withColumn(SIGN, F.lit(-1)))
+
+
 def side_by_side(*single_rows: DataFrame) -> DataFrame:
     """One row with the columns of several one-row frames."""
     stacked = stack_sources(*single_rows)
     return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
 
 
+def fingerprint(*tables: DataFrame) -> str:
+    """A short digest of the tables' rows, whatever their order."""
+    content = F.to_json(F.struct("*"), {"timeZone": "UTC"})
+    hashes = (rows.select(F.xxhash64(F.lit(place), content).alias("hash")) for place, rows in enumerate(tables))
+    summed = stack_sources(*hashes).agg(F.sum(F.col("hash").cast("decimal(28, 0)"))).first()[0]
+    return f"{int(summed or 0) % 2**64:016x}"
+
+
 def as_rows(columns: Sequence[str], rows: Sequence[Sequence]) -> Column:
     """A generator that turns each input row into the given rows of columns and literals."""
     names = [F.lit(name) for name in columns]

@@ -24,6 +24,9 @@ ROWS_PER_PIECE = 10_000
 # Only this many of the largest keys are split; any other key has a negligible share of the rows.
 MAX_HOT_KEYS = 100_000
 
+# Marks the rows of hot keys in a bucketed table.
+CROWDED = "crowded"
+
 _SALT = "_salt"
 
 
@@ -59,13 +62,7 @@ def hot_key_join(
     """
     # The same value must hash alike on both sides.
     key_hash = F.xxhash64(F.col(key).cast(rows.schema[key].dataType.simpleString()))
-    hot = materialize(
-        rows.groupBy(key_hash.alias("_hash"))
-        .agg(F.ceil(F.count("*") / (rows_per_piece or ROWS_PER_PIECE)).alias("_pieces"))
-        .where(F.col("_pieces") > 1)
-        .orderBy(F.desc("_pieces"), "_hash")
-        .limit(MAX_HOT_KEYS)
-    )
+    hot = _hot_keys(rows, key_hash, rows_per_piece or ROWS_PER_PIECE)
     pieces = F.least(F.coalesce("_pieces", F.lit(1)), F.lit(GROUP_PIECES)).cast("int")
     rows = rows.withColumn("_hash", key_hash).join(F.broadcast(hot), "_hash", "left")
     parents = parents.withColumn("_hash", key_hash).join(F.broadcast(hot), "_hash", "left")
@@ -74,6 +71,31 @@ def hot_key_join(
     return salted.join(copies.hint("merge"), [key, _SALT], how).drop(_SALT)
 
 
+def without_keys(rows: DataFrame, keys: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    """An anti join as a ``lookup_join``: the rows that match none of the one-column table ``keys``."""
+    listed = keys.distinct().withColumn("_listed", F.lit(True))
+    return lookup_join(rows, listed, keys.columns[0], spread_by, "left").where(F.isnull("_listed")).drop("_listed")
+
+
+def with_crowded_flag(rows: DataFrame, key: str) -> DataFrame:
+    """Add ``CROWDED``: whether the row's key is among the largest, and worth splitting. ``rows`` is read twice."""
+    hot = _hot_keys(rows, F.xxhash64(key), ROWS_PER_PIECE)
+    marked = rows.withColumn("_hash", F.xxhash64(key)).join(F.broadcast(hot), "_hash", "left")
+    return marked.select(*rows.columns, F.isnotnull("_pieces").alias(CROWDED))
+
+
+def bucketed_join(ordinary: DataFrame, crowded: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """Inner-join the two parts of a table with a ``CROWDED`` flag to ``parents``, which is bucketed like it.
+
+    Ordinary keys meet bucket by bucket, without a shuffle. Crowded rows stay spread over their files,
+    and their parents, of ``MAX_HOT_KEYS`` keys at most, come to them.
+    """
+    hot = crowded.select(F.xxhash64(key).alias("_hash")).distinct()
+    their_parents = parents.join(F.broadcast(hot), F.xxhash64(key) == F.col("_hash"), "left_semi")
+    by_bucket = ordinary.join(parents.hint("merge"), key)
+    return lookup_join(crowded, their_parents, key, crowded.columns).unionByName(by_bucket)
+
+
 def with_group_totals(
     rows: DataFrame, key: str, spread_by: Sequence[str], **totals: tuple[Callable[..., Column], Column | str]
 ) -> DataFrame:
@@ -105,6 +127,16 @@ def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
     return chunks.select(*columns, repeats).select(*columns)
 
 
+def _hot_keys(rows: DataFrame, key_hash: Column, rows_per_piece: int) -> DataFrame:
+    return materialize(
+        rows.groupBy(key_hash.alias("_hash"))
+        .agg(F.ceil(F.count("*") / rows_per_piece).alias("_pieces"))
+        .where(F.col("_pieces") > 1)
+        .orderBy(F.desc("_pieces"), "_hash")
+        .limit(MAX_HOT_KEYS)
+    )
+
+
 def _salt(columns: Sequence[str], salts: Column | int) -> Column:
     """Taken from the row's own values, so a retried task sends each row to the same place."""
     return F.pmod(F.xxhash64(*columns), F.lit(salts)).cast("int")

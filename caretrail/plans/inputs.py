@@ -6,15 +6,19 @@ from datetime import datetime
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from caretrail.functions.times import instant
+from caretrail.operators.changelog import CHANGE_ORDER, DOCUMENT, live_documents, one_per_id
 from caretrail.operators.cohort import Cohort
 from caretrail.operators.curation import participant_units
 from caretrail.operators.flatten import with_fields
 from caretrail.operators.layer import PARSERS, CuratedLayer
-from caretrail.sources.documents import read_stored
-from caretrail.sources.payloads import USER
+from caretrail.operators.reshape import greatest_per_key
+from caretrail.sources.documents import STORED_COLLECTIONS, read_changes, read_stored
+from caretrail.sources.payloads import PAYLOADS, USER
 from caretrail.sources.store import TableStore
-from caretrail.sources.workspace import new_folder
+from caretrail.sources.workspace import stage
 
 
 class Published(str):
@@ -36,10 +40,8 @@ def curate(spark: SparkSession, source: str, shared: Sequence[str] = (), **parse
     now and runs beside the job's other work. ``parsed`` supplies collections that the caller has parsed.
     """
 
-    def stage(name: str) -> DataFrame:
-        rows, folder = PARSERS[name](read_stored(spark, source, name)), new_folder(spark, f"parsed-{name}")
-        rows.write.parquet(folder)
-        return spark.read.schema(rows.schema).parquet(folder)
+    def parse(name: str) -> DataFrame:
+        return stage(PARSERS[name](read_stored(spark, source, name)), f"parsed-{name}")
 
     def documents(name: str) -> DataFrame:
         if name in staging:
@@ -47,7 +49,7 @@ def curate(spark: SparkSession, source: str, shared: Sequence[str] = (), **parse
         return parsed[name] if name in parsed else read_stored(spark, source, name)
 
     pool = ThreadPoolExecutor()
-    staging = {name: pool.submit(inheritable_thread_target(spark)(stage), name) for name in shared}
+    staging = {name: pool.submit(inheritable_thread_target(spark)(parse), name) for name in shared}
     pool.shutdown(wait=False)
     return CuratedLayer.from_documents(documents)
 
@@ -65,7 +67,27 @@ def read_participants(spark: SparkSession, source: str) -> DataFrame:
 def shared_users(spark: SparkSession, source: str, *fields: str) -> DataFrame:
     """The user documents of ``source`` with just these fields, parsed once for a job that reads them repeatedly."""
     users = with_fields(read_stored(spark, source, "users"), USER, *fields)
-    users = users.select("document_name", "document_id", *dict.fromkeys(fields))
-    folder = new_folder(spark, "parsed-users")
-    users.write.parquet(folder)
-    return spark.read.schema(users.schema).parquet(folder)
+    return stage(users.select("document_name", "document_id", *dict.fromkeys(fields)), "parsed-users")
+
+
+def all_changes(spark: SparkSession, source: str, collection: str) -> DataFrame:
+    """A collection's stored rows, if any, and logged changes. ``is_stored`` settles a full tie for the stored row."""
+    logged = read_changes(spark, source, collection).withColumn("is_stored", F.lit(False))
+    if collection not in STORED_COLLECTIONS:
+        return logged
+    return read_stored(spark, source, collection).withColumn("is_stored", F.lit(True)).unionByName(logged)
+
+
+def merged_documents(
+    spark: SparkSession, source: str, collection: str, fields: Sequence[str], before: datetime | None = None
+) -> DataFrame:
+    """A collection's live documents with these fields, after all logged changes or those made ``before`` a time.
+
+    Every version is parsed first, so that no payload is shuffled or kept.
+    """
+    changes = all_changes(spark, source, collection)
+    if before:
+        changes = changes.where(F.col("is_stored") | (F.col("changed_at") < instant(before)))
+    parsed = with_fields(changes, PAYLOADS[collection], *fields).drop("json_data", "old_data")
+    current = live_documents(greatest_per_key(parsed, [DOCUMENT], [*CHANGE_ORDER, "is_stored"]))
+    return stage(one_per_id(current) if collection == "users" else current, f"merged-{collection}")

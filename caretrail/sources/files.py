@@ -5,6 +5,9 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+# No path contains this.
+_SEPARATOR = "\0\0"
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
@@ -35,7 +38,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _resolve(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    # Joined in the JVM, since a call from Python for each entry would take far longer than the listing.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    joined = _java(spark, "scala.Predef").genericWrapArray(paths).mkString(_SEPARATOR)
+    return sorted(path.rpartition("/")[2] for path in joined.split(_SEPARATOR) if path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -116,3 +116,11 @@ FEEDBACK = {
     "source_text": text("source"),
     "rating": number("rating"),
 }
+
+PAYLOADS = {
+    "users": USER,
+    "journeys": JOURNEY,
+    "sessions": SESSION,
+    "notifications": NOTIFICATION,
+    "patient_feedback": FEEDBACK,
+}

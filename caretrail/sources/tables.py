@@ -53,6 +53,11 @@ def write_csv(rows: DataFrame, path: str, rows_per_file: int = 1_000_000) -> Non
     rows.write.options(**_CSV, maxRecordsPerFile=rows_per_file).csv(path)
 
 
+def bloom_filter_on(column: str) -> dict[str, bool]:
+    """The Parquet writer's options for a Bloom filter on one column, sized to each row group."""
+    return {f"parquet.bloom.filter.enabled#{column}": True, "parquet.bloom.filter.adaptive.enabled": True}
+
+
 def read_snapshot(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """The flat snapshot, from Parquet or CSV, under its declared all-text schema."""
     if file_format == "csv":

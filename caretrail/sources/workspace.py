@@ -48,6 +48,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame, purpose: str, reader: SparkSession | None = None) -> DataFrame:
+    """Like ``materialize``, but as Parquet, from which each reader takes only its own columns and rows."""
+    spark = reader or rows.sparkSession
+    folder = new_folder(spark, purpose)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def run_together(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit independent Spark jobs side by side, so that no job's last tasks leave the cluster idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

@@ -277,6 +277,12 @@ def keyed(result: DataFrame | pa.Table, key: str, *columns: str) -> dict:
     return {row[0]: row[1] if len(columns) == 1 else row[1:] for row in rows}
 
 
+def rows_scanned(collected: DataFrame) -> int:
+    """The rows of the row groups that Parquet could not skip, for a frame without a shuffle that was collected."""
+    scans = collected._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(number).metrics().apply("numOutputRows").value() for number in range(scans.size()))
+
+
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal columns, types and rows in any order; floats may differ in their last digits."""
     actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))
