@@ -54,22 +54,22 @@ def initial_state(stored: DataFrame) -> DataFrame:
     return stored.drop("old_data").withColumn("merge_action", F.lit("KEPT"))
 
 
-def winning_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
-    """The rows to upsert into ``state``: each document's newest change, if it is newer than the state.
+def winning_changes(index: DataFrame, changes: DataFrame) -> DataFrame:
+    """The rows to upsert into a state: each document's newest change, if it is newer than the state's version.
 
-    Deletions are among them and must stay in the state, or a late update would revive the document.
-    The state's payloads are not read.
+    ``index`` has the name, version and ``merge_action`` of documents in the state; any other columns are
+    carried over. Deletions win too and must stay in the state, or a late update would revive the document.
     """
-    known = state.select(DOCUMENT, change_version().alias("known"), "merge_action")
+    known = index.withColumn("known", change_version()).drop(*CHANGE_ORDER)
     candidates = newest_changes(changes.drop("old_data")).join(known, DOCUMENT, "left")
     winners = candidates.where(F.isnull("known") | (change_version() > F.col("known")))
     action = F.when(F.col("merge_action").isin("KEPT", "UPDATED"), "UPDATED").otherwise("INSERTED")
-    return winners.withColumn("merge_action", action).select(*state.columns)
+    return winners.withColumn("merge_action", action).drop("known")
 
 
-def one_per_id(users: DataFrame) -> DataFrame:
-    """Where merged user documents share an id, keep the one with the greatest name."""
-    return greatest_per_key(users, ["document_id"], [DOCUMENT])
+def one_per_id(users: DataFrame, *within: str) -> DataFrame:
+    """Where merged user documents share an id, and the columns ``within``, keep the one with the greatest name."""
+    return greatest_per_key(users, ["document_id", *within], [DOCUMENT])
 
 
 def versions_over_time(stored: DataFrame, log: DataFrame, moments: Sequence[datetime]) -> DataFrame:

@@ -2,19 +2,19 @@
 
 Each works off the files that have arrived since its last run and returns the stored result. To keep
 one running instead, pass ``every`` (such as ``"15 minutes"``); the call then lasts until the stream stops.
-``buckets`` sets the number of hash partitions when ``target`` is new.
+``buckets`` sets the number of partitions per day or week when ``target`` is new; by default it suits the input.
 """
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caretrail.settings import FOLLOW_UP_HOURS, REFRESH_AS_OF, STREAM_BUCKETS
+from caretrail.settings import FOLLOW_UP_HOURS, REFRESH_AS_OF
 from caretrail.sources.documents import FILES_PER_BATCH, STORED_COLLECTIONS, read_stored, stream_changes
 from caretrail.sources.store import TableStore
 from caretrail.sources.workspace import new_folder
 from caretrail.streaming import activity, followup, refresh, risk_alerts, transitions
-from caretrail.streaming.state import state_buckets
+from caretrail.streaming.state import bucket_count
 
 
 def incremental_refresh(
@@ -35,16 +35,17 @@ def incremental_refresh(
     store = TableStore(spark, target or new_folder(spark, "refresh"))
     stored = {name: read_stored(spark, source, name) for name in STORED_COLLECTIONS}
     logs = {name: stream_changes(spark, log_source or source, name, files_per_batch) for name in STORED_COLLECTIONS}
-    buckets = state_buckets(store, source, buckets)
-    refresh.refresh_layers(stored, logs, store, buckets, as_of, every).awaitTermination()
+    buckets = bucket_count(store, (f"{source}/{name}_raw_latest.parquet" for name in stored), buckets)
+    refresh.refresh_layers(stored, logs, store, buckets, as_of, every)
     return store.read("mart_unit_monitoring")
 
 
 def stream_suicide_risk_alerts(
-    spark: SparkSession, source: str, target: str | None = None, every: str | None = None, buckets: int = STREAM_BUCKETS
+    spark: SparkSession, source: str, target: str | None = None, every: str | None = None, buckets: int | None = None
 ) -> DataFrame:
     """One priority alert per form that ever showed suicide-risk answers."""
     store = TableStore(spark, target or new_folder(spark, "risk-alerts"))
+    buckets = bucket_count(store, [f"{source}/users_raw_changelog.parquet"], buckets)
     risk_alerts.follow_risk_alerts(stream_changes(spark, source, "users"), store, every, buckets).awaitTermination()
     return store.read(risk_alerts.ALERTS)
 
@@ -60,10 +61,11 @@ def stream_daily_activity(
 
 
 def stream_journey_transitions(
-    spark: SparkSession, source: str, target: str | None = None, every: str | None = None, buckets: int = STREAM_BUCKETS
+    spark: SparkSession, source: str, target: str | None = None, every: str | None = None, buckets: int | None = None
 ) -> DataFrame:
     """Dropouts, reactivations and other changes of a journey's status."""
     store = TableStore(spark, target or new_folder(spark, "transitions"))
+    buckets = bucket_count(store, [f"{source}/journeys_raw_changelog.parquet"], buckets)
     transitions.follow_transitions(stream_changes(spark, source, "journeys"), store, every, buckets).awaitTermination()
     return store.read(transitions.TRANSITIONS)
 

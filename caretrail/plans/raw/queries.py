@@ -10,8 +10,10 @@ from caretrail.functions import paths, payload
 from caretrail.functions.times import utc_date
 from caretrail.functions.vocabularies import UNKNOWN_UNIT, UNKNOWN_UNIT_NAME
 from caretrail.operators import changelog, curation, exclusions, flatten
+from caretrail.operators.inventory import payload_inventory
 from caretrail.operators.reshape import stack_labelled
 from caretrail.operators.roster import BASELINE_VARIABLES
+from caretrail.plans.inputs import all_changes
 from caretrail.settings import AS_OF
 from caretrail.sources import deliveries
 from caretrail.sources.documents import LOGGED_COLLECTIONS, STORED_COLLECTIONS, read_documents, read_stored
@@ -19,7 +21,7 @@ from caretrail.sources.payloads import SESSION, USER
 from caretrail.sources.store import TableStore
 from caretrail.sources.tables import read_snapshot
 from caretrail.sources.workspace import new_folder, run_together
-from caretrail.streaming.state import current_documents, merge_changes, seed_state, state_buckets
+from caretrail.streaming.state import bucket_count, current_documents, merge_changes, seed_state
 
 # One user field of each kind, as flattened when the caller names none.
 SAMPLE_FIELDS = {
@@ -49,6 +51,14 @@ def scan_raw_documents(spark: SparkSession, source: str) -> DataFrame:
     return changelog.arrival_report(dict(zip(names, tables, strict=True)))
 
 
+def payload_schema_inventory(
+    spark: SparkSession, source: str, collections: Sequence[str] = LOGGED_COLLECTIONS
+) -> DataFrame:
+    """Every path in the stored and logged payloads, with its types, coverage and first and last appearance."""
+    changes = {name: all_changes(spark, source, name) for name in collections}
+    return payload_inventory(stack_labelled("collection", changes))
+
+
 def changelog_latest(spark: SparkSession, source: str, collections: Sequence[str] = LOGGED_COLLECTIONS) -> DataFrame:
     """The current state of every document according to the change logs alone; deleted ones are gone."""
     logs = {name: read_documents(spark, f"{source}/{name}_raw_changelog.parquet") for name in collections}
@@ -62,10 +72,10 @@ def changelog_merge(
 
     The first run starts from a copy of the stored state. ``merge_action`` tells whether a document
     was KEPT as stored, UPDATED or INSERTED. Stale and repeated changes do nothing. ``buckets`` sets the
-    number of partitions of a new state.
+    number of partitions per week of a new state.
     """
     store = TableStore(spark, target or new_folder(spark, "state"))
-    buckets = state_buckets(store, source, buckets)
+    buckets = bucket_count(store, (f"{source}/{name}_raw_latest.parquet" for name in STORED_COLLECTIONS), buckets)
     stored = {name: read_documents(spark, f"{source}/{name}_raw_latest.parquet") for name in STORED_COLLECTIONS}
     logs = {name: read_documents(spark, f"{source}/{name}_raw_changelog.parquet") for name in STORED_COLLECTIONS}
     with store.transaction() as draft:

@@ -38,9 +38,6 @@ GRACE_HOURS = 72
 # A session completed within this many hours of a notification answers it.
 FOLLOW_UP_HOURS = 48
 
-# The hash partitions of a new stream's tables. A batch rewrites those that it touches, so large logs need more.
-STREAM_BUCKETS = 16
-
 # Exported cells with fewer people than this are masked.
 MIN_CELL_SIZE = 5
 

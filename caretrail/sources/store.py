@@ -5,32 +5,50 @@ A table is a plain folder of Parquet or CSV files, possibly partitioned, which a
     <root>/cur_session/part-….parquet
     <root>/_staging/<run>/…      what a running job has written so far
     <root>/_history/<run>/…      what that job replaced
+    <root>/_versions/<run>/…     the copies behind SQL names, which never move
 
 A job writes under ``_staging``, lists the folders that it replaces in a journal, and renames them into
-place. If it stops before the journal exists, nothing has changed; if after, the next run finishes the
-renaming. Nothing is deleted: ``_staging`` and ``_history`` are left to a retention policy.
+place. If it stops before the journal exists, nothing has changed. If it stops after, the next run
+finishes the renaming, and until then:
+
+* ``TableStore`` follows the journal, and gives the new rows of every table.
+* An SQL name gives all old or all new rows; see ``sql_names``.
+* A tool that reads the plain folder gets all old rows, all new rows or an error. A table that is
+  replaced whole is absent between two renames, and one whose partitions are being replaced holds a
+  marker that no Parquet reader accepts.
+
+Nothing is deleted: the three folders with an underscore are left to a retention policy.
 """
 
 import json
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict
 from datetime import UTC, datetime
-from threading import Lock
+from functools import reduce
+from threading import RLock
+from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from caretrail.sources import files
+from caretrail.sources.sql_names import Version
 from caretrail.sources.tables import read_csv, write_csv
 from caretrail.sources.workspace import run_together
 
-# A column that serves only to partition a table, by a hash or a day. Reading a whole table leaves it out.
+# A column that serves only to partition a table. Reading a whole table leaves it out.
 BUCKET = "bucket"
 
-_DESCRIPTION = "_table.json"
-_commit_lock = Lock()
+# The partition that marks a table as incomplete, and the one file in it.
+INCOMPLETE = "__INCOMPLETE__"
+_MARKER_FILE = "publication-under-way.parquet"
+_MARKER_TEXT = "Partitions of this table are being replaced. Read it again later, or run its job to finish that.\n"
+
+_DESCRIPTION, _VERSION = "_table.json", "_version.json"
+_commit_lock = RLock()
 
 
 def touched_partitions(rows: DataFrame, partition: Column | str = BUCKET) -> list[str]:
@@ -39,6 +57,19 @@ def touched_partitions(rows: DataFrame, partition: Column | str = BUCKET) -> lis
     return sorted(row.value for row in values.collect())
 
 
+class _Journal(NamedTuple):
+    run: str
+    paths: Mapping[str, bool]  # under the root, and whether anything takes their place
+    markers: Sequence[str] = ()
+    versions: Sequence[dict] = ()
+
+
+class _Snapshot(NamedTuple):
+    description: dict
+    folder: str
+    partitions: dict[str, str]  # each value, and the table folder in which it lies at the moment
+
+
 class TableStore:
     """The tables under ``root``, on a file system that can rename folders. One process writes at a time."""
 
@@ -48,45 +79,55 @@ class TableStore:
         self._journal = f"{self.root}/_staging/journal.json"
 
     def __contains__(self, name: str) -> bool:
-        return files.exists(self.spark, f"{self.root}/{name}/{_DESCRIPTION}")
+        return self._read_json(name, _DESCRIPTION) is not None
 
     def names(self) -> list[str]:
         """The names of all tables."""
-        return [name for name in files.list_names(self.spark, self.root) if name in self]
+        arriving = (path.partition("/")[0] for path in self._pending().paths)
+        return sorted(name for name in {*arriving, *files.list_names(self.spark, self.root)} if name in self)
 
     def partitions(self, name: str) -> list[str]:
         """The values of a table's partition column; none if there is no such table."""
-        entries = files.list_names(self.spark, f"{self.root}/{name}")
-        return [entry.partition("=")[2] for entry in entries if "=" in entry]
+        return sorted(self._snapshot(name).partitions) if name in self else []
 
     def refreshed_at(self, name: str) -> datetime:
         """When the table was last written."""
         return datetime.fromisoformat(self._describe(name)["refreshed_at"])
 
+    def notes(self, name: str) -> dict:
+        """The notes and metrics that were stored with a table; none if there is no such table."""
+        return (self._read_json(name, _DESCRIPTION) or {}).get("notes", {})
+
+    def version(self, name: str) -> Version | None:
+        """The copy behind the table's SQL name, if it has one."""
+        fields = self._read_json(name, _VERSION)
+        return fields and Version(**fields)
+
     def read(self, name: str) -> DataFrame:
-        """The table's rows, without ``BUCKET`` and columns that start with an underscore."""
-        description, folder = self._describe(name), files.literal(f"{self.root}/{name}")
-        schema = StructType.fromJson(description["schema"])
-        if description["format"] == "csv":
-            return read_csv(self.spark, folder, schema)
-        shown = [column for column in schema.names if column != BUCKET and not column.startswith("_")]
-        return self.spark.read.schema(schema).parquet(folder).select(*shown)
+        """The table's rows; for Parquet, without ``BUCKET`` and columns that start with an underscore."""
+        rows = self._open(name, lambda value: True)
+        if self._describe(name)["format"] == "csv":
+            return rows
+        return rows.drop(*(column for column in rows.columns if column == BUCKET or column.startswith("_")))
 
     def read_partitions(self, name: str, values: Collection[str], like: DataFrame | None = None) -> DataFrame:
         """All columns of some partitions; no other is even listed. ``like`` shapes a table that is not there yet."""
         if like is not None and name not in self:
             return like.limit(0)
-        description, folder = self._describe(name), f"{self.root}/{name}"
-        schema, column = StructType.fromJson(description["schema"]), description["partition_by"]
-        paths = [files.literal(f"{folder}/{column}={value}") for value in set(values) & set(self.partitions(name))]
-        return self.spark.read.schema(schema).option("basePath", folder).parquet(*paths).select(*schema.names)
-
-    def bucket_count(self, if_new: int) -> int:
-        """The number of hash partitions of this store's tables, which is fixed when it is first asked for."""
-        path = f"{self.root}/_buckets"
+        return self._open(name, set(values).__contains__)
+
+    def setting(self, name: str, if_new: str) -> str:
+        """A setting of this store, which is fixed when it is first asked for."""
+        path = f"{self.root}/_{name}"
         if not files.exists(self.spark, path):
-            files.create_text(self.spark, path, str(if_new))
-        return int(files.read_text(self.spark, path))
+            files.create_text(self.spark, path, if_new)
+        return files.read_text(self.spark, path)
+
+    def attach_names(self) -> None:
+        """Give this session the store's SQL names. A catalog that outlives sessions has them already."""
+        with _commit_lock:
+            for version in filter(None, map(self.version, self.names())):
+                version.take_name(self.spark)
 
     @contextmanager
     def transaction(self) -> Iterator["Transaction"]:
@@ -95,34 +136,93 @@ class TableStore:
         draft = Transaction(self)
         yield draft
         if draft.replaced:
+            journal = draft.finish()
             with _commit_lock:
-                self._apply_journal()
-                files.create_text(self.spark, self._journal, json.dumps({"run": draft.run, "paths": draft.replaced}))
-                self._apply_journal()
+                self.recover()
+                files.create_text(self.spark, self._journal, json.dumps(journal._asdict()))
+                self.recover()
 
     def recover(self) -> None:
-        """Finish the publication during which an earlier run stopped, if any."""
+        """Carry out the publication in the journal, if any. Every step can be repeated after a stop."""
         with _commit_lock:
-            self._apply_journal()
-
-    def _apply_journal(self) -> None:
+            journal = self._pending()
+            if not journal.paths:
+                return
+            staging, history = (f"{self.root}/{area}/{journal.run}" for area in ("_staging", "_history"))
+            for fields in journal.versions:
+                Version(**fields).take_name(self.spark)
+            markers = [path for path in journal.markers if not files.exists(self.spark, f"{history}/{path}")]
+            for path in markers:
+                if not files.exists(self.spark, f"{self.root}/{path}/{_MARKER_FILE}"):
+                    files.create_text(self.spark, f"{self.root}/{path}/{_MARKER_FILE}", _MARKER_TEXT)
+            for path, has_successor in {**journal.paths, **dict.fromkeys(markers, False)}.items():
+                if has_successor and not files.exists(self.spark, f"{staging}/{path}"):
+                    continue  # it is in place already
+                if files.exists(self.spark, f"{self.root}/{path}"):
+                    files.rename(self.spark, f"{self.root}/{path}", f"{history}/{path}")
+                if has_successor:
+                    files.rename(self.spark, f"{staging}/{path}", f"{self.root}/{path}")
+            files.rename(self.spark, self._journal, f"{history}/_journal.json")
+
+    def _pending(self) -> _Journal:
         if not files.exists(self.spark, self._journal):
-            return
-        journal = json.loads(files.read_text(self.spark, self._journal))
-        staging, history = (f"{self.root}/{area}/{journal['run']}" for area in ("_staging", "_history"))
-        for path, has_successor in journal["paths"].items():
-            if has_successor and not files.exists(self.spark, f"{staging}/{path}"):
-                continue  # it is in place already
-            if files.exists(self.spark, f"{self.root}/{path}"):
-                files.rename(self.spark, f"{self.root}/{path}", f"{history}/{path}")
-            if has_successor:
-                files.rename(self.spark, f"{staging}/{path}", f"{self.root}/{path}")
-        files.rename(self.spark, self._journal, f"{history}/_journal.json")
+            return _Journal("", {})
+        return _Journal(**json.loads(files.read_text(self.spark, self._journal)))
+
+    def _folder_of(self, name: str, entry: str, journal: _Journal) -> str:
+        """The table folder that holds the committed state of one entry: the staged one until it has moved."""
+        staged = f"{self.root}/_staging/{journal.run}/{name}"
+        is_arriving = journal.paths.get(name) or journal.paths.get(f"{name}/{entry}")
+        return staged if is_arriving and files.exists(self.spark, f"{staged}/{entry}") else f"{self.root}/{name}"
+
+    def _read_json(self, name: str, entry: str) -> dict | None:
+        with _commit_lock:
+            path = f"{self._folder_of(name, entry, self._pending())}/{entry}"
+            return json.loads(files.read_text(self.spark, path)) if files.exists(self.spark, path) else None
 
     def _describe(self, name: str) -> dict:
-        if name not in self:
+        if (description := self._read_json(name, _DESCRIPTION)) is None:
             raise KeyError(f"{self.root} holds no table {name}")
-        return json.loads(files.read_text(self.spark, f"{self.root}/{name}/{_DESCRIPTION}"))
+        return description
+
+    def _snapshot(self, name: str) -> _Snapshot:
+        with _commit_lock:
+            description, journal = self._describe(name), self._pending()
+            folder = self._folder_of(name, _DESCRIPTION, journal) if name in journal.paths else f"{self.root}/{name}"
+            if not description.get("partition_by"):
+                return _Snapshot(description, folder, {})
+            listed = {f"{name}/{entry}": True for entry in files.list_names(self.spark, folder)} | journal.paths
+            prefix = f"{name}/{description['partition_by']}="
+            partitions = {
+                path.removeprefix(prefix): self._folder_of(*path.split("/"), journal)
+                for path, remains in listed.items()
+                if remains and path.startswith(prefix) and path != prefix + INCOMPLETE
+            }
+            return _Snapshot(description, folder, partitions)
+
+    def _open(self, name: str, is_wanted: Callable[[str], bool]) -> DataFrame:
+        """Spark lists a frame's files at once. If another process moved any meanwhile, they are listed again."""
+        while True:
+            snapshot = self._snapshot(name)
+            rows = self._scan(snapshot, is_wanted)
+            if self._snapshot(name) == snapshot:
+                return rows
+
+    def _scan(self, snapshot: _Snapshot, is_wanted: Callable[[str], bool]) -> DataFrame:
+        schema, column = StructType.fromJson(snapshot.description["schema"]), snapshot.description.get("partition_by")
+        if snapshot.description["format"] == "csv":
+            return read_csv(self.spark, files.literal(snapshot.folder), schema)
+        if not column:
+            return self.spark.read.schema(schema).parquet(files.literal(snapshot.folder))
+        paths: dict[str, list[str]] = {}
+        for value, folder in snapshot.partitions.items():
+            if is_wanted(value):
+                paths.setdefault(folder, []).append(files.literal(f"{folder}/{column}={value}"))
+        parts = (
+            self.spark.read.schema(schema).option("basePath", folder).parquet(*own).select(*schema.names)
+            for folder, own in (paths or {snapshot.folder: []}).items()
+        )
+        return reduce(DataFrame.union, parts)
 
 
 class Transaction:
@@ -133,14 +233,33 @@ class Transaction:
         self.run = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex}"
         self.staged = TableStore(store.spark, f"{store.root}/_staging/{self.run}")
         self.replaced: dict[str, bool] = {}  # paths under the root, and whether anything takes their place
+        self._markers: list[str] = []
+        self._versions: dict[str, Version] = {}
+
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        file_format: str = "parquet",
+        *,
+        partition_by: str | None = None,
+        options: Mapping[str, object] | None = None,
+        metrics: Sequence[Column] = (),
+        notes: Mapping[str, object] | None = None,
+    ) -> DataFrame:
+        """Make ``rows`` the whole table, as Parquet or CSV, and return them as staged.
 
-    def replace(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
-        """Make ``rows`` the whole table, as Parquet or CSV, and return them as staged."""
+        ``partition_by`` and ``options`` go to the Parquet writer. ``metrics`` are named aggregates that the
+        writing tasks compute on the side. Their values are stored with the ``notes``.
+        """
+        observation, folder = Observation(), f"{self.staged.root}/{name}"
+        observed = rows.observe(observation, *metrics) if metrics else rows
         if file_format == "csv":
-            write_csv(rows, f"{self.staged.root}/{name}")
+            write_csv(observed, folder)
         else:
-            rows.write.parquet(f"{self.staged.root}/{name}")
-        self._describe(name, rows, format=file_format)
+            observed.write.options(**(options or {})).parquet(folder, partitionBy=partition_by)
+        notes = {**(notes or {}), **(observation.get if metrics else {})}
+        self._describe(name, rows, format=file_format, partition_by=partition_by, notes=notes)
         self.replaced[name] = True
         return self.staged.read(name)
 
@@ -151,7 +270,12 @@ class Transaction:
     def replace_partitions(
         self, name: str, rows: DataFrame, values: Collection[str], column: str = BUCKET
     ) -> DataFrame:
-        """Make ``rows`` the content of the partitions ``values``, keep all others, and return the rows as staged.
+        """Make ``rows`` the content of the partitions ``values``, keep all others, and return the rows as staged."""
+        self.write_partitions(name, rows, values, column)
+        return self.staged.read_partitions(name, values)
+
+    def write_partitions(self, name: str, rows: DataFrame, values: Collection[str], column: str = BUCKET) -> None:
+        """``replace_partitions`` without reading the rows back.
 
         Rebalancing gives each partition few files, and splits one that is much larger than the rest.
         """
@@ -160,10 +284,43 @@ class Transaction:
         filled = set(self.staged.partitions(name))
         if strays := filled - set(values):
             raise ValueError(f"Rows for {name} lie outside the partitions to replace: {', '.join(sorted(strays))}")
-        self.replaced |= {f"{name}/{column}={value}": value in filled for value in values}
+        leaving = set(self.store.partitions(name)).intersection(values)
+        if leaving or len(filled) > 1:
+            self._markers.append(f"{name}/{column}={INCOMPLETE}")
+        self.replaced.update({f"{name}/{column}={value}": value in filled for value in sorted(filled | leaving)})
         self.replaced[f"{name}/{_DESCRIPTION}"] = True
-        return self.staged.read_partitions(name, values)
 
-    def _describe(self, name: str, rows: DataFrame, **layout: str) -> None:
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add ``rows`` as a partition named after this run, which appears in one step."""
+        self.write_partitions(name, rows.withColumn(BUCKET, F.lit(self.run)), [self.run])
+
+    def expose(self, name: str, database: str, owner: str | None = None, buckets: int = 1) -> None:
+        """Give a table that this transaction replaces whole the SQL name ``database.name``, now and from now on.
+
+        With ``owner``, the copy behind the name is bucketed and sorted by that column.
+        """
+        rows, current = self.staged.read(name), self.store.version(name)
+        version = Version(
+            database=database,
+            name=name,
+            table=f"`{database}`.`{name}__{uuid4().hex}`",
+            folder=f"{self.store.root}/_versions/{self.run}/{name}",
+            columns=rows.schema.toDDL(),
+            owner=owner,
+            buckets=buckets,
+            earlier=[current.table, *current.earlier[:1]] if current else [],
+        )
+        version.write(rows)
+        files.create_text(self.store.spark, f"{self.staged.root}/{name}/{_VERSION}", json.dumps(asdict(version)))
+        self._versions[name] = version
+
+    def finish(self) -> _Journal:
+        """Let the SQL names of all replaced tables follow them, and list what there is to publish."""
+        for name in self.replaced.keys() - self._versions.keys():
+            if "/" not in name and (current := self.store.version(name)):
+                self.expose(name, current.database, current.owner, current.buckets)
+        return _Journal(self.run, self.replaced, self._markers, list(map(asdict, self._versions.values())))
+
+    def _describe(self, name: str, rows: DataFrame, **layout: object) -> None:
         description = {**layout, "schema": rows.schema.jsonValue(), "refreshed_at": datetime.now(UTC).isoformat()}
         files.create_text(self.store.spark, f"{self.staged.root}/{name}/{_DESCRIPTION}", json.dumps(description))

@@ -1,6 +1,6 @@
 """Jobs that follow the change logs with Structured Streaming, or replay them.
 
-No change is ever too late to count, so there are no watermarks, and Spark's state store would grow
-without bound. Each job keeps what it must remember in tables of its store instead, partitioned by day
-or by a hash, and a batch reads and rewrites only the partitions that its changes fall into.
+No change is ever too late to count, so there are no watermarks. Each job keeps its results in tables that
+are partitioned by time, and a batch rewrites only the partitions in which a row changes. What the marts
+need to know about each owner is kept in Spark's state store instead; see ``owners``.
 """

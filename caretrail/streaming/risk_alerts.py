@@ -4,30 +4,30 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from caretrail.operators.changelog import DOCUMENT
-from caretrail.operators.clinical import critical_forms, first_sightings
-from caretrail.settings import STREAM_BUCKETS
-from caretrail.sources.store import BUCKET, TableStore, Transaction, touched_partitions
+from caretrail.operators.clinical import RISK_ALERT_KEY, critical_forms, first_sightings
+from caretrail.sources.store import BUCKET, TableStore, Transaction
 from caretrail.streaming.runner import follow
+from caretrail.streaming.state import bucket_count, by_day, replace_rows, rows_about
 
 ALERTS = "suicide_risk_alerts"
 
 
 def follow_risk_alerts(
-    user_log: DataFrame, store: TableStore, every: str | None = None, buckets: int = STREAM_BUCKETS
+    user_log: DataFrame, store: TableStore, every: str | None = None, buckets: int = 1
 ) -> StreamingQuery:
     """Keep the table ``ALERTS`` up to date: one row per critical form, without personal fields."""
-    step = partial(raise_alerts, buckets=store.bucket_count(buckets))
+    step = partial(raise_alerts, buckets=bucket_count(store, (), buckets))
     return follow({"forms": critical_forms(user_log)}, store, step, ALERTS, every)
 
 
 def raise_alerts(batch: Mapping[str, DataFrame], draft: Transaction, buckets: int) -> None:
-    """Store the batch's alerts. An alert is never withdrawn, but a late, earlier change backdates it."""
-    sighted = batch["forms"].withColumn(BUCKET, F.pmod(F.xxhash64(DOCUMENT), F.lit(buckets)))
-    touched = touched_partitions(sighted)
-    known = draft.store.read_partitions(ALERTS, touched, like=sighted).withColumnRenamed("_event_id", "event_id")
-    alerts = first_sightings(sighted.unionByName(known))
-    draft.replace_partitions(ALERTS, alerts.withColumnRenamed("event_id", "_event_id"), touched)
+    """Store the batch's alerts under their day. An alert is never withdrawn, but a late, earlier change backdates it.
+
+    A change that shows a known form again, as most do, rewrites nothing.
+    """
+    sighted = batch["forms"].withColumn(BUCKET, by_day("first_seen_at", buckets))
+    known = rows_about(draft.store, ALERTS, sighted, buckets, like=sighted.withColumnRenamed("event_id", "_event_id"))
+    alerts = first_sightings(sighted.unionByName(known.withColumnRenamed("_event_id", "event_id")))
+    replace_rows(draft, ALERTS, RISK_ALERT_KEY, known, alerts.withColumnRenamed("event_id", "_event_id"))

@@ -7,34 +7,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from caretrail.operators.changelog import CHANGE_KEY, DOCUMENT
+from caretrail.operators.changelog import CHANGE_KEY
 from caretrail.operators.timelines import journey_statuses, status_steps
-from caretrail.settings import STREAM_BUCKETS
-from caretrail.sources.store import BUCKET, TableStore, Transaction, touched_partitions
+from caretrail.sources.store import BUCKET, TableStore, Transaction
+from caretrail.sources.workspace import materialize
 from caretrail.streaming.runner import follow
+from caretrail.streaming.state import bucket_count, by_day, replace_rows, rows_about
 
 TRANSITIONS = "journey_transitions"
 _STATUSES = "journey_statuses"
 
 
 def follow_transitions(
-    journey_log: DataFrame, store: TableStore, every: str | None = None, buckets: int = STREAM_BUCKETS
+    journey_log: DataFrame, store: TableStore, every: str | None = None, buckets: int = 1
 ) -> StreamingQuery:
     """Keep the table ``TRANSITIONS`` up to date: one row per change that alters a journey's status."""
-    step = partial(record_transitions, buckets=store.bucket_count(buckets))
+    step = partial(record_transitions, buckets=bucket_count(store, (), buckets))
     return follow({"statuses": journey_statuses(journey_log)}, store, step, TRANSITIONS, every)
 
 
 def record_transitions(batch: Mapping[str, DataFrame], draft: Transaction, buckets: int) -> None:
-    """Work out the transitions anew in the hash partitions of the changed journeys, which hold their histories."""
-    arrived = batch["statuses"].withColumn(BUCKET, F.pmod(F.xxhash64(DOCUMENT), F.lit(buckets)))
-    touched = touched_partitions(arrived)
-    known = draft.store.read_partitions(_STATUSES, touched, like=arrived)
-    statuses = draft.replace_partitions(_STATUSES, known.unionByName(arrived).dropDuplicates(CHANGE_KEY), touched)
-    transitions = (
-        status_steps(statuses)
-        .where(F.col("is_transition"))
-        .drop("is_transition")
-        .withColumn(BUCKET, F.pmod(F.xxhash64(DOCUMENT), F.lit(buckets)))
-    )
-    draft.replace_partitions(TRANSITIONS, transitions, touched)
+    """Work out the transitions of the changed journeys anew, and rewrite the days on which any differ."""
+    day = by_day("changed_at", buckets)
+    arrived = batch["statuses"].withColumn(BUCKET, day)
+    known = materialize(rows_about(draft.store, _STATUSES, arrived, buckets, like=arrived))
+    statuses = known.unionByName(arrived).dropDuplicates(CHANGE_KEY)
+    replace_rows(draft, _STATUSES, CHANGE_KEY, known, statuses)
+
+    transitions = status_steps(statuses).where(F.col("is_transition")).drop("is_transition").withColumn(BUCKET, day)
+    recorded = rows_about(draft.store, TRANSITIONS, arrived, buckets, like=transitions)
+    replace_rows(draft, TRANSITIONS, CHANGE_KEY, recorded, transitions)

@@ -1,8 +1,13 @@
 """The table store: plain folders that hold only current rows, changed together or not at all."""
 
+from contextlib import suppress
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from caretrail.sources import files
+from caretrail.sources.sql_names import Version
 from caretrail.sources.store import TableStore, touched_partitions
 from caretrail.sources.tables import literal_table
 from tests.support import rows_of
@@ -63,7 +68,7 @@ def test_rows_outside_the_named_partitions_are_refused(store, table):
     assert store.names() == []
 
 
-@pytest.mark.parametrize("renames_done", range(8))
+@pytest.mark.parametrize("renames_done", range(9))
 def test_the_next_run_finishes_a_publication_that_stopped(store, table, monkeypatch, renames_done):
     with store.transaction() as draft:
         draft.replace("whole", table(("x", 1)))
@@ -79,5 +84,62 @@ def test_the_next_run_finishes_a_publication_that_stopped(store, table, monkeypa
         patch.setattr(files, "rename", rename_or_stop)
         draft.replace("whole", table(("x", 2)))
         draft.replace_partitions("parted", table(("x", 2)), ["x", "y"], "key")
+    old, new = {"whole": [1], "parted": [1, 1, 1]}, {"whole": [("x", 2)], "parted": [("x", 2), ("z", 1)]}
+
+    def plainly_read(name: str) -> list[int]:
+        return pq.read_table(f"{store.root.removeprefix('file:')}/{name}")["value"].to_pylist()
+
+    assert (store.names(), store.partitions("parted")) == (["parted", "whole"], ["x", "z"])
+    for name, rows in new.items():
+        assert rows_of(store.read(name)) == rows
+        with suppress(FileNotFoundError, pa.ArrowInvalid):
+            assert plainly_read(name) in (old[name], [value for _, value in rows])
     with store.transaction():
-        assert (rows_of(store.read("whole")), rows_of(store.read("parted"))) == ([("x", 2)], [("x", 2), ("z", 1)])
+        for name, rows in new.items():
+            assert (rows_of(store.read(name)), plainly_read(name)) == (rows, [value for _, value in rows])
+
+
+def test_a_sql_name_gives_all_old_or_all_new_rows_at_every_step(spark, store, table, monkeypatch):
+    def publish(value: int) -> None:
+        with store.transaction() as draft:
+            for name, owner in (("plain", None), ("bucketed", "key")):
+                draft.replace(name, table(("x", value), ("y", value)))
+                draft.expose(name, "stepwise", owner, buckets=2)
+
+    def looking_first(step):
+        def look(*arguments):
+            seen.append(tuple(row.value for row in spark.sql(both).collect()))
+            return step(*arguments)
+
+        return look
+
+    publish(1)
+    seen, both = [], "SELECT value FROM stepwise.plain UNION ALL SELECT value FROM stepwise.bucketed"
+    begun = spark.sql(both)
+    with monkeypatch.context() as patch:
+        for owner, step in ((files, "rename"), (files, "create_text"), (Version, "take_name")):
+            patch.setattr(owner, step, looking_first(getattr(owner, step)))
+        publish(2)
+    assert list(dict.fromkeys(seen)) == [(1, 1, 1, 1), (2, 2, 1, 1), (2, 2, 2, 2)]
+    assert rows_of(begun) == [(1,)] * 4
+
+
+def test_a_sql_name_follows_new_columns_and_can_be_attached_to_another_catalog(spark, store, table):
+    with store.transaction() as draft:
+        draft.replace("t", table(("x", 1)))
+        draft.expose("t", "attached", "key", buckets=2)
+    for value in (2, 3):
+        with store.transaction() as draft:
+            draft.replace("t", table(("x", value)).selectExpr("*", "true AS added"))
+    assert len(spark.sql("SHOW TABLES IN attached LIKE 't*'").collect()) == 3
+    spark.sql("DROP DATABASE attached CASCADE")
+    store.attach_names()
+    assert rows_of(spark.table("attached.t")) == [("x", 3, True)]
+
+
+def test_the_name_of_somebody_elses_table_is_not_taken(spark, store, table):
+    table(("x", 1)).write.saveAsTable("theirs")
+    with pytest.raises(ValueError, match="belongs to"), store.transaction() as draft:
+        draft.replace("theirs", table(("x", 2)))
+        draft.expose("theirs", "default")
+    assert (rows_of(spark.table("theirs")), store.names()) == ([("x", 1)], [])

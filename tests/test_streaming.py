@@ -1,6 +1,7 @@
 """Streamed results equal their batch definitions, whatever the order, the batches and the restarts."""
 
 import time
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
@@ -14,7 +15,7 @@ from caretrail.settings import REFRESH_AS_OF
 from caretrail.sources import files
 from caretrail.sources.documents import stream_changes
 from caretrail.sources.store import TableStore
-from caretrail.streaming import risk_alerts
+from caretrail.streaming import owners, risk_alerts
 from tests.awkward import awkward_tables
 from tests.support import (
     SCHEMAS,
@@ -152,23 +153,17 @@ def test_resumed_daily_counts_follow_users_who_joined_moved_or_left(spark, tmp_p
 @pytest.mark.parametrize(
     ("job", "large_tables", "most"),
     [
-        (
-            "incremental_refresh",
-            ["sessions_state", "journeys_state", "sessions_typed", "users_typed", "cur_session"],
-            1,
-        ),
         ("stream_daily_activity", ["seen_changes"], 1),
-        ("stream_journey_transitions", ["journey_statuses"], 1),
         ("stream_notification_followup", ["completions", "notification_followup"], 5),
     ],
 )
 def test_a_batch_of_one_owner_touches_only_its_own_partitions(spark, tmp_path, monkeypatch, job, large_tables, most):
-    owners, days = [f"p{number}" for number in range(12)], [f"2026-05-{day:02d}" for day in range(1, 13)]
+    people, days = [f"p{number}" for number in range(12)], [f"2026-05-{day:02d}" for day in range(1, 13)]
     source = write_source(
         tmp_path / "source",
-        users_raw_latest=[user(owner) for owner in owners],
-        journeys_raw_changelog=[again(journey(owner), day) for owner, day in zip(owners, days)],
-        sessions_raw_changelog=[again(session(owner, 1, True), day) for owner, day in zip(owners, days)],
+        users_raw_latest=[user(owner) for owner in people],
+        journeys_raw_changelog=[again(journey(owner), day) for owner, day in zip(people, days)],
+        sessions_raw_changelog=[again(session(owner, 1, True), day) for owner, day in zip(people, days)],
         notifications_raw_changelog=[
             document(f"notifications/{day}", {"userId": "p0"}, day, operation="CREATE") for day in days
         ],
@@ -196,3 +191,79 @@ def test_a_batch_of_one_owner_touches_only_its_own_partitions(spark, tmp_path, m
     for table in large_tables:
         rewritten = {path.parent for path in before[table] ^ set((target / table).glob("*/*.parquet"))}
         assert 1 <= len(rewritten) <= len(asked[table]) <= most < len(before[table])
+
+
+class Footprint:
+    """What a job reads and rewrites in ``target`` from now on."""
+
+    def __init__(self, target, monkeypatch):
+        self.target, self.before = target, set(target.glob("[!_]*/*/*.parquet"))
+        self.opened, scan = defaultdict(set), TableStore._scan
+
+        def note_partitions(store, snapshot, is_wanted):
+            self.opened[snapshot.folder.rpartition("/")[2]].update(filter(is_wanted, snapshot.partitions))
+            return scan(store, snapshot, is_wanted)
+
+        monkeypatch.setattr(TableStore, "_scan", note_partitions)
+
+    def hashes_opened(self, table: str) -> int:
+        return len({value.rpartition("_")[2] for value in self.opened[table]})
+
+    def days_rewritten(self, table: str) -> list[str]:
+        """One entry per partition."""
+        changed = {path.parent for path in self.before ^ set(self.target.glob("[!_]*/*/*.parquet"))}
+        return sorted(folder.name[len("bucket=") :][:10] for folder in changed if folder.parent.name == table)
+
+
+def test_a_refresh_touches_only_the_changed_documents_partitions_and_owners(spark, tmp_path, monkeypatch):
+    people, days = [f"p{number}" for number in range(6)], ["2026-03-02", "2026-03-09", "2026-03-16"] * 2
+    huge = user("p1", forms=[form(1e300)])
+    source = write_source(
+        tmp_path / "source",
+        users_raw_latest=[user(owner, forms=[form(7)]) for owner in people if owner != "p1"] + [huge],
+        journeys_raw_latest=[again(journey(owner, lastSession=2), day) for owner, day in zip(people, days)],
+        sessions_raw_latest=[
+            *(again(session(owner, 2), day) for owner, day in zip(people, days)),
+            *(again(session("p0", 1, name=f"copy{number}"), days[1]) for number in range(500)),
+        ],
+    )
+    target = tmp_path / "target"
+    queries.incremental_refresh(spark, source, str(target), buckets=3)
+    deliver(source, "users_raw_changelog", [deletion(huge, "2026-05-04")])
+    deliver(source, "sessions_raw_changelog", [again(session("p0", 2, True), "2026-05-04")])
+
+    footprint, recomputed, tally_changes = Footprint(target, monkeypatch), [], owners.tally_changes
+    monkeypatch.setattr(owners, "tally_changes", lambda rows: recomputed.extend(rows.collect()) or tally_changes(rows))
+    mart = queries.incremental_refresh(spark, source, str(target))
+    assert_same(mart, after_merge(source, "mart_unit_monitoring", REFRESH_AS_OF))
+    assert rows_of(mart, "phq9_score_avg_ubs", "completed_journeys_count_ubs") == [(7, 1)]
+    assert {row.owner for row in recomputed} == {"p0", "p1"} and len(recomputed) < 20
+    for table in ("sessions_state", "cur_session"):
+        assert (footprint.days_rewritten(table), footprint.hashes_opened(table)) == (["2026-03-02", "2026-05-04"], 1)
+    for table in ("journeys_state", "cur_journey"):
+        assert (footprint.days_rewritten(table), footprint.hashes_opened(table)) == ([], 0)
+
+
+def test_a_new_transition_rewrites_only_its_own_day(spark, tmp_path, monkeypatch):
+    log = [again(journey(f"p{n}", enabled=day % 2 == 1), f"2026-05-0{day}") for n in range(6) for day in (1, 2, 3)]
+    source, target = write_source(tmp_path / "source", journeys_raw_changelog=log), tmp_path / "target"
+    queries.stream_journey_transitions(spark, source, str(target), buckets=3)
+    deliver(source, "journeys_raw_changelog", [log[0], again(journey("p0", enabled=False), "2026-05-06")])
+    footprint = Footprint(target, monkeypatch)
+    assert queries.stream_journey_transitions(spark, source, str(target)).count() == 13
+    assert footprint.hashes_opened("journey_statuses") == 1
+    for table in ("journey_statuses", "journey_transitions"):
+        assert footprint.days_rewritten(table) == ["2026-05-06"]
+
+
+def test_only_a_new_or_backdated_alert_rewrites_a_day(spark, tmp_path, monkeypatch):
+    # The answers are made up.
+    users = [user(f"p{number}", forms=[form(srap={"plan": True})]) for number in range(6)]
+    log = [again(row, f"2026-05-0{day}") for day, row in enumerate(users, 3)]
+    source, target = write_source(tmp_path / "source", users_raw_changelog=log), tmp_path / "target"
+    queries.stream_suicide_risk_alerts(spark, source, str(target), buckets=3)
+    deliver(source, "users_raw_changelog", [again(row, "2026-05-10") for row in users])
+    deliver(source, "users_raw_changelog", [again(users[0], "2026-05-01")])
+    footprint = Footprint(target, monkeypatch)
+    assert queries.stream_suicide_risk_alerts(spark, source, str(target)).count() == 6
+    assert footprint.days_rewritten(risk_alerts.ALERTS) == ["2026-05-01", "2026-05-03"]
