@@ -18,7 +18,7 @@ from caretrail.functions.vocabularies import INSTRUMENTS, UNKNOWN_UNIT
 from caretrail.operators.cohort import COPIES, UNMATCHED_UNIT, WITHOUT_UNIT, Selection, copies
 from caretrail.operators.curation import UNIT
 from caretrail.operators.ordering import over_sequence, row_number
-from caretrail.operators.reshape import as_rows, side_by_side, stack_sources, with_total
+from caretrail.operators.reshape import as_rows, side_by_side, stack_sources, stitch, with_total
 
 # The moderate and worse bands of each instrument, as (instrument, band, position from 1).
 CASE_BANDS = [
@@ -166,22 +166,36 @@ def session_timeline(rows: DataFrame) -> DataFrame:
         "user_id",
         "session_number",
         F.concat(F.lit("Sessão "), F.col("session_number").cast("string")).alias("session_label"),
-        F.when(F.col("completed"), "Concluída").otherwise("Não concluída").alias("status"),
+        _completion_label(),
     )
     return timeline.orderBy("user_id", "session_number")
 
 
 def session_progress(rows: DataFrame) -> DataFrame:
     """Per user, their distinct session numbers (null counting as one) and how many are completed."""
-    sessions, completed = F.count("*"), F.count_if("completed")
-    return (
-        _session_numbers(rows)
-        .groupBy("user_id")
-        .agg(
-            sessions.alias("total_sessions"),
-            completed.alias("completed_sessions"),
-            percent(completed, sessions).alias("completion_pct"),
-        )
+    return _session_numbers(rows).groupBy("user_id").agg(*_progress_measures())
+
+
+def participant_pages(people: DataFrame, rows: DataFrame, history: DataFrame) -> DataFrame:
+    """One record per profile, with its ``session_progress``, its ``score_history`` and its ``session_timeline``.
+
+    Scores are listed newest first and sessions by number. Both lists are complete, and empty rather than null.
+    """
+    session = F.when(F.isnotnull("session_number"), F.struct("session_number", _completion_label()))
+    listed = F.sort_array(F.collect_list(session)).alias("sessions")
+    progress = _session_numbers(rows).groupBy("user_id").agg(*_progress_measures(), listed)
+
+    score = F.struct("instrument", "score", "data_avaliacao", "status_score", "contexto").alias("entry")
+    ranked = F.struct(F.isnull("data_avaliacao"), -F.unix_micros("data_avaliacao"), "instrument", "rn", score)
+    scores = history.groupBy(F.col("participant_id").alias("user_id")).agg(
+        F.sort_array(F.collect_list(ranked))["entry"].alias("scores")
+    )
+    profile = ("user_id", "ubs_name", "ubs_city", "gender_label", "phq_score", "gad_score", "phq_nivel", "gad_nivel")
+    return stitch(people.select(*profile), ["user_id"], progress, scores).select(
+        *profile,
+        *progress.drop("user_id", "sessions").columns,
+        F.coalesce("scores", F.array()).alias("scores"),
+        "sessions",
     )
 
 
@@ -293,3 +307,16 @@ def _case_rows() -> Column:
 
 def _session_numbers(rows: DataFrame) -> DataFrame:
     return rows.groupBy("user_id", "session_number").agg(any_true("is_completed").alias("completed"))
+
+
+def _completion_label() -> Column:
+    return F.when(F.col("completed"), "Concluída").otherwise("Não concluída").alias("status")
+
+
+def _progress_measures() -> list[Column]:
+    sessions, completed = F.count("*"), F.count_if("completed")
+    return [
+        sessions.alias("total_sessions"),
+        completed.alias("completed_sessions"),
+        percent(completed, sessions).alias("completion_pct"),
+    ]

@@ -11,10 +11,18 @@ from caretrail.operators import cohort, exclusions, facts, reports, scores
 from caretrail.operators.curation import PARTICIPANT, UNIT, participant_documents
 from caretrail.operators.reshape import stack_labelled
 from caretrail.operators.skew import repeat_rows
-from caretrail.plans.inputs import open_cohort, open_layer
+from caretrail.plans.inputs import Published, open_cohort, open_layer
 from caretrail.settings import AS_OF, COHORT_CUTOFF, FOCUS_CITIES
+from caretrail.sources import files, keyed
 from caretrail.sources.documents import read_stored
-from caretrail.sources.workspace import materialize
+from caretrail.sources.store import TableStore
+from caretrail.sources.workspace import materialize, new_folder
+
+PAGES = "participant_pages"
+
+# The pages get one folder for this much of the table of users, and no fewer than the minimum.
+USER_BYTES_PER_FOLDER = 512 * 1024 * 1024
+MIN_FOLDERS = 4
 
 
 def dashboard_cohort(spark: SparkSession, source: str, cutoff: datetime = COHORT_CUTOFF) -> DataFrame:
@@ -61,6 +69,30 @@ def participant_profiles(
     return cohort.participant_profiles(open_cohort(spark, source, cutoff).users.where(F.col("is_adherent")), ids)
 
 
+def participant_lookup(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    ids: Sequence[str] = (),
+    cutoff: datetime = COHORT_CUTOFF,
+) -> DataFrame:
+    """Each adherent participant's page as one record: profile, current scores, score history and sessions.
+
+    Without ``ids``, all pages are published anew in ``target`` and returned. With ``ids``, just theirs are
+    fetched from ``target``, and ``source`` is not read unless no pages were ever published there.
+    """
+    store = TableStore(spark, target or new_folder(spark, "pages"))
+    if not ids or PAGES not in store:
+        members = cohort.Cohort(open_layer(spark, source, shared=["users", "journeys"]), cutoff)
+        history = scores.score_history(members.layer.assessments)
+        pages = reports.participant_pages(members.people, members.people_sessions, history)
+        users = "cur_participant" if isinstance(source, Published) else "users_raw_latest.parquet"
+        folders = max(MIN_FOLDERS, files.size_in_bytes(spark, f"{source}/{users}") // USER_BYTES_PER_FOLDER)
+        with store.transaction() as draft:
+            keyed.write_keyed(draft, PAGES, pages, "user_id", folders)
+    return keyed.fetch(store, PAGES, ids) if ids else store.read(PAGES)
+
+
 def filter_city_unit(
     spark: SparkSession,
     source: str,
@@ -87,8 +119,12 @@ def severity_bands(spark: SparkSession, source: str) -> DataFrame:
 
 
 def score_history(spark: SparkSession, source: str, ids: Sequence[str] = ()) -> DataFrame:
-    """The PHQ and GAD scores of everyone, or of the given ids, newest first and with their origin."""
-    return scores.score_history(open_layer(spark, source).assessments, ids)
+    """The PHQ and GAD scores of everyone, or of the given ids, newest first and with their origin.
+
+    On the tables of ``publish_layers``, an id is read from its own bucket and row group alone.
+    """
+    version = isinstance(source, Published) and ids and TableStore(spark, source).version("cur_score_d2")
+    return scores.score_history(version.read(spark) if version else open_layer(spark, source).assessments, ids)
 
 
 def score_context(spark: SparkSession, source: str) -> DataFrame:
