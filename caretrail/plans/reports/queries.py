@@ -7,17 +7,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretrail.operators import audits, marts, reports, roster
+from caretrail.operators import audits, reports, roster
 from caretrail.operators.cohort import EVERYWHERE, Cohort, Selection, filter_city_unit, is_adherent
 from caretrail.operators.flatten import with_fields
-from caretrail.operators.layer import USER_FIELDS, parse_journeys, parse_users
+from caretrail.operators.layer import USER_FIELDS, parse_users
+from caretrail.operators.leaks import suspicious_columns
 from caretrail.operators.reshape import stitch
 from caretrail.plans.inputs import curate, open_cohort, shared_users
+from caretrail.plans.reports.offers import offered_tables, session_export
 from caretrail.settings import AS_OF, COHORT_CUTOFF, FOCUS_CITIES, FOCUS_UNITS
 from caretrail.sources.documents import read_stored
 from caretrail.sources.exports import ExportFolder
 from caretrail.sources.payloads import USER
-from caretrail.sources.tables import literal_table, read_snapshot
+from caretrail.sources.tables import literal_table
 from caretrail.sources.workspace import materialize, new_folder, run_together
 
 HEADLINE_SELECTIONS = {
@@ -66,25 +68,16 @@ def export_csv_guarded(
     as_of: datetime = AS_OF,
     cutoff: datetime = COHORT_CUTOFF,
     requester: str | None = None,
+    inspect_values: bool = False,
 ) -> DataFrame:
     """Offer the six most requested tables for export and return what became of each.
 
-    Those with an identifying column are refused, and every attempt goes to the audit trail.
+    Those with an identifying column name are refused, and with ``inspect_values`` also those with an e-mail
+    address or a valid tax number in any column. Every attempt goes to the audit trail.
     """
-    users = shared_users(spark, source, *USER_FIELDS, *roster.ROSTER_FIELDS)
-    journeys = materialize(parse_journeys(read_stored(spark, source, "journeys"), "is_finished"))
-    layer = curate(spark, source, shared=["sessions"], users=users, journeys=journeys)
-    cohort, patients = Cohort(layer, cutoff), roster.web_roster(users, journeys, cutoff)
-    totals = materialize(layer.unit_totals(as_of))
-    tables = {
-        "mart_metric_export": marts.mart_metric_export(totals, layer.units, layer.overdue_sessions, as_of),
-        "sessions_by_unit": _sessions_by_unit(cohort, EVERYWHERE),
-        "roster_masked": roster.masked_roster(patients, roster.REACHABLE_AND_SCREENED),
-        "web_roster": patients,
-        "participant_profiles": cohort.people,
-        "flat_snapshot": read_snapshot(spark, f"{source}/flat_snapshot.parquet"),
-    }
-    exports = ExportFolder(spark, target or new_folder(spark, "exports"), requester)
+    _, tables = offered_tables(spark, source, as_of, cutoff)
+    inspect = suspicious_columns if inspect_values else None
+    exports = ExportFolder(spark, target or new_folder(spark, "exports"), requester, inspect)
     attempts = exports.offer(
         tables, {"as_of": as_of, "cutoff": cutoff, "roster": asdict(roster.REACHABLE_AND_SCREENED)}
     )
@@ -153,7 +146,7 @@ def sessions_by_unit(
     spark: SparkSession, source: str, cutoff: datetime = COHORT_CUTOFF, selection: Selection = EVERYWHERE
 ) -> DataFrame:
     """Per city and unit: participants, distinct session numbers and completions."""
-    return _sessions_by_unit(open_cohort(spark, source, cutoff), selection)
+    return session_export(open_cohort(spark, source, cutoff), selection)
 
 
 def gender_distribution(
@@ -245,7 +238,3 @@ def _people(cohort: Cohort, selection: Selection) -> DataFrame:
 
 def _adherent(rows: DataFrame, selection: Selection) -> DataFrame:
     return filter_city_unit(rows.where(is_adherent()), selection)
-
-
-def _sessions_by_unit(cohort: Cohort, selection: Selection) -> DataFrame:
-    return reports.sessions_by_unit(_adherent(cohort.row_totals, selection), _adherent(cohort.head_counts, selection))

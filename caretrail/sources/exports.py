@@ -1,7 +1,7 @@
 """CSV exports behind a guard against identifying columns, with an audit trail."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import astuple, dataclass
 from datetime import UTC, datetime
 
@@ -62,10 +62,21 @@ def blocked_columns(table: DataFrame) -> list[str]:
 
 
 class ExportFolder:
-    """A folder of named CSV exports. Exporting a name again replaces the earlier export in one step."""
-
-    def __init__(self, spark: SparkSession, root: str, requester: str | None = None):
+    """A folder of named CSV exports. Exporting a name again replaces the earlier export as a whole.
+
+    ``inspect`` adds a guard by value to the one by name: before anything is written, it names the columns
+    of a table that hold personal data, as the functions of ``operators.leaks`` do.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        requester: str | None = None,
+        inspect: Callable[[DataFrame], list[str]] | None = None,
+    ):
         self.spark = spark
+        self._inspect = inspect
         self.requester = requester or spark.sparkContext.sparkUser()
         self._store = TableStore(spark, root)
         self._audit_path = f"{self._store.root}/_audit"
@@ -104,7 +115,7 @@ class ExportFolder:
         return self.spark.read.schema(AUDIT_TRAIL).parquet(self._audit_path)
 
     def _attempt(self, attempt: Attempt, table: DataFrame) -> None:
-        if blocked := blocked_columns(table):
+        if blocked := blocked_columns(table) or (self._inspect and self._inspect(table)):
             attempt.status, attempt.blocked_columns = "REFUSED", ",".join(blocked)
             return
         with self._store.transaction() as draft:
