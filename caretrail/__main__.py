@@ -12,6 +12,7 @@ from caretrail.operators.cohort import Selection
 from caretrail.operators.roster import RosterFilter
 from caretrail.plans.alerts.queries import CareLimits
 from caretrail.plans.catalog import jobs
+from caretrail.plans.curated.publication import Gate
 from caretrail.plans.inputs import Published
 from caretrail.session import build_session
 from caretrail.sources.exports import ExportFolder
@@ -23,6 +24,7 @@ CONVERTERS: dict[type, Callable[[str], object]] = {
     float: float,
     datetime: datetime.fromisoformat,
     CareLimits: lambda text: CareLimits(**json.loads(text)),
+    Gate: lambda text: Gate(**json.loads(text)),
     RosterFilter: lambda text: RosterFilter(**json.loads(text)),
     Selection: lambda text: Selection(**json.loads(text)),
 }

@@ -9,10 +9,11 @@ from caretrail.functions import vocabularies
 from caretrail.operators import curation
 from caretrail.operators.curation import PARTICIPANT, UNIT
 from caretrail.operators.flatten import with_fields
-from caretrail.operators.layer import CURATED_TABLES, MARTS, CuratedLayer
+from caretrail.operators.layer import MARTS
 from caretrail.operators.profiling import unit_directory
 from caretrail.operators.reshape import stack_labelled
-from caretrail.plans.inputs import curate, open_layer
+from caretrail.plans.curated.publication import TABLES, Gate, publish, recorded_checks
+from caretrail.plans.inputs import Published, curate, open_layer
 from caretrail.settings import AS_OF
 from caretrail.sources.documents import read_stored
 from caretrail.sources.payloads import JOURNEY, USER
@@ -20,20 +21,25 @@ from caretrail.sources.store import TableStore
 from caretrail.sources.workspace import new_folder
 
 
-def publish_layers(spark: SparkSession, source: str, target: str | None = None, as_of: datetime = AS_OF) -> DataFrame:
+def publish_layers(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    as_of: datetime = AS_OF,
+    database: str | None = None,
+    buckets: int | None = None,
+    gate: Gate = Gate(),
+) -> DataFrame:
     """Rebuild the six curated tables and three marts in ``target``; return the size of each as stored.
 
-    Once all nine are written, each replaces its earlier version as the plain Parquet folder
-    ``<target>/<name>``, and becomes a view of that name in this session.
+    Once all nine are written and have passed the ``gate``, each replaces its earlier version, both as the
+    plain Parquet folder ``<target>/<name>`` and under its SQL name in ``database``, by default the current
+    one. Behind their SQL names, the tables with an owner are cut into the same ``buckets``.
     """
     store = TableStore(spark, target or new_folder(spark, "layers"))
     layer = curate(spark, source, shared=["users", "journeys"])
-    with store.transaction() as draft:
-        draft.replace_all({name: layer.table(name) for name in CURATED_TABLES})
-        draft.replace_all(CuratedLayer(draft.staged.read).marts(as_of))
-    published = {name: store.read(name) for name in (*CURATED_TABLES, *MARTS)}
-    for name, table in published.items():
-        table.createOrReplaceTempView(name)
+    publish(layer, store, as_of, database or spark.catalog.currentDatabase(), buckets, gate)
+    published = {name: store.read(name) for name in TABLES}
 
     def size(name: str) -> DataFrame:
         table = published[name]
@@ -46,6 +52,19 @@ def publish_layers(spark: SparkSession, source: str, target: str | None = None,
     return stack_labelled("table_name", {name: size(name) for name in published})
 
 
+def publication_checks(spark: SparkSession, source: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The row-count and range checks that are gathered while the nine tables are written.
+
+    For a ``Published`` source, these are the checks of all attempts to publish there. A raw source is
+    published to a scratch folder for a trial, which leaves the SQL names alone.
+    """
+    if isinstance(source, Published):
+        return recorded_checks(TableStore(spark, source))
+    store = TableStore(spark, new_folder(spark, "trial"))
+    publish(curate(spark, source, shared=["users", "journeys"]), store, as_of)
+    return recorded_checks(store).drop("checked_at", "refused")
+
+
 def cur_participant(spark: SparkSession, source: str) -> DataFrame:
     """One typed, quality-flagged row per participant, without test cities or personal data."""
     return open_layer(spark, source).participants

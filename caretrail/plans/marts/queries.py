@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from caretrail.operators import facts, marts
 from caretrail.operators.curation import PARTICIPANT, UNIT
 from caretrail.operators.layer import CURATION, CuratedLayer
-from caretrail.operators.skew import hot_key_join
-from caretrail.plans.inputs import open_layer
+from caretrail.operators.skew import bucketed_join, hot_key_join
+from caretrail.plans.curated.queries import publish_layers
+from caretrail.plans.inputs import Published, open_layer
 from caretrail.settings import AS_OF, REPORTING_WEEKS
 from caretrail.sources.documents import STORED_COLLECTIONS, read_changes, read_stored
 from caretrail.sources.store import TableStore
@@ -74,13 +75,27 @@ def participant_with_unit(spark: SparkSession, source: str) -> DataFrame:
 
 
 def facts_with_unit(spark: SparkSession, source: str, table: str = "cur_journey") -> DataFrame:
-    """The rows of ``cur_journey``, ``cur_session`` or ``cur_score_v1`` that belong to a participant, with the unit."""
+    """The rows of ``cur_journey``, ``cur_session`` or ``cur_score_v1`` that belong to a participant, with the unit.
+
+    The tables of ``publish_layers`` are bucketed by owner, so on those this shuffles nothing.
+    """
+    if isinstance(source, Published):
+        owned, owners = map(TableStore(spark, source).version, (table, "cur_participant"))
+        if owned and owners:
+            return bucketed_join(*owned.split(spark), owners.read(spark).select(PARTICIPANT, UNIT), PARTICIPANT)
     _, collections = CURATION[table]
     layer = open_layer(spark, source, shared=collections)
     rows = layer.table(table)
     return hot_key_join(rows, layer.participants.select(PARTICIPANT, UNIT), PARTICIPANT, rows.columns)
 
 
+def published_sessions_with_unit(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Run ``publish_layers``, and place every participant's sessions in their unit from the bucketed tables."""
+    target = target or new_folder(spark, "layers")
+    publish_layers(spark, source, target)
+    return facts_with_unit(spark, Published(target), "cur_session")
+
+
 def first_journey_access(spark: SparkSession, source: str) -> DataFrame:
     """Per participant and city, the sign-up and the earliest access to any journey."""
     layer = open_layer(spark, source, shared=["users"])

@@ -4,17 +4,27 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from caretrail.functions.measures import total
 from caretrail.operators import audits, cohort, exclusions, matching, profiling
-from caretrail.operators.curation import SCREENING_FIELDS, UNIT, UNIT_FIELDS, participant_units
-from caretrail.operators.layer import MARTS, USER_FIELDS
+from caretrail.operators.curation import (
+    JOURNEY_FIELDS,
+    SCREENING_FIELDS,
+    SESSION_FIELDS,
+    UNIT,
+    UNIT_FIELDS,
+    participant_units,
+)
+from caretrail.operators.layer import CURATED_TABLES, MARTS, USER_FIELDS, CuratedLayer
 from caretrail.operators.scores import current_scores
-from caretrail.plans.inputs import Published, curate, open_cohort, open_layer, shared_users
+from caretrail.plans.curated.publication import publish
+from caretrail.plans.inputs import Published, curate, merged_documents, open_cohort, open_layer, shared_users
 from caretrail.settings import AS_OF, CANDIDATE_CUTOFFS, COHORT_CUTOFF, SNAPSHOT_CUTOFF
 from caretrail.sources.documents import STORED_COLLECTIONS, read_stored
 from caretrail.sources.store import TableStore
-from caretrail.sources.tables import read_snapshot
-from caretrail.sources.workspace import materialize, new_folder
+from caretrail.sources.tables import literal_table, read_snapshot
+from caretrail.sources.workspace import materialize, new_folder, run_together
 
 # The payload paths that have been proposed as the sign-up date.
 SIGNUP_DATE_CANDIDATES = (
@@ -64,6 +74,47 @@ def reconcile_marts(spark: SparkSession, source: str, as_of: datetime = AS_OF, s
     return _verdict(audits.reconcile_marts(marts, layer), strict)
 
 
+def full_rebuild_audit(
+    spark: SparkSession,
+    source: str,
+    layers: str | None = None,
+    target: str | None = None,
+    as_of: datetime = AS_OF,
+    strict: bool = False,
+) -> DataFrame:
+    """Rebuild the nine tables with all changes made before ``as_of``, and count how the published ones differ.
+
+    ``layers`` is the target of ``publish_layers`` or ``incremental_refresh``, and is only read. Without it,
+    the stored state is published to a scratch folder, which shows what that state missed. ``target``
+    receives each table's unmatched rows. With ``strict``, any difference is then an error.
+    """
+    published = TableStore(spark, layers or new_folder(spark, "layers"))
+    if not layers:
+        publish(curate(spark, source, shared=["users", "journeys"]), published, as_of)
+    fields = {"users": USER_FIELDS, "journeys": JOURNEY_FIELDS, "sessions": SESSION_FIELDS}
+    merged = run_together(spark, lambda name: merged_documents(spark, source, name, fields[name], as_of), fields)
+    layer = CuratedLayer.from_documents(dict(zip(fields, merged, strict=True)).get)
+    rebuilt = {name: layer.table(name) for name in CURATED_TABLES} | layer.marts(as_of)
+
+    store = TableStore(spark, target or new_folder(spark, "rebuild-audit"))
+    sides = ("PUBLISHED", "REBUILT")
+    surpluses = [total(F.when(F.col("version") == side, F.col("copies"))).alias(side) for side in sides]
+    with store.transaction() as draft:
+
+        def compare(name: str) -> tuple:
+            stored = published.read(name)
+            unmatched = audits.unmatched_rows(*(rows.drop("inherited_limits_note") for rows in (stored, rebuilt[name])))
+            draft.replace(f"{name}_unmatched", unmatched, metrics=surpluses)
+            size, (stale, missing) = stored.count(), map(draft.staged.notes(f"{name}_unmatched").get, sides)
+            return name, size, size - stale + missing, stale, missing, stale == missing == 0
+
+        lines = run_together(spark, compare, rebuilt)
+    if strict and (differing := [name for name, *_, in_sync in lines if not in_sync]):
+        raise audits.ChecksFailed(f"A rebuild differs from the published {', '.join(differing)}")
+    counts = "published_rows long, rebuilt_rows long, only_published long, only_rebuilt long"
+    return literal_table(spark, lines, f"table_name string, {counts}, in_sync boolean")
+
+
 def check_domains(
     spark: SparkSession, source: str, cutoff: datetime = COHORT_CUTOFF, strict: bool = False
 ) -> DataFrame:

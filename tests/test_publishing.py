@@ -1,15 +1,23 @@
 """Jobs that keep tables: the full rebuild, the merge of change logs and the weekly history."""
 
+import random
+import re
+
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
+from caretrail.operators import leaks, skew
+from caretrail.operators.audits import ChecksFailed
 from caretrail.operators.layer import CURATED_TABLES, MARTS, CuratedLayer
 from caretrail.plans import catalog
-from caretrail.plans.curated.queries import publish_layers
+from caretrail.plans.cohort.queries import score_history
+from caretrail.plans.curated import publication
+from caretrail.plans.curated.queries import publication_checks, publish_layers
 from caretrail.plans.inputs import Published
-from caretrail.plans.marts.queries import mart_unit_monitoring, weekly_mart_backfill
+from caretrail.plans.marts.queries import facts_with_unit, mart_unit_monitoring, weekly_mart_backfill
+from caretrail.plans.quality.queries import full_rebuild_audit
 from caretrail.plans.raw.queries import changelog_merge
 from caretrail.settings import REPORTING_WEEKS
 from caretrail.sources.documents import read_changes, read_stored
@@ -21,13 +29,18 @@ from tests.support import (
     assert_same,
     by_definition,
     deletion,
+    deliver,
+    documents,
     keyed,
     rows_of,
+    rows_scanned,
     session,
     user,
     write_source,
 )
 
+AUDIT_COLUMNS = ("published_rows", "rebuilt_rows", "only_published", "only_rebuilt", "in_sync")
+
 
 @pytest.fixture(scope="module")
 def published(spark, awkward, tmp_path_factory) -> str:
@@ -63,7 +76,84 @@ def test_a_failed_rebuild_leaves_the_published_tables(spark, empty, published, t
     with pytest.raises(InterruptedError):
         publish_layers(spark, empty, published)
     assert {name: store.refreshed_at(name) for name in store.names()} == before
-    assert not store.read("cur_session").isEmpty()
+    assert spark.table("cur_session").count() == store.read("cur_session").count() > 0
+
+
+def test_the_gate_refuses_shrunken_tables_from_the_metrics_of_the_writes(spark, empty, published, monkeypatch):
+    store, write_checks = TableStore(spark, published), publication._write_checks
+    sessions = store.read("cur_session").count()
+
+    def check_without_reading(*arguments):
+        with monkeypatch.context() as patch:
+            patch.delattr(TableStore, "_open")
+            return write_checks(*arguments)
+
+    monkeypatch.setattr(publication, "_write_checks", check_without_reading)
+    with pytest.raises(ChecksFailed, match=f"cur_session_rows: observed 0, expected {sessions}"):
+        publish_layers(spark, empty, published, gate=publication.Gate(strict=True, max_shrink=0))
+    assert store.read("cur_session").count() == sessions
+    checks = rows_of(publication_checks(spark, Published(published)), "check_name", "refused", "observed", "passed")
+    assert [check[1:] for check in checks if check[0] == "cur_session_rows"] == [
+        (False, sessions, True), (False, sessions, True), (True, 0, False)
+    ]
+
+
+def test_the_gate_refuses_a_mean_off_the_scale_and_a_personal_value(spark, tmp_path):
+    # The address is made up.
+    odd = user("a", group="x@y.example", forms=[{"scores": [{"type": "PHQ", "score": 99}]}])
+    source, target = write_source(tmp_path / "raw", users_raw_latest=[odd]), str(tmp_path / "layers")
+    with pytest.raises(ChecksFailed) as refusal:
+        publish_layers(spark, source, target, gate=publication.Gate(strict=True, inspect=leaks.suspicious_columns))
+    assert re.findall(r"(\w+):", str(refusal.value)) == ["units_off_scale", "cur_participant_personal_columns"]
+    assert TableStore(spark, target).names() == []
+
+
+def test_one_history_is_read_from_one_bucket(spark, awkward, published):
+    expected = by_definition(awkward, "score_history")
+    owner = max(expected["participant_id"].drop_null().to_pylist())
+    own = expected.filter(pc.field("participant_id") == owner)
+    assert_same(score_history(spark, Published(published), [owner]), own)
+    scores = spark.table("cur_score_d2")
+    fetched = scores.where(F.col("participant_id") == owner)
+    assert len(fetched.collect()) <= rows_scanned(fetched) < scores.count() / 2
+
+
+def test_ordinary_owners_join_without_a_shuffle_and_a_shared_account_is_split(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_PIECE", 50)
+    owners = ["shared", *(f"p{number}" for number in range(40))]
+    sessions = [session(owner, 1) for owner in [*owners, "stranger"]] + [session("shared", n) for n in range(2, 200)]
+    source = write_source(tmp_path / "raw", users_raw_latest=list(map(user, owners)), sessions_raw_latest=sessions)
+    publish_layers(spark, source, str(tmp_path), database="by_owner")
+    placed = facts_with_unit(spark, Published(tmp_path), "cur_session")
+    assert_same(placed, by_definition(source, "published_sessions_with_unit"))
+    plan = placed._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and not re.search(r"\bExchange", plan)
+    tasks = placed.where(F.col("participant_master_id") == "shared").groupBy(F.spark_partition_id()).count()
+    assert max(row["count"] for row in tasks.collect()) < 100
+    joined = "by_owner.cur_session AS s JOIN by_owner.cur_participant USING (participant_master_id)"
+    in_sql = spark.sql(f"SELECT /*+ MERGE(s) */ * FROM {joined}")
+    assert "Exchange" not in in_sql._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_rebuild_shows_the_rows_that_late_changes_alter(spark, tmp_path):
+    twins = [session("a", 1) | {"document_name": f"copy{number}"} for number in range(3)]
+    source = write_source(tmp_path / "raw", users_raw_latest=[user("a")], sessions_raw_latest=twins)
+    late = [deletion(twins[0], "2026-04-25"), again(twins[1], "2026-04-25") | {"document_id": "renamed"}]
+    deliver(source, "sessions_raw_changelog", [*late, deletion(twins[2], "2026-04-26")])
+    audit = keyed(full_rebuild_audit(spark, source, target=str(tmp_path)), "table_name", *AUDIT_COLUMNS)
+    assert audit.pop("cur_session") == (3, 2, 2, 1, False)
+    assert len(audit) == 8 and all(line == (line[0], line[0], 0, 0, True) for line in audit.values())
+    unmatched = spark.read.parquet(str(tmp_path / "cur_session_unmatched"))
+    assert keyed(unmatched, "version", "session_document_id", "copies") == {
+        "PUBLISHED": ("s1", 2), "REBUILT": ("renamed", 1)
+    }
+
+
+def test_a_strict_rebuild_audit_fails_and_leaves_the_published_tables(spark, awkward, published):
+    stamp = TableStore(spark, published).refreshed_at("cur_session")
+    with pytest.raises(ChecksFailed, match="cur_session"):
+        full_rebuild_audit(spark, awkward, published, strict=True)
+    assert TableStore(spark, published).refreshed_at("cur_session") == stamp
 
 
 def test_the_marts_count_overdue_sessions_of_a_published_layer(spark, tmp_path):
@@ -94,12 +184,35 @@ def test_merging_in_batches_and_twice_gives_the_same_documents(spark, awkward, t
         seed_state(draft, "journeys", read_stored(spark, awkward, "journeys"), buckets=3)
     for batch in (log.where(F.col("event_id") >= "8"), log.where(F.col("event_id") < "8"), log):
         with store.transaction() as draft:
-            winners, _ = merge_changes(draft, "journeys", batch, buckets=3)
+            winners = merge_changes(draft, "journeys", batch, buckets=3).winners
     assert winners.isEmpty()
     expected = by_definition(awkward, "changelog_merge").filter(pc.field("collection") == "journeys")
     assert_same(current_documents(store, "journeys"), expected.drop_columns("collection"))
 
 
+def test_a_batch_of_recent_documents_rewrites_as_much_under_ten_times_the_state(spark, tmp_path, record_property):
+    draw = random.Random(1)
+
+    def notes(owner: str, count: int, days: list[str]) -> list[dict]:
+        return [again(session(owner, n, note=draw.randbytes(100).hex()), draw.choice(days)) for n in range(count)]
+
+    recent, batch, sizes = notes("recent", 1000, ["2026-04-22"]), notes("recent", 1000, ["2026-04-28"]), []
+    for old in (3_000, 30_000):
+        store = TableStore(spark, str(tmp_path / str(old)))
+        stored = notes("old", old, ["2026-01-05", "2026-02-10", "2026-04-19"]) + recent
+        with store.transaction() as draft:
+            seed_state(draft, "sessions", documents(spark, *stored), buckets=2)
+        before = {path: path.stat().st_size for path in tmp_path.glob(f"{old}/sessions_state/*/*.parquet")}
+        with store.transaction() as draft:
+            merge_changes(draft, "sessions", documents(spark, *batch), buckets=2)
+        written = set(tmp_path.glob(f"{old}/sessions_state/*/*.parquet")) - set(before)
+        sizes.append((sum(before.values()), sum(path.stat().st_size for path in written)))
+        assert current_documents(store, "sessions").count() == old + 1000
+    (small_state, small_rewrite), (large_state, large_rewrite) = sizes
+    assert large_state > 7 * small_state and 0 < large_rewrite == pytest.approx(small_rewrite, rel=0.05)
+    record_property("state bytes, rewritten bytes", sizes)
+
+
 def test_weeks_can_be_filed_in_any_order_and_rebuilt_alone(spark, awkward, tmp_path):
     def folders() -> list[list[str]]:
         weeks = sorted((tmp_path / "mart_project_management").glob("period_end_date=*"))
