@@ -1,18 +1,27 @@
 """Jobs that handle personal data and let none of it through."""
 
-from datetime import datetime
+from collections.abc import Mapping
+from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from caretrail.operators import matching, privacy
-from caretrail.plans.inputs import open_cohort
-from caretrail.settings import COHORT_CUTOFF, MIN_CELL_SIZE
-from caretrail.sources.documents import read_stored
+from caretrail.functions.times import instant
+from caretrail.operators import access, erasure, matching, privacy
+from caretrail.operators.layer import CURATED_TABLES
+from caretrail.operators.leaks import KnownValues
+from caretrail.operators.reshape import fingerprint, side_by_side, stack_labelled
+from caretrail.operators.skew import lookup_join, without_keys
+from caretrail.plans.inputs import all_changes, open_cohort
+from caretrail.plans.reports.offers import offered_tables
+from caretrail.settings import AS_OF, COHORT_CUTOFF, MIN_CELL_SIZE
+from caretrail.sources import files
+from caretrail.sources.documents import LOGGED_COLLECTIONS, STORED_COLLECTIONS, read_changes, read_stored
 from caretrail.sources.exports import ExportFolder
-from caretrail.sources.store import TableStore
-from caretrail.sources.tables import read_snapshot
-from caretrail.sources.workspace import new_folder
+from caretrail.sources.store import BUCKET, TableStore
+from caretrail.sources.tables import literal_table, read_snapshot
+from caretrail.sources.workspace import new_folder, run_together, stage
 
 
 def pii_segregation(
@@ -25,8 +34,7 @@ def pii_segregation(
     the shared scratch folder: without ``restricted``, they get a new folder in the session's warehouse.
     Versions that a rerun replaces move to ``<restricted>/_history``, which needs its own retention policy.
     """
-    restricted = restricted or f"{spark.conf.get('spark.sql.warehouse.dir')}/restricted/{uuid4().hex}"
-    vault, analytics = TableStore(spark, restricted), TableStore(spark, target or new_folder(spark, "analytic"))
+    vault, analytics = _open_vault(spark, restricted), TableStore(spark, target or new_folder(spark, "analytic"))
     if f"{vault.root}/".startswith(f"{analytics.root}/"):
         raise ValueError("The restricted folder must lie outside the analytic target")
     tables = privacy.segregate_personal_data(read_stored(spark, source, "users"), secret)
@@ -37,6 +45,105 @@ def pii_segregation(
     return analytics.read("participant_keys")
 
 
+def _open_vault(spark: SparkSession, restricted: str | None) -> TableStore:
+    return TableStore(spark, restricted or f"{spark.conf.get('spark.sql.warehouse.dir')}/restricted/{uuid4().hex}")
+
+
+def pii_access_log(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    restricted: str | None = None,
+    secret: str = "",
+    requests: DataFrame | None = None,
+    policy: DataFrame | None = None,
+) -> DataFrame:
+    """Log every request for personal data in ``target``, release the granted values, and return the whole log.
+
+    The values come from the tables of ``pii_segregation``, which is run first, and go to ``released_values``
+    in ``restricted``. ``requests`` and ``policy`` are tables as ``operators.access`` describes them; by
+    default, the requests that new notifications and feedback imply, and its own policy.
+    """
+    vault, log = _open_vault(spark, restricted), TableStore(spark, target or new_folder(spark, "access-log"))
+    subjects = pii_segregation(spark, source, log.root, vault.root, secret)
+    if requests is None:
+        messages = (read_changes(spark, source, name) for name in ("notifications", "patient_feedback"))
+        requests = access.message_requests(*messages)
+    if policy is None:
+        policy = literal_table(spark, access.DEFAULT_POLICY, access.POLICY_COLUMNS)
+    access.log_requests(requests, policy, subjects, log)
+    access.release_values(log, vault)
+    return log.read(access.LOG)
+
+
+def pii_leak_audit(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    as_of: datetime = AS_OF,
+    cutoff: datetime = COHORT_CUTOFF,
+    tables: Mapping[str, DataFrame] | None = None,
+) -> DataFrame:
+    """Per table and text column, the cells with an e-mail address or with a user's name, tax number or phone number.
+
+    ``tables`` are by default all that are published or offered for export. The counts, and no value found,
+    are appended to ``pii_leak_audit`` in ``target``. To refuse a table that fails, give
+    ``KnownValues.leaking_columns`` to an ``ExportFolder`` or to the ``Gate`` of ``publish_layers``.
+    """
+    if not tables:
+        layer, offers = offered_tables(spark, source, as_of, cutoff)
+        tables = {name: layer.table(name) for name in CURATED_TABLES} | layer.marts(as_of) | offers
+    findings = KnownValues(read_stored(spark, source, "users")).audit(tables)
+    store = TableStore(spark, target or new_folder(spark, "leak-audit"))
+    with store.transaction() as draft:
+        draft.append("pii_leak_audit", findings.withColumn("audited_at", instant(datetime.now(UTC))))
+    return store.read_partitions("pii_leak_audit", [draft.run]).drop("audited_at", BUCKET)
+
+
+def deleted_account_purge(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Copy the tables about people to ``target`` without what deleted accounts left behind, and count what went.
+
+    The copies keep their names and columns, so ``target`` can serve as a source. It also receives
+    ``erased_ids``. Since the library deletes nothing, a target belongs to one set of removals: it can be
+    rerun, but once there is more to remove, its earlier versions would hold that, and it is refused.
+    """
+    erased = stage(erasure.erased_ids(all_changes(spark, source, "users")), "erased-ids")
+
+    def documents(name: str) -> DataFrame:
+        return stage(erasure.documents_naming(name, all_changes(spark, source, name), erased), "erased-documents")
+
+    named = dict(zip(LOGGED_COLLECTIONS, run_together(spark, documents, LOGGED_COLLECTIONS), strict=True))
+    attempts = lookup_join(spark.read.parquet(f"{source}/flow_attempts.parquet"), erased, "user_id", ["attempt_id"])
+    removals = {
+        **{f"{name}_raw_latest": named[name] for name in STORED_COLLECTIONS},
+        **{f"{name}_raw_changelog": named[name] for name in LOGGED_COLLECTIONS},
+        "flat_snapshot": erased,
+        "flow_attempts": erased,
+        "flow_responses": stage(attempts.select("attempt_id"), "erased-attempts"),
+    }
+    store, purge = TableStore(spark, target or new_folder(spark, "purged")), fingerprint(*removals.values())
+    is_foreign = any(name[0] != "." for name in files.list_names(spark, store.root))
+    if (is_foreign and not files.exists(spark, f"{store.root}/_purge")) or store.setting("purge", purge) != purge:
+        raise ValueError(f"{store.root} may hold rows that are to be removed; purge into a new folder")
+
+    originals = {name: spark.read.parquet(f"{source}/{name}.parquet") for name in removals}
+    with store.transaction() as draft:
+
+        def copy(name: str) -> None:
+            draft.replace(f"{name}.parquet", without_keys(originals[name], removals[name], originals[name].columns))
+
+        run_together(spark, copy, removals)
+        draft.replace("erased_ids", erased)
+
+    def sizes(name: str) -> DataFrame:
+        versions = {"rows_before": originals[name], "rows_after": store.read(f"{name}.parquet")}
+        return side_by_side(*(rows.agg(F.count("*").alias(label)) for label, rows in versions.items()))
+
+    removed = (F.col("rows_before") - F.col("rows_after")).alias("rows_removed")
+    counted = stack_labelled("table_name", {name: sizes(name) for name in removals})
+    return counted.select("table_name", "rows_before", removed, "rows_after")
+
+
 def mask_contact_emails(spark: SparkSession, source: str) -> DataFrame:
     """The e-mail addresses of the flat snapshot, masked so that staff may see them."""
     return privacy.mask_contact_emails(read_snapshot(spark, f"{source}/flat_snapshot.parquet"))
