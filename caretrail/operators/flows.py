@@ -13,12 +13,13 @@ these apart. Each item gets one outcome:
 
 ``response_paths`` traces item responses along tables of templates and rules. ``participant_paths`` traces
 what the user and session documents hold, which is coarser: whole scales instead of their items.
+``path_steps`` lists only the items that an attempt really passed, up to the one at which it stopped.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caretrail.functions.measures import percent
@@ -34,7 +35,7 @@ from caretrail.sources.workspace import materialize
 
 FLOW_FIELDS = ("org_id", "city", "form_answers", "baselines")
 
-# Beyond the order of every item: where a rule without a target leads.
+# Beyond the position of every item: where a rule without a target leads.
 _END = 2**63 - 1
 
 
@@ -54,6 +55,58 @@ ASSESSMENT_TEMPLATE = (
 BASELINE_TEMPLATE = tuple(map(Question, ("schooling", *BASELINE_VARIABLES)))
 
 
+def path_steps(attempts: DataFrame, responses: DataFrame, items: DataFrame, rules: DataFrame) -> DataFrame:
+    """One row per attempt and item on its path, with its answer. The inputs are those of ``response_paths``.
+
+    An item is ANSWERED or SKIPPED, except that the first required one after the path's last answer is
+    STOPPED and ends the path. An attempt is walked inside one row, which is no larger than its template.
+    """
+    answers, items = responses.where(F.col("response_status") == "VALID"), _in_template_order(items)
+    template = items.select("template_id", "item_id", "item_order", "is_required")
+    entry = F.struct("item_order", "item_id", "is_required", "response_value", "resume_at")
+    laid_out = (
+        lookup_join(attempts, template, "template_id", ["attempt_id"])
+        .join(answers.select("attempt_id", "item_id", "response_value"), ["attempt_id", "item_id"], "left")
+        .join(_jumps(attempts, answers, items, rules), ["attempt_id", "item_id"], "left")
+        .groupBy("attempt_id", PARTICIPANT, "template_id")
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    )
+
+    def visit(path: Column, item: Column) -> Column:
+        is_passed_over = item["item_order"] < F.get(path, F.size(path) - 1)["resume_at"]
+        return F.when(is_passed_over, path).otherwise(F.array_append(path, item))
+
+    def orders(condition: Callable[[Column], Column]) -> Column:
+        return F.filter("path", condition)["item_order"]
+
+    last_answer = F.zeroifnull(F.array_max(orders(lambda item: item["response_value"].isNotNull())))
+    stop = F.array_min(orders(lambda item: item["is_required"] & (item["item_order"] > F.col("last_answer"))))
+    is_stop = F.col("step.item_order") == F.col("stop")
+    status = F.when(F.isnotnull("step.response_value"), "ANSWERED").when(is_stop, "STOPPED")
+    return (
+        laid_out.withColumn("path", F.aggregate("entries", F.slice("entries", 1, 0), visit))
+        .withColumn("last_answer", last_answer)
+        .withColumn("stop", F.coalesce(stop, F.lit(_END)))
+        .select("*", F.posexplode("path").alias("index", "step"))
+        .where(F.col("step.item_order") <= F.col("stop"))
+        .select(
+            "attempt_id",
+            PARTICIPANT,
+            "template_id",
+            (F.col("index").cast("long") + 1).alias("step_number"),
+            "step.item_id",
+            "step.response_value",
+            status.otherwise("SKIPPED").alias("item_status"),
+        )
+    )
+
+
+def _in_template_order(items: DataFrame) -> DataFrame:
+    """The items with ``item_order`` counted from 1 in each template, ties going to the smaller id."""
+    order = F.row_number().over(Window.partitionBy("template_id").orderBy("item_order", "item_id"))
+    return materialize(items.withColumn("item_order", order.cast("long")))
+
+
 def response_paths(attempts: DataFrame, responses: DataFrame, items: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per attempt and item of its template, with its outcome.
 
@@ -61,7 +114,7 @@ def response_paths(attempts: DataFrame, responses: DataFrame, items: DataFrame,
     and ``items`` and ``rules`` have the columns of ``meta_item`` and ``meta_branch_rule``. Only a valid
     response is an answer. An attempt is finished if no required item on its path follows its last answer.
     """
-    answers = responses.where(F.col("response_status") == "VALID")
+    answers, items = responses.where(F.col("response_status") == "VALID"), _in_template_order(items)
     kind = F.col("template_kind")
     version = F.concat(F.lit("v"), "template_version")
     template = items.select(
@@ -130,30 +183,32 @@ def _jumps(attempts: DataFrame, answers: DataFrame, items: DataFrame, rules: Dat
             "item_id",
             "based_item_id",
             "match_values",
-            (tested["template_id"] == own["template_id"]).alias("is_local"),
+            tested["template_id"].alias("tested_template"),
             F.coalesce(target["item_order"], F.lit(_END)).alias("resume_at"),
         )
     )
     tests = lookup_join(attempts, usable, "template_id", ["attempt_id"])
-    given = answers.withColumnRenamed("item_id", "based_item_id").select(
-        PARTICIPANT, "attempt_id", "based_item_id", "responded_at", "response_id", "response_value"
-    )
-    local = tests.where(F.col("is_local")).join(given, [PARTICIPANT, "attempt_id", "based_item_id"])
-
-    # A rule on an item of another template tests the participant's last answer before the attempt was opened.
-    foreign_items = usable.where(~F.col("is_local")).select("based_item_id").distinct()
-    earlier = lookup_join(given, foreign_items, "based_item_id", ["attempt_id"]).dropna(subset="responded_at")
-    line = tests.where(~F.col("is_local")).unionByName(earlier, allowMissingColumns=True)
-    answer = F.when(F.isnotnull("response_id"), F.struct("responded_at", "response_id", "response_value"))
+    is_local = F.col("tested_template") == F.col("template_id")
+    local = tests.where(is_local).withColumn("tested_attempt", F.col("attempt_id"))
+
+    # A rule on another template's item tests the participant's last attempt of that template that was
+    # opened strictly earlier. On their common time line, a test therefore precedes an attempt of the same instant.
+    foreign_templates = usable.where(~is_local).select("tested_template").distinct()
+    earlier = attempts.withColumnRenamed("template_id", "tested_template")
+    earlier = lookup_join(earlier, foreign_templates, "tested_template", ["attempt_id"])
     foreign = over_sequence(
-        line.withColumn("at", F.coalesce("opened_at", "responded_at")),
-        [PARTICIPANT, "based_item_id"],
-        ["at", "rule_id", "attempt_id"],
-        latest=greatest_before(answer),
+        tests.where(~is_local).unionByName(earlier, allowMissingColumns=True).dropna(subset="opened_at"),
+        [PARTICIPANT, "tested_template"],
+        ["opened_at", F.asc_nulls_last("rule_id"), "attempt_id"],
+        latest=greatest_before(F.when(F.isnull("rule_id"), F.struct("opened_at", "attempt_id"))),
+    )
+    foreign = foreign.dropna(subset=["rule_id", "latest"]).withColumn("tested_attempt", F.col("latest.attempt_id"))
+    given = answers.select(
+        F.col("attempt_id").alias("tested_attempt"), F.col("item_id").alias("based_item_id"), "response_value"
     )
-    foreign = foreign.dropna(subset="rule_id").withColumn("response_value", F.col("latest.response_value"))
     return (
         local.unionByName(foreign.select(*local.columns))
+        .join(given, ["tested_attempt", "based_item_id"])
         .where(F.array_contains("match_values", F.col("response_value")))
         .groupBy("attempt_id", "item_id")
         .agg(F.min_by("resume_at", "rule_id").alias("resume_at"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from caretrail.functions.paths import owner_from_path
 from caretrail.functions.text import blank_to, lower_label
-from caretrail.functions.times import from_date_text, hours_between
+from caretrail.functions.times import SECONDS_PER_DAY, from_date_text, hours_between, utc_week
 from caretrail.functions.vocabularies import JOURNEY_STATUS, RISK, unit_key
 from caretrail.operators.changelog import CHANGE_KEY, CHANGE_ORDER, DOCUMENT, is_deletion
 from caretrail.operators.clinical import score_change
@@ -17,6 +17,9 @@ from caretrail.sources.payloads import JOURNEY, USER
 
 TIMELINE_FIELDS = ("org_id", "city", "created_at", "forms")
 
+TRACKS = ["CLINICAL", "OPERATIONAL"]
+CLINICAL_EVENTS = ("SCORE", "SRAP")
+
 
 def session_completions(session_documents: DataFrame) -> DataFrame:
     """Completed sessions with the time in their date text; ``time_source`` says which form it had."""
@@ -46,46 +49,101 @@ def participant_timeline(
     ``notifications`` and ``feedback`` are current documents as ``messaging`` gives them. ``users``
     is read twice, so it is best parsed beforehand to the ``TIMELINE_FIELDS``.
     """
+    events = document_events(users, session_documents, notifications, feedback)
+    return numbered_timeline(participant_documents(users), events).drop(UNIT)
+
 
-    def events(rows: DataFrame, event_type: str, owner: str, time: str, **details: Column) -> DataFrame:
-        return rows.select(
-            F.col(owner).alias(PARTICIPANT),
-            F.lit("CLINICAL" if event_type == "SCORE" else "OPERATIONAL").alias("track"),
-            F.col(time).alias("event_time"),
-            F.lit(event_type).alias("event_type"),
-            *(detail.alias(name) for name, detail in details.items()),
-        )
-
-    # Equal events are told apart by their document, so that a burst of them can be split between tasks.
-    origin = F.xxhash64(DOCUMENT)
+def document_events(
+    users: DataFrame,
+    session_documents: DataFrame,
+    notifications: DataFrame,
+    feedback: DataFrame,
+    feedback_type: Column | str = "FEEDBACK",
+) -> DataFrame:
+    """The scores, sign-ups, completions and messages that the documents themselves record."""
     kind = blank_to(lower_label("type_text"), None)
-    scored = {"detail": F.col("instrument"), "value": F.col("score"), "vouches": F.lit(True)}
-    completed = {"detail": F.col("journey_id"), "value": F.col("session_number").cast("double"), "origin": origin}
-    # An undated row heads each participant's track and vouches for the events after it. This drops the
-    # events of other owners without a join, in which the busiest account would fill one task.
-    signups = participant_documents(users, "created_at").withColumn(
-        "time", F.explode(F.array(F.lit(None), "created_at"))
+    completions = session_completions(session_documents)
+    return stack_sources(
+        _events(score_change(users), "SCORE", "assessed_at", "instrument", "score"),
+        _events(participant_documents(users, "created_at"), "SIGNUP", "created_at"),
+        _events(completions, "SESSION_COMPLETED", "completed_at", "journey_id", "session_number"),
+        _events(notifications.withColumnRenamed("user_id", PARTICIPANT), "NOTIFICATION", "created_at", kind),
+        _events(feedback.withColumnRenamed("user_id", PARTICIPANT), feedback_type, "created_at", kind),
+    )
+
+
+def contact_type() -> Column:
+    """The event type of a piece of feedback: a request for help, a contact with the chatbot, or neither."""
+    return (
+        F.when(lower_label("type_text") == "help_request", "HELP_REQUEST")
+        .when(lower_label("source_text") == "chatbot", "CHATBOT")
+        .otherwise("FEEDBACK")
     )
-    everything = stack_sources(
-        events(score_change(users), "SCORE", PARTICIPANT, "assessed_at", **scored),
-        events(signups, "SIGNUP", PARTICIPANT, "time", vouches=F.lit(True)),
-        events(session_completions(session_documents), "SESSION_COMPLETED", PARTICIPANT, "completed_at", **completed),
-        events(notifications, "NOTIFICATION", "user_id", "created_at", detail=kind, origin=origin),
-        events(feedback, "FEEDBACK", "user_id", "created_at", detail=kind, origin=origin),
+
+
+def care_events(
+    item_scores: DataFrame, protocols: DataFrame, tasks: DataFrame, timeliness: DataFrame, journey_alerts: DataFrame
+) -> DataFrame:
+    """The events that are derived: scores from items, suicide-risk assessments, daily tasks, delays and abandonment."""
+    midnight = F.timestamp_seconds(F.unix_date("task_date").cast("long") * SECONDS_PER_DAY)
+    settled = tasks.where(F.col("task_status") != "PENDING")
+    delayed = timeliness.where(F.col("timeliness_status").isin("LATE", "OVERDUE"))
+    return stack_sources(
+        _events(item_scores.dropna(subset="assessment_number"), "SCORE", "assessed_at", "instrument", "score"),
+        _events(protocols, "SRAP", "assessed_at", "protocol_status", "stage"),
+        _events(settled, "DAILY_TASK", F.coalesce("first_response_at", midnight), "task_status", "session_number"),
+        _events(delayed, "SESSION_DELAY", "due_at", "journey_id", "session_number"),
+        _events(journey_alerts.where(F.col("alert_type") == "ABANDONED"), "ABANDONMENT", "last_seen", "journey_id"),
     )
+
+
+def numbered_timeline(participants: DataFrame, events: DataFrame) -> DataFrame:
+    """The participants' dated events with their unit, numbered along each of the ``TRACKS``.
+
+    An undated row heads each participant's track and hands the unit to the events after it. This drops the
+    events of other owners without a join, in which the busiest account would fill one task.
+    """
     is_dated = F.isnotnull("event_time")
+    heads = participants.select(PARTICIPANT, F.col(UNIT).alias("own_unit"), F.explode(F.lit(TRACKS)).alias("track"))
+    track = F.when(F.col("event_type").isin(*CLINICAL_EVENTS), TRACKS[0]).otherwise(TRACKS[1])
     numbered = over_sequence(
-        everything,
+        stack_sources(events.where(is_dated).withColumn("track", track), heads),
         [PARTICIPANT, "track"],
         ["event_time", "event_type", F.asc_nulls_last("detail"), F.asc_nulls_last("value"), "origin"],
         event_number=running_count(is_dated),
-        vouched=greatest_before(F.col("vouches")),
+        **{UNIT: greatest_before(F.col("own_unit"))},
     )
-    return numbered.where(is_dated & F.coalesce("vouches", "vouched")).select(
-        PARTICIPANT, "track", "event_number", "event_time", "event_type", "detail", "value"
+    return numbered.where(is_dated & F.isnotnull(UNIT)).select(
+        PARTICIPANT, UNIT, "track", "event_number", "event_time", "event_type", "detail", "value"
     )
 
 
+def weekly_events(timeline: DataFrame) -> DataFrame:
+    """Events and distinct participants per unit, event type and week."""
+    per_person = timeline.groupBy(UNIT, "event_type", utc_week("event_time").alias("event_week"), PARTICIPANT).count()
+    per_week = per_person.groupBy(UNIT, "event_type", "event_week")
+    return per_week.agg(F.sum("count").alias("events"), F.count("*").alias("participants"))
+
+
+def _events(
+    rows: DataFrame,
+    event_type: Column | str,
+    time: Column | str,
+    detail: Column | str | None = None,
+    value: str | None = None,
+) -> DataFrame:
+    # Equal events are told apart by their origin, so that a burst of them can be split between tasks.
+    origin = F.xxhash64(PARTICIPANT, *(name for name in (DOCUMENT, "attempt_id") if name in rows.columns))
+    return rows.select(
+        PARTICIPANT,
+        time,
+        F.lit(event_type),
+        F.lit(None).cast("string") if detail is None else detail,
+        (F.col(value) if value else F.lit(None)).cast("double"),
+        origin,
+    ).toDF(PARTICIPANT, "event_time", "event_type", "detail", "value", "origin")
+
+
 def participant_history(stored: DataFrame, log: DataFrame) -> DataFrame:
     """The versions of each account's unit and risk level, with the interval in which each held."""
     tagged = stored.withColumn("is_stored", F.lit(True)).unionByName(log.withColumn("is_stored", F.lit(False)))

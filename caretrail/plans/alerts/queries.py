@@ -1,4 +1,4 @@
-"""Session timeliness, gaps in care and the table of all alerts, on the stored state plus the change logs."""
+"""Session timeliness, gaps in care, all alerts and their treatment, on the stored state plus the change logs."""
 
 from datetime import datetime
 from typing import NamedTuple
@@ -9,26 +9,21 @@ from pyspark.sql import functions as F
 from caretrail.functions.text import blank_to, lower_label, says_true, strip
 from caretrail.functions.times import MICROS_PER_HOUR, days_between, instant, utc_date
 from caretrail.functions.vocabularies import UNKNOWN_JOURNEY
-from caretrail.operators import clinical, engagement
-from caretrail.operators.changelog import (
-    CHANGE_ORDER,
-    DOCUMENT,
-    change_version,
-    is_deletion,
-    live_documents,
-    one_per_id,
-)
+from caretrail.operators import clinical, engagement, treatment
+from caretrail.operators.changelog import CHANGE_ORDER, DOCUMENT, change_version, is_deletion
 from caretrail.operators.curation import JOURNEY_KEY, PARTICIPANT, UNIT, cur_journey, participant_documents
 from caretrail.operators.exclusions import filter_valid_keys
 from caretrail.operators.facts import is_active
 from caretrail.operators.flatten import with_fields
 from caretrail.operators.messaging import current_feedback
-from caretrail.operators.reshape import greatest_per_key, stack_sources
+from caretrail.operators.reshape import fingerprint, greatest_per_key, stack_sources
 from caretrail.operators.skew import hot_key_join, lookup_join
+from caretrail.plans.inputs import all_changes, merged_documents
 from caretrail.settings import GRACE_HOURS, IDLE_DAYS, REFRESH_AS_OF
 from caretrail.sources.documents import read_changes, read_stored
-from caretrail.sources.payloads import JOURNEY, SESSION, USER
+from caretrail.sources.payloads import JOURNEY, SESSION
 from caretrail.sources.store import TableStore
+from caretrail.sources.tables import literal_table
 from caretrail.sources.workspace import materialize, new_folder, run_together
 
 
@@ -40,23 +35,9 @@ class CareLimits(NamedTuple):
     help_days: float = 2
 
 
-def _all_changes(spark: SparkSession, source: str, collection: str) -> DataFrame:
-    """A collection's stored rows and logged changes. ``is_stored`` settles a full tie for the stored row."""
-    stored = read_stored(spark, source, collection).withColumn("is_stored", F.lit(True))
-    return stored.unionByName(read_changes(spark, source, collection).withColumn("is_stored", F.lit(False)))
-
-
 def _current_users_and_journeys(spark: SparkSession, source: str) -> list[DataFrame]:
-    """Both collections after all changes, parsed first so that no payload is shuffled or kept."""
-    wanted = {"users": (USER, ["org_id", "city", "created_at", "forms"]), "journeys": (JOURNEY, list(JOURNEY))}
-
-    def merge(collection: str) -> DataFrame:
-        schema, fields = wanted[collection]
-        changes = with_fields(_all_changes(spark, source, collection), schema, *fields).drop("json_data", "old_data")
-        current = live_documents(greatest_per_key(changes, [DOCUMENT], [*CHANGE_ORDER, "is_stored"]))
-        return materialize(one_per_id(current) if collection == "users" else current)
-
-    return run_together(spark, merge, wanted)
+    fields = {"users": ["org_id", "city", "created_at", "forms"], "journeys": list(JOURNEY)}
+    return run_together(spark, lambda name: merged_documents(spark, source, name, fields[name]), fields)
 
 
 def _hours_after(moment: Column | str, hours: float) -> Column:
@@ -74,7 +55,7 @@ def session_timeliness(
     """
     fields = ("owner_param", "journey_param", "session_number", "completed_text", "steps")
     is_completed = says_true("completed_text")
-    parsed = with_fields(_all_changes(spark, source, "sessions"), SESSION, *fields).select(
+    parsed = with_fields(all_changes(spark, source, "sessions"), SESSION, *fields).select(
         DOCUMENT,
         *CHANGE_ORDER,
         "is_stored",
@@ -272,3 +253,46 @@ def mart_alerts(
         )
         draft.replace_all({"alert_history": history, "alert_counts": counts})
     return store.read("mart_alerts")
+
+
+def alert_treatment_trail(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    as_of: datetime = REFRESH_AS_OF,
+    limits: CareLimits = CareLimits(),
+    routes: DataFrame | None = None,
+    actions: DataFrame | None = None,
+) -> DataFrame:
+    """Route every alert of ``mart_alerts``, apply the staff's actions, and return each alert's current status.
+
+    ``routes`` and ``actions`` are tables as ``operators.treatment`` describes them; by default, its own routes
+    and the steps of the notifications. Actions of earlier runs in ``target`` still count, each once.
+    ``target`` receives ``alert_treatment``, whose ``rule_version`` is a digest of the rules, limits and routes,
+    ``alert_trail``, and ``unmatched_actions``. No table holds a personal field.
+    """
+    store = TableStore(spark, target or new_folder(spark, "alert-treatment"))
+    alerts = mart_alerts(spark, source, store.root, as_of, limits)
+    if routes is None:
+        routes = literal_table(spark, treatment.DEFAULT_ROUTES, treatment.ROUTE_COLUMNS)
+    if actions is None:
+        actions = treatment.notification_actions(read_changes(spark, source, "notifications"))
+    rules = spark.read.parquet(f"{source}/cfg_worsening_rules.parquet")
+    rule_version = fingerprint(rules, routes, literal_table(spark, [(repr(limits),)], "limits string"))
+
+    with store.transaction() as draft:
+        earlier = [store.read(name) for name in ("alert_trail", "unmatched_actions") if name in store]
+        known = stack_sources(actions, *(rows.withColumnRenamed("status_after", "status") for rows in earlier))
+        matched = treatment.match_actions(alerts, known)
+        trail = matched.where(F.isnull("reason")).withColumn("status_after", F.col("status")).drop("status", "reason")
+        trail = draft.replace("alert_trail", trail).withColumnRenamed("status_after", "status")
+        treated = treatment.with_status(treatment.route_alerts(alerts, routes), trail)
+        draft.replace_all(
+            {
+                "alert_treatment": treated.withColumn("rule_version", F.lit(rule_version)),
+                "unmatched_actions": matched.dropna(subset="reason").select(*treatment.ACTION_COLUMNS, "reason"),
+            }
+        )
+    described = ("alert_domain", PARTICIPANT, UNIT, "alert_priority", "event_at")
+    handled = ("route", "alert_status", "actions", "first_action_at", "last_action_at")
+    return store.read("alert_treatment").select(*treatment.ALERT_KEY, *described, *handled)

@@ -1,5 +1,6 @@
-"""From item responses to instrument scores, daily-task adherence, paths through forms and the clinical mart."""
+"""From item responses to instrument scores, daily-task adherence, paths through forms and the marts per person."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,16 +10,26 @@ from caretrail.functions.bands import INSOMNIA, SEVERITY
 from caretrail.functions.casts import to_integer
 from caretrail.functions.text import blank_to, says_true, strip
 from caretrail.functions.times import from_date_text, instant, utc_date
-from caretrail.operators import clinical, flows
+from caretrail.operators import clinical, engagement, flows, messaging, protocol, timelines
 from caretrail.operators.changelog import DOCUMENT
-from caretrail.operators.curation import PARTICIPANT, SCREENING_FIELDS, UNIT, cur_session, participant_documents
+from caretrail.operators.curation import (
+    JOURNEY_FIELDS,
+    PARTICIPANT,
+    SCREENING_FIELDS,
+    SESSION_FIELDS,
+    UNIT,
+    cur_session,
+    participant_documents,
+    participant_units,
+)
 from caretrail.operators.ordering import first_before, over_sequence, previous, row_number
 from caretrail.operators.skew import hot_key_join, lookup_join
-from caretrail.plans.inputs import read_participants, shared_users
-from caretrail.settings import AS_OF
-from caretrail.sources.documents import read_stored
+from caretrail.plans.alerts.queries import session_timeliness
+from caretrail.plans.inputs import merged_documents, read_participants, shared_users
+from caretrail.settings import AS_OF, REFRESH_AS_OF
+from caretrail.sources.documents import read_changes, read_stored
 from caretrail.sources.store import TableStore
-from caretrail.sources.workspace import materialize, new_folder
+from caretrail.sources.workspace import materialize, new_folder, run_together, stage
 
 # The highest value of one item of each instrument.
 ITEM_MAXIMA = {"PHQ": 3, "GAD": 3, "IGI": 4}
@@ -26,6 +37,8 @@ ITEM_MAXIMA = {"PHQ": 3, "GAD": 3, "IGI": 4}
 # A daily task lies at most this many days after its session.
 LAST_TASK_DAY = 366
 
+TASK_FIELDS = ("completed_date_text", "daily_start", "daily_end", "daily_shift")
+
 
 def cur_item_response(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store and return the current, validated value of every item in every attempt of a participant.
@@ -43,16 +56,20 @@ def cur_item_response(spark: SparkSession, source: str, target: str | None = Non
     return store.read("cur_item_response")
 
 
-def _checked_responses(spark: SparkSession, source: str, participants: DataFrame) -> DataFrame:
+def _checked_responses(
+    spark: SparkSession, source: str, participants: DataFrame, only_items: Column | None = None
+) -> DataFrame:
     """Every raw response with its item and attempt, and the ``reason`` why it does not fit them, if any.
 
     ``is_participant`` is settled on the attempts, which are far fewer than the responses. Both joins are
-    salted: a shared account can own most attempts, and one attempt id, or none, most responses.
+    salted: a shared account can own most attempts, and one attempt id, or none, most responses. A condition
+    on ``meta_item`` in ``only_items`` drops all other responses before they are shuffled.
     """
     responses = spark.read.parquet(f"{source}/flow_responses.parquet")
-    items = spark.read.parquet(f"{source}/meta_item.parquet").select(
-        "item_id", "template_id", "item_code", "allowed_values"
-    )
+    items = spark.read.parquet(f"{source}/meta_item.parquet")
+    if only_items is not None:
+        responses = lookup_join(responses, items.where(only_items).select("item_id"), "item_id", ["response_id"])
+    items = items.select("item_id", "template_id", "item_code", "allowed_values")
     attempts = spark.read.parquet(f"{source}/flow_attempts.parquet").select(
         "attempt_id",
         F.col("user_id").alias(PARTICIPANT),
@@ -100,14 +117,14 @@ def item_instrument_scores(spark: SparkSession, source: str) -> DataFrame:
 
     A participant's complete, dated submissions are numbered and compared with the first and the preceding one.
     """
-    return _instrument_scores(spark, source, read_participants(spark, source))
+    checked = _checked_responses(spark, source, read_participants(spark, source))
+    return _instrument_scores(spark, source, _current_responses(checked))
 
 
-def _instrument_scores(spark: SparkSession, source: str, participants: DataFrame, *only: str) -> DataFrame:
+def _instrument_scores(spark: SparkSession, source: str, responses: DataFrame, *only: str) -> DataFrame:
     items = spark.read.parquet(f"{source}/meta_item.parquet").where(F.col("instrument").isin(*(only or ITEM_MAXIMA)))
     expected = items.groupBy("template_id", "instrument").agg(F.count("*").alias("items_expected"))
     items = items.join(expected, ["template_id", "instrument"]).select("item_id", "instrument", "items_expected")
-    responses = _current_responses(_checked_responses(spark, source, participants))
     valid = responses.where(F.col("response_status") == "VALID")
 
     value = to_integer(F.col("response_value"))
@@ -139,13 +156,54 @@ def _instrument_scores(spark: SparkSession, source: str, participants: DataFrame
     )
 
 
+def srap_assessments(
+    spark: SparkSession, source: str, target: str | None = None, stages: Sequence[str] = protocol.STAGES
+) -> DataFrame:
+    """Store and return each suicide-risk assessment with its stage, and each positive screening that none followed.
+
+    Every attempt is a row of its own, so a later assessment never replaces an earlier one. ``stages`` orders
+    the item codes. ``target`` also receives ``srap_answers``, one row per attempt and item. Neither table
+    holds a personal field.
+    """
+    participants = materialize(read_participants(spark, source))
+    responses = _current_responses(_checked_responses(spark, source, participants, protocol.is_relevant_item()))
+    answers = materialize(protocol.risk_answers(responses, spark.read.parquet(f"{source}/meta_item.parquet")))
+    assessed = protocol.assessments(answers, stages)
+    placed = hot_key_join(assessed, participants, PARTICIPANT, ["attempt_id"])
+    tables = {
+        "srap_answers": answers.dropna(subset="answer").drop("phq9_positive"),
+        "srap_assessments": placed.select("attempt_id", PARTICIPANT, UNIT, *assessed.columns[2:]),
+    }
+    store = TableStore(spark, target or new_folder(spark, "risk-protocol"))
+    with store.transaction() as draft:
+        draft.replace_all(tables)
+    return store.read("srap_assessments")
+
+
 def daily_task_adherence(spark: SparkSession, source: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each day on which a completed session assigns a task, and whether that was answered, opened or missed."""
     participants = materialize(read_participants(spark, source).select(PARTICIPANT))
-    fields = (DOCUMENT, "completed_date_text", "daily_start", "daily_end", "daily_shift")
+    responses = _current_responses(_checked_responses(spark, source, participants))
+    return _daily_tasks(spark, source, participants, read_stored(spark, source, "sessions"), responses, as_of)
+
+
+def missed_daily_tasks(spark: SparkSession, source: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The daily tasks that sessions assigned and nobody opened, which no path through a template can show."""
+    tasks = daily_task_adherence(spark, source, as_of).where(F.col("task_status") == "MISSED")
+    return tasks.drop("attempts", "items_answered", "first_response_at", "task_status")
+
+
+def _daily_tasks(
+    spark: SparkSession,
+    source: str,
+    participants: DataFrame,
+    sessions: DataFrame,
+    responses: DataFrame,
+    as_of: datetime,
+) -> DataFrame:
     first, last = F.col("daily_start"), F.col("daily_end")
     assigning = materialize(
-        cur_session(read_stored(spark, source, "sessions"), keep=fields)
+        cur_session(sessions, keep=(DOCUMENT, *TASK_FIELDS))
         .withColumn("completed_on", utc_date(from_date_text("completed_date_text")))
         .where(F.col("is_completed") & F.isnotnull("completed_on") & first.between(0, last) & (last <= LAST_TASK_DAY))
     )
@@ -165,7 +223,6 @@ def daily_task_adherence(spark: SparkSession, source: str, as_of: datetime = AS_
     attempts = spark.read.parquet(f"{source}/flow_attempts.parquet").select(
         "attempt_id", "template_id", F.col("user_id").alias(PARTICIPANT), utc_date("opened_at").alias("task_date")
     )
-    responses = _current_responses(_checked_responses(spark, source, participants))
     valid = responses.where(F.col("response_status") == "VALID")
     done = (
         lookup_join(attempts, templates, "template_id", ["attempt_id"])
@@ -196,26 +253,79 @@ def daily_task_adherence(spark: SparkSession, source: str, as_of: datetime = AS_
 
 
 def form_flow_reconstruction(spark: SparkSession, source: str) -> DataFrame:
-    """Each participant's path through forms, sessions and daily tasks: every item with its outcome.
+    """The real path of each attempt at a form, session or daily task, along the templates and branch rules."""
+    return flows.path_steps(*_flow_tables(spark, source, materialize(read_participants(spark, source))))
+
+
+def participant_paths(spark: SparkSession, source: str) -> DataFrame:
+    """Every item of each participant's forms, sessions and daily tasks with its outcome, asked and reached or not.
 
     ``evidence`` is RESPONSES for attempts traced along the source's templates and branch rules, and
     DOCUMENTS for what the user and session documents show. The two record overlapping activity.
     """
     users = shared_users(spark, source, *flows.FLOW_FIELDS)
-    participants = participant_documents(users).select(PARTICIPANT)
-    attempts = spark.read.parquet(f"{source}/flow_attempts.parquet").withColumnRenamed("user_id", PARTICIPANT)
-    traced = flows.response_paths(
-        materialize(hot_key_join(attempts, participants, PARTICIPANT, ["attempt_id"])),
-        materialize(_current_responses(_checked_responses(spark, source, participants))),
-        spark.read.parquet(f"{source}/meta_item.parquet"),
-        spark.read.parquet(f"{source}/meta_branch_rule.parquet"),
-    )
+    traced = flows.response_paths(*_flow_tables(spark, source, participant_units(users)))
     return traced.unionByName(flows.participant_paths(users, read_stored(spark, source, "sessions")))
 
 
 def form_flow_abandonment(spark: SparkSession, source: str) -> DataFrame:
     """Abandonment per question, step and daily task, among those whose path reached it."""
-    return flows.abandonment_by_item(form_flow_reconstruction(spark, source))
+    return flows.abandonment_by_item(participant_paths(spark, source))
+
+
+def _flow_tables(spark: SparkSession, source: str, participants: DataFrame) -> list[DataFrame]:
+    """The participants' attempts and current responses, the items and the branch rules."""
+    attempts = spark.read.parquet(f"{source}/flow_attempts.parquet").withColumnRenamed("user_id", PARTICIPANT)
+    return [
+        stage(hot_key_join(attempts, participants.select(PARTICIPANT), PARTICIPANT, ["attempt_id"]), "attempts"),
+        stage(_current_responses(_checked_responses(spark, source, participants)), "responses"),
+        *(spark.read.parquet(f"{source}/{name}.parquet") for name in ("meta_item", "meta_branch_rule")),
+    ]
+
+
+def mart_user_timeline(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    as_of: datetime = REFRESH_AS_OF,
+    responses_as_of: datetime = AS_OF,
+) -> DataFrame:
+    """Publish and return each participant's clinical and operational timeline, after all logged changes.
+
+    Beyond ``participant_timeline``, it has insomnia scores, suicide-risk assessments, daily tasks, chatbot
+    contacts, requests for help, delays and abandonment. ``responses_as_of`` is the time that the item
+    responses reach; later tasks are still pending. ``target`` also receives ``timeline_events_by_week``.
+    Neither table holds a personal field or message text.
+    """
+    fields = {
+        "users": timelines.TIMELINE_FIELDS,
+        "journeys": (*JOURNEY_FIELDS, "is_finished"),
+        "sessions": (*SESSION_FIELDS, *TASK_FIELDS),
+    }
+    merged = run_together(spark, lambda name: merged_documents(spark, source, name, fields[name]), fields)
+    users, journeys, sessions = merged
+    participants = participant_units(users)
+    responses = stage(_current_responses(_checked_responses(spark, source, participants)), "responses")
+    recorded = timelines.document_events(
+        users,
+        sessions,
+        messaging.current_notifications(read_changes(spark, source, "notifications")),
+        messaging.current_feedback(read_changes(spark, source, "patient_feedback")),
+        timelines.contact_type(),
+    )
+    derived = timelines.care_events(
+        _instrument_scores(spark, source, responses, "IGI"),
+        protocol.assessments(protocol.risk_answers(responses, spark.read.parquet(f"{source}/meta_item.parquet"))),
+        _daily_tasks(spark, source, participants.select(PARTICIPANT), sessions, responses, responses_as_of),
+        session_timeliness(spark, source, as_of),
+        engagement.engagement_alerts(participants, journeys, as_of),
+    )
+    timeline = timelines.numbered_timeline(participants, recorded.unionByName(derived))
+
+    store = TableStore(spark, target or new_folder(spark, "timeline-mart"))
+    with store.transaction() as draft:
+        draft.replace("timeline_events_by_week", timelines.weekly_events(draft.replace("mart_user_timeline", timeline)))
+    return store.read("mart_user_timeline")
 
 
 def mart_user_clinical(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -235,7 +345,8 @@ def mart_user_clinical(spark: SparkSession, source: str, target: str | None = No
     participants = participant_documents(users).select(PARTICIPANT, UNIT, priority.alias("srap_priority"))
 
     columns = [PARTICIPANT, "instrument", "assessment_number", "assessed_at", F.col("score").cast("double")]
-    insomnia = _instrument_scores(spark, source, participants, "IGI").dropna(subset="assessment_number")
+    responses = _current_responses(_checked_responses(spark, source, participants, F.col("instrument") == "IGI"))
+    insomnia = _instrument_scores(spark, source, responses, "IGI").dropna(subset="assessment_number")
     assessments = clinical.score_change(users).select(*columns).unionByName(insomnia.select(*columns))
     ends, measures = [F.max("assessed_at").alias("last_assessed_at")], []
     for instrument, bands in (SEVERITY | {"IGI": INSOMNIA}).items():

@@ -341,4 +341,6 @@ def _flow_tables(maker: _Maker) -> dict[str, list[dict]]:
         for number in range(80)
     ]
     attempts.append({"attempt_id": -1})
+    for entry, code in zip(items[-4:], ("phq9", "ideation", "timing", "timing"), strict=True):
+        entry.update(item_code=code, instrument="SRAP", allowed_values=None)
     return {"meta_item": items, "flow_attempts": attempts, "flow_responses": responses, "meta_branch_rule": rules}

@@ -2,11 +2,15 @@
 
 from collections import defaultdict
 from itertools import product
+from operator import itemgetter
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from caretrail.operators import flows
-from caretrail.plans.responses.queries import form_flow_abandonment, form_flow_reconstruction
+from caretrail.plans.responses.queries import form_flow_abandonment, form_flow_reconstruction, participant_paths
 from tests.support import attempt, by_definition, documents, form, item, response, rows_of, session, user, write_source
 
 
@@ -70,6 +74,7 @@ def test_done_steps_agree_with_the_dropoff_definition(spark, awkward):
 
 
 def test_no_documents_give_no_paths(spark, empty):
+    assert participant_paths(spark, empty).isEmpty()
     assert form_flow_reconstruction(spark, empty).isEmpty()
 
 
@@ -122,7 +127,7 @@ def test_responses_are_traced_along_the_tables_of_templates_and_rules(spark, tmp
             response(7, 1, "x"),
         ],
     )
-    assert outcomes(form_flow_reconstruction(spark, source)) == {
+    assert outcomes(participant_paths(spark, source)) == {
         "attempts/1": ["ANSWERED", "ANSWERED", "ANSWERED", "SKIPPED"],
         "attempts/2": ["ANSWERED", "NOT_ASKED", "ABANDONED", "NOT_REACHED"],
         "attempts/3": ["ANSWERED", *["NOT_ASKED"] * 3],
@@ -131,3 +136,44 @@ def test_responses_are_traced_along_the_tables_of_templates_and_rules(spark, tmp
         "attempts/6": ["ANSWERED"],
         "attempts/7": ["ANSWERED", "NOT_ASKED", "NOT_ASKED", "SKIPPED"],
     }
+
+
+def walk_every_attempt(source: str):
+    def read(table: str, *columns: str) -> list[tuple]:
+        return rows_of(pq.read_table(f"{source}/{table}.parquet"), *columns)
+
+    valid = by_definition(source, "cur_item_response").filter(pc.field("response_status") == "VALID")
+    answers = {row[:2]: row[2] for row in rows_of(valid, "attempt_id", "item_id", "response_value")}
+    participants = set(by_definition(source, "cur_participant")["participant_master_id"].to_pylist())
+    attempts = read("flow_attempts", "opened_at", "attempt_id", "user_id", "template_id")
+    templates, template_of, required, rules, history = defaultdict(list), {}, {}, defaultdict(list), defaultdict(list)
+    for _, item_id, template, is_required in read("meta_item", "item_order", "item_id", "template_id", "is_required"):
+        templates[template].append(item_id)
+        template_of[item_id], required[item_id] = template, is_required
+    for rule in sorted(pq.read_table(f"{source}/meta_branch_rule.parquet").to_pylist(), key=itemgetter("rule_id")):
+        rules[rule["item_id"]].append((rule["based_item_id"], rule["match_values"] or [], rule["go_to_item_id"]))
+    for opened, attempt_id, owner, template in attempts:
+        history[owner, template] += [(opened, attempt_id)] if opened else []
+
+    for opened, attempt_id, owner, template in (row for row in attempts if row[2] in participants):
+        ahead, path = list(templates[template]), []
+        while ahead:
+            path.append(ahead.pop(0))
+            for tested, values, target in rules[path[-1]]:
+                earlier = [other for time, other in history[owner, template_of.get(tested)] if opened and time < opened]
+                asked = attempt_id if template_of.get(tested) == template else earlier[-1] if earlier else None
+                if (asked, tested) in answers and answers[asked, tested] in values and target in (None, *ahead):
+                    ahead = [] if target is None else ahead[ahead.index(target) :]
+                    break
+        given = [answers.get((attempt_id, item_id)) for item_id in path]
+        for done, (item_id, value) in enumerate(zip(path, given, strict=True)):
+            status = "ANSWERED" if value else "STOPPED" if required[item_id] and not any(given[done:]) else "SKIPPED"
+            yield attempt_id, owner, template, done + 1, item_id, value, status
+            if status == "STOPPED":
+                break
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_the_steps_equal_a_walk_through_every_attempt(spark, request, tables):
+    source = request.getfixturevalue(tables)
+    assert rows_of(form_flow_reconstruction(spark, source)) == sorted(walk_every_attempt(source)) != []
