@@ -3,6 +3,10 @@
 A first pass scores the containers of every page, and the page votes for the tag-and-class path of its
 best one. A second pass takes the text under the host's winning paths. So a page whose article is
 shorter than its unlabelled surroundings is still cut where its host's other pages are.
+
+Text is dropped only on firm evidence: a tag, a role, or a name that says nothing but boilerplate, such as
+``ad-slot``. A name that merely holds such a word, as ``social-policy`` does, at most lowers a score. An
+element that frames the article is kept whatever it is called.
 """
 
 import re
@@ -29,6 +33,12 @@ DECAY = 0.6
 ARTICLE_BONUS = 1.5
 PATH_STEPS = 8
 
+# The share of its score that a container keeps if a name of it, or around it, hints at boilerplate.
+DOUBT = 0.25
+
+# The links of a menu have at most this many characters on average; those of a bibliography are longer.
+MENU_LABEL_CHARS = 24
+
 CONTAINERS = frozenset({"article", "main", "section", "div", "td"})
 BOILERPLATE_TAGS = frozenset({"nav", "aside", "footer", "menu", "dialog", "button", "select", "label", "svg", "object"})
 HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
@@ -43,20 +53,32 @@ NO_ELEMENT = frozenset(
     ("area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr")
     + ("html", "head", "body")
 )
-# An element of this kind ends where a sibling starts, unless one of the second group lies in between.
+# An item ends where another of its kind starts, unless a new list or table was opened in between.
+_ITEM_KINDS = {"li": "item", "dt": "term", "dd": "term", "td": "cell", "th": "cell", "tr": "row"}
 _ITEM_SCOPE = frozenset({"ul", "ol", "dl", "menu", "table"})
-_ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr"}}
+# The names of these spell out their own text or their place in a table, and those inside code its syntax.
+_NAMED_FOR_CONTENT = HEADINGS | {"caption", "thead", "tbody", "tfoot", "tr", "th"}
+_CODE = frozenset({"pre", "code"})
 
 # Words in a class, id or role that name menus, headers, footers, sidebars, notices, adverts and comments.
-BOILERPLATE_WORDS = frozenset(
+COMMENT_WORDS = frozenset({"comment", "comments", "replies", "respond", "discussion"})
+BOILERPLATE_WORDS = COMMENT_WORDS | frozenset(
     ("nav", "navbar", "navigation", "menu", "menubar", "breadcrumb", "breadcrumbs", "pagination", "toolbar", "topbar")
     + ("header", "masthead", "banner", "footer", "contentinfo", "copyright")
     + ("sidebar", "aside", "complementary", "widget", "related", "recommended", "share", "sharing", "social")
     + ("cookie", "cookies", "consent", "gdpr", "notice", "alert", "dialog", "modal", "popup", "disclaimer")
     + ("ad", "ads", "advert", "advertisement", "promo", "sponsor", "sponsored")
     + ("newsletter", "subscribe", "signup", "login", "search")
-    + ("comment", "comments", "replies", "respond", "discussion")
 )
+# Words of layout, which leave the meaning of a name such as "comment-list" or "site-footer" as it is.
+LAYOUT_WORDS = frozenset(
+    ("site", "page", "main", "global", "primary", "secondary", "top", "bottom", "left", "right", "inner", "inline")
+    + ("area", "bar", "block", "box", "container", "panel", "section", "slot", "unit", "wrap", "wrapper")
+    + ("articles", "body", "button", "buttons", "form", "icons", "item", "links", "list", "post", "posts", "thread")
+    + ("reader", "user")
+)
+# As an id, these are more often the title of an article's section.
+TOPIC_WORDS = frozenset({"discussion", "search", "social", "related", "recommended", "consent", "sharing", "login"})
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -80,12 +102,20 @@ class _Element:
     step: str = ""  # the tag and its generalised classes
     path: str | None = None  # of the nearest container, itself included
     hidden: bool = False
-    labels: frozenset[str] = frozenset()  # the boilerplate words that it is named with
+    labels: frozenset[str] = frozenset()  # the boilerplate words in its names
+    is_marked: bool = False  # whether its tag, its role or a whole name says boilerplate
+    open_items: dict[str, str] | None = None  # the tag of each kind of item that is open in the nearest list or table
     is_article: bool = False
     in_article: bool = False
     in_link: bool = False
+    in_code: bool = False
+    in_heading: bool = False
     holds_headline: bool = False
+    holds_heading: bool = False
+    is_listing: bool = False  # numbered, or introduced by a heading
+    doubted: bool = False
     dropped: bool = False
+    articles: int = 0
     links: int = 0
     chars: int = 0
     link_chars: int = 0
@@ -95,31 +125,43 @@ class _Element:
 def _open_element(tag: str, attributes: str, parent: _Element) -> _Element:
     element = _Element(tag, parent, tag, hidden=tag in BOILERPLATE_TAGS, is_article=tag == "article")
     element.in_link, element.links = parent.in_link or tag == "a", int(tag == "a")
+    element.in_code, element.in_heading = parent.in_code or tag in _CODE, parent.in_heading or tag in HEADINGS
+    element.open_items = {} if tag in _ITEM_SCOPE else parent.open_items
+    if tag in _ITEM_KINDS:
+        element.open_items = element.open_items | {_ITEM_KINDS[tag]: tag}
     if tag in ("header", "form"):
-        element.labels = frozenset({tag})
+        element.labels, element.is_marked = frozenset({tag}), True
     if attributes and _TELLING_ATTRIBUTE.search(attributes):
         values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
         classes = [name for name in values.get("class", "").split() if not _INCIDENTAL_CLASS.match(name)]
-        names = " ".join([*classes, values.get("id", ""), values.get("role", "")])
-        # A heading's names mostly spell out its own text, as in "related-work" or "section-header".
-        if tag not in HEADINGS:
-            element.labels |= BOILERPLATE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(names)))
+        if tag not in _NAMED_FOR_CONTENT and not element.in_code:
+            for name in (*classes, *values.get("role", "").split()):
+                _read_name(element, name, BOILERPLATE_WORDS)
+            for name in values.get("id", "").split():
+                _read_name(element, name, BOILERPLATE_WORDS - TOPIC_WORDS)
         element.hidden |= "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
         element.is_article |= values.get("itemprop") == "articleBody"
         # Numbers tell pages apart, not layouts. An id stands in where there is no class.
         general = {re.sub(r"\d+", "", name).lower() for name in classes or values.get("id", "").split()}
         element.step = ".".join([tag, *sorted(general)])
+    element.articles = int(element.is_article)
     return element
 
 
+def _read_name(element: _Element, name: str, telling: frozenset[str]) -> None:
+    words = set(map(str.lower, _NAME_WORD.findall(name))) - LAYOUT_WORDS
+    element.labels |= words & BOILERPLATE_WORDS
+    element.is_marked |= bool(words) and words <= telling
+
+
 def _parse(html: str) -> tuple[list[_Element], list[tuple[int, _Element, str]]]:
     """A page's elements, parents first, and its runs of text as (block number, element, text).
 
     As in a browser, omitted end tags are implied and stray ones are ignored.
     """
-    current = _Element("body", None, "body", "body")
+    current = _Element("body", None, "body", "body", open_items={})
     elements, runs, open_tags, block = [current], [], Counter(), 0
-    pieces = _MARKUP.split(html) + [None] * 4
+    pieces, after_heading = _MARKUP.split(html) + [None] * 4, False
 
     def close(tag: str) -> _Element:
         element = current
@@ -133,6 +175,7 @@ def _parse(html: str) -> tuple[list[_Element], list[tuple[int, _Element, str]]]:
         text, _, closing, tag, attributes = pieces[at : at + 5]
         if text:
             runs.append((block, current, text))
+            after_heading = after_heading if text.isspace() else current.in_heading
         if not tag:
             continue
         tag = tag.lower()
@@ -146,13 +189,10 @@ def _parse(html: str) -> tuple[list[_Element], list[tuple[int, _Element, str]]]:
             if open_tags[tag]:
                 current = close(tag)
         elif tag not in NO_ELEMENT and not (tag == "svg" and attributes.endswith("/")):
-            if tag in _ENDED_BY and any(open_tags[name] for name in _ENDED_BY[tag]):
-                sibling = current
-                while sibling.tag not in _ITEM_SCOPE and sibling.tag not in _ENDED_BY[tag]:
-                    sibling = sibling.parent
-                if sibling.tag in _ENDED_BY[tag]:
-                    current = close(sibling.tag)
+            if sibling := current.open_items.get(_ITEM_KINDS.get(tag)):
+                current = close(sibling)
             current = _open_element(tag, attributes, current)
+            current.is_listing = tag == "ol" or after_heading
             elements.append(current)
             open_tags[tag] += 1
     return elements, runs
@@ -172,7 +212,10 @@ def _score_containers(elements: list[_Element], runs: list[tuple[int, _Element,
         parent = element.parent
         element.holds_headline |= element.tag in ("h1", "main")
         parent.holds_headline |= element.holds_headline
-        parent.is_article |= element.tag == "h1" and parent.tag in CONTAINERS and not parent.labels
+        parent.holds_heading |= element.holds_heading or element.tag in HEADINGS
+        parent.is_listing |= element.is_listing
+        parent.is_article |= element.tag == "h1" and parent.tag in CONTAINERS and not parent.is_marked
+        parent.articles += element.articles
         parent.chars += element.chars
         parent.link_chars += element.link_chars
         parent.links += element.links
@@ -180,7 +223,9 @@ def _score_containers(elements: list[_Element], runs: list[tuple[int, _Element,
     for element in nested:
         parent = element.parent
         element.in_article = parent.in_article or parent.is_article
-        element.dropped = parent.dropped or element.hidden or _is_boilerplate(element, body.chars)
+        is_suspect = bool(element.labels) and not _frames_article(element, body)
+        element.doubted = parent.doubted or is_suspect
+        element.dropped = parent.dropped or element.hidden or (is_suspect and element.is_marked) or _is_menu(element)
         element.path = parent.path
         if element.tag in CONTAINERS:
             element.path = ">".join([*parent.path.split(">")[1 - PATH_STEPS :], element.step])
@@ -188,20 +233,28 @@ def _score_containers(elements: list[_Element], runs: list[tuple[int, _Element,
     for element in reversed(nested):
         if not element.dropped:
             fades = element.tag in CONTAINERS and not element.in_article
-            element.parent.score += element.score * (DECAY if fades else 1)
-            element.score *= ARTICLE_BONUS if element.is_article else 1
+            trust = DOUBT if element.doubted else 1
+            element.parent.score += element.score * (DECAY if fades else 1) * (1 if element.parent.doubted else trust)
+            element.score *= trust * (ARTICLE_BONUS if element.is_article else 1)
     return [body, *(element for element in nested if element.tag in CONTAINERS and not element.dropped)]
 
 
-def _is_boilerplate(element: _Element, page_chars: int) -> bool:
-    if not element.labels:
-        is_list = element.tag in CONTAINERS or element.tag in ("ul", "ol", "table")
-        is_mostly_links = element.links >= 3 and element.link_chars > 0.8 * element.chars
-        return is_list and is_mostly_links and not element.holds_headline
-    if element.labels == {"header"} and element.in_article and element.holds_headline:
+def _frames_article(element: _Element, body: _Element) -> bool:
+    """Whether an element, despite its name, is the article's own header or stands around the article."""
+    has_most_text = 2 * (element.chars - element.link_chars) > body.chars - body.link_chars
+    if element.holds_headline:
+        return element.is_article or has_most_text or (element.labels == {"header"} and element.in_article)
+    if element.in_article or element.articles < body.articles or element.labels & COMMENT_WORDS:
         return False
-    # Whatever it is called, an element with the headline and most of the text is the page's frame.
-    return not (element.holds_headline and (element.is_article or 2 * element.chars > page_chars))
+    return element.articles > 0 or (has_most_text and (element.holds_heading or element.tag == "form"))
+
+
+def _is_menu(element: _Element) -> bool:
+    """Whether an element holds little but links with short labels, and nothing presents them as content."""
+    is_list = element.tag in CONTAINERS or element.tag in ("ul", "table")
+    is_mostly_links = element.links >= 3 and 0.8 * element.chars < element.link_chars
+    is_content = element.holds_headline or element.is_listing or element.link_chars > MENU_LABEL_CHARS * element.links
+    return is_list and is_mostly_links and not is_content
 
 
 def best_path(html: str) -> str | None:

@@ -1,5 +1,8 @@
 """All pages in this file are made up for the test, some with deliberately broken markup."""
 
+import time
+from html.parser import HTMLParser
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -47,6 +50,48 @@ def test_odd_markup(html, text):
     assert html_text.page_text(html) == text
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class=content-sidebar-wrap><article>{}</article><div class=sidebar>Elsewhere</div></div>",
+        "<div class=content-sidebar-wrap>{}</div>",
+        "<article class='post social-policy'>{}</article>",
+        "<div class='post social-policy'>{}</div>",
+        "<div class='widget blog'><div>{}</div></div><div class=widget><h3>Archive</h3>Older</div>",
+        "<form><div class=menu>Home</div><div>{}</div></form>",
+    ],
+)
+def test_an_article_is_kept_whatever_stands_around_it(layout):
+    article = f"<h2>Title</h2><p>{prose(1, 80)}<div class=ad>Buy</div><ol class=comment-list><li>First!</ol>"
+    page = f"<nav>Home</nav><div class=cookie-banner>Cookies</div>{layout.format(article)}<div id=footer>End</div>"
+    assert html_text.page_text(page) == f"Title\n\n{prose(1, 80)}"
+
+
+@pytest.mark.parametrize(
+    ("part", "blocks"),
+    [
+        ("<section id=discussion><p>We find</section>", ["We find"]),
+        ("<section id=binary-search><p>Halve it</section>", ["Halve it"]),
+        ("<table><tr class=header><th>Year<tr><td>1999</table>", ["Year", "1999"]),
+        ("<pre>x <span class=hljs-comment># a</span> <span class='token comment'># b</span></pre>", ["x # a # b"]),
+        ("<h2>Sources</h2>\n<ul>" + "<li><a href=a>Doe 2001</a>" * 3 + "</ul>", ["Sources", *["Doe 2001"] * 3]),
+        ("<div><ol>" + "<li><a href=a>Doe 2001</a>" * 3 + "</ol></div>", ["Doe 2001"] * 3),
+        ("<ul>" + f"<li><a href=a>{prose(2, 9)}</a>" * 3 + "</ul>", [prose(2, 9)] * 3),
+    ],
+)
+def test_a_name_that_only_sounds_like_boilerplate_drops_nothing(part, blocks):
+    assert html_text.page_text(f"<article><p>{prose(1, 30)}</p>{part}</article>").split("\n\n")[1:] == blocks
+
+
+def test_list_items_under_many_open_tags_take_no_longer_than_under_closed_ones():
+    def seconds(tag: str) -> float:
+        started = time.process_time()
+        assert html_text.page_text("<ul><li><ul>" + tag * 10_000 + "<li>x</li>" * 10_000).count("x") == 10_000
+        return time.process_time() - started
+
+    assert seconds("<b>") < 10 * seconds("<b></b>")
+
+
 @given(st.lists(st.sampled_from([*TAGS, "x"])))
 def test_any_tag_soup_gives_text_without_markup(pieces):
     assert set(html_text.page_text("".join(pieces))) <= {"x", "\n"}
@@ -74,7 +119,33 @@ def test_odd_rows_each_give_one_row(spark):
     assert html_text.extract_main_text(table(spark, [], PAGES)).isEmpty()
 
 
-def test_every_sample_page_has_text_without_its_footer(spark, sample):
+class ArticleReader(HTMLParser):
+    """The text inside ``<article>``, by the standard library's parser."""
+
+    def __init__(self, html: str):
+        super().__init__()
+        self.blocks = [""]
+        self.feed(html[html.index("<article") : html.rindex("</article>")])
+        self.close()
+
+    def handle_starttag(self, tag, attributes=None):
+        if tag == "br":
+            self.blocks[-1] += " "
+        elif tag not in ("a", "b", "i", "em", "strong", "span"):
+            self.blocks.append("")
+
+    handle_endtag = handle_starttag
+
+    def handle_data(self, data):
+        self.blocks[-1] += data
+
+    def text(self) -> str:
+        return "\n\n".join(" ".join(block.split()) for block in self.blocks if block.strip())
+
+
+def test_the_sample_equals_an_independent_extraction(spark, sample):
+    given = spark.read.parquet(f"{sample}/pages.parquet").collect()
     pages = html_text.page_texts(spark, sample).collect()
-    assert len(pages) == spark.read.parquet(f"{sample}/pages.parquet").count()
+    expected = sorted((page.page_id, ArticleReader(page.html).text()) for page in given)
+    assert sorted((page.page_id, page.text) for page in pages) == expected
     assert all(page.n_chars == len(page.text) > 0 and "©" not in page.text for page in pages)
