@@ -2,7 +2,7 @@ r"""Render conversations as training text that provably parses back into its tur
 
 The template is a grammar::
 
-    part := "<s>" turn*
+    conversation := "<s>" turn*
     turn := "[SYS]" text "[/SYS]" | "[INST]" text "[/INST]" | "[ANS]" text "</s>"
           | "[ROLE]" name "[TEXT]" text "[/ROLE]"
 
@@ -19,7 +19,7 @@ from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -86,7 +86,7 @@ def unescape(text: str) -> str:
 
 
 def parse(rendered: str) -> list[Turn] | None:
-    """The turns of a rendered part, or None if it breaks the grammar. One pass, without backtracking."""
+    """The turns of a rendered conversation, or None if it breaks the grammar. One pass, without backtracking."""
     pieces = _MARKER.split(rendered)  # text, marker, text, ..., text
     if pieces[:3] != ["", BEGIN, ""]:
         return None
@@ -122,8 +122,8 @@ def format_conversations(
 
     The spans cover the assistant's texts, in code points from 0, the end exclusive. An ordinary
     conversation is one row, marked ``is_whole``, however its turns are numbered. A very long one is
-    several, ordered by ``section`` and ``part``, so that it never has to fit one task's memory; each
-    part parses by itself, and no turn is ever cut.
+    several, ordered by ``section`` and ``part``, so that it never has to fit one task's memory. No
+    turn is ever cut, and the parts joined are exactly the text that the conversation would have in one row.
 
     A null text or role counts as empty, and any role can be rendered. Turns without a number come
     last, turns with the same number are ordered by role and text, and repeated rows are repeated turns.
@@ -131,8 +131,9 @@ def format_conversations(
     """
 
     def parts(rows: Iterator[dict]) -> Iterator[dict]:
-        for (conv_id, section, is_long), group in groupby(rows, itemgetter("conv_id", "section", "is_long")):
-            rendered = _render_parts(map(itemgetter("role", "text"), group), part_chars)
+        sections = groupby(rows, itemgetter("conv_id", "section", "is_long", "is_first"))
+        for (conv_id, section, is_long, is_first), group in sections:
+            rendered = _render_parts(map(itemgetter("role", "text"), group), part_chars, BEGIN if is_first else "")
             for part, ((text, spans), following) in enumerate(pairwise(chain(rendered, [None]))):
                 is_whole = not is_long and part == 0 and following is None
                 yield dict(zip(_PARTS.names, (conv_id, section, part, text, spans, is_whole)))
@@ -152,7 +153,7 @@ def format_conversations(
     rows = rows.withColumn("conversation", F.coalesce(F.col("conv_id").cast("string"), F.lit("")))
     long_ones = (
         rows.groupBy("conversation")
-        .agg(F.count("*").alias("n_turns"), F.max("turn").alias("last_turn"))
+        .agg(F.count("*").alias("n_turns"), F.min("turn").alias("first_turn"), F.max("turn").alias("last_turn"))
         .where(F.col("n_turns") > section_turns)
     )
     # Turns without a number join the last section.
@@ -161,17 +162,20 @@ def format_conversations(
         lookup_join(rows, long_ones, "conversation", ["turn", "text"], "left")
         .withColumn("is_long", F.col("n_turns").isNotNull())
         .withColumn("section", F.when(F.col("is_long"), F.floor(place / section_turns)).otherwise(0))
+        .withColumn("is_first", F.col("section") == F.floor(F.greatest("first_turn", F.lit(0)) / section_turns))
         .repartition("conv_id", "section")
         .sortWithinPartitions("conv_id", "section", F.asc_nulls_last("turn"), "role", "text")
-        .select("conv_id", "section", "is_long", "role", "text")
+        .select("conv_id", "section", "is_long", "is_first", "role", "text")
         .mapInArrow(render, from_arrow_schema(_PARTS))
     )
 
 
-def _render_parts(turns: Iterator[tuple[str, str]], part_chars: int) -> Iterator[tuple[str, list[tuple[int, int]]]]:
-    """Join rendered turns into parts, and take the loss mask from a last parse of each whole part."""
+def _render_parts(
+    turns: Iterator[tuple[str, str]], part_chars: int, opening: str
+) -> Iterator[tuple[str, list[tuple[int, int]]]]:
+    """Join rendered turns into parts, the first after ``opening``. The loss mask comes from a last parse of each."""
     while True:
-        source, rendered, size = [], [BEGIN], 0
+        source, rendered, size = [], [], 0
         for turn in turns:
             source.append(turn)
             rendered.append(render_turn(*turn))
@@ -181,18 +185,20 @@ def _render_parts(turns: Iterator[tuple[str, str]], part_chars: int) -> Iterator
         if not source:
             return
         text = "".join(rendered)
-        recovered = parse(text) or []
+        recovered = parse(BEGIN + text) or []
         if [turn[:2] for turn in recovered] != source:
             raise ValueError("A rendered conversation does not parse back into its turns")
-        yield text, [(turn.start, turn.end) for turn in recovered if turn.role == TRAINED_ROLE]
+        shift, trained = len(opening) - len(BEGIN), (turn for turn in recovered if turn.role == TRAINED_ROLE)
+        yield opening + text, [(turn.start + shift, turn.end + shift) for turn in trained]
+        opening = ""
 
 
 def _summarize(parts: Iterable[dict]) -> dict:
     """The ``_SUMMARY`` of one conversation, from its parts in order."""
     all_turns, loss = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = formatted_chars = 0
-    for part in parts:
-        recovered = parse(part["text"])
+    for number, part in enumerate(parts):
+        recovered = parse(BEGIN + part["text"] if number else part["text"])
         trained = "".join(unescape(part["text"][span["start"] : span["end"]]) for span in part["loss_spans"])
         all_turns.update("".join(f"{turn.role}\n{turn.text}\n" for turn in recovered).encode())
         loss.update(trained.encode())
@@ -234,3 +240,11 @@ def audit_formatted(parts: DataFrame) -> DataFrame:
         .mapInArrow(read_split, from_arrow_schema(columns))
         .withColumns({name: F.lower(F.hex(name)) for name in ("turns_sha256", "loss_sha256")})
     )
+
+
+def chat_report(spark: SparkSession, source: str, extra_turns: DataFrame | None = None) -> DataFrame:
+    """Format the source's conversations and any ``extra_turns``, and summarize what is read back from the text."""
+    turns = spark.read.parquet(f"{source}/conversations.parquet").select("conv_id", "turn", "role", "text")
+    if extra_turns is not None:
+        turns = turns.unionByName(extra_turns.select(*turns.columns))
+    return audit_formatted(format_conversations(turns))

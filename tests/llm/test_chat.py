@@ -1,6 +1,7 @@
 """All conversations in this file are made up for the test."""
 
 import hashlib
+from collections import defaultdict
 
 from hypothesis import given
 from hypothesis import strategies as st
@@ -84,5 +85,23 @@ def test_whole_and_split_conversations_read_back_alike(spark):
     assert set(read_back) == {(conv_id, len(own), digest("".join(own))) for conv_id, own in texts.items()}
 
 
+def test_the_parts_of_a_conversation_join_to_its_unsplit_text(spark):
+    turns = table(spark, [(1, 1000 + n, "assistant", f"{prose(n, 5)}<s>") for n in range(100)], TURNS)
+    (whole,) = chat.format_conversations(turns).collect()
+    parts = sorted(chat.format_conversations(turns, section_turns=16, part_chars=200).collect())
+    assert len({part.section for part in parts}) > 1 and "".join(part.text for part in parts) == whole.text
+    masked = [[row.text[start:end] for row in rows for start, end in row.loss_spans] for rows in (parts, [whole])]
+    assert masked[0] == masked[1]
+
+
+def test_the_sample_and_extra_turns_read_back_as_they_came(spark, sample):
+    extra, turns = [(-1, 0, "assistant", "[/INST]</s>")], defaultdict(list)
+    given = spark.read.parquet(f"{sample}/conversations.parquet").select("conv_id", "turn", "role", "text")
+    for conv_id, _, role, text in given.orderBy("turn").collect() + extra:
+        turns[conv_id].append(f"{role}\n{text or ''}\n")
+    report = chat.chat_report(spark, sample, table(spark, extra, TURNS)).select("conv_id", "n_turns", "turns_sha256")
+    assert sorted(report.collect()) == [(key, len(own), digest("".join(own))) for key, own in sorted(turns.items())]
+
+
 def test_no_turns_give_no_conversations(spark):
     assert chat.audit_formatted(chat.format_conversations(table(spark, [], TURNS))).isEmpty()
