@@ -10,12 +10,12 @@ will come for their gaps, so the large gaps are filled from the emptiest windows
 import math
 from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
-from itertools import batched
+from itertools import batched, groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -117,30 +117,35 @@ def pack_documents(
     ``min_gap`` is a whole sequence. Sequence ids are unique but not consecutive.
 
     A null or empty text is just the end id. Null and repeated document ids are settled by
-    ``one_row_per_id``, other columns are ignored, and an empty table gives no rows. Streams and their
-    order follow from the ids, so neither the file layout nor a retried task changes the result.
+    ``one_row_per_id``, other columns are ignored, and an empty table gives no rows. Streams, their order
+    and the sequence ids follow from the document ids, so neither the layout nor a retry changes the result.
     """
     encode = document_encoder(docs.sparkSession, tokenizer_path, end_id)
 
-    def fill_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[list[Piece]]:
-        packer, open_windows = SumOfSquaresPacker(sequence_tokens), defaultdict(list)
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Piece]]:
         for batch in batches:
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"])):
-                document = Piece(doc_id, 0, len(ids) // 4, len(ids) // 4, ids)
-                for start in range(0, document.length, sequence_tokens):
-                    piece = document.part(start, sequence_tokens)
-                    window, offset = packer.place(piece.length)
-                    open_windows[window].append(piece)
-                    if offset + piece.length == sequence_tokens:
-                        yield open_windows.pop(window)
+            streams, doc_ids = batch["stream"].to_pylist(), batch["doc_id"].to_pylist()
+            for stream, doc_id, ids in zip(streams, doc_ids, encode(batch["text"])):
+                yield stream, Piece(doc_id, 0, len(ids) // 4, len(ids) // 4, ids)
+
+    def fill_windows(documents: Iterator[Piece]) -> Iterator[list[Piece]]:
+        packer, open_windows = SumOfSquaresPacker(sequence_tokens), defaultdict(list)
+        for document in documents:
+            for start in range(0, document.length, sequence_tokens):
+                piece = document.part(start, sequence_tokens)
+                window, offset = packer.place(piece.length)
+                open_windows[window].append(piece)
+                if offset + piece.length == sequence_tokens:
+                    yield open_windows.pop(window)
         yield from close_gaps(open_windows.values(), sequence_tokens, min_gap)
 
     def place_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for sequence_id, window in enumerate(fill_windows(batches), TaskContext.get().partitionId() << 32):
-            offset = 0
-            for doc_id, start, length, doc_tokens, ids in window:
-                yield doc_id, start, length, doc_tokens, sequence_id, offset, ids
-                offset += length
+        for stream, own in groupby(encoded(batches), itemgetter(0)):
+            for sequence_id, window in enumerate(fill_windows(map(itemgetter(1), own)), stream << 32):
+                offset = 0
+                for doc_id, start, length, doc_tokens, ids in window:
+                    yield doc_id, start, length, doc_tokens, sequence_id, offset, ids
+                    offset += length
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pieces in batched(place_pieces(batches), _PIECES_PER_BATCH):
@@ -148,8 +153,9 @@ def pack_documents(
 
     texts = one_row_per_id(docs).select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     streams = max(1, math.ceil(texts.count() / stream_documents))
-    dealt = texts.repartition(streams, "doc_id").sortWithinPartitions(F.xxhash64("doc_id"), "doc_id")
-    return dealt.mapInArrow(pack, from_arrow_schema(_PIECES))
+    dealt = texts.withColumn("stream", F.pmod(F.hash("doc_id"), F.lit(streams))).repartitionById(streams, "stream")
+    ordered = dealt.sortWithinPartitions("stream", F.xxhash64("doc_id"), "doc_id")
+    return ordered.mapInArrow(pack, from_arrow_schema(_PIECES))
 
 
 def assemble_sequences(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, pad_id: int = 0) -> DataFrame:

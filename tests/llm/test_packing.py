@@ -61,7 +61,7 @@ def test_every_id_lies_in_one_piece_of_a_gapless_sequence(spark):
         assert np.frombuffer(sequence.ids, "<u4").tolist() == ids + padding
 
     reordered = packing.pack_documents(table(spark, rows[::-1]), sequence_tokens=64, stream_documents=100)
-    assert sorted(reordered.collect()) == sorted(pieces)
+    assert sorted(reordered.collect()) == sorted(packed.coalesce(1).collect()) == sorted(pieces)
 
 
 def test_an_empty_table_gives_no_pieces(spark):
