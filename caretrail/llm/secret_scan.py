@@ -115,21 +115,30 @@ def _matches(text: Column, rule: Rule, order: int) -> Column:
     return F.when(text.rlike(rule.pattern), long_enough).otherwise(F.array())
 
 
-def _running_sums(numbers: Column) -> Column:
-    """Appending copies an array, so the sums grow block by block, which matters when a text is all matches."""
+def _running_sums(numbers: Column, levels: int = 3) -> Column:
+    """Appending copies an array, so a long one is summed in blocks, each from the running sum of those before it."""
 
-    def with_block(sums: Column, block: Column) -> Column:
-        carried = F.array(F.coalesce(F.try_element_at(sums, F.lit(-1)), F.lit(0)))
-        grown = F.aggregate(block, carried, lambda done, step: F.array_append(done, F.element_at(done, -1) + step))
-        return F.concat(sums, F.slice(grown, 2, _SUM_BLOCK))
+    def total(block: Column) -> Column:
+        return F.aggregate(block, F.lit(0), lambda done, step: done + F.zeroifnull(step))
 
-    def in_blocks(values: Column) -> Column:
+    def sums_from(start: Column, block: Column) -> Column:
+        grown = F.aggregate(block, F.array(start), lambda done, n: F.array_append(done, F.element_at(done, -1) + n))
+        return F.slice(grown, 2, F.size(block))
+
+    def across(blocks: Column) -> Column:
+        ends = _running_sums(F.transform(blocks, total), levels - 1)
+        return F.flatten(F.zip_with(blocks, ends, lambda block, end: sums_from(end - total(block), block)))
+
+    def sums(values: Column) -> Column:
+        if levels == 1:
+            return sums_from(F.lit(0), values)
         firsts = F.sequence(F.lit(1), F.size(values), F.lit(_SUM_BLOCK))
-        return F.transform(firsts, lambda first: F.slice(values, first, _SUM_BLOCK))
+        blocks = F.transform(firsts, lambda first: F.slice(values, first, _SUM_BLOCK))
+        in_blocks = F.flatten(F.transform(F.array(blocks), across))
+        return F.when(F.size(values) > _SUM_BLOCK, in_blocks).otherwise(sums_from(F.lit(0), values))
 
-    # As the argument of a lambda, the array is computed once however often it is sliced.
-    blocks = F.flatten(F.transform(F.array(numbers), in_blocks))
-    return F.aggregate(blocks, F.array().cast("array<int>"), with_block)
+    # As the argument of a lambda, an array is computed once however often it is used.
+    return F.flatten(F.transform(F.array(numbers), sums))
 
 
 def _looks_random(value: Column, classes: Sequence[CharacterClass], allow_list: Sequence[str], window: int) -> Column:

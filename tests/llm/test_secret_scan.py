@@ -40,6 +40,11 @@ def test_rule_spans_equal_those_of_a_plain_regex(spark):
         assert [span for span in spans if span[0] != "entropy"] == rule_spans(text or "")
 
 
+def test_positions_stay_right_over_very_many_matches(spark):
+    text = f"{'token=x é ' * 1000}token=hunter2hunter2 " * 70
+    assert scan(spark, [text]) == [rule_spans(text)]
+
+
 def test_incremental_entropy_equals_counting_every_window(spark):
     draw = random.Random(2)
     values = ["".join(draw.choices(string.hexdigits[: draw.randint(1, 22)], k=draw.randint(20, 90))) for _ in range(60)]
