@@ -7,7 +7,7 @@ Training rows are therefore split into folds, and each is described by the lexic
 
 import re
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,13 +15,14 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from caretrail.functions.measures import total
 from caretrail.llm.corpus import gram_hashes, staged
+from caretrail.operators.skew import MAX_BROADCAST_BYTES, hot_key_join
 
 MAX_TRAINING_ROWS = 30_000
-MAX_TERMS = 20_000
 FOLDS = 5
 THRESHOLD = 0.5
 
@@ -66,16 +67,19 @@ _STRETCHED = re.compile(r"([^\W\d])\1\1+")
 _LOOK_ALIKES = str.maketrans("013457@$", "oieastas")
 _CAPITALS, _PUNCTUATION = string.ascii_uppercase.encode(), string.punctuation.encode()
 
+# What a term takes in a worker's memory besides its letters.
+_BYTES_PER_TERM = 600
+
 # The evidence for each word, and for each stem.
 Lexicon = tuple[dict[str, float], dict[str, float]]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Without examples of both classes there are no trees, and every document scores ``toxic_share``."""
+    """Without two examples of each class there are no trees, and every document scores ``toxic_share``."""
 
     toxic_share: float
-    lexicon: Lexicon | None = None
+    lexicon: DataFrame | None = None
     trees: GBTClassificationModel | None = None
     calibration: IsotonicRegressionModel | None = None
 
@@ -132,56 +136,83 @@ def describe(text: str, lexicon: Lexicon) -> list[float]:
     ]
 
 
-def _features(spark: SparkSession, lexicons: Sequence[Lexicon], text: Column, choice: Column) -> Column:
-    """The feature vector of each text under the lexicon numbered ``choice``. A lexicon has at most ``MAX_TERMS``."""
-    shared = spark.sparkContext.broadcast(lexicons)
+def _list_terms(texts: pa.Array) -> pa.Array:
+    """Each text's distinct words and their stems. A hyphen, which no word contains, marks a stem."""
 
-    @F.arrow_udf("array<double>")
-    def describe_texts(texts: pa.Array, choices: pa.Array) -> pa.Array:
-        rows = [describe(text.as_py() or "", shared.value[number.as_py()]) for text, number in zip(texts, choices)]
-        return pa.array(rows, pa.list_(pa.float64()))
+    def terms(text: str) -> list[str]:
+        words = set(_read_words(text)[0])
+        return [*words, *(f"{word[:STEM_LETTERS]}-" for word in words if len(word) >= STEM_LETTERS)]
 
-    return array_to_vector(describe_texts(F.make_valid_utf8(text), choice))
+    return pa.concat_arrays([pa.array([terms(text.as_py())], pa.list_(pa.string())) for text in texts])
 
 
-def _learn_lexicons(examples: DataFrame, toxic_share: float, seed_words: Sequence[str]) -> list[Lexicon]:
-    """One lexicon without each fold, and last the lexicon of all folds."""
+def _by_fold(entries: Iterable[dict]) -> list[Lexicon]:
+    lexicons = [({}, {}) for _ in range(FOLDS + 1)]
+    for entry in entries:
+        for lexicon, value in zip(lexicons, entry["evidence"]):
+            if value >= EVIDENCE_TIERS[0]:
+                lexicon[entry["term"].endswith("-")][entry["term"].removesuffix("-")] = value
+    return lexicons
 
-    def list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, batch.num_rows, 256):
-                rows = batch.slice(first, 256)
-                words = [set(_read_words(text)[0]) for text in rows["text"].to_pylist()]
-                # A hyphen, which no word contains, marks a stem.
-                terms = [[*own, *(f"{w[:STEM_LETTERS]}-" for w in own if len(w) >= STEM_LETTERS)] for own in words]
-                yield rows.drop_columns("text").append_column("terms", pa.array(terms, pa.list_(pa.string())))
+
+def with_features(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Add the ``features`` of each row's ``text``, under the lexicon that was learned without its ``fold``.
+
+    A lexicon that is too large to broadcast is joined instead, so that each text brings its own terms along.
+    """
+    rows = rows.withColumn("text", F.make_valid_utf8(F.coalesce("text", F.lit(""))))
+    is_small = lexicon.agg(total(F.octet_length("term") + _BYTES_PER_TERM)).first()[0] <= MAX_BROADCAST_BYTES
+    shared = rows.sparkSession.sparkContext.broadcast(_by_fold(lexicon.collect() if is_small else []))
+
+    @F.arrow_udf("array<double>")
+    def describe_texts(texts: pa.Array, folds: pa.Array, entries: pa.Array) -> pa.Array:
+        lexicons = (_by_fold(own.as_py()) if own.is_valid else shared.value for own in entries)
+        described = [describe(text.as_py(), own[fold.as_py()]) for text, fold, own in zip(texts, folds, lexicons)]
+        return pa.array(described, pa.list_(pa.float64()))
+
+    if is_small:
+        equipped = rows.withColumn("entries", F.lit(None).cast(f"array<{lexicon.schema.simpleString()}>"))
+    else:
+        keyed = rows.withColumn("digest", F.sha2("text", 256))
+        terms = F.explode(F.array_distinct(F.arrow_udf(_list_terms, "array<string>")("text"))).alias("term")
+        used = keyed.select("digest", "text").dropDuplicates(["digest"]).select("digest", terms)
+        listed = hot_key_join(used, lexicon, "term", ["digest"]).groupBy("digest")
+        entries = listed.agg(F.collect_list(F.struct("term", "evidence")).alias("entries"))
+        equipped = hot_key_join(keyed, entries, "digest", [F.to_json(F.struct(*rows.columns))], "left")
+    return equipped.select(*rows.columns, array_to_vector(describe_texts("text", "fold", "entries")).alias("features"))
+
+
+def learn_lexicon(examples: DataFrame, toxic_share: float, seed_words: Sequence[str] = ()) -> DataFrame:
+    """Every ``term`` that qualifies in rows of ``label``, ``fold`` and ``text``, however many there are.
+
+    Its ``evidence`` has one value without each fold, and last the value from all folds.
+    """
 
     def evidence(without_fold: int) -> Column:
         counted = F.col("fold") != without_fold
         toxic, clean = (F.count_if(counted & (F.col("label") == label)) for label in (1, 0))
         share = F.try_divide(toxic, toxic + clean)
         ratio = toxic * F.log(share / toxic_share) + F.zeroifnull(clean * F.log((1 - share) / (1 - toxic_share)))
-        return F.when(share >= max(MIN_TOXIC_SHARE, toxic_share), ratio).otherwise(0.0)
+        # Beyond the top tier, more evidence only reflects the size of the sample.
+        capped = F.least(ratio, F.lit(EVIDENCE_TIERS[-1]))
+        return F.when(share >= max(MIN_TOXIC_SHARE, toxic_share), capped).otherwise(0.0)
 
-    strongest = (
-        examples.select("label", "fold", "text")
-        .mapInArrow(list_terms, "label double, fold long, terms array<string>")
-        .select("label", "fold", F.explode("terms").alias("term"))
+    seeds = sorted({word.lower() for word in seed_words})
+    learned = (
+        examples.select("label", "fold", F.explode(F.arrow_udf(_list_terms, "array<string>")("text")).alias("term"))
         .groupBy("term")
         .agg(F.array(*map(evidence, range(FOLDS + 1))).alias("evidence"))
-        .where(F.array_max("evidence") >= EVIDENCE_TIERS[0])
-        .orderBy(F.array_max("evidence").desc(), "term")
-        .take(MAX_TERMS)
+        .where((F.array_max("evidence") >= EVIDENCE_TIERS[0]) & ~F.col("term").isin(seeds))
     )
-    lexicons = [({}, {}) for _ in range(FOLDS + 1)]
-    for term, values in strongest:
-        for lexicon, value in zip(lexicons, values):
-            if value >= EVIDENCE_TIERS[0]:
-                # Beyond the top tier, more evidence only reflects the size of the sample.
-                lexicon[term.endswith("-")][term.removesuffix("-")] = min(value, EVIDENCE_TIERS[-1])
-    for by_word, _ in lexicons:
-        by_word.update({word.lower(): EVIDENCE_TIERS[-1] for word in seed_words})
-    return lexicons
+    seeded = examples.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit(seeds).cast("array<string>")), F.lit([EVIDENCE_TIERS[-1]] * (FOLDS + 1))
+    )
+    return staged(learned.union(seeded), "toxicity-lexicon")
+
+
+def fit_calibration(margins: DataFrame) -> IsotonicRegressionModel:
+    """The rising function from the trees' ``rawPrediction`` to a ``score`` that is closest to the ``label``."""
+    return IsotonicRegression(featuresCol="rawPrediction", featureIndex=1, predictionCol="score").fit(margins)
 
 
 def train_toxicity_model(
@@ -192,7 +223,7 @@ def train_toxicity_model(
     ``labels`` has ``doc_id`` and ``toxic``. A null in either drops the label, and of conflicting labels
     the toxic one counts. A null text counts as empty. Copies, and most near copies, count once, so that a
     much-copied document cannot put its whole vocabulary into the lexicon. ``seed_words`` are always in
-    it. The trees see all folds but the first, which is kept for calibration if it can be spared.
+    it. Each class is dealt evenly over the folds. The trees see all but the first, which is kept for calibration.
     """
 
     @F.arrow_udf("array<long>")
@@ -217,26 +248,24 @@ def train_toxicity_model(
         .groupBy("label", F.col("hashes")[0])
         .agg(F.max("text").alias("text"), F.max_by(F.col("hashes")[1], "text").alias("family"))
         .groupBy("label", "family")
-        .agg(F.max("text").alias("text"))
-        .select("label", F.pmod(F.xxhash64("family"), F.lit(FOLDS)).alias("fold"), "text"),
+        .agg(F.max("text").alias("text")),
         "toxicity-examples",
     )
-    calibrating = F.col("fold") == 0
-    cells = examples.groupBy("label", calibrating).count().collect()
-    toxic_share = sum(cell["count"] * cell["label"] for cell in cells) / max(sum(cell["count"] for cell in cells), 1)
-    if toxic_share in (0, 1):
+    toxic, clean = examples.agg(*(F.count_if(F.col("label") == label) for label in (1, 0))).first()
+    toxic_share = toxic / max(toxic + clean, 1)
+    if min(toxic, clean) < 2:
         return ToxicityModel(toxic_share)
 
-    lexicons = _learn_lexicons(examples, toxic_share, seed_words)
-    features = _features(docs.sparkSession, lexicons, F.col("text"), F.col("fold"))
+    turn = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("family"), "family"))
+    folds = examples.select("label", "family", ((turn - 1) % FOLDS).alias("fold"))
+    examples = examples.join(F.broadcast(folds), ["label", "family"])
+    lexicon = learn_lexicon(examples, toxic_share, seed_words)
     # Boosting runs many short jobs over these few numbers, and more tasks would only slow each of them.
-    described = staged(examples.select("label", "fold", features.alias("features")), "toxicity-features").coalesce(2)
-    can_split = len(cells) == 4
+    described = staged(with_features(examples, lexicon).drop("text"), "toxicity-features").coalesce(2)
     boosting = GBTClassifier(maxIter=20, maxDepth=3, stepSize=0.2, maxBins=64, minInstancesPerNode=3, seed=1)
-    trees = boosting.fit(described.where(~calibrating) if can_split else described)
-    margins = trees.transform(described.where(calibrating) if can_split else described)
-    calibration = IsotonicRegression(featuresCol="rawPrediction", featureIndex=1, predictionCol="score").fit(margins)
-    return ToxicityModel(toxic_share, lexicons[-1], trees, calibration)
+    trees = boosting.fit(described.where(F.col("fold") != 0))
+    calibration = fit_calibration(trees.transform(described.where(F.col("fold") == 0)))
+    return ToxicityModel(toxic_share, lexicon, trees, calibration)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -248,7 +277,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     rows = docs.select(F.struct("*").alias("doc"))
     if model.trees is None:
         return rows.withColumn("score", F.lit(float(model.toxic_share)))
-    described = rows.withColumn("features", _features(docs.sparkSession, [model.lexicon], F.col("doc.text"), F.lit(0)))
+    described = with_features(rows.withColumns({"text": F.col("doc.text"), "fold": F.lit(FOLDS)}), model.lexicon)
     return model.calibration.transform(model.trees.transform(described)).select("doc", "score")
 
 

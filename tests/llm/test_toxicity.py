@@ -1,12 +1,18 @@
 """The insults in this file are made up for the test."""
 
+import math
+import random
+from collections import Counter
+
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from caretrail.llm import toxicity
 from tests.llm.corpora import CLASHING, prose, table
 
 LABELS = "doc_id long, toxic int"
+EXAMPLES = "label double, fold int, text string"
 
 
 def test_features_of_a_known_text():
@@ -26,12 +32,60 @@ def test_features_of_a_known_text():
     assert toxicity.describe("", lexicon) == [0] * len(toxicity.FEATURES)
 
 
+def test_the_lexicon_equals_plain_counting(spark):
+    rows = [(float(n % 3 == 0), n % 5, prose(n, 30) + f" zorg{'xyz'[n % 9 // 3]}" * (n % 3 == 0)) for n in range(150)]
+    rows += [(0.0, 1, "zorgx"), *((1.0, 2, "blarp") for _ in range(4))]
+    expected = {}
+    for without in range(6):
+        counts = [Counter(), Counter()]
+        for label, fold, text in rows:
+            words = set(text.split()) if fold != without else ()
+            counts[int(label)].update([*words, *(f"{word[:4]}-" for word in words if len(word) >= 4)])
+        for term, toxic in counts[1].items():
+            clean = counts[0][term]
+            share = toxic / (toxic + clean)
+            ratio = toxic * math.log(share / 0.3) + (clean and clean * math.log((1 - share) / 0.7))
+            if share >= 0.6 and ratio >= 4:
+                expected[term, without] = min(ratio, 20)
+        expected["grob", without] = 20
+    lexicon = toxicity.learn_lexicon(table(spark, rows, EXAMPLES), 0.3, ["Grob"]).collect()
+    found = {(term, fold): value for term, values in lexicon for fold, value in enumerate(values) if value >= 4}
+    assert found == pytest.approx(expected)
+    assert ("blarp", 5) in found and ("blarp", 2) not in found
+
+
+def test_a_large_lexicon_keeps_every_term_and_is_joined_with_the_same_result(spark, monkeypatch):
+    insults = [f"{one}q{other}" for one in set(prose(1, 300).split()) for other in set(prose(2, 300).split())]
+    examples = table(spark, [(1.0, fold, " ".join(insults)) for fold in range(5)], EXAMPLES)
+    lexicon = toxicity.learn_lexicon(examples, 0.1)
+    assert len(set(insults)) > 20_000 and set(insults) <= {row.term for row in lexicon.collect()}
+
+    texts = [(5, None), (5, "harmless"), *[(5, f"you {insults[-1]} {insults[0]}s")] * 2, (0, insults[7])]
+    rows = table(spark, texts, "fold int, text string").select("fold", "text")
+    broadcast = toxicity.with_features(rows, lexicon).collect()
+    monkeypatch.setattr(toxicity, "MAX_BROADCAST_BYTES", 0)
+    assert Counter(toxicity.with_features(rows, lexicon).collect()) == Counter(broadcast)
+
+
+def test_the_calibration_equals_pooling_adjacent_violators(spark):
+    draw = random.Random(4)
+    labels, pools = [float(draw.random() < margin / 80) for margin in range(80)], []
+    for label in labels:
+        pools.append([label])
+        while len(pools) > 1 and sum(pools[-2]) / len(pools[-2]) > sum(pools[-1]) / len(pools[-1]):
+            pools[-2:] = [pools[-2] + pools[-1]]
+    rows = [(label, Vectors.dense(-margin, margin)) for margin, label in enumerate(labels)]
+    margins = spark.createDataFrame(rows, ["label", "rawPrediction"])
+    scores = [row.score for row in toxicity.fit_calibration(margins).transform(margins).collect()]
+    assert scores == pytest.approx([sum(pool) / len(pool) for pool in pools for _ in pool])
+
+
 def test_a_trained_model_judges_unseen_and_odd_rows(spark):
     rows = [(n, prose(n, 40) + (" you zorgnik" if n % 4 == 0 else " you")) for n in range(400)]
     rows += [(1000 + n, f"{prose(1000, 200)} harmless zorgnik {n}") for n in range(200)] + [(2000, None), (None, "x")]
     labels = [(doc_id, int("zorgnik" in (text or ""))) for doc_id, text in rows] + [(1, None), (0, 0), (5000, 1)]
     model = toxicity.train_toxicity_model(table(spark, rows), table(spark, labels, LABELS))
-    assert "harmless" not in model.lexicon[0]
+    assert "harmless" not in dict(model.lexicon.collect())
 
     clean = [(1, prose(7001, 40)), (1, prose(7001, 40)), (2, None), (None, ""), (3, prose(7002, 100_000))]
     toxic = [(4, f"{prose(7003, 40)} Z0RGNIK"), (5, f"zorgniks {prose(7004, 40)}")]
@@ -50,9 +104,22 @@ def test_without_both_classes_every_document_gets_the_same_score(spark, labels,
     assert [row.score for row in toxicity.score_toxicity(docs, model).collect()] == [score, score]
 
 
-def test_held_out_accuracy_on_the_sample(spark, sample):
+@pytest.fixture(scope="module")
+def report(spark, sample):
+    return toxicity.toxicity_report(spark, sample)
+
+
+def test_held_out_labels_change_no_score(spark, sample, report, tmp_path):
+    (tmp_path / "documents.parquet").symlink_to(f"{sample}/documents.parquet")
+    flipped = F.when(toxicity.is_held_out(F.col("doc_id")), 1 - F.col("toxic")).otherwise(F.col("toxic"))
+    labels = spark.read.parquet(f"{sample}/labels.parquet").withColumn("toxic", flipped)
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    assert sorted(toxicity.toxicity_report(spark, str(tmp_path)).collect()) == sorted(report.collect())
+
+
+def test_held_out_accuracy_on_the_sample(spark, sample, report):
     labels = spark.read.parquet(f"{sample}/labels.parquet")
-    judged = toxicity.toxicity_report(spark, sample).where(F.col("held_out")).join(labels, "doc_id").collect()
+    judged = report.where(F.col("held_out")).join(labels, "doc_id").collect()
     caught = [row.predicted for row in judged if row.toxic == 1]
     accused = [row.predicted for row in judged if row.toxic == 0]
     assert sum(caught) >= 0.8 * len(caught) > 0
