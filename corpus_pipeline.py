@@ -21,29 +21,50 @@ from caretrail.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model trained on the source's labels rejects."""
+    """Drop the documents that a model trained on the source's labels rejects.
+
+    Each row is judged alone on its whole text, a null one as if empty, and a tie with the threshold goes.
+    Null ids, repeated rows and other columns pass through, and an empty table stays empty.
+    """
     labelled = spark.read.parquet(f"{sf_dir}/documents.parquet")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~is_held_out(F.col("doc_id")))
     return drop_toxic(docs, train_toxicity_model(labelled, labels))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of copies and near copies."""
+    """Keep the first document of each group of copies and near copies; a tie with the threshold is a near copy.
+
+    Whole texts are compared, and null and blank ones all stay. Rows without an id go, and of rows that
+    share one the greatest text stays. Other columns pass through, and an empty table stays empty.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote the benchmark."""
+    """Drop the documents that quote the benchmark anywhere in their text, and the rows without an id.
+
+    Null and empty texts stay, and rows that share an id stay or go together. Other columns pass through,
+    and an empty table stays empty.
+    """
     return drop_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials in the texts, and bring their lengths up to date."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace credentials in the whole texts, and bring ``n_chars`` up to date if the table has it.
+
+    Every row stays, repeated or not. A null text stays null, with a null length, and secrets that overlap
+    are replaced as one. Other columns pass through, and an empty table stays empty.
+    """
+    redacted = redact_secrets(docs)
+    return redacted.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else redacted
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all documents, each with its token ids, their checksum and its place in a sequence."""
+    """The pieces of all documents, each with its token ids, their checksum and its place in a sequence.
+
+    A null or empty text is just the end id, and a long one is cut. Rows without an id go, and of rows that
+    share one the greatest text counts. Other columns are ignored, and an empty table gives no pieces.
+    """
     return pack_documents(docs).withColumn("ids_crc32", F.crc32("ids"))
 
 
