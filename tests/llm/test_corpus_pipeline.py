@@ -6,7 +6,7 @@ import numpy as np
 
 import corpus_pipeline
 from caretrail.llm.corpus import staged
-from tests.llm.corpora import prose, token_ids
+from tests.llm.corpora import CLASHING, ODD_ROWS, by_id, prose, table, token_ids
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -41,5 +41,19 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypat
     assert (303, redacted, None, "web", len(redacted)) in filtered[-1].collect()
 
 
+def test_odd_rows_and_clashing_columns_pass_through_every_stage(spark, tmp_path):
+    source = write_source(spark, tmp_path, {1: "harmless"}, {1: 0}, {1: prose(999, 30)})
+    docs, counts = table(spark, ODD_ROWS), []
+    *filters, (_, pack) = corpus_pipeline.STAGES
+    for name, stage in filters:
+        docs = staged(stage(spark, docs, source), name)
+        rows = docs.collect()
+        assert docs.columns == ["doc_id", "text", *CLASHING] and {row[2:] for row in rows} == {CLASHING}
+        counts.append(len(rows))
+    assert counts == [8, 5, 5, 5]
+    lengths = dict(pack(spark, docs, source).select("doc_id", "length").collect())
+    assert lengths == {doc_id: len(token_ids(text)) for doc_id, text in by_id(ODD_ROWS).items()}
+
+
 def test_an_empty_source_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_source(spark, tmp_path, {}, {}, {})).isEmpty()
