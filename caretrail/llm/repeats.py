@@ -11,7 +11,8 @@ No task could sort all suffixes of a corpus, so the array is built in independen
    windows have equal anchors, so all occurrences of a repeat meet under one anchor.
 2. Consecutive windows with one anchor form a *segment*. Only hashes are shuffled to learn which
    anchors occur twice; the segments of all others, which is most of a corpus, cannot repeat.
-3. Equal segments are counted and indexed once, which absorbs any number of copies.
+3. Equal segments are counted and indexed once, which absorbs any number of copies. Those that follow
+   each other, as in a long run of one character, are not even listed apart.
 4. An anchor with too many different segments, such as a stock phrase, is split by starting over with
    longer grams. A gram as long as the window has one segment, so this always ends.
 
@@ -35,6 +36,9 @@ from caretrail.operators.skew import hot_key_join, lookup_join
 MIN_LENGTH = 100
 MAX_SEGMENTS_PER_ANCHOR = 1000
 
+# A text is worked on in overlapping chunks of this many windows, so no row grows with its segments.
+CHUNK_WINDOWS = 2**16
+
 _ANCHORS_PER_BATCH = 2**17
 _SEGMENTS_PER_ARRAY = 1000
 _NO_BYTE = -1
@@ -44,8 +48,8 @@ _INDEXED = """anchor long, digest long, first_doc long, first_start int, repeats
     offset: int, length: int, source_doc: long, source_start: int, occurrences: long>>"""
 
 
-def _anchored_segments(data: bytes, min_length: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The anchor hash, start and length of each segment of a text that has at least one window."""
+def _anchored_segments(data: bytes, min_length: int, gram: int) -> tuple[np.ndarray, ...]:
+    """The anchor hash, start, length and consecutive copies of each segment of a text that has a window."""
     # Gram hashes, and then each window's least, come from overlapping ranges of doubling width.
     width = 8 if gram >= 8 else 1
     hashes = np.ndarray(len(data) - width + 1, f"<u{width}", data, strides=1) * MULTIPLIER
@@ -62,7 +66,13 @@ def _anchored_segments(data: bytes, min_length: int, gram: int) -> tuple[np.ndar
         width += step
     bounds = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1, [len(least)]]).astype(np.int32)
     starts = bounds[:-1]
-    return hashes[least[starts] & 0xFFFFFFFF].view(np.int64), starts, bounds[1:] - starts + (min_length - 1)
+    anchors, lengths = hashes[least[starts] & 0xFFFFFFFF].view(np.int64), bounds[1:] - starts + (min_length - 1)
+    suspects = np.flatnonzero(anchors[1:] == anchors[:-1])
+    if not len(suspects):
+        return anchors, starts, lengths, np.ones(len(starts), np.int32)
+    pieces = [data[start : start + length] for start, length in zip(starts.tolist(), lengths.tolist())]
+    firsts = np.delete(np.arange(len(pieces)), [at + 1 for at in suspects.tolist() if pieces[at] == pieces[at + 1]])
+    return anchors[firsts], starts[firsts], lengths[firsts], np.diff(firsts, append=len(pieces)).astype(np.int32)
 
 
 def _candidate_segments(texts: DataFrame, min_length: int, gram: int) -> DataFrame:
@@ -70,7 +80,7 @@ def _candidate_segments(texts: DataFrame, min_length: int, gram: int) -> DataFra
 
     def as_batch(found: list[tuple]) -> pa.RecordBatch:
         doc_ids, origins, *arrays = zip(*found)
-        anchors, starts, lengths = map(np.concatenate, arrays)
+        anchors, starts, lengths, copies = map(np.concatenate, arrays)
         sizes = [len(own) for own in arrays[0]]
         series = pd.Series(anchors)
         surplus = series[series.duplicated()].duplicated().reindex(series.index, fill_value=False)
@@ -81,6 +91,7 @@ def _candidate_segments(texts: DataFrame, min_length: int, gram: int) -> DataFra
                 "origin": np.repeat(np.array(origins, np.int32), sizes),
                 "offset": starts,
                 "length": lengths,
+                "copies": copies,
                 "surplus": surplus.to_numpy(),
             }
         )
@@ -99,21 +110,21 @@ def _candidate_segments(texts: DataFrame, min_length: int, gram: int) -> DataFra
 
     texts = texts.where(F.length("data") >= min_length)
     anchors = texts.mapInArrow(
-        list_anchors, "anchor long, doc_id long, origin int, offset int, length int, surplus boolean"
+        list_anchors, "anchor long, doc_id long, origin int, offset int, length int, copies int, surplus boolean"
     )
     # Two occurrences from a batch prove an anchor repeated. The surplus need not meet, so a hot anchor spreads out.
     meeting = Window.partitionBy("anchor", F.when(F.col("surplus"), F.col("doc_id")))
     repeated = (
         anchors.withColumn("met", F.count("*").over(meeting))
-        .where(F.col("surplus") | (F.col("met") > 1))
+        .where(F.col("surplus") | (F.col("met") > 1) | (F.col("copies") > 1))
         .groupBy("doc_id", "origin")
-        .agg(F.sort_array(F.collect_list(F.struct("offset", "length", "anchor"))).alias("segments"))
+        .agg(F.sort_array(F.collect_list(F.struct("offset", "length", "anchor", "copies"))).alias("segments"))
     )
-    segment = F.substring("data", F.col("offset") + 1, F.col("length"))
+    segment = F.substring("data", F.col("offset") + 1, F.col("length")).alias("segment")
     return (
         texts.join(staged(repeated, "repeated-anchors").hint("merge"), ["doc_id", "origin"])
         .select("doc_id", "origin", "data", F.inline("segments"))
-        .select("anchor", "doc_id", (F.col("origin") + F.col("offset")).alias("start"), segment.alias("segment"))
+        .select("anchor", "doc_id", (F.col("origin") + F.col("offset")).alias("start"), segment, "copies")
     )
 
 
@@ -214,7 +225,10 @@ def _index_segments(segments: pa.Table, min_length: int) -> pa.RecordBatch:
 
 
 def _index_repeats(texts: DataFrame, min_length: int, max_segments: int) -> tuple[DataFrame, DataFrame]:
-    """The distinct segments with the repeats that lie in each, and the places where the segments occur."""
+    """The distinct segments with the repeats that lie in each, and the places where the segments occur.
+
+    At a place, ``copies`` of the segment start ``period`` bytes apart.
+    """
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = None
@@ -230,12 +244,15 @@ def _index_repeats(texts: DataFrame, min_length: int, max_segments: int) -> tupl
         if pending:
             yield _index_segments(pending, min_length)
 
+    origins = F.sequence(F.lit(0), F.greatest(F.length("data") - min_length, F.lit(0)), F.lit(CHUNK_WINDOWS))
+    chunk = F.substring("data", F.col("origin") + 1, CHUNK_WINDOWS + min_length - 1)
+    texts = texts.withColumn("origin", F.explode(origins)).withColumn("data", chunk)
     indexed = places = None
     for gram in (max(2 * min_length // 5, 1), min_length):
         segments = staged(_candidate_segments(texts, min_length, gram), "segments")
         distinct = (
             segments.groupBy("anchor", "segment")
-            .agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "start")).alias("first"))
+            .agg(F.sum("copies").alias("copies"), F.min(F.struct("doc_id", "start")).alias("first"))
             .select(
                 "anchor",
                 "segment",
@@ -248,9 +265,10 @@ def _index_repeats(texts: DataFrame, min_length: int, max_segments: int) -> tupl
         sizes = distinct.groupBy("anchor").agg(F.count("*").alias("crowd"))
         crowded = staged(sizes.where(F.col("crowd") > max_segments), "crowded-anchors")
         is_last = gram == min_length or crowded.isEmpty()
+        segments = segments.withColumn("period", F.length("segment") - (min_length - 1))
         if not is_last:
             distinct = lookup_join(distinct, crowded, "anchor", ["segment"], "left").where(F.col("crowd").isNull())
-            deferred = lookup_join(segments, crowded, "anchor", ["doc_id", "start"])
+            deferred = _each_copy(lookup_join(segments, crowded, "anchor", ["doc_id", "start"]))
             texts = deferred.select("doc_id", F.col("start").alias("origin"), F.col("segment").alias("data"))
         found = staged(
             distinct.repartition("anchor")
@@ -259,18 +277,24 @@ def _index_repeats(texts: DataFrame, min_length: int, max_segments: int) -> tupl
             .mapInArrow(index, _INDEXED),
             "indexed-segments",
         )
-        located = segments.select("anchor", F.xxhash64("segment").alias("digest"), "doc_id", "start")
+        located = segments.withColumn("digest", F.xxhash64("segment")).drop("segment")
         indexed = found if indexed is None else indexed.unionByName(found)
         places = located if places is None else places.unionByName(located)
         if is_last:
             break
     key = F.struct("anchor", "digest").alias("segment")
-    return indexed.select(key, "first_doc", "first_start", "repeats"), places.select(key, "doc_id", "start")
+    places = places.select(key, "doc_id", "start", "copies", "period")
+    return indexed.select(key, "first_doc", "first_start", "repeats"), places
+
+
+def _each_copy(places: DataFrame) -> DataFrame:
+    last = F.col("start") + (F.col("copies") - 1) * F.col("period")
+    return places.withColumn("start", F.explode(F.sequence("start", last, "period")))
 
 
 def _as_bytes(docs: DataFrame) -> DataFrame:
     data = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    return one_row_per_id(docs).select(F.col("doc_id").cast("long"), F.lit(0).alias("origin"), data.alias("data"))
+    return one_row_per_id(docs).select(F.col("doc_id").cast("long"), data.alias("data"))
 
 
 def remove_repeats(
@@ -308,12 +332,16 @@ def remove_repeats(
     cuts = merge_spans(merge_spans(cuts, "from_first"), "from_others")
     is_first = (F.col("doc_id") == F.col("first_doc")) & (F.col("start") == F.col("first_start"))
     in_document = F.struct(*((F.col("start") + F.col("cut")[bound]).alias(bound) for bound in ("start", "end")))
-    removed = (
+    # A segment with copies is a repeat as a whole, so those after the first of a place go in one span.
+    own = F.when(is_first, F.col("from_first")).otherwise(F.col("from_others"))
+    run = F.struct(F.col("period").alias("start"), (F.col("copies") * F.col("period") + min_length - 1).alias("end"))
+    per_chunk = (
         hot_key_join(places, cuts, "segment", ["doc_id", "start"])
-        .withColumn("cut", F.explode(F.when(is_first, F.col("from_first")).otherwise(F.col("from_others"))))
-        .groupBy("doc_id")
+        .withColumn("cut", F.explode(F.when(F.col("copies") > 1, F.array_append(own, run)).otherwise(own)))
+        .groupBy("doc_id", F.floor(F.col("start") / CHUNK_WINDOWS).alias("chunk"))
         .agg(F.collect_list(in_document).alias("spans"))
     )
+    removed = merge_spans(per_chunk, "spans").groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
     removed = staged(merge_spans(removed, "spans"), "removed-spans")
 
     gaps = F.zip_with(
@@ -379,7 +407,7 @@ def maximal_repeats(
     indexed, places = _index_repeats(texts, min_length, max_segments_per_anchor)
     offsets = indexed.select("segment", F.array_distinct("repeats.offset").alias("offsets"))
     starts = (
-        hot_key_join(places, offsets, "segment", ["doc_id", "start"])
+        hot_key_join(_each_copy(places), offsets, "segment", ["doc_id", "start"])
         .withColumn("offset", F.explode("offsets"))
         .select("doc_id", (F.col("start") + F.col("offset")).alias("start"))
     )

@@ -60,6 +60,14 @@ def test_removal_equals_brute_force(spark, length, crowd):
     assert sorted(found.collect()) == brute_force(by_id(rows), length)
 
 
+def test_megabytes_of_periodic_text_equal_brute_force(spark):
+    line = f"{prose(4, 25)}\n"
+    texts = {1: "=" * 6_000_000, 2: "ab " * 2_000_000, 3: line * (6_000_000 // len(line))}
+    texts[4] = f"{prose(5, 30)}{'=' * 150}|{'ab ' * 33}|{'xy' * 70}{prose(6, 30)}"
+    assert len(repeats._anchored_segments(b"=" * 50_000, 100, 40)[0]) == 1
+    assert sorted(repeats.remove_repeats(table(spark, texts.items())).collect()) == brute_force(texts, 100)
+
+
 def test_groups_are_maximal_and_hold_every_occurrence(spark):
     draw = random.Random(7)
     notice, story, *others = ("".join(draw.choices("abcdefghij ", k=300)) for _ in range(6))
