@@ -10,13 +10,16 @@ table, and no task holds more of it than a batch of neighbourhoods. Both phases
 the vectors; the final beams are ranked on the original ones.
 
 The beam that a table needs depends on its size and shape. So a search measures its own recall against
-blocked brute force, and walks on with twice the beam until that recall is high enough.
+blocked brute force, and walks on with twice the beam, from new entry points too, until that recall is
+high enough. Only if the beam would have to hold the whole graph is it given up for an exact scan, in
+which each partition keeps its best few for one block of queries at a time.
 """
 
 import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import count, pairwise
 from uuid import uuid4
 
@@ -53,6 +56,9 @@ OFFERS = 2
 # The descent stops once a pass replaces less than this share of the links.
 MIN_CHANGE = 0.02
 
+# A search that is widened also starts again from this many other nodes.
+RESTARTS = 8
+
 QUERY_EVERY = 50
 _ROWS_PER_STEP = 1024
 _ROUNDING = 1e-14
@@ -201,6 +207,9 @@ def build_graph(vectors: DataFrame, degree: int = DEGREE, max_results: int = MAX
             edges.select("node", "other", "step")
             .unionByName(inward)
             .select("node", "other", ((F.col("step") == step - 1) | F.lit(seems_settled)).alias("is_new"))
+            .withColumn("has_newcomer", F.max("is_new").over(Window.partitionBy("node")))
+            .where(F.col("has_newcomer"))
+            .drop("has_newcomer")
             .join(profiles, "other")
         )
         offered = _introduce(guests, groups, OFFERS * step, step)
@@ -211,9 +220,13 @@ def build_graph(vectors: DataFrame, degree: int = DEGREE, max_results: int = MAX
             break
         seems_settled = changed < MIN_CHANGE
 
+    # A ring through each random group gives every node an incoming link, even one that is nobody's neighbour.
+    around = Window.partitionBy(draws[0]).orderBy("node")
+    rings = points.select("node", F.coalesce(F.lead("node").over(around), F.min("node").over(around)).alias("other"))
     links = (
         _keep_best(_both_ways(edges), 2 * degree)
         .unionByName(first_edges.where(F.col("place") <= SHORTCUTS))
+        .unionByName(rings, allowMissingColumns=True)
         .join(points.select(F.col("node").alias("other"), "code"), "other")
         .groupBy("node")
         .agg(F.collect_list(F.struct("other", "code")).alias("neighbours"))
@@ -244,10 +257,11 @@ def _walk(graph: NeighbourGraph, searches: DataFrame, beams: DataFrame, beam: in
     beams = beams.withColumns({"step": F.lit(0), "floor": F.lit(-2.0)})
     # What a node must score to enter a full beam. Floors only rise, so no node enters twice and the walk ends.
     floor = F.max(F.when(F.col("place") == beam, F.col("score")).otherwise(-2.0)).over(Window.partitionBy("node"))
+    finished = []
     for hop in count(1):
         frontier = beams.where(F.col("step") == hop - 1)
         if frontier.isEmpty():
-            return beams
+            return staged(reduce(DataFrame.unionByName, finished, beams).repartition("node"), "graph-beams")
         visits = (
             frontier.select(F.col("node").alias("search"), F.col("other").alias("node"), "floor")
             .join(searches.select("search", "code"), "search")
@@ -255,7 +269,20 @@ def _walk(graph: NeighbourGraph, searches: DataFrame, beams: DataFrame, beam: in
         )
         seen = visits.mapInArrow(score_neighbours, _SCORED).withColumn("step", F.lit(hop))
         best = _keep_best(beams.select(*seen.columns).unionByName(seen), beam)
-        beams = staged(best.withColumn("floor", floor), "graph-beams")
+        has_moved = F.max("step").over(Window.partitionBy("node")) == hop
+        beams = staged(best.withColumns({"floor": floor, "has_moved": has_moved}), "graph-beams")
+        finished.append(beams.where(~F.col("has_moved")))
+        beams = beams.where(F.col("has_moved"))
+
+
+def _entry_points(graph: NeighbourGraph, searches: DataFrame, number: int, seed: int) -> DataFrame:
+    """Beams with up to ``number`` nodes drawn for each search. The graph has one door per random group of nodes."""
+    groups = F.lit(max(1, graph.size // START_GROUP))
+    lot = F.xxhash64("node", F.lit(seed))
+    doors = graph.points.groupBy(F.pmod(lot, groups).alias("door")).agg(F.min_by("node", lot).alias("other"))
+    drawn = F.array_distinct(F.array(*(F.pmod(F.xxhash64("search", F.lit(draw)), groups) for draw in range(number))))
+    entered = searches.select(F.col("search").alias("node"), F.explode(drawn).alias("door")).join(doors, "door")
+    return entered.select("node", "other", F.lit(-1.0).cast("float").alias("score"))
 
 
 def _brute_force(graph: NeighbourGraph, audited: DataFrame, width: int) -> DataFrame:
@@ -280,6 +307,17 @@ def _brute_force(graph: NeighbourGraph, audited: DataFrame, width: int) -> DataF
     return graph.points.select("node", "vector", "norm").mapInArrow(scan, "node long, other long")
 
 
+def _scan_in_blocks(graph: NeighbourGraph, searches: DataFrame, width: int) -> DataFrame:
+    """``_brute_force`` for any number of searches, of which about ``AUDITED_QUERIES`` are broadcast at a time."""
+    spark, blocks = searches.sparkSession, math.ceil(searches.count() / AUDITED_QUERIES)
+    folder = new_folder(spark, "scanned-beams")
+    for block in range(blocks):
+        _brute_force(graph, searches.where(F.pmod("search", F.lit(blocks)) == block), width).write.parquet(
+            folder, mode="append"
+        )
+    return spark.read.schema("node long, other long").parquet(folder)
+
+
 def _rank(graph: NeighbourGraph, searches: DataFrame, beams: DataFrame, asked: DataFrame, k: int) -> DataFrame:
     """The ``k`` best rows in the beams of each query in ``asked``, by the cosine of the original vectors."""
     candidates = graph.points.select(
@@ -324,22 +362,15 @@ def search_graph(
     asked = _usable_vectors(queries, "query_id").where(F.size("vector") == graph.dimensions)
     asked = asked.withColumn("search", F.xxhash64("vector"))
     # A search starts at a node drawn for it, and at its own vector if that is in the graph.
-    groups = F.lit(max(1, graph.size // START_GROUP))
-    doors = graph.points.groupBy(F.pmod(F.xxhash64("node"), groups).alias("door")).agg(F.min("node").alias("drawn"))
     searches = staged(
         asked.drop("id")
         .dropDuplicates(["search"])
         .join(graph.points.select(F.xxhash64("vector").alias("search"), F.col("node").alias("own")), "search", "left")
-        .withColumn("door", F.pmod("search", groups))
-        .join(doors, "door")
         .withColumn("code", F.arrow_udf(_quantize, "binary")("vector")),
         "graph-searches",
     )
-    starts = F.array(
-        F.struct(F.col("own").alias("other"), F.lit(1.0).cast("float").alias("score")),
-        F.struct(F.col("drawn").alias("other"), F.lit(-1.0).cast("float").alias("score")),
-    )
-    beams = searches.select(F.col("search").alias("node"), F.inline(starts)).dropna()
+    at_home = searches.dropna(subset="own").select("search", "own", F.lit(1.0).cast("float"))
+    beams = _entry_points(graph, searches, 1, beam).union(at_home)
 
     drawn = asked.dropDuplicates(["id", "search"]).orderBy(F.xxhash64("id", "search")).limit(AUDITED_QUERIES)
     audited = staged(drawn, "audited-queries")
@@ -369,15 +400,20 @@ def search_graph(
             break
         beam *= 2
         if beam >= graph.size:
-            # A beam as wide as the graph holds every node, even those to which no link leads.
-            nodes = graph.points.select(F.col("node").alias("other"))
-            beams = searches.select(F.col("search").alias("node")).crossJoin(nodes)
+            _log.warning("No beam narrower than the graph reaches the recall; scanning all nodes instead")
+            beams = _scan_in_blocks(graph, searches, k + 1)
             break
+        beams = beams.select("node", "other", "score").unionByName(_entry_points(graph, searches, RESTARTS, beam))
     return _rank(graph, searches, beams, asked, k)
 
 
 def nearest_neighbours(spark: SparkSession, source: str, k: int = 5) -> DataFrame:
-    """Index all embeddings, and find the neighbours of those whose id is a multiple of ``QUERY_EVERY``."""
+    """Index all embeddings, and find the neighbours of those whose id is a multiple of ``QUERY_EVERY``.
+
+    Vectors of different lengths have no cosine, so each length that a query has gets a graph of its own.
+    """
     vectors = spark.read.parquet(f"{source}/embeddings.parquet")
     queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0).select(F.col("vec_id").alias("query_id"), "embedding")
-    return search_graph(build_graph(vectors), queries, k)
+    lengths = _usable_vectors(queries, "query_id").agg(F.collect_set(F.size("vector"))).first()[0]
+    graphs = (build_graph(vectors.where(F.size("embedding") == length)) for length in lengths or [0])
+    return reduce(DataFrame.unionByName, (search_graph(graph, queries, k) for graph in graphs))

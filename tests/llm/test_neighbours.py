@@ -60,6 +60,21 @@ def test_a_beam_that_misses_neighbours_is_widened(spark):
     assert recall(search(spark, vectors.items(), queries.items(), degree=8, beam=16), vectors, queries) >= 0.9
 
 
+def test_near_copies_and_separate_clusters_are_found_through_the_graph(spark, monkeypatch):
+    monkeypatch.delattr(neighbours, "_scan_in_blocks")
+    random = np.random.default_rng(12)
+    centres = random.normal(size=(6, 32))
+    clusters = [centres[0] + 0.003 * random.normal(size=(200, 32))]
+    clusters += [centre + 0.1 * random.normal(size=(80, 32)) for centre in centres[1:]]
+    vectors = dict(enumerate(np.vstack(clusters).tolist()))
+    queries = {vec_id: vectors[vec_id] for vec_id in range(0, 600, 10)}
+    queries |= dict(enumerate(centres[1:].tolist(), start=10_000))
+    graph = neighbours.build_graph(table(spark, vectors.items(), VECTORS))
+    assert {other for row in graph.links.select("neighbours.other").collect() for other in row.other} == set(vectors)
+    asked = table(spark, queries.items(), VECTORS).withColumnRenamed("vec_id", "query_id")
+    assert recall(neighbours.search_graph(graph, asked, 5, beam=72).collect(), vectors, queries) >= 0.9
+
+
 def test_neighbours_to_which_no_link_leads_are_found(spark):
     vectors = dict(enumerate(np.random.default_rng(11).normal(size=(40, 4)).tolist()))
     rows = table(spark, vectors.items(), VECTORS)
