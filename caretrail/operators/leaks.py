@@ -64,7 +64,7 @@ def suspicious_columns(table: DataFrame) -> list[str]:
 class KnownValues:
     """The full names, tax numbers and phone numbers in user documents, to be looked for in other tables.
 
-    They are kept as digests under a secret that is never stored, so the shared folder learns none of them.
+    They are kept as digests under a secret that is drawn anew each time, so none reaches the shared folder.
     """
 
     def __init__(self, users: DataFrame):

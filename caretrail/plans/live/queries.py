@@ -26,17 +26,18 @@ def incremental_refresh(
     log_source: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     buckets: int | None = None,
+    database: str | None = None,
 ) -> DataFrame:
     """Keep the tables of ``publish_layers`` fresh from the change logs, and return the unit mart.
 
     With ``as_of=None``, each refresh is as of the time at which it runs. ``log_source`` is the folder
-    in which the change logs arrive, if that is not ``source``.
+    in which the change logs arrive, if that is not ``source``. With ``database``, the marts get SQL names there.
     """
     store = TableStore(spark, target or new_folder(spark, "refresh"))
     stored = {name: read_stored(spark, source, name) for name in STORED_COLLECTIONS}
     logs = {name: stream_changes(spark, log_source or source, name, files_per_batch) for name in STORED_COLLECTIONS}
     buckets = bucket_count(store, (f"{source}/{name}_raw_latest.parquet" for name in stored), buckets)
-    refresh.refresh_layers(stored, logs, store, buckets, as_of, every)
+    refresh.refresh_layers(stored, logs, store, buckets, as_of, every, database)
     return store.read("mart_unit_monitoring")
 
 

@@ -240,7 +240,9 @@ def _daily_tasks(
         .when(F.col("attempts") > 0, "OPENED")
         .otherwise("MISSED")
     )
-    return tasks.join(done, task, "left").select(
+    key = F.struct(*task).alias("task")
+    matched = done.dropna(subset=task).select(key, "attempts", "items_answered", "first_response_at")
+    return hot_key_join(tasks.select("*", key), matched, "task", [DOCUMENT], "left").select(
         DOCUMENT,
         "day_number",
         *task,
@@ -289,13 +291,14 @@ def mart_user_timeline(
     target: str | None = None,
     as_of: datetime = REFRESH_AS_OF,
     responses_as_of: datetime = AS_OF,
+    database: str | None = None,
 ) -> DataFrame:
     """Publish and return each participant's clinical and operational timeline, after all logged changes.
 
     Beyond ``participant_timeline``, it has insomnia scores, suicide-risk assessments, daily tasks, chatbot
     contacts, requests for help, delays and abandonment. ``responses_as_of`` is the time that the item
     responses reach; later tasks are still pending. ``target`` also receives ``timeline_events_by_week``.
-    Neither table holds a personal field or message text.
+    Neither table holds a personal field or message text. With ``database``, the mart gets an SQL name there.
     """
     fields = {
         "users": timelines.TIMELINE_FIELDS,
@@ -325,6 +328,8 @@ def mart_user_timeline(
     store = TableStore(spark, target or new_folder(spark, "timeline-mart"))
     with store.transaction() as draft:
         draft.replace("timeline_events_by_week", timelines.weekly_events(draft.replace("mart_user_timeline", timeline)))
+        if database:
+            draft.expose("mart_user_timeline", database)
     return store.read("mart_user_timeline")
 
 

@@ -279,7 +279,8 @@ class Transaction:
 
         Rebalancing gives each partition few files, and splits one that is much larger than the rest.
         """
-        rows.hint("rebalance", column).write.partitionBy(column).parquet(f"{self.staged.root}/{name}")
+        balanced = rows.hint("rebalance", column) if len(values) > 1 else rows.hint("rebalance")
+        balanced.write.partitionBy(column).parquet(f"{self.staged.root}/{name}")
         self._describe(name, rows, format="parquet", partition_by=column)
         filled = set(self.staged.partitions(name))
         if strays := filled - set(values):

@@ -78,7 +78,8 @@ def test_the_trail_equals_its_definition_and_a_rerun_loses_no_action(spark, samp
 def test_the_timeline_mart_equals_its_definition(spark, request, tables, tmp_path):
     source = request.getfixturevalue(tables)
     expected = after_merge(source, "all_timeline_events", AS_OF)
-    assert_same(mart_user_timeline(spark, source, str(tmp_path)), expected)
+    assert_same(mart_user_timeline(spark, source, str(tmp_path), database="care"), expected)
+    assert spark.table("care.mart_user_timeline").count() == expected.num_rows
     weeks = rows_of(spark.read.parquet(str(tmp_path / "timeline_events_by_week")), "events", "participants")
     assert sum(events for events, _ in weeks) == expected.num_rows
     assert all(0 < participants <= events for events, participants in weeks)

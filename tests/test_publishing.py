@@ -108,6 +108,11 @@ def test_the_gate_refuses_a_mean_off_the_scale_and_a_personal_value(spark, tmp_p
     assert TableStore(spark, target).names() == []
 
 
+def test_a_refresh_does_not_take_over_the_folder_of_a_rebuild(spark, awkward, published):
+    with pytest.raises(ValueError, match="full rebuild"):
+        catalog.jobs()["incremental_refresh"](spark, awkward, published)
+
+
 def test_one_history_is_read_from_one_bucket(spark, awkward, published):
     expected = by_definition(awkward, "score_history")
     owner = max(expected["participant_id"].drop_null().to_pylist())

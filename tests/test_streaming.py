@@ -234,8 +234,8 @@ def test_a_refresh_touches_only_the_changed_documents_partitions_and_owners(spar
 
     footprint, recomputed, tally_changes = Footprint(target, monkeypatch), [], owners.tally_changes
     monkeypatch.setattr(owners, "tally_changes", lambda rows: recomputed.extend(rows.collect()) or tally_changes(rows))
-    mart = queries.incremental_refresh(spark, source, str(target))
-    assert_same(mart, after_merge(source, "mart_unit_monitoring", REFRESH_AS_OF))
+    mart = queries.incremental_refresh(spark, source, str(target), database="live")
+    assert_same(spark.table("live.mart_unit_monitoring"), after_merge(source, "mart_unit_monitoring", REFRESH_AS_OF))
     assert rows_of(mart, "phq9_score_avg_ubs", "completed_journeys_count_ubs") == [(7, 1)]
     assert {row.owner for row in recomputed} == {"p0", "p1"} and len(recomputed) < 20
     for table in ("sessions_state", "cur_session"):
