@@ -1,5 +1,6 @@
 """Streamed results equal their batch definitions, whatever the order, the batches and the restarts."""
 
+import json
 import time
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
@@ -15,6 +16,7 @@ from caretrail.settings import REFRESH_AS_OF
 from caretrail.sources import files
 from caretrail.sources.documents import stream_changes
 from caretrail.sources.store import TableStore
+from caretrail.sources.tables import literal_table
 from caretrail.streaming import owners, risk_alerts
 from tests.awkward import awkward_tables
 from tests.support import (
@@ -244,6 +246,50 @@ def test_a_refresh_touches_only_the_changed_documents_partitions_and_owners(spar
         assert (footprint.days_rewritten(table), footprint.hashes_opened(table)) == ([], 0)
 
 
+def test_a_replayed_batch_of_owners_counts_once(spark, tmp_path, monkeypatch):
+    store, create_text = TableStore(spark, str(tmp_path)), files.create_text
+
+    def commit_and_stop(session, path, content):
+        create_text(session, path, content)
+        if path.endswith("/journal.json") and owners.UNIT_TALLIES in content:
+            raise InterruptedError("made-up stop")
+
+    def move(**units: int) -> None:
+        rows = [("a", json.dumps({"cur_participant": {"health_unit_key": unit}}), n) for unit, n in units.items()]
+        with store.transaction() as draft:
+            draft.append(owners.FEED, literal_table(spark, rows, "owner string, trait string, n long"))
+        query = owners.follow_owners(store)
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up stop"):
+        patch.setattr(files, "create_text", commit_and_stop)
+        move(u1=1)
+    move(u1=-1, u2=1)
+    head_counts = store.read(owners.UNIT_TALLIES).where("measure = 'participants'")
+    assert keyed(head_counts, "health_unit_key", "n") == {"u2": 1}
+
+
+def test_a_running_refresh_starts_empty_and_follows_what_arrives(spark, tmp_path):
+    source, store = write_source(tmp_path / "source"), TableStore(spark, str(tmp_path / "target"))
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(queries.incremental_refresh, spark, source, store.root, every="1 second")
+        while len(spark.streams.active) < 2 and not running.done():
+            time.sleep(0.2)
+        streams = spark.streams.active
+        try:
+            assert "mart_unit_monitoring" in store
+            deliver(source, "users_raw_changelog", [user("a")])
+            for stream in streams:
+                stream.processAllAvailable()
+        finally:
+            for stream in streams:
+                stream.stop()
+    assert keyed(running.result(), "health_unit_key", "participant_count_ubs") == {"u1": 1}
+
+
 def test_a_new_transition_rewrites_only_its_own_day(spark, tmp_path, monkeypatch):
     log = [again(journey(f"p{n}", enabled=day % 2 == 1), f"2026-05-0{day}") for n in range(6) for day in (1, 2, 3)]
     source, target = write_source(tmp_path / "source", journeys_raw_changelog=log), tmp_path / "target"
