@@ -32,3 +32,15 @@ def test_job_matches_its_definition(request, outcome, tables, name):
     assert actual.num_rows or tables == "empty"
     assert name not in LISTINGS or actual.sort_by(LISTINGS[name]) == actual
     assert not [node for node in FORBIDDEN_NODES if node in plan]
+
+
+@pytest.mark.parametrize(
+    ("name", "rows"),
+    [("participant_lookup", 0), ("mart_user_timeline", 0), ("alert_treatment_trail", 0)]
+    + [("full_rebuild_audit", 9), ("publication_checks", 16)],
+)
+@pytest.mark.parametrize("tables", ["empty"])
+def test_a_job_without_a_definition_of_its_name_takes_empty_tables(outcome, tables, name, rows):
+    assert outcome.error is None, outcome.error
+    assert outcome.rows.num_rows == rows
+    assert all(outcome.rows.columns[-1].to_pylist())
