@@ -47,9 +47,8 @@ def funnel_conversion(facts: DataFrame, eligibility: DataFrame) -> DataFrame:
 
 def signup_to_access_lag(participants: DataFrame, journeys: DataFrame) -> DataFrame:
     """Per participant and journey, the calendar weeks of sign-up and last access and the days between them."""
-    pairs = with_children(
-        participants.select(PARTICIPANT, "created_at"), journeys.select(*JOURNEY_KEY, "journey_updated_at"), PARTICIPANT
-    )
+    accesses = journeys.select(*JOURNEY_KEY, "journey_updated_at")
+    pairs = with_children(participants.select(PARTICIPANT, "created_at"), accesses, PARTICIPANT, accesses.columns)
     return pairs.select(
         *JOURNEY_KEY,
         sunday_week(utc_date("created_at")).alias("week_created"),

@@ -5,9 +5,12 @@ from datetime import datetime
 from functools import cache, cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from caretrail.operators import curation, facts, marts
+from caretrail.operators.curation import PARTICIPANT, UNIT
 from caretrail.operators.flatten import with_fields
+from caretrail.operators.skew import hot_key_join
 from caretrail.sources.payloads import JOURNEY, SESSION, USER
 from caretrail.sources.workspace import materialize, stage
 
@@ -101,11 +104,17 @@ class CuratedLayer:
         """The sessions reduced to about one row per journey, once, for the facts and the overdue counts."""
         return stage(facts.session_facts(self.sessions), "session-facts")
 
-    @property
+    @cached_property
     def overdue_sessions(self) -> DataFrame:
-        """The owner, unit and ``overdue_session`` id of the participants' sessions with the status OVERDUE."""
-        overdue = self.session_facts.dropna(subset="overdue_session").select(curation.PARTICIPANT, "overdue_session")
-        return facts.facts_with_unit(overdue, self.participants)
+        """The owner, unit and ``overdue_session`` id of the participants' sessions with the status OVERDUE.
+
+        Parquet's null counts tell whether there are any. If not, the optimizer drops all steps that follow from them.
+        """
+        overdue = self.session_facts.where(F.isnotnull("overdue_session")).select(PARTICIPANT, "overdue_session")
+        owners = self.participants.select(PARTICIPANT, UNIT)
+        if overdue.isEmpty():
+            return overdue.join(owners, PARTICIPANT).limit(0)
+        return hot_key_join(overdue, owners, PARTICIPANT, ["overdue_session"])
 
     def participant_facts(self, as_of: datetime) -> DataFrame:
         """One row per participant with all activity and score facts."""

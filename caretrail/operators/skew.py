@@ -109,13 +109,17 @@ def with_group_totals(
     return salted.join(whole.hint("merge"), [key, _SALT]).drop(_SALT)
 
 
-def with_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
+def with_children(parents: DataFrame, children: DataFrame, key: str, spread_by: Sequence[str] = ()) -> DataFrame:
     """A left join in which one parent may have most of the children.
 
-    It runs as an inner join, which Spark can split, plus the parents without children.
+    It runs as an inner join plus the parents without children. With ``spread_by``, that join is a
+    ``hot_key_join``; without, splitting it is left to adaptive execution.
     """
     childless = parents.join(children.select(key).distinct().hint("merge"), key, "left_anti")
-    return parents.join(children.hint("merge"), key).unionByName(childless, allowMissingColumns=True)
+    paired = parents.join(children.hint("merge"), key)
+    if spread_by:
+        paired = hot_key_join(children, parents, key, spread_by).select(*paired.columns)
+    return paired.unionByName(childless, allowMissingColumns=True)
 
 
 def repeat_rows(rows: DataFrame, count: str) -> DataFrame:

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from caretrail.operators import ordering, skew
 from caretrail.operators.components import connected_groups
 from caretrail.operators.curation import PARTICIPANT, UNIT
+from caretrail.operators.engagement import signup_to_access_lag
 from caretrail.operators.facts import facts_with_unit
+from caretrail.operators.layer import CuratedLayer
 from caretrail.sources.tables import literal_table
 from caretrail.sources.workspace import materialize
-from tests.support import assert_same, configured, keyed, rows_of
+from tests.support import assert_same, configured, journey, keyed, layer_of, rows_of, session, user
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -147,3 +149,27 @@ def test_connected_groups_equal_a_flood_fill(spark):
 
     groups = connected_groups(literal_table(spark, memberships, "item long, value string"), "item", "value")
     assert keyed(groups, "item", "group_id") == {item: group for item, group in least.items() if item != group}
+
+
+def test_a_shared_accounts_journeys_are_split_without_adaptive_execution(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_PIECE", 10)
+    journeys = [journey("shared", f"j{number}", accessed="2026-02-04") for number in range(400)] + [journey("stranger")]
+    layer = layer_of(spark, [user("shared"), user("idle")], journeys)
+    with configured(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        lags = signup_to_access_lag(layer.participants, layer.journeys)
+        assert rows_of(lags, PARTICIPANT, "approx_days_to_journey") == [("idle", None)] + [("shared", 3)] * 400
+        assert largest_share(lags) < 0.4
+
+
+def test_overdue_sessions_are_filtered_in_the_scan_and_split_and_cost_no_join_if_absent(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_PIECE", 10)
+    sessions = [session("shared", number) for number in range(1, 402)] + [session("stranger", 2)]
+    punctual = layer_of(spark, [user("shared")], sessions=sessions)
+    late = punctual.sessions.replace("IN_PROGRESS", "OVERDUE", "session_status")
+    overdue = CuratedLayer({"cur_participant": punctual.participants, "cur_session": late}.get).overdue_sessions
+    with configured(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        assert rows_of(overdue) == sorted(("shared", f"s{number}", "u1") for number in range(2, 402))
+        assert largest_share(overdue) < 0.4
+    assert "IsNotNull(overdue_session)" in overdue._jdf.queryExecution().executedPlan().toString()
+    assert punctual.overdue_sessions.dtypes == overdue.dtypes
+    assert "Join" not in punctual.overdue_sessions._jdf.queryExecution().executedPlan().toString()
