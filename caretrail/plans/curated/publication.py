@@ -73,6 +73,28 @@ def publish(
             run_together(store.spark, lambda name: draft.expose(name, database, OWNERS.get(name), buckets), TABLES)
 
 
+def restore(store: TableStore, before: datetime) -> None:
+    """Bring back the last publication that was written ``before`` a time, which is UTC unless it has a zone.
+
+    Its tables are published anew, so their SQL names follow, readers see them change as in any publication,
+    and what they replace can be restored in turn. Repeating the call gives the same rows. A copy that has
+    lost rows since, to a retention policy for instance, is refused.
+    """
+    before = before if before.tzinfo else before.replace(tzinfo=UTC)
+    with store.transaction() as draft:
+        current = [store] if all("rows" in store.notes(name) for name in TABLES) else []
+        written = {max(map(kept.refreshed_at, TABLES)): kept for kept in (*store.earlier(TABLES), *current)}
+        last = max((moment for moment in written if moment < before), default=None)
+        if last is None:
+            raise LookupError(f"{store.root} keeps no full rebuild from before {before.isoformat()}")
+        if written[last] is store:
+            return
+        _write(draft, {name: written[last].read(name) for name in TABLES})
+        sizes = {name: (draft.staged.notes(name)["rows"], written[last].notes(name).get("rows")) for name in TABLES}
+        if damaged := [Check(f"{name}_rows", has, had, False) for name, (has, had) in sizes.items() if has != had]:
+            raise _refusal(damaged)
+
+
 def recorded_checks(store: TableStore) -> DataFrame:
     """The checks of every attempt to publish into ``store``, and whether that attempt was ``refused``."""
     return store.spark.read.schema(_RECORD).parquet(files.literal(f"{store.root}/_publications"))
@@ -119,5 +141,9 @@ def _pass_gate(draft: Transaction, gate: Gate) -> None:
     record = literal_table(spark, [(now, *check, bool(blocking)) for check in checks], _RECORD)
     record.coalesce(1).write.mode("append").parquet(f"{draft.store.root}/_publications")
     if blocking:
-        findings = (f"{name}: observed {observed}, expected {expected}" for name, observed, expected, _ in blocking)
-        raise ChecksFailed("; ".join(findings))
+        raise _refusal(blocking)
+
+
+def _refusal(failed: list[Check]) -> ChecksFailed:
+    findings = (f"{name}: observed {observed}, expected {expected}" for name, observed, expected, _ in failed)
+    return ChecksFailed("; ".join(findings))

@@ -12,7 +12,7 @@ from caretrail.operators.flatten import with_fields
 from caretrail.operators.layer import MARTS
 from caretrail.operators.profiling import unit_directory
 from caretrail.operators.reshape import stack_labelled
-from caretrail.plans.curated.publication import TABLES, Gate, publish, recorded_checks
+from caretrail.plans.curated.publication import TABLES, Gate, publish, recorded_checks, restore
 from caretrail.plans.inputs import Published, curate, open_layer
 from caretrail.settings import AS_OF
 from caretrail.sources.documents import read_stored
@@ -39,17 +39,17 @@ def publish_layers(
     store = TableStore(spark, target or new_folder(spark, "layers"))
     layer = curate(spark, source, shared=["users", "journeys"])
     publish(layer, store, as_of, database or spark.catalog.currentDatabase(), buckets, gate)
-    published = {name: store.read(name) for name in TABLES}
+    return _sizes(store)
 
-    def size(name: str) -> DataFrame:
-        table = published[name]
-        return table.agg(
-            F.lit("MART" if name in MARTS else "CURATED").alias("layer"),
-            F.count("*").alias("row_count"),
-            F.lit(len(table.columns)).cast("long").alias("column_count"),
-        )
 
-    return stack_labelled("table_name", {name: size(name) for name in published})
+def restore_layers(spark: SparkSession, source: str, before: datetime) -> DataFrame:
+    """Undo bad publications: bring back the nine tables as last written ``before`` a time; return their sizes.
+
+    ``source`` is the target of ``publish_layers``. No raw table is read, so this works while those are damaged.
+    """
+    store = TableStore(spark, source)
+    restore(store, before)
+    return _sizes(store)
 
 
 def publication_checks(spark: SparkSession, source: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -156,5 +156,19 @@ def recode_journey(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def _sizes(store: TableStore) -> DataFrame:
+    published = {name: store.read(name) for name in TABLES}
+
+    def size(name: str) -> DataFrame:
+        table = published[name]
+        return table.agg(
+            F.lit("MART" if name in MARTS else "CURATED").alias("layer"),
+            F.count("*").alias("row_count"),
+            F.lit(len(table.columns)).cast("long").alias("column_count"),
+        )
+
+    return stack_labelled("table_name", {name: size(name) for name in published})
+
+
 def _spellings(documents: DataFrame, *fields: str) -> DataFrame:
     return documents.groupBy(*fields).agg(F.count("*").alias("n"))

@@ -116,6 +116,17 @@ class TableStore:
             return like.limit(0)
         return self._open(name, set(values).__contains__)
 
+    def earlier(self, names: Collection[str]) -> list["TableStore"]:
+        """Every state of these tables that one run replaced whole and together, as a store to read from."""
+
+        def holds_all(kept: TableStore) -> bool:
+            path = f"{kept.root}/_journal.json"
+            replaced = json.loads(files.read_text(self.spark, path))["paths"] if files.exists(self.spark, path) else {}
+            return all(name in replaced and name in kept for name in names)
+
+        runs = files.list_names(self.spark, f"{self.root}/_history")
+        return list(filter(holds_all, (TableStore(self.spark, f"{self.root}/_history/{run}") for run in runs)))
+
     def setting(self, name: str, if_new: str) -> str:
         """A setting of this store, which is fixed when it is first asked for."""
         path = f"{self.root}/_{name}"
@@ -317,9 +328,9 @@ class Transaction:
 
     def finish(self) -> _Journal:
         """Let the SQL names of all replaced tables follow them, and list what there is to publish."""
-        for name in self.replaced.keys() - self._versions.keys():
-            if "/" not in name and (current := self.store.version(name)):
-                self.expose(name, current.database, current.owner, current.buckets)
+        whole = (name for name in self.replaced.keys() - self._versions.keys() if "/" not in name)
+        named = list(filter(None, map(self.store.version, whole)))
+        run_together(self.store.spark, lambda old: self.expose(old.name, old.database, old.owner, old.buckets), named)
         return _Journal(self.run, self.replaced, self._markers, list(map(asdict, self._versions.values())))
 
     def _describe(self, name: str, rows: DataFrame, **layout: object) -> None:
