@@ -139,6 +139,8 @@ def audit_filters(
     """
     if not 0 < len(filters) <= MAX_FILTERS:
         raise ValueError(f"All orders can be listed for 1 to {MAX_FILTERS} filters, not for {len(filters)}")
+    if any(">" in name for name in filters):
+        raise ValueError("No filter's name may contain '>', or different orders could be spelled alike")
     marks = marks or {}
     losses = [f"{name}_lost" for name in marks]
     measures = ["kept", "removed", "redundant", *losses]

@@ -9,7 +9,7 @@ All draws come from a digest of the seed and the document's id, so a retried tas
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import pairwise, permutations, product
 from typing import NamedTuple
 
 import numpy as np
@@ -43,6 +43,12 @@ class Sentinels(NamedTuple):
     suffix: str = "<S>"
     middle: str = "<M>"
 
+    def are_ambiguous(self) -> bool:
+        """Whether one could be found where it was not put: inside another, or across the edge of a piece."""
+        return any(inner in outer for inner, outer in permutations(self, 2)) or any(
+            second.startswith(first[at:]) for first, second in product(self, repeat=2) for at in range(1, len(first))
+        )
+
 
 def fill_in_middle(
     docs: DataFrame,
@@ -61,7 +67,10 @@ def fill_in_middle(
     So does a text that is empty, null (which counts as empty) or holds a sentinel, and a row without an
     id, for which nothing can be drawn. A text of any length is cut whole, and invalid UTF-8 becomes U+FFFD.
     Repeated rows give repeated results, other columns are ignored, and an empty table gives no rows.
+    Ambiguous ``sentinels`` are refused, since some texts could not be restored.
     """
+    if sentinels.are_ambiguous():
+        raise ValueError(f"No sentinel may contain another or begin with the end of one: {sentinels}")
     pattern = UNITS[unit]
 
     def rearrange(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

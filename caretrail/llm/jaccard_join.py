@@ -94,6 +94,8 @@ def jaccard_classes(
     """
     if not 0 < min_percent <= 100:
         raise ValueError("min_percent must lie between 1 and 100")
+    if shingle_words < 1 or block_sets < 1:
+        raise ValueError("shingle_words and block_sets must be at least 1")
 
     @F.arrow_udf("struct<size: long, digest: binary, probed: array<long>>")
     def summarize(texts: pa.Array) -> pa.Array:

@@ -113,3 +113,8 @@ def test_the_sample_equals_running_every_order(spark, sample):
     docs = spark.read.parquet(f"{sample}/documents.parquet").select("doc_id", "text", "source").collect()
     labels = spark.read.parquet(f"{sample}/labels.parquet").select("doc_id", "quality", "toxic").collect()
     assert sorted(filter_audit.filter_audit_report(spark, sample).collect()) == brute_force(docs, labels)
+
+
+def test_names_that_would_spell_two_orders_alike_are_refused(spark):
+    with pytest.raises(ValueError, match="spelled alike"):
+        filter_audit.audit_filters(table(spark, []), F.lit("all"), dict.fromkeys(("a", "a>a"), F.lit(True)))

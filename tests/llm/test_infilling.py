@@ -1,5 +1,6 @@
 import hashlib
 import re
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -60,3 +61,17 @@ def test_the_sample_equals_plain_python_without_a_shuffle(spark, sample):
     report = infilling.infilling_report(spark, sample)
     assert report.collect() == expected
     assert "Exchange" not in report._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("strings", [("##", "<S>", "<M>"), ("P", "P", "M"), ("", "S", "M"), ("|P|", "|S|", "|M|")])
+def test_ambiguous_sentinels_are_refused(spark, strings):
+    with pytest.raises(ValueError, match="sentinel"):
+        infilling.fill_in_middle(table(spark, []), sentinels=infilling.Sentinels(*strings))
+
+
+def test_every_short_text_of_sentinel_fragments_is_restored(spark):
+    texts = ["".join(letters) for length in range(6) for letters in product("<>PSM", repeat=length)]
+    result = infilling.fill_in_middle(table(spark, list(enumerate(texts))), 1, 100, 50, "character")
+    restored = result.select(infilling.restore(F.col("text"), F.col("form"))).collect()
+    assert [row[0] for row in restored] == texts
+    assert not infilling.Sentinels("<|fim_prefix|>", "<|fim_suffix|>", "<|fim_middle|>").are_ambiguous()

@@ -1,9 +1,11 @@
 import random
 import re
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from caretrail.llm import jaccard_join
 from tests.llm.corpora import ODD_ROWS, by_id, prose, table
@@ -79,6 +81,27 @@ def test_the_traversal_skips_most_pairs_and_loses_none(monkeypatch):
     assert sum(compared) < 256**2 / 20
 
 
+token_sets = st.lists(st.sets(st.sampled_from(range(0, 128, 13)), min_size=1), min_size=1, max_size=40)
+
+
+@settings(deadline=None)
+@given(token_sets, token_sets, st.integers(1, 100))
+def test_trees_of_any_two_heights_give_exactly_the_linked_pairs(ours, theirs, percent):
+    def leaves(sets: list[set[int]]) -> jaccard_join.Level:
+        bits = np.array([[token in own for token in range(128)] for own in sets])
+        return jaccard_join.Level(np.packbits(bits, axis=1).view(np.uint64), *[bits.sum(axis=1)] * 2)
+
+    pairs = product(enumerate(ours), enumerate(theirs))
+    linked = [(left, right) for (left, a), (right, b) in pairs if 100 * len(a & b) >= percent * len(a | b)]
+    assert sorted(zip(*jaccard_join.dual_traversal(leaves(ours), leaves(theirs), percent))) == linked
+
+
+@pytest.mark.parametrize("parameter", ["shingle_words", "min_percent", "block_sets"])
+def test_a_parameter_of_zero_is_refused(spark, parameter):
+    with pytest.raises(ValueError, match=parameter):
+        jaccard_join.jaccard_classes(table(spark, []), **{parameter: 0})
+
+
 def test_the_upper_levels_prune_by_bitmap_and_by_size(spark):
     def block(node: int, word: int, size: int, collisions: int = 0) -> tuple:
         signature = [-1 if at == word else 0 for at in range(jaccard_join.SIGNATURE_BITS // 64)]
