@@ -9,6 +9,10 @@ it, for all queries at once, one join per hop, until no beam changes. There is o
 table, and no task holds more of it than a batch of neighbourhoods. Both phases work on 8-bit codes of
 the vectors; the final beams are ranked on the original ones.
 
+Eight bits cannot tell near copies apart. Nodes that have only near copies for neighbours therefore get a
+second descent, on codes as sharp as a cosine in double precision. Only the searches that start or end
+among such nodes walk that graph, so a crowd of any size needs no wider beam.
+
 The beam that a table needs depends on its size and shape. So a search measures its own recall against
 blocked brute force, and walks on with twice the beam, from new entry points too, until that recall is
 high enough. Only if the beam would have to hold the whole graph is it given up for an exact scan, in
@@ -18,7 +22,7 @@ which each partition keeps its best few for one block of queries at a time.
 import logging
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import count, pairwise
 from uuid import uuid4
@@ -59,23 +63,39 @@ MIN_CHANGE = 0.02
 # A search that is widened also starts again from this many other nodes.
 RESTARTS = 8
 
+# Among vectors whose cosines are this close to 1, rounding to 8 bits disturbs the order.
+BLUR = 1e-3
+
 QUERY_EVERY = 50
 _ROWS_PER_STEP = 1024
 _ROUNDING = 1e-14
+
+# Links and beams are scored by the cosine less 1, which a float holds most precisely for the nearest pairs.
 _SCORED = "node long, other long, score float"
+_BEST_SCORE, _WORST_SCORE, _NO_FLOOR = 0.0, -2.0, -3.0
+
+# The components of a code. Sharp codes have the greatest length at which their products are exact in a double.
+_COARSE, _SHARP = np.int8, np.int32
+_SHARP_LENGTH = 2**26
 
 _log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class NeighbourGraph:
-    """``points`` has one ``node`` per distinct vector; ``links`` has each node's neighbours with their codes."""
+    """``points`` has one ``node`` per distinct vector; ``links`` has each node's neighbours with their codes.
+
+    ``near_copies`` is the sharp graph over the nodes whose neighbours all lie within ``BLUR`` (marked
+    ``is_blurred`` in its points) and over those neighbours; None if there are no such nodes.
+    """
 
     points: DataFrame
     links: DataFrame
     size: int
     dimensions: int
     max_results: int
+    code_type: type = _COARSE
+    near_copies: "NeighbourGraph | None" = None
 
 
 def _dot(ours: str, theirs: str) -> Column:
@@ -91,18 +111,25 @@ def _usable_vectors(rows: DataFrame, id_column: str) -> DataFrame:
     return measured.where(F.col("id").isNotNull() & (F.col("norm") > 0) & (F.col("norm") < math.inf))
 
 
-def _quantize(vectors: pa.Array) -> pa.Array:
-    """Signed bytes that point the same way as each vector."""
-    values = vectors.flatten().to_numpy().reshape(len(vectors), -1)
-    codes = np.rint(values / np.abs(values).max(axis=1, keepdims=True) * 127).astype(np.int8)
-    return pa.array([code.tobytes() for code in codes], pa.binary())
+def _code(code_type: type) -> Column:
+    """The bytes of whole numbers that point the same way as ``vector``."""
+
+    @F.arrow_udf("binary")
+    def quantize(vectors: pa.Array) -> pa.Array:
+        values = vectors.flatten().to_numpy().reshape(len(vectors), -1)
+        values = values / np.abs(values).max(axis=1, keepdims=True)
+        scale = 127 if code_type is _COARSE else _SHARP_LENGTH / np.linalg.norm(values, axis=1, keepdims=True)
+        return pa.array([code.tobytes() for code in np.rint(values * scale).astype(code_type)], pa.binary())
 
+    return quantize("vector")
 
-def _decode(codes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+
+def _decode(codes: pa.Array, code_type: type) -> tuple[np.ndarray, np.ndarray]:
     """The codes as rows of numbers, and their norms. Whole numbers make a pair's score the same in every task."""
     fixed = codes.cast(pa.binary(len(codes[0].as_py())))
     data = np.frombuffer(fixed.buffers()[1], np.int8, (fixed.offset + len(fixed)) * fixed.type.byte_width)
-    rows = data.reshape(-1, fixed.type.byte_width)[fixed.offset :].astype(np.float32)
+    rows = data.reshape(-1, fixed.type.byte_width)[fixed.offset :].view(code_type)
+    rows = rows.astype(np.promote_types(code_type, np.float32))
     return rows, np.sqrt(np.einsum("ij,ij->i", rows, rows))
 
 
@@ -121,7 +148,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.unionByName(edges.withColumns({"node": F.col("other"), "other": F.col("node")}))
 
 
-def _introduce(guests: DataFrame, bundles: int, offers: int, step: int) -> DataFrame:
+def _introduce(guests: DataFrame, bundles: int, offers: int, step: int, code_type: type) -> DataFrame:
     """Compare the ``other`` nodes that meet at each ``node``, and offer each of them its best few.
 
     An offer must beat the guest's ``floor``, and one of the two must be a newcomer (``is_new``) to the
@@ -134,11 +161,11 @@ def _introduce(guests: DataFrame, bundles: int, offers: int, step: int) -> DataF
         order = np.lexsort((is_new, ids, hosts))
         order = order[np.append(True, (np.diff(hosts[order]) != 0) | (np.diff(ids[order]) != 0))]
         hosts, ids, is_old, floors = hosts[order], ids[order], ~is_new[order], floors[order]
-        rows, norms = _decode(bundle["code"].take(order).combine_chunks())
+        rows, norms = _decode(bundle["code"].take(order).combine_chunks(), code_type)
         bounds, found = [0, *(np.flatnonzero(np.diff(hosts)) + 1), len(hosts)], []
         for first, last in pairwise(bounds):
             own = slice(first, last)
-            scores = rows[own] @ rows[own].T / np.outer(norms[own], norms[own])
+            scores = (rows[own] @ rows[own].T / np.outer(norms[own], norms[own]) - 1).astype(np.float32, copy=False)
             wanted = (scores > floors[own, None]) & ~np.outer(is_old[own], is_old[own])
             np.fill_diagonal(wanted, False)
             crowded = np.flatnonzero(wanted.sum(axis=1) > offers)
@@ -164,7 +191,6 @@ def build_graph(vectors: DataFrame, degree: int = DEGREE, max_results: int = MAX
     component, or has another length than most. Equal vectors share one node, however many there are,
     and repeated rows count once. Other columns are ignored, and an empty table gives an empty graph.
     """
-    spark = vectors.sparkSession
     usable = _usable_vectors(vectors, "vec_id")
     # Ties go to the smaller id, so later copies of a vector can never be among the results.
     copy = F.dense_rank().over(Window.partitionBy("vector").orderBy("id"))
@@ -177,17 +203,40 @@ def build_graph(vectors: DataFrame, degree: int = DEGREE, max_results: int = MAX
     )
     lengths = distinct.groupBy(F.size("vector").alias("length")).agg(F.count("*").alias("nodes"))
     dimensions, size = lengths.orderBy(F.desc("nodes"), "length").first() or (0, 0)
-    code = F.arrow_udf(_quantize, "binary")("vector")
-    points = staged(distinct.where(F.size("vector") == dimensions).withColumn("code", code), "graph-points")
+    points = staged(distinct.where(F.size("vector") == dimensions).withColumn("code", _code(_COARSE)), "graph-points")
+    edges, links = _descend(points, size, degree, _COARSE)
+    graph = NeighbourGraph(points, links, size, dimensions, max_results)
+    return replace(graph, near_copies=_near_copy_graph(graph, edges, degree))
+
+
+def _near_copy_graph(graph: NeighbourGraph, edges: DataFrame, degree: int) -> NeighbourGraph | None:
+    blurred = edges.where((F.col("place") == degree) & (F.col("score") > -BLUR)).select("node")
+    if blurred.isEmpty():
+        return None
+    members = (
+        edges.join(blurred, "node")
+        .select(F.col("node").alias("centre"), F.explode(F.array("node", "other")).alias("node"))
+        .groupBy("node")
+        .agg(F.bool_or(F.col("node") == F.col("centre")).alias("is_blurred"))
+    )
+    points = staged(graph.points.join(members, "node").withColumn("code", _code(_SHARP)), "graph-points")
+    size = points.count()
+    _, links = _descend(points, size, degree, _SHARP)
+    return replace(graph, points=points, links=links, size=size, code_type=_SHARP)
+
 
+def _descend(points: DataFrame, size: int, degree: int, code_type: type) -> tuple[DataFrame, DataFrame]:
+    """Each node's ``degree`` best edges, and the links that a search follows."""
+    spark = points.sparkSession
     # Two independent random groupings, so that the groups overlap and the graph is connected.
     groups = max(1, math.ceil(size / START_GROUP))
     draws = [F.pmod(F.xxhash64("node", F.lit(draw)), F.lit(groups)) + draw * groups for draw in range(2)]
     codes = points.select(F.col("node").alias("other"), "code")
-    no_floor = F.lit(-2.0).cast("float")
+    no_floor = F.lit(_NO_FLOOR).cast("float")
     guests = points.select(F.explode(F.array(*draws)).alias("group"), F.col("node").alias("other"), "code")
     guests = guests.withColumnRenamed("group", "node").withColumns({"is_new": F.lit(True), "floor": no_floor})
-    edges = first_edges = staged(_keep_best(_introduce(guests, groups, degree // 2, 0), degree), "graph-edges")
+    offered = _introduce(guests, groups, degree // 2, 0, code_type)
+    edges = first_edges = staged(_keep_best(offered, degree), "graph-edges")
 
     # A link only ever gives way to a better one, so the descent ends. Once it seems settled, all guests
     # count as new for a pass, which makes up for the offers and invitations that were held back before.
@@ -212,7 +261,7 @@ def build_graph(vectors: DataFrame, degree: int = DEGREE, max_results: int = MAX
             .drop("has_newcomer")
             .join(profiles, "other")
         )
-        offered = _introduce(guests, groups, OFFERS * step, step)
+        offered = _introduce(guests, groups, OFFERS * step, step, code_type)
         edges = staged(_keep_best(offered.unionByName(edges.drop("place")), degree), "graph-edges")
         changed = edges.agg(F.avg((F.col("step") == step).cast("int"))).first()[0]
         _log.info("Pass %d replaced a share of %s of the links", step, changed)
@@ -237,11 +286,12 @@ def build_graph(vectors: DataFrame, degree: int = DEGREE, max_results: int = MAX
     writer.saveAsTable(table, format="parquet", path=new_folder(spark, "graph-links"))
     links = spark.table(table)
     spark.sql(f"DROP TABLE {table}")  # only the name goes; the files and the frame over them stay
-    return NeighbourGraph(points, links, size, dimensions, max_results)
+    return edges, links
 
 
 def _walk(graph: NeighbourGraph, searches: DataFrame, beams: DataFrame, beam: int) -> DataFrame:
     """Follow the links of all nodes in ``beams``, keeping each search's ``beam`` best, until none changes."""
+    code_type = graph.code_type
 
     def score_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -249,14 +299,15 @@ def _walk(graph: NeighbourGraph, searches: DataFrame, beams: DataFrame, beam: in
                 visits = batch.slice(first, _ROWS_PER_STEP)
                 visit = np.repeat(np.arange(visits.num_rows), visits["neighbours"].value_lengths().to_numpy())
                 others, codes = visits["neighbours"].flatten().flatten()
-                (asked, asked_norms), (rows, norms) = _decode(visits["code"]), _decode(codes)
-                scores = np.einsum("ij,ij->i", rows, asked[visit]) / (norms * asked_norms[visit])
+                (asked, asked_norms), (rows, norms) = _decode(visits["code"], code_type), _decode(codes, code_type)
+                cosines = np.einsum("ij,ij->i", rows, asked[visit]) / (norms * asked_norms[visit])
+                scores = (cosines - 1).astype(np.float32, copy=False)
                 scored = pa.record_batch({"node": visits["search"].take(visit), "other": others, "score": scores})
                 yield scored.filter(scores >= visits["floor"].to_numpy()[visit])
 
-    beams = beams.withColumns({"step": F.lit(0), "floor": F.lit(-2.0)})
+    beams = beams.withColumns({"step": F.lit(0), "floor": F.lit(_NO_FLOOR)})
     # What a node must score to enter a full beam. Floors only rise, so no node enters twice and the walk ends.
-    floor = F.max(F.when(F.col("place") == beam, F.col("score")).otherwise(-2.0)).over(Window.partitionBy("node"))
+    floor = F.max(F.when(F.col("place") == beam, F.col("score")).otherwise(_NO_FLOOR)).over(Window.partitionBy("node"))
     finished = []
     for hop in count(1):
         frontier = beams.where(F.col("step") == hop - 1)
@@ -282,7 +333,19 @@ def _entry_points(graph: NeighbourGraph, searches: DataFrame, number: int, seed:
     doors = graph.points.groupBy(F.pmod(lot, groups).alias("door")).agg(F.min_by("node", lot).alias("other"))
     drawn = F.array_distinct(F.array(*(F.pmod(F.xxhash64("search", F.lit(draw)), groups) for draw in range(number))))
     entered = searches.select(F.col("search").alias("node"), F.explode(drawn).alias("door")).join(doors, "door")
-    return entered.select("node", "other", F.lit(-1.0).cast("float").alias("score"))
+    return entered.select("node", "other", F.lit(_WORST_SCORE).cast("float").alias("score"))
+
+
+def _walk_near_copies(
+    crowd: NeighbourGraph, searches: DataFrame, best: DataFrame, at_home: DataFrame, beam: int
+) -> DataFrame:
+    """The beams in the sharp graph of the searches that have their own node or one of their ``best`` in it."""
+    reached = best.select("node", "other").unionByName(at_home.drop("score"))
+    entries = reached.join(crowd.points.select(F.col("node").alias("other")), "other", "left_semi").distinct()
+    entries = entries.select("node", "other", F.lit(_WORST_SCORE).cast("float").alias("score"))
+    entries = staged(entries, "graph-beams")
+    entered = searches.join(entries.select(F.col("node").alias("search")), "search", "left_semi")
+    return _walk(crowd, staged(entered.withColumn("code", _code(crowd.code_type)), "graph-searches"), entries, beam)
 
 
 def _brute_force(graph: NeighbourGraph, audited: DataFrame, width: int) -> DataFrame:
@@ -366,11 +429,16 @@ def search_graph(
         asked.drop("id")
         .dropDuplicates(["search"])
         .join(graph.points.select(F.xxhash64("vector").alias("search"), F.col("node").alias("own")), "search", "left")
-        .withColumn("code", F.arrow_udf(_quantize, "binary")("vector")),
+        .withColumn("code", _code(graph.code_type)),
         "graph-searches",
     )
-    at_home = searches.dropna(subset="own").select("search", "own", F.lit(1.0).cast("float"))
-    beams = _entry_points(graph, searches, 1, beam).union(at_home)
+    at_home = searches.dropna(subset="own").select("search", "own", F.lit(_BEST_SCORE).cast("float"))
+    at_home = at_home.toDF("node", "other", "score")
+    beams = _entry_points(graph, searches, 1, beam).unionByName(at_home)
+    if graph.near_copies:
+        # On coarse codes, all searches from within a crowd would pile up at the same few nodes.
+        blurred = graph.near_copies.points.where(F.col("is_blurred")).select(F.col("node").alias("other"))
+        beams = beams.join(at_home.join(blurred, "other").select("node"), "node", "left_anti")
 
     drawn = asked.dropDuplicates(["id", "search"]).orderBy(F.xxhash64("id", "search")).limit(AUDITED_QUERIES)
     audited = staged(drawn, "audited-queries")
@@ -386,7 +454,11 @@ def search_graph(
 
     while True:
         beams = _walk(graph, searches, beams, beam)
-        audited_beams = beams.join(F.broadcast(audited.select(F.col("search").alias("node"))), "node", "left_semi")
+        found = beams.select("node", "other")
+        if graph.near_copies:
+            sharp = _walk_near_copies(graph.near_copies, searches, _keep_best(beams, k + 1), at_home, beam)
+            found = found.unionByName(sharp.select(*found.columns)).distinct()
+        audited_beams = found.join(F.broadcast(audited.select(F.col("search").alias("node"))), "node", "left_semi")
         # A row that ties with the last true neighbour is as good as that one.
         recall, error = (
             truth.join(_rank(graph, audited_searches, audited_beams, audited, k), "query_id", "left")
@@ -401,10 +473,10 @@ def search_graph(
         beam *= 2
         if beam >= graph.size:
             _log.warning("No beam narrower than the graph reaches the recall; scanning all nodes instead")
-            beams = _scan_in_blocks(graph, searches, k + 1)
+            found = _scan_in_blocks(graph, searches, k + 1)
             break
         beams = beams.select("node", "other", "score").unionByName(_entry_points(graph, searches, RESTARTS, beam))
-    return _rank(graph, searches, beams, asked, k)
+    return _rank(graph, searches, found, asked, k)
 
 
 def nearest_neighbours(spark: SparkSession, source: str, k: int = 5) -> DataFrame:

@@ -75,6 +75,24 @@ def test_near_copies_and_separate_clusters_are_found_through_the_graph(spark, mo
     assert recall(neighbours.search_graph(graph, asked, 5, beam=72).collect(), vectors, queries) >= 0.9
 
 
+def test_a_crowd_of_near_copies_needs_no_wider_beam(spark):
+    random = np.random.default_rng(13)
+    centre = random.normal(size=8)
+    crowd = centre + 1e-5 * random.normal(size=(500, 8))
+    vectors = dict(enumerate(np.vstack([crowd, random.normal(size=(1000, 8))]).tolist()))
+    within = {vec_id: vectors[vec_id] for vec_id in range(0, 500, 10)}
+    elsewhere = {vec_id: vectors[vec_id] for vec_id in range(500, 1500, 20)}
+    beside = dict(enumerate((centre + 0.02 * random.normal(size=(30, 8))).tolist(), start=10_000))
+    graph = neighbours.build_graph(table(spark, vectors.items(), VECTORS), degree=16)
+    assert {row.node for row in graph.near_copies.points.collect()} == set(range(500))
+    asked = table(spark, (within | elsewhere | beside).items(), VECTORS).withColumnRenamed("vec_id", "query_id")
+    found = neighbours.search_graph(graph, asked, 5, beam=24, min_recall=-math.inf).collect()
+    assert min(recall(found, vectors, queries) for queries in (within, elsewhere, beside)) >= 0.95
+    for queries in (within, dict(list(elsewhere.items())[:3])):
+        alone = asked.where(asked.query_id.isin(*queries))
+        assert recall(neighbours.search_graph(graph, alone, 5, 24, -math.inf).collect(), vectors, queries) >= 0.95
+
+
 def test_neighbours_to_which_no_link_leads_are_found(spark):
     vectors = dict(enumerate(np.random.default_rng(11).normal(size=(40, 4)).tolist()))
     rows = table(spark, vectors.items(), VECTORS)
