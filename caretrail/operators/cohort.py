@@ -6,12 +6,13 @@ and multiplies them out only for those who ask for the rows.
 """
 
 from collections.abc import Sequence
+from concurrent.futures import Future
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretrail.functions.bands import SEVERITY
@@ -23,6 +24,7 @@ from caretrail.operators.layer import CuratedLayer
 from caretrail.operators.reshape import least_per_key, stitch
 from caretrail.operators.scores import current_scores
 from caretrail.operators.skew import lookup_join, repeat_rows
+from caretrail.sources.workspace import in_background, stage
 
 ADHERENT, NON_ADHERENT = "Aderiu", "Não Aderiu"
 WITH_UNIT, WITHOUT_UNIT = "UBS/município informado", "Sem UBS/município informado"
@@ -163,7 +165,8 @@ class Cohort:
     @cached_property
     def people_sessions(self) -> DataFrame:
         """The distinct session numbers and outcomes of each adherent user; nulls if they have none."""
-        return self._with_sessions(self._placed_members.where(F.col("is_adherent")).select("user_id")).drop("sessions")
+        rows = _with_sessions(self._tallies, self._placed_members.where(F.col("is_adherent")).select("user_id"))
+        return rows.drop("sessions")
 
     @cached_property
     def head_counts(self) -> DataFrame:
@@ -176,14 +179,15 @@ class Cohort:
 
         ``created_at`` is the earliest sign-up among them.
         """
-        outcomes = self._with_sessions(self._members).groupBy(UNIT, "session_number", "is_completed")
+        outcomes = _with_sessions(self._tallies, self._members).groupBy(UNIT, "session_number", "is_completed")
         per_unit = outcomes.agg(F.sum("sessions").alias("sessions"), F.min("created_at").alias("created_at"))
         return _multiply(per_unit.join(self._placements, UNIT))
 
     @cached_property
     def counted_rows(self) -> DataFrame:
         """The distinct rows of the cohort, with ``COPIES``."""
-        return self._joined(self._placements).select(*COHORT_COLUMNS, "protocol_status", "ubs_status", COPIES)
+        rows = self._joined(self._tallies, self._placements)
+        return rows.select(*COHORT_COLUMNS, "protocol_status", "ubs_status", COPIES)
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -193,7 +197,7 @@ class Cohort:
     @cached_property
     def unclassified_rows(self) -> DataFrame:
         """Every row before cleaning: unlisted units are null, and placeholder cities are still there."""
-        return repeat_rows(self._joined(self._spellings).select(*COHORT_COLUMNS, COPIES), COPIES)
+        return repeat_rows(self._joined(self._tallies, self._spellings).select(*COHORT_COLUMNS, COPIES), COPIES)
 
     @cached_property
     def domains(self) -> Domains:
@@ -226,21 +230,31 @@ class Cohort:
         )
         return lookup_join(self._members, sides.select("*", "label.*").drop("label"), UNIT, ["user_id"])
 
-    def _with_sessions(self, users: DataFrame) -> DataFrame:
-        """One row per session number and outcome, standing for that many ``sessions``; one of nulls without any."""
-        outcomes = self.layer.sessions.groupBy(F.col(PARTICIPANT).alias("user_id"), "session_number", "is_completed")
-        tallies = outcomes.agg(F.count("*").alias("sessions"))
-        return users.join(tallies.hint("merge"), "user_id", "left").fillna({"sessions": 1})
+    @cached_property
+    def _tallies(self) -> Future[DataFrame]:
+        """The ``sessions`` per user, number and outcome. The one pass over them runs while the users are read."""
+
+        def tally() -> DataFrame:
+            sessions = self.layer.sessions.withColumnRenamed(PARTICIPANT, "user_id")
+            outcomes = sessions.groupBy("user_id", "session_number", "is_completed")
+            return stage(outcomes.agg(F.count("*").alias("sessions")), "session-tallies")
+
+        return in_background(SparkSession.active(), tally)
 
     def _with_scores(self, users: DataFrame) -> DataFrame:
         scores = current_scores(self.layer.assessments).withColumnRenamed("participant_id", "user_id")
         return stitch(users, ["user_id"], scores.select("user_id", "phq_score", "gad_score"))
 
-    def _joined(self, spellings: DataFrame) -> DataFrame:
-        sessions = self._with_sessions(self._with_scores(self._members))
+    def _joined(self, tallies: Future[DataFrame], spellings: DataFrame) -> DataFrame:
+        sessions = _with_sessions(tallies, self._with_scores(self._members))
         derived = {"completed_date": F.lit(None).cast("string"), "created_at_seconds": F.unix_seconds("created_at")}
         return _multiply(lookup_join(sessions, spellings, UNIT, ["user_id", "session_number"])).withColumns(derived)
 
 
+def _with_sessions(tallies: Future[DataFrame], users: DataFrame) -> DataFrame:
+    """One row per session number and outcome, standing for that many ``sessions``; one of nulls without any."""
+    return users.join(tallies.result().hint("merge"), "user_id", "left").fillna({"sessions": 1})
+
+
 def _multiply(rows: DataFrame) -> DataFrame:
     return rows.withColumn(COPIES, F.col(COPIES) * F.col("sessions")).drop("sessions")

@@ -83,20 +83,28 @@ def journey_facts(journeys: DataFrame, worked: DataFrame) -> DataFrame:
 
     A journey is complete when the last session that it reached, not its final one, is completed.
     """
-    reached = journeys.groupBy(*JOURNEY_KEY).agg(
-        F.count("*").alias("journey_count"),
+    reached = journeys.select(
+        *JOURNEY_KEY,
+        "last_session_number",
+        "journey_updated_at",
+        F.lit(1).alias("journey_count"),
+        is_active().alias("active"),
+        last_active_day().alias("last_active_day"),
+        is_abandoned().alias("abandoned"),
+    )
+    # One aggregation over both kinds of rows gives their full outer join, without its sorts.
+    both = reached.unionByName(worked, allowMissingColumns=True).groupBy(*JOURNEY_KEY)
+    return both.agg(
+        F.sum("journey_count").alias("journey_count"),
         F.max("last_session_number").alias("expected_last_session_number"),
-        F.bool_or(is_active()).alias("active"),
-        F.max(last_active_day()).alias("last_active_day"),
-        F.bool_or(is_abandoned()).alias("abandoned"),
+        F.bool_or("active").alias("active"),
+        F.max("last_active_day").alias("last_active_day"),
+        F.bool_or("abandoned").alias("abandoned"),
         F.min("journey_updated_at").alias("first_access"),
-    )
-    done = worked.groupBy(*JOURNEY_KEY).agg(
         F.sum("session_count").alias("session_count"),
         F.bool_or("has_baseline").alias("has_baseline"),
         F.max("max_completed_session_number").alias("max_completed_session_number"),
-    )
-    return reached.join(done, JOURNEY_KEY, "full").withColumn("is_complete", is_complete())
+    ).withColumn("is_complete", is_complete())
 
 
 def is_complete() -> Column:

@@ -12,7 +12,7 @@ from caretrail.operators.curation import PARTICIPANT, UNIT
 from caretrail.operators.flatten import with_fields
 from caretrail.operators.skew import hot_key_join
 from caretrail.sources.payloads import JOURNEY, SESSION, USER
-from caretrail.sources.workspace import materialize, stage
+from caretrail.sources.workspace import in_background, materialize, stage
 
 # Each curated table, with its operator and the collections that it takes.
 CURATION = {
@@ -118,9 +118,9 @@ class CuratedLayer:
 
     def participant_facts(self, as_of: datetime) -> DataFrame:
         """One row per participant with all activity and score facts."""
-        worked = self.session_facts
-        activity = facts.activity_facts(self.journeys, worked, as_of)
-        return facts.participant_facts(self.participants, activity, facts.score_facts(self.scores))
+        worked = in_background(self.sessions.sparkSession, lambda: self.session_facts)
+        participants, journeys, scored = self.participants, self.journeys, facts.score_facts(self.scores)
+        return facts.participant_facts(participants, facts.activity_facts(journeys, worked.result(), as_of), scored)
 
     def unit_totals(self, as_of: datetime) -> DataFrame:
         """All participant facts summed per unit key."""

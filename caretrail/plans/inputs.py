@@ -1,10 +1,8 @@
 """Opening a job's source and target."""
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ from caretrail.operators.reshape import greatest_per_key
 from caretrail.sources.documents import STORED_COLLECTIONS, read_changes, read_stored
 from caretrail.sources.payloads import PAYLOADS, USER
 from caretrail.sources.store import TableStore
-from caretrail.sources.workspace import stage
+from caretrail.sources.workspace import in_background, stage
 
 
 class Published(str):
@@ -48,9 +46,7 @@ def curate(spark: SparkSession, source: str, shared: Sequence[str] = (), **parse
             return staging[name].result()
         return parsed[name] if name in parsed else read_stored(spark, source, name)
 
-    pool = ThreadPoolExecutor()
-    staging = {name: pool.submit(inheritable_thread_target(spark)(parse), name) for name in shared}
-    pool.shutdown(wait=False)
+    staging = {name: in_background(spark, parse, name) for name in shared}
     return CuratedLayer.from_documents(documents)
 
 

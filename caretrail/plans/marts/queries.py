@@ -146,7 +146,8 @@ def unit_completed_journeys(spark: SparkSession, source: str) -> DataFrame:
 def unit_overdue(spark: SparkSession, source: str) -> DataFrame:
     """Per unit with sessions, those whose curated status is OVERDUE. See ``overdue_sessions_by_unit`` for due times."""
     layer = open_layer(spark, source)
-    return marts.unit_overdue(facts.facts_with_unit(facts.session_facts(layer.sessions), layer.participants))
+    owners = facts.facts_with_unit(layer.session_facts.select(PARTICIPANT).distinct(), layer.participants)
+    return marts.unit_overdue(owners.unionByName(layer.overdue_sessions, allowMissingColumns=True))
 
 
 def unit_score_bands(spark: SparkSession, source: str) -> DataFrame:

@@ -6,7 +6,7 @@ executor, unlike a cached block or a file on one machine.
 
 import tempfile
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from threading import Lock
 from typing import TypeVar
 from uuid import uuid4
@@ -56,6 +56,14 @@ def stage(rows: DataFrame, purpose: str, reader: SparkSession | None = None) ->
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def in_background(spark: SparkSession, job: Callable[..., Result], *arguments) -> Future[Result]:
+    """Start a job now and let the caller go on. Its result, or its error, comes when it is asked for."""
+    pool = ThreadPoolExecutor(1)
+    running = pool.submit(inheritable_thread_target(spark)(job), *arguments)
+    pool.shutdown(wait=False)
+    return running
+
+
 def run_together(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit independent Spark jobs side by side, so that no job's last tasks leave the cluster idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

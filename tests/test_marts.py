@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from caretrail.operators import facts, marts
 from caretrail.operators.layer import CuratedLayer
+from caretrail.plans.marts import queries
 from caretrail.settings import AS_OF
 from tests.support import at, form, journey, keyed, layer_of, rows_of, session, user
 
@@ -54,6 +55,20 @@ def test_a_journey_is_complete_when_the_session_reached_is(spark):
     assert keyed(completion, "participant_master_id", "is_complete") == {"a": True, "b": False, "c": False}
 
 
+def test_journeys_and_sessions_keep_their_facts_without_each_other_and_need_no_join(spark):
+    layer = layer_of(
+        spark,
+        [user("a")],
+        [journey("a", lastSession=1), journey("b", lastSession=1)],
+        [session("a", 1, True), session("a", 2), session("c", 1, True)],
+    )
+    pairs = facts.journey_facts(layer.journeys, layer.session_facts)
+    assert keyed(pairs, "participant_master_id", "journey_count", "session_count", "is_complete") == {
+        "a": (1, 2, True), "b": (1, None, False), "c": (None, 1, False)
+    }
+    assert "Join" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_overdue_sessions_count_once_a_source_marks_them(spark):
     plain = layer_of(
         spark,
@@ -75,6 +90,18 @@ def test_overdue_sessions_count_once_a_source_marks_them(spark):
     assert metrics(built, "u1")["overdue_sessions_ubs"] == 2
 
 
+def test_the_overdue_report_lists_every_unit_with_sessions(spark, monkeypatch):
+    plain = layer_of(
+        spark,
+        [user("a"), user("b"), user("punctual", unit="u2"), user("idle", unit="u3")],
+        sessions=[session("a", 2), session("a", 3), session("b", 1), session("punctual", 1), session("gone", 4)],
+    )
+    marked = plain.sessions.replace("IN_PROGRESS", "OVERDUE", "session_status")
+    layer = CuratedLayer({"cur_participant": plain.participants, "cur_session": marked}.get)
+    monkeypatch.setattr(queries, "open_layer", lambda *_: layer)
+    assert rows_of(queries.unit_overdue(spark, "unused")) == [("u1", 2, 1), ("u2", 0, 0)]
+
+
 def test_the_period_runs_from_the_utc_monday(spark):
     as_of = at("2026-04-27T01:00").astimezone(timezone(timedelta(hours=-3)))
     assert rows_of(marts.stamp_period(spark.range(1), as_of)) == [(date(2026, 4, 27), date(2026, 4, 27), 0, as_of)]

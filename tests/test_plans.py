@@ -5,6 +5,7 @@ import re
 import pytest
 
 from caretrail.plans import catalog, inputs
+from tests.support import at
 
 
 @pytest.fixture
@@ -40,6 +41,14 @@ def test_the_unit_mart_parses_each_collection_once_and_reads_the_parses_by_colum
     assert len(set(re.findall(r"ReadSchema: (.*)", text))) > 2
 
 
+def test_all_tables_of_a_cohort_share_one_pass_over_the_sessions(spark, sample):
+    cohort = inputs.open_cohort(spark, sample, at("2026-01-28"))
+    tables = (cohort.rows, cohort.row_totals, cohort.people_sessions)
+    paths = {path for rows in tables for path in rows.inputFiles()}
+    assert not any("sessions_raw_latest" in path for path in paths)
+    assert len({path.rpartition("/")[0] for path in paths if "session-tallies" in path}) == 1
+
+
 @pytest.mark.parametrize(
     ("name", "needed"), [("unit_active", "journeys"), ("unit_abandoned", "journeys"), ("unit_baseline", "sessions")]
 )
