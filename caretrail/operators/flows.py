@@ -29,9 +29,9 @@ from caretrail.functions.vocabularies import INSTRUMENTS
 from caretrail.operators.curation import PARTICIPANT, cur_session, participant_documents
 from caretrail.operators.ordering import greatest_before, over_sequence
 from caretrail.operators.roster import BASELINE_VARIABLES
-from caretrail.operators.skew import hot_key_join, lookup_join
+from caretrail.operators.skew import GROUP_PIECES, hot_key_join, lookup_join
 from caretrail.sources.payloads import PROTOCOL_ITEMS
-from caretrail.sources.workspace import materialize
+from caretrail.sources.workspace import materialize, stage
 
 FLOW_FIELDS = ("org_id", "city", "form_answers", "baselines")
 
@@ -62,15 +62,14 @@ def path_steps(attempts: DataFrame, responses: DataFrame, items: DataFrame, rule
     STOPPED and ends the path. An attempt is walked inside one row, which is no larger than its template.
     """
     answers, items = responses.where(F.col("response_status") == "VALID"), _in_template_order(items)
+
+    def entry(item: Column, answer: Column, resume_at: Column) -> Column:
+        own = (item[name].alias(name) for name in ("item_order", "item_id", "is_required"))
+        return F.struct(*own, answer.alias("response_value"), resume_at.alias("resume_at"))
+
     template = items.select("template_id", "item_id", "item_order", "is_required")
-    entry = F.struct("item_order", "item_id", "is_required", "response_value", "resume_at")
-    laid_out = (
-        lookup_join(attempts, template, "template_id", ["attempt_id"])
-        .join(answers.select("attempt_id", "item_id", "response_value"), ["attempt_id", "item_id"], "left")
-        .join(_jumps(attempts, answers, items, rules), ["attempt_id", "item_id"], "left")
-        .groupBy("attempt_id", PARTICIPANT, "template_id")
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    )
+    jumps = _jumps(attempts, answers, items, rules)
+    laid_out = _laid_out(attempts, template, answers, F.col("response_value"), jumps, entry)
 
     def visit(path: Column, item: Column) -> Column:
         is_passed_over = item["item_order"] < F.get(path, F.size(path) - 1)["resume_at"]
@@ -101,6 +100,40 @@ def path_steps(attempts: DataFrame, responses: DataFrame, items: DataFrame, rule
     )
 
 
+def _laid_out(
+    attempts: DataFrame,
+    template: DataFrame,
+    answers: DataFrame,
+    answer: Column,
+    jumps: DataFrame,
+    entry: Callable[[Column, Column, Column], Column],
+) -> DataFrame:
+    """Each attempt with its ``entries``: per item of its template, in order, ``entry(item, answer, resume_at)``.
+
+    An attempt's answers and jumps are gathered into one row, and only then does the template come to it.
+    So no row is shuffled per item that might have been asked, and no item's description at all.
+    """
+
+    def per_attempt(rows: DataFrame, value: Column, name: str) -> DataFrame:
+        keyed = rows.dropna(subset="item_id").select("attempt_id", "item_id", value.alias("value"))
+        per_item = keyed.repartition("attempt_id").groupBy("attempt_id", "item_id").agg(F.max("value").alias("value"))
+        by_item = F.map_from_entries(F.collect_list(F.struct("item_id", "value")))
+        return per_item.groupBy("attempt_id").agg(by_item.alias(name)).hint("merge")
+
+    def filled_in(item: Column) -> Column:
+        return entry(item, *(F.try_element_at(name, item["item_id"]) for name in ("answers", "jumps")))
+
+    described = F.struct("item_order", *template.drop("template_id", "item_order").columns)
+    templates = template.groupBy("template_id").agg(F.sort_array(F.collect_list(described)).alias("template"))
+    gathered = (
+        attempts.select("attempt_id", PARTICIPANT, "template_id")
+        .join(per_attempt(answers, answer, "answers"), "attempt_id", "left")
+        .join(per_attempt(jumps, F.col("resume_at"), "jumps"), "attempt_id", "left")
+    )
+    laid_out = lookup_join(gathered, templates, "template_id", ["attempt_id"])
+    return laid_out.withColumn("entries", F.transform("template", filled_in)).drop("answers", "jumps")
+
+
 def _in_template_order(items: DataFrame) -> DataFrame:
     """The items with ``item_order`` counted from 1 in each template, ties going to the smaller id."""
     order = F.row_number().over(Window.partitionBy("template_id").orderBy("item_order", "item_id"))
@@ -127,15 +160,13 @@ def response_paths(attempts: DataFrame, responses: DataFrame, items: DataFrame,
         "item_type",
         F.col("is_required").eqNullSafe(True).alias("required"),
     )
-    entry = F.struct("item_order", "item_id", "item_kind", "item", "item_type", "required", "answered", "resume_at")
-    laid_out = (
-        lookup_join(attempts, template, "template_id", ["attempt_id"])
-        .join(answers.select("attempt_id", "item_id", "response_id"), ["attempt_id", "item_id"], "left")
-        .join(_jumps(attempts, answers, items, rules), ["attempt_id", "item_id"], "left")
-        .withColumn("answered", F.isnotnull("response_id"))
-        .groupBy(PARTICIPANT, "attempt_id")
-        .agg(F.min("flow").alias("flow"), F.sort_array(F.collect_list(entry)).alias("entries"))
-    )
+
+    def entry(item: Column, answered: Column, resume_at: Column) -> Column:
+        own = (item[name].alias(name) for name in ("item_order", "item_kind", "item", "item_type", "required"))
+        return F.struct(*own, answered.eqNullSafe(True).alias("answered"), resume_at.alias("resume_at"))
+
+    jumps = _jumps(attempts, answers, items, rules)
+    laid_out = _laid_out(attempts, template, answers, F.isnotnull("response_id"), jumps, entry)
 
     def visit(walk: Column, item: Column) -> Column:
         asked = F.coalesce(item["item_order"] >= walk["resume_at"], F.lit(True))
@@ -152,7 +183,7 @@ def response_paths(attempts: DataFrame, responses: DataFrame, items: DataFrame,
     )
     walked = laid_out.withColumn("walk", F.aggregate("entries", start, visit)).select(
         PARTICIPANT,
-        "flow",
+        F.array_min("template.flow").alias("flow"),
         F.concat(F.lit("attempts/"), "attempt_id").alias("attempt"),
         (~F.col("walk.owing")).alias("finished"),
         "walk.items",
@@ -206,6 +237,11 @@ def _jumps(attempts: DataFrame, answers: DataFrame, items: DataFrame, rules: Dat
     given = answers.select(
         F.col("attempt_id").alias("tested_attempt"), F.col("item_id").alias("based_item_id"), "response_value"
     )
+    # Only an answer that some rule waits for is shuffled.
+    awaited = usable.select("based_item_id", F.explode("match_values").alias("value"))
+    awaited = awaited.groupBy("based_item_id").agg(F.collect_set("value").alias("awaited"))
+    given = lookup_join(given, awaited, "based_item_id", ["tested_attempt"])
+    given = given.where(F.array_contains("awaited", F.col("response_value"))).drop("awaited")
     return (
         local.unionByName(foreign.select(*local.columns))
         .join(given, ["tested_attempt", "based_item_id"])
@@ -343,7 +379,11 @@ def _form_attempts(participants: DataFrame, assessment: Sequence[Question], base
 
 def _session_attempts(session_documents: DataFrame, participants: DataFrame) -> DataFrame:
     curated = cur_session(session_documents, keep=("document_name", "typed_steps", "has_daily_task", "daily_shift"))
-    sessions = hot_key_join(materialize(curated), participants.select(PARTICIPANT), PARTICIPANT, ["document_name"])
+    # The long document name serves only to spread a shared account, for which a few bits of its hash will do.
+    spread = F.pmod(F.xxhash64("document_name"), F.lit(16 * GROUP_PIECES)).cast("int").alias("spread")
+    described = ("journey_id", "session_document_id", "session_number", "is_completed")
+    narrow = curated.select(PARTICIPANT, spread, *described, "typed_steps", "has_daily_task", "daily_shift")
+    sessions = hot_key_join(stage(narrow, "sessions"), participants.select(PARTICIPANT), PARTICIPANT, ["spread"])
 
     def step_item(step: Column, index: Column) -> Column:
         name = F.concat(F.lit("step "), (index + 1).cast("string"))

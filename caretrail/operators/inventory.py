@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -16,15 +17,17 @@ from caretrail.sources.workspace import stage
 ROOT = "$"
 
 _JSON_TYPES = {dict: "OBJECT", list: "ARRAY", str: "STRING", float: "NUMBER", bool: "BOOLEAN", type(None): "NULL"}
-_SHAPE = pa.list_(pa.struct({"json_path": pa.string(), "json_type": pa.string(), "occurrences": pa.int64()}))
+_FIELDS = pa.list_(pa.struct({"json_path": pa.string(), "json_type": pa.string(), "occurrences": pa.int64()}))
+_SHAPE = pa.struct({"id": pa.string(), "fields": _FIELDS})
 _FIELD = ("collection", "json_path", "json_type")
 
 
 def payload_shape(payload: Column) -> Column:
-    """Each ``json_path`` and ``json_type`` in a payload, the root included, with its ``occurrences``.
+    """A payload's ``fields``, each ``json_path`` and ``json_type`` with its ``occurrences``, and their digest ``id``.
 
-    A path has a dot and a name per member and ``[]`` per array level. Of a name that an object repeats,
-    the last counts. Anything but a complete JSON object gives null.
+    A path has a dot and a name per member and ``[]`` per array level, and the root is included. Of a name that
+    an object repeats, the last counts. Anything but a complete JSON object has a null id. Of the payloads in
+    a batch that share an id, only the first spells out its fields.
 
     Spark's own parsers need a schema, or lose the difference between ``7`` and ``"7"``, so this one is Python's.
     """
@@ -48,11 +51,17 @@ def payload_shape(payload: Column) -> Column:
                 pending += ((f"{path}.{name.encode(errors='replace').decode()}", own) for name, own in value.items())
             elif isinstance(value, list):
                 pending += ((f"{path}[]", element) for element in value)
-        return [(*field, occurrences) for field, occurrences in found.items()]
+        return sorted((*field, occurrences) for field, occurrences in found.items())
 
-    @F.arrow_udf("array<struct<json_path: string, json_type: string, occurrences: long>>")
+    @F.arrow_udf("struct<id: string, fields: array<struct<json_path: string, json_type: string, occurrences: long>>>")
     def shapes(texts: pa.Array) -> pa.Array:
-        return pa.array([shape(text.as_py()) for text in texts], _SHAPE)
+        seen, described = set(), []
+        for text in texts:
+            fields = shape(text.as_py())
+            digest = fields and blake2b(json.dumps(fields).encode(), digest_size=16).hexdigest()
+            described.append((digest, None if digest in seen else fields))
+            seen.add(digest)
+        return pa.array(described, _SHAPE)
 
     return shapes(F.make_valid_utf8(payload))
 
@@ -62,19 +71,44 @@ def payload_inventory(changes: DataFrame) -> DataFrame:
 
     ``changes`` are envelope rows with their ``collection`` and ``is_stored``. Each version counts once, a
     stored row winning over a logged one, unless it is a deletion or unreadable.
+
+    Versions and documents are counted by the ids of their shapes, and only those counts are spread over the paths.
     """
     shape = payload_shape(F.when(~is_deletion(), F.col("json_data"))).alias("shape")
     version = ["collection", DOCUMENT, *CHANGE_ORDER]
-    versions = greatest_per_key(changes.select(*version, "is_stored", shape), version, ["is_stored"])
-    sightings = versions.select("*", F.inline("shape")).withColumns(
-        {"versions": F.lit(1), "first_seen_at": F.col("changed_at"), "last_seen_at": F.col("changed_at")}
+    parsed = stage(changes.select(*version, "is_stored", shape), "payload-shapes")
+    shapes = parsed.select("shape.*").where(F.isnotnull("fields")).dropDuplicates(["id"])
+    versions = greatest_per_key(parsed.select(*version, "is_stored", "shape.id"), version, ["is_stored"])
+    versions = versions.where(F.isnotnull("id"))
+
+    per_shape = versions.groupBy("collection", "id").agg(
+        F.count("*").alias("versions"),
+        F.min("changed_at").alias("first_seen_at"),
+        F.max("changed_at").alias("last_seen_at"),
+    )
+    sightings = per_shape.join(shapes, "id").select(*per_shape.columns, F.inline("fields"))
+    counts = sightings.groupBy(*_FIELD).agg(
+        F.sum(F.col("occurrences") * F.col("versions")).alias("occurrences"),
+        F.sum("versions").alias("versions"),
+        F.min("first_seen_at").alias("first_seen_at"),
+        F.max("last_seen_at").alias("last_seen_at"),
     )
-    counts = [F.sum(name).alias(name) for name in ("occurrences", "versions")]
-    span = [F.min("first_seen_at").alias("first_seen_at"), F.max("last_seen_at").alias("last_seen_at")]
-    per_document = sightings.groupBy(*_FIELD, DOCUMENT).agg(*counts, *span)
-    fields = stage(per_document.groupBy(*_FIELD).agg(*counts, F.count("*").alias("documents"), *span), "fields")
+    fields = counts.join(_documents_per_field(versions, shapes), list(_FIELD))
+    fields = fields.select(*_FIELD, "occurrences", "versions", "documents", "first_seen_at", "last_seen_at")
+    fields = stage(fields, "fields")
 
     is_root = F.col("json_path") == ROOT
     totals = fields.where(is_root).select("collection", F.col("versions").alias("all_versions"))
     compared = lookup_join(fields.where(~is_root), totals, "collection", ["json_path"])
     return compared.select(*fields.columns, percent("versions", "all_versions").alias("coverage_pct"))
+
+
+def _documents_per_field(versions: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Documents whose versions took the same set of shapes have the same fields, and are counted together."""
+    per_document = versions.groupBy("collection", DOCUMENT).agg(F.sort_array(F.collect_set("id")).alias("ids"))
+    per_set = per_document.groupBy("collection", "ids").agg(F.count("*").alias("documents"))
+    members = per_set.withColumn("set_id", F.md5(F.array_join("ids", ""))).select(
+        "collection", "set_id", "documents", F.explode("ids").alias("id")
+    )
+    held = members.join(shapes, "id").select("collection", "set_id", "documents", F.inline("fields"))
+    return held.drop("occurrences").distinct().groupBy(*_FIELD).agg(F.sum("documents").alias("documents"))

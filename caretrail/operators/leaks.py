@@ -15,6 +15,7 @@ from caretrail.functions.measures import total
 from caretrail.functions.text import digits
 from caretrail.operators.flatten import with_fields
 from caretrail.operators.reshape import as_rows, stack_labelled, stitch
+from caretrail.operators.sieve import MAY_MATCH, sifted
 from caretrail.operators.skew import lookup_join
 from caretrail.sources.payloads import USER
 from caretrail.sources.tables import literal_table
@@ -94,25 +95,41 @@ class KnownValues:
         # Most columns have few distinct values, and each is searched once.
         cells = stack_labelled("table_name", {name: cells_of(name) for name in tables})
         distinct = cells.groupBy(*_COLUMN, "value").agg(F.count("*").alias("cells"))
-        cell = [*_COLUMN, "cell", "cells", "email"]
-        probes = (
-            distinct.withColumns({"cell": F.sha2("value", 256), "email": F.col("value").rlike(EMAIL)})
-            .withColumn("words", _words("value"))
-            .select(*cell, F.explode_outer(self._candidates(F.col("value"), F.col("words"))).alias("candidate"))
-            .select(*cell, self._digest("candidate"))
-        )
-        matched = lookup_join(probes, self._known.drop("n_words"), "digest", ["cell"], "left")
-        per_cell = matched.groupBy(*cell).agg(*(F.bool_or(F.col("kind") == kind).alias(kind) for kind in _KINDS))
-        findings = {f"{kind}_cells": total(F.when(F.col(kind), F.col("cells"))) for kind in ("email", *_KINDS)}
-        counts = per_cell.groupBy(*_COLUMN).agg(
-            total("cells").alias("cells"), *(count.alias(name) for name, count in findings.items())
-        )
-        return stitch(columns, _COLUMN, counts).withColumn("passed", F.greatest(*findings) == 0)
+        probes = self._probes(distinct)
+
+        def cells_with(kind: str) -> Column:
+            return total(F.when(F.col(kind), F.col("cells"))).alias(f"{kind}_cells")
+
+        is_total = F.isnull("digest")
+        totals = probes.where(is_total).groupBy(*_COLUMN).agg(total("cells").alias("cells"), cells_with("email"))
+        matched = lookup_join(probes.where(~is_total), self._known.drop("n_words"), "digest", ["cell"])
+        kinds = (F.bool_or(F.col("kind") == kind).alias(kind) for kind in _KINDS)
+        found = matched.groupBy(*_COLUMN, "cell", "cells").agg(*kinds).groupBy(*_COLUMN).agg(*map(cells_with, _KINDS))
+        findings = [f"{kind}_cells" for kind in ("email", *_KINDS)]
+        return stitch(columns, _COLUMN, totals, found).withColumn("passed", F.greatest(*findings) == 0)
 
     def leaking_columns(self, table: DataFrame) -> list[str]:
         """The columns of one table that do not pass the audit."""
         return sorted(row.column_name for row in self.audit({"": table}).collect() if not row.passed)
 
+    def _probes(self, distinct: DataFrame) -> DataFrame:
+        """Per distinct ``cell``, each ``digest`` that may be known; with a null digest, the totals of its column.
+
+        A text has several candidates per word and hardly any of them is known, so they are sifted where they arise.
+        """
+        value, cell = F.col("value"), [*_COLUMN, "cell", "cells", "email"]
+        described = {"cell": self._digest("value"), "email": value.rlike(EMAIL), "words": _words("value")}
+        candidates = F.array_append(self._candidates(value, F.col("words")), F.lit(None).cast("string"))
+        probes = (
+            distinct.withColumns(described)
+            .select(*cell, F.explode(candidates).alias("candidate"))
+            .select(*cell, self._digest("candidate"))
+        )
+        is_total = F.isnull("digest")
+        kept = sifted(probes, self._known, ["digest"]).where(is_total | F.col(MAY_MATCH))
+        groups = kept.groupBy(*_COLUMN, F.when(~is_total, F.col("cell")).alias("cell"), "digest", "email")
+        return stage(groups.agg(F.sum("cells").alias("cells")), "probed-digests")
+
     def _candidates(self, text: Column, words: Column) -> Column:
         """A text's long numerals, and its runs of as many words as some known name has."""
 

@@ -276,11 +276,15 @@ def form_flow_abandonment(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _flow_tables(spark: SparkSession, source: str, participants: DataFrame) -> list[DataFrame]:
-    """The participants' attempts and current responses, the items and the branch rules."""
+    """The participants' attempts and current valid responses, the items and the branch rules."""
     attempts = spark.read.parquet(f"{source}/flow_attempts.parquet").withColumnRenamed("user_id", PARTICIPANT)
+    current = _current_responses(_checked_responses(spark, source, participants))
+    answers = current.where(F.col("response_status") == "VALID").select(
+        "attempt_id", "item_id", "response_id", "response_value", "response_status"
+    )
     return [
         stage(hot_key_join(attempts, participants.select(PARTICIPANT), PARTICIPANT, ["attempt_id"]), "attempts"),
-        stage(_current_responses(_checked_responses(spark, source, participants)), "responses"),
+        stage(answers, "responses"),
         *(spark.read.parquet(f"{source}/{name}.parquet") for name in ("meta_item", "meta_branch_rule")),
     ]
 
