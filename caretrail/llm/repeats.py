@@ -30,7 +30,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from caretrail.llm.corpus import MULTIPLIER, merge_spans, one_row_per_id, staged
+from caretrail.llm.corpus import MULTIPLIER, Scratch, merge_spans, one_row_per_id, staged
 from caretrail.operators.skew import hot_key_join, lookup_join
 
 MIN_LENGTH = 100
@@ -75,7 +75,7 @@ def _anchored_segments(data: bytes, min_length: int, gram: int) -> tuple[np.ndar
     return anchors[firsts], starts[firsts], lengths[firsts], np.diff(firsts, append=len(pieces)).astype(np.int32)
 
 
-def _candidate_segments(texts: DataFrame, min_length: int, gram: int) -> DataFrame:
+def _candidate_segments(texts: DataFrame, min_length: int, gram: int, scratch: Scratch) -> DataFrame:
     """The segments whose anchor occurs more than once, from rows of ``doc_id``, ``origin`` and ``data``."""
 
     def as_batch(found: list[tuple]) -> pa.RecordBatch:
@@ -121,11 +121,17 @@ def _candidate_segments(texts: DataFrame, min_length: int, gram: int) -> DataFra
         .agg(F.sort_array(F.collect_list(F.struct("offset", "length", "anchor", "copies"))).alias("segments"))
     )
     segment = F.substring("data", F.col("offset") + 1, F.col("length")).alias("segment")
-    return (
-        texts.join(staged(repeated, "repeated-anchors").hint("merge"), ["doc_id", "origin"])
-        .select("doc_id", "origin", "data", F.inline("segments"))
-        .select("anchor", "doc_id", (F.col("origin") + F.col("offset")).alias("start"), segment, "copies")
-    )
+
+    def cut_out(texts: DataFrame, repeated: DataFrame) -> DataFrame:
+        return (
+            texts.join(repeated.hint("merge"), ["doc_id", "origin"])
+            .select("doc_id", "origin", "data", F.inline("segments"))
+            .select("anchor", "doc_id", (F.col("origin") + F.col("offset")).alias("start"), segment, "copies")
+        )
+
+    segments = scratch.staged_by("doc_id", "segments", cut_out, texts, scratch.staged(repeated, "repeated-anchors"))
+    scratch.discard("repeated-anchors")
+    return segments
 
 
 def left_diverse_intervals(common: list[int], preceding: list[int]) -> Iterator[tuple[int, int, int]]:
@@ -224,7 +230,9 @@ def _index_segments(segments: pa.Table, min_length: int) -> pa.RecordBatch:
     return pa.record_batch(indexed).filter(np.diff(bounds) > 0)
 
 
-def _index_repeats(texts: DataFrame, min_length: int, max_segments: int) -> tuple[DataFrame, DataFrame]:
+def _index_repeats(
+    texts: DataFrame, min_length: int, max_segments: int, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
     """The distinct segments with the repeats that lie in each, and the places where the segments occur.
 
     At a place, ``copies`` of the segment start ``period`` bytes apart.
@@ -244,13 +252,8 @@ def _index_repeats(texts: DataFrame, min_length: int, max_segments: int) -> tupl
         if pending:
             yield _index_segments(pending, min_length)
 
-    origins = F.sequence(F.lit(0), F.greatest(F.length("data") - min_length, F.lit(0)), F.lit(CHUNK_WINDOWS))
-    chunk = F.substring("data", F.col("origin") + 1, CHUNK_WINDOWS + min_length - 1)
-    texts = texts.withColumn("origin", F.explode(origins)).withColumn("data", chunk)
-    indexed = places = None
-    for gram in (max(2 * min_length // 5, 1), min_length):
-        segments = staged(_candidate_segments(texts, min_length, gram), "segments")
-        distinct = (
+    def counted(segments: DataFrame) -> DataFrame:
+        return (
             segments.groupBy("anchor", "segment")
             .agg(F.sum("copies").alias("copies"), F.min(F.struct("doc_id", "start")).alias("first"))
             .select(
@@ -261,22 +264,28 @@ def _index_repeats(texts: DataFrame, min_length: int, max_segments: int) -> tupl
                 F.col("first.start").alias("first_start"),
             )
         )
-        distinct = staged(distinct, "distinct-segments")
+
+    def with_repeats(distinct: DataFrame) -> DataFrame:
+        ordered = distinct.repartition("anchor").sortWithinPartitions("anchor")
+        return ordered.withColumn("digest", F.xxhash64("segment")).mapInArrow(index, _INDEXED)
+
+    origins = F.sequence(F.lit(0), F.greatest(F.length("data") - min_length, F.lit(0)), F.lit(CHUNK_WINDOWS))
+    chunk = F.substring("data", F.col("origin") + 1, CHUNK_WINDOWS + min_length - 1)
+    texts = texts.withColumn("origin", F.explode(origins)).withColumn("data", chunk)
+    indexed = places = None
+    for gram in (max(2 * min_length // 5, 1), min_length):
+        segments = _candidate_segments(texts, min_length, gram, scratch)
+        distinct = scratch.staged_by("anchor", "distinct-segments", counted, segments)
         sizes = distinct.groupBy("anchor").agg(F.count("*").alias("crowd"))
-        crowded = staged(sizes.where(F.col("crowd") > max_segments), "crowded-anchors")
+        crowded = scratch.staged(sizes.where(F.col("crowd") > max_segments), "crowded-anchors")
         is_last = gram == min_length or crowded.isEmpty()
         segments = segments.withColumn("period", F.length("segment") - (min_length - 1))
         if not is_last:
             distinct = lookup_join(distinct, crowded, "anchor", ["segment"], "left").where(F.col("crowd").isNull())
             deferred = _each_copy(lookup_join(segments, crowded, "anchor", ["doc_id", "start"]))
             texts = deferred.select("doc_id", F.col("start").alias("origin"), F.col("segment").alias("data"))
-        found = staged(
-            distinct.repartition("anchor")
-            .sortWithinPartitions("anchor")
-            .withColumn("digest", F.xxhash64("segment"))
-            .mapInArrow(index, _INDEXED),
-            "indexed-segments",
-        )
+        found = scratch.staged_by("anchor", "indexed-segments", with_repeats, distinct)
+        scratch.discard("distinct-segments")
         located = segments.withColumn("digest", F.xxhash64("segment")).drop("segment")
         indexed = found if indexed is None else indexed.unionByName(found)
         places = located if places is None else places.unionByName(located)
@@ -311,8 +320,8 @@ def remove_repeats(
     are settled by ``one_row_per_id``, other columns are ignored, and an empty table gives no rows.
     ``max_segments_per_anchor`` bounds a task's memory and does not change the result.
     """
-    texts = _as_bytes(docs)
-    indexed, places = _index_repeats(texts, min_length, max_segments_per_anchor)
+    texts, scratch = _as_bytes(docs), Scratch(docs.sparkSession)
+    indexed, places = _index_repeats(texts, min_length, max_segments_per_anchor, scratch)
 
     # A repeat's source can only lie in the first occurrence of a segment, so two span lists serve them all.
     def is_source(repeat):
@@ -335,14 +344,20 @@ def remove_repeats(
     # A segment with copies is a repeat as a whole, so those after the first of a place go in one span.
     own = F.when(is_first, F.col("from_first")).otherwise(F.col("from_others"))
     run = F.struct(F.col("period").alias("start"), (F.col("copies") * F.col("period") + min_length - 1).alias("end"))
-    per_chunk = (
-        hot_key_join(places, cuts, "segment", ["doc_id", "start"])
-        .withColumn("cut", F.explode(F.when(F.col("copies") > 1, F.array_append(own, run)).otherwise(own)))
-        .groupBy("doc_id", F.floor(F.col("start") / CHUNK_WINDOWS).alias("chunk"))
-        .agg(F.collect_list(in_document).alias("spans"))
-    )
-    removed = merge_spans(per_chunk, "spans").groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+
+    def per_chunk(places: DataFrame, cuts: DataFrame) -> DataFrame:
+        chunks = (
+            hot_key_join(places, cuts, "segment", ["doc_id", "start"])
+            .withColumn("cut", F.explode(F.when(F.col("copies") > 1, F.array_append(own, run)).otherwise(own)))
+            .groupBy("doc_id", F.floor(F.col("start") / CHUNK_WINDOWS).alias("chunk"))
+            .agg(F.collect_list(in_document).alias("spans"))
+        )
+        return merge_spans(chunks, "spans")
+
+    chunks = scratch.staged_by("segment", "chunk-spans", per_chunk, places, cuts)
+    removed = chunks.groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
     removed = staged(merge_spans(removed, "spans"), "removed-spans")
+    scratch.discard()
 
     gaps = F.zip_with(
         F.array_prepend(F.col("spans.end"), 0),
@@ -403,8 +418,8 @@ def maximal_repeats(
     edited in different places can have quadratically many groups, and all of them are listed.
     Odd input is treated as in ``remove_repeats``.
     """
-    texts = _as_bytes(docs)
-    indexed, places = _index_repeats(texts, min_length, max_segments_per_anchor)
+    texts, scratch = _as_bytes(docs), Scratch(docs.sparkSession)
+    indexed, places = _index_repeats(texts, min_length, max_segments_per_anchor, scratch)
     offsets = indexed.select("segment", F.array_distinct("repeats.offset").alias("offsets"))
     starts = (
         hot_key_join(_each_copy(places), offsets, "segment", ["doc_id", "start"])
@@ -421,6 +436,7 @@ def maximal_repeats(
         ),
         "repeat-windows",
     )
+    scratch.discard()
 
     # A long repeat was found once per segment. It begins at the window whose occurrences follow different bytes.
     opening = (

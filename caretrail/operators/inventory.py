@@ -1,7 +1,9 @@
 """Discovering the fields of JSON payloads, with no path known beforehand, to show how the payloads drift."""
 
 import json
+import struct
 from collections import Counter
+from collections.abc import Iterator
 from hashlib import blake2b
 
 import pyarrow as pa
@@ -10,15 +12,17 @@ from pyspark.sql import functions as F
 
 from caretrail.functions.measures import percent
 from caretrail.operators.changelog import CHANGE_ORDER, DOCUMENT, is_deletion
-from caretrail.operators.reshape import greatest_per_key
 from caretrail.operators.skew import lookup_join
 from caretrail.sources.workspace import stage
 
 ROOT = "$"
 
+# A task remembers this many shapes as spelled out already.
+MAX_KNOWN_SHAPES = 200_000
+
 _JSON_TYPES = {dict: "OBJECT", list: "ARRAY", str: "STRING", float: "NUMBER", bool: "BOOLEAN", type(None): "NULL"}
 _FIELDS = pa.list_(pa.struct({"json_path": pa.string(), "json_type": pa.string(), "occurrences": pa.int64()}))
-_SHAPE = pa.struct({"id": pa.string(), "fields": _FIELDS})
+_SHAPE = pa.struct({"id": pa.struct({"high": pa.int64(), "low": pa.int64()}), "fields": _FIELDS})
 _FIELD = ("collection", "json_path", "json_type")
 
 
@@ -27,7 +31,7 @@ def payload_shape(payload: Column) -> Column:
 
     A path has a dot and a name per member and ``[]`` per array level, and the root is included. Of a name that
     an object repeats, the last counts. Anything but a complete JSON object has a null id. Of the payloads in
-    a batch that share an id, only the first spells out its fields.
+    a task that share an id, as a rule only the first spells out its fields.
 
     Spark's own parsers need a schema, or lose the difference between ``7`` and ``"7"``, so this one is Python's.
     """
@@ -53,15 +57,22 @@ def payload_shape(payload: Column) -> Column:
                 pending += ((f"{path}[]", element) for element in value)
         return sorted((*field, occurrences) for field, occurrences in found.items())
 
-    @F.arrow_udf("struct<id: string, fields: array<struct<json_path: string, json_type: string, occurrences: long>>>")
-    def shapes(texts: pa.Array) -> pa.Array:
-        seen, described = set(), []
-        for text in texts:
-            fields = shape(text.as_py())
-            digest = fields and blake2b(json.dumps(fields).encode(), digest_size=16).hexdigest()
-            described.append((digest, None if digest in seen else fields))
-            seen.add(digest)
-        return pa.array(described, _SHAPE)
+    @F.arrow_udf(
+        "struct<id: struct<high: long, low: long>,"
+        " fields: array<struct<json_path: string, json_type: string, occurrences: long>>>"
+    )
+    def shapes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        seen = set()
+        for texts in batches:
+            described = []
+            for text in texts:
+                fields = shape(text.as_py())
+                digest = fields and struct.unpack("<qq", blake2b(json.dumps(fields).encode(), digest_size=16).digest())
+                described.append((digest, None if digest in seen else fields))
+                seen.add(digest)
+            yield pa.array(described, _SHAPE)
+            if len(seen) > MAX_KNOWN_SHAPES:
+                seen.clear()
 
     return shapes(F.make_valid_utf8(payload))
 
@@ -73,13 +84,16 @@ def payload_inventory(changes: DataFrame) -> DataFrame:
     stored row winning over a logged one, unless it is a deletion or unreadable.
 
     Versions and documents are counted by the ids of their shapes, and only those counts are spread over the paths.
+    A document's long name is replaced by a digest as wide as a shape's.
     """
     shape = payload_shape(F.when(~is_deletion(), F.col("json_data"))).alias("shape")
-    version = ["collection", DOCUMENT, *CHANGE_ORDER]
-    parsed = stage(changes.select(*version, "is_stored", shape), "payload-shapes")
+    name = F.unhex(F.substring(F.sha2(DOCUMENT, 256), 1, 32)).alias(DOCUMENT)
+    parsed = stage(changes.select("collection", name, *CHANGE_ORDER, "is_stored", shape), "payload-shapes")
     shapes = parsed.select("shape.*").where(F.isnotnull("fields")).dropDuplicates(["id"])
-    versions = greatest_per_key(parsed.select(*version, "is_stored", "shape.id"), version, ["is_stored"])
-    versions = versions.where(F.isnotnull("id"))
+    # Unlike a struct, two numbers are aggregated without sorting the rows.
+    halves = (F.max_by(f"shape.id.{half}", "is_stored").alias(half) for half in ("high", "low"))
+    versions = parsed.groupBy("collection", DOCUMENT, *CHANGE_ORDER).agg(*halves).dropna(subset="high")
+    versions = versions.select("collection", DOCUMENT, "changed_at", F.struct("high", "low").alias("id"))
 
     per_shape = versions.groupBy("collection", "id").agg(
         F.count("*").alias("versions"),
@@ -107,8 +121,12 @@ def _documents_per_field(versions: DataFrame, shapes: DataFrame) -> DataFrame:
     """Documents whose versions took the same set of shapes have the same fields, and are counted together."""
     per_document = versions.groupBy("collection", DOCUMENT).agg(F.sort_array(F.collect_set("id")).alias("ids"))
     per_set = per_document.groupBy("collection", "ids").agg(F.count("*").alias("documents"))
-    members = per_set.withColumn("set_id", F.md5(F.array_join("ids", ""))).select(
-        "collection", "set_id", "documents", F.explode("ids").alias("id")
+    members = per_set.select(
+        "collection", F.md5(F.to_json("ids")).alias("set_id"), "documents", F.explode("ids").alias("id")
+    )
+    # The shapes of a set meet as whole rows, so that no row is shuffled per field.
+    described = members.join(shapes, "id").select(
+        "collection", "set_id", "documents", F.arrays_zip("fields.json_path", "fields.json_type").alias("fields")
     )
-    held = members.join(shapes, "id").select("collection", "set_id", "documents", F.inline("fields"))
-    return held.drop("occurrences").distinct().groupBy(*_FIELD).agg(F.sum("documents").alias("documents"))
+    held = described.repartition("set_id").select("collection", "set_id", "documents", F.inline("fields"))
+    return held.distinct().groupBy(*_FIELD).agg(F.sum("documents").alias("documents"))

@@ -6,8 +6,9 @@ publication, as the ``inspect`` of an ``ExportFolder`` or a ``Gate``.
 """
 
 import secrets
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from caretrail.functions.text import digits
 from caretrail.operators.flatten import with_fields
 from caretrail.operators.reshape import as_rows, stack_labelled, stitch
 from caretrail.operators.sieve import MAY_MATCH, sifted
-from caretrail.operators.skew import lookup_join
+from caretrail.operators.skew import hot_key_join
 from caretrail.sources.payloads import USER
 from caretrail.sources.tables import literal_table
 from caretrail.sources.workspace import stage
@@ -30,6 +31,9 @@ CPF = r"(?<![0-9])[0-9]{3}[. ]?[0-9]{3}[. ]?[0-9]{3}[-. ]?[0-9]{2}(?![0-9])"
 NUMERAL_SEPARATORS = r"[.\- ()]+"
 MIN_DIGITS = 8
 
+# A task counts equal values within this much text at a time.
+CHUNK_BYTES = 32 * 1024 * 1024
+
 _KINDS = ("cpf", "phone", "name")
 _COLUMN = ["table_name", "column_name"]
 
@@ -88,21 +92,16 @@ class KnownValues:
         listing = [(name, column) for name, columns in texts.items() for column in columns]
         columns = literal_table(self._known.sparkSession, listing, "table_name string, column_name string")
 
-        def cells_of(name: str) -> DataFrame:
-            cells = [(column, _named(column)) for column in texts[name]] or [("", F.lit(None).cast("string"))]
-            return tables[name].select(as_rows(("column_name", "value"), cells)).dropna()
-
-        # Most columns have few distinct values, and each is searched once.
-        cells = stack_labelled("table_name", {name: cells_of(name) for name in tables})
-        distinct = cells.groupBy(*_COLUMN, "value").agg(F.count("*").alias("cells"))
-        probes = self._probes(distinct)
+        # A value that recurs nearby is searched once. Texts are searched where they are read, and never shuffled.
+        counted = {name: _value_counts(rows, texts[name]) for name, rows in tables.items()}
+        probes = self._probes(stack_labelled("table_name", counted))
 
         def cells_with(kind: str) -> Column:
             return total(F.when(F.col(kind), F.col("cells"))).alias(f"{kind}_cells")
 
         is_total = F.isnull("digest")
         totals = probes.where(is_total).groupBy(*_COLUMN).agg(total("cells").alias("cells"), cells_with("email"))
-        matched = lookup_join(probes.where(~is_total), self._known.drop("n_words"), "digest", ["cell"])
+        matched = hot_key_join(probes.where(~is_total), self._known.drop("n_words"), "digest", ["cell"])
         kinds = (F.bool_or(F.col("kind") == kind).alias(kind) for kind in _KINDS)
         found = matched.groupBy(*_COLUMN, "cell", "cells").agg(*kinds).groupBy(*_COLUMN).agg(*map(cells_with, _KINDS))
         findings = [f"{kind}_cells" for kind in ("email", *_KINDS)]
@@ -112,7 +111,7 @@ class KnownValues:
         """The columns of one table that do not pass the audit."""
         return sorted(row.column_name for row in self.audit({"": table}).collect() if not row.passed)
 
-    def _probes(self, distinct: DataFrame) -> DataFrame:
+    def _probes(self, counted: DataFrame) -> DataFrame:
         """Per distinct ``cell``, each ``digest`` that may be known; with a null digest, the totals of its column.
 
         A text has several candidates per word and hardly any of them is known, so they are sifted where they arise.
@@ -121,7 +120,7 @@ class KnownValues:
         described = {"cell": self._digest("value"), "email": value.rlike(EMAIL), "words": _words("value")}
         candidates = F.array_append(self._candidates(value, F.col("words")), F.lit(None).cast("string"))
         probes = (
-            distinct.withColumns(described)
+            counted.withColumns(described)
             .select(*cell, F.explode(candidates).alias("candidate"))
             .select(*cell, self._digest("candidate"))
         )
@@ -145,6 +144,35 @@ class KnownValues:
         return F.unhex(F.sha2(F.concat(F.lit(self._secret), value), 256)).alias("digest")
 
 
+def _value_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each ``column_name`` and non-null ``value`` with its ``cells``, counted chunk by chunk, so a value can recur.
+
+    An aggregation would shuffle, and often spill, all the text of the table.
+    """
+    chunk_bytes = CHUNK_BYTES
+
+    def counted(chunk: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, cells in zip(columns, pa.Table.from_batches(chunk).columns):
+            values, counts = cells.drop_null().value_counts().flatten()
+            yield pa.record_batch({"column_name": pa.repeat(name, len(values)), "value": values, "cells": counts})
+
+    def count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk, size = [], 0
+        for batch in batches:
+            chunk.append(batch)
+            size += batch.nbytes
+            if size >= chunk_bytes:
+                yield from counted(chunk)
+                chunk, size = [], 0
+        if chunk:
+            yield from counted(chunk)
+
+    schema = "column_name string, value string, cells long"
+    if not columns:
+        return literal_table(table.sparkSession, [], schema)
+    return table.select(*map(_named, columns)).mapInArrow(count_chunks, schema)
+
+
 def _words(text: str) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0), lambda word: F.lower(word))
 

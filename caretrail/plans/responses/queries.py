@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caretrail.functions.bands import INSOMNIA, SEVERITY
@@ -23,7 +23,7 @@ from caretrail.operators.curation import (
     participant_units,
 )
 from caretrail.operators.ordering import first_before, over_sequence, previous, row_number
-from caretrail.operators.skew import hot_key_join, lookup_join
+from caretrail.operators.skew import CROWDED, hot_key_join, lookup_join, with_crowded_flag
 from caretrail.plans.alerts.queries import session_timeliness
 from caretrail.plans.inputs import merged_documents, read_participants, shared_users
 from caretrail.settings import AS_OF, REFRESH_AS_OF
@@ -39,75 +39,95 @@ LAST_TASK_DAY = 366
 
 TASK_FIELDS = ("completed_date_text", "daily_start", "daily_end", "daily_shift")
 
+_ANSWER = ("attempt_id", "item_id")
+
 
 def cur_item_response(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store and return the current, validated value of every item in every attempt of a participant.
 
     Responses that fit no attempt or template go to ``quarantined_item_response``, with the reason.
     """
-    checked = _checked_responses(spark, source, read_participants(spark, source))
-    quarantined = checked.where(F.col("reason").isNotNull()).select(
-        "response_id", "attempt_id", "item_id", "responded_at", "response_value", "reason"
-    )
-    current = _current_responses(checked)
+    quarantined = _misfit_responses(spark, source)
+    current = _current_responses(spark, source, _attempts_of(spark, source, read_participants(spark, source)))
     store = TableStore(spark, target or new_folder(spark, "item-responses"))
     with store.transaction() as draft:
         draft.replace_all({"cur_item_response": current, "quarantined_item_response": quarantined})
     return store.read("cur_item_response")
 
 
-def _checked_responses(
-    spark: SparkSession, source: str, participants: DataFrame, only_items: Column | None = None
-) -> DataFrame:
-    """Every raw response with its item and attempt, and the ``reason`` why it does not fit them, if any.
+def _misfit_responses(spark: SparkSession, source: str) -> DataFrame:
+    """The raw responses that fit no attempt or template, with the ``reason``.
 
-    ``is_participant`` is settled on the attempts, which are far fewer than the responses. Both joins are
-    salted: a shared account can own most attempts, and one attempt id, or none, most responses. A condition
-    on ``meta_item`` in ``only_items`` drops all other responses before they are shuffled.
+    The join is salted: one attempt id, or none, can have most responses.
     """
     responses = spark.read.parquet(f"{source}/flow_responses.parquet")
-    items = spark.read.parquet(f"{source}/meta_item.parquet")
-    if only_items is not None:
-        responses = lookup_join(responses, items.where(only_items).select("item_id"), "item_id", ["response_id"])
-    items = items.select("item_id", "template_id", "item_code", "allowed_values")
+    items = spark.read.parquet(f"{source}/meta_item.parquet").select("item_id", "template_id")
     attempts = spark.read.parquet(f"{source}/flow_attempts.parquet").select(
-        "attempt_id",
-        F.col("user_id").alias(PARTICIPANT),
-        F.col("template_id").alias("opened_template"),
-        F.lit(True).alias("has_attempt"),
+        "attempt_id", F.col("template_id").alias("opened_template"), F.lit(True).alias("has_attempt")
     )
-    members = participants.select(PARTICIPANT).distinct().withColumn("is_participant", F.lit(True))
-    attempts = materialize(hot_key_join(attempts, members, PARTICIPANT, ["attempt_id"], "left"))
     reason = (
         F.when(F.isnull("has_attempt"), "UNKNOWN_ATTEMPT")
         .when(F.isnull("template_id"), "UNKNOWN_ITEM")
         .when(~F.col("template_id").eqNullSafe(F.col("opened_template")), "OTHER_TEMPLATE")
     )
     attempted = hot_key_join(responses, attempts, "attempt_id", ["response_id"], "left")
-    return lookup_join(attempted, items, "item_id", ["response_id"], "left").withColumn("reason", reason)
+    checked = lookup_join(attempted, items, "item_id", ["response_id"], "left").withColumn("reason", reason)
+    return checked.dropna(subset="reason").select("response_id", *_ANSWER, "responded_at", "response_value", "reason")
+
+
+def _attempts_of(spark: SparkSession, source: str, participants: DataFrame) -> DataFrame:
+    """The participants' attempts. The join is salted: a shared account can own most of them."""
+    attempts = spark.read.parquet(f"{source}/flow_attempts.parquet").withColumnRenamed("user_id", PARTICIPANT)
+    return hot_key_join(attempts, participants.select(PARTICIPANT).distinct(), PARTICIPANT, ["attempt_id"])
 
 
-def _current_responses(checked: DataFrame) -> DataFrame:
-    """The newest fitting response per attempt and item. An older valid value never replaces a newer bad one."""
-    value = blank_to(strip("response_value"), None)
-    is_allowed = F.array_contains("allowed_values", value).eqNullSafe(True)
-    status = F.when(value.isNull(), "BLANK").when((F.size("allowed_values") > 0) & ~is_allowed, "INVALID")
-    version = F.struct("responded_at", "response_id", value.alias("value"), status.otherwise("VALID").alias("status"))
+def _current_responses(
+    spark: SparkSession, source: str, attempts: DataFrame, only_items: Column | None = None
+) -> DataFrame:
+    """The newest fitting response per attempt and item. An older valid value never replaces a newer bad one.
+
+    Responses are shuffled once, by attempt, and are reduced before anything about their attempt or item is
+    added to them. Those of a crowded attempt are reduced beforehand too, to one per item. A condition on
+    ``meta_item`` in ``only_items`` drops all other responses before they are shuffled.
+    """
+
+    def newest(rows: DataFrame) -> DataFrame:
+        version = F.max(F.struct("responded_at", "response_id", "response_value")).alias("newest")
+        per_item = rows.groupBy(*_ANSWER).agg(version, F.sum("versions").alias("versions"))
+        return per_item.select(*_ANSWER, "newest.*", "versions")
+
+    items = spark.read.parquet(f"{source}/meta_item.parquet").dropna(subset=["item_id", "template_id"])
+    wanted = items if only_items is None else items.withColumn("wanted", only_items).where("wanted")
+    value = blank_to(strip("response_value"), None).alias("response_value")
+    responses = spark.read.parquet(f"{source}/flow_responses.parquet").dropna(subset="attempt_id")
+    responses = responses.select(*_ANSWER, "responded_at", "response_id", value, F.lit(1).alias("versions"))
+    responses = lookup_join(responses, wanted.select("item_id").distinct(), "item_id", ["response_id"])
+    marked = with_crowded_flag(responses, "attempt_id")
+    thinned = marked.where(~F.col(CROWDED)).drop(CROWDED).unionByName(newest(marked.where(CROWDED)))
+
+    opened = attempts.select("attempt_id", PARTICIPANT, F.col("template_id").alias("opened_template")).dropna()
+    opened = opened.repartition("attempt_id").groupBy(*opened.columns).agg(F.count("*").alias("attempt_rows"))
+    described = items.groupBy("item_id", "template_id", "item_code").agg(
+        F.bool_and((F.size("allowed_values") > 0).eqNullSafe(True)).alias("is_choice"),
+        F.flatten(F.collect_list("allowed_values")).alias("allowed_values"),
+        F.count("*").alias("item_rows"),
+    )
+    attempted = newest(thinned.repartition("attempt_id")).join(opened.hint("merge"), "attempt_id")
+    is_allowed = F.array_contains("allowed_values", F.col("response_value")).eqNullSafe(True)
+    status = F.when(F.isnull("response_value"), "BLANK").when(F.col("is_choice") & ~is_allowed, "INVALID")
     return (
-        checked.where(F.col("reason").isNull() & F.col("is_participant"))
-        .groupBy("attempt_id", "item_id", PARTICIPANT, "template_id", "item_code")
-        .agg(F.max(version).alias("newest"), F.count("*").alias("versions"))
+        lookup_join(attempted, described, "item_id", ["attempt_id"])
+        .where(F.col("template_id") == F.col("opened_template"))
         .select(
-            "attempt_id",
-            "item_id",
+            *_ANSWER,
             PARTICIPANT,
             "template_id",
             "item_code",
-            "newest.response_id",
-            "newest.responded_at",
-            F.col("newest.value").alias("response_value"),
-            F.col("newest.status").alias("response_status"),
-            "versions",
+            "response_id",
+            "responded_at",
+            "response_value",
+            status.otherwise("VALID").alias("response_status"),
+            (F.col("versions") * F.col("attempt_rows") * F.col("item_rows")).alias("versions"),
         )
     )
 
@@ -117,8 +137,8 @@ def item_instrument_scores(spark: SparkSession, source: str) -> DataFrame:
 
     A participant's complete, dated submissions are numbered and compared with the first and the preceding one.
     """
-    checked = _checked_responses(spark, source, read_participants(spark, source))
-    return _instrument_scores(spark, source, _current_responses(checked))
+    attempts = _attempts_of(spark, source, read_participants(spark, source))
+    return _instrument_scores(spark, source, _current_responses(spark, source, attempts))
 
 
 def _instrument_scores(spark: SparkSession, source: str, responses: DataFrame, *only: str) -> DataFrame:
@@ -166,7 +186,7 @@ def srap_assessments(
     holds a personal field.
     """
     participants = materialize(read_participants(spark, source))
-    responses = _current_responses(_checked_responses(spark, source, participants, protocol.is_relevant_item()))
+    responses = _current_responses(spark, source, _attempts_of(spark, source, participants), protocol.is_relevant_item())
     answers = materialize(protocol.risk_answers(responses, spark.read.parquet(f"{source}/meta_item.parquet")))
     assessed = protocol.assessments(answers, stages)
     placed = hot_key_join(assessed, participants, PARTICIPANT, ["attempt_id"])
@@ -183,7 +203,7 @@ def srap_assessments(
 def daily_task_adherence(spark: SparkSession, source: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each day on which a completed session assigns a task, and whether that was answered, opened or missed."""
     participants = materialize(read_participants(spark, source).select(PARTICIPANT))
-    responses = _current_responses(_checked_responses(spark, source, participants))
+    responses = _current_responses(spark, source, _attempts_of(spark, source, participants))
     return _daily_tasks(spark, source, participants, read_stored(spark, source, "sessions"), responses, as_of)
 
 
@@ -278,12 +298,13 @@ def form_flow_abandonment(spark: SparkSession, source: str) -> DataFrame:
 def _flow_tables(spark: SparkSession, source: str, participants: DataFrame) -> list[DataFrame]:
     """The participants' attempts and current valid responses, the items and the branch rules."""
     attempts = spark.read.parquet(f"{source}/flow_attempts.parquet").withColumnRenamed("user_id", PARTICIPANT)
-    current = _current_responses(_checked_responses(spark, source, participants))
+    attempts = stage(hot_key_join(attempts, participants.select(PARTICIPANT), PARTICIPANT, ["attempt_id"]), "attempts")
+    current = _current_responses(spark, source, attempts)
     answers = current.where(F.col("response_status") == "VALID").select(
         "attempt_id", "item_id", "response_id", "response_value", "response_status"
     )
     return [
-        stage(hot_key_join(attempts, participants.select(PARTICIPANT), PARTICIPANT, ["attempt_id"]), "attempts"),
+        attempts,
         stage(answers, "responses"),
         *(spark.read.parquet(f"{source}/{name}.parquet") for name in ("meta_item", "meta_branch_rule")),
     ]
@@ -312,7 +333,11 @@ def mart_user_timeline(
     merged = run_together(spark, lambda name: merged_documents(spark, source, name, fields[name]), fields)
     users, journeys, sessions = merged
     participants = participant_units(users)
-    responses = stage(_current_responses(_checked_responses(spark, source, participants)), "responses")
+    # Only the answers that can make an event are worth shuffling.
+    in_task = F.bool_or(F.col("template_kind") == "DAILY_TASK").over(Window.partitionBy("template_id"))
+    eventful = in_task | (F.col("instrument") == "IGI") | protocol.is_relevant_item()
+    attempts = _attempts_of(spark, source, participants)
+    responses = stage(_current_responses(spark, source, attempts, eventful), "responses")
     recorded = timelines.document_events(
         users,
         sessions,
@@ -354,7 +379,8 @@ def mart_user_clinical(spark: SparkSession, source: str, target: str | None = No
     participants = participant_documents(users).select(PARTICIPANT, UNIT, priority.alias("srap_priority"))
 
     columns = [PARTICIPANT, "instrument", "assessment_number", "assessed_at", F.col("score").cast("double")]
-    responses = _current_responses(_checked_responses(spark, source, participants, F.col("instrument") == "IGI"))
+    attempts = _attempts_of(spark, source, participants)
+    responses = _current_responses(spark, source, attempts, F.col("instrument") == "IGI")
     insomnia = _instrument_scores(spark, source, responses, "IGI").dropna(subset="assessment_number")
     assessments = clinical.score_change(users).select(*columns).unionByName(insomnia.select(*columns))
     ends, measures = [F.max("assessed_at").alias("last_assessed_at")], []

@@ -6,7 +6,8 @@ from collections import defaultdict
 
 import pytest
 
-from caretrail.llm import repeats
+from caretrail.llm import corpus, repeats
+from caretrail.sources.workspace import shared_folder
 from tests.llm.corpora import ODD_ROWS, by_id, prose, table
 
 
@@ -118,3 +119,14 @@ def test_the_report_equals_brute_force_on_the_sample(spark, sample):
         for doc_id, size, spans, kept in brute_force(texts, 100)
     ]
     assert sorted(repeats.repeat_removal_report(spark, sample).collect()) == expected
+
+
+def test_several_passes_remove_the_same_and_leave_only_the_spans_on_disk(spark, monkeypatch):
+    monkeypatch.setattr(corpus, "MIN_BYTES_FOR_PASSES", 0)
+    texts = {number: f"{prose(number, 30)} {prose(number % 3, 60)} {'=' * 20 * number}" for number in range(12)}
+    earlier = set(os.listdir(shared_folder(spark)))
+    rows = repeats.remove_repeats(table(spark, texts.items())).collect()
+    found = [(row.doc_id, row.n_bytes, list(map(tuple, row.spans)), bytes(row.kept)) for row in rows]
+    assert sorted(found) == brute_force(texts, repeats.MIN_LENGTH)
+    left = set(os.listdir(shared_folder(spark))) - earlier
+    assert [name.rpartition("-")[0] for name in left if re.search("-[0-9a-f]{32}$", name)] == ["removed-spans"]

@@ -18,8 +18,8 @@ HEX_KEY = "9f86d081884c7d659a2feaa0c55ad015"
 ASSIGNMENT = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""")
 
 
-def rule_spans(text: str) -> list[tuple[str, int, int]]:
-    found = [(m.start(2), 0, "assign", m.end(2)) for m in ASSIGNMENT.finditer(text) if len(m[2]) >= 8]
+def rule_spans(text: str, group: int = 2) -> list[tuple[str, int, int]]:
+    found = [(m.start(group), 0, "assign", m.end(2)) for m in ASSIGNMENT.finditer(text) if len(m[2]) >= 8]
     found += [(m.start(), 1, "access", m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
     found += [(m.start(), 2, "hex", m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
     return [(kind, start, end) for start, _, kind, end in sorted(found)]
@@ -82,6 +82,23 @@ def test_redaction_keeps_every_row_and_column(spark):
     assert secret_scan.redact_secrets(table(spark, [])).isEmpty()
 
 
+def test_the_report_gives_an_assignment_from_its_name_on(spark, tmp_path):
+    parts = ["Token", "apikey", "\u017fecret", "to\u212aen", "=", " : ", "'", "\0", "\r\n", "\ufeff", "e\u0301😀", "-"]
+    parts += ["AKIA", "Z9" * 6, HEX_KEY, HEX_KEY.upper(), "1234567"]
+    draw = random.Random(3)
+    texts = [f'é token = "{HEX_KEY}"', "password=1234567", None]
+    texts += ["".join(draw.choices(parts, k=60)) for _ in range(200)]
+    texts += ["😀token=12345678 " * count for count in (255, 256, 257, 512)]
+    table(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = sorted(secret_scan.secret_report(spark, str(tmp_path)).collect())
+    assert rows[0].spans.startswith("assign:2:43,hex:11:43")
+    for text, row in zip(texts, rows, strict=True):
+        spans = rule_spans(text or "", group=0)
+        kinds = Counter(kind for kind, _, _ in spans)
+        assert (row.n_assign, row.n_access, row.n_hex) == (kinds["assign"], kinds["access"], kinds["hex"])
+        assert row.base_sha256 == hashlib.sha256(",".join(f"{k}:{s}:{e}" for k, s, e in spans).encode()).hexdigest()
+
+
 def test_the_report_is_native_and_right_on_the_sample(spark, sample, capsys):
     report = secret_scan.secret_report(spark, sample)
     report.explain()
@@ -90,7 +107,7 @@ def test_the_report_is_native_and_right_on_the_sample(spark, sample, capsys):
     rows = report.collect()
     assert len(rows) == len(texts)
     for row in rows:
-        spans = rule_spans(texts[row.doc_id] or "")
+        spans = rule_spans(texts[row.doc_id] or "", group=0)
         kinds = Counter(kind for kind, _, _ in spans)
         assert (row.n_assign, row.n_access, row.n_hex) == (kinds["assign"], kinds["access"], kinds["hex"])
         assert row.base_sha256 == hashlib.sha256(",".join(f"{k}:{s}:{e}" for k, s, e in spans).encode()).hexdigest()
