@@ -5,6 +5,9 @@ from uuid import uuid4
 
 from pyspark.sql import functions as F
 
+from caretrail.operators.leaks import KnownValues
+from tests.support import documents, rows_of, user
+
 
 def shuffled(spark, job: Callable[[], object]) -> tuple[object, int, int]:
     """The result of a job, and the rows and bytes that its stages wrote to shuffle files."""
@@ -19,3 +22,12 @@ def shuffled(spark, job: Callable[[], object]) -> tuple[object, int, int]:
     jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
     stages = [core.statusStore().lastStageAttempt(stage) for stage in {id for job in jobs for id in job.stageIds}]
     return result, sum(s.shuffleWriteRecords() for s in stages), sum(s.shuffleWriteBytes() for s in stages)
+
+
+def test_the_leak_audit_searches_every_text_and_shuffles_none(spark):
+    known = KnownValues(documents(spark, user("a", name="Ana de Teste")))
+    name = F.when(F.col("id") == 7, "Ana de Teste")
+    notes = spark.range(20_000).select(F.concat_ws(" ", F.lit("note"), "id", name).alias("note"))
+    audit, rows, _ = shuffled(spark, lambda: rows_of(known.audit({"t": notes})))
+    assert audit == [("t", "note", 20_000, 0, 0, 0, 1, False)]
+    assert rows < 1_000
