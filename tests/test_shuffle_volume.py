@@ -6,6 +6,8 @@ from uuid import uuid4
 from pyspark.sql import functions as F
 
 from caretrail.operators.leaks import KnownValues
+from caretrail.sources.store import BUCKET, TableStore
+from caretrail.streaming.state import rewrite
 from tests.support import documents, rows_of, user
 
 
@@ -31,3 +33,18 @@ def test_the_leak_audit_searches_every_text_and_shuffles_none(spark):
     audit, rows, _ = shuffled(spark, lambda: rows_of(known.audit({"t": notes})))
     assert audit == [("t", "note", 20_000, 0, 0, 0, 1, False)]
     assert rows < 1_000
+
+
+def test_rewriting_a_partition_shuffles_only_the_change(spark, tmp_path):
+    store, stored = TableStore(spark, str(tmp_path)), spark.range(20_000).withColumn(BUCKET, F.lit("week"))
+    with store.transaction() as draft:
+        draft.write_partitions("state", stored, ["week"])
+
+    def change() -> None:
+        with store.transaction() as draft:
+            rewrite(draft, "state", ["week"], spark.range(2), stored.where(F.col("id") == 1))
+
+    _, rows, _ = shuffled(spark, change)
+    assert sorted(row.id for row in store.read("state").collect()) == list(range(1, 20_000))
+    assert rows < 100
+    assert all(name.endswith(".zstd.parquet") for name in store.read("state").inputFiles())
