@@ -5,10 +5,11 @@ from uuid import uuid4
 
 from pyspark.sql import functions as F
 
+from caretrail.operators.inventory import payload_shape
 from caretrail.operators.leaks import KnownValues
 from caretrail.sources.store import BUCKET, TableStore
 from caretrail.streaming.state import rewrite
-from tests.support import documents, rows_of, user
+from tests.support import configured, documents, rows_of, user
 
 
 def shuffled(spark, job: Callable[[], object]) -> tuple[object, int, int]:
@@ -48,3 +49,11 @@ def test_rewriting_a_partition_shuffles_only_the_change(spark, tmp_path):
     assert sorted(row.id for row in store.read("state").collect()) == list(range(1, 20_000))
     assert rows < 100
     assert all(name.endswith(".zstd.parquet") for name in store.read("state").inputFiles())
+
+
+def test_a_task_spells_out_a_payload_shape_once_over_all_its_batches(spark):
+    shapes = spark.range(100, numPartitions=1).select(payload_shape(F.to_json(F.struct("id"))).alias("shape"))
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+        found = [row.shape for row in shapes.collect()]
+    assert len(found) == 100 and len({shape.id for shape in found}) == 1
+    assert [shape.fields for shape in found if shape.fields] == [[("$", "OBJECT", 1), ("$.id", "NUMBER", 1)]]
