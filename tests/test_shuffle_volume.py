@@ -3,13 +3,15 @@
 from collections.abc import Callable
 from uuid import uuid4
 
+import pytest
 from pyspark.sql import functions as F
 
 from caretrail.operators.inventory import payload_shape
 from caretrail.operators.leaks import KnownValues
+from caretrail.plans.responses import queries
 from caretrail.sources.store import BUCKET, TableStore
 from caretrail.streaming.state import rewrite
-from tests.support import configured, documents, rows_of, user
+from tests.support import attempt, configured, documents, item, response, rows_of, user, write_source
 
 
 def shuffled(spark, job: Callable[[], object]) -> tuple[object, int, int]:
@@ -57,3 +59,22 @@ def test_a_task_spells_out_a_payload_shape_once_over_all_its_batches(spark):
         found = [row.shape for row in shapes.collect()]
     assert len(found) == 100 and len({shape.id for shape in found}) == 1
     assert [shape.fields for shape in found if shape.fields] == [[("$", "OBJECT", 1), ("$.id", "NUMBER", 1)]]
+
+
+@pytest.fixture(scope="module")
+def answered(tmp_path_factory) -> str:
+    """A source in which each of 100 attempts answers all 100 items of a form."""
+    numbers = range(1, 101)
+    return write_source(
+        tmp_path_factory.mktemp("answered"),
+        users_raw_latest=[user("a")],
+        meta_item=[item(number) for number in numbers],
+        flow_attempts=[attempt(number) for number in numbers],
+        flow_responses=[response(opened, asked, "x") for opened in numbers for asked in numbers],
+    )
+
+
+def test_participant_paths_shuffle_a_response_twice_at_most(spark, answered):
+    outcomes, rows, _ = shuffled(spark, lambda: rows_of(queries.participant_paths(spark, answered), "outcome"))
+    assert outcomes == [("ANSWERED",)] * 10_000
+    assert rows < 25_000
