@@ -26,6 +26,8 @@ from caretrail.sources.store import TableStore
 from caretrail.sources.tables import literal_table
 from caretrail.sources.workspace import materialize, new_folder, run_together
 
+TIMELINESS_FIELDS = ("owner_param", "journey_param", "session_number", "completed_text", "steps")
+
 
 class CareLimits(NamedTuple):
     """Days of 24 hours after which a gap in care is an alert. The defaults are no clinical guidance."""
@@ -46,16 +48,22 @@ def _hours_after(moment: Column | str, hours: float) -> Column:
 
 
 def session_timeliness(
-    spark: SparkSession, source: str, as_of: datetime = REFRESH_AS_OF, grace_hours: float = GRACE_HOURS
+    spark: SparkSession,
+    source: str,
+    as_of: datetime = REFRESH_AS_OF,
+    grace_hours: float = GRACE_HOURS,
+    changes: DataFrame | None = None,
 ) -> DataFrame:
     """When each live session was released, due, started and completed, and whether that was in time.
 
     The times are those of its changes since its last deletion. If the first of them is no creation,
     the real release came earlier, and a completion within the grace period proves nothing.
+    ``changes`` takes the sessions' ``shared_changes`` with the ``TIMELINESS_FIELDS``.
     """
-    fields = ("owner_param", "journey_param", "session_number", "completed_text", "steps")
+    if changes is None:
+        changes = all_changes(spark, source, "sessions")
     is_completed = says_true("completed_text")
-    parsed = with_fields(all_changes(spark, source, "sessions"), SESSION, *fields).select(
+    parsed = with_fields(changes, SESSION, *TIMELINESS_FIELDS).select(
         DOCUMENT,
         *CHANGE_ORDER,
         "is_stored",

@@ -74,14 +74,26 @@ def all_changes(spark: SparkSession, source: str, collection: str) -> DataFrame:
     return read_stored(spark, source, collection).withColumn("is_stored", F.lit(True)).unionByName(logged)
 
 
+def shared_changes(spark: SparkSession, source: str, collection: str, *fields: str) -> DataFrame:
+    """``all_changes`` with these fields in place of the payloads, parsed once for a job that reads them repeatedly."""
+    parsed = with_fields(all_changes(spark, source, collection), PAYLOADS[collection], *fields)
+    return stage(parsed.drop("json_data", "old_data"), f"parsed-{collection}")
+
+
 def merged_documents(
-    spark: SparkSession, source: str, collection: str, fields: Sequence[str], before: datetime | None = None
+    spark: SparkSession,
+    source: str,
+    collection: str,
+    fields: Sequence[str],
+    before: datetime | None = None,
+    changes: DataFrame | None = None,
 ) -> DataFrame:
     """A collection's live documents with these fields, after all logged changes or those made ``before`` a time.
 
-    Every version is parsed first, so that no payload is shuffled or kept.
+    Every version is parsed first, so that no payload is shuffled or kept. ``changes`` takes ``shared_changes``.
     """
-    changes = all_changes(spark, source, collection)
+    if changes is None:
+        changes = all_changes(spark, source, collection)
     if before:
         changes = changes.where(F.col("is_stored") | (F.col("changed_at") < instant(before)))
     parsed = with_fields(changes, PAYLOADS[collection], *fields).drop("json_data", "old_data")

@@ -24,12 +24,12 @@ from caretrail.operators.curation import (
 )
 from caretrail.operators.ordering import first_before, over_sequence, previous, row_number
 from caretrail.operators.skew import CROWDED, hot_key_join, lookup_join, with_crowded_flag
-from caretrail.plans.alerts.queries import session_timeliness
-from caretrail.plans.inputs import merged_documents, read_participants, shared_users
+from caretrail.plans.alerts.queries import TIMELINESS_FIELDS, session_timeliness
+from caretrail.plans.inputs import merged_documents, read_participants, shared_changes, shared_users
 from caretrail.settings import AS_OF, REFRESH_AS_OF
 from caretrail.sources.documents import read_changes, read_stored
 from caretrail.sources.store import TableStore
-from caretrail.sources.workspace import materialize, new_folder, run_together, stage
+from caretrail.sources.workspace import in_background, materialize, new_folder, run_together, stage
 
 # The highest value of one item of each instrument.
 ITEM_MAXIMA = {"PHQ": 3, "GAD": 3, "IGI": 4}
@@ -325,19 +325,19 @@ def mart_user_timeline(
     responses reach; later tasks are still pending. ``target`` also receives ``timeline_events_by_week``.
     Neither table holds a personal field or message text. With ``database``, the mart gets an SQL name there.
     """
-    fields = {
-        "users": timelines.TIMELINE_FIELDS,
-        "journeys": (*JOURNEY_FIELDS, "is_finished"),
-        "sessions": (*SESSION_FIELDS, *TASK_FIELDS),
-    }
-    merged = run_together(spark, lambda name: merged_documents(spark, source, name, fields[name]), fields)
-    users, journeys, sessions = merged
+    reading_sessions = in_background(spark, _sessions_with_timeliness, spark, source, as_of)
+    fields = {"users": timelines.TIMELINE_FIELDS, "journeys": (*JOURNEY_FIELDS, "is_finished")}
+    users, journeys = run_together(spark, lambda name: merged_documents(spark, source, name, fields[name]), fields)
     participants = participant_units(users)
     # Only the answers that can make an event are worth shuffling.
     in_task = F.bool_or(F.col("template_kind") == "DAILY_TASK").over(Window.partitionBy("template_id"))
     eventful = in_task | (F.col("instrument") == "IGI") | protocol.is_relevant_item()
     attempts = _attempts_of(spark, source, participants)
     responses = stage(_current_responses(spark, source, attempts, eventful), "responses")
+    insomnia = in_background(spark, _instrument_scores, spark, source, responses, "IGI")
+    sessions, timeliness = reading_sessions.result()
+    owners = participants.select(PARTICIPANT)
+    tasks = in_background(spark, _daily_tasks, spark, source, owners, sessions, responses, responses_as_of)
     recorded = timelines.document_events(
         users,
         sessions,
@@ -346,10 +346,10 @@ def mart_user_timeline(
         timelines.contact_type(),
     )
     derived = timelines.care_events(
-        _instrument_scores(spark, source, responses, "IGI"),
+        insomnia.result(),
         protocol.assessments(protocol.risk_answers(responses, spark.read.parquet(f"{source}/meta_item.parquet"))),
-        _daily_tasks(spark, source, participants.select(PARTICIPANT), sessions, responses, responses_as_of),
-        session_timeliness(spark, source, as_of),
+        tasks.result(),
+        timeliness,
         engagement.engagement_alerts(participants, journeys, as_of),
     )
     timeline = timelines.numbered_timeline(participants, recorded.unionByName(derived))
@@ -362,6 +362,14 @@ def mart_user_timeline(
     return store.read("mart_user_timeline")
 
 
+def _sessions_with_timeliness(spark: SparkSession, source: str, as_of: datetime) -> tuple[DataFrame, DataFrame]:
+    """The live sessions and their ``session_timeliness``, from one parse of the largest collection."""
+    fields = (*SESSION_FIELDS, *TASK_FIELDS)
+    changes = shared_changes(spark, source, "sessions", *fields, *TIMELINESS_FIELDS)
+    sessions = merged_documents(spark, source, "sessions", fields, changes=changes)
+    return sessions, session_timeliness(spark, source, as_of, changes=changes)
+
+
 def mart_user_clinical(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish and return each participant's eligibility, first and latest scores, and suicide-risk priority.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from caretrail.operators.inventory import payload_shape
 from caretrail.operators.leaks import KnownValues
+from caretrail.plans import inputs
 from caretrail.plans.responses import queries
 from caretrail.sources.store import BUCKET, TableStore
 from caretrail.streaming.state import rewrite
@@ -78,3 +79,16 @@ def test_participant_paths_shuffle_a_response_twice_at_most(spark, answered):
     outcomes, rows, _ = shuffled(spark, lambda: rows_of(queries.participant_paths(spark, answered), "outcome"))
     assert outcomes == [("ANSWERED",)] * 10_000
     assert rows < 25_000
+
+
+def test_the_timeline_opens_the_sessions_once_and_shuffles_no_eventless_answers(spark, answered, monkeypatch):
+    opened, read_changes = [], inputs.read_changes
+
+    def noting(spark, source: str, collection: str):
+        opened.append(collection)
+        return read_changes(spark, source, collection)
+
+    monkeypatch.setattr(inputs, "read_changes", noting)
+    _, rows, _ = shuffled(spark, lambda: queries.mart_user_timeline(spark, answered))
+    assert sorted(opened) == ["journeys", "sessions", "users"]
+    assert rows < 5_000
