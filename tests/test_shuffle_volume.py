@@ -92,3 +92,9 @@ def test_the_timeline_opens_the_sessions_once_and_shuffles_no_eventless_answers(
     _, rows, _ = shuffled(spark, lambda: queries.mart_user_timeline(spark, answered))
     assert sorted(opened) == ["journeys", "sessions", "users"]
     assert rows < 5_000
+
+
+def test_abandonment_shuffles_a_response_twice_at_most(spark, answered):
+    items, rows, _ = shuffled(spark, lambda: queries.form_flow_abandonment(spark, answered).collect())
+    assert [(row.reached, row.answered, row.abandoned) for row in items] == [(100, 100, 0)] * 100
+    assert rows < 25_000
