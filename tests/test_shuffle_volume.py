@@ -98,3 +98,9 @@ def test_abandonment_shuffles_a_response_twice_at_most(spark, answered):
     items, rows, _ = shuffled(spark, lambda: queries.form_flow_abandonment(spark, answered).collect())
     assert [(row.reached, row.answered, row.abandoned) for row in items] == [(100, 100, 0)] * 100
     assert rows < 25_000
+
+
+def test_reconstructed_paths_shuffle_a_response_twice_at_most(spark, answered):
+    steps, rows, _ = shuffled(spark, lambda: rows_of(queries.form_flow_reconstruction(spark, answered), "item_status"))
+    assert steps == [("ANSWERED",)] * 10_000
+    assert rows < 25_000
