@@ -91,14 +91,25 @@ def test_the_report_gives_an_assignment_from_its_name_on(spark, tmp_path):
     texts += ["😀token=12345678 " * count for count in (255, 256, 257, 512)]
     table(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
     rows = sorted(secret_scan.secret_report(spark, str(tmp_path)).collect())
-    assert rows[0].spans.startswith("assign:2:43,hex:11:43")
+    assert rows[0].spans.startswith("assign:11:43,hex:11:43")
+    # The name is covered only on request.
+    for text, spans in zip(texts, scan(spark, texts, whole_matches=True), strict=True):
+        assert [span for span in spans if span[0] != "entropy"] == rule_spans(text or "", group=0)
     for text, row in zip(texts, rows, strict=True):
-        spans = rule_spans(text or "", group=0)
+        spans = rule_spans(text or "")
         kinds = Counter(kind for kind, _, _ in spans)
         assert (row.n_assign, row.n_access, row.n_hex) == (kinds["assign"], kinds["access"], kinds["hex"])
         assert row.base_sha256 == hashlib.sha256(",".join(f"{k}:{s}:{e}" for k, s, e in spans).encode()).hexdigest()
 
 
+def test_the_report_lists_an_assigned_value_before_the_key_that_starts_with_it(spark, tmp_path):
+    texts = [f"😀 secret: '{HEX_KEY}'", f"TOKEN=AKIA{'Z9' * 6}.x"]
+    table(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = sorted(secret_scan.secret_report(spark, str(tmp_path)).collect())
+    for row, listed in zip(rows, ["assign:11:43,hex:11:43", "assign:6:24,access:6:22"], strict=True):
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+
+
 def test_the_report_is_native_and_right_on_the_sample(spark, sample, capsys):
     report = secret_scan.secret_report(spark, sample)
     report.explain()
@@ -107,7 +118,7 @@ def test_the_report_is_native_and_right_on_the_sample(spark, sample, capsys):
     rows = report.collect()
     assert len(rows) == len(texts)
     for row in rows:
-        spans = rule_spans(texts[row.doc_id] or "", group=0)
+        spans = rule_spans(texts[row.doc_id] or "")
         kinds = Counter(kind for kind, _, _ in spans)
         assert (row.n_assign, row.n_access, row.n_hex) == (kinds["assign"], kinds["access"], kinds["hex"])
         assert row.base_sha256 == hashlib.sha256(",".join(f"{k}:{s}:{e}" for k, s, e in spans).encode()).hexdigest()
