@@ -31,7 +31,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caretrail.llm.corpus import MULTIPLIER, Scratch, merge_spans, one_row_per_id, staged
-from caretrail.operators.skew import hot_key_join, lookup_join
+from caretrail.operators.sieve import MAY_MATCH, sifted
+from caretrail.operators.skew import hot_key_join
 
 MIN_LENGTH = 100
 MAX_SEGMENTS_PER_ANCHOR = 1000
@@ -281,8 +282,9 @@ def _index_repeats(
         is_last = gram == min_length or crowded.isEmpty()
         segments = segments.withColumn("period", F.length("segment") - (min_length - 1))
         if not is_last:
-            distinct = lookup_join(distinct, crowded, "anchor", ["segment"], "left").where(F.col("crowd").isNull())
-            deferred = _each_copy(lookup_join(segments, crowded, "anchor", ["doc_id", "start"]))
+            # Any anchor may be put off, if all its segments are. So a sieve of bounded size can stand for the crowded.
+            distinct = sifted(distinct, crowded, ["anchor"]).where(~F.col(MAY_MATCH)).drop(MAY_MATCH)
+            deferred = _each_copy(sifted(segments, crowded, ["anchor"]).where(MAY_MATCH))
             texts = deferred.select("doc_id", F.col("start").alias("origin"), F.col("segment").alias("data"))
         found = scratch.staged_by("anchor", "indexed-segments", with_repeats, distinct)
         scratch.discard("distinct-segments")

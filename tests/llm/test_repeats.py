@@ -7,8 +7,10 @@ from collections import defaultdict
 import pytest
 
 from caretrail.llm import corpus, repeats
+from caretrail.operators import skew
 from caretrail.sources.workspace import shared_folder
 from tests.llm.corpora import ODD_ROWS, by_id, prose, table
+from tests.test_shuffle_volume import shuffled
 
 
 def brute_force(texts: dict[int, str], length: int) -> list[tuple]:
@@ -108,6 +110,24 @@ def test_every_maximal_repeat_among_near_copies_is_listed(spark):
     assert sorted(found) == sorted(expected)
 
 
+def test_crowded_anchors_too_many_to_broadcast_cost_no_further_shuffle(spark, monkeypatch):
+    texts = {number: f"{prose(number, 20)} {prose(99, 40)} {prose(number + 50, 20)}" for number in range(20)}
+    docs, volumes = table(spark, texts.items()), []
+    for limit in (skew.MAX_BROADCAST_BYTES, 0):
+        monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", limit)
+        found, rows, _ = shuffled(spark, lambda: repeats.remove_repeats(docs, max_segments_per_anchor=3).collect())
+        assert sorted(found) == brute_force(texts, repeats.MIN_LENGTH)
+        volumes.append(rows)
+    assert volumes[1] <= volumes[0]
+
+
+def test_anchors_that_are_mistaken_for_crowded_lose_no_repeat(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "sifted", lambda rows, keys, on: rows.withColumn(repeats.MAY_MATCH, rows.anchor > 0))
+    texts = {number: f"{prose(number, 20)} {prose(number % 2, 60)} {'=' * 20 * number}" for number in range(12)}
+    found = repeats.remove_repeats(table(spark, texts.items()), max_segments_per_anchor=3).collect()
+    assert sorted(found) == brute_force(texts, repeats.MIN_LENGTH)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert repeats.remove_repeats(table(spark, [])).isEmpty()
 
