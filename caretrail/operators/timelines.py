@@ -81,13 +81,19 @@ def contact_type() -> Column:
     )
 
 
+def delayed_sessions(timeliness: DataFrame) -> DataFrame:
+    """The sessions that were completed late or are overdue, with what a timeline tells of them."""
+    delayed = timeliness.where(F.col("timeliness_status").isin("LATE", "OVERDUE"))
+    return delayed.select(DOCUMENT, *JOURNEY_KEY, "session_number", "due_at", "timeliness_status")
+
+
 def care_events(
     item_scores: DataFrame, protocols: DataFrame, tasks: DataFrame, timeliness: DataFrame, journey_alerts: DataFrame
 ) -> DataFrame:
     """The events that are derived: scores from items, suicide-risk assessments, daily tasks, delays and abandonment."""
     midnight = F.timestamp_seconds(F.unix_date("task_date").cast("long") * SECONDS_PER_DAY)
     settled = tasks.where(F.col("task_status") != "PENDING")
-    delayed = timeliness.where(F.col("timeliness_status").isin("LATE", "OVERDUE"))
+    delayed = delayed_sessions(timeliness)
     return stack_sources(
         _events(item_scores.dropna(subset="assessment_number"), "SCORE", "assessed_at", "instrument", "score"),
         _events(protocols, "SRAP", "assessed_at", "protocol_status", "stage"),

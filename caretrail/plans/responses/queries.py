@@ -29,7 +29,7 @@ from caretrail.plans.inputs import merged_documents, read_participants, shared_c
 from caretrail.settings import AS_OF, REFRESH_AS_OF
 from caretrail.sources.documents import read_changes, read_stored
 from caretrail.sources.store import TableStore
-from caretrail.sources.workspace import in_background, materialize, new_folder, run_together, stage
+from caretrail.sources.workspace import in_background, materialize, new_folder, run_together, stage, stage_by_flags
 
 # The highest value of one item of each instrument.
 ITEM_MAXIMA = {"PHQ": 3, "GAD": 3, "IGI": 4}
@@ -102,6 +102,9 @@ def _current_responses(
     responses = spark.read.parquet(f"{source}/flow_responses.parquet").dropna(subset="attempt_id")
     responses = responses.select(*_ANSWER, "responded_at", "response_id", value, F.lit(1).alias("versions"))
     responses = lookup_join(responses, wanted.select("item_id").distinct(), "item_id", ["response_id"])
+    if only_items is not None:
+        # The search for crowded attempts then reads the wanted responses again, not the whole raw table.
+        responses = stage(responses, "wanted-responses")
     marked = with_crowded_flag(responses, "attempt_id")
     thinned = marked.where(~F.col(CROWDED)).drop(CROWDED).unionByName(newest(marked.where(CROWDED)))
 
@@ -252,16 +255,19 @@ def _daily_tasks(
             F.count_distinct("attempt_id").alias("attempts"),
             F.count_distinct("item_id").alias("items_answered"),
             F.min("responded_at").alias("first_response_at"),
+            # The status rests on these, since the distinct counts triple the rows and take a shuffle of their own.
+            F.bool_or(F.isnotnull("attempt_id")).alias("is_opened"),
+            F.bool_or(F.isnotnull("item_id")).alias("is_answered"),
         )
     )
     status = (
-        F.when(F.col("items_answered") > 0, "ANSWERED")
+        F.when(F.col("is_answered"), "ANSWERED")
         .when(F.col("task_date") >= utc_date(instant(as_of)), "PENDING")
-        .when(F.col("attempts") > 0, "OPENED")
+        .when(F.col("is_opened"), "OPENED")
         .otherwise("MISSED")
     )
     key = F.struct(*task).alias("task")
-    matched = done.dropna(subset=task).select(key, "attempts", "items_answered", "first_response_at")
+    matched = done.dropna(subset=task).select(key, *done.drop(*task).columns)
     return hot_key_join(tasks.select("*", key), matched, "task", [DOCUMENT], "left").select(
         DOCUMENT,
         "day_number",
@@ -325,17 +331,19 @@ def mart_user_timeline(
     responses reach; later tasks are still pending. ``target`` also receives ``timeline_events_by_week``.
     Neither table holds a personal field or message text. With ``database``, the mart gets an SQL name there.
     """
-    reading_sessions = in_background(spark, _sessions_with_timeliness, spark, source, as_of)
+    reading_sessions = in_background(spark, _sessions_with_delays, spark, source, as_of)
     fields = {"users": timelines.TIMELINE_FIELDS, "journeys": (*JOURNEY_FIELDS, "is_finished")}
     users, journeys = run_together(spark, lambda name: merged_documents(spark, source, name, fields[name]), fields)
     participants = participant_units(users)
     # Only the answers that can make an event are worth shuffling.
     in_task = F.bool_or(F.col("template_kind") == "DAILY_TASK").over(Window.partitionBy("template_id"))
-    eventful = in_task | (F.col("instrument") == "IGI") | protocol.is_relevant_item()
+    in_index, in_protocol = F.col("instrument") == "IGI", protocol.is_relevant_item()
     attempts = _attempts_of(spark, source, participants)
-    responses = stage(_current_responses(spark, source, attempts, eventful), "responses")
-    insomnia = in_background(spark, _instrument_scores, spark, source, responses, "IGI")
-    sessions, timeliness = reading_sessions.result()
+    current = _current_responses(spark, source, attempts, in_task | in_index | in_protocol)
+    items = spark.read.parquet(f"{source}/meta_item.parquet")
+    responses = _staged_answers(current, items, in_index=in_index, in_protocol=in_protocol)
+    insomnia = in_background(spark, _instrument_scores, spark, source, responses.where("in_index"), "IGI")
+    sessions, delays = reading_sessions.result()
     owners = participants.select(PARTICIPANT)
     tasks = in_background(spark, _daily_tasks, spark, source, owners, sessions, responses, responses_as_of)
     recorded = timelines.document_events(
@@ -347,9 +355,9 @@ def mart_user_timeline(
     )
     derived = timelines.care_events(
         insomnia.result(),
-        protocol.assessments(protocol.risk_answers(responses, spark.read.parquet(f"{source}/meta_item.parquet"))),
+        protocol.assessments(protocol.risk_answers(responses.where("in_protocol"), items)),
         tasks.result(),
-        timeliness,
+        delays,
         engagement.engagement_alerts(participants, journeys, as_of),
     )
     timeline = timelines.numbered_timeline(participants, recorded.unionByName(derived))
@@ -362,6 +370,20 @@ def mart_user_timeline(
     return store.read("mart_user_timeline")
 
 
+def _staged_answers(responses: DataFrame, items: DataFrame, **conditions: Column) -> DataFrame:
+    """The valid responses with a flag per condition on ``meta_item``, staged so that each kind can be read alone."""
+    flags = (F.bool_or(condition.eqNullSafe(True)).alias(name) for name, condition in conditions.items())
+    valid = responses.where(F.col("response_status") == "VALID").drop("template_id", "response_id", "versions")
+    flagged = lookup_join(valid, items.groupBy("item_id").agg(*flags), "item_id", ["attempt_id"])
+    return stage_by_flags(flagged, "responses", list(conditions))
+
+
+def _sessions_with_delays(spark: SparkSession, source: str, as_of: datetime) -> tuple[DataFrame, DataFrame]:
+    """The live sessions and their delays. These are settled now, so that the files of all versions can be freed."""
+    sessions, timeliness = _sessions_with_timeliness(spark, source, as_of)
+    return sessions, materialize(timelines.delayed_sessions(timeliness))
+
+
 def _sessions_with_timeliness(spark: SparkSession, source: str, as_of: datetime) -> tuple[DataFrame, DataFrame]:
     """The live sessions and their ``session_timeliness``, from one parse of the largest collection."""
     fields = (*SESSION_FIELDS, *TASK_FIELDS)
