Hold field numbers, not paths, in payload_schema_inventory

Symptom: payload_schema_inventory spills once payloads take many shapes, because tasks sort every shape with the text of all its paths and keep a hash entry per set of shapes and path.
Evidence: on 0.10 GB those two stages held 118 and 168 MB in a task. That is too little to spill, but in a separate local run with about 45 MB of execution memory a task they spilled 169 MB.
Fix: replace each path and type by a number that is verified to be unique, drop repeated shapes after the shuffle only, and merge a document's shapes as rows of numbers, in bounded pieces. Paths are joined back to the totals.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1552 -> 1382 s, shuffle 1.88 -> 1.33 GB, spill 0.14 -> 0.00 GB, read 1.46 -> 1.54 GB, longest task 30 -> 25 s, peak JVM execution memory of a task 914 -> 268 MB; at 6 GB of input CPU 7817 -> 5804 s, shuffle 10.44 -> 7.68 GB, spill 1.91 -> 0.00 GB, read 8.68 -> 9.11 GB, longest task 82 -> 50 s, peak JVM execution memory of a task 1275 -> 537 MB; with hot keys, at 1 GB of input CPU 1732 -> 1283 s, shuffle 1.88 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.54 GB, longest task 38 -> 24 s, peak JVM execution memory of a task 1258 -> 268 MB.

@@ -5,6 +5,7 @@ import struct
 from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -20,10 +21,14 @@ ROOT = "$"
 # A task remembers this many shapes as spelled out already.
 MAX_KNOWN_SHAPES = 200_000
 
+# The shapes of one document are merged in pieces of this many, so that no row gathers them all.
+SHAPES_PER_PIECE = 256
+
 _JSON_TYPES = {dict: "OBJECT", list: "ARRAY", str: "STRING", float: "NUMBER", bool: "BOOLEAN", type(None): "NULL"}
 _FIELDS = pa.list_(pa.struct({"json_path": pa.string(), "json_type": pa.string(), "occurrences": pa.int64()}))
 _SHAPE = pa.struct({"id": pa.struct({"high": pa.int64(), "low": pa.int64()}), "fields": _FIELDS})
-_FIELD = ("collection", "json_path", "json_type")
+_NAME = ("json_path", "json_type")
+_FIELD = ("collection", "field_id")
 
 
 def payload_shape(payload: Column) -> Column:
@@ -84,12 +89,13 @@ def payload_inventory(changes: DataFrame) -> DataFrame:
     stored row winning over a logged one, unless it is a deletion or unreadable.
 
     Versions and documents are counted by the ids of their shapes, and only those counts are spread over the paths.
-    A document's long name is replaced by a digest as wide as a shape's.
+    A document's long name is replaced by a digest as wide as a shape's, and a path and type by a number, so
+    that no task sorts or hashes the text of a path once per shape.
     """
     shape = payload_shape(F.when(~is_deletion(), F.col("json_data"))).alias("shape")
     name = F.unhex(F.substring(F.sha2(DOCUMENT, 256), 1, 32)).alias(DOCUMENT)
     parsed = stage(changes.select("collection", name, *CHANGE_ORDER, "is_stored", shape), "payload-shapes")
-    shapes = parsed.select("shape.*").where(F.isnotnull("fields")).dropDuplicates(["id"])
+    shapes, names = _numbered_shapes(stage(parsed.select("shape.*").where(F.isnotnull("fields")), "spelled-shapes"))
     # Unlike a struct, two numbers are aggregated without sorting the rows.
     halves = (F.max_by(f"shape.id.{half}", "is_stored").alias(half) for half in ("high", "low"))
     versions = parsed.groupBy("collection", DOCUMENT, *CHANGE_ORDER).agg(*halves).dropna(subset="high")
@@ -100,15 +106,16 @@ def payload_inventory(changes: DataFrame) -> DataFrame:
         F.min("changed_at").alias("first_seen_at"),
         F.max("changed_at").alias("last_seen_at"),
     )
-    sightings = per_shape.join(shapes, "id").select(*per_shape.columns, F.inline("fields"))
+    per_field = F.inline(F.arrays_zip("fields.ids", "fields.occurrences")).alias("field_id", "occurrences")
+    sightings = per_shape.join(shapes, "id").select(*per_shape.columns, per_field)
     counts = sightings.groupBy(*_FIELD).agg(
         F.sum(F.col("occurrences") * F.col("versions")).alias("occurrences"),
         F.sum("versions").alias("versions"),
         F.min("first_seen_at").alias("first_seen_at"),
         F.max("last_seen_at").alias("last_seen_at"),
     )
-    fields = counts.join(_documents_per_field(versions, shapes), list(_FIELD))
-    fields = fields.select(*_FIELD, "occurrences", "versions", "documents", "first_seen_at", "last_seen_at")
+    fields = counts.join(_documents_per_field(versions, shapes), list(_FIELD)).join(names, "field_id")
+    fields = fields.select("collection", *_NAME, "occurrences", "versions", "documents", "first_seen_at", "last_seen_at")
     fields = stage(fields, "fields")
 
     is_root = F.col("json_path") == ROOT
@@ -117,16 +124,39 @@ def payload_inventory(changes: DataFrame) -> DataFrame:
     return compared.select(*fields.columns, percent("versions", "all_versions").alias("coverage_pct"))
 
 
+def _field_id(seed: int, *name: Column | str) -> Column:
+    return F.xxhash64(F.lit(seed), *name)
+
+
+def _numbered_shapes(spelled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each shape once, with the ``ids`` and ``occurrences`` of its fields, and the path and type of each ``field_id``.
+
+    An id is a hash under the first seed that tells all fields apart. Both tables compress so well that their
+    size estimates are far too low, so they are kept from being broadcast.
+    """
+    found = stage(spelled.select(F.inline("fields")).select(*_NAME).distinct(), "field-names")
+    for seed in count():
+        names = found.withColumn("field_id", _field_id(seed, *_NAME))
+        if names.groupBy("field_id").count().where(F.col("count") > 1).isEmpty():
+            break
+    ids = F.transform("fields", lambda field: _field_id(seed, *(field[part] for part in _NAME)))
+    fields = F.struct(ids.alias("ids"), F.col("fields.occurrences").cast("array<int>").alias("occurrences"))
+    # Few shapes repeat within a task, so sorting them before the shuffle would only take memory.
+    shapes = spelled.select("id", fields.alias("fields")).repartition("id").dropDuplicates(["id"])
+    return shapes.hint("merge"), names.hint("merge")
+
+
 def _documents_per_field(versions: DataFrame, shapes: DataFrame) -> DataFrame:
     """Documents whose versions took the same set of shapes have the same fields, and are counted together."""
     per_document = versions.groupBy("collection", DOCUMENT).agg(F.sort_array(F.collect_set("id")).alias("ids"))
     per_set = per_document.groupBy("collection", "ids").agg(F.count("*").alias("documents"))
-    members = per_set.select(
-        "collection", F.md5(F.to_json("ids")).alias("set_id"), "documents", F.explode("ids").alias("id")
-    )
-    # The shapes of a set meet as whole rows, so that no row is shuffled per field.
-    described = members.join(shapes, "id").select(
-        "collection", "set_id", "documents", F.arrays_zip("fields.json_path", "fields.json_type").alias("fields")
-    )
-    held = described.repartition("set_id").select("collection", "set_id", "documents", F.inline("fields"))
-    return held.distinct().groupBy(*_FIELD).agg(F.sum("documents").alias("documents"))
+    shape_set = ["collection", "set_id", "documents"]
+    named = per_set.withColumn("set_id", F.unhex(F.md5(F.to_json("ids"))))
+    members = named.select(*shape_set, F.posexplode("ids").alias("place", "id"))
+    piece = F.floor(F.col("place") / SHAPES_PER_PIECE).alias("piece")
+    described = members.join(shapes, "id").select(*shape_set, piece, F.col("fields.ids").alias("field_ids"))
+    # The shapes of a set are merged as whole rows, so that no row is shuffled or held per set and field.
+    merged = F.array_distinct(F.flatten(F.collect_list("field_ids"))).alias("field_ids")
+    united = described.groupBy(*shape_set, "piece").agg(merged).groupBy(*shape_set).agg(merged)
+    held = united.select("collection", "documents", F.explode("field_ids").alias("field_id"))
+    return held.groupBy(*_FIELD).agg(F.sum("documents").alias("documents"))

@@ -1,5 +1,8 @@
 """Discovering payload fields. Some payloads here are deliberately corrupted."""
 
+from pyspark.sql import functions as F
+
+from caretrail.operators import inventory
 from caretrail.plans.raw.queries import payload_schema_inventory
 from tests.support import again, at, document, rows_of, write_source
 
@@ -33,5 +36,33 @@ def test_every_path_is_listed_with_its_types_coverage_and_span(spark, tmp_path):
     ]
 
 
+def test_shapes_are_counted_without_their_paths_and_in_pieces(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(inventory, "SHAPES_PER_PIECE", 2)
+    plans, stage = {}, inventory.stage
+
+    def noting(rows, purpose: str):
+        plans[purpose] = rows._jdf.queryExecution().optimizedPlan().toString()
+        return stage(rows, purpose)
+
+    monkeypatch.setattr(inventory, "stage", noting)
+    log = [document("users/busy", {"n": [0] * size}) for size in range(7)]
+    log += [document("users/x", payload, document_name=None) for payload in ({"n": []}, {"": None}, {}, None)]
+    log += [document("users/undated", {"n": [1]}, changed_at=None, event_id=None)]
+    fields = payload_schema_inventory(spark, write_source(tmp_path, users_raw_changelog=log + log))
+    assert rows_of(fields, "json_path", "occurrences", "versions", "documents") == [
+        ("$.", 1, 1, 1),
+        ("$.n", 9, 9, 3),
+        ("$.n[]", 22, 7, 2),
+    ]
+    assert not [step for step in plans["fields"].splitlines() if "Aggregate" in step and "json_path" in step]
+
+
+def test_fields_whose_ids_collide_stay_apart(spark, tmp_path, monkeypatch):
+    field_id = inventory._field_id
+    monkeypatch.setattr(inventory, "_field_id", lambda seed, *name: field_id(seed, *name) if seed else F.lit(0))
+    source = write_source(tmp_path, users_raw_latest=[document("users/a", {"a": 1, "b": 2})])
+    assert rows_of(payload_schema_inventory(spark, source), "json_path", "occurrences") == [("$.a", 1), ("$.b", 1)]
+
+
 def test_no_documents_have_no_fields(spark, empty):
     assert payload_schema_inventory(spark, empty).isEmpty()
