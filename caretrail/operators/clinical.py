@@ -1,8 +1,11 @@
 """Clinical rules over the questionnaires: eligibility, change over time, worsening and suicide risk.
 
 Cutoffs and thresholds come from rule tables. The library holds none of its own.
+``keep`` names further columns of the user documents to carry along.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,7 +64,7 @@ def eligibility_allocation(users: DataFrame, rules: DataFrame, max_inline_rules:
     return decided.select(*screened.columns, "rule.rule_version", "decision.*")
 
 
-def assessment_series(users: DataFrame) -> DataFrame:
+def assessment_series(users: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Per participant and instrument, ``series``: their dated form scores from first to last.
 
     All forms of a participant lie in one document, so they are ordered in place, without a shuffle.
@@ -81,10 +84,10 @@ def assessment_series(users: DataFrame) -> DataFrame:
         )
 
     per_instrument = as_rows(("instrument", "series"), [(name, series(name)) for name in INSTRUMENTS])
-    return participant_documents(users, "forms").select(PARTICIPANT, UNIT, per_instrument)
+    return participant_documents(users, "forms").select(PARTICIPANT, UNIT, per_instrument, *keep)
 
 
-def score_change(users: DataFrame) -> DataFrame:
+def score_change(users: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every dated PHQ and GAD submission, compared with the participant's first and preceding one."""
 
     def compared(entry: Column, index: Column) -> Column:
@@ -99,7 +102,8 @@ def score_change(users: DataFrame) -> DataFrame:
             days_between(before["assessed_at"], entry["assessed_at"]).alias("days_since_previous"),
         )
 
-    return assessment_series(users).select(PARTICIPANT, UNIT, "instrument", F.inline(F.transform("series", compared)))
+    submissions = F.inline(F.transform("series", compared))
+    return assessment_series(users, keep).select(PARTICIPANT, UNIT, "instrument", submissions, *keep)
 
 
 def severity_transitions(users: DataFrame) -> DataFrame:
@@ -116,14 +120,14 @@ def severity_transitions(users: DataFrame) -> DataFrame:
     )
 
 
-def band_rises(users: DataFrame) -> DataFrame:
+def band_rises(users: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The assessments whose score lies in a more severe band than that of the one before."""
     score, before = F.col("entry.score"), F.get("series", F.col("index") - 1)["score"]
     return (
-        assessment_series(users)
+        assessment_series(users, keep)
         .select("*", F.posexplode("series").alias("index", "entry"))
         .where((score > before) & (_band(score) != _band(before)))
-        .select(PARTICIPANT, UNIT, "instrument", "entry.form_index", "entry.assessed_at")
+        .select(PARTICIPANT, UNIT, "instrument", "entry.form_index", "entry.assessed_at", *keep)
     )
 
 
@@ -131,7 +135,7 @@ def _band(score: Column) -> Column:
     return F.coalesce(*(F.when(F.col("instrument") == name, bands.label(score)) for name, bands in SEVERITY.items()))
 
 
-def worsening_alerts(changes: DataFrame, rules: DataFrame) -> DataFrame:
+def worsening_alerts(changes: DataFrame, rules: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One alert per follow-up of ``score_change`` and active rule whose threshold its rise reaches."""
     rises = [("BASELINE", F.col("change_from_baseline")), ("PREVIOUS", F.col("change_from_previous"))]
     follow_ups = changes.where(F.col("assessment_number") > 1).select(
@@ -141,7 +145,7 @@ def worsening_alerts(changes: DataFrame, rules: DataFrame) -> DataFrame:
     thresholds = rules.where(F.col("is_active")).select(subject, "rule_id", "min_increase", "alert_priority")
     matched = lookup_join(follow_ups.select("*", subject), thresholds, "subject", [PARTICIPANT])
     return matched.where(F.col("increase") >= F.col("min_increase")).select(
-        *WORSENING_ALERT_KEY, UNIT, "instrument", "assessed_at", "score", "increase", "alert_priority"
+        *WORSENING_ALERT_KEY, UNIT, "instrument", "assessed_at", "score", "increase", "alert_priority", *keep
     )
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caretrail.functions.text import lower_label
@@ -46,7 +46,8 @@ def route_alerts(alerts: DataFrame, routes: DataFrame) -> DataFrame:
     """Add the ``route`` of the matching rule with the least ``route_order``; null if none matches.
 
     Every other column of ``routes`` must equal the alert's column of that name, unless it is null. An alert
-    is looked up under each subset of those columns, so it is never compared with all the rules.
+    is looked up under each subset of those columns, so it is never compared with all the rules. It travels
+    with its first lookup, so the alerts are read and shuffled once.
     """
     criteria = routes.drop("route_order", "route").columns
 
@@ -54,11 +55,14 @@ def route_alerts(alerts: DataFrame, routes: DataFrame) -> DataFrame:
         return F.to_json(F.struct(F.lit(0), *names), {"ignoreNullFields": "true"})
 
     subsets = (names for size in range(len(criteria) + 1) for names in combinations(criteria, size))
-    keyed = alerts.select("alert_id", F.explode(F.array(*map(key, subsets))).alias("match"))
-    rules = routes.select(key(criteria).alias("match"), "route_order", "route")
-    matches = lookup_join(keyed, rules, "match", ["alert_id"])
-    chosen = least_per_key(matches, ["alert_id"], ["route_order", "route"]).select("alert_id", "route")
-    return stitch(alerts, ["alert_id"], chosen)
+    lookups = alerts.select("*", F.posexplode(F.array(*map(key, subsets))).alias("_lookup", "_match"))
+    is_first, described = F.col("_lookup") == 0, alerts.drop("alert_id").columns
+    keyed = lookups.withColumns({name: F.when(is_first, F.col(name)) for name in described})
+    rules = routes.select(key(criteria).alias("_match"), F.struct("route_order", "route").alias("_rule"))
+    matches = lookup_join(keyed, least_per_key(rules, ["_match"], ["_rule"]), "_match", ["alert_id"], "left")
+    route = F.when(F.isnotnull("alert_id"), F.min("_rule").over(Window.partitionBy("alert_id"))["route"])
+    routed = matches.where(is_first | F.isnotnull("_rule")).withColumn("route", route)
+    return routed.where(is_first).select("alert_id", *described, "route")
 
 
 def match_actions(alerts: DataFrame, actions: DataFrame) -> DataFrame:

@@ -136,7 +136,7 @@ def _care_gaps(
     limits: CareLimits,
     grace_hours: float,
 ) -> DataFrame:
-    participants = participant_documents(users)
+    participants = participant_documents(users).select(PARTICIPANT, UNIT, F.col(DOCUMENT).alias("user_document"))
     active = cur_journey(journeys).where(is_active())
     overdue = materialize(
         session_timeliness(spark, source, as_of, grace_hours)
@@ -155,7 +155,6 @@ def _care_gaps(
         .groupBy(PARTICIPANT)
         .agg(_hours_after(F.max("assessed_at"), 24 * limits.follow_up_days).alias("triggered_at"))
         .join(active.select(PARTICIPANT).distinct(), PARTICIPANT)
-        .join(participants.select(PARTICIPANT, DOCUMENT), PARTICIPANT)
         .withColumn("alert_type", F.lit("MISSED_FOLLOW_UP"))
     )
     waiting = (
@@ -168,10 +167,11 @@ def _care_gaps(
             _hours_after(F.coalesce("created_at", "changed_at"), 24 * limits.help_days).alias("triggered_at"),
         )
     )
-    cases = delayed.unionByName(not_followed_up).unionByName(waiting).where(F.col("triggered_at") < instant(as_of))
-    return hot_key_join(materialize(cases), participants.select(PARTICIPANT, UNIT), PARTICIPANT, [DOCUMENT]).select(
+    cases = stack_sources(delayed, not_followed_up, waiting).where(F.col("triggered_at") < instant(as_of))
+    subject = F.when(F.col("alert_type") == "MISSED_FOLLOW_UP", F.col("user_document")).otherwise(F.col(DOCUMENT))
+    return hot_key_join(materialize(cases), participants, PARTICIPANT, [DOCUMENT]).select(
         "alert_type",
-        DOCUMENT,
+        subject.alias(DOCUMENT),
         PARTICIPANT,
         UNIT,
         "triggered_at",
@@ -210,10 +210,11 @@ def mart_alerts(
     )
 
     rules = spark.read.parquet(f"{source}/cfg_worsening_rules.parquet")
-    score_rises = clinical.worsening_alerts(clinical.score_change(users), rules)
+    score_rises = clinical.worsening_alerts(clinical.score_change(users, keep=[DOCUMENT]), rules, keep=[DOCUMENT])
+    band_rises = clinical.band_rises(users, keep=[DOCUMENT])
     worsening = (
         score_rises.withColumn("alert_type", F.lit("SCORE_RISE"))
-        .unionByName(clinical.band_rises(users).withColumn("alert_type", F.lit("BAND_RISE")), allowMissingColumns=True)
+        .unionByName(band_rises.withColumn("alert_type", F.lit("BAND_RISE")), allowMissingColumns=True)
         .withColumns({"alert_domain": F.lit("WORSENING"), "event_at": F.col("assessed_at")})
     )
 
@@ -224,9 +225,7 @@ def mart_alerts(
     )
 
     subject = F.struct("alert_type", DOCUMENT, "form_index", "instrument", "rule_id")
-    alerts = stack_sources(
-        suicide_risk.join(participants, DOCUMENT), worsening.join(participants.drop(UNIT), PARTICIPANT), disengaged
-    ).select(
+    alerts = stack_sources(suicide_risk.join(participants, DOCUMENT), worsening, disengaged).select(
         F.sha2(F.to_json(subject), 256).alias("alert_id"),
         "alert_domain",
         "alert_type",
@@ -291,7 +290,7 @@ def alert_treatment_trail(
     with store.transaction() as draft:
         earlier = [store.read(name) for name in ("alert_trail", "unmatched_actions") if name in store]
         known = stack_sources(actions, *(rows.withColumnRenamed("status_after", "status") for rows in earlier))
-        matched = treatment.match_actions(alerts, known)
+        matched = materialize(treatment.match_actions(alerts, known))
         trail = matched.where(F.isnull("reason")).withColumn("status_after", F.col("status")).drop("status", "reason")
         trail = draft.replace("alert_trail", trail).withColumnRenamed("status_after", "status")
         treated = treatment.with_status(treatment.route_alerts(alerts, routes), trail)
