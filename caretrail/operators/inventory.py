Walk payloads with less overhead in payload_schema_inventory

Symptom: payload_schema_inventory spends most of its CPU in the Python walk over the payloads, which left it on either side of its CPU limit from run to run.
Evidence: on 0.10 GB, Python took 616 and 704 s a GB in two runs, of 953 and 1,055 in all. It built a JSON decoder per payload and a generator per container, and re-encoded every member name.
Fix: use one decoder per task and plain loops, and re-encode only names that are not ASCII.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1552 -> 1382 s, shuffle 1.88 -> 1.33 GB, spill 0.14 -> 0.00 GB, read 1.46 -> 1.54 GB, longest task 30 -> 25 s, peak JVM execution memory of a task 914 -> 268 MB; at 6 GB of input CPU 7817 -> 5804 s, shuffle 10.44 -> 7.68 GB, spill 1.91 -> 0.00 GB, read 8.68 -> 9.11 GB, longest task 82 -> 50 s, peak JVM execution memory of a task 1275 -> 537 MB; with hot keys, at 1 GB of input CPU 1732 -> 1283 s, shuffle 1.88 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.54 GB, longest task 38 -> 24 s, peak JVM execution memory of a task 1258 -> 268 MB.

@@ -2,7 +2,6 @@
 
 import json
 import struct
-from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 from itertools import count
@@ -44,34 +43,40 @@ def payload_shape(payload: Column) -> Column:
     def refuse(constant: str) -> None:
         raise ValueError(f"{constant} is no JSON")
 
-    def shape(text: str | None) -> list[tuple[str, str, int]] | None:
+    def encodable(name: str) -> str:
+        """An escape can spell half of a surrogate pair, which UTF-8 cannot hold."""
+        return name.encode(errors="replace").decode()
+
+    def shape(text: str | None, decoder: json.JSONDecoder) -> list[tuple[str, str, int]] | None:
         try:
-            root = json.loads(text or "null", parse_int=float, parse_constant=refuse)
+            root = decoder.decode(text or "null")
         except (ValueError, RecursionError):
             return None
         if not isinstance(root, dict):
             return None
-        found, pending = Counter(), [(ROOT, root)]
+        found, pending = {}, [(ROOT, root)]
         while pending:
             path, value = pending.pop()
-            found[path, _JSON_TYPES[type(value)]] += 1
-            if isinstance(value, dict):
-                # An escape can spell half of a surrogate pair, which UTF-8 cannot hold.
-                pending += ((f"{path}.{name.encode(errors='replace').decode()}", own) for name, own in value.items())
-            elif isinstance(value, list):
-                pending += ((f"{path}[]", element) for element in value)
-        return sorted((*field, occurrences) for field, occurrences in found.items())
+            kind = _JSON_TYPES[type(value)]
+            found[path, kind] = found.get((path, kind), 0) + 1
+            if kind == "OBJECT":
+                for name, own in value.items():
+                    pending.append((f"{path}.{name if name.isascii() else encodable(name)}", own))
+            elif kind == "ARRAY":
+                for element in value:
+                    pending.append((f"{path}[]", element))
+        return sorted([(path, kind, occurrences) for (path, kind), occurrences in found.items()])
 
     @F.arrow_udf(
         "struct<id: struct<high: long, low: long>,"
         " fields: array<struct<json_path: string, json_type: string, occurrences: long>>>"
     )
     def shapes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        seen = set()
+        seen, decoder = set(), json.JSONDecoder(parse_int=float, parse_constant=refuse)
         for texts in batches:
             described = []
             for text in texts:
-                fields = shape(text.as_py())
+                fields = shape(text.as_py(), decoder)
                 digest = fields and struct.unpack("<qq", blake2b(json.dumps(fields).encode(), digest_size=16).digest())
                 described.append((digest, None if digest in seen else fields))
                 seen.add(digest)
@@ -115,7 +120,9 @@ def payload_inventory(changes: DataFrame) -> DataFrame:
         F.max("last_seen_at").alias("last_seen_at"),
     )
     fields = counts.join(_documents_per_field(versions, shapes), list(_FIELD)).join(names, "field_id")
-    fields = fields.select("collection", *_NAME, "occurrences", "versions", "documents", "first_seen_at", "last_seen_at")
+    fields = fields.select(
+        "collection", *_NAME, "occurrences", "versions", "documents", "first_seen_at", "last_seen_at"
+    )
     fields = stage(fields, "fields")
 
     is_root = F.col("json_path") == ROOT

@@ -64,5 +64,11 @@ def test_fields_whose_ids_collide_stay_apart(spark, tmp_path, monkeypatch):
     assert rows_of(payload_schema_inventory(spark, source), "json_path", "occurrences") == [("$.a", 1), ("$.b", 1)]
 
 
+def test_a_broken_payload_does_not_affect_the_next_and_half_characters_merge(spark, tmp_path):
+    texts = ['{"a": {"b"', '\ufeff{"a": 1}', '{"a": Infinity}', None, "", ' {"\\ud800": 1, "\\udc00": 2, "?": 3}\n']
+    source = write_source(tmp_path, users_raw_changelog=[document("users/a", text) for text in texts])
+    assert rows_of(payload_schema_inventory(spark, source), "json_path", "occurrences", "versions") == [("$.?", 3, 1)]
+
+
 def test_no_documents_have_no_fields(spark, empty):
     assert payload_schema_inventory(spark, empty).isEmpty()
